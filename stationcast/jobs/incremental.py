@@ -9,7 +9,6 @@ it. Running it again after a stop at any point finishes it, without loss or doub
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,74 +27,64 @@ from stationcast.operators.logger_parsing import damaged_files, data_files, pars
 from stationcast.operators.partitioning import spread
 from stationcast.settings import STATION
 from stationcast.sources.folders import cached, child, concurrently
-from stationcast.sources.keyed_table import KeyedTable, days_of
+from stationcast.sources.keyed_table import KeyedTable, touched_days
 
 _SERIES = "station_id bigint, ts timestamp_ntz"
 _VALUES = "air_temp double, radiation double"
-_SERIES_KEYS = ("ts", *STATION)
+_FILE = "station_id bigint, path string"
 _FILE_KEYS = [*STATION, "path"]
 
 
-@dataclass(frozen=True)
-class FirstReadings:
-    """The stored first reading per station and time, by `order`."""
-
-    table: KeyedTable
-    order: Sequence[str]
-
-    def contest(
-        self, arrivals: DataFrame, touched: DataFrame, days: Sequence[date], version: int
-    ) -> DataFrame:
-        """The first readings of all touched hours, `changed` where an arrival is new or wins."""
-        stored = self.table.read_all_versions(days, before=version).withColumn("hour", hour_start())
-        holders = stored.join(touched, [*STATION, "hour"], "left_semi").drop("hour")
-        rivals = holders.withColumn("held", F.lit(True)).unionByName(
-            arrivals.withColumn("held", F.lit(False))
-        )
-        rank = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
-        changed = ~F.min(F.when(F.col("held"), rank)).eqNullSafe(F.min(rank))
-        return dedupe_first(rivals, self.order, [changed.alias("changed")])
-
-
 @dataclass(frozen=True)
 class HourlyStore:
-    """First readings and, if `hours` is given, the hourly means over them with further `measures`."""
+    """The first reading per timestamp by `order` and, optionally, hourly means with `measures`."""
 
-    firsts: FirstReadings
+    order: Sequence[str]
+    firsts: KeyedTable
     hours: KeyedTable | None = None
     measures: Sequence[Column] = ()
 
-    def latest_version(self) -> int:
-        """The number of the last update that all tables have finished, or -1."""
-        tables = filter(None, [self.firsts.table, self.hours])
-        return min(table.latest_version() for table in tables)
-
     def merge(self, arrivals: DataFrame, version: int) -> None:
         """Take in readings, writing only the timestamps and hours that they change."""
-        with cached(arrivals.select(*STATION, hour_start().alias("hour")).distinct()) as touched:
-            days = days_of(touched, "hour")
-            with cached(self.firsts.contest(arrivals, touched, days, version)) as firsts:
-                writes = [partial(self.firsts.table.upsert, firsts.where("changed"), version)]
-                if self.hours:
-                    means = hourly_means(firsts, [*self.measures, F.bool_or("changed").alias("changed")])
-                    writes.append(partial(self.hours.upsert, means.where("changed"), version, ~is_complete()))
-                concurrently(self.firsts.table.spark, *writes)
+        with touched_days(self.firsts, arrivals, before=version) as stored:
+            firsts = self._contest(stored, arrivals)
+            if self.hours is None:
+                self.firsts.upsert(firsts.where("changed"), version)
+                return
+            with cached(firsts):
+                means = hourly_means(firsts, [*self.measures, F.bool_or("changed").alias("changed")])
+                concurrently(
+                    self.firsts.spark,
+                    partial(self.firsts.upsert, firsts.where("changed"), version),
+                    partial(self.hours.upsert, means.where("changed"), version, ~is_complete()),
+                )
+
+    def _contest(self, stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+        """The first readings of both together, `changed` where an arrival is new or wins.
+
+        Readings that were displaced earlier may be among the stored ones; they just lose again.
+        """
+        held, new = stored.withColumn("held", F.lit(True)), arrivals.withColumn("held", F.lit(False))
+        rank = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
+        changed = ~F.min(F.when(F.col("held"), rank)).eqNullSafe(F.min(rank))
+        return dedupe_first(held.unionByName(new), self.order, [changed.alias("changed")])
 
 
 def feed_messages(feed: DataFrame) -> DataFrame:
-    """The columns of the feed that its stores keep."""
+    """The columns of the feed that its store keeps."""
     return select_channels(feed, also=["reading_id", "received_at"])
 
 
 def feed_store(spark: SparkSession, folder: str, hourly: bool = True) -> HourlyStore:
-    """The tables `first_readings` and `hourly` for `feed_messages`."""
+    """The tables `first_readings` and, if wanted, `hourly` for `feed_messages`."""
     messages = f"{_SERIES}, reading_id bigint, received_at timestamp_ntz, {_VALUES}"
-    firsts = FirstReadings(_series_table(spark, folder, "first_readings", messages), FEED_ORDER)
-    if not hourly:
-        return HourlyStore(firsts)
     means = f"{_SERIES}, {_VALUES}, temp_values bigint, radiation_values bigint"
-    counts = [F.count("air_temp").alias("temp_values"), F.count("radiation").alias("radiation_values")]
-    return HourlyStore(firsts, _series_table(spark, folder, "hourly", means), counts)
+    return HourlyStore(
+        FEED_ORDER,
+        _series_table(spark, folder, "first_readings", messages),
+        _series_table(spark, folder, "hourly", means) if hourly else None,
+        [F.count("air_temp").alias("temp_values"), F.count("radiation").alias("radiation_values")],
+    )
 
 
 def file_store(spark: SparkSession, folder: str) -> HourlyStore:
@@ -103,7 +92,8 @@ def file_store(spark: SparkSession, folder: str) -> HourlyStore:
     lines = f"{_SERIES}, path string, line_no bigint, delivered_at timestamp_ntz, {_VALUES}"
     means = f"{_SERIES}, {_VALUES}, lines bigint, last_delivered_at timestamp_ntz"
     return HourlyStore(
-        FirstReadings(_series_table(spark, folder, "first_readings", lines), FILE_ORDER),
+        FILE_ORDER,
+        _series_table(spark, folder, "first_readings", lines),
         _series_table(spark, folder, "hourly", means),
         [F.count("*").alias("lines"), F.max("delivered_at").alias("last_delivered_at")],
     )
@@ -111,16 +101,24 @@ def file_store(spark: SparkSession, folder: str) -> HourlyStore:
 
 def quarantine_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The damaged files met so far, with the reason."""
-    schema = "station_id bigint, path string, status string, first_bad_line bigint, content string"
+    schema = f"{_FILE}, status string, first_bad_line bigint, content string"
     return KeyedTable(spark, child(folder, "quarantine"), schema, _FILE_KEYS)
 
 
+def not_yet_in(table: KeyedTable, files: DataFrame) -> DataFrame:
+    """The files that a table keyed by station and path does not list."""
+    return files.join(table.read_all_versions(), _FILE_KEYS, "left_anti")
+
+
 def merge_files(spark: SparkSession, files: DataFrame, folder: str, version: int) -> None:
     """Merge the lines of sound data files into the `file_store`, and quarantine the others."""
     with cached(parse_files(files)) as parsed:
         lines = sound_lines(parsed, also=["delivered_at"])
-        quarantine_table(spark, folder).upsert(damaged_files(parsed), version)
-        file_store(spark, folder).merge(lines, version)
+        concurrently(
+            spark,
+            partial(quarantine_table(spark, folder).upsert, damaged_files(parsed), version),
+            partial(file_store(spark, folder).merge, lines, version),
+        )
 
 
 def load_new_files(archive: DataFrame, folder: str) -> DataFrame:
@@ -131,17 +129,18 @@ def load_new_files(archive: DataFrame, folder: str) -> DataFrame:
     """
     spark = archive.sparkSession
     files = data_files(archive).select(*_FILE_KEYS, "delivered_at", "content")
-    ledger = KeyedTable(spark, child(folder, "loaded_files"), "station_id bigint, path string", _FILE_KEYS)
+    ledger = KeyedTable(spark, child(folder, "loaded_files"), _FILE, _FILE_KEYS)
     store = file_store(spark, folder)
+    targets = (store.firsts, store.hours, quarantine_table(spark, folder))
 
     def finish_recorded_run() -> None:
         version = ledger.latest_version()
-        if version > store.latest_version():
+        if any(table.latest_version() < version for table in targets):
             recorded = files.join(ledger.read_update(version), _FILE_KEYS, "left_semi")
             merge_files(spark, spread(recorded), folder, version)
 
     finish_recorded_run()
-    unseen = files.select(*_FILE_KEYS).join(ledger.read_all_versions(), _FILE_KEYS, "left_anti")
+    unseen = not_yet_in(ledger, files.select(*_FILE_KEYS))
     if not unseen.isEmpty():
         ledger.upsert(unseen)
         finish_recorded_run()
@@ -149,4 +148,4 @@ def load_new_files(archive: DataFrame, folder: str) -> DataFrame:
 
 
 def _series_table(spark: SparkSession, folder: str, name: str, schema: str) -> KeyedTable:
-    return KeyedTable(spark, child(folder, name), schema, _SERIES_KEYS, time="ts")
+    return KeyedTable(spark, child(folder, name), schema, ("ts", *STATION), time="ts")

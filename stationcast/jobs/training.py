@@ -1,6 +1,6 @@
 """Jobs that train models, store them with their scalers, and forecast from what was stored."""
 
-from functools import partial
+import logging
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from stationcast.jobs.restarts import pin_settings
 from stationcast.learning.exact_training import Progress, descend
 from stationcast.learning.forecasting import in_degrees, network_outputs, predict
 from stationcast.learning.models import SharedModel, as_network, as_stored, load_shared_model
+from stationcast.learning.network import Network
 from stationcast.learning.pooled_training import SHARDING, Sharding, fit_pooled_networks
 from stationcast.learning.training import (
     epoch_losses,
@@ -23,9 +24,11 @@ from stationcast.operators.segments import year_segments
 from stationcast.operators.splits import count_windows
 from stationcast.operators.windows import per_window
 from stationcast.settings import RECIPE, SPLITS, STATION, Recipe, Splits
-from stationcast.sources.folders import child, concurrently, store, store_once
+from stationcast.sources.folders import child, store, store_all, store_once
 from stationcast.sources.keyed_table import KeyedTable
 
+log = logging.getLogger(__name__)
+
 _BY_STATION = list(STATION)
 
 
@@ -59,11 +62,7 @@ def train_fleet(
         models.upsert(train(unsaved.where(in_wave), hours.where(in_wave)))
     saved = models.read_all_versions()
     skipped = scalers.where(~trainable).select(*STATION)
-    concurrently(
-        spark,
-        partial(store, epoch_losses(saved, STATION), child(output_dir, "losses")),
-        partial(store, skipped, child(output_dir, "skipped_stations")),
-    )
+    store_all({"losses": epoch_losses(saved, STATION), "skipped_stations": skipped}, output_dir)
     return saved
 
 
@@ -89,14 +88,16 @@ def train_shared(
     """
     spark = hours.sparkSession
     pin_settings(spark, output_dir, splits, recipe, sharding)
-    segments = with_common_scaler(year_segments(hours, splits.train, recipe.window), hours)
+    untrained = untrained_model(name, hours, recipe)
+    segments = untrained.with_bounds(year_segments(hours, splits.train, recipe.window))
     checkpoints = child(output_dir, "checkpoints")
     trained = fit_pooled_networks(with_variants(segments, [recipe]), (), [recipe], checkpoints, sharding)
-    stored, _ = concurrently(
-        spark,
-        partial(store, as_shared_model(trained, name, recipe.sizes), child(output_dir, "model")),
-        partial(store, epoch_losses(trained, ()), child(output_dir, "losses")),
-    )
+    losses = epoch_losses(trained, ())
+    if trained.isEmpty():
+        log.warning("there are no training windows, so the model %r stays untrained", name)
+        trained = untrained.as_row(spark)
+    tables = {"model": as_shared_model(trained, name, recipe.sizes), "losses": losses}
+    stored = store_all(tables, output_dir)["model"]
     model = load_shared_model(stored, name, recipe.sizes[0])
     return predict(year_segments(hours, splits.test, recipe.window), model, recipe=recipe)
 
@@ -152,10 +153,11 @@ def fit_linear_fleet(hours: DataFrame, output_dir: str, splits: Splits = SPLITS)
     return predict(held_out_segments(hours, models, splits))
 
 
-def with_common_scaler(segments: DataFrame, rows: DataFrame) -> DataFrame:
-    """Give all segments the same bounds: the extremes of `rows`."""
-    bounds = minmax_fit(rows, keys=()).first().asDict()
-    return segments.withColumns({name: F.lit(value).cast("double") for name, value in bounds.items()})
+def untrained_model(name: str, rows: DataFrame, recipe: Recipe) -> SharedModel:
+    """The network that a recipe starts from, with one scaler fitted on all the rows."""
+    bounds = minmax_fit(rows, keys=()).fillna(0.0).first().asDict()
+    network = Network.untrained(recipe.sizes, recipe.seed)
+    return SharedModel(name, bounds, network.sizes, network.parameters)
 
 
 def as_shared_model(trained: DataFrame, name: str, sizes: tuple[int, ...] | list[int]) -> DataFrame:

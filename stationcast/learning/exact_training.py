@@ -8,7 +8,6 @@ from dataclasses import dataclass, field
 from math import ceil
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,14 +53,13 @@ class Progress:
     def as_row(self, spark: SparkSession) -> DataFrame:
         """The checkpoint as a table of one row."""
         network = self.adam.network
-        row = self.bounds | {
-            "network": {"sizes": np.int32(network.sizes), "parameters": network.parameters},
-            "rate": self.adam.rate,
-            "moments": self.adam.moments,
-            "windows": self.windows,
-            "losses": np.array(self.losses, dtype=float),
-        }
-        return spark.createDataFrame(pa.Table.from_pylist([row]))
+        return SharedModel("checkpoint", self.bounds, network.sizes, network.parameters).as_row(
+            spark,
+            rate=self.adam.rate,
+            moments=self.adam.moments,
+            windows=self.windows,
+            losses=np.array(self.losses, dtype=float),
+        )
 
 
 def descend(

@@ -8,6 +8,7 @@ import re
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +37,12 @@ class SharedModel:
         """A fresh copy of the network."""
         return Network(self.sizes, self.parameters)
 
+    def as_row(self, spark: SparkSession, **columns: object) -> DataFrame:
+        """The bounds, the `network` and any further values as a table of one row."""
+        network = {"sizes": np.int32(self.sizes), "parameters": self.parameters.astype(float)}
+        row = self.bounds | {"network": network} | columns
+        return spark.createDataFrame(pa.Table.from_pylist([row]))
+
     def with_bounds(self, rows: DataFrame) -> DataFrame:
         """Give every row this model's scaler."""
         return rows.withColumns({name: F.lit(value) for name, value in self.bounds.items()})

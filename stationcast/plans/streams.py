@@ -33,7 +33,7 @@ def stream_dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "dedupe-stream")
     job = partial(ingest.ingest_feed, output_dir=folder, hourly=False)
     replay(spark, data_dir, ["readings"], child(folder, "inbox"), job)
-    return feed_store(spark, folder).firsts.table.read()
+    return feed_store(spark, folder).firsts.read()
 
 
 def stream_hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:

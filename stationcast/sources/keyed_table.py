@@ -1,6 +1,7 @@
 """A Parquet table that incremental jobs update by key."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property, reduce
@@ -12,7 +13,8 @@ from pyspark.sql.types import StructType
 
 from stationcast.functions.clock import date_of, month_start
 from stationcast.functions.values import named
-from stationcast.sources.folders import child, finished_numbers
+from stationcast.settings import STATION
+from stationcast.sources.folders import cached, child, finished_numbers
 
 _UPDATES, _SNAPSHOTS = "updates", "snapshots"
 _BOOKKEEPING = {"deleted": "boolean", "day": "date", "version": "bigint", "month": "date"}
@@ -129,9 +131,21 @@ class KeyedTable:
         writer.partitionBy(*divided_by).parquet(self._folder(kind, version))
 
 
-def days_of(rows: DataFrame, time: str) -> list[date]:
-    """The dates on which a time column falls. The calendar bounds the list, not the row count."""
-    return [row[0] for row in rows.select(date_of(time)).distinct().collect()]
+@contextmanager
+def touched_days(table: KeyedTable, arrivals: DataFrame, before: int) -> Iterator[DataFrame]:
+    """All versions of a table's rows that share station and day with an arrival.
+
+    The dates, which the calendar bounds, prune the scan. The pairs of station and date are cached,
+    so that Spark knows their true size when it chooses between a broadcast and a shuffle.
+    """
+    if before == 0:
+        yield table.read_all_versions(before=before)
+        return
+    day = date_of(table.time).alias("day")
+    with cached(arrivals.select(*STATION, day).distinct()) as touched:
+        days = [row.day for row in touched.select("day").distinct().collect()]
+        stored = table.read_all_versions(days, before).select("*", day)
+        yield stored.join(touched, [*STATION, "day"], "left_semi").drop("day")
 
 
 def _date_list(days: Sequence[date] | set[date]) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from stationcast.functions.clock import date_of, plus_hours
+from stationcast.functions.clock import plus_hours
 from stationcast.learning.forecasting import in_degrees, latest_segments, network_outputs
 from stationcast.learning.models import SharedModel
 from stationcast.operators.residuals import residuals
@@ -15,7 +15,7 @@ from stationcast.operators.segments import cut_series
 from stationcast.operators.windows import per_window
 from stationcast.settings import STATION, STATION_FORECASTER, WINDOW
 from stationcast.sources.folders import cached, child, concurrently
-from stationcast.sources.keyed_table import KeyedTable, days_of
+from stationcast.sources.keyed_table import KeyedTable, touched_days
 from stationcast.streaming.replay import each_batch
 
 _STEPS = "array<struct<ts: timestamp_ntz, air_temp: double, radiation: double>>"
@@ -80,10 +80,8 @@ def monitor_forecasts(log: DataFrame, hours: DataFrame, output_dir: str) -> Data
     seen = KeyedTable(spark, child(output_dir, "temperatures"), schema, [*STATION_FORECASTER, "ts"], "ts")
 
     def update(arrivals: DataFrame, batch: int) -> None:
-        with cached(arrivals.select(*STATION, date_of().alias("date")).distinct()) as touched:
-            stored = seen.read_all_versions(days_of(touched, "date"), before=batch)
-            earlier = stored.withColumn("date", date_of()).join(touched, [*STATION, "date"], "left_semi")
-            both = earlier.drop("date").unionByName(arrivals).distinct()
+        with touched_days(seen, arrivals, before=batch) as earlier:
+            both = earlier.unionByName(arrivals).distinct()
             is_measured = F.col("forecaster").isNull()
             pairs = residuals(
                 both.where(~is_measured).withColumnRenamed("degrees", "prediction"),

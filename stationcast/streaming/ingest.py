@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stationcast.functions.values import as_rows
-from stationcast.jobs.incremental import feed_messages, feed_store, merge_files
+from stationcast.jobs.incremental import (
+    feed_messages,
+    feed_store,
+    merge_files,
+    not_yet_in,
+    quarantine_table,
+)
 from stationcast.settings import CHANNELS, STATION
 from stationcast.sources.folders import child
 from stationcast.sources.keyed_table import KeyedTable
@@ -17,7 +23,7 @@ def ingest_logger_folders(spark: SparkSession, input_dir: str, output_dir: str)
     """Watch the stations' folders and keep the `file_store` and the quarantine current."""
 
     def update(files: DataFrame, batch: int) -> None:
-        empty = empty_logger_files(spark, input_dir)
+        empty = not_yet_in(quarantine_table(spark, output_dir), empty_logger_files(spark, input_dir))
         delivered = files.unionByName(empty).withColumn("delivered_at", F.localtimestamp())
         merge_files(spark, delivered, output_dir, batch)
 

@@ -10,6 +10,8 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 HOUR = timedelta(hours=1)
 NAN = float("nan")
@@ -39,14 +41,24 @@ SCHEMAS = {
 def write_tables(folder: Path, **tables: list[tuple]) -> str:
     """Write a data folder in shuffled row order. Tables that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name, columns in SCHEMAS.items():
-        rows = [dict(zip(columns, row)) for row in tables.get(name, [])]
-        table = pa.Table.from_pylist(rows, pa.schema(columns))
-        shuffled = table.take(np.random.default_rng(0).permutation(len(rows)))
+    for name in SCHEMAS:
+        table = _arrow_table(name, tables.get(name, []))
+        shuffled = table.take(np.random.default_rng(0).permutation(len(table)))
         pq.write_table(shuffled, folder / f"{name}.parquet")
     return str(folder)
 
 
+def frame(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
+    """Rows as a DataFrame with the columns of the named table."""
+    table = _arrow_table(name, rows)
+    return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
+
+
+def hours_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    """Rows of station, time, temperature and radiation as a DataFrame."""
+    return frame(spark, "station_hours", rows)
+
+
 def awkward_tables() -> dict[str, list[tuple]]:
     """The rows of all tables."""
     hours = _station_hours()
@@ -109,6 +121,11 @@ def logger_text(*lines: str, names: str = NAMES, units: str = '"TS","°C"', end:
     return end.join(['"logger"', names, units, '""', *lines]) + end
 
 
+def _arrow_table(name: str, rows: list[tuple]) -> pa.Table:
+    columns = SCHEMAS[name]
+    return pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], pa.schema(columns))
+
+
 def _station_hours() -> list[tuple]:
     def springs(station: int, count: int) -> list[tuple]:
         return [r for y in (2024, 2025, 2026) for r in weather(station, datetime(y, 3, 27), count)]

@@ -34,7 +34,9 @@ _ARGUMENTS = {
     "data_dir": {"help": "folder of input tables"},
     "output_dir": {"help": "folder for the job's results"},
     "query": {"choices": all_queries(), "metavar": "query", "help": "a name from 'list'"},
-    "stream": {"choices": ("logger-files", "feed", "scalers", "forecasts", "scorecard", "learning")},
+    "stream": {
+        "choices": ("logger-files", "feed", "scalers", "forecasts", "scorecard", "learning")
+    },
     "inbox": {"help": "watched folder: station folders, or one sub-folder of Parquet per table"},
     "--data-dir": {"help": "folder with the shared models, for 'forecasts' and 'learning'"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},

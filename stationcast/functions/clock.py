@@ -5,8 +5,6 @@ pass through the session's zone and shift times that it skips in spring, so noth
 """
 
 from collections.abc import Iterable
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,10 +18,17 @@ def year_start(year: int) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{year:04d}-01-01 00:00:00'")
 
 
-def in_years(years: Iterable[int], ts: str = "ts") -> Column:
-    """Whether a time lies in one of the years, as ranges that Parquet scans can push down."""
-    time = F.col(ts)
-    return reduce(or_, [(time >= year_start(y)) & (time < year_start(y + 1)) for y in years])
+def in_years(years: Iterable[int], ts: str = "ts", extra_hours: int = 0) -> Column:
+    """Whether a time lies in one of the years, or less than `extra_hours` after its end.
+
+    The test is on ranges, which Parquet scans can push down; one on `year(ts)` would read all data.
+    """
+    ranges = [
+        f"{ts} >= TIMESTAMP_NTZ '{year:04d}-01-01'"
+        f" AND {ts} < TIMESTAMP_NTZ '{year + 1:04d}-01-01' + INTERVAL {extra_hours} HOURS"
+        for year in years
+    ]
+    return F.expr(" OR ".join(ranges))
 
 
 def hour_start(ts: str = "ts") -> Column:

@@ -1,56 +1,72 @@
 """Expressions for the quoted CSV that loggers write.
 
 Every file has its own header, on its second line. Spark's CSV reader binds one schema to all files
-by position and would mix up channels, so fields are split here and then looked up by name.
+by position and would mix up channels, so fields are found here by their place in that header.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # How loggers and the tools that touch their files spell a missing value.
 MISSING_TOKENS = ("", "NAN", "nan", "NaN", "NA", "N/A", "NULL", "null", "None")
 
-_WHITE_SPACE = " \t\r\n\f\v"
-
 # Possessive quantifiers keep matching linear, also on very long free-text fields.
-_FIELD = r'((?:[^,"]++|"[^"]*+"|")*+),'
-_NUMBER = r"^[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
-_TIMESTAMP = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+_SPACE = r"[ \t\r\f\x0B]*+"
+_FIELD = r'[^,"\n]*+(?:"[^"\n]*+"?+[^,"\n]*+)*+'
+_NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
+_TIMESTAMP = r"(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d"
 
 
-def trimmed(text: Column) -> Column:
-    """Text without outer white space. Spark's `trim` would leave tabs and carriage returns."""
-    return F.btrim(text, F.lit(_WHITE_SPACE))
+def is_blank(line: Column) -> Column:
+    """Whether a line holds nothing but white space."""
+    return ~line.rlike(r"\S")
 
 
-def split_fields(line: Column) -> Column:
-    """The fields of a line, still in their quotes. Commas inside quotes do not separate."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
+def clean_column_names(line: Column) -> Column:
+    """The names or units on a header line, free of quotes, padding and carriage returns."""
 
+    def unquote(field: Column) -> Column:
+        inner = F.regexp_replace(field, r'(?s)^\s*"(.*)"\s*\z', "$1")
+        return F.regexp_replace(inner, r'^\s+|\s+\z|"(")', "$1")
 
-def field_text(field: Column) -> Column:
-    """What a field says: no enclosing quotes, no outer white space, doubled quotes made single."""
-    bare = trimmed(field)
-    inner = F.replace(F.substring(bare, 2, F.length(bare) - 2), F.lit('""'), F.lit('"'))
-    return F.when(bare.like('"%"'), trimmed(inner)).otherwise(bare)
+    return F.transform(_each_field(F.replace(line, F.lit("\r")), f"({_FIELD})", 1), unquote)
 
 
-def clean_column_names(line: Column) -> Column:
-    """The names or units on a header line, free of quotes, padding and carriage returns."""
-    return F.transform(split_fields(F.replace(line, F.lit("\r"))), field_text)
+def number_fields(line: Column) -> Column:
+    """For every field of a line, its text if that is a decimal number, and otherwise ''."""
+    return _each_field(line, f"(?:{_field_of(f'({_NUMBER})', 'quote')}|{_FIELD})", 2)
+
+
+def reduce_lines(text: Column, time_place: Column, value_places: Sequence[Column]) -> Column:
+    """Rewrite each non-blank line of a text as `time,value,...,junk`, from fields at places from 0.
+
+    The time is empty unless it is written as YYYY-MM-DD HH:MM:SS, and a value is empty unless it is
+    a decimal number. `junk` is empty unless some value is neither a number nor missing.
+
+    One pattern per file picks, trims and checks the fields, which is several times faster than
+    splitting lines and treating each field on its own.
+    """
 
+    def at_place(pattern: str) -> str:
+        return f"(?=(?:{_FIELD},){{%d}}+(?:{pattern})|)"
 
-def is_missing(text: Column) -> Column:
-    """Whether a field is absent, empty or a missing-value token."""
-    return text.isNull() | text.isin(*MISSING_TOKENS)
+    values = [f"value{number}" for number in range(len(value_places))]
+    looks = [at_place(_field_of(f"(?<time>{_TIMESTAMP})", "timeQuote"))]
+    for value in values:
+        allowed = "|".join([f"(?<{value}>{_NUMBER})", *MISSING_TOKENS])
+        looks.append(at_place(f"{_field_of(allowed, f'{value}Quote')}|(?<{value}Junk>.)"))
+    line = F.format_string(f"(?md)^(?!{_SPACE}$){''.join(looks)}.*+", time_place, *value_places)
+    kept = ",".join(f"${{{group}}}" for group in ["time", *values])
+    junk = "".join(f"${{{value}Junk}}" for value in values)
+    return F.regexp_replace(text, line, f"{kept},{junk}")
 
 
-def parse_number(text: Column) -> Column:
-    """The value of a finite decimal number, and null for any other text."""
-    value = F.when(text.rlike(_NUMBER), text.try_cast("double"))
-    return F.when(F.abs(text.try_cast("double")) < float("inf"), value)
+def _field_of(content: str, quote: str) -> str:
+    """A pattern for a whole field of the given content, which may be quoted and padded."""
+    return rf'{_SPACE}(?<{quote}>"?+){_SPACE}(?:{content}){_SPACE}\k<{quote}>{_SPACE}(?![^,\n])'
 
 
-def parse_timestamp(text: Column) -> Column:
-    """The time written as YYYY-MM-DD HH:MM:SS, and null for any other text or impossible date."""
-    return F.when(text.rlike(_TIMESTAMP), text.try_cast("timestamp_ntz"))
+def _each_field(line: Column, pattern: str, group: int) -> Column:
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"{pattern},"), group)

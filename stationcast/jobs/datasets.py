@@ -18,7 +18,7 @@ def store_training_windows(
     splits: Splits = SPLITS,
     window: int = WINDOW,
 ) -> DataFrame:
-    """Scale, split and window hourly CSV. Writes `scalers` and `windows`, and returns the latter."""
+    """Scale, split and window hourly CSV. Writes `scalers` and `windows`, which it returns."""
     hours = read_series_csv(spark, hourly_csv)
     scalers = store(minmax_fit(hours), child(output_dir, "scalers"))
     segments = pack(minmax_transform(calendar_split(hours, splits), scalers), STATION_SPLIT)

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationcast.functions.clock import date_of, in_years
-from stationcast.functions.metrics import absolute_error, percentage
+from stationcast.functions.metrics import percentage
 from stationcast.jobs.training import held_out_segments
 from stationcast.learning.forecasting import predict
 from stationcast.learning.models import SharedModel, as_stored, with_serving_model
 from stationcast.learning.training import fit_station_networks
 from stationcast.operators.scaling import BOUNDS, minmax_fit
 from stationcast.operators.scorecards import score_days
-from stationcast.operators.segments import pack, year_segments
+from stationcast.operators.segments import year_segments
+from stationcast.operators.splits import count_windows
 from stationcast.settings import RECIPE, SPLITS, STATION, Splits
 from stationcast.sources.folders import child, store
 
@@ -48,10 +49,14 @@ def detect_drift(daily: DataFrame, policy: DriftPolicy = POLICY) -> DataFrame:
     recent = by_date.rowsBetween(1 - policy.recent_days, 0)
     pooled = percentage(F.sum("good_pred").over(recent), F.sum("number_pred").over(recent))
     accuracy = F.col("recent_accuracy")
-    decayed = (accuracy < policy.min_accuracy) | (F.col("best_accuracy") - accuracy >= policy.max_drop)
+    decayed = (accuracy < policy.min_accuracy) | (
+        F.col("best_accuracy") - accuracy >= policy.max_drop
+    )
     drift_date = F.when(decayed, F.col("date"))
     return (
-        daily.withColumn("recent_accuracy", F.when(F.count("*").over(recent) == policy.recent_days, pooled))
+        daily.withColumn(
+            "recent_accuracy", F.when(F.count("*").over(recent) == policy.recent_days, pooled)
+        )
         .withColumn("best_accuracy", F.max(accuracy).over(by_date))
         .groupBy(*STATION, "model_id")
         .agg(
@@ -78,15 +83,20 @@ def retrain_drifted(
     `decisions`, which it returns, and `promoted_models`, ready to join the station models.
     """
     serving = with_serving_model(year_segments(hours, splits.test), station_models, shared)
-    served = predict(serving, shared, [*STATION, "model_id"]).withColumn("abs_error", absolute_error())
+    served = predict(serving, shared, [*STATION, "model_id"])
     daily = store(score_days(served, [*STATION, "model_id"]), child(output_dir, "daily_scorecards"))
     drift = store(detect_drift(daily, policy), child(output_dir, "drift"))
     drifted = drift.where(F.col("drift_date").isNotNull()).select(*STATION, "drift_date")
 
-    known = hours.where(in_years(splits.train + splits.test)).join(drifted, _BY_STATION)
-    known = known.where(date_of() <= F.col("drift_date"))
-    trained = fit_station_networks(pack(known, STATION).join(minmax_fit(known), _BY_STATION))
-    retrained = as_stored(trained.select(*STATION, "train_windows", *BOUNDS, "network"), RECIPE.sizes)
+    years = splits.train + splits.test
+    known = hours.join(drifted, _BY_STATION).where(
+        in_years(years) & (date_of() <= F.col("drift_date"))
+    )
+    scalers = minmax_fit(known, measures=[count_windows(years)])
+    trained = fit_station_networks(year_segments(known, years), scalers)
+    retrained = as_stored(
+        trained.select(*STATION, "train_windows", *BOUNDS, "network"), RECIPE.sizes
+    )
     retrained = store(retrained, child(output_dir, "retrained_models"))
 
     def on_trial(days: DataFrame, name: str) -> DataFrame:
@@ -96,8 +106,7 @@ def retrain_drifted(
         tried = days.join(drifted, _BY_STATION).where(trial).groupBy(*STATION)
         return tried.agg(windows.alias("trial_windows"), mae.alias(name))
 
-    challenged = predict(held_out_segments(hours, retrained, splits))
-    challenger_days = score_days(challenged.withColumn("abs_error", absolute_error()), STATION)
+    challenger_days = score_days(predict(held_out_segments(hours, retrained, splits)), STATION)
     decision = (
         F.when(F.col("drift_date").isNull(), "steady")
         .when(F.coalesce("trial_windows", F.lit(0)) < policy.min_trial_windows, "on_trial")

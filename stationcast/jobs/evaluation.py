@@ -28,7 +28,7 @@ def evaluate_model(
 def write_reports(scored: DataFrame, output_dir: str) -> dict[str, DataFrame]:
     """Store the output of `predict_with_noise` and each report on it, and return them by name.
 
-    The networks run once: reports read the stored residuals, and those on days the stored scorecards.
+    The networks run once. Reports read the stored residuals or the stored daily scorecards.
     """
     residuals = store(scored, child(output_dir, "residuals"))
     scaled = error_metrics(absolute_error("scaled_prediction", "scaled_actual"))
@@ -36,15 +36,14 @@ def write_reports(scored: DataFrame, output_dir: str) -> dict[str, DataFrame]:
         "scorecards": scorecards.score_levels(residuals, STATION),
         "scaled_errors": residuals.groupBy(*STATION).agg(*named(scaled)),
         "preview": scorecards.first_forecasts(residuals, STATION),
+        "extreme_day_hours": scorecards.hours_of_extreme_days(residuals, STATION),
         "ablation": scorecards.compare_with_ablation(residuals, STATION),
         "baseline": scorecards.compare_with_persistence(residuals, STATION),
     }
     reports = {"residuals": residuals} | store_all(on_hours, output_dir)
     daily = scorecards.daily_level(reports["scorecards"])
-    extremes = scorecards.extreme_days(daily, STATION)
     on_days = {
-        "extreme_days": extremes,
-        "extreme_day_hours": scorecards.hours_of_days(residuals, extremes, STATION),
+        "extreme_days": scorecards.extreme_days(daily, STATION),
         "monthly_histogram": scorecards.monthly_histogram(daily, STATION),
         "monthly_quartiles": scorecards.monthly_quartiles(daily, STATION),
     }

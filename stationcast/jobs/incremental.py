@@ -27,7 +27,7 @@ from stationcast.operators.logger_parsing import damaged_files, data_files, pars
 from stationcast.operators.partitioning import spread
 from stationcast.settings import STATION
 from stationcast.sources.folders import cached, child, concurrently
-from stationcast.sources.keyed_table import KeyedTable, touched_days
+from stationcast.sources.keyed_table import KeyedTable, touched_rows
 
 _SERIES = "station_id bigint, ts timestamp_ntz"
 _VALUES = "air_temp double, radiation double"
@@ -46,13 +46,15 @@ class HourlyStore:
 
     def merge(self, arrivals: DataFrame, version: int) -> None:
         """Take in readings, writing only the timestamps and hours that they change."""
-        with touched_days(self.firsts, arrivals, before=version) as stored:
+        with touched_rows(self.firsts, arrivals, hour_start(), before=version) as stored:
             firsts = self._contest(stored, arrivals)
             if self.hours is None:
                 self.firsts.upsert(firsts.where("changed"), version)
                 return
             with cached(firsts):
-                means = hourly_means(firsts, [*self.measures, F.bool_or("changed").alias("changed")])
+                means = hourly_means(
+                    firsts, [*self.measures, F.bool_or("changed").alias("changed")]
+                )
                 concurrently(
                     self.firsts.spark,
                     partial(self.firsts.upsert, firsts.where("changed"), version),
@@ -64,7 +66,8 @@ class HourlyStore:
 
         Readings that were displaced earlier may be among the stored ones; they just lose again.
         """
-        held, new = stored.withColumn("held", F.lit(True)), arrivals.withColumn("held", F.lit(False))
+        held = stored.withColumn("held", F.lit(True))
+        new = arrivals.withColumn("held", F.lit(False))
         rank = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
         changed = ~F.min(F.when(F.col("held"), rank)).eqNullSafe(F.min(rank))
         return dedupe_first(held.unionByName(new), self.order, [changed.alias("changed")])

@@ -68,6 +68,6 @@ def land_logger_folders(spark: SparkSession, input_dir: str, output_dir: str) ->
 
 
 def preprocess_feed(feed: DataFrame, output_dir: str) -> DataFrame:
-    """Store the feed's clean hourly means as `hourly`, divided by year and month, and return them."""
+    """Store and return the feed's clean hourly means: `hourly`, divided by year and month."""
     messages = first_messages(require_columns(feed, REQUIRED_COLUMNS["readings"], "readings"))
     return store_by_month(drop_incomplete(hourly_means(messages)), child(output_dir, "hourly"))

@@ -11,7 +11,8 @@ from stationcast.settings import STATION, WINDOW
 from stationcast.sources.folders import cached, child, concurrently, store
 from stationcast.sources.keyed_table import KeyedTable
 
-_FORECASTS = "station_id bigint, ts timestamp_ntz, model_id bigint, prediction double, gap_free boolean"
+_FORECASTS = """station_id bigint, ts timestamp_ntz, model_id bigint, prediction double,
+    gap_free boolean"""
 
 
 def publish_forecasts(

@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationcast.functions.metrics import absolute_error
 from stationcast.jobs.evaluation import write_reports
 from stationcast.jobs.preprocessing import preprocess_logger_folders
 from stationcast.jobs.restarts import pin_settings
@@ -35,7 +34,7 @@ def run_study(
     recipe: Recipe = RECIPE,
     noise_seed: int = NOISE_SEED,
 ) -> DataFrame:
-    """Train a network per station from hourly CSV, and compare it with noised input and persistence.
+    """Train per station from hourly CSV, and compare each network with noise and persistence.
 
     Writes `channel_statistics`, `split_sizes`, and all that `train_fleet` and `write_reports` do.
     """
@@ -50,7 +49,7 @@ def run_study(
             partial(store_all, profile, output_dir),
         )
         segments = held_out_segments(hours, models, splits, recipe)
-        scored = predict_with_noise(segments, seed=noise_seed, window=recipe.window)
+        scored = predict_with_noise(segments, recipe=recipe, seed=noise_seed)
         residuals = write_reports(scored, output_dir)["residuals"]
     forecasts = {"model": "prediction", "ablated": "ablated", "persistence": "persistence"}
     return compare_forecasts(residuals, STATION, forecasts, count_as="windows").withColumns(
@@ -81,7 +80,6 @@ def forecast_from_logger_folders(
         hours = preprocess_logger_folders(spark, input_dir, output_dir)
     models = train_fleet(hours, output_dir, splits, recipe)
     predicted = predict(held_out_segments(hours, models, splits, recipe), recipe=recipe)
-    forecasts = store_once(predicted.drop("scaled_prediction"), child(output_dir, "forecasts"))
-    daily = score_days(forecasts.withColumn("abs_error", absolute_error()), STATION)
-    store_once(daily, child(output_dir, "daily_scorecards"))
-    return forecasts
+    forecasts = store_once(predicted, child(output_dir, "forecasts"))
+    store_once(score_days(forecasts, STATION), child(output_dir, "daily_scorecards"))
+    return forecasts.select(*STATION, "ts", "actual", "persistence", "prediction")

@@ -39,24 +39,26 @@ def train_fleet(
     recipe: Recipe = RECIPE,
     stations_per_wave: int | None = None,
 ) -> DataFrame:
-    """Train a network for every station with training windows, and return the models as loaded back.
+    """Train a network per station with training windows, and return the models as loaded back.
 
     Writes `scalers`, `models`, `losses` and `skipped_stations`. Models are saved in waves, by
     default of a few minutes' work for every core, and a restart trains only unsaved stations.
     """
     spark = hours.sparkSession
     pin_settings(spark, output_dir, splits, recipe)
-    windows = count_windows(splits.train, recipe.window).alias("train_windows")
+    windows = count_windows(splits.train, recipe.window)
     scalers = store_once(minmax_fit(hours, measures=[windows]), child(output_dir, "scalers"))
     trainable = F.col("train_windows") > 0
 
     def train(stations: DataFrame, rows: DataFrame) -> DataFrame:
-        segments = year_segments(rows, splits.train, recipe.window).join(stations, _BY_STATION)
-        return as_stored(fit_station_networks(segments, [recipe]).drop("variant"), recipe.sizes)
+        segments = year_segments(rows, splits.train, recipe.window)
+        return as_stored(fit_station_networks(segments, stations, [recipe]), recipe.sizes)
 
     models = KeyedTable(spark, child(output_dir, "models"), _model_schema(recipe), STATION)
     unsaved = scalers.where(trainable).join(models.read_all_versions(), _BY_STATION, "left_anti")
-    waves = ceil(unsaved.count() / (stations_per_wave or 256 * spark.sparkContext.defaultParallelism))
+    waves = ceil(
+        unsaved.count() / (stations_per_wave or 256 * spark.sparkContext.defaultParallelism)
+    )
     for wave in range(waves):
         in_wave = F.pmod(F.xxhash64(*STATION), F.lit(waves)) == wave
         models.upsert(train(unsaved.where(in_wave), hours.where(in_wave)))
@@ -91,7 +93,9 @@ def train_shared(
     untrained = untrained_model(name, hours, recipe)
     segments = untrained.with_bounds(year_segments(hours, splits.train, recipe.window))
     checkpoints = child(output_dir, "checkpoints")
-    trained = fit_pooled_networks(with_variants(segments, [recipe]), (), [recipe], checkpoints, sharding)
+    trained = fit_pooled_networks(
+        with_variants(segments, [recipe]), (), [recipe], checkpoints, sharding
+    )
     losses = epoch_losses(trained, ())
     if trained.isEmpty():
         log.warning("there are no training windows, so the model %r stays untrained", name)
@@ -149,7 +153,9 @@ def fit_linear_fleet(hours: DataFrame, output_dir: str, splits: Splits = SPLITS)
     The coefficients are stored as the only layer, `w1`, and the intercept as its bias, `b1`.
     """
     segments = year_segments(hours, splits.train).join(minmax_fit(hours), _BY_STATION)
-    models = store(as_stored(fit_ridge(segments), (RECIPE.sizes[0], 1)), child(output_dir, "models"))
+    models = store(
+        as_stored(fit_ridge(segments), (RECIPE.sizes[0], 1)), child(output_dir, "models")
+    )
     return predict(held_out_segments(hours, models, splits))
 
 
@@ -169,4 +175,6 @@ def as_shared_model(trained: DataFrame, name: str, sizes: tuple[int, ...] | list
 def _model_schema(recipe: Recipe) -> str:
     bounds = [f"{name} double" for name in BOUNDS]
     layers = [f"w{n} array<array<double>>, b{n} array<double>" for n in range(1, len(recipe.sizes))]
-    return ", ".join(["station_id bigint", *bounds, *layers, "train_windows bigint, losses array<double>"])
+    return ", ".join(
+        ["station_id bigint", *bounds, *layers, "train_windows bigint, losses array<double>"]
+    )

@@ -6,16 +6,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.functions.metrics import absolute_error
 from stationcast.learning.arrays import array_udf, labelled_windows
-from stationcast.learning.forecasting import network_outputs
-from stationcast.learning.models import NETWORK_TYPE, SharedModel
+from stationcast.learning.forecasting import predict, with_model
+from stationcast.learning.models import SharedModel
 from stationcast.learning.network import Network
 from stationcast.operators.partitioning import spread
-from stationcast.operators.scaling import channel_range, scale, unscale
+from stationcast.operators.scaling import channel_range, scale
 from stationcast.operators.segments import shorten, window_count
-from stationcast.operators.windows import input_moments, per_window, scaled_inputs
-from stationcast.settings import CHANNELS, NOISE_SEED, STATION, WINDOW
+from stationcast.operators.windows import input_moments, scaled_inputs
+from stationcast.settings import CHANNELS, NOISE_SEED, RECIPE, STATION, WINDOW, Recipe
 
 
 def with_noise_source(
@@ -36,44 +35,34 @@ def noise_windows(window: int = WINDOW) -> Column:
     def list_noise(source: dict, count: int) -> list[np.ndarray]:
         return list(_draw(source, count, window))
 
-    return array_udf(list_noise, "array<array<double>>", "noise_source", window_count(window))
+    arguments = ("noise_source", window_count(window))
+    return array_udf(list_noise, "array<array<double>>", *arguments, large_results=True)
 
 
 def predict_with_noise(
     segments: DataFrame,
     shared: SharedModel | None = None,
+    recipe: Recipe = RECIPE,
     channel: str = "radiation",
     seed: int = NOISE_SEED,
-    window: int = WINDOW,
 ) -> DataFrame:
-    """Residuals of every window, with a second forecast, `ablated`, from noise in one channel.
+    """Like `predict`, with a second forecast, `ablated`, from noise in place of one channel.
 
     Every input cell gets its own Gaussian draw, clipped to the scaled range. Noising the series
-    before cutting windows would be a different experiment. Models are chosen as in `predict`.
+    before cutting windows would be a different experiment.
     """
-    place = CHANNELS.index(channel)
+    place, channels = recipe.channels.index(channel), len(recipe.channels)
 
     def apply_to_noise(values: np.ndarray, own: dict | None, source: dict) -> np.ndarray:
         model = Network(**own) if own else shared.network()
-        inputs = labelled_windows(values, len(CHANNELS), model.sizes[0])[0].copy()
-        inputs[:, place :: len(CHANNELS)] = _draw(source, len(inputs), window)
+        inputs = labelled_windows(values, channels, model.sizes[0])[0].copy()
+        inputs[:, place::channels] = _draw(source, len(inputs), recipe.window)
         return model.output(inputs)
 
-    if "network" not in segments.columns:
-        segments = shared.with_bounds(segments).withColumn("network", F.lit(None).cast(NETWORK_TYPE))
-    outputs = {
-        "scaled_prediction": network_outputs("network", shared),
-        "ablated": array_udf(apply_to_noise, "array<double>", scaled_inputs(), "network", "noise_source"),
-    }
-    sourced = with_noise_source(segments, channel, seed, window)
-    windows = per_window(sourced, [*STATION, "temp_lo", "temp_hi"], outputs, window)
-    converted = {
-        "prediction": unscale(F.col("scaled_prediction"), "air_temp"),
-        "ablated": unscale(F.col("ablated"), "air_temp"),
-        "scaled_actual": scale(F.col("actual"), "air_temp"),
-    }
-    scored = windows.withColumns(converted).drop("temp_lo", "temp_hi")
-    return scored.withColumn("abs_error", absolute_error())
+    arguments = (scaled_inputs(recipe.channels), "network", "noise_source")
+    ablated = array_udf(apply_to_noise, "array<double>", *arguments)
+    sourced = with_noise_source(with_model(segments, shared), channel, seed, recipe.window)
+    return predict(sourced, shared, recipe=recipe, ablated=ablated)
 
 
 def input_means(segments: DataFrame) -> list[float]:
@@ -101,7 +90,7 @@ def input_means(segments: DataFrame) -> list[float]:
 
 
 def ablate_each_input(segments: DataFrame, model: SharedModel, means: Sequence[float]) -> DataFrame:
-    """The pooled mean absolute error with each input in turn fixed at its mean, by channel and lag."""
+    """The pooled mean absolute error with each input in turn fixed at its mean."""
     channels = len(CHANNELS)
 
     def sum_errors(values: np.ndarray, substitutes: np.ndarray) -> np.ndarray:
@@ -134,7 +123,9 @@ def ablate_each_input(segments: DataFrame, model: SharedModel, means: Sequence[f
             F.posexplode(F.slice("sums", 2, len(means))).alias("place", "ablated"),
         )
         .groupBy("place")
-        .agg(in_degrees("original").alias("original_mae"), in_degrees("ablated").alias("ablated_mae"))
+        .agg(
+            in_degrees("original").alias("original_mae"), in_degrees("ablated").alias("ablated_mae")
+        )
         .select(
             F.lit(list(CHANNELS))[place % channels].alias("channel"),
             (WINDOW - F.floor(place / channels)).cast("int").alias("lag"),

@@ -1,6 +1,6 @@
 """The bridge between Spark's array columns and NumPy."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 
 import numpy as np
@@ -11,34 +11,59 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-# Results can be far larger than arguments, so they return to the JVM a few rows at a time.
-_ROWS_PER_REPLY = 64
+_ROWS_PER_CALL = 64
 
 
-def array_udf(function: Callable, returns: str, *arguments: Column | str) -> Column:
-    """Call `function` on each row of two or more columns, moving whole arrays through Arrow.
+def array_udf(
+    function: Callable, returns: str, *arguments: Column | str, large_results: bool = False
+) -> Column:
+    """Call `function` on the cells of each row, moving whole arrays through Arrow.
 
     It is meant for rows that are segments or shards, so one call covers hundreds to thousands of
     windows. Arrays arrive as NumPy arrays and structs as dictionaries, and may be returned so.
+
+    Spark limits the bytes that it sends at once, but not those that come back. Results that can be
+    far larger than their arguments need `large_results`, and then return a few rows at a time.
     """
+    if large_results:
+        return multi_row_udf(lambda rows: [function(*row) for row in rows], returns, *arguments)
     result_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(result_type)
 
-    def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        for columns in batches:
-            results = map(function, *[column.to_numpy(zero_copy_only=False) for column in columns])
-            while reply := list(islice(results, _ROWS_PER_REPLY)):
-                yield pa.array(reply, arrow_type)
+    def apply(*columns: pa.Array) -> pa.Array:
+        return pa.array([function(*row) for row in _rows(columns)], arrow_type)
 
     apply.__name__ = function.__name__
     return F.arrow_udf(apply, result_type)(*arguments)
 
 
+def multi_row_udf(
+    function: Callable[[list[tuple]], list], returns: str, *arguments: Column | str
+) -> Column:
+    """Like `array_udf`, for a function that takes a few rows and gives a result for each."""
+    result_type = DataType.fromDDL(returns)
+    arrow_type, lone_argument = to_arrow_type(result_type), len(arguments) == 1
+
+    def apply_to_rows(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            rows = _rows([batch] if lone_argument else batch)
+            while some := list(islice(rows, _ROWS_PER_CALL)):
+                yield pa.array(function(some), arrow_type)
+
+    return F.arrow_udf(apply_to_rows, result_type)(*arguments)
+
+
 def flatten_windows(values: np.ndarray, channels: int, width: int) -> np.ndarray:
     """A view with one row of `width` interleaved values per window, the unlabelled last one too."""
     return sliding_window_view(values, width)[::channels]
 
 
-def labelled_windows(values: np.ndarray, channels: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+def labelled_windows(
+    values: np.ndarray, channels: int, width: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The inputs and labels of all windows that are followed by a label."""
     return flatten_windows(values, channels, width)[:-1], values[width::channels]
+
+
+def _rows(columns: Iterable[pa.Array]) -> Iterator[tuple]:
+    return zip(*[column.to_numpy(zero_copy_only=False) for column in columns])

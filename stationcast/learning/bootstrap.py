@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stationcast.functions.clock import date_of
 from stationcast.learning.arrays import array_udf
+from stationcast.operators.partitioning import spread
 
 
 def bootstrap_mean(
@@ -25,7 +26,8 @@ def bootstrap_mean(
 
     A group's years are resampled in separate tasks, and yet exactly as if it were whole: from a
     common seed they all make the same multinomial split of each resample's draws between the
-    years, and each then draws its share from its own days.
+    years, and each then draws its share from its own days. Only two sums per year and resample
+    come together again.
     """
 
     def resample_year(
@@ -33,12 +35,16 @@ def bootstrap_mean(
     ) -> dict:
         days = year_days.sum()
         split = np.random.default_rng(group_seed).multinomial(days, year_days / days, resamples)
-        resample = np.repeat(np.arange(resamples), split[:, place - 1])
-        drawn = np.random.default_rng([group_seed, place]).integers(len(totals), size=len(resample))
-        return {
-            "total": np.bincount(resample, totals[drawn], resamples),
-            "count": np.bincount(resample, counts[drawn], resamples),
-        }
+        draws = split[:, place - 1]
+        drawn = np.random.default_rng([group_seed, place]).integers(len(totals), size=draws.sum())
+        starts = (np.cumsum(draws) - draws)[draws > 0]
+        sums = np.zeros((2, resamples))
+        sums[:, draws > 0] = [np.add.reduceat(daily[drawn], starts) for daily in (totals, counts)]
+        return {"total": sums[0], "count": sums[1]}
+
+    def interval(years: np.ndarray) -> tuple[float, float]:
+        means = sum(year["total"] for year in years) / sum(year["count"] for year in years)
+        return tuple(np.quantile(means, [(1 - confidence) / 2, (1 + confidence) / 2]))
 
     by_year = Window.partitionBy(*keys).orderBy("year")
     group = by_year.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -62,15 +68,14 @@ def bootstrap_mean(
     )
     group_seed = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 1)
     arguments = ("daily.total", "daily.count", "year_days", "place", group_seed)
-    sums = array_udf(resample_year, "struct<total: array<double>, count: array<double>>", *arguments)
-    summary = [*keys, "days", "mean"]
-    tail = (1 - confidence) / 2
-    interval = F.percentile("resampled", [tail, 1 - tail])
+    returns = "struct<total: array<double>, count: array<double>>"
+    sums = array_udf(resample_year, returns, *arguments, large_results=True)
+    limits = array_udf(interval, "struct<ci_low: double, ci_high: double>", "years.sums")
     return (
-        years.withColumn("sums", sums)
-        .select(*summary, F.posexplode(F.arrays_zip("sums.total", "sums.count")).alias("resample", "part"))
-        .groupBy(*summary, "resample")
-        .agg((F.sum("part.total") / F.sum("part.count")).alias("resampled"))
-        .groupBy(*summary)
-        .agg(interval[0].alias("ci_low"), interval[1].alias("ci_high"))
+        spread(years)
+        .withColumn("sums", sums)
+        .groupBy(*keys, "days", "mean")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "sums"))).alias("years"))
+        .withColumn("limits", limits)
+        .select(*keys, "days", "mean", "limits.*")
     )

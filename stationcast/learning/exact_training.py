@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from stationcast.learning.arrays import array_udf, labelled_windows
 from stationcast.learning.models import SharedModel
 from stationcast.learning.network import Adam, Network
-from stationcast.learning.shards import FAN_IN, average_shards, deal_shards, lay_out
+from stationcast.learning.shards import (
+    FAN_IN,
+    average_shards,
+    deal_shards,
+    task_total,
+    weighted_mean,
+)
 from stationcast.operators.scaling import BOUNDS
 from stationcast.operators.segments import shorten, window_count
 from stationcast.operators.windows import scaled_inputs
@@ -43,11 +49,11 @@ class Progress:
     @classmethod
     def load(cls, spark: SparkSession, checkpoints: str) -> "Progress | None":
         """The last finished checkpoint in a folder, if there is one."""
-        updates = finished_numbers(spark, checkpoints, "update-")
-        if not updates:
+        updates = next(finished_numbers(spark, checkpoints, "update-"), None)
+        if updates is None:
             return None
-        row = spark.read.parquet(child(checkpoints, f"update-{updates[-1]}")).first()
-        adam = Adam(Network(**row.network.asDict()), row.rate, row.moments, updates[-1])
+        row = spark.read.parquet(child(checkpoints, f"update-{updates}")).first()
+        adam = Adam(Network(**row.network.asDict()), row.rate, row.moments, updates)
         return cls({name: row[name] for name in BOUNDS}, adam, row.windows, row.losses)
 
     def as_row(self, spark: SparkSession) -> DataFrame:
@@ -78,8 +84,11 @@ def descend(
             return progress
         most, fewest = (ceil(progress.windows / size) for size in _SHARD_WINDOWS)
         count = max(min(most, FAN_IN), fewest)
-        dealt = deal_shards(pieces.withColumns(scaler | {"shards": F.lit(count)}), (), scaled_inputs())
-        with cached(lay_out(dealt, count, _SHARDS_PER_TASK)) as shards:
+        dealt = deal_shards(
+            pieces.withColumns(scaler | {"shards": F.lit(count)}), (), scaled_inputs()
+        )
+        tasks = task_total(dealt, count, _SHARDS_PER_TASK)
+        with cached(dealt.repartitionById(tasks, F.col("shard").cast("int"))) as shards:
             first = adam.updates
             for step in range(first, until + 1):
                 loss, gradient = _loss_and_gradient(shards, count, adam.network)
@@ -94,21 +103,19 @@ def descend(
 def _loss_and_gradient(shards: DataFrame, count: int, network: Network) -> tuple[float, np.ndarray]:
     sizes, parameters = network.sizes, network.parameters
 
-    def differentiate(pieces: np.ndarray, channels: int) -> dict:
+    def differentiate(pieces: np.ndarray) -> dict:
+        parts = [labelled_windows(piece, len(CHANNELS), sizes[0]) for piece in pieces]
+        windows = sum(len(labels) for _, labels in parts)
+        result = {"windows": windows, "loss": 0.0, "gradient": np.zeros_like(parameters)}
         copy = Network(sizes, parameters)
-        windows, loss_sum, gradient_sum = 0, 0.0, np.zeros_like(parameters)
-        for piece in pieces:
-            inputs, labels = labelled_windows(piece, channels, sizes[0])
-            loss, gradient = copy.squared_error(inputs, labels)
-            windows += len(labels)
-            loss_sum += loss * len(labels)
-            gradient_sum += gradient * len(labels)
-        return {"windows": windows, "loss": loss_sum / windows, "gradient": gradient_sum / windows}
+        for inputs, labels in parts:
+            loss, gradient = copy.squared_error(inputs, labels, 1 / windows)
+            result["loss"] += loss
+            result["gradient"] += gradient
+        return result
 
     returns = "struct<windows: bigint, loss: double, gradient: array<double>>"
-    result = array_udf(differentiate, returns, "pieces", F.lit(len(CHANNELS)))
-    results = shards.withColumn("result", result).select("shard", "result.*")
+    results = shards.select("shard", array_udf(differentiate, returns, "pieces").alias("result"))
     parts = average_shards(results, (), "windows", count, down_to=FAN_IN).toArrow().sort_by("shard")
-    weights = parts["windows"].to_numpy()
-    loss = np.average(parts["loss"].to_numpy(), weights=weights)
-    return float(loss), np.average(np.stack(parts["gradient"].to_numpy()), axis=0, weights=weights)
+    total = weighted_mean(parts["result"].to_numpy(), "windows")
+    return float(total["loss"]), total["gradient"]

@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.functions.clock import plus_hours
+from stationcast.functions.metrics import absolute_error
 from stationcast.learning.arrays import array_udf, flatten_windows
 from stationcast.learning.models import NETWORK_TYPE, SharedModel, with_serving_model
 from stationcast.learning.network import Network
 from stationcast.operators.ordering import top_rows
-from stationcast.operators.scaling import unscale
+from stationcast.operators.scaling import bound_names, scale, unscale
 from stationcast.operators.segments import pack
 from stationcast.operators.windows import per_window, scaled_inputs
 from stationcast.settings import CHANNELS, RECIPE, STATION, WINDOW, Recipe
@@ -47,24 +48,35 @@ def in_degrees(outputs: Column | str) -> Column:
     return F.transform(outputs, lambda output: unscale(output, "air_temp"))
 
 
+def with_model(segments: DataFrame, shared: SharedModel | None) -> DataFrame:
+    """Segments that carry a `network` as they are; others are handed to the shared model."""
+    if "network" in segments.columns:
+        return segments
+    return shared.with_bounds(segments).withColumn("network", F.lit(None).cast(NETWORK_TYPE))
+
+
 def predict(
     segments: DataFrame,
     shared: SharedModel | None = None,
     keep: Sequence[str] = STATION,
     recipe: Recipe = RECIPE,
+    **further_outputs: Column,
 ) -> DataFrame:
-    """One row per window with `actual`, `persistence`, `scaled_prediction` and `prediction`.
+    """One row per window with `ts`, `actual`, `persistence`, `prediction` and its `abs_error`.
 
-    Segments either carry their own `network` and bounds, or are all served by the shared model.
+    `scaled_actual` and `scaled_prediction` are on the model's scale. Further arrays of scaled
+    outputs become forecast columns in degrees.
     """
-    if "network" in segments.columns:
-        outputs = network_outputs("network", shared, recipe.channels)
-    else:
-        segments, outputs = shared.with_bounds(segments), network_outputs(None, shared, recipe.channels)
-    scaler = ["temp_lo", "temp_hi"]
-    windows = per_window(segments, [*keep, *scaler], {"scaled_prediction": outputs}, recipe.window)
-    degrees = unscale(F.col("scaled_prediction"), "air_temp")
-    return windows.withColumn("prediction", degrees).drop(*scaler)
+    outputs = {"scaled_prediction": network_outputs("network", shared, recipe.channels)}
+    scaler = bound_names("air_temp")
+    windows = per_window(
+        with_model(segments, shared), [*keep, *scaler], outputs | further_outputs, recipe.window
+    )
+    converted = {name: unscale(F.col(name), "air_temp") for name in further_outputs} | {
+        "scaled_actual": scale(F.col("actual"), "air_temp"),
+        "prediction": unscale(F.col("scaled_prediction"), "air_temp"),
+    }
+    return windows.withColumns(converted).withColumn("abs_error", absolute_error()).drop(*scaler)
 
 
 def latest_segments(hours: DataFrame, rows: int = WINDOW) -> DataFrame:

@@ -33,6 +33,10 @@ class SharedModel:
     sizes: list[int]
     parameters: np.ndarray
 
+    def __post_init__(self) -> None:
+        if not np.isfinite(self.parameters).all():
+            raise ValueError(f"some weights of the model {self.name!r} are not finite")
+
     def network(self) -> Network:
         """A fresh copy of the network."""
         return Network(self.sizes, self.parameters)
@@ -58,7 +62,7 @@ def load_shared_models(stored: DataFrame, inputs: int = RECIPE.sizes[0]) -> list
             row["model_name"],
             {name: row[name] for name in BOUNDS},
             row["network"]["sizes"],
-            np.array(row["network"]["parameters"]),
+            np.array(row["network"]["parameters"], dtype=float),
         )
         for row in rows
     ]
@@ -83,7 +87,9 @@ def newest_models(station_models: DataFrame) -> DataFrame:
     return top_rows(station_models, STATION, order, 1, "recency").drop("recency")
 
 
-def with_serving_model(rows: DataFrame, station_models: DataFrame, shared: SharedModel) -> DataFrame:
+def with_serving_model(
+    rows: DataFrame, station_models: DataFrame, shared: SharedModel
+) -> DataFrame:
     """Add the station's newest model. Without one, only bounds are set: the shared model's."""
     joined = rows.join(as_network(newest_models(station_models)), list(STATION), "left")
     return joined.withColumns({n: F.coalesce(n, F.lit(v)) for n, v in shared.bounds.items()})
@@ -116,6 +122,8 @@ def as_stored(models: DataFrame, sizes: tuple[int, ...] | list[int]) -> DataFram
         offsets = f"sequence({start}, {end - 1}, {inputs + 1})"
         weights = f"transform({offsets}, i -> slice(network.parameters, i + 1, {inputs}))"
         layers[f"w{number}"] = F.expr(weights)
-        layers[f"b{number}"] = F.expr(f"transform({offsets}, i -> network.parameters[i + {inputs}])")
+        layers[f"b{number}"] = F.expr(
+            f"transform({offsets}, i -> network.parameters[i + {inputs}])"
+        )
         start = end
     return models.withColumns(layers).drop("network")

@@ -2,11 +2,14 @@
 
 All parameters of a network lie in one flat vector, so that Spark can carry, store and average them
 as a single array column. Layer by layer, the vector holds each unit's weights and then its bias.
+
+A matrix with one such vector per row is a stack of independent networks. Inputs, labels and losses
+then have a leading axis too.
 """
 
 from collections.abc import Sequence
 from itertools import pairwise
-from math import sqrt
+from math import prod, sqrt
 
 import numpy as np
 
@@ -14,108 +17,141 @@ import numpy as np
 BETA1, BETA2, EPSILON = 0.9, 0.999, 1e-8
 
 # Windows per matrix product: few enough for the activations to stay in the processor's cache.
-CHUNK = 512
+CHUNK = 256
 
 
 class Network:
     """A network with the given layer sizes, inputs first. It computes in the parameters' dtype."""
 
-    def __init__(self, sizes: Sequence[int], parameters: np.ndarray):
+    def __init__(self, sizes: Sequence[int], parameters: Sequence | np.ndarray):
         self.sizes = [int(size) for size in sizes]
-        self.parameters = np.array(parameters)
-        self.layers = self._as_layers(self.parameters)
-        self._gradient = np.empty_like(self.parameters)
-        self._gradient_layers = self._as_layers(self._gradient)
-        self._buffers: dict[int, list[np.ndarray]] = {}
+        given = np.asarray(parameters)
+        self.parameters, self._gradient = (_buffer(given.shape, given.dtype) for _ in range(2))
+        self.parameters[:] = given
+        self._layers_by_batch_size: dict[int, list[_Layer]] = {}
 
     @classmethod
     def untrained(cls, sizes: Sequence[int], seed: int) -> "Network":
-        """Single-precision weights and biases, uniform within one over the root of the fan-in."""
+        """Weights and biases drawn uniformly within one over the root of the fan-in."""
         random = np.random.default_rng(seed)
         layers = [
             random.uniform(-1, 1, units * (inputs + 1)) / sqrt(inputs)
             for inputs, units in pairwise(sizes)
         ]
-        return cls(sizes, np.concatenate(layers).astype(np.float32))
+        return cls(sizes, np.concatenate(layers))
 
     def output(self, inputs: np.ndarray) -> np.ndarray:
-        """The output for each row of `inputs`."""
+        """A single network's output for each row of `inputs`."""
         outputs = np.empty(len(inputs))
         for start in range(0, len(inputs), CHUNK):
-            outputs[start : start + CHUNK] = self._forward(inputs[start : start + CHUNK])[0]
+            chunk = inputs[start : start + CHUNK]
+            outputs[start : start + CHUNK] = _forward(self._layers(len(chunk)), chunk)[0]
         return outputs
 
-    def squared_error(self, inputs: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
-        """The mean squared error on a batch, and its gradient, which the next call overwrites."""
-        delta, activations = self._forward(inputs)
-        delta -= labels
-        loss = float(np.vdot(delta, delta)) / len(labels)
-        delta *= 2 / len(labels)
-        for depth in range(len(self.layers) - 1, -1, -1):
-            delta.dot(activations[depth].T, out=self._gradient_layers[depth])
-            if depth:
-                delta = self.layers[depth].T.dot(delta)
-                delta *= activations[depth] > 0
-                delta = delta[:-1]
-        return loss, self._gradient
-
-    def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-        # Activations have one column per window, and a last row of ones that meets the biases.
-        count = len(inputs)
-        if count not in self._buffers:
-            dtype = self.parameters.dtype
-            self._buffers[count] = [np.ones((size + 1, count), dtype) for size in self.sizes[:-1]]
-        activations = self._buffers[count]
-        activations[0][:-1] = inputs.T
-        for layer, below, above in zip(self.layers, activations, activations[1:]):
-            units = layer.dot(below, out=above[:-1])
-            np.maximum(units, 0, out=units)
-        return self.layers[-1].dot(activations[-1]), activations
-
-    def _as_layers(self, vector: np.ndarray) -> list[np.ndarray]:
-        shapes = [(units, inputs + 1) for inputs, units in pairwise(self.sizes)]
-        pieces = np.split(vector, np.cumsum([rows * columns for rows, columns in shapes])[:-1])
-        return [piece.reshape(shape) for piece, shape in zip(pieces, shapes)]
+    def squared_error(
+        self, inputs: np.ndarray, labels: np.ndarray, shares: np.ndarray | float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The sum of squared errors, each times its share, and the gradient of that sum.
+
+        The gradient lies in a buffer that the next call overwrites.
+        """
+        layers = self._layers(labels.shape[-1])
+        delta = _forward(layers, inputs)
+        errors = delta[..., 0, :] - labels
+        weighted = errors * shares
+        np.add(weighted, weighted, delta[..., 0, :])
+        for layer in layers[:0:-1]:
+            np.matmul(delta, layer.inputs.mT, layer.gradient)
+            # For the single output unit this is an outer product, which broadcasting does faster.
+            product = np.multiply if layer is layers[-1] else np.matmul
+            product(layer.weights.mT, delta, layer.blame)
+            layer.blame *= layer.inputs > layer.zeros
+            delta = layer.blame[..., :-1, :]
+        np.matmul(delta, layers[0].inputs.mT, layers[0].gradient)
+        return np.vecdot(errors, weighted), self._gradient
+
+    def _layers(self, batch_size: int) -> list["_Layer"]:
+        if batch_size not in self._layers_by_batch_size:
+            layers, start = [], 0
+            for inputs, units in pairwise(self.sizes):
+                stop = start + units * (inputs + 1)
+                shape = (*self.parameters.shape[:-1], units, inputs + 1)
+                views = [
+                    v[..., start:stop].reshape(shape) for v in (self.parameters, self._gradient)
+                ]
+                layers.append(_Layer(*views, batch_size))
+                start = stop
+            self._layers_by_batch_size[batch_size] = layers
+        return self._layers_by_batch_size[batch_size]
 
 
 class Adam:
     """Bias-corrected Adam, updating a network's parameters in place."""
 
-    def __init__(
-        self, network: Network, rate: float, moments: np.ndarray | None = None, updates: int = 0
-    ):
+    def __init__(self, network: Network, rate: float, moments: Sequence = (), updates: int = 0):
         self.network, self.rate, self.updates = network, rate, int(updates)
-        self.moments = np.zeros(2 * network.parameters.size, network.parameters.dtype)
-        if moments is not None:
-            self.moments[:] = moments
-        self._first, self._second = np.split(self.moments, 2)
+        shape, dtype = network.parameters.shape, network.parameters.dtype
+        self._first, self._second = _buffer(shape, dtype), _buffer(shape, dtype)
+        if self.updates:
+            self._first[:], self._second[:] = np.split(np.asarray(moments), 2, axis=-1)
+
+    @property
+    def moments(self) -> np.ndarray:
+        """The optimiser's memory, from which it can be rebuilt."""
+        return np.concatenate([self._first, self._second], axis=-1)
 
     def update(self, gradient: np.ndarray) -> None:
         """Make one update, using `gradient` as working memory."""
         # The moments are decaying sums. Their (1 - beta) weights join the bias corrections in two
         # scalars, which saves several passes over the vectors.
         self.updates += 1
+        first, second = self._first, self._second
         first_weight = (1 - BETA1) / (1 - BETA1**self.updates)
         second_weight = sqrt((1 - BETA2) / (1 - BETA2**self.updates))
-        self._first *= BETA1
-        self._first += gradient
-        self._second *= BETA2
-        self._second += np.square(gradient, out=gradient)
-        change = np.sqrt(self._second, out=gradient)
+        first *= BETA1
+        first += gradient
+        second *= BETA2
+        second += np.square(gradient, gradient)
+        change = np.sqrt(second, gradient)
         change += EPSILON / second_weight
-        np.divide(self._first, change, out=change)
+        np.divide(first, change, change)
         change *= self.rate * first_weight / second_weight
         self.network.parameters -= change
         if self.updates % 100 == 0:
-            # The moments of dead units decay into subnormal numbers, which are very slow to process.
-            self.moments[np.abs(self.moments) < 1e-30] = 0
-
-    def run_epoch(self, inputs: np.ndarray, labels: np.ndarray, batch_size: int) -> list[float]:
-        """Update once per batch, in the given order, and return the loss of each batch."""
-        losses = []
-        for start in range(0, len(labels), batch_size):
-            batch = slice(start, start + batch_size)
-            loss, gradient = self.network.squared_error(inputs[batch], labels[batch])
-            self.update(gradient)
-            losses.append(loss)
-        return losses
+            # The moments of dead units decay into subnormal numbers, which are very slow.
+            for moment in (first, second):
+                moment *= np.abs(moment) > 1e-30
+
+    def learn(self, inputs: np.ndarray, labels: np.ndarray) -> None:
+        """Make one update on the mean squared error of a batch."""
+        self.update(self.network.squared_error(inputs, labels, 1 / len(labels))[1])
+
+
+class _Layer:
+    """A layer's weights and gradient, with buffers for its inputs and their share of the error.
+
+    The buffers have one column per window, and a last row that meets the biases.
+    """
+
+    def __init__(self, weights: np.ndarray, gradient: np.ndarray, batch_size: int):
+        self.weights, self.gradient = weights, gradient
+        shape = (*weights.shape[:-2], weights.shape[-1], batch_size)
+        self.inputs, self.blame, self.zeros = (_buffer(shape, weights.dtype) for _ in range(3))
+        self.inputs[..., -1, :] = 1
+        self.values = self.inputs[..., :-1, :]
+
+
+def _forward(layers: list[_Layer], inputs: np.ndarray) -> np.ndarray:
+    layers[0].values[...] = inputs.mT
+    for below, above in pairwise(layers):
+        np.matmul(below.weights, below.inputs, above.values)
+        np.maximum(above.inputs, above.zeros, out=above.inputs)
+    return layers[-1].weights @ layers[-1].inputs
+
+
+def _buffer(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """Zeros that start on a cache line, where vector instructions are fastest."""
+    size = prod(shape) * dtype.itemsize
+    memory = np.zeros(size + 64, np.uint8)
+    start = -memory.ctypes.data % 64
+    return memory[start : start + size].view(dtype).reshape(shape)

@@ -1,14 +1,12 @@
 """Forecasting many hours ahead by feeding a one-step network its own output."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.functions.clock import hours_between, in_years, plus_hours, year_start
+from stationcast.functions.clock import hours_between, in_years, year_start
 from stationcast.learning.arrays import array_udf, labelled_windows
 from stationcast.learning.models import SharedModel
 from stationcast.operators.partitioning import spread
@@ -17,7 +15,8 @@ from stationcast.operators.segments import pack
 from stationcast.operators.windows import scaled_inputs
 from stationcast.settings import CHANNELS, STATION, WINDOW
 
-_SCORES = "array<struct<lead: int, pairs: bigint, mae: double, rmse: double, persistence_mae: double>>"
+_SCORES = """array<struct<lead: int, pairs: bigint, mae: double, rmse: double,
+    persistence_mae: double>>"""
 
 
 def score_rollouts(
@@ -29,17 +28,20 @@ def score_rollouts(
     A forecast counts if its clock hour was measured, even just after the years' end. Errors are
     summed where they arise, because there are `leads` times more of them than input rows.
     """
-    channels = len(CHANNELS)
+    channels, width = len(CHANNELS), model.sizes[0]
 
     def roll_forward(values: np.ndarray, clock: np.ndarray, inside: np.ndarray) -> list[dict]:
         network, steps = model.network(), values.reshape(-1, channels)
-        inputs = labelled_windows(steps[inside].ravel(), channels, network.sizes[0])[0]
+        inputs = labelled_windows(steps[inside].ravel(), channels, width)[0]
         issued, last_measured = clock[inside][WINDOW - 1 : -1], inputs[:, -channels]
+        # Each window is extended to the right, and the network's view of it slides along.
+        extended = np.empty((len(inputs), width + leads * channels), order="F")
+        extended[:, :width] = inputs
         scores = []
         for lead in range(1, leads + 1):
-            forecasts = network.output(inputs)
-            inputs = np.roll(inputs, -channels, axis=1)
-            inputs[:, -channels] = forecasts
+            view = extended[:, (lead - 1) * channels : width + lead * channels]
+            view[:, width:] = view[:, :channels]
+            view[:, width] = forecasts = network.output(view[:, :width])
             nearest = np.searchsorted(clock, issued + lead).clip(max=len(clock) - 1)
             measured = clock[nearest] == issued + lead
             if measured.any():
@@ -51,10 +53,8 @@ def score_rollouts(
                 )
         return scores
 
-    ts = F.col("ts")
-    reachable = [(ts >= year_start(y)) & (ts < plus_hours(year_start(y + 1), leads)) for y in years]
-    marked = hours.where(reduce(or_, reachable)).withColumns(
-        {"hour": hours_between(year_start(1970), ts), "inside": in_years(years)}
+    marked = hours.where(in_years(years, extra_hours=leads)).withColumns(
+        {"hour": hours_between(year_start(1970), F.col("ts")), "inside": in_years(years)}
     )
     segments = pack(marked, STATION, [*CHANNELS, "hour", "inside"])
     with_windows = segments.where(F.size(F.array_remove("steps.inside", False)) > WINDOW)
@@ -63,5 +63,7 @@ def score_rollouts(
     return (
         model.with_bounds(spread(with_windows))
         .select(*STATION, channel_range("air_temp").alias("degrees"), F.inline(scores))
-        .select(*STATION, "lead", "pairs", *[(F.col(e) * F.col("degrees")).alias(e) for e in errors])
+        .select(
+            *STATION, "lead", "pairs", *[(F.col(e) * F.col("degrees")).alias(e) for e in errors]
+        )
     )

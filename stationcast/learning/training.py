@@ -4,31 +4,27 @@ Mini-batch training is sequential, and a station's training years are bounded by
 each network is trained by one task from one segment, and a fleet of any size is a single job.
 """
 
-from collections.abc import Callable, Iterable, Sequence
-from math import ceil
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.learning.arrays import array_udf, labelled_windows
+from stationcast.learning.arrays import array_udf, labelled_windows, multi_row_udf
+from stationcast.learning.epochs import STATE_TYPE, Course, run_courses
 from stationcast.learning.models import NETWORK_TYPE, SharedModel
-from stationcast.learning.network import Adam, Network
-from stationcast.operators.partitioning import spread_by_cost
+from stationcast.learning.network import Adam
+from stationcast.operators.partitioning import assign_tasks, send_to_tasks, spread
 from stationcast.operators.scaling import BOUNDS
-from stationcast.operators.segments import window_count
 from stationcast.operators.windows import scaled_inputs
 from stationcast.settings import CHANNELS, RECIPE, STATION, WINDOW, Recipe
 
-# All that is needed to carry on training. `losses` has the mean batch loss of each epoch so far,
-# and `batches` is the number of batches in an epoch.
-STATE_TYPE = """struct<parameters: array<double>, moments: array<double>, losses: array<double>,
-    updates: double, batches: bigint>"""
-
 
 def by_variant(recipes: Sequence[Recipe], value: Callable[[Recipe], object]) -> Column:
     """A constant or column for the recipe that the row's `variant` indexes."""
-    cases = [F.when(F.col("variant") == n, F.lit(value(recipe))) for n, recipe in enumerate(recipes)]
+    cases = [
+        F.when(F.col("variant") == n, F.lit(value(recipe))) for n, recipe in enumerate(recipes)
+    ]
     return F.coalesce(*cases)
 
 
@@ -37,63 +33,36 @@ def with_variants(rows: DataFrame, recipes: Sequence[Recipe]) -> DataFrame:
     return rows.withColumn("variant", F.explode(F.lit(list(range(len(recipes))))))
 
 
-def trained_network(recipes: Sequence[Recipe]) -> Column:
-    """The `network` that a row's training `state` stands for."""
-    sizes = by_variant(recipes, lambda recipe: list(recipe.sizes))
-    return F.struct(sizes.alias("sizes"), "state.parameters")
-
-
-def train_epochs(
-    pieces: Iterable[np.ndarray],
-    recipe: Recipe,
-    until: int,
-    state: dict | None = None,
-    shard: int = 0,
-) -> dict:
-    """Inside a task: train on scaled segments up to an epoch, reshuffling for each, and give the state."""
-    parts = [labelled_windows(piece, len(recipe.channels), recipe.sizes[0]) for piece in pieces]
-    inputs, labels = (np.concatenate(side, dtype=np.float32) for side in zip(*parts))
-    if state is None:
-        adam, losses = Adam(Network.untrained(recipe.sizes, recipe.seed), recipe.learning_rate), []
-    else:
-        network = Network(recipe.sizes, state["parameters"].astype(np.float32))
-        adam = Adam(network, recipe.learning_rate, state["moments"], state["updates"])
-        losses = list(state["losses"])
-    for epoch in range(len(losses), min(until, recipe.epochs)):
-        order = np.random.default_rng([recipe.seed, epoch + 1, shard]).permutation(len(labels))
-        losses.append(np.mean(adam.run_epoch(inputs[order], labels[order], recipe.batch_size)))
-    return {
-        "parameters": adam.network.parameters.astype(float),
-        "moments": adam.moments.astype(float),
-        "losses": losses,
-        "updates": adam.updates,
-        "batches": ceil(len(labels) / recipe.batch_size),
-    }
-
-
-def fit_station_networks(segments: DataFrame, recipes: Sequence[Recipe] = (RECIPE,)) -> DataFrame:
-    """Train a network per recipe on each station's segment, scaled by the bounds in its row.
-
-    The result has `variant`, the bounds, `train_windows`, `network` and the epochs' `losses`.
+def variant_inputs(recipes: Sequence[Recipe]) -> Column:
+    """A segment's scaled values in the channels of its `variant`."""
+    inputs = {channels: scaled_inputs(channels) for channels in {r.channels for r in recipes}}
+    return by_variant(recipes, lambda recipe: inputs[recipe.channels])
+
+
+def as_trained(states: DataFrame, keys: Sequence[str], recipes: Sequence[Recipe]) -> DataFrame:
+    """The finished models that rows with a final training `state` stand for."""
+    sizes = by_variant(recipes, lambda recipe: F.expr(f"array{recipe.sizes}"))
+    network = F.struct(sizes, "state.parameters").cast(NETWORK_TYPE)
+    return states.select(*keys, *BOUNDS, "train_windows", network.alias("network"), "state.losses")
+
+
+def fit_station_networks(
+    segments: DataFrame, scalers: DataFrame, recipes: Sequence[Recipe] = (RECIPE,)
+) -> DataFrame:
+    """Train a network per recipe on the segment of each station in `scalers`.
+
+    Beside the bounds, `scalers` holds the station's `train_windows`, by which the work is balanced.
+    The result has those columns, `variant`, `network` and the `losses` of all epochs.
     """
 
-    def fit_network(values: np.ndarray, variant: int) -> dict:
-        return train_epochs([values], recipes[variant], recipes[variant].epochs)
+    def fit_networks(rows: list[tuple[np.ndarray, int]]) -> list[dict]:
+        return run_courses([Course([values], recipes[n], recipes[n].epochs) for values, n in rows])
 
     keys = [*STATION, "variant"]
-    windows = window_count(by_variant(recipes, lambda recipe: recipe.window)).cast("long")
-    inputs = by_variant(recipes, lambda recipe: scaled_inputs(recipe.channels))
-    return (
-        spread_by_cost(with_variants(segments, recipes).where(windows > 0), keys, windows)
-        .withColumn("state", array_udf(fit_network, STATE_TYPE, inputs, "variant"))
-        .select(
-            *keys,
-            *BOUNDS,
-            windows.alias("train_windows"),
-            trained_network(recipes).alias("network"),
-            "state.losses",
-        )
-    )
+    work = assign_tasks(with_variants(scalers, recipes), keys, "train_windows")
+    state = multi_row_udf(fit_networks, STATE_TYPE, variant_inputs(recipes), "variant")
+    placed = send_to_tasks(segments.join(work, list(STATION)), "train_windows")
+    return as_trained(placed.withColumn("state", state), keys, recipes)
 
 
 def finetune(
@@ -101,22 +70,23 @@ def finetune(
 ) -> DataFrame:
     """Adapt a shared model to each station by one pass in time order. Its bounds are kept."""
 
-    def adapt_network(values: np.ndarray, channels: int) -> dict:
-        network = shared.network()
-        windows = labelled_windows(values, channels, network.sizes[0])
-        Adam(network, rate).run_epoch(*windows, batch_size)
-        return {"sizes": network.sizes, "parameters": network.parameters}
+    def adapt_network(values: np.ndarray) -> dict:
+        adam = Adam(shared.network(), rate)
+        inputs, labels = labelled_windows(values, len(CHANNELS), shared.sizes[0])
+        for start in range(0, len(labels), batch_size):
+            adam.learn(inputs[start : start + batch_size], labels[start : start + batch_size])
+        return {"sizes": shared.sizes, "parameters": adam.network.parameters}
 
-    network = array_udf(adapt_network, NETWORK_TYPE, scaled_inputs(), F.lit(len(CHANNELS)))
-    return shared.with_bounds(segments).select(*STATION, *BOUNDS, network.alias("network"))
+    network = array_udf(adapt_network, NETWORK_TYPE, scaled_inputs(), large_results=True)
+    return shared.with_bounds(spread(segments)).select(*STATION, *BOUNDS, network.alias("network"))
 
 
 def fit_ridge(segments: DataFrame, penalty: float = 0.001, window: int = WINDOW) -> DataFrame:
     """Ridge regression per station, as a `network` of one layer. The intercept is not penalised."""
 
-    def solve_ridge(values: np.ndarray, channels: int) -> dict:
-        width = window * channels
-        inputs, labels = labelled_windows(values, channels, width)
+    def solve_ridge(values: np.ndarray) -> dict:
+        width = window * len(CHANNELS)
+        inputs, labels = labelled_windows(values, len(CHANNELS), width)
         centre = inputs.mean(axis=0)
         centred = inputs - centre
         gram = centred.T @ centred + penalty * np.eye(width)
@@ -124,7 +94,7 @@ def fit_ridge(segments: DataFrame, penalty: float = 0.001, window: int = WINDOW)
         intercept = labels.mean() - centre @ weights
         return {"sizes": [width, 1], "parameters": np.append(weights, intercept)}
 
-    network = array_udf(solve_ridge, NETWORK_TYPE, scaled_inputs(), F.lit(len(CHANNELS)))
+    network = array_udf(solve_ridge, NETWORK_TYPE, scaled_inputs())
     return segments.select(*STATION, *BOUNDS, network.alias("network"))
 
 
@@ -132,16 +102,22 @@ def epoch_losses(models: DataFrame, keys: Sequence[str], every: int = 10) -> Dat
     """The unweighted mean batch loss of every tenth epoch, from trained models' `losses`."""
     epoch = F.col("index") + 1
     return (
-        models.select(*keys, F.size("losses").alias("epochs"), F.posexplode("losses").alias("index", "mean_loss"))
+        models.select(
+            *keys,
+            F.size("losses").alias("epochs"),
+            F.posexplode("losses").alias("index", "mean_loss"),
+        )
         .where(epoch % every == 0)
-        .select(*keys, epoch.alias("epoch"), (epoch / F.col("epochs")).alias("progress"), "mean_loss")
+        .select(
+            *keys, epoch.alias("epoch"), (epoch / F.col("epochs")).alias("progress"), "mean_loss"
+        )
     )
 
 
 def logged_epoch_losses(
     batch_log: DataFrame, every: int = 10, planned_epochs: int = RECIPE.epochs
 ) -> DataFrame:
-    """The same report per run from a log of single batches, which may repeat rows or lack losses."""
+    """The same report per run from a log of batches, which may repeat rows or lack losses."""
     reported = batch_log.where((F.col("epoch") % every == 0) & F.col("loss").isNotNull())
     return (
         reported.select("run_id", "epoch", "batch_no", "loss")

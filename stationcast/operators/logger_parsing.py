@@ -4,21 +4,12 @@ A file is judged as a whole: one bad line makes it damaged. Its lines are theref
 the file's own row, so that verdict and readings come from a single pass without a shuffle.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.functions.logger_text import (
-    clean_column_names,
-    field_text,
-    is_missing,
-    parse_number,
-    parse_timestamp,
-    split_fields,
-    trimmed,
-)
-from stationcast.functions.values import named
+from stationcast.functions.logger_text import clean_column_names, number_fields, reduce_lines
 from stationcast.settings import CHANNELS, LOGGER_NAMES
 
 # Where data files lie in a station's folder: data/<month>/<day>/<name>.
@@ -32,6 +23,37 @@ BOOKKEEPING_COLUMNS = ("TIMESTAMP", "RECORD", "NOTE")
 
 SOUND = "ok"
 
+_LINES = f"""array_compact(transform(
+    transform(reduced, line -> split(line, ',')),
+    (fields, index) -> IF(index >= {HEADER_LINES} AND size(fields) > 1, struct(
+        index + 1L AS line_no,
+        try_cast(fields[0] AS TIMESTAMP_NTZ) AS ts,
+        double(nullif(fields[1], '')) AS air_temp,
+        double(nullif(fields[2], '')) AS radiation,
+        fields[3] != '' AS junk), NULL)))"""
+
+# The one-element array makes Spark split the content once per file rather than once per line.
+_LINES_WITH_TEXT = rf"""transform(array(split(content, '\n')), texts -> transform({_LINES},
+    line -> struct(line.line_no, line.ts, line.air_temp, line.radiation, line.junk,
+                   texts[line.line_no - 1] AS text)))[0]"""
+
+# A number too large for a double has become infinite.
+_FIRST_FAULTS = (
+    "get(filter(lines, line -> line.ts IS NULL), 0).line_no AS bad_timestamp",
+    """get(filter(lines, line -> line.junk
+        OR greatest(abs(line.air_temp), abs(line.radiation)) = double('inf')), 0).line_no
+        AS bad_number""",
+)
+
+# Emitting the verdict from a generator keeps later filters on it from being pushed below the
+# parsing, where they would repeat it.
+_VERDICT = f"""inline(array(CASE
+    WHEN names IS NULL OR size(array_except(array{tuple(LOGGER_NAMES.values())}, names)) > 0
+        THEN ('missing_column' AS status, bigint(NULL) AS first_bad_line)
+    WHEN bad_timestamp IS NOT NULL THEN ('bad_timestamp' AS status, bad_timestamp AS first_bad_line)
+    WHEN bad_number IS NOT NULL THEN ('bad_number' AS status, bad_number AS first_bad_line)
+    ELSE ('{SOUND}' AS status, bigint(NULL) AS first_bad_line) END))"""
+
 
 class NoDataFilesError(FileNotFoundError):
     """There is nothing to load, which usually means that the wrong folder was given."""
@@ -51,40 +73,26 @@ def header_line(number: int) -> Column:
     return F.get(F.split("content", "\n", number + 1), number - 1)
 
 
-def parse_files(files: DataFrame, every_channel: bool = False) -> DataFrame:
-    """Add `status`, `first_bad_line`, `data_lines` and the parsed `lines` to files with `content`.
+def parse_files(files: DataFrame, with_text: bool = False) -> DataFrame:
+    """Add the verdict, the column `names` and the parsed data `lines` to files with `content`.
 
-    The status is the first fault found of 'missing_column', 'bad_timestamp' and 'bad_number', or
-    'ok'. Only damaged files keep their `content`. With `every_channel`, each line also lists all
-    its numeric `measurements` by column name.
+    The verdict is `status`, `first_bad_line` and `data_lines`. The status is the first fault found
+    of 'missing_column', 'bad_timestamp' and 'bad_number', or else 'ok'. Only damaged files keep
+    their `content`. `with_text` adds each line's raw `text`, for reading further columns.
     """
-    names = F.col("names")
-    parsed = files.withColumn("names", clean_column_names(header_line(NAMES_LINE))).withColumn(
-        "lines", _once(_places(names), lambda places: _parse_lines(names, places, every_channel))
+    places = [
+        F.expr(f"greatest(array_position(names, '{n}') - 1, 0)") for n in LOGGER_NAMES.values()
+    ]
+    reduced = reduce_lines(F.col("content"), places[0], places[1:])
+    lines = _LINES_WITH_TEXT if with_text else _LINES
+    return (
+        files.withColumn("names", clean_column_names(header_line(NAMES_LINE)))
+        .withColumn("reduced", F.split(reduced, "\n"))
+        .withColumn("lines", F.expr(lines))
+        .selectExpr("*", *_FIRST_FAULTS)
+        .selectExpr(*files.columns, "names", "lines", "bigint(size(lines)) AS data_lines", _VERDICT)
+        .withColumn("content", F.expr(f"IF(status = '{SOUND}', NULL, content)"))
     )
-    faults = parsed.withColumns(
-        {
-            "bad_timestamp": _first_line_where(lambda line: line["ts"].isNull()),
-            "bad_number": _first_line_where(lambda line: line["junk"]),
-        }
-    )
-    required = F.lit(list(LOGGER_NAMES.values()))
-    lacks_column = names.isNull() | (F.size(F.array_except(required, names)) > 0)
-    status = (
-        F.when(lacks_column, "missing_column")
-        .when(F.col("bad_timestamp").isNotNull(), "bad_timestamp")
-        .when(F.col("bad_number").isNotNull(), "bad_number")
-        .otherwise(SOUND)
-    )
-    verdict = {
-        "status": status,
-        "first_bad_line": F.when(~lacks_column, F.coalesce("bad_timestamp", "bad_number")),
-        "data_lines": F.size("lines").cast("long"),
-    }
-    # Emitting the verdict from a generator keeps later filters on it from being pushed below the
-    # parsing, where they would repeat it.
-    judged = faults.select(*files.columns, "lines", F.inline(F.array(F.struct(*named(verdict)))))
-    return judged.withColumn("content", F.when(F.col("status") != SOUND, F.col("content")))
 
 
 def sound_lines(
@@ -96,56 +104,18 @@ def sound_lines(
     return lines.select(*origin, "line_no", "ts", *values)
 
 
+def all_measurements(lines: DataFrame) -> DataFrame:
+    """One row per finite number, as `channel` and `value`, in lines with `text` and `names`."""
+    fields = F.arrays_zip(
+        F.col("names").alias("channel"), number_fields(F.col("text")).alias("value")
+    )
+    cells = lines.select("station_id", "ts", F.inline(fields))
+    measured = cells.where(~F.col("channel").isin(*BOOKKEEPING_COLUMNS) & (F.col("value") != ""))
+    number = F.col("value").try_cast("double")
+    return measured.withColumn("value", number).where(F.abs("value") < float("inf"))
+
+
 def damaged_files(parsed: DataFrame) -> DataFrame:
     """The rows of a quarantine: each damaged file, unchanged, with the reason."""
     damaged = parsed.where(F.col("status") != SOUND)
     return damaged.select("station_id", "path", "status", "first_bad_line", "content")
-
-
-def _places(names: Column) -> Column:
-    places = {c: (F.array_position(names, n) - 1).cast("int") for c, n in LOGGER_NAMES.items()}
-    return F.struct(*named(places))
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once per row, even if `use` refers to it for each element of an array."""
-    return F.transform(F.array(value), use)[0]
-
-
-def _first_line_where(is_faulty: Callable[[Column], Column]) -> Column:
-    return F.get(F.filter("lines", is_faulty), 0)["line_no"]
-
-
-def _parse_lines(names: Column, places: Column, every_channel: bool) -> Column:
-    carried = ["line_no", "measurements"] if every_channel else ["line_no"]
-
-    def split(text: Column, index: Column) -> Column:
-        line = {"line_no": (index + 1).cast("long"), "fields": split_fields(text)}
-        return F.when((index >= HEADER_LINES) & (trimmed(text) != ""), F.struct(*named(line)))
-
-    def pick(line: Column) -> Column:
-        texts = {c: field_text(F.get(line["fields"], places[c])) for c in LOGGER_NAMES}
-        if every_channel:
-            texts["measurements"] = _measurements(names, line["fields"])
-        return F.struct(line["line_no"].alias("line_no"), *named(texts))
-
-    def convert(line: Column) -> Column:
-        values = {name: line[name] for name in carried} | {"ts": parse_timestamp(line["ts"])}
-        values |= {channel: parse_number(line[channel]) for channel in CHANNELS}
-        values["given"] = sum((~is_missing(line[channel])).cast("int") for channel in CHANNELS)
-        return F.struct(*named(values))
-
-    def flag_junk(line: Column) -> Column:
-        numbers = sum(line[channel].isNotNull().cast("int") for channel in CHANNELS)
-        return line.withField("junk", numbers < line["given"]).dropFields("given")
-
-    lines = F.array_compact(F.transform(F.split("content", "\n"), split))
-    return F.transform(F.transform(F.transform(lines, pick), convert), flag_junk)
-
-
-def _measurements(names: Column, fields: Column) -> Column:
-    def measure(name: Column, field: Column) -> Column:
-        value = F.when(~name.isin(*BOOKKEEPING_COLUMNS), parse_number(field_text(field)))
-        return F.struct(name.alias("channel"), value.alias("value"))
-
-    return F.filter(F.zip_with(names, fields, measure), lambda found: found["value"].isNotNull())

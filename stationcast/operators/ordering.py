@@ -13,8 +13,11 @@ from stationcast.settings import STATION
 
 
 def with_position(rows: DataFrame, keys: Sequence[str], block: Column, order: str) -> DataFrame:
-    """Add each row's `position` in its group, from 1, by block and `order`, and the `group_size`."""
-    blocked = rows.withColumn("block", block)
+    """Add each row's `position` in its group, from 1, by block and `order`, and `group_size`."""
+    # The join would add this test to one of the two passes over the rows. With it in both, they are
+    # equal, and Spark runs any shuffle that comes before them only once.
+    present = " AND ".join(f"{name} IS NOT NULL" for name in ("block", *keys))
+    blocked = rows.withColumn("block", block).where(present)
     by_block = Window.partitionBy(*keys).orderBy("block")
     all_blocks = by_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = (

@@ -7,17 +7,21 @@ to train on to a single core.
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-_TASKS_PER_CORE = 4
 _TASKS_PER_DEAL = 32
 
 
-def task_count(spark: SparkSession, per_core: int = 1) -> int:
-    """The session's number of shuffle partitions, but at least `per_core` for every core."""
+def task_count(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, but at least one for every core."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, per_core * spark.sparkContext.defaultParallelism)
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
+def gather_small_files(scan: DataFrame) -> DataFrame:
+    """Merge the tasks of a scan over small files, where Spark plans one per few dozen files."""
+    return scan.coalesce(task_count(scan.sparkSession))
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -31,13 +35,21 @@ def spread_scan(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
-def spread_by_cost(rows: DataFrame, keys: Sequence[str], cost: Column) -> DataFrame:
-    """Deal rows of very unequal cost like cards, dearest first. `keys` must identify a row.
+def assign_tasks(work: DataFrame, keys: Sequence[str], cost: str) -> DataFrame:
+    """Add a `task` to a list of work of very unequal cost. `keys` must identify a row.
 
-    No task gets several of the dearest rows, and the longest tasks are the first to start.
+    Rows are dealt like cards, dearest first and back and forth, so tasks get nearly equal loads.
     """
-    deals = ceil(task_count(rows.sparkSession, _TASKS_PER_CORE) / _TASKS_PER_DEAL)
+    tasks = task_count(work.sparkSession)
+    deals = ceil(tasks / _TASKS_PER_DEAL)
+    hands = tasks // deals
     deal = F.pmod(F.hash(*keys), F.lit(deals))
-    turn = F.row_number().over(Window.partitionBy(deal).orderBy(cost.desc(), *keys)) - 1
-    dealt = rows.withColumn("task", turn % _TASKS_PER_DEAL * deals + deal)
-    return dealt.repartitionById(deals * _TASKS_PER_DEAL, "task").drop("task")
+    place = F.row_number().over(Window.partitionBy(deal).orderBy(F.desc(cost), *keys))
+    turn = (place - 1) % (2 * hands)
+    return work.withColumn("task", F.least(turn, 2 * hands - 1 - turn) * deals + deal)
+
+
+def send_to_tasks(rows: DataFrame, cost: str) -> DataFrame:
+    """Move rows to the tasks that `assign_tasks` chose, each in falling order of cost."""
+    placed = rows.repartitionById(task_count(rows.sparkSession), "task")
+    return placed.sortWithinPartitions(F.desc(cost))

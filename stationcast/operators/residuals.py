@@ -22,8 +22,8 @@ def distinct_forecasts(log: DataFrame) -> DataFrame:
 
 
 def residuals(log: DataFrame, hours: DataFrame) -> DataFrame:
-    """Each successful forecast with the hour's `actual` temperature, other columns and `abs_error`."""
-    issued = distinct_forecasts(log.where(F.col("prediction").isNotNull()))
+    """Each successful forecast with its hour's columns, `air_temp` as `actual`, and `abs_error`."""
+    issued = distinct_forecasts(log).where(F.col("prediction").isNotNull())
     paired = issued.join(hours.withColumnRenamed("air_temp", "actual"), STATION_HOUR)
     return paired.withColumn("abs_error", absolute_error())
 

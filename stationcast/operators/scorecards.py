@@ -14,6 +14,7 @@ from stationcast.functions.metrics import (
     absolute_error,
     error_metrics,
     scorecard_measures,
+    tolerance_accuracy,
 )
 from stationcast.functions.values import as_rows, named
 from stationcast.operators.ordering import top_rows
@@ -62,18 +63,19 @@ def extreme_days(daily: DataFrame, keys: Keys, count: int = 3) -> DataFrame:
     return ranked.select(*keys, "kind", "rank", *[c for c in daily.columns if c not in keys])
 
 
-def hours_of_days(residuals: DataFrame, days: DataFrame, keys: Keys) -> DataFrame:
-    """The hourly rows of the days that `extreme_days` chose, with each day's rank and scores."""
-    hours = residuals.select(*keys, "ts", "actual", "prediction", date_of().alias("date"))
-    return hours.join(days, [*keys, "date"]).select(
-        *keys,
-        "kind",
-        "ts",
-        "rank",
-        "actual",
-        "prediction",
-        F.col("mae").alias("day_mae"),
-        F.col("accuracy").alias("day_accuracy"),
+def hours_of_extreme_days(residuals: DataFrame, keys: Keys, count: int = 3) -> DataFrame:
+    """The hourly rows of the `extreme_days`, with each day's rank, mean error and accuracy.
+
+    Each day carries its at most 24 rows through the ranking, which saves a second pass and a join.
+    """
+    daily = residuals.groupBy(date_of().alias("date"), *keys).agg(
+        F.avg("abs_error").alias("day_mae"),
+        tolerance_accuracy(F.col("abs_error"))["accuracy"].alias("accuracy"),
+        F.collect_list(F.struct("ts", "actual", "prediction")).alias("hours"),
+    )
+    chosen = extreme_days(daily, keys, count).withColumnRenamed("accuracy", "day_accuracy")
+    return chosen.select("*", F.inline("hours")).select(
+        *keys, "kind", "ts", "rank", "actual", "prediction", "day_mae", "day_accuracy"
     )
 
 

@@ -21,9 +21,15 @@ SHORT_SEGMENT = 256
 
 
 def pack(rows: DataFrame, keys: Sequence[str], columns: Sequence[str] = CHANNELS) -> DataFrame:
-    """One segment per group, with `ts` and the columns. The caller must bound the groups."""
-    steps = F.sort_array(F.collect_list(F.struct("ts", *columns)))
-    return rows.groupBy(*keys).agg(steps.alias("steps"))
+    """One segment per group, with `ts` and the columns, none of which may be null.
+
+    The caller must bound the size of the groups.
+    """
+    # One list per column is cheaper to gather and to shuffle than a list of structs.
+    lists = ", ".join(f"collect_list({name}) AS {name}" for name in ("ts", *columns))
+    gathered = rows.groupBy(*keys).agg(F.expr(f"struct({lists})").alias("lists"))
+    zipped = ", ".join(f"lists.{name}" for name in ("ts", *columns))
+    return gathered.selectExpr(*keys, f"sort_array(arrays_zip({zipped})) AS steps")
 
 
 def year_segments(hours: DataFrame, years: Sequence[int], window: int = WINDOW) -> DataFrame:

@@ -21,8 +21,8 @@ def calendar_split(rows: DataFrame, splits: Splits = SPLITS) -> DataFrame:
 
 
 def count_windows(years: Sequence[int], window: int = WINDOW) -> Column:
-    """An aggregate over a station's rows: how many windows those of the given years make."""
-    return F.greatest(F.count_if(in_years(years)) - window, F.lit(0))
+    """An aggregate over a station's rows: the `train_windows` that the given years make."""
+    return F.greatest(F.count_if(in_years(years)) - window, F.lit(0)).alias("train_windows")
 
 
 def count_splits(hours: DataFrame, splits: Splits = SPLITS, recipe: Recipe = RECIPE) -> DataFrame:

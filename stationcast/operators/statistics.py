@@ -34,11 +34,12 @@ def channel_values(rows: DataFrame, channels: Sequence[str] = CHANNELS) -> DataF
 
 
 def summary_measures(value: Column | str) -> dict[str, Column]:
-    """Count, mean, sample deviation and extremes."""
+    """Count, mean, sample deviation and extremes. Equal values deviate by exactly 0."""
+    constant = (F.count(value) > 1) & (F.min(value) == F.max(value))
     return {
         "n": F.count(value),
         "mean": F.avg(value),
-        "std": F.stddev_samp(value),
+        "std": F.when(constant, 0.0).otherwise(F.stddev_samp(value)),
         "min_value": F.min(value),
         "max_value": F.max(value),
     }

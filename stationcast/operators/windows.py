@@ -99,7 +99,9 @@ def input_moments(channel: str, window: int = WINDOW) -> Column:
         distance = cell["value"] - total["mean"]
         shift = distance * (cell["weight"] / weight)
         squares = total["squares"] + total["weight"] * distance * shift
-        return F.struct(*named({"weight": weight, "mean": total["mean"] + shift, "squares": squares}))
+        return F.struct(
+            *named({"weight": weight, "mean": total["mean"] + shift, "squares": squares})
+        )
 
     def finish(total: Column) -> Column:
         deviation = F.sqrt(total["squares"] / total["weight"])

@@ -47,9 +47,7 @@ def best_and_worst_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drill_down_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly measured and predicted curves of the best and worst days."""
-    errors = _residuals(spark, data_dir)
-    days = scorecards.extreme_days(scorecards.score_days(errors, STATION_FORECASTER), STATION_FORECASTER)
-    return scorecards.hours_of_days(errors, days, STATION_FORECASTER)
+    return scorecards.hours_of_extreme_days(_residuals(spark, data_dir), STATION_FORECASTER)
 
 
 def monthly_accuracy_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +87,9 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sketched median and tail of the fleet's errors, per forecaster and calendar month."""
     quantiles = sketched_quantiles("abs_error", {"p50": 0.5, "p90": 0.9, "p99": 0.99})
     months = _residuals(spark, data_dir).groupBy("forecaster", month_start().alias("month_start"))
-    return months.agg(F.count("*").alias("n"), *named(quantiles), F.max("abs_error").alias("max_error"))
+    return months.agg(
+        F.count("*").alias("n"), *named(quantiles), F.max("abs_error").alias("max_error")
+    )
 
 
 def provider_rollup_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +104,9 @@ def provider_rollup_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = read_table(spark, data_dir, "stations").select(*STATION, "provider")
     provider = F.coalesce(F.nullif(F.lower(F.trim("provider")), F.lit("")), F.lit("unknown"))
     levels = ["forecaster", "provider", "station_id"]
-    level = F.when(F.grouping("provider") == 1, "fleet").when(F.grouping("station_id") == 1, "provider")
+    level = F.when(F.grouping("provider") == 1, "fleet").when(
+        F.grouping("station_id") == 1, "provider"
+    )
     pairs = F.sum("hours")
     measures = {
         "pairs": pairs,
@@ -123,7 +125,7 @@ def provider_rollup_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What scorecards leave out: failed forecasts, unmeasured hours and hours without a forecast."""
+    """What scorecards leave out: failed forecasts, and hours not measured or not forecast."""
     log = read_table(spark, data_dir, "forecasts")
     hours = read_table(spark, data_dir, "station_hours").select(*STATION_HOUR)
     issued, measured = F.col("prediction").isNotNull(), F.col("measured").isNotNull()

@@ -102,14 +102,16 @@ UNION ALL SELECT forecaster, 'fleet', NULL, NULL, {_POOLED}"""
 
 FORECAST_COVERAGE = """
 WITH log AS (SELECT DISTINCT * FROM forecasts), counted AS (
-    SELECT station_id, forecaster, count(*) AS logged, count(*) FILTER (prediction IS NULL) AS failed,
+    SELECT station_id, forecaster, count(*) AS logged,
+           count(*) FILTER (prediction IS NULL) AS failed,
            count(prediction + air_temp) AS scored,
            count(prediction) FILTER (air_temp IS NULL) AS unmeasured,
            min(ts) AS first_ts, max(ts) AS last_ts
     FROM log LEFT JOIN station_hours USING (station_id, ts) GROUP BY ALL
 ), skipped AS (
     SELECT station_id, forecaster, count(*) AS unforecast
-    FROM counted JOIN station_hours USING (station_id) ANTI JOIN log USING (station_id, forecaster, ts)
+    FROM counted JOIN station_hours USING (station_id)
+    ANTI JOIN log USING (station_id, forecaster, ts)
     WHERE ts BETWEEN first_ts AND last_ts GROUP BY ALL
 )
 SELECT station_id, forecaster, logged, failed, scored, unmeasured,

@@ -27,13 +27,17 @@ def align_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each forecaster beats repeating the last measured temperature, per station."""
-    return compare_with_persistence(_residuals_with_persistence(spark, data_dir), STATION_FORECASTER)
+    return compare_with_persistence(
+        _residuals_with_persistence(spark, data_dir), STATION_FORECASTER
+    )
 
 
 def bootstrap_baseline_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forecaster's mean error minus that of persistence, with a 95% confidence interval."""
     excess = F.col("abs_error") - absolute_error("persistence")
-    intervals = bootstrap_mean(_residuals_with_persistence(spark, data_dir), STATION_FORECASTER, excess)
+    intervals = bootstrap_mean(
+        _residuals_with_persistence(spark, data_dir), STATION_FORECASTER, excess
+    )
     return intervals.withColumnRenamed("mean", "difference")
 
 
@@ -53,7 +57,7 @@ def skill_by_temperature_change(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def error_by_radiation_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fleet's errors by day and night and by how much radiation changed within the last hour."""
+    """The fleet's errors by day and night and by how much radiation changed in the last hour."""
     hours = with_previous(read_table(spark, data_dir, "station_hours"), ["ts", "radiation"])
     consecutive = hours.where(plus_hours(F.col("previous_ts"), 1) == F.col("ts"))
     swing = band(F.abs(F.col("radiation") - F.col("previous_radiation")), RADIATION_BANDS)
@@ -70,7 +74,9 @@ def error_by_radiation_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shadow_versus_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecaster on trial against the one in service, on the hours that both forecast."""
-    log, hours = read_table(spark, data_dir, "forecasts"), read_table(spark, data_dir, "station_hours")
+    log, hours = read_table(spark, data_dir, "forecasts"), read_table(
+        spark, data_dir, "station_hours"
+    )
     live, shadow = absolute_error("live"), absolute_error("shadow")
     return (
         side_by_side(log, hours, ["live", "shadow"])

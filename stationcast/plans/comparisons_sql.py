@@ -35,7 +35,8 @@ ERROR_BY_RADIATION_CHANGE = f"""{WITH_PAIRS}, swings AS (
       ON earlier.station_id = pairs.station_id AND earlier.ts = pairs.ts - INTERVAL 1 HOUR
 )
 SELECT forecaster, period,
-       CASE WHEN swing >= 150 THEN '150+' WHEN swing >= 50 THEN '50-150' WHEN swing >= 10 THEN '10-50'
+       CASE WHEN swing >= 150 THEN '150+' WHEN swing >= 50 THEN '50-150'
+            WHEN swing >= 10 THEN '10-50'
             ELSE '0-10' END AS band,
        count(*) AS pairs, avg(abs_error) AS mae, {accuracy()} AS accuracy
 FROM swings GROUP BY ALL"""

@@ -16,12 +16,7 @@ from stationcast.operators.cleaning import (
 )
 from stationcast.operators.segments import cut_series, interleaved
 from stationcast.operators.splits import STATION_SPLIT, calendar_split
-from stationcast.operators.statistics import (
-    QUARTILES,
-    channel_values,
-    sketched_quantiles,
-    summary_measures,
-)
+from stationcast.operators.statistics import QUARTILES, sketched_quantiles, summary_measures
 from stationcast.operators.windows import sliding_windows
 from stationcast.settings import CHANNELS, FEED_CHANNELS, STATION
 from stationcast.sources.folders import scratch_folder
@@ -104,10 +99,17 @@ def daily_channel_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_channel_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every channel of the raw feed, repeats included, with sketched quartiles."""
-    values = channel_values(read_table(spark, data_dir, "readings"), FEED_CHANNELS)
-    measures = summary_measures("value") | sketched_quantiles("value", QUARTILES)
-    profile = values.groupBy(*STATION, "channel").agg(*named(measures))
-    return profile.select(*STATION, "channel", "n", "mean", "std", "min_value", *QUARTILES, "max_value")
+
+    def profile(channel: str) -> dict:
+        quartiles = sketched_quantiles(channel, QUARTILES)
+        return {"channel": channel} | summary_measures(channel) | quartiles
+
+    feed = read_table(spark, data_dir, "readings")
+    stations = select_channels(feed, FEED_CHANNELS).groupBy(*STATION)
+    profiles = stations.agg(as_rows(map(profile, FEED_CHANNELS))).where(F.col("n") > 0)
+    return profiles.select(
+        *STATION, "channel", "n", "mean", "std", "min_value", *QUARTILES, "max_value"
+    )
 
 
 def native_rate_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.functions.clock import hour_start
-from stationcast.functions.logger_text import clean_column_names, trimmed
+from stationcast.functions.logger_text import clean_column_names, is_blank
 from stationcast.jobs.incremental import load_new_files
 from stationcast.jobs.preprocessing import land_logger_folders, preprocess_logger_folders
 from stationcast.jobs.study import forecast_from_logger_folders
@@ -13,6 +13,7 @@ from stationcast.operators.logger_parsing import (
     NAMES_LINE,
     UNITS_LINE,
     NoDataFilesError,
+    all_measurements,
     damaged_files,
     data_files,
     header_line,
@@ -59,7 +60,9 @@ def logger_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     files = data_files(read_table(spark, data_dir, "logger_files"))
     if files.isEmpty():
         raise NoDataFilesError(data_dir)
-    sizes = files.select(*STATION, "path", F.octet_length("content").cast("long").alias("size_bytes"))
+    sizes = files.select(
+        *STATION, "path", F.octet_length("content").cast("long").alias("size_bytes")
+    )
     day_folder = F.concat(F.substring_index("path", "/", 3), F.lit("/"))
     return with_position(sizes, STATION, day_folder, "path").select(
         *STATION, "path", "position", "size_bytes", F.col("group_size").alias("station_files")
@@ -69,24 +72,48 @@ def logger_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_logger_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each data file can be used and, if not, why. Damaged ones go to a quarantine."""
     folder = scratch_folder(spark, "validated")
-    verdicts = store(parse_files(_data_files(spark, data_dir)).drop("lines"), child(folder, "verdicts"))
+    verdicts = store(
+        parse_files(_data_files(spark, data_dir)).drop("names", "lines"), child(folder, "verdicts")
+    )
     store(damaged_files(verdicts), child(folder, "quarantine"))
     return verdicts.select(*STATION, "path", "data_lines", "status", "first_bad_line")
 
 
+def logger_file_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each sound file are kept, and how many lose to an earlier line.
+
+    Files are read in path order, so a corrected copy can be wholly `displaced` without notice.
+    """
+    file = [*STATION, "path"]
+    lines = sound_lines(parse_files(_data_files(spark, data_dir)), values=())
+    lines = store(lines, scratch_folder(spark, "line-origins"))
+    kept = dedupe_first(lines, FILE_ORDER).groupBy(*file).agg(F.count("*").alias("kept"))
+    return (
+        lines.groupBy(*file)
+        .agg(F.count("*").alias("data_lines"))
+        .join(kept, file, "left")
+        .fillna(0, "kept")
+        .withColumn("displaced", F.col("data_lines") - F.col("kept"))
+    )
+
+
 def logger_column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of each station's files, with the positions and units they have appeared in."""
     headers = (
         data_files(read_table(spark, data_dir, "logger_files"))
-        .select(*STATION, header_line(NAMES_LINE).alias("names"), header_line(UNITS_LINE).alias("units"))
-        .where(trimmed(F.col("names")) != "")
+        .select(
+            *STATION, header_line(NAMES_LINE).alias("names"), header_line(UNITS_LINE).alias("units")
+        )
+        .where(~is_blank(F.col("names")))
         # A station has many files but few distinct headers, so those are split after counting.
         .groupBy(*STATION, "names", "units")
         .count()
     )
     unit = F.nullif(F.get(clean_column_names(F.col("units")), "index"), F.lit(""))
     columns = (
-        headers.select("*", F.posexplode(clean_column_names(F.col("names"))).alias("index", "column_name"))
+        headers.select(
+            "*", F.posexplode(clean_column_names(F.col("names"))).alias("index", "column_name")
+        )
         .groupBy(*STATION, "column_name")
         .agg(
             F.sum("count").alias("files"),
@@ -103,11 +130,10 @@ def logger_column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_all_logger_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly means of every variable that the loggers record, one row per channel."""
-    parsed = parse_files(_data_files(spark, data_dir), every_channel=True)
-    kept = dedupe_first(sound_lines(parsed, values=["measurements"]), FILE_ORDER)
+    parsed = parse_files(_data_files(spark, data_dir), with_text=True)
+    kept = dedupe_first(sound_lines(parsed, values=["text"], also=["names"]), FILE_ORDER)
     return (
-        kept.withColumn("ts", hour_start())
-        .select(*STATION, "ts", F.inline("measurements"))
+        all_measurements(kept.withColumn("ts", hour_start()))
         .groupBy(*STATION, "ts", "channel")
         .agg(F.count("*").alias("n"), F.avg("value").alias("mean"))
     )

@@ -5,7 +5,8 @@ def _fields(line: str) -> str:
     return rf"""list_transform(
         regexp_extract_all({line} || ',', '((?:[^,"]|"[^"]*")*),', 1),
         lambda field: regexp_replace(
-            replace(regexp_replace(field, '^\s*"(.*)"\s*$', '\1'), '""', '"'), '^\s+|\s+$', '', 'g'))"""
+            replace(regexp_replace(field, '^\s*"(.*)"\s*$', '\1'), '""', '"'),
+            '^\s+|\s+$', '', 'g'))"""
 
 
 def _number(text: str) -> str:
@@ -110,3 +111,8 @@ UNION ALL
 SELECT 'feed', station_id, ts,
        if(isnan(air_temp), NULL, air_temp), if(isnan(radiation), NULL, radiation)
 FROM readings"""
+
+LOGGER_FILE_CONTRIBUTIONS = f"""{_FILES}
+SELECT station_id, path, count(*) AS data_lines, count(winner.ts) AS kept,
+       count(*) FILTER (winner.ts IS NULL) AS displaced
+FROM sound LEFT JOIN kept winner USING (station_id, path, line_no) GROUP BY ALL"""

@@ -3,20 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stationcast.functions.clock import month_start
+from stationcast.functions.clock import month_start, plus_hours
 from stationcast.functions.metrics import absolute_error, error_metrics
-from stationcast.functions.values import as_rows
+from stationcast.functions.values import as_rows, named
 from stationcast.jobs.evaluation import evaluate_model
 from stationcast.jobs.publishing import publish_forecasts
 from stationcast.learning.ablation import ablate_each_input, input_means, predict_with_noise
 from stationcast.learning.forecasting import in_degrees, network_outputs, predict
 from stationcast.learning.models import load_shared_models, read_serving_model, with_serving_model
 from stationcast.learning.rollout import score_rollouts
-from stationcast.operators.scaling import bound_names, scale
+from stationcast.operators.scaling import BOUNDS, bound_names, scale
 from stationcast.operators.scorecards import compare_with_ablation
 from stationcast.operators.segments import year_segments
 from stationcast.operators.windows import per_window
-from stationcast.settings import CHANNELS, SERVING_MODEL, SPLITS, STATION
+from stationcast.settings import CHANNELS, SERVING_MODEL, SPLITS, STATION, WINDOW
 from stationcast.sources.folders import scratch_folder
 from stationcast.sources.tables import read_table
 
@@ -30,16 +30,50 @@ def evaluate_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_shared_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving shared model's forecast for every test window, scaled and in degrees."""
-    return predict(_held_out(spark, data_dir), read_serving_model(spark, data_dir)).drop("persistence")
+    forecasts = predict(_held_out(spark, data_dir), read_serving_model(spark, data_dir))
+    return forecasts.select(*STATION, "ts", "actual", "scaled_prediction", "prediction")
 
 
 def score_station_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test forecasts by each station's newest model, or by the shared one if it has none."""
-    shared = read_serving_model(spark, data_dir)
-    own = read_table(spark, data_dir, "station_models")
-    segments = with_serving_model(_held_out(spark, data_dir), own, shared)
-    forecasts = predict(segments, shared, keep=[*STATION, "model_id"])
-    return forecasts.select(*STATION, "ts", "actual", "model_id", "prediction")
+    return _served(spark, data_dir).select(*STATION, "ts", "actual", "model_id", "prediction")
+
+
+def scaled_and_degree_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each serving model's test errors in degrees, and on the scale of its training loss."""
+    errors = {
+        "scaled": absolute_error("scaled_prediction", "scaled_actual"),
+        "degrees": absolute_error(),
+    }
+    units = as_rows(
+        {"unit": unit, "windows": F.count("*")} | error_metrics(error)
+        for unit, error in errors.items()
+    )
+    return _served(spark, data_dir).groupBy(*STATION, "model_id").agg(units)
+
+
+def error_by_window_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What bridging gaps costs: the serving shared model's test errors by where a window has one.
+
+    `gap` is 'before_label' if the hour before the label is absent, else 'in_inputs' or 'none'.
+    """
+    model = read_serving_model(spark, data_dir)
+    arrays = {
+        "prediction": in_degrees(network_outputs(None, model)),
+        "first_ts": F.col("steps.ts"),
+        "last_ts": F.slice("steps.ts", WINDOW, F.size("steps")),
+    }
+    gap = (
+        F.when(plus_hours(F.col("last_ts"), 1) < F.col("ts"), "before_label")
+        .when(plus_hours(F.col("first_ts"), WINDOW) < F.col("ts"), "in_inputs")
+        .otherwise("none")
+    )
+    windows = per_window(model.with_bounds(_held_out(spark, data_dir)), STATION, arrays)
+    return windows.groupBy(*STATION, gap.alias("gap")).agg(
+        F.count("*").alias("windows"),
+        *named(error_metrics(absolute_error())),
+        F.avg(absolute_error("persistence")).alias("persistence_mae"),
+    )
 
 
 def publish_next_hour_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +92,9 @@ def rank_shared_models(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = {f"forecast_{number}": model for number, model in enumerate(models)}
     segments = _held_out(spark, data_dir)
     for column, model in columns.items():
-        segments = model.with_bounds(segments).withColumn(column, in_degrees(network_outputs(None, model)))
+        segments = model.with_bounds(segments).withColumn(
+            column, in_degrees(network_outputs(None, model))
+        )
     scores = as_rows(
         {"model_name": model.name, "windows": F.count("*")} | error_metrics(absolute_error(column))
         for column, model in columns.items()
@@ -82,12 +118,12 @@ def inputs_outside_model_range(spark: SparkSession, data_dir: str) -> DataFrame:
             "max_scaled": F.max(scale(value, channel)),
         }
 
-    bounded = with_serving_model(
-        read_table(spark, data_dir, "station_hours"),
-        read_table(spark, data_dir, "station_models"),
-        read_serving_model(spark, data_dir),
-    )
-    months = bounded.groupBy(*STATION, month_start().alias("month_start"))
+    # Bounds go to each month of a station first, so that no join key has more than a month of rows.
+    month = ["month_start", *STATION]
+    hours = read_table(spark, data_dir, "station_hours").withColumn("month_start", month_start())
+    own, shared = read_table(spark, data_dir, "station_models"), read_serving_model(spark, data_dir)
+    bounds = with_serving_model(hours.select(month).distinct(), own, shared).select(*month, *BOUNDS)
+    months = hours.join(bounds, month).groupBy(*STATION, "month_start")
     return months.agg(as_rows(map(excursions, CHANNELS)))
 
 
@@ -111,3 +147,10 @@ def recursive_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _held_out(spark: SparkSession, data_dir: str) -> DataFrame:
     return year_segments(read_table(spark, data_dir, "station_hours"), SPLITS.test)
+
+
+def _served(spark: SparkSession, data_dir: str) -> DataFrame:
+    shared = read_serving_model(spark, data_dir)
+    own = read_table(spark, data_dir, "station_models")
+    segments = with_serving_model(_held_out(spark, data_dir), own, shared)
+    return predict(segments, shared, keep=[*STATION, "model_id"])

@@ -77,3 +77,20 @@ SELECT station_id, month_start, channel, count(*) AS hours,
        count(*) FILTER (value < own_lo) AS below, count(*) FILTER (value > own_hi) AS above,
        min({scaled("value", "own")}) AS min_scaled, max({scaled("value", "own")}) AS max_scaled
 FROM cells GROUP BY ALL"""
+
+SCALED_AND_DEGREE_ERRORS = f"""{_WITH_MODELS}, errors AS (
+    SELECT station_id, model_id, unnest(['scaled', 'degrees']) AS unit,
+           abs(unnest([scaled_prediction - {scaled("actual", "temp")}, prediction - actual]))
+               AS abs_error
+    FROM {forecast("held_out JOIN serving USING (station_id)")}
+)
+SELECT station_id, model_id, unit, count(*) AS windows, {ERROR_METRICS} FROM errors GROUP BY ALL"""
+
+ERROR_BY_WINDOW_GAP = f"""{_WITH_MODELS}, errors AS (
+    SELECT *, abs(prediction - actual) AS abs_error FROM {forecast("held_out, current_model")}
+)
+SELECT station_id,
+       CASE WHEN date_diff('hour', first_ts, ts) = 24 THEN 'none'
+            WHEN date_diff('hour', last_ts, ts) = 1 THEN 'in_inputs' ELSE 'before_label' END AS gap,
+       count(*) AS windows, {ERROR_METRICS}, avg(abs(temps[24] - actual)) AS persistence_mae
+FROM errors GROUP BY ALL"""

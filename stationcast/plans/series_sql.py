@@ -4,7 +4,8 @@ _VALUES = "station_hours UNPIVOT (value FOR channel IN (air_temp, radiation))"
 _LAGS = "(SELECT *, unnest(range(1, 25))::INT AS lag FROM station_hours)"
 
 EXPORT_HOURLY_CSV = """
-SELECT *, 1 + row_number() OVER (PARTITION BY station_id ORDER BY ts) AS line_no FROM station_hours"""
+SELECT *, 1 + row_number() OVER (PARTITION BY station_id ORDER BY ts) AS line_no
+FROM station_hours"""
 
 SERIES_EXTENT = """
 SELECT station_id, count(*) AS hours, min(ts) AS first_ts, max(ts) AS last_ts,

@@ -1,6 +1,6 @@
 """Queries that replay whole tables through the streaming jobs and return what those have stored.
 
-The data comes in several deliveries, between which the stream stops and restarts from its checkpoint.
+Data comes in several deliveries, between which the stream stops and restarts from its checkpoint.
 """
 
 from functools import partial
@@ -37,7 +37,7 @@ def stream_dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean hourly means, with the number of values behind each, after the whole feed has arrived."""
+    """Clean hourly means, and the number of values in each, after the whole feed has arrived."""
     folder = scratch_folder(spark, "hourly-stream")
     job = partial(ingest.ingest_feed, output_dir=folder)
     replay(spark, data_dir, ["readings"], child(folder, "inbox"), job)
@@ -72,5 +72,12 @@ def stream_online_learning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour's forecast by a network that has learned from the station's earlier hours only."""
     folder, model = scratch_folder(spark, "learning-stream"), read_serving_model(spark, data_dir)
     job = partial(online_learning.learn_online, shared=model, output_dir=folder)
-    replay(spark, data_dir, ["station_hours"], child(folder, "inbox"), job)
+    replay(
+        spark,
+        data_dir,
+        ["station_hours"],
+        child(folder, "inbox"),
+        job,
+        online_learning.LONGEST_BATCH,
+    )
     return online_learning.read_online_forecasts(spark, folder)

@@ -10,7 +10,7 @@ from stationcast.jobs.drift import retrain_drifted
 from stationcast.jobs.study import run_study
 from stationcast.learning.forecasting import predict
 from stationcast.learning.models import load_shared_model, read_serving_model
-from stationcast.learning.training import logged_epoch_losses
+from stationcast.learning.training import epoch_losses, logged_epoch_losses
 from stationcast.settings import RECIPE, STATION
 from stationcast.sources.folders import child, scratch_folder
 from stationcast.sources.hourly_csv import write_series_csv
@@ -35,6 +35,12 @@ def train_station_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict(training.held_out_segments(hours, models)).select(*_LABEL, "prediction")
 
 
+def station_loss_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean batch loss of every tenth epoch while a new network is trained for each station."""
+    hours = read_table(spark, data_dir, "station_hours")
+    return epoch_losses(training.train_fleet(hours, scratch_folder(spark, "loss-curves")), STATION)
+
+
 def train_shared_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test forecasts of one network trained across the cluster on all stations together."""
     hours = read_table(spark, data_dir, "station_hours")
@@ -52,8 +58,9 @@ def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def finetune_station_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test forecasts of the shared model before and after one pass over the station's history."""
-    hours, shared = read_table(spark, data_dir, "station_hours"), read_serving_model(spark, data_dir)
-    return training.finetune_fleet(hours, shared, scratch_folder(spark, "finetuned")).drop("persistence")
+    hours = read_table(spark, data_dir, "station_hours")
+    shared, folder = read_serving_model(spark, data_dir), scratch_folder(spark, "finetuned")
+    return training.finetune_fleet(hours, shared, folder).drop("persistence")
 
 
 def fit_linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +72,10 @@ def fit_linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrain_without_radiation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test forecasts of each station's network trained with and without radiation as an input."""
-    recipes = {"with_radiation": RECIPE, "without_radiation": replace(RECIPE, channels=("air_temp",))}
+    recipes = {
+        "with_radiation": RECIPE,
+        "without_radiation": replace(RECIPE, channels=("air_temp",)),
+    }
     forecasts = experiments.compare_recipes(read_table(spark, data_dir, "station_hours"), recipes)
     return forecasts.select(*_LABEL, *recipes)
 
@@ -76,7 +86,8 @@ def seed_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     members = [F.col(name) for name in recipes]
     mean = sum(members) / len(members)
     variance = sum((member - mean) ** 2 for member in members) / len(members)
-    return experiments.compare_recipes(read_table(spark, data_dir, "station_hours"), recipes).select(
+    hours = read_table(spark, data_dir, "station_hours")
+    return experiments.compare_recipes(hours, recipes).select(
         *_LABEL,
         F.array(*members).alias("members"),
         mean.alias("prediction"),
@@ -85,7 +96,7 @@ def seed_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_window_and_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Window sizes and learning rates compared on a validation year, leaving the test year unseen."""
+    """Window sizes and learning rates compared on a validation year; the test year stays unseen."""
     hours = read_table(spark, data_dir, "station_hours")
     return experiments.tune(hours, scratch_folder(spark, "tuning"))
 
@@ -98,7 +109,7 @@ def backtest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unseen_station_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test forecasts by shared networks that never saw the station, from three folds of stations."""
+    """Test forecasts by shared networks that never saw the station, in three folds of stations."""
     hours = read_table(spark, data_dir, "station_hours")
     forecasts = experiments.validate_on_unseen_stations(hours, scratch_folder(spark, "folds"))
     return forecasts.select(*_LABEL, "fold", "prediction")

@@ -50,7 +50,9 @@ def window_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and population deviation of each scaled channel over all cells of the test windows."""
     channels = as_rows({"channel": c, "moments": input_moments(c)} for c in CHANNELS)
     cells = window_count().cast("long") * WINDOW
-    measured = _held_out_with_scaler(spark, data_dir).select(*STATION, cells.alias("cells"), channels)
+    measured = _held_out_with_scaler(spark, data_dir).select(
+        *STATION, cells.alias("cells"), channels
+    )
     return measured.select(*STATION, "channel", "cells", "moments.*")
 
 
@@ -64,7 +66,9 @@ def noise_radiation_windows(spark: SparkSession, data_dir: str) -> DataFrame:
             lambda scaled: F.transform(starts, lambda start: F.slice(scaled, start, WINDOW)),
         )
     )
-    windows = per_window(segments, [*STATION, "noise_source"], {"temps": temps, "noise": noise_windows()})
+    windows = per_window(
+        segments, [*STATION, "noise_source"], {"temps": temps, "noise": noise_windows()}
+    )
     return windows.select(
         *STATION,
         "ts",

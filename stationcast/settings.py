@@ -5,6 +5,9 @@ from dataclasses import dataclass
 STATION = ("station_id",)
 STATION_FORECASTER = ("station_id", "forecaster")
 
+# The id that data gets when it comes without one, because there is only a single station.
+LONE_STATION = 0
+
 # The model's channels, the forecast target first, and all channels of the live feed.
 CHANNELS = ("air_temp", "radiation")
 FEED_CHANNELS = (*CHANNELS, "humidity", "wind_speed", "pressure")

@@ -1,5 +1,6 @@
 """Folders on the cluster's shared file system, and Parquet tables written into them."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -8,12 +9,15 @@ from contextlib import contextmanager
 from functools import partial
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 # Spark writes this file last, once all tasks of a write have been committed.
 SUCCESS_MARKER = "_SUCCESS"
 
+# What Spark puts into a table's folder: data files, partition folders, markers and checksums.
+_TABLE_ENTRY = re.compile(r"\.?(part-|\w+=|_SUCCESS|_temporary|spark-staging-)")
+
 
 def child(folder: str, *names: str) -> str:
     """A path below a folder, which may be a URI."""
@@ -32,14 +36,11 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return file_system.exists(marker)
 
 
-def finished_numbers(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    """The numbers, ascending, of the completely written tables `<prefix><number>` in a folder."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    names = [entry.getPath().getName() for entry in file_system.listStatus(location)]
-    numbers = sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
-    return [number for number in numbers if is_complete(spark, child(folder, f"{prefix}{number}"))]
+def finished_numbers(spark: SparkSession, folder: str, prefix: str) -> Iterator[int]:
+    """The numbers of the finished tables `<prefix><number>` in a folder, highest first."""
+    names = [name for name in _names(spark, folder) if name.startswith(prefix)]
+    numbers = sorted((int(name.removeprefix(prefix)) for name in names), reverse=True)
+    return (number for number in numbers if is_complete(spark, child(folder, f"{prefix}{number}")))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -56,17 +57,24 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="stationcast-"))
         root = context.getCheckpointDir()
     return child(root, f"{purpose}-{uuid.uuid4().hex}")
 
 
+def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces a whole earlier table at the path. Anything else there is an error."""
+    foreign = (name for name in _names(rows.sparkSession, path) if not _TABLE_ENTRY.match(name))
+    if name := next(foreign, None):
+        raise FileExistsError(f"{path} holds {name}, which is no part of a table; not replacing it")
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table in place of an earlier one, and return it as read back."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    replacing_writer(rows, path).partitionBy(*partition_by).parquet(path)
     return _read_like(rows, path)
 
 
@@ -109,8 +117,32 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def batched_listing(spark: SparkSession) -> Iterator[None]:
+    """Let readers opened in a block list folders in one task per core, not one task per folder.
+
+    A session that has its own setting for this keeps it.
+    """
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 def _read_like(rows: DataFrame, path: str) -> DataFrame:
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    with batched_listing(rows.sparkSession):
+        return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def _names(spark: SparkSession, folder: str) -> Iterator[str]:
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else ()
+    return (entry.getPath().getName() for entry in entries)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple:

@@ -1,14 +1,18 @@
-"""Hourly series as CSV: one file per station, in a folder `station_id=<id>`."""
+"""Hourly series as CSV: one file per station, in a folder `station_id=<id>`.
+
+A file outside such folders is read as the series of a lone station.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.operators.ordering import with_position
-from stationcast.operators.partitioning import task_count
-from stationcast.settings import CHANNELS, LOGGER_NAMES, STATION
+from stationcast.operators.partitioning import gather_small_files, task_count
+from stationcast.settings import CHANNELS, LOGGER_NAMES, LONE_STATION, STATION
+from stationcast.sources.folders import batched_listing, replacing_writer
 
 _FORMAT = {"header": True, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
-_SCHEMA = "{ts} timestamp_ntz, {air_temp} double, {radiation} double, station_id bigint"
+_SCHEMA = "{ts} timestamp_ntz, {air_temp} double, {radiation} double"
 
 
 def sort_series(hours: DataFrame) -> DataFrame:
@@ -24,8 +28,8 @@ def sort_series(hours: DataFrame) -> DataFrame:
 def write_series_csv(hours: DataFrame, path: str) -> None:
     """Write each station's series with a header and in time order, replacing earlier output."""
     series = sort_series(hours.select(*STATION, *LOGGER_NAMES)).withColumnsRenamed(LOGGER_NAMES)
-    writer = series.write.options(**_FORMAT, maxRecordsPerFile=0, partitionOverwriteMode="static")
-    writer.partitionBy(*STATION).csv(path, mode="overwrite")
+    writer = replacing_writer(series, path).options(**_FORMAT, maxRecordsPerFile=0)
+    writer.partitionBy(*STATION).csv(path)
 
 
 def read_series_csv(spark: SparkSession, path: str, line_numbers: bool = False) -> DataFrame:
@@ -34,10 +38,13 @@ def read_series_csv(spark: SparkSession, path: str, line_numbers: bool = False)
     With `line_numbers`, `line_no` tells where each row stands in its file; the header is line 1.
     """
     reader = spark.read.schema(_SCHEMA.format(**LOGGER_NAMES))
-    lines = reader.options(**_FORMAT, mode="FAILFAST", enforceSchema=False).csv(path)
+    with batched_listing(spark):
+        lines = reader.options(**_FORMAT, mode="FAILFAST", enforceSchema=False).csv(path)
+    station = F.col("station_id") if "station_id" in lines.columns else F.lit(LONE_STATION)
+    lines = lines.withColumn("station_id", station.cast("bigint"))
     series = [*STATION, *[_required(column).alias(column) for column in LOGGER_NAMES]]
     if not line_numbers:
-        return lines.select(*series)
+        return gather_small_files(lines.select(*series))
     located = lines.select(
         *series,
         "_metadata.file_name",

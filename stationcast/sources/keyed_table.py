@@ -4,7 +4,8 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property, reduce
+from functools import cached_property
+from itertools import takewhile
 from math import inf
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType
 from stationcast.functions.clock import date_of, month_start
 from stationcast.functions.values import named
 from stationcast.settings import STATION
-from stationcast.sources.folders import cached, child, finished_numbers
+from stationcast.sources.folders import cached, child, finished_numbers, replacing_writer
 
 _UPDATES, _SNAPSHOTS = "updates", "snapshots"
 _BOOKKEEPING = {"deleted": "boolean", "day": "date", "version": "bigint", "month": "date"}
@@ -42,7 +43,7 @@ class KeyedTable:
 
     def latest_version(self) -> int:
         """The number of the last finished update, or -1."""
-        return max(self._finished(_UPDATES) + self._finished(_SNAPSHOTS), default=-1)
+        return max(next(self._finished(kind), -1) for kind in (_UPDATES, _SNAPSHOTS))
 
     def upsert(
         self, rows: DataFrame, version: int | None = None, deleted: Column | bool = False
@@ -70,7 +71,8 @@ class KeyedTable:
     def read_with_action(self, since: int) -> DataFrame:
         """The current rows, with what updates from `since` on did: 'insert', 'update' or 'keep'."""
         existed = F.max_by(~F.col("deleted"), F.when(F.col("version") < since, F.col("version")))
-        action = F.when(F.max("version") < since, "keep").when(existed, "update").otherwise("insert")
+        untouched = F.max("version") < since
+        action = F.when(untouched, "keep").when(existed, "update").otherwise("insert")
         return self._newest(self._history(), action=action)
 
     def read_update(self, version: int) -> DataFrame:
@@ -83,7 +85,7 @@ class KeyedTable:
         Nothing is removed. Once no job is reading or unfinished, older folders may be expired.
         """
         latest = self.latest_version()
-        if latest > max(self._finished(_SNAPSHOTS), default=-1):
+        if latest > next(self._finished(_SNAPSHOTS), -1):
             self._write(self.read().withColumn("deleted", F.lit(False)), _SNAPSHOTS, latest)
 
     @cached_property
@@ -93,7 +95,7 @@ class KeyedTable:
     def _folder(self, kind: str, version: int) -> str:
         return child(self.path, kind, f"version={version}")
 
-    def _finished(self, kind: str) -> list[int]:
+    def _finished(self, kind: str) -> Iterator[int]:
         return finished_numbers(self.spark, child(self.path, kind), "version=")
 
     def _newest(self, history: DataFrame, **measures: Column) -> DataFrame:
@@ -104,10 +106,11 @@ class KeyedTable:
 
     def _history(self, days: Days = None, before: int | None = None) -> DataFrame:
         end = inf if before is None else before
-        snapshot = [v for v in self._finished(_SNAPSHOTS) if v < end][-1:]
-        updates = [v for v in self._finished(_UPDATES) if max(snapshot, default=-1) < v < end]
-        scans = [self._scan(_UPDATES, updates), *[self._scan(_SNAPSHOTS, [v]) for v in snapshot]]
-        history = reduce(DataFrame.unionByName, scans)
+        snapshot = next((version for version in self._finished(_SNAPSHOTS) if version < end), -1)
+        updates = takewhile(lambda version: version > snapshot, self._finished(_UPDATES))
+        history = self._scan(_UPDATES, [version for version in updates if version < end])
+        if snapshot >= 0:
+            history = history.unionByName(self._scan(_SNAPSHOTS, [snapshot]))
         if days is None:
             return history
         months = {day.replace(day=1) for day in days}
@@ -127,25 +130,26 @@ class KeyedTable:
             dated = rows.withColumns({"day": date_of(self.time), "month": month_start(self.time)})
             rows = dated.hint("rebalance", "month").sortWithinPartitions("month", "day", *self.keys)
             divided_by = ["month"]
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*divided_by).parquet(self._folder(kind, version))
+        folder = self._folder(kind, version)
+        replacing_writer(rows, folder).partitionBy(*divided_by).parquet(folder)
 
 
 @contextmanager
-def touched_days(table: KeyedTable, arrivals: DataFrame, before: int) -> Iterator[DataFrame]:
-    """All versions of a table's rows that share station and day with an arrival.
+def touched_rows(
+    table: KeyedTable, arrivals: DataFrame, period: Column, before: int
+) -> Iterator[DataFrame]:
+    """All versions of a table's rows that share station and period, at most a day, with an arrival.
 
-    The dates, which the calendar bounds, prune the scan. The pairs of station and date are cached,
-    so that Spark knows their true size when it chooses between a broadcast and a shuffle.
+    The dates, which the calendar bounds, prune the scan. The pairs of station and period are
+    cached, so that Spark knows their true size when it chooses between broadcast and shuffle.
     """
     if before == 0:
         yield table.read_all_versions(before=before)
         return
-    day = date_of(table.time).alias("day")
-    with cached(arrivals.select(*STATION, day).distinct()) as touched:
-        days = [row.day for row in touched.select("day").distinct().collect()]
-        stored = table.read_all_versions(days, before).select("*", day)
-        yield stored.join(touched, [*STATION, "day"], "left_semi").drop("day")
+    with cached(arrivals.select(period.alias("period"), *STATION).distinct()) as touched:
+        days = [day for (day,) in touched.select(date_of("period")).distinct().collect()]
+        stored = table.read_all_versions(days, before).withColumn("period", period)
+        yield stored.join(touched, touched.columns, "left_semi").drop("period")
 
 
 def _date_list(days: Sequence[date] | set[date]) -> str:

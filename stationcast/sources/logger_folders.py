@@ -1,6 +1,7 @@
 """Raw logger files in one folder per station: `<root>/<station_id>/data/<month>/<day>/<name>`.
 
-Each file is read as one row, so it must be smaller than Spark's row limit of 2 GB.
+The root may also be the folder of a lone station, with `data` directly in it. Each file is read as
+one row, so it must be smaller than Spark's row limit of 2 GB.
 """
 
 import posixpath
@@ -13,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.operators.logger_parsing import DATA_FILE_GLOB, data_files
-from stationcast.operators.partitioning import spread
-from stationcast.sources.folders import make_folder, qualified
+from stationcast.operators.partitioning import gather_small_files, spread
+from stationcast.settings import LONE_STATION
+from stationcast.sources.folders import batched_listing, make_folder, qualified
 
 _LOOKUP = {"recursiveFileLookup": True, "pathGlobFilter": posixpath.basename(DATA_FILE_GLOB)}
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -25,8 +27,11 @@ ANY_FILE_AGE = "36500d"
 
 def read_logger_files(spark: SparkSession, root: str) -> DataFrame:
     """Every data file below the root, empty ones too, as `station_id`, `path` and `content`."""
-    found = spark.read.format("binaryFile").options(**_LOOKUP).load(root)
-    return _station_files(found, root).unionByName(empty_logger_files(spark, root))
+    with batched_listing(spark):
+        found = spark.read.format("binaryFile").options(**_LOOKUP).load(root)
+    return gather_small_files(_station_files(found, root)).unionByName(
+        empty_logger_files(spark, root)
+    )
 
 
 def watch_logger_files(spark: SparkSession, root: str) -> DataFrame:
@@ -48,7 +53,9 @@ def empty_logger_files(spark: SparkSession, root: str) -> DataFrame:
         file_system, base = _open(uri)
         for station in (name for batch in batches for name in batch["path"].to_pylist()):
             found = file_system.get_file_info(fs.FileSelector(f"{base}/{station}", recursive=True))
-            yield _path_batch([uri + f.path[len(base) :] for f in found if f.is_file and not f.size])
+            yield _path_batch(
+                [uri + f.path[len(base) :] for f in found if f.is_file and not f.size]
+            )
 
     stations = spark.range(1, numPartitions=1).mapInArrow(list_stations, "path string")
     empty = spread(stations).mapInArrow(find_empty, "path string")
@@ -64,8 +71,9 @@ def write_logger_files(files: DataFrame, root: str) -> None:
     make_folder(files.sparkSession, root)
     uri = qualified(files.sparkSession, root)
 
-    def write(rows: Iterator) -> None:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = _open(uri)
+        rows = (row.values() for batch in batches for row in batch.to_pylist())
         for station_id, path, content in rows:
             if path.startswith("/") or ".." in path.split("/"):
                 raise ValueError(f"{path!r} leaves the folder of station {station_id}")
@@ -75,13 +83,15 @@ def write_logger_files(files: DataFrame, root: str) -> None:
             with file_system.open_output_stream(hidden) as stream:
                 stream.write(content.encode())
             file_system.move(hidden, target)
+        return iter(())
 
-    files.select("station_id", "path", "content").foreachPartition(write)
+    written = files.select("station_id", "path", "content").mapInArrow(write, "path string")
+    written.write.format("noop").mode("append").save()
 
 
 def _station_files(found: DataFrame, root: str) -> DataFrame:
     below_root = F.substr("path", F.lit(len(qualified(found.sparkSession, root)) + 2))
-    parts = F.split(below_root, "/", 2)
+    parts = F.split(F.regexp_replace(below_root, "^data/", f"{LONE_STATION}/data/"), "/", 2)
     files = found.select(
         parts[0].try_cast("bigint").alias("station_id"),
         F.get(parts, 1).alias("path"),

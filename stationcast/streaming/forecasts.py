@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from stationcast.functions.clock import plus_hours
+from stationcast.functions.clock import date_of, plus_hours
 from stationcast.learning.forecasting import in_degrees, latest_segments, network_outputs
 from stationcast.learning.models import SharedModel
 from stationcast.operators.residuals import residuals
@@ -15,7 +15,7 @@ from stationcast.operators.segments import cut_series
 from stationcast.operators.windows import per_window
 from stationcast.settings import STATION, STATION_FORECASTER, WINDOW
 from stationcast.sources.folders import cached, child, concurrently
-from stationcast.sources.keyed_table import KeyedTable, touched_days
+from stationcast.sources.keyed_table import KeyedTable, touched_rows
 from stationcast.streaming.replay import each_batch
 
 _STEPS = "array<struct<ts: timestamp_ntz, air_temp: double, radiation: double>>"
@@ -37,14 +37,18 @@ def issue_forecasts(hours: DataFrame, model: SharedModel, output_dir: str) -> Da
     """
     spark, history = hours.sparkSession, WINDOW - 1
     forecasts = forecast_table(spark, output_dir)
-    latest = KeyedTable(spark, child(output_dir, "latest_rows"), f"station_id bigint, steps {_STEPS}", STATION)
+    latest = KeyedTable(
+        spark, child(output_dir, "latest_rows"), f"station_id bigint, steps {_STEPS}", STATION
+    )
 
     def update(arrivals: DataFrame, batch: int) -> None:
         oldest = arrivals.groupBy(*STATION).agg(F.min("ts").alias("oldest"))
         complaint = F.format_string("rows of station %d arrived out of time order", "station_id")
         in_order = F.element_at("steps", -1)["ts"] < F.col("oldest")
         steps = F.when(in_order, F.col("steps")).otherwise(F.raise_error(complaint))
-        earlier = latest.read(before=batch).join(oldest, list(STATION)).select(*STATION, F.inline(steps))
+        earlier = latest.read(before=batch).join(oldest, list(STATION)).select(
+            *STATION, F.inline(steps)
+        )
         with cached(earlier.unionByName(arrivals)) as rows:
             segments = model.with_bounds(cut_series(rows, STATION, F.year("ts"), history))
             outputs = {"prediction": in_degrees(network_outputs(None, model))}
@@ -62,7 +66,8 @@ def issue_forecasts(hours: DataFrame, model: SharedModel, output_dir: str) -> Da
 
 def scorecard_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The table that `monitor_forecasts` maintains."""
-    schema = """station_id bigint, forecaster string, date date, mae double, mse double, rmse double,
+    schema = """station_id bigint, forecaster string, date date,
+        mae double, mse double, rmse double,
         max_error double, good_pred bigint, number_pred bigint, accuracy double"""
     keys = [*STATION_FORECASTER, "date"]
     return KeyedTable(spark, child(output_dir, "daily_scorecards"), schema, keys, "date")
@@ -77,10 +82,12 @@ def monitor_forecasts(log: DataFrame, hours: DataFrame, output_dir: str) -> Data
     spark = log.sparkSession
     scorecards = scorecard_table(spark, output_dir)
     schema = "station_id bigint, forecaster string, ts timestamp_ntz, degrees double"
-    seen = KeyedTable(spark, child(output_dir, "temperatures"), schema, [*STATION_FORECASTER, "ts"], "ts")
+    seen = KeyedTable(
+        spark, child(output_dir, "temperatures"), schema, [*STATION_FORECASTER, "ts"], "ts"
+    )
 
     def update(arrivals: DataFrame, batch: int) -> None:
-        with touched_days(seen, arrivals, before=batch) as earlier:
+        with touched_rows(seen, arrivals, date_of(), before=batch) as earlier:
             both = earlier.unionByName(arrivals).distinct()
             is_measured = F.col("forecaster").isNull()
             pairs = residuals(

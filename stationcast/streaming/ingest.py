@@ -12,6 +12,7 @@ from stationcast.jobs.incremental import (
     not_yet_in,
     quarantine_table,
 )
+from stationcast.operators.partitioning import gather_small_files
 from stationcast.settings import CHANNELS, STATION
 from stationcast.sources.folders import child
 from stationcast.sources.keyed_table import KeyedTable
@@ -23,15 +24,19 @@ def ingest_logger_folders(spark: SparkSession, input_dir: str, output_dir: str)
     """Watch the stations' folders and keep the `file_store` and the quarantine current."""
 
     def update(files: DataFrame, batch: int) -> None:
-        empty = not_yet_in(quarantine_table(spark, output_dir), empty_logger_files(spark, input_dir))
-        delivered = files.unionByName(empty).withColumn("delivered_at", F.localtimestamp())
+        empty = not_yet_in(
+            quarantine_table(spark, output_dir), empty_logger_files(spark, input_dir)
+        )
+        delivered = empty.unionByName(gather_small_files(files)).withColumn(
+            "delivered_at", F.localtimestamp()
+        )
         merge_files(spark, delivered, output_dir, batch)
 
     return each_batch(watch_logger_files(spark, input_dir), output_dir, update)
 
 
 def ingest_feed(feed: DataFrame, output_dir: str, hourly: bool = True) -> DataStreamWriter:
-    """Keep the `feed_store` current: the first message per timestamp and, if wanted, hourly means."""
+    """Keep the `feed_store` current: first messages and, if wanted, their hourly means."""
     store = feed_store(feed.sparkSession, output_dir, hourly)
     return each_batch(feed_messages(feed), output_dir, store.merge)
 
@@ -57,4 +62,5 @@ def track_scalers(hours: DataFrame, output_dir: str) -> DataStreamWriter:
         for channel in CHANNELS
     )
     table = scaler_table(hours.sparkSession, output_dir)
-    return each_batch(hours.groupBy(*STATION).agg(ranges), output_dir, table.upsert).outputMode("update")
+    changed = hours.groupBy(*STATION).agg(ranges)
+    return each_batch(changed, output_dir, table.upsert).outputMode("update")

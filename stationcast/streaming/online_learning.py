@@ -1,6 +1,7 @@
 """A stream in which every station's network goes on learning from its own new hours."""
 
 from collections.abc import Iterator
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
@@ -16,6 +17,9 @@ from stationcast.operators.scaling import scale, unscale
 from stationcast.settings import CHANNELS, STATION
 from stationcast.sources.folders import child
 
+# Backfills should come in batches of no more time than this, about 220,000 rows of a station.
+LONGEST_BATCH = timedelta(days=25 * 365)
+
 _STATE = "parameters binary, moments binary, updates bigint, recent binary"
 _OUTPUT = """station_id bigint, ts timestamp_ntz, actual double, prediction double,
     shared_prediction double, persistence double, updates bigint"""
@@ -33,7 +37,7 @@ def learn_online(
     rate: float = 0.0001,
     hours_per_update: int = 24,
 ) -> DataStreamWriter:
-    """Forecast each arriving hour with the station's network as it stands, and only then train on it.
+    """Forecast each arriving hour with the station's network, and only then train on it.
 
     Every station starts as a copy of the shared model, whose forecast is given for comparison, and
     makes one Adam update per `hours_per_update` new windows; `updates` counts those made before a
@@ -72,7 +76,9 @@ def learn_online(
         state.update((*learned, recent.tobytes()))
 
     scaled = shared.with_bounds(hours).select(
-        *STATION, "ts", F.col("air_temp").alias("actual"), *[scale(F.col(c), c).alias(c) for c in CHANNELS]
+        *STATION, "ts", F.col("air_temp").alias("actual"), *[
+            scale(F.col(c), c).alias(c) for c in CHANNELS
+        ]
     )
     outputs = scaled.groupBy(*STATION).applyInPandasWithState(
         forecast_then_learn, _OUTPUT, _STATE, "append", GroupStateTimeout.NoTimeout
@@ -85,11 +91,13 @@ def learn_online(
     )
 
 
-def _forecast_and_update(adam: Adam, inputs: np.ndarray, labels: np.ndarray, size: int) -> np.ndarray:
+def _forecast_and_update(
+    adam: Adam, inputs: np.ndarray, labels: np.ndarray, size: int
+) -> np.ndarray:
     forecasts = np.empty(len(labels))
     for start in range(0, len(labels), size):
         batch = slice(start, start + size)
         forecasts[batch] = adam.network.output(inputs[batch])
         if start + size <= len(labels):
-            adam.run_epoch(inputs[batch], labels[batch], size)
+            adam.learn(inputs[batch], labels[batch])
     return forecasts

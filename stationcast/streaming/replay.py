@@ -1,16 +1,17 @@
 """Reading tables as streams, and replaying stored history through a streaming job."""
 
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, zip_longest
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stationcast.functions.clock import year_start
-from stationcast.sources.folders import child, concurrently, make_folder
-from stationcast.sources.tables import declared_schema, read_table
+from stationcast.sources.folders import batched_listing, child, concurrently, make_folder
+from stationcast.sources.tables import REQUIRED_COLUMNS, declared_schema, read_table
 
 DELIVERIES = 3
 
@@ -35,21 +36,31 @@ def each_batch(
 
 def drain(writer: DataStreamWriter) -> None:
     """Start a stream from its checkpoint, process what has arrived and stop it."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    with batched_listing(SparkSession.active()):
+        writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def arrival_cuts(rows: DataFrame, arrival: str, parts: int = DELIVERIES) -> list[Column]:
-    """For each boundary between parts of about equal size, whether a row has arrived by then."""
+def arrival_cuts(
+    rows: DataFrame, arrival: str, parts: int = DELIVERIES, longest: timedelta | None = None
+) -> list[Column]:
+    """For each boundary between parts of about equal size, whether a row has arrived before it.
+
+    Further boundaries are added where a part could otherwise span more time than `longest`.
+    """
     second = (F.col(arrival) - year_start(1970)).cast("long")
     shares = [part / parts for part in range(1, parts)]
-    cuts = rows.agg(F.percentile_approx(second, shares, 100)).first()[0]
-    return [second <= cut for cut in cuts or ()]
-
-
-def deliveries(rows: DataFrame, arrival: str, parts: int = DELIVERIES) -> list[DataFrame]:
-    """Divide all rows into parts of about equal size, by rising time of arrival."""
-    cuts = arrival_cuts(rows, arrival, parts)
-    edges = [F.lit(False), *cuts] + [F.lit(True)] * (parts - len(cuts))
+    cuts = rows.agg(F.percentile_approx(second, shares, 100)).first()[0] or []
+    if longest:
+        span_start = second - F.pmod(second, F.lit(int(longest.total_seconds())))
+        cuts += sorted(start for (start,) in rows.select(span_start).distinct().collect())[1:]
+    return [second < cut for cut in sorted(set(cuts))]
+
+
+def deliveries(
+    rows: DataFrame, arrival: str, parts: int = DELIVERIES, longest: timedelta | None = None
+) -> list[DataFrame]:
+    """Divide all rows at the `arrival_cuts`, by rising time of arrival."""
+    edges = [F.lit(False), *arrival_cuts(rows, arrival, parts, longest), F.lit(True)]
     return [rows.where(arrived & ~earlier) for earlier, arrived in pairwise(edges)]
 
 
@@ -59,15 +70,16 @@ def replay(
     names: Sequence[str],
     inbox: str,
     job: Callable[..., DataStreamWriter],
+    longest: timedelta | None = None,
 ) -> None:
     """Feed whole tables to a job on their streams, which stops and restarts between deliveries."""
-    streams = [read_table_stream(spark, inbox, name) for name in names]
-    writer = job(*streams)
-    parts = [deliveries(read_table(spark, data_dir, name), _ARRIVAL[name]) for name in names]
-    for delivery in zip(*parts):
-        uploads = [
-            partial(rows.select(*stream.columns).write.parquet, child(inbox, name), mode="append")
-            for name, stream, rows in zip(names, streams, delivery)
-        ]
-        concurrently(spark, *uploads)
+    writer = job(*[read_table_stream(spark, inbox, name) for name in names])
+
+    def uploads(name: str) -> list[Callable[[], None]]:
+        parts = deliveries(read_table(spark, data_dir, name), _ARRIVAL[name], longest=longest)
+        writers = [rows.select(*REQUIRED_COLUMNS[name]).write.mode("append") for rows in parts]
+        return [partial(upload.parquet, child(inbox, name)) for upload in writers]
+
+    for delivery in zip_longest(*map(uploads, names)):
+        concurrently(spark, *filter(None, delivery))
         drain(writer)

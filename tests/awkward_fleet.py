@@ -77,8 +77,18 @@ def awkward_tables() -> dict[str, list[tuple]]:
             (4, 404, *model(14)),
         ],
         "batch_losses": [
-            *[(1, epoch, batch, 1 / (epoch + batch)) for epoch in range(1, 22) for batch in range(3)],
-            *[(1, 10, 0, 0.1), (1, 30, 0, None), (2, 50, 0, 0.5), (2, 50, 1, 0.5), (2, 50, 2, None)],
+            *[
+                (1, epoch, batch, 1 / (epoch + batch))
+                for epoch in range(1, 22)
+                for batch in range(3)
+            ],
+            *[
+                (1, 10, 0, 0.1),
+                (1, 30, 0, None),
+                (2, 50, 0, 0.5),
+                (2, 50, 1, 0.5),
+                (2, 50, 2, None),
+            ],
         ],
     }
 
@@ -217,7 +227,8 @@ def _logger_files() -> list[tuple]:
             '"2024-04-01T01:00:00",1,1', '"2024-4-1 01:00:00",1,1', '"2024-04-01",1,1', "NAN,1,1",
             ",,", '"2024-04-01 01:00:00.5",1,1', '"2024-04-01 01:00:00",x,1\n"never",1,1',
             *[f'"2024-04-01 01:00:00",1,{junk}' for junk in
-              ("inf", "Infinity", "1e999", "1d", "1f", "-", ".", "1.2.3", '"1,5"', '"""5"""', "Nan")],
+              ("inf", "Infinity", "1e999", "1d", "1f", "-", ".", "1.2.3", '"1,5"', '"""5"""',
+               "Nan")],
         ])],
         *[(2, path, one("")) for path in (
             "data/04/x_msgg10m.dat", "data/04/03/old/x_msgg10m.dat", "Data/04/03/x_msgg10m.dat",

@@ -22,11 +22,13 @@ def series(hours: pd.DataFrame) -> Iterator[tuple[int, pd.DataFrame]]:
 
 
 def windows(rows: pd.DataFrame, years, size: int = 24) -> tuple[np.ndarray, pd.DataFrame]:
-    """The inputs [window, step, channel] of one series in some years, and a row about each label."""
+    """The inputs [window, step, channel] of one series in some years, and each label's row."""
     rows = rows[rows.ts.dt.year.isin(years)]
     values = rows[CHANNELS].to_numpy()
     inputs = np.array([values[end - size : end] for end in range(size, len(rows))])
-    labels = rows.assign(actual=rows.air_temp, persistence=rows.air_temp.shift(), issued=rows.ts.shift())
+    labels = rows.assign(
+        actual=rows.air_temp, persistence=rows.air_temp.shift(), issued=rows.ts.shift()
+    )
     return inputs.reshape(-1, size, 2), labels.iloc[size:].drop(columns=CHANNELS)
 
 

@@ -8,6 +8,15 @@ from pyspark.sql import SparkSession
 
 from tests.awkward_fleet import awkward_tables, write_tables
 
+# The tests run thousands of tiny queries, whose time goes into planning and compiling.
+FAST_ON_TINY_DATA = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -18,6 +27,7 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.sql.session.timeZone", "Europe/Berlin")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config(map=FAST_ON_TINY_DATA)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

@@ -20,7 +20,7 @@ from stationcast.plans.logger_files_sql import PREPROCESS_LOGGER_FILES
 from stationcast.settings import RECIPE
 from stationcast.sources.tables import REQUIRED_COLUMNS, read_table, require_columns
 from tests.awkward_fleet import hours_frame, weather
-from tests.brute_force import TEST, Model, held_out_labels, load, mae, series, windows
+from tests.brute_force import TEST, TRAIN, Model, held_out_labels, load, mae, series, windows
 from tests.comparing import assert_same_rows, fetch, run_sql
 
 LABEL = ["station_id", "ts", "actual"]
@@ -36,10 +36,14 @@ def on_labels(result, labels: pd.DataFrame) -> pd.DataFrame:
     """The result, once shown to cover exactly the labels, with their further columns."""
     rows = fetch(result)
     assert_same_rows(rows[LABEL], labels[LABEL])
-    return rows.merge(labels.drop(columns="actual"), on=["station_id", "ts"], suffixes=("", "_label"))
+    return rows.merge(
+        labels.drop(columns="actual"), on=["station_id", "ts"], suffixes=("", "_label")
+    )
 
 
-def assert_skill(rows: pd.DataFrame, column: str = "prediction", windows_needed: int = 1000) -> None:
+def assert_skill(
+    rows: pd.DataFrame, column: str = "prediction", windows_needed: int = 1000
+) -> None:
     assert np.isfinite(rows[column]).all()
     well_trained = rows[rows.train_windows >= windows_needed]
     assert mae(well_trained, column) < mae(well_trained, "persistence")
@@ -50,7 +54,9 @@ def trained_labels(hours: pd.DataFrame) -> pd.DataFrame:
 
 
 def shifted(hours, where, **changes):
-    changed = {name: F.when(where, F.col(name) + by).otherwise(F.col(name)) for name, by in changes.items()}
+    changed = {
+        name: F.when(where, F.col(name) + by).otherwise(F.col(name)) for name, by in changes.items()
+    }
     return hours.withColumns(changed)
 
 
@@ -59,6 +65,16 @@ def test_station_models_beat_persistence(spark, fleet_dir):
     assert_skill(on_labels(result, trained_labels(load(fleet_dir))))
 
 
+def test_loss_curves_cover_every_trained_station_and_fall(spark, fleet_dir):
+    curves = fetch(training.station_loss_curves(spark, fleet_dir))
+    losses = curves.pivot(index="station_id", columns="epoch", values="mean_loss")
+    trainable = [
+        station for station, rows in series(load(fleet_dir)) if len(windows(rows, TRAIN)[1])
+    ]
+    assert list(losses.index) == trainable and list(losses.columns) == [10, 20, 30, 40, 50]
+    assert (losses[50] < losses[10]).mean() > 0.8
+
+
 def test_shared_model_beats_persistence_at_all_stations_together(spark, fleet_dir):
     result = training.train_shared_model(spark, fleet_dir)
     assert_skill(on_labels(result, held_out_labels(load(fleet_dir))), windows_needed=0)
@@ -72,7 +88,9 @@ def test_networks_trained_from_raw_files_beat_persistence(spark, fleet_dir):
 
 
 def test_study_finds_the_network_better_than_its_ablation_and_persistence(spark, fleet_dir):
-    result = fetch(training.run_forecast_study(spark, fleet_dir)).set_index(["metric", "station_id"])
+    result = fetch(training.run_forecast_study(spark, fleet_dir)).set_index(
+        ["metric", "station_id"]
+    )
     labels = trained_labels(load(fleet_dir))
     stations = labels.assign(error=(labels.persistence - labels.actual).abs()).groupby("station_id")
     errors, scores = result.loc["mae"], ["model", "ablated", "persistence"]
@@ -102,14 +120,15 @@ def test_ensemble_averages_members_that_differ(spark, fleet_dir):
     assert_skill(rows)
 
 
-def test_tuning_judges_all_candidates_on_the_same_rows(spark, fleet_dir):
+def test_tuning_scores_all_candidates_on_the_same_rows(spark, fleet_dir):
     result = fetch(training.tune_window_and_rate(spark, fleet_dir))
     stations = [rows for _, rows in series(load(fleet_dir))]
     validation = pd.concat(windows(rows, [2025], 48)[1] for rows in stations)
     grid = {(size, rate) for size in (12, 24, 48) for rate in (0.001, 0.003)}
     assert len(result) == 6 and set(zip(result.window_size, result.learning_rate)) == grid
     for row in result.itertuples():
-        assert row.train_windows == sum(len(windows(s, [2024], row.window_size)[1]) for s in stations)
+        counts = [len(windows(rows, [2024], row.window_size)[1]) for rows in stations]
+        assert row.train_windows == sum(counts)
         assert row.validation_windows == len(validation)
         assert row.persistence_mae == pytest.approx(mae(validation, "persistence"))
     (chosen,) = result[result.chosen].itertuples()
@@ -119,10 +138,11 @@ def test_tuning_judges_all_candidates_on_the_same_rows(spark, fleet_dir):
 def test_tuning_saves_the_model_whose_error_it_reports(hours, awkward_dir, tmp_path):
     chosen = experiments.tune(hours, str(tmp_path), base=QUICK).where("chosen").first()
     (saved,) = pq.read_table(tmp_path / "model").to_pylist()
-    assert (saved["window_size"], saved["learning_rate"]) == (chosen.window_size, chosen.learning_rate)
+    assert all(saved[name] == chosen[name] for name in ("window_size", "learning_rate"))
     inputs, labels = zip(*[windows(rows, [2025], 48) for _, rows in series(load(awkward_dir))])
     forecasts = Model(saved).forecast(np.concatenate(inputs)[:, -chosen.window_size :])
-    assert chosen.validation_mae == pytest.approx(np.abs(forecasts - pd.concat(labels).actual).mean())
+    errors = np.abs(forecasts - pd.concat(labels).actual)
+    assert chosen.validation_mae == pytest.approx(errors.mean())
     assert saved["temp_hi"] == load(awkward_dir).query("ts.dt.year == 2024").air_temp.max()
 
 
@@ -149,7 +169,8 @@ def test_backtest_never_looks_ahead_whether_sharded_or_not(hours, awkward_dir, t
     assert (rows.train_windows == rows.train_windows_label).all() and (rows.ts == cut).any()
     other_future = shifted(hours, F.expr(past.replace("<=", ">=")), air_temp=50, radiation=900)
     changed = experiments.backtest(other_future, str(tmp_path / "b"), QUICK, sharding)
-    assert_same_rows(changed.where(past).drop("actual"), result.where(past).drop("actual"), 0)
+    forecasts = [r.where(past).select("station_id", "ts", "prediction") for r in (changed, result)]
+    assert_same_rows(*forecasts, tolerance=0)
 
 
 def test_shared_networks_beat_persistence_at_unseen_stations(spark, fleet_dir):
@@ -211,7 +232,8 @@ def test_drift_decisions_follow_from_the_reported_figures(spark, data_dir):
     assert list(result.station_id) == sorted(set(held_out_labels(load(data_dir)).station_id))
     assert (result.drift_date.isna() == (result.decision == "steady")).all()
     drifted = result[result.drift_date.notna()]
-    assert len(drifted) and drifted.eval("drift_accuracy < 50 or best_accuracy - drift_accuracy >= 10").all()
+    assert len(drifted) > 0
+    assert drifted.eval("drift_accuracy < 50 or best_accuracy - drift_accuracy >= 10").all()
     better = drifted.eval("trial_windows >= 24 and retrained_mae < serving_mae")
     assert (better == (drifted.decision == "promoted")).all()
 
@@ -220,7 +242,9 @@ def test_a_station_whose_climate_shifts_gets_a_better_model(spark, fleet_dir, tm
     real = load(fleet_dir).query("ts.dt.year == 2026").sort_values("ts")
     longest = real[real.station_id == real.station_id.mode()[0]]
     shift = longest.ts.iloc[24 * 8]
-    moved = [(1, r.ts, r.air_temp + 60 * (r.ts >= shift), r.radiation) for r in longest.itertuples()]
+    moved = [
+        (1, r.ts, r.air_temp + 60 * (r.ts >= shift), r.radiation) for r in longest.itertuples()
+    ]
     earlier = [(1, ts.replace(year=2025), *values) for _, ts, *values in moved]
     hours = hours_frame(spark, moved + earlier + weather(2, datetime(2026, 3, 1), 100))
     own = read_table(spark, fleet_dir, "station_models")
@@ -228,7 +252,8 @@ def test_a_station_whose_climate_shifts_gets_a_better_model(spark, fleet_dir, tm
     drifted, brief = retrain_drifted(hours, own, shared, str(tmp_path)).sort("station_id").collect()
     assert (drifted.decision, brief.decision) == ("promoted", "steady")
     assert 0 <= (drifted.drift_date - shift.date()).days <= 2
-    assert drifted.train_windows == sum(r[1].date() <= drifted.drift_date for r in moved + earlier) - 24
+    known_rows = sum(ts.date() <= drifted.drift_date for _, ts, _, _ in moved + earlier)
+    assert drifted.train_windows == known_rows - 24
     promoted = spark.read.parquet(str(tmp_path / "promoted_models"))
     require_columns(promoted, REQUIRED_COLUMNS["station_models"], "promoted_models")
     assert [row.station_id for row in promoted.collect()] == [1]

@@ -88,7 +88,10 @@ def test_online_learning_forecasts_each_hour_before_it_trains_on_it(spark, data_
         model, (inputs, labels) = Model.shared(data_dir), windows(rows, rows.ts.dt.year)
         for start in range(0, len(labels), 24):
             day, labelled = inputs[start : start + 24], labels[start : start + 24]
-            forecasts = {"prediction": model.forecast(day), "shared_prediction": frozen.forecast(day)}
+            forecasts = {
+                "prediction": model.forecast(day),
+                "shared_prediction": frozen.forecast(day),
+            }
             expected.append(labelled.assign(**forecasts, updates=model.updates))
             model.learn(day, labelled.actual, rate=0.0001)
     result = fetch(streams.stream_online_learning(spark, data_dir))

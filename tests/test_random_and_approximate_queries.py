@@ -19,7 +19,9 @@ from tests.comparing import assert_same_rows, configured, fetch, run_sql
 def assert_near_ranks(row: pd.Series, values: pd.Series, quantiles: Mapping[str, float]) -> None:
     ordered, count = np.sort(values), len(values)
     for name, share in quantiles.items():
-        ranks = np.clip([floor((share - 0.001) * count), ceil((share + 0.001) * count) + 1], 1, count)
+        ranks = np.clip(
+            [floor((share - 0.001) * count), ceil((share + 0.001) * count) + 1], 1, count
+        )
         assert ordered[ranks[0] - 1] <= row[name] <= ordered[ranks[1] - 1]
     assert row[list(quantiles)].is_monotonic_increasing
 
@@ -29,13 +31,17 @@ def all_pairs(data_dir: str) -> pd.DataFrame:
 
 
 def test_approx_channel_quartiles(spark, data_dir):
-    result = fetch(feed.approx_channel_quartiles(spark, data_dir)).set_index(["station_id", "channel"])
+    result = fetch(feed.approx_channel_quartiles(spark, data_dir)).set_index(
+        ["station_id", "channel"]
+    )
     cells = load(data_dir, "readings").melt("station_id", FEED_CHANNELS, "channel").dropna()
     groups = cells.groupby(["station_id", "channel"]).value
     assert len(result) == len(groups)
     for key, values in groups:
         exact = result.loc[key, ["n", "mean", "std", "min_value", "max_value"]]
-        np.testing.assert_allclose(exact, values.agg(["count", "mean", "std", "min", "max"]), atol=1e-9)
+        np.testing.assert_allclose(
+            exact, values.agg(["count", "mean", "std", "min", "max"]), atol=1e-9
+        )
         assert_near_ranks(result.loc[key], values, {"p25": 0.25, "p50": 0.5, "p75": 0.75})
 
 
@@ -136,5 +142,7 @@ def test_ablation_is_near_its_expectation_over_the_noise(spark, data_dir):
 )
 def test_draws_do_not_depend_on_partitioning(spark, awkward_dir, query):
     expected = query(spark, awkward_dir).toArrow()
-    with configured(spark, {"spark.sql.shuffle.partitions": "5", "spark.sql.adaptive.enabled": "false"}):
+    with configured(
+        spark, {"spark.sql.shuffle.partitions": "5", "spark.sql.adaptive.enabled": "false"}
+    ):
         assert_same_rows(query(spark, awkward_dir), expected, tolerance=1e-12)

@@ -47,7 +47,9 @@ def stopped_while_writing(folder: str) -> Iterator[None]:
             (Path(path) / "_SUCCESS").unlink()
             raise InterruptedError("stopped by the test")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(
+        Exception, match="stopped by the test"
+    ):
         patch.setattr(DataFrameWriter, "parquet", write_and_die)
         yield
 
@@ -60,7 +62,9 @@ def assert_all_damaged_files_are_quarantined(spark, output_dir: str, data_dir: s
     sql = f"""SELECT station_id, path, status, first_bad_line, content
         FROM ({logger_files_sql.VALIDATE_LOGGER_FILES}) JOIN logger_files USING (station_id, path)
         WHERE status <> 'ok'"""
-    assert_same_rows(quarantine_table(spark, output_dir).read_all_versions(), run_sql(sql, data_dir))
+    assert_same_rows(
+        quarantine_table(spark, output_dir).read_all_versions(), run_sql(sql, data_dir)
+    )
 
 
 @pytest.fixture
@@ -126,7 +130,9 @@ def test_logger_stream_replays_a_half_written_batch(spark, archive, awkward_dir,
         ("scorecard", "temperatures"),
     ],
 )
-def test_table_streams_replay_a_half_written_batch(spark, awkward_dir, tmp_path, stream, half_written):
+def test_table_streams_replay_a_half_written_batch(
+    spark, awkward_dir, tmp_path, stream, half_written
+):
     inbox, folder = str(tmp_path / "inbox"), str(tmp_path / "out")
     issue = partial(forecasts.issue_forecasts, model=read_serving_model(spark, awkward_dir))
     measured = {"station_hours": "ts"}
@@ -173,7 +179,9 @@ def test_table_streams_replay_a_half_written_batch(spark, awkward_dir, tmp_path,
 
 def test_forecast_stream_refuses_rows_older_than_issued_forecasts(spark, awkward_dir, tmp_path):
     stream = read_table_stream(spark, str(tmp_path), "station_hours")
-    writer = forecasts.issue_forecasts(stream, read_serving_model(spark, awkward_dir), str(tmp_path))
+    writer = forecasts.issue_forecasts(
+        stream, read_serving_model(spark, awkward_dir), str(tmp_path)
+    )
     first, *rest = weather(1, datetime(2026, 3, 1), 30)
     hours_frame(spark, rest).write.parquet(str(tmp_path / "station_hours"), mode="append")
     drain(writer)

@@ -1,7 +1,7 @@
 """Validate and parse the text of logger files.
 
-A file is judged as a whole: one bad line makes it damaged. Its lines are therefore parsed within
-the file's own row, so that verdict and readings come from a single pass without a shuffle.
+One bad line makes the whole file damaged. Its lines are therefore parsed within the file's own
+row, so that verdict and readings come from a single pass without a shuffle.
 """
 
 from collections.abc import Sequence

@@ -20,21 +20,26 @@ from stationcast.settings import CHANNELS, STATION, WINDOW
 SHORT_SEGMENT = 256
 
 
-def pack(rows: DataFrame, keys: Sequence[str], columns: Sequence[str] = CHANNELS) -> DataFrame:
-    """One segment per group, with `ts` and the columns, none of which may be null.
+def pack(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str] = CHANNELS, longer_than: int = 0
+) -> DataFrame:
+    """One segment per group of enough rows, with `ts` and the columns, none of which may be null.
 
     The caller must bound the size of the groups.
     """
     # One list per column is cheaper to gather and to shuffle than a list of structs.
-    lists = ", ".join(f"collect_list({name}) AS {name}" for name in ("ts", *columns))
-    gathered = rows.groupBy(*keys).agg(F.expr(f"struct({lists})").alias("lists"))
-    zipped = ", ".join(f"lists.{name}" for name in ("ts", *columns))
-    return gathered.selectExpr(*keys, f"sort_array(arrays_zip({zipped})) AS steps")
+    names = ("ts", *columns)
+    lists = rows.groupBy(*keys).agg(*[F.expr(f"collect_list({name}) AS {name}") for name in names])
+    steps = f"sort_array(arrays_zip({', '.join(names)})) AS steps"
+    return lists.where(f"size(ts) > {longer_than}").selectExpr(*keys, steps)
 
 
 def year_segments(hours: DataFrame, years: Sequence[int], window: int = WINDOW) -> DataFrame:
-    """One segment per station with its hourly rows of the given years, if they give a window."""
-    return pack(hours.where(in_years(years)), STATION).where(window_count(window) > 0)
+    """One segment per station with its hourly rows of the given years, if they give a window.
+
+    The years bound a segment at 8,784 steps each, however many rows the station has in all.
+    """
+    return pack(hours.where(in_years(years)), STATION, longer_than=window)
 
 
 def cut_series(
@@ -55,7 +60,7 @@ def cut_series(
         F.floor(F.greatest(index - window, F.lit(0)) / length), F.floor(index / length)
     )
     dealt = with_position(rows, keys, period, "ts").withColumn("piece", F.explode(pieces))
-    return pack(dealt, [*keys, "piece"]).where(window_count(window) > 0)
+    return pack(dealt, [*keys, "piece"], longer_than=window)
 
 
 def shorten(

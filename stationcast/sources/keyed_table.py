@@ -127,8 +127,11 @@ class KeyedTable:
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
         rows, divided_by = rows.select(*self._columns, "deleted"), []
         if self.time:
-            dated = rows.withColumns({"day": date_of(self.time), "month": month_start(self.time)})
-            rows = dated.hint("rebalance", "month").sortWithinPartitions("month", "day", *self.keys)
+            day = date_of(self.time)
+            # Weeks give a busy month several writers, and a quiet one still only a few files.
+            calendar = {"day": day, "week": F.weekofyear(day), "month": month_start(self.time)}
+            weekly = rows.withColumns(calendar).hint("rebalance", "month", "week").drop("week")
+            rows = weekly.sortWithinPartitions("month", "day", *STATION)
             divided_by = ["month"]
         folder = self._folder(kind, version)
         replacing_writer(rows, folder).partitionBy(*divided_by).parquet(folder)

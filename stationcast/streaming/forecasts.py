@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from stationcast.functions.clock import date_of, plus_hours
 from stationcast.learning.forecasting import in_degrees, latest_segments, network_outputs
 from stationcast.learning.models import SharedModel
-from stationcast.operators.residuals import residuals
+from stationcast.operators.residuals import STATION_HOUR, residuals
 from stationcast.operators.scorecards import score_days
 from stationcast.operators.segments import cut_series
 from stationcast.operators.windows import per_window
@@ -66,9 +66,8 @@ def issue_forecasts(hours: DataFrame, model: SharedModel, output_dir: str) -> Da
 
 def scorecard_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The table that `monitor_forecasts` maintains."""
-    schema = """station_id bigint, forecaster string, date date,
-        mae double, mse double, rmse double,
-        max_error double, good_pred bigint, number_pred bigint, accuracy double"""
+    schema = """station_id bigint, forecaster string, date date, mae double, mse double,
+        rmse double, max_error double, good_pred bigint, number_pred bigint, accuracy double"""
     keys = [*STATION_FORECASTER, "date"]
     return KeyedTable(spark, child(output_dir, "daily_scorecards"), schema, keys, "date")
 
@@ -88,11 +87,10 @@ def monitor_forecasts(log: DataFrame, hours: DataFrame, output_dir: str) -> Data
 
     def update(arrivals: DataFrame, batch: int) -> None:
         with touched_rows(seen, arrivals, date_of(), before=batch) as earlier:
-            both = earlier.unionByName(arrivals).distinct()
-            is_measured = F.col("forecaster").isNull()
+            both, is_measured = earlier.unionByName(arrivals), F.col("forecaster").isNull()
             pairs = residuals(
                 both.where(~is_measured).withColumnRenamed("degrees", "prediction"),
-                both.where(is_measured).select(*STATION, "ts", F.col("degrees").alias("air_temp")),
+                both.where(is_measured).groupBy(STATION_HOUR).agg(F.max("degrees").alias("air_temp")),
             )
             concurrently(
                 spark,

@@ -51,25 +51,24 @@ def learn_online(
     def forecast_then_learn(
         key: tuple, parts: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        arrivals = pd.concat(parts).sort_values("ts")
+        arrivals = pd.concat(parts)
+        order = np.argsort(arrivals["ts"].to_numpy())
         adam, recent = Adam(shared.network(), rate), np.empty(0)
         if state.exists:
             parameters, moments, updates, kept = state.get
             network = Network(shared.sizes, np.frombuffer(parameters))
             adam, recent = Adam(network, rate, np.frombuffer(moments), updates), np.frombuffer(kept)
-        recent = np.append(recent, arrivals[list(CHANNELS)].to_numpy())
+        recent = np.append(recent, np.column_stack([arrivals[c] for c in CHANNELS])[order])
         if len(recent) > width:
             inputs, labels = labelled_windows(recent, channels, width)
-            results = pd.DataFrame(
-                {
-                    "updates": adam.updates + np.arange(len(labels)) // hours_per_update,
-                    "prediction": _forecast_and_update(adam, inputs, labels, hours_per_update),
-                    "shared_prediction": shared.network().output(inputs),
-                    "persistence": inputs[:, -channels],
-                }
-            ).tail(len(arrivals))
-            labelled = arrivals[[*STATION, "ts", "actual"]].tail(len(results))
-            yield pd.concat([labelled.set_axis(results.index), results], axis=1)
+            results = {
+                "updates": adam.updates + np.arange(len(labels)) // hours_per_update,
+                "prediction": _forecast_and_update(adam, inputs, labels, hours_per_update),
+                "shared_prediction": shared.network().output(inputs),
+                "persistence": inputs[:, -channels],
+            } | {name: arrivals[name].to_numpy()[order] for name in (*STATION, "ts", "actual")}
+            new = min(len(labels), len(arrivals))
+            yield pd.DataFrame({name: values[-new:] for name, values in results.items()})
             # Windows that did not fill an update stay, to be learned from with the next batch.
             recent = recent[-(width + len(labels) % hours_per_update * channels) :]
         learned = (adam.network.parameters.tobytes(), adam.moments.tobytes(), adam.updates)

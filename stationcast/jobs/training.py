@@ -12,25 +12,24 @@ from stationcast.learning.forecasting import in_degrees, network_outputs, predic
 from stationcast.learning.models import SharedModel, as_network, as_stored, load_shared_model
 from stationcast.learning.network import Network
 from stationcast.learning.pooled_training import SHARDING, Sharding, fit_pooled_networks
-from stationcast.learning.training import (
-    epoch_losses,
-    finetune,
-    fit_ridge,
-    fit_station_networks,
-    with_variants,
-)
+from stationcast.learning.training import epoch_losses, finetune, fit_ridge, fit_station_networks
 from stationcast.operators.scaling import BOUNDS, minmax_fit
 from stationcast.operators.segments import year_segments
 from stationcast.operators.splits import count_windows
+from stationcast.operators.statistics import fingerprint
 from stationcast.operators.windows import per_window
-from stationcast.settings import RECIPE, SPLITS, STATION, Recipe, Splits
-from stationcast.sources.folders import child, store, store_all, store_once
+from stationcast.settings import CHANNELS, RECIPE, SPLITS, STATION, Recipe, Splits
+from stationcast.sources.folders import child, store, store_all
 from stationcast.sources.keyed_table import KeyedTable
 
 log = logging.getLogger(__name__)
 
 _BY_STATION = list(STATION)
 
+# A wave is about half a minute of work. Each one scans the input, so for a very large fleet the
+# waves grow rather than multiply.
+_STATIONS_PER_CORE, _MOST_WAVES = 256, 16
+
 
 def train_fleet(
     hours: DataFrame,
@@ -41,28 +40,25 @@ def train_fleet(
 ) -> DataFrame:
     """Train a network per station with training windows, and return the models as loaded back.
 
-    Writes `scalers`, `models`, `losses` and `skipped_stations`. Models are saved in waves, by
-    default of a few minutes' work for every core, and a restart trains only unsaved stations.
+    Writes `scalers`, `models`, `losses` and `skipped_stations`. Models are saved in waves, each
+    with a fingerprint of its station's rows. A later run trains only the stations that have no
+    saved model or whose rows have changed.
     """
     spark = hours.sparkSession
     pin_settings(spark, output_dir, splits, recipe)
-    windows = count_windows(splits.train, recipe.window)
-    scalers = store_once(minmax_fit(hours, measures=[windows]), child(output_dir, "scalers"))
-    trainable = F.col("train_windows") > 0
-
-    def train(stations: DataFrame, rows: DataFrame) -> DataFrame:
-        segments = year_segments(rows, splits.train, recipe.window)
-        return as_stored(fit_station_networks(segments, stations, [recipe]), recipe.sizes)
-
-    models = KeyedTable(spark, child(output_dir, "models"), _model_schema(recipe), STATION)
-    unsaved = scalers.where(trainable).join(models.read_all_versions(), _BY_STATION, "left_anti")
-    waves = ceil(
-        unsaved.count() / (stations_per_wave or 256 * spark.sparkContext.defaultParallelism)
-    )
+    measures = [count_windows(splits.train, recipe.window), fingerprint("ts", *CHANNELS)]
+    scalers = store(minmax_fit(hours, measures=measures), child(output_dir, "scalers"))
+    trainable, keys = F.col("train_windows") > 0, [*STATION, "fingerprint"]
+    models = KeyedTable(spark, child(output_dir, "models"), _model_schema(recipe), keys)
+    unsaved = scalers.where(trainable).join(models.read_all_versions(), keys, "left_anti")
+    wave_size = stations_per_wave or _STATIONS_PER_CORE * spark.sparkContext.defaultParallelism
+    waves = min(ceil(unsaved.count() / wave_size), _MOST_WAVES)
     for wave in range(waves):
         in_wave = F.pmod(F.xxhash64(*STATION), F.lit(waves)) == wave
-        models.upsert(train(unsaved.where(in_wave), hours.where(in_wave)))
-    saved = models.read_all_versions()
+        segments = year_segments(hours.where(in_wave), splits.train, recipe.window)
+        trained = fit_station_networks(segments, unsaved.where(in_wave), [recipe])
+        models.upsert(as_stored(trained, recipe.sizes))
+    saved = models.read_all_versions().join(scalers, keys, "left_semi")
     skipped = scalers.where(~trainable).select(*STATION)
     store_all({"losses": epoch_losses(saved, STATION), "skipped_stations": skipped}, output_dir)
     return saved
@@ -93,9 +89,7 @@ def train_shared(
     untrained = untrained_model(name, hours, recipe)
     segments = untrained.with_bounds(year_segments(hours, splits.train, recipe.window))
     checkpoints = child(output_dir, "checkpoints")
-    trained = fit_pooled_networks(
-        with_variants(segments, [recipe]), (), [recipe], checkpoints, sharding
-    )
+    trained = fit_pooled_networks(segments, (), [recipe], checkpoints, sharding)
     losses = epoch_losses(trained, ())
     if trained.isEmpty():
         log.warning("there are no training windows, so the model %r stays untrained", name)
@@ -153,9 +147,8 @@ def fit_linear_fleet(hours: DataFrame, output_dir: str, splits: Splits = SPLITS)
     The coefficients are stored as the only layer, `w1`, and the intercept as its bias, `b1`.
     """
     segments = year_segments(hours, splits.train).join(minmax_fit(hours), _BY_STATION)
-    models = store(
-        as_stored(fit_ridge(segments), (RECIPE.sizes[0], 1)), child(output_dir, "models")
-    )
+    fitted = as_stored(fit_ridge(segments), (RECIPE.sizes[0], 1))
+    models = store(fitted, child(output_dir, "models"))
     return predict(held_out_segments(hours, models, splits))
 
 
@@ -175,6 +168,5 @@ def as_shared_model(trained: DataFrame, name: str, sizes: tuple[int, ...] | list
 def _model_schema(recipe: Recipe) -> str:
     bounds = [f"{name} double" for name in BOUNDS]
     layers = [f"w{n} array<array<double>>, b{n} array<double>" for n in range(1, len(recipe.sizes))]
-    return ", ".join(
-        ["station_id bigint", *bounds, *layers, "train_windows bigint, losses array<double>"]
-    )
+    origin = "station_id bigint, fingerprint bigint, train_windows bigint, losses array<double>"
+    return ", ".join([origin, *bounds, *layers])

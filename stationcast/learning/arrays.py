@@ -55,6 +55,8 @@ def multi_row_udf(
 
 def flatten_windows(values: np.ndarray, channels: int, width: int) -> np.ndarray:
     """A view with one row of `width` interleaved values per window, the unlabelled last one too."""
+    if len(values) < width:
+        return np.empty((0, width), values.dtype)
     return sliding_window_view(values, width)[::channels]
 
 

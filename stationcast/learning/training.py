@@ -39,11 +39,11 @@ def variant_inputs(recipes: Sequence[Recipe]) -> Column:
     return by_variant(recipes, lambda recipe: inputs[recipe.channels])
 
 
-def as_trained(states: DataFrame, keys: Sequence[str], recipes: Sequence[Recipe]) -> DataFrame:
+def as_trained(states: DataFrame, keep: Sequence[str], recipes: Sequence[Recipe]) -> DataFrame:
     """The finished models that rows with a final training `state` stand for."""
     sizes = by_variant(recipes, lambda recipe: F.expr(f"array{recipe.sizes}"))
     network = F.struct(sizes, "state.parameters").cast(NETWORK_TYPE)
-    return states.select(*keys, *BOUNDS, "train_windows", network.alias("network"), "state.losses")
+    return states.select(*keep, network.alias("network"), "state.losses")
 
 
 def fit_station_networks(
@@ -62,7 +62,7 @@ def fit_station_networks(
     work = assign_tasks(with_variants(scalers, recipes), keys, "train_windows")
     state = multi_row_udf(fit_networks, STATE_TYPE, variant_inputs(recipes), "variant")
     placed = send_to_tasks(segments.join(work, list(STATION)), "train_windows")
-    return as_trained(placed.withColumn("state", state), keys, recipes)
+    return as_trained(placed.withColumn("state", state), [*scalers.columns, "variant"], recipes)
 
 
 def finetune(

@@ -14,9 +14,14 @@ _TASKS_PER_DEAL = 32
 
 
 def task_count(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions, but at least one for every core."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+    """The session's number of shuffle partitions, but at least one for every core.
+
+    A local session that leaves the number at Spark's default gets just one per core.
+    """
+    setting, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    if spark.sparkContext.master.startswith("local") and spark.conf.get(setting, None) is None:
+        return cores
+    return max(int(spark.conf.get(setting)), cores)
 
 
 def gather_small_files(scan: DataFrame) -> DataFrame:

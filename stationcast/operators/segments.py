@@ -9,13 +9,15 @@ fixed list of years fit one segment. Series without such a bound are cut by row
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationcast.functions.clock import in_years
 from stationcast.operators.ordering import with_position
 from stationcast.settings import CHANNELS, STATION, WINDOW
 
+STATION_YEAR = [*STATION, "year"]
+
 # Windows in a short segment: a tenth more rows for the overlap, and small enough to mix well.
 SHORT_SEGMENT = 256
 
@@ -42,6 +44,26 @@ def year_segments(hours: DataFrame, years: Sequence[int], window: int = WINDOW)
     return pack(hours.where(in_years(years)), STATION, longer_than=window)
 
 
+def yearly_segments(hours: DataFrame) -> DataFrame:
+    """One segment per station and calendar `year`."""
+    return pack(hours.withColumn("year", F.year("ts")), STATION_YEAR)
+
+
+def with_lead_in(yearly: DataFrame, count: int, earlier: DataFrame | None = None) -> DataFrame:
+    """Add `lead_in` to yearly segments: the station's up to `count` steps before that year.
+
+    `earlier` may hold one more segment per station, which precedes all years. Only the last steps
+    of each year travel to the later ones.
+    """
+    tails = yearly.select(*STATION_YEAR, last_steps(count).alias("steps"))
+    if earlier is not None:
+        tails = earlier.unionByName(tails, allowMissingColumns=True)
+    before = Window.partitionBy(*STATION).orderBy(F.asc_nulls_first("year")).rowsBetween(-count, -1)
+    gathered = tails.withColumn("steps", F.flatten(F.collect_list("steps").over(before)))
+    lead_ins = gathered.select(*STATION_YEAR, last_steps(count).alias("lead_in"))
+    return lead_ins.join(yearly, STATION_YEAR)
+
+
 def cut_series(
     rows: DataFrame,
     keys: Sequence[str],
@@ -73,6 +95,11 @@ def shorten(
     return segments.withColumn("steps", F.explode(pieces))
 
 
+def last_steps(count: int) -> Column:
+    """The last `count` steps of a segment, or all of a shorter one."""
+    return F.expr(f"slice(steps, greatest(size(steps) - {count}, 0) + 1, {count})")
+
+
 def window_count(window: int | Column = WINDOW) -> Column:
     """How many of a segment's steps are labels, having a full window before them."""
     return F.greatest(F.size("steps") - window, F.lit(0))

@@ -27,6 +27,11 @@ def measure_extent(hours: DataFrame) -> DataFrame:
     )
 
 
+def fingerprint(*columns: str) -> Column:
+    """An aggregate that changes with any of a group's distinct rows, but not with their order."""
+    return F.bit_xor(F.xxhash64(*columns)).alias("fingerprint")
+
+
 def channel_values(rows: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
     """One row per station, `channel` and `value` that is not missing."""
     cells = as_rows({"channel": channel, "value": nan_to_null(channel)} for channel in channels)

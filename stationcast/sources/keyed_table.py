@@ -19,6 +19,7 @@ from stationcast.sources.folders import cached, child, finished_numbers, replaci
 
 _UPDATES, _SNAPSHOTS = "updates", "snapshots"
 _BOOKKEEPING = {"deleted": "boolean", "day": "date", "version": "bigint", "month": "date"}
+_UPDATES_PER_SNAPSHOT = 32
 
 Days = Sequence[date] | None
 
@@ -32,7 +33,8 @@ class KeyedTable:
     must be only one writer at a time.
 
     With a `time` column, which must be one of the keys, rows are divided by month and sorted by
-    day, so that reading a few days skips the rest.
+    day, so that reading a few days skips the rest. Other tables are always read whole, and so
+    compact themselves now and then.
     """
 
     spark: SparkSession
@@ -50,12 +52,16 @@ class KeyedTable:
     ) -> None:
         """Insert or replace the rows, one per key, and delete those for which `deleted` holds.
 
-        An update under a `version` that the table has already reached is skipped.
+        Repeating the latest `version` does nothing, so an interrupted job can simply run again.
         """
         latest = self.latest_version()
         version = latest + 1 if version is None else version
+        if version < latest:
+            raise ValueError(f"{self.path} is at version {latest}, so {version} cannot follow")
         if version > latest:
             self._write(rows.withColumn("deleted", F.lit(deleted)), _UPDATES, version)
+        if not self.time and (version + 1) % _UPDATES_PER_SNAPSHOT == 0:
+            self.compact()
 
     def read(self, days: Days = None, before: int | None = None) -> DataFrame:
         """The current rows, optionally only of some days or as they were before an update."""

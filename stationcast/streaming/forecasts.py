@@ -7,18 +7,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stationcast.functions.clock import date_of, plus_hours
-from stationcast.learning.forecasting import in_degrees, latest_segments, network_outputs
+from stationcast.learning.forecasting import in_degrees, network_outputs
 from stationcast.learning.models import SharedModel
 from stationcast.operators.residuals import STATION_HOUR, residuals
 from stationcast.operators.scorecards import score_days
-from stationcast.operators.segments import cut_series
+from stationcast.operators.segments import last_steps, with_lead_in, yearly_segments
 from stationcast.operators.windows import per_window
 from stationcast.settings import STATION, STATION_FORECASTER, WINDOW
 from stationcast.sources.folders import cached, child, concurrently
 from stationcast.sources.keyed_table import KeyedTable, touched_rows
 from stationcast.streaming.replay import each_batch
 
-_STEPS = "array<struct<ts: timestamp_ntz, air_temp: double, radiation: double>>"
+_LATEST_ROWS = """station_id bigint,
+    steps array<struct<ts: timestamp_ntz, air_temp: double, radiation: double>>"""
+
+_CONTINUED_STEPS = """IF(try_element_at(lead_in, -1).ts >= steps[0].ts,
+    raise_error(printf('rows of station %d arrived out of time order', station_id)),
+    lead_in || steps)"""
 
 
 def forecast_table(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -37,28 +42,22 @@ def issue_forecasts(hours: DataFrame, model: SharedModel, output_dir: str) -> Da
     """
     spark, history = hours.sparkSession, WINDOW - 1
     forecasts = forecast_table(spark, output_dir)
-    latest = KeyedTable(
-        spark, child(output_dir, "latest_rows"), f"station_id bigint, steps {_STEPS}", STATION
-    )
+    latest = KeyedTable(spark, child(output_dir, "latest_rows"), _LATEST_ROWS, STATION)
 
     def update(arrivals: DataFrame, batch: int) -> None:
-        oldest = arrivals.groupBy(*STATION).agg(F.min("ts").alias("oldest"))
-        complaint = F.format_string("rows of station %d arrived out of time order", "station_id")
-        in_order = F.element_at("steps", -1)["ts"] < F.col("oldest")
-        steps = F.when(in_order, F.col("steps")).otherwise(F.raise_error(complaint))
-        earlier = latest.read(before=batch).join(oldest, list(STATION)).select(
-            *STATION, F.inline(steps)
-        )
-        with cached(earlier.unionByName(arrivals)) as rows:
-            segments = model.with_bounds(cut_series(rows, STATION, F.year("ts"), history))
+        years = with_lead_in(yearly_segments(arrivals), history, latest.read(before=batch))
+        with cached(years.withColumn("steps", F.expr(_CONTINUED_STEPS))) as segments:
             outputs = {"prediction": in_degrees(network_outputs(None, model))}
-            issued = per_window(segments, STATION, outputs, history).withColumns(
+            issued = per_window(model.with_bounds(segments), STATION, outputs, history).withColumns(
                 {"ts": plus_hours(F.col("ts"), 1), "persistence": F.col("actual")}
             )
+            tails = segments.groupBy(*STATION).agg(
+                F.max_by(last_steps(history), "year").alias("steps")
+            )
             concurrently(
-                spark,
-                partial(forecasts.upsert, issued, batch),
-                partial(latest.upsert, latest_segments(rows, history), batch),
+                spark, partial(forecasts.upsert, issued, batch), partial(
+                    latest.upsert, tails, batch
+                )
             )
 
     return each_batch(hours, output_dir, update)
@@ -88,10 +87,9 @@ def monitor_forecasts(log: DataFrame, hours: DataFrame, output_dir: str) -> Data
     def update(arrivals: DataFrame, batch: int) -> None:
         with touched_rows(seen, arrivals, date_of(), before=batch) as earlier:
             both, is_measured = earlier.unionByName(arrivals), F.col("forecaster").isNull()
-            pairs = residuals(
-                both.where(~is_measured).withColumnRenamed("degrees", "prediction"),
-                both.where(is_measured).groupBy(STATION_HOUR).agg(F.max("degrees").alias("air_temp")),
-            )
+            predictions = both.where(~is_measured).withColumnRenamed("degrees", "prediction")
+            by_hour = both.where(is_measured).groupBy(STATION_HOUR)
+            pairs = residuals(predictions, by_hour.agg(F.max("degrees").alias("air_temp")))
             concurrently(
                 spark,
                 partial(scorecards.upsert, score_days(pairs, STATION_FORECASTER), batch),

@@ -210,7 +210,8 @@ def test_weights_depend_on_neither_other_stations_nor_test_rows_nor_partitioning
     mirrored = F.expr("TIMESTAMP_NTZ '2026-07-01' - (ts - TIMESTAMP_NTZ '2026-01-01')")
     alone = hours.where("station_id = 1").repartition(5)
     alone = alone.withColumn("ts", F.when(F.year("ts") == 2026, mirrored).otherwise(F.col("ts")))
-    assert train_fleet(alone, str(tmp_path / "alone"), recipe=QUICK).collect() == fleet.collect()
+    own = train_fleet(alone, str(tmp_path / "alone"), recipe=QUICK)
+    assert own.drop("fingerprint").collect() == fleet.drop("fingerprint").collect()
 
 
 def test_saved_station_models_explain_their_forecasts(hours, awkward_dir, tmp_path):

@@ -202,6 +202,19 @@ def test_fleet_training_goes_on_with_the_unsaved_stations(hours, tmp_path):
     assert resumed == unbroken.sort("station_id").collect()
 
 
+def test_fleet_training_retrains_exactly_the_stations_whose_rows_changed(hours, tmp_path):
+    train_fleet(hours.where("station_id <> 4 OR year(ts) > 2024"), str(tmp_path), recipe=QUICK)
+    models = train_fleet(hours, str(tmp_path), recipe=QUICK)
+    assert list(pd.read_parquet(tmp_path / "models/updates/version=1").station_id) == [4]
+    assert [row.train_windows for row in models.where("station_id = 4").collect()] == [116]
+
+
+def test_shared_training_refuses_checkpoints_of_other_data(hours, tmp_path):
+    train_shared(hours, str(tmp_path), recipe=QUICK)
+    with pytest.raises(ValueError, match="other data"):
+        train_shared(hours.where("station_id <> 7"), str(tmp_path), recipe=QUICK)
+
+
 def test_a_restart_under_other_settings_is_refused(hours, tmp_path):
     train_fleet(hours, str(tmp_path), recipe=QUICK)
     with pytest.raises(ValueError, match="use a new folder"):

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from stationcast.operators.ordering import with_position, with_previous
 from stationcast.operators.scaling import minmax_fit, minmax_inverse, minmax_transform
-from stationcast.operators.segments import cut_series, interleaved, pack
+from stationcast.operators.segments import (
+    cut_series,
+    interleaved,
+    pack,
+    with_lead_in,
+    yearly_segments,
+)
 from stationcast.operators.splits import calendar_split
 from stationcast.operators.statistics import describe_channels
 from stationcast.operators.windows import input_moments, sliding_windows
@@ -72,6 +78,16 @@ def test_cutting_a_series_loses_and_doubles_no_window(spark, rows, window, lengt
     assert segments.agg(F.max(F.size("steps"))).first()[0] <= window + length
 
 
+@few_examples
+@given(rows=gappy_series(), count=st.integers(1, 6))
+def test_lead_ins_reach_across_short_and_absent_years(spark, rows, count):
+    years = with_lead_in(yearly_segments(hours_frame(spark, rows)), count).collect()
+    assert sum(len(year.steps) for year in years) == len(rows)
+    for year in years:
+        before = [row[1:] for row in rows if row[0] == year.station_id and row[1].year < year.year]
+        assert year.lead_in == before[-count:]
+
+
 @few_examples
 @given(rows=gappy_series())
 def test_positions_and_previous_rows_reach_across_blocks(spark, rows):

@@ -95,6 +95,15 @@ def test_keyed_table_inserts_replaces_deletes_and_compacts(spark, tmp_path):
     table.upsert(hours_frame(spark, [(1, MARCH, 6.0, 0.0)]))
     assert temperatures() == [6, 4, 5] and temperatures(before=1) == [1, 2, 3]
     assert temperatures(days=[]) == []
+    with pytest.raises(ValueError, match="0 cannot follow"):
+        table.upsert(changes, version=0)
+
+
+def test_a_keyed_table_without_a_time_compacts_itself(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), declared_schema("station_hours"), ["station_id"])
+    for version in (30, 31):
+        table.upsert(hours_frame(spark, [(1, MARCH, float(version), 0.0)]), version)
+    assert [row.air_temp for row in table.read_all_versions().collect()] == [31]
 
 
 def test_publishing_twice_changes_nothing_and_lists_short_series(spark, awkward_dir, tmp_path):

@@ -53,6 +53,7 @@ def train_fleet(
     unsaved = scalers.where(trainable).join(models.read_all_versions(), keys, "left_anti")
     wave_size = stations_per_wave or _STATIONS_PER_CORE * spark.sparkContext.defaultParallelism
     waves = min(ceil(unsaved.count() / wave_size), _MOST_WAVES)
+    # Every station hashes into exactly one wave.
     for wave in range(waves):
         in_wave = F.pmod(F.xxhash64(*STATION), F.lit(waves)) == wave
         segments = year_segments(hours.where(in_wave), splits.train, recipe.window)

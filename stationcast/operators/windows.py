@@ -126,7 +126,8 @@ def lagged_pairs(
     reach = F.least("index", F.lit(max_lag))
     return (
         pack(dealt, [*STATION, "block"], ["hour", *channels])
-        .select("*", F.posexplode("steps").alias("index", "now"))
+        # The plain generator would make Spark test the steps for emptiness, and so sort them twice.
+        .select("*", F.posexplode_outer("steps").alias("index", "now"))
         .where(F.col("now.hour") >= F.col("block") * SHORT_SEGMENT)
         .withColumn("then", F.explode(F.slice("steps", F.col("index") - reach + 1, reach)))
         .withColumn("lag", F.col("now.hour") - F.col("then.hour"))

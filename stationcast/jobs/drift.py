@@ -13,13 +13,11 @@ from stationcast.learning.models import SharedModel, as_stored, with_serving_mod
 from stationcast.learning.training import fit_station_networks
 from stationcast.operators.scaling import BOUNDS, minmax_fit
 from stationcast.operators.scorecards import score_days
-from stationcast.operators.segments import year_segments
+from stationcast.operators.segments import split_segments
 from stationcast.operators.splits import count_windows
 from stationcast.settings import RECIPE, SPLITS, STATION, Splits
 from stationcast.sources.folders import child, store
 
-_BY_STATION = list(STATION)
-
 
 @dataclass(frozen=True)
 class DriftPolicy:
@@ -43,20 +41,17 @@ POLICY = DriftPolicy()
 def detect_drift(daily: DataFrame, policy: DriftPolicy = POLICY) -> DataFrame:
     """Per station of a daily scorecard: the first `drift_date`, if any, and the accuracy then.
 
-    A day is judged from that day and earlier ones only.
+    Whether a day shows drift depends on that day and earlier ones only.
     """
     by_date = Window.partitionBy(*STATION).orderBy("date")
     recent = by_date.rowsBetween(1 - policy.recent_days, 0)
     pooled = percentage(F.sum("good_pred").over(recent), F.sum("number_pred").over(recent))
+    enough_days = F.count("*").over(recent) == policy.recent_days
     accuracy = F.col("recent_accuracy")
-    decayed = (accuracy < policy.min_accuracy) | (
-        F.col("best_accuracy") - accuracy >= policy.max_drop
-    )
-    drift_date = F.when(decayed, F.col("date"))
+    dropped = F.col("best_accuracy") - accuracy >= policy.max_drop
+    drift_date = F.when(dropped | (accuracy < policy.min_accuracy), F.col("date"))
     return (
-        daily.withColumn(
-            "recent_accuracy", F.when(F.count("*").over(recent) == policy.recent_days, pooled)
-        )
+        daily.withColumn("recent_accuracy", F.when(enough_days, pooled))
         .withColumn("best_accuracy", F.max(accuracy).over(by_date))
         .groupBy(*STATION, "model_id")
         .agg(
@@ -82,47 +77,55 @@ def retrain_drifted(
     model on the same hours after it. Writes `daily_scorecards`, `drift`, `retrained_models`,
     `decisions`, which it returns, and `promoted_models`, ready to join the station models.
     """
-    serving = with_serving_model(year_segments(hours, splits.test), station_models, shared)
+    serving = with_serving_model(split_segments(hours, splits.test), station_models, shared)
     served = predict(serving, shared, [*STATION, "model_id"])
     daily = store(score_days(served, [*STATION, "model_id"]), child(output_dir, "daily_scorecards"))
     drift = store(detect_drift(daily, policy), child(output_dir, "drift"))
-    drifted = drift.where(F.col("drift_date").isNotNull()).select(*STATION, "drift_date")
-
-    years = splits.train + splits.test
-    known = hours.join(drifted, _BY_STATION).where(
-        in_years(years) & (date_of() <= F.col("drift_date"))
-    )
-    scalers = minmax_fit(known, measures=[count_windows(years)])
-    trained = fit_station_networks(year_segments(known, years), scalers)
-    retrained = as_stored(
-        trained.select(*STATION, "train_windows", *BOUNDS, "network"), RECIPE.sizes
-    )
-    retrained = store(retrained, child(output_dir, "retrained_models"))
-
-    def on_trial(days: DataFrame, name: str) -> DataFrame:
-        trial = F.datediff("date", "drift_date").between(1, policy.trial_days)
-        windows = F.sum("number_pred")
-        mae = F.sum(F.col("mae") * F.col("number_pred")) / windows
-        tried = days.join(drifted, _BY_STATION).where(trial).groupBy(*STATION)
-        return tried.agg(windows.alias("trial_windows"), mae.alias(name))
-
-    challenger_days = score_days(predict(held_out_segments(hours, retrained, splits)), STATION)
+    drifted = drift.select(*STATION, "drift_date").dropna()
+    retrained = store(_retrain(hours, drifted, splits), child(output_dir, "retrained_models"))
+    retrained_daily = score_days(predict(held_out_segments(hours, retrained, splits)), STATION)
+    old = _trial(daily, drifted, policy).withColumnRenamed("mae", "serving_mae")
+    new = _trial(retrained_daily, drifted, policy).selectExpr(*STATION, "mae AS retrained_mae")
     decision = (
         F.when(F.col("drift_date").isNull(), "steady")
         .when(F.coalesce("trial_windows", F.lit(0)) < policy.min_trial_windows, "on_trial")
         .when(F.col("retrained_mae") < F.col("serving_mae"), "promoted")
         .otherwise("rejected")
     )
-    decisions = (
-        drift.join(retrained.select(*STATION, "train_windows"), _BY_STATION, "left")
-        .join(on_trial(daily, "serving_mae"), _BY_STATION, "left")
-        .join(on_trial(challenger_days, "retrained_mae").drop("trial_windows"), _BY_STATION, "left")
-        .withColumn("decision", decision)
-    )
-    decisions = store(decisions, child(output_dir, "decisions"))
-    winners = decisions.where(F.col("decision") == "promoted").select(*STATION, "drift_date")
-    promoted = winners.join(retrained, _BY_STATION).withColumns(
-        {"model_id": F.xxhash64(*STATION, "drift_date"), "saved_at": F.localtimestamp()}
+    compared = (
+        drift.join(retrained.select(*STATION, "train_windows"), "station_id", "left")
+        .join(old, "station_id", "left")
+        .join(new, "station_id", "left")
     )
-    store(promoted.drop("drift_date", "train_windows"), child(output_dir, "promoted_models"))
+    decisions = store(compared.withColumn("decision", decision), child(output_dir, "decisions"))
+    store(_promoted(retrained, decisions), child(output_dir, "promoted_models"))
     return decisions
+
+
+def _retrain(hours: DataFrame, drifted: DataFrame, splits: Splits) -> DataFrame:
+    years = splits.train + splits.test
+    candidates = hours.where(in_years(years)).join(drifted, "station_id")
+    known = candidates.where(date_of() <= F.col("drift_date"))
+    scalers = minmax_fit(known, measures=[count_windows(years)])
+    trained = fit_station_networks(split_segments(known, years), scalers)
+    return as_stored(trained.select(*STATION, "train_windows", *BOUNDS, "network"), RECIPE.sizes)
+
+
+def _trial(daily: DataFrame, drifted: DataFrame, policy: DriftPolicy) -> DataFrame:
+    windows = F.sum("number_pred")
+    mae = F.sum(F.col("mae") * F.col("number_pred")) / windows
+    return (
+        daily.join(drifted, "station_id")
+        .where(F.datediff("date", "drift_date").between(1, policy.trial_days))
+        .groupBy(*STATION)
+        .agg(windows.alias("trial_windows"), mae.alias("mae"))
+    )
+
+
+def _promoted(retrained: DataFrame, decisions: DataFrame) -> DataFrame:
+    winners = decisions.where(F.col("decision") == "promoted").select(
+        F.xxhash64(*STATION, "drift_date").alias("model_id"),
+        *STATION,
+        F.localtimestamp().alias("saved_at"),
+    )
+    return winners.join(retrained.drop("train_windows"), "station_id")

@@ -7,7 +7,7 @@ from stationcast.functions.values import named
 from stationcast.learning.ablation import predict_with_noise
 from stationcast.learning.models import load_shared_model
 from stationcast.operators import scorecards
-from stationcast.operators.segments import year_segments
+from stationcast.operators.segments import split_segments
 from stationcast.settings import SPLITS, STATION, Splits
 from stationcast.sources.folders import child, store, store_all
 
@@ -21,7 +21,7 @@ def evaluate_model(
 ) -> DataFrame:
     """Forecast the test years with a shared model, write all reports and return the scorecards."""
     model = load_shared_model(shared_models, model_name)
-    residuals = predict_with_noise(year_segments(hours, splits.test), model)
+    residuals = predict_with_noise(split_segments(hours, splits.test), model)
     return write_reports(residuals, output_dir)["scorecards"]
 
 

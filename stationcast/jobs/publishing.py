@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.learning.forecasting import forecast_next_hour, latest_segments
@@ -15,6 +15,11 @@ _FORECASTS = """station_id bigint, ts timestamp_ntz, model_id bigint, prediction
     gap_free boolean"""
 
 
+def published_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The table that `publish_forecasts` maintains."""
+    return KeyedTable(spark, child(output_dir, "forecasts"), _FORECASTS, [*STATION, "ts"], "ts")
+
+
 def publish_forecasts(
     hours: DataFrame, station_models: DataFrame, shared: SharedModel, output_dir: str
 ) -> DataFrame:
@@ -23,7 +28,7 @@ def publish_forecasts(
     Stations with too few rows for a forecast are listed in `short_series`.
     """
     spark = hours.sparkSession
-    table = KeyedTable(spark, child(output_dir, "forecasts"), _FORECASTS, [*STATION, "ts"], "ts")
+    table = published_table(spark, output_dir)
     with cached(latest_segments(hours)) as latest:
         sizes = latest.select(*STATION, F.size("steps").alias("hours"))
         concurrently(

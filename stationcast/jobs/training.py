@@ -3,7 +3,7 @@
 import logging
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.jobs.restarts import pin_settings
@@ -14,7 +14,7 @@ from stationcast.learning.network import Network
 from stationcast.learning.pooled_training import SHARDING, Sharding, fit_pooled_networks
 from stationcast.learning.training import epoch_losses, finetune, fit_ridge, fit_station_networks
 from stationcast.operators.scaling import BOUNDS, minmax_fit
-from stationcast.operators.segments import year_segments
+from stationcast.operators.segments import split_segments
 from stationcast.operators.splits import count_windows
 from stationcast.operators.statistics import fingerprint
 from stationcast.operators.windows import per_window
@@ -24,7 +24,7 @@ from stationcast.sources.keyed_table import KeyedTable
 
 log = logging.getLogger(__name__)
 
-_BY_STATION = list(STATION)
+_MODEL_KEYS = [*STATION, "fingerprint"]
 
 # A wave is about half a minute of work. Each one scans the input, so for a very large fleet the
 # waves grow rather than multiply.
@@ -48,29 +48,35 @@ def train_fleet(
     pin_settings(spark, output_dir, splits, recipe)
     measures = [count_windows(splits.train, recipe.window), fingerprint("ts", *CHANNELS)]
     scalers = store(minmax_fit(hours, measures=measures), child(output_dir, "scalers"))
-    trainable, keys = F.col("train_windows") > 0, [*STATION, "fingerprint"]
-    models = KeyedTable(spark, child(output_dir, "models"), _model_schema(recipe), keys)
-    unsaved = scalers.where(trainable).join(models.read_all_versions(), keys, "left_anti")
+    trainable, models = F.col("train_windows") > 0, _model_table(spark, output_dir, recipe)
+    unsaved = scalers.where(trainable).join(models.read_all_versions(), _MODEL_KEYS, "left_anti")
     wave_size = stations_per_wave or _STATIONS_PER_CORE * spark.sparkContext.defaultParallelism
     waves = min(ceil(unsaved.count() / wave_size), _MOST_WAVES)
     # Every station hashes into exactly one wave.
     for wave in range(waves):
         in_wave = F.pmod(F.xxhash64(*STATION), F.lit(waves)) == wave
-        segments = year_segments(hours.where(in_wave), splits.train, recipe.window)
+        segments = split_segments(hours.where(in_wave), splits.train, recipe.window)
         trained = fit_station_networks(segments, unsaved.where(in_wave), [recipe])
         models.upsert(as_stored(trained, recipe.sizes))
-    saved = models.read_all_versions().join(scalers, keys, "left_semi")
+    saved = load_fleet_models(spark, output_dir, recipe)
     skipped = scalers.where(~trainable).select(*STATION)
     store_all({"losses": epoch_losses(saved, STATION), "skipped_stations": skipped}, output_dir)
     return saved
 
 
+def load_fleet_models(spark: SparkSession, output_dir: str, recipe: Recipe = RECIPE) -> DataFrame:
+    """The models that `train_fleet` has saved for the data of its latest run."""
+    scalers = spark.read.parquet(child(output_dir, "scalers"))
+    models = _model_table(spark, output_dir, recipe).read_all_versions()
+    return models.join(scalers, _MODEL_KEYS, "left_semi")
+
+
 def held_out_segments(
     hours: DataFrame, models: DataFrame, splits: Splits = SPLITS, recipe: Recipe = RECIPE
 ) -> DataFrame:
     """The test years of each station that has a stored model, with that model."""
     networks = as_network(models, recipe.sizes[0]).select(*STATION, *BOUNDS, "network")
-    return year_segments(hours, splits.test, recipe.window).join(networks, _BY_STATION)
+    return split_segments(hours, splits.test, recipe.window).join(networks, "station_id")
 
 
 def train_shared(
@@ -88,7 +94,7 @@ def train_shared(
     spark = hours.sparkSession
     pin_settings(spark, output_dir, splits, recipe, sharding)
     untrained = untrained_model(name, hours, recipe)
-    segments = untrained.with_bounds(year_segments(hours, splits.train, recipe.window))
+    segments = untrained.with_bounds(split_segments(hours, splits.train, recipe.window))
     checkpoints = child(output_dir, "checkpoints")
     trained = fit_pooled_networks(segments, (), [recipe], checkpoints, sharding)
     losses = epoch_losses(trained, ())
@@ -98,7 +104,7 @@ def train_shared(
     tables = {"model": as_shared_model(trained, name, recipe.sizes), "losses": losses}
     stored = store_all(tables, output_dir)["model"]
     model = load_shared_model(stored, name, recipe.sizes[0])
-    return predict(year_segments(hours, splits.test, recipe.window), model, recipe=recipe)
+    return predict(split_segments(hours, splits.test, recipe.window), model, recipe=recipe)
 
 
 def train_on_exact_gradient(
@@ -121,7 +127,7 @@ def train_on_exact_gradient(
             raise ValueError(f"{checkpoints} holds no checkpoint, and no starting model is given")
         progress = Progress.starting_from(start)
         store(progress.as_row(spark), child(checkpoints, "update-0"))
-    end = descend(year_segments(hours, splits.train), progress, updates, checkpoints).as_row(spark)
+    end = descend(split_segments(hours, splits.train), progress, updates, checkpoints).as_row(spark)
     model = as_shared_model(end, "exact_gradient", progress.adam.network.sizes)
     store(model, child(output_dir, "model"))
     losses = end.select("windows", F.posexplode("losses").alias("step", "loss"))
@@ -132,9 +138,9 @@ def finetune_fleet(
     hours: DataFrame, shared: SharedModel, output_dir: str, splits: Splits = SPLITS
 ) -> DataFrame:
     """Write each station's adapted network to `models`, and return forecasts before and after."""
-    adapted = as_stored(finetune(year_segments(hours, splits.train), shared), shared.sizes)
+    adapted = as_stored(finetune(split_segments(hours, splits.train), shared), shared.sizes)
     networks = as_network(store(adapted, child(output_dir, "models"))).drop(*BOUNDS)
-    segments = year_segments(hours, splits.test).join(networks, _BY_STATION, "left")
+    segments = split_segments(hours, splits.test).join(networks, "station_id", "left")
     forecasts = {
         "shared_prediction": in_degrees(network_outputs(None, shared)),
         "tuned_prediction": in_degrees(network_outputs("network", shared)),
@@ -147,7 +153,7 @@ def fit_linear_fleet(hours: DataFrame, output_dir: str, splits: Splits = SPLITS)
 
     The coefficients are stored as the only layer, `w1`, and the intercept as its bias, `b1`.
     """
-    segments = year_segments(hours, splits.train).join(minmax_fit(hours), _BY_STATION)
+    segments = split_segments(hours, splits.train).join(minmax_fit(hours), "station_id")
     fitted = as_stored(fit_ridge(segments), (RECIPE.sizes[0], 1))
     models = store(fitted, child(output_dir, "models"))
     return predict(held_out_segments(hours, models, splits))
@@ -166,8 +172,9 @@ def as_shared_model(trained: DataFrame, name: str, sizes: tuple[int, ...] | list
     return as_stored(trained.select(*label, *BOUNDS, "network"), sizes)
 
 
-def _model_schema(recipe: Recipe) -> str:
+def _model_table(spark: SparkSession, output_dir: str, recipe: Recipe) -> KeyedTable:
     bounds = [f"{name} double" for name in BOUNDS]
     layers = [f"w{n} array<array<double>>, b{n} array<double>" for n in range(1, len(recipe.sizes))]
     origin = "station_id bigint, fingerprint bigint, train_windows bigint, losses array<double>"
-    return ", ".join([origin, *bounds, *layers])
+    schema = ", ".join([origin, *bounds, *layers])
+    return KeyedTable(spark, child(output_dir, "models"), schema, _MODEL_KEYS)

@@ -91,7 +91,7 @@ def with_serving_model(
     rows: DataFrame, station_models: DataFrame, shared: SharedModel
 ) -> DataFrame:
     """Add the station's newest model. Without one, only bounds are set: the shared model's."""
-    joined = rows.join(as_network(newest_models(station_models)), list(STATION), "left")
+    joined = rows.join(as_network(newest_models(station_models)), "station_id", "left")
     return joined.withColumns({n: F.coalesce(n, F.lit(v)) for n, v in shared.bounds.items()})
 
 

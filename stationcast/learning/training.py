@@ -61,7 +61,7 @@ def fit_station_networks(
     keys = [*STATION, "variant"]
     work = assign_tasks(with_variants(scalers, recipes), keys, "train_windows")
     state = multi_row_udf(fit_networks, STATE_TYPE, variant_inputs(recipes), "variant")
-    placed = send_to_tasks(segments.join(work, list(STATION)), "train_windows")
+    placed = send_to_tasks(segments.join(work, "station_id"), "train_windows")
     return as_trained(placed.withColumn("state", state), [*scalers.columns, "variant"], recipes)
 
 

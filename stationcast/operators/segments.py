@@ -36,7 +36,7 @@ def pack(
     return lists.where(f"size(ts) > {longer_than}").selectExpr(*keys, steps)
 
 
-def year_segments(hours: DataFrame, years: Sequence[int], window: int = WINDOW) -> DataFrame:
+def split_segments(hours: DataFrame, years: Sequence[int], window: int = WINDOW) -> DataFrame:
     """One segment per station with its hourly rows of the given years, if they give a window.
 
     The years bound a segment at 8,784 steps each, however many rows the station has in all.

@@ -116,7 +116,7 @@ def provider_rollup_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         "accuracy": percentage(F.sum("good"), pairs),
     }
     return (
-        sums.join(registry, list(STATION), "left")
+        sums.join(registry, "station_id", "left")
         .withColumn("provider", provider)
         .groupingSets([levels, levels[:2], levels[:1]], *levels)
         .agg(level.otherwise("station").alias("level"), *named(measures))

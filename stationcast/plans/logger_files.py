@@ -123,7 +123,7 @@ def logger_column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     totals = headers.groupBy(*STATION).agg(F.sum("count").alias("station_files"))
-    return columns.join(totals, list(STATION)).select(
+    return columns.join(totals, "station_id").select(
         *STATION, "column_name", "files", "station_files", "min_position", "max_position", "units"
     )
 

@@ -14,7 +14,7 @@ from stationcast.learning.models import load_shared_models, read_serving_model,
 from stationcast.learning.rollout import score_rollouts
 from stationcast.operators.scaling import BOUNDS, bound_names, scale
 from stationcast.operators.scorecards import compare_with_ablation
-from stationcast.operators.segments import year_segments
+from stationcast.operators.segments import split_segments
 from stationcast.operators.windows import per_window
 from stationcast.settings import CHANNELS, SERVING_MODEL, SPLITS, STATION, WINDOW
 from stationcast.sources.folders import scratch_folder
@@ -146,7 +146,7 @@ def recursive_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _held_out(spark: SparkSession, data_dir: str) -> DataFrame:
-    return year_segments(read_table(spark, data_dir, "station_hours"), SPLITS.test)
+    return split_segments(read_table(spark, data_dir, "station_hours"), SPLITS.test)
 
 
 def _served(spark: SparkSession, data_dir: str) -> DataFrame:

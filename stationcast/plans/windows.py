@@ -11,7 +11,7 @@ from stationcast.functions.values import as_rows
 from stationcast.jobs.datasets import store_training_windows
 from stationcast.learning.ablation import noise_windows, with_noise_source
 from stationcast.operators.scaling import minmax_fit
-from stationcast.operators.segments import pack, window_count, year_segments
+from stationcast.operators.segments import pack, split_segments, window_count
 from stationcast.operators.splits import STATION_SPLIT, calendar_split, count_splits, deal_batches
 from stationcast.operators.windows import input_moments, per_window, scaled_inputs, sliding_windows
 from stationcast.settings import CHANNELS, RECIPE, SPLITS, STATION, WINDOW
@@ -81,7 +81,7 @@ def noise_radiation_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def persistence_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline that repeats the last temperature, on exactly the rows a model is scored on."""
-    segments = year_segments(read_table(spark, data_dir, "station_hours"), SPLITS.test)
+    segments = split_segments(read_table(spark, data_dir, "station_hours"), SPLITS.test)
     issued = {"issued": F.slice("steps.ts", WINDOW, window_count())}
     return per_window(segments, STATION, issued).select(
         *STATION,
@@ -95,4 +95,4 @@ def persistence_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _held_out_with_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     hours = read_table(spark, data_dir, "station_hours")
-    return year_segments(hours, SPLITS.test).join(minmax_fit(hours), list(STATION))
+    return split_segments(hours, SPLITS.test).join(minmax_fit(hours), "station_id")

@@ -29,9 +29,8 @@ def read_logger_files(spark: SparkSession, root: str) -> DataFrame:
     """Every data file below the root, empty ones too, as `station_id`, `path` and `content`."""
     with batched_listing(spark):
         found = spark.read.format("binaryFile").options(**_LOOKUP).load(root)
-    return gather_small_files(_station_files(found, root)).unionByName(
-        empty_logger_files(spark, root)
-    )
+    files = gather_small_files(_station_files(found, root))
+    return files.unionByName(empty_logger_files(spark, root))
 
 
 def watch_logger_files(spark: SparkSession, root: str) -> DataFrame:
@@ -53,9 +52,8 @@ def empty_logger_files(spark: SparkSession, root: str) -> DataFrame:
         file_system, base = _open(uri)
         for station in (name for batch in batches for name in batch["path"].to_pylist()):
             found = file_system.get_file_info(fs.FileSelector(f"{base}/{station}", recursive=True))
-            yield _path_batch(
-                [uri + f.path[len(base) :] for f in found if f.is_file and not f.size]
-            )
+            paths = [entry.path for entry in found if entry.is_file and entry.size == 0]
+            yield _path_batch([uri + path.removeprefix(base) for path in paths])
 
     stations = spark.range(1, numPartitions=1).mapInArrow(list_stations, "path string")
     empty = spread(stations).mapInArrow(find_empty, "path string")

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from stationcast.functions.clock import year_start
 from stationcast.sources.folders import batched_listing, child, concurrently, make_folder
+from stationcast.sources.logger_folders import ANY_FILE_AGE
 from stationcast.sources.tables import REQUIRED_COLUMNS, declared_schema, read_table
 
 DELIVERIES = 3
@@ -22,7 +23,7 @@ _ARRIVAL = {"readings": "received_at", "station_hours": "ts", "forecasts": "logg
 def read_table_stream(spark: SparkSession, inbox: str, name: str) -> DataFrame:
     """The Parquet files that appear in `<inbox>/<name>`, read with the table's declared schema."""
     make_folder(spark, child(inbox, name))
-    reader = spark.readStream.schema(declared_schema(name)).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(declared_schema(name)).option("maxFileAge", ANY_FILE_AGE)
     return reader.parquet(child(inbox, name))
 
 

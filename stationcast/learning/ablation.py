@@ -1,7 +1,5 @@
 """Finding out what a trained network relies on, by scoring it again with inputs taken away."""
 
-from collections.abc import Sequence
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +9,7 @@ from stationcast.learning.forecasting import predict, with_model
 from stationcast.learning.models import SharedModel
 from stationcast.learning.network import Network
 from stationcast.operators.partitioning import spread
-from stationcast.operators.scaling import channel_range, scale
+from stationcast.operators.scaling import scale_sql, unscale_distance
 from stationcast.operators.segments import shorten, window_count
 from stationcast.operators.windows import input_moments, scaled_inputs
 from stationcast.settings import CHANNELS, NOISE_SEED, RECIPE, STATION, WINDOW, Recipe
@@ -65,70 +63,56 @@ def predict_with_noise(
     return predict(sourced, shared, recipe=recipe, ablated=ablated)
 
 
-def input_means(segments: DataFrame) -> list[float]:
+def input_means(segments: DataFrame) -> np.ndarray:
     """The unscaled mean of each network input over all windows; empty if there are none."""
-    count = window_count()
-
-    def sums(channel: str) -> Column:
-        # Each later input sees the same values, less one at the start and plus one at the end.
-        values = F.col("steps")[channel]
-        return F.transform(
-            F.sequence(F.lit(0), F.lit(WINDOW - 1)),
-            lambda shift: F.when(shift == 0, _total(F.slice(values, 1, count))).otherwise(
-                F.col("steps")[count + shift - 1][channel] - F.col("steps")[shift - 1][channel]
-            ),
-        )
-
-    cells = F.arrays_zip(*[sums(channel).alias(channel) for channel in CHANNELS])
-    changes = (
-        segments.select(count.alias("windows"), F.posexplode(cells).alias("shift", "sums"))
-        .groupBy("shift")
-        .agg(*[F.sum(f"sums.{channel}") / F.sum("windows") for channel in CHANNELS])
-        .collect()
+    # The input at a place sees all steps but those before that place and a few at the end. Sums
+    # therefore follow from the first place's, as one step leaves and another enters.
+    count = f"size(steps) - {WINDOW}"
+    changes = [
+        f"""IF(place = 0, aggregate(slice(steps.{channel}, 1, {count}), 0D, (a, b) -> a + b),
+            steps[{count} + place - 1].{channel} - steps[place - 1].{channel}) AS {channel}"""
+        for channel in CHANNELS
+    ]
+    places = f"transform(sequence(0, {WINDOW - 1}), place -> struct(place, {', '.join(changes)}))"
+    mean_changes = (
+        segments.selectExpr(f"{count} AS windows", f"inline({places})")
+        .groupBy("place")
+        .agg(*[F.sum(channel) / F.sum("windows") for channel in CHANNELS])
     )
-    return np.array(sorted(changes))[:, 1:].cumsum(axis=0).ravel().tolist() if changes else []
+    return np.cumsum([row[1:] for row in sorted(mean_changes.collect())], axis=0).ravel()
 
 
-def ablate_each_input(segments: DataFrame, model: SharedModel, means: Sequence[float]) -> DataFrame:
+def ablate_each_input(segments: DataFrame, model: SharedModel, means: np.ndarray) -> DataFrame:
     """The pooled mean absolute error with each input in turn fixed at its mean."""
-    channels = len(CHANNELS)
 
-    def sum_errors(values: np.ndarray, substitutes: np.ndarray) -> np.ndarray:
+    def sum_errors(values: np.ndarray, substitutes: np.ndarray) -> list[tuple]:
         network = model.network()
-        original, labels = labelled_windows(values, channels, len(substitutes))
-        inputs = np.array(original, order="F")
-        sums = [np.abs(network.output(inputs) - labels).sum()]
+        measured, labels = labelled_windows(values, len(CHANNELS), len(substitutes))
+        inputs, sums = np.array(measured, order="F"), []
+        original = np.abs(network.output(inputs) - labels).sum()
         for place, substitute in enumerate(substitutes):
             inputs[:, place] = substitute
-            sums.append(np.abs(network.output(inputs) - labels).sum())
-            inputs[:, place] = original[:, place]
-        return np.array(sums)
-
-    def in_degrees(error_sum: str) -> Column:
-        return F.sum(F.col(error_sum) * channel_range("air_temp")) / F.sum("windows")
-
-    unscaled = F.lit(np.array(means, dtype=float))
-    substitutes = F.transform(
-        unscaled, lambda mean, place: F.array(*[scale(mean, c) for c in CHANNELS])[place % channels]
-    )
-    place = F.col("place")
+            sums.append((place, original, np.abs(network.output(inputs) - labels).sum()))
+            inputs[:, place] = measured[:, place]
+        return sums
+
+    def mae(error_sum: str) -> Column:
+        return F.sum(unscale_distance(F.col(error_sum), "air_temp")) / F.sum("windows")
+
+    by_channel = ", ".join(scale_sql("mean", channel) for channel in CHANNELS)
+    substitutes = F.expr(f"transform(means, (mean, i) -> array({by_channel})[i % {len(CHANNELS)}])")
+    returns = "array<struct<place: int, original: double, ablated: double>>"
+    sums = array_udf(sum_errors, returns, scaled_inputs(), substitutes)
+    place, unscaled = F.col("place"), F.lit(means)
     return (
         model.with_bounds(spread(shorten(segments)))
-        .withColumn("sums", array_udf(sum_errors, "array<double>", scaled_inputs(), substitutes))
-        .select(
-            "temp_lo",
-            "temp_hi",
-            window_count().alias("windows"),
-            F.col("sums")[0].alias("original"),
-            F.posexplode(F.slice("sums", 2, len(means))).alias("place", "ablated"),
-        )
+        .withColumns({"means": unscaled, "windows": window_count()})
+        .select("*", F.inline(sums))
         .groupBy("place")
-        .agg(
-            in_degrees("original").alias("original_mae"), in_degrees("ablated").alias("ablated_mae")
-        )
+        .agg(mae("original").alias("original_mae"), mae("ablated").alias("ablated_mae"))
         .select(
-            F.lit(list(CHANNELS))[place % channels].alias("channel"),
-            (WINDOW - F.floor(place / channels)).cast("int").alias("lag"),
+            F.lit(list(CHANNELS))[place % len(CHANNELS)].alias("channel"),
+            (WINDOW - F.floor(place / len(CHANNELS))).cast("int").alias("lag"),
             unscaled[place].alias("input_mean"),
             "original_mae",
             "ablated_mae",
@@ -140,7 +124,3 @@ def ablate_each_input(segments: DataFrame, model: SharedModel, means: Sequence[f
 def _draw(source: dict, count: int, window: int) -> np.ndarray:
     random = np.random.default_rng(source["seed"])
     return random.normal(source["mean"], source["std"], (count, window)).clip(0, 1)
-
-
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

@@ -73,7 +73,7 @@ def predict(
         with_model(segments, shared), [*keep, *scaler], outputs | further_outputs, recipe.window
     )
     converted = {name: unscale(F.col(name), "air_temp") for name in further_outputs} | {
-        "scaled_actual": scale(F.col("actual"), "air_temp"),
+        "scaled_actual": scale("actual", "air_temp"),
         "prediction": unscale(F.col("scaled_prediction"), "air_temp"),
     }
     return windows.withColumns(converted).withColumn("abs_error", absolute_error()).drop(*scaler)

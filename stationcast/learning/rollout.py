@@ -10,7 +10,7 @@ from stationcast.functions.clock import hours_between, in_years, year_start
 from stationcast.learning.arrays import array_udf, labelled_windows
 from stationcast.learning.models import SharedModel
 from stationcast.operators.partitioning import spread
-from stationcast.operators.scaling import channel_range
+from stationcast.operators.scaling import unscale_distance
 from stationcast.operators.segments import pack
 from stationcast.operators.windows import scaled_inputs
 from stationcast.settings import CHANNELS, STATION, WINDOW
@@ -30,7 +30,7 @@ def score_rollouts(
     """
     channels, width = len(CHANNELS), model.sizes[0]
 
-    def roll_forward(values: np.ndarray, clock: np.ndarray, inside: np.ndarray) -> list[dict]:
+    def roll_forward(values: np.ndarray, clock: np.ndarray, inside: np.ndarray) -> list[tuple]:
         network, steps = model.network(), values.reshape(-1, channels)
         inputs = labelled_windows(steps[inside].ravel(), channels, width)[0]
         issued, last_measured = clock[inside][WINDOW - 1 : -1], inputs[:, -channels]
@@ -59,11 +59,12 @@ def score_rollouts(
     segments = pack(marked, STATION, [*CHANNELS, "hour", "inside"])
     with_windows = segments.where(F.size(F.array_remove("steps.inside", False)) > WINDOW)
     scores = array_udf(roll_forward, _SCORES, scaled_inputs(), "steps.hour", "steps.inside")
-    errors = ("mae", "rmse", "persistence_mae")
+    in_degrees = [
+        unscale_distance(F.col(name), "air_temp").alias(name)
+        for name in ("mae", "rmse", "persistence_mae")
+    ]
     return (
         model.with_bounds(spread(with_windows))
-        .select(*STATION, channel_range("air_temp").alias("degrees"), F.inline(scores))
-        .select(
-            *STATION, "lead", "pairs", *[(F.col(e) * F.col("degrees")).alias(e) for e in errors]
-        )
+        .select("*", F.inline(scores))
+        .select(*STATION, "lead", "pairs", *in_degrees)
     )

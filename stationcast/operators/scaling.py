@@ -23,22 +23,32 @@ def bound_names(channel: str) -> tuple[str, str]:
 BOUNDS = tuple(name for channel in CHANNELS for name in bound_names(channel))
 
 
-def channel_range(channel: str) -> Column:
+def range_sql(channel: str) -> str:
     """The distance between the channel's bounds in the same row, or 1 if they are equal."""
     lo, hi = bound_names(channel)
-    return F.expr(f"IF(`{hi}` = `{lo}`, 1.0D, `{hi}` - `{lo}`)")
+    return f"IF({hi} = {lo}, 1D, {hi} - {lo})"
 
 
-def scale(value: Column, channel: str) -> Column:
-    """Scale a value by the channel's bounds in the same row. Nothing is clipped."""
+def scale_sql(value: str, channel: str) -> str:
+    """A value scaled by the channel's bounds in the same row. Nothing is clipped."""
     lo, _ = bound_names(channel)
-    return (value - F.col(lo)) / channel_range(channel)
+    return f"(({value}) - {lo}) / {range_sql(channel)}"
+
+
+def scale(column: str, channel: str) -> Column:
+    """A column scaled by the channel's bounds in the same row."""
+    return F.expr(scale_sql(column, channel))
 
 
 def unscale(value: Column, channel: str) -> Column:
     """Convert a scaled value back to the channel's unit, by the bounds in the same row."""
     lo, _ = bound_names(channel)
-    return value * channel_range(channel) + F.col(lo)
+    return unscale_distance(value, channel) + F.col(lo)
+
+
+def unscale_distance(distance: Column, channel: str) -> Column:
+    """Convert a difference of scaled values, such as an error, back to the channel's unit."""
+    return distance * F.expr(range_sql(channel))
 
 
 def minmax_fit(
@@ -67,7 +77,7 @@ def minmax_transform(
     channels: Sequence[str] = CHANNELS,
 ) -> DataFrame:
     """Replace the channels by their scaled values. Rows without a scaler are dropped."""
-    scaled = {channel: scale(F.col(channel), channel) for channel in channels}
+    scaled = {channel: scale(channel, channel) for channel in channels}
     return rows.join(scalers, list(keys)).withColumns(scaled).select(*rows.columns)
 
 

@@ -107,4 +107,5 @@ def window_count(window: int | Column = WINDOW) -> Column:
 
 def interleaved(channels: Sequence[str] = CHANNELS) -> Column:
     """A segment's values as one flat array: oldest step first, channels in order within a step."""
-    return F.flatten(F.transform("steps", lambda step: F.array(*[step[c] for c in channels])))
+    values = ", ".join(f"step.{channel}" for channel in channels)
+    return F.expr(f"flatten(transform(steps, step -> array({values})))")

@@ -11,16 +11,15 @@ from pyspark.sql import functions as F
 
 from stationcast.functions.clock import hours_between, plus_hours, year_start
 from stationcast.functions.values import named
-from stationcast.operators.scaling import scale
+from stationcast.operators.scaling import range_sql, scale_sql
 from stationcast.operators.segments import SHORT_SEGMENT, pack, shorten, window_count
 from stationcast.settings import CHANNELS, STATION, WINDOW
 
 
 def scaled_inputs(channels: Sequence[str] = CHANNELS) -> Column:
     """A segment's interleaved values, scaled by the bounds in its row."""
-    return F.flatten(
-        F.transform("steps", lambda step: F.array(*[scale(step[c], c) for c in channels]))
-    )
+    values = ", ".join(scale_sql(f"step.{channel}", channel) for channel in channels)
+    return F.expr(f"flatten(transform(steps, step -> array({values})))")
 
 
 def sliding_windows(
@@ -85,30 +84,21 @@ def per_window(
 def input_moments(channel: str, window: int = WINDOW) -> Column:
     """`mean` and population `std` of a scaled channel over all input cells of a segment's windows.
 
-    No window is built: each step is weighted by the number of windows that hold it. The running
-    update (West, 1979) gives a constant channel a deviation of exactly 0.
+    No window is built: each step is weighted by the share of the cells that it fills. Values are
+    taken as offsets from the first, which gives a constant channel a deviation of exactly 0.
     """
-    count = window_count(window)
-
-    def weigh(step: Column, index: Column) -> Column:
-        holders = F.least(index + 1, F.size("steps") - index - 1, count, F.lit(window))
-        return F.struct(scale(step[channel], channel).alias("value"), holders.alias("weight"))
-
-    def absorb(total: Column, cell: Column) -> Column:
-        weight = total["weight"] + cell["weight"]
-        distance = cell["value"] - total["mean"]
-        shift = distance * (cell["weight"] / weight)
-        squares = total["squares"] + total["weight"] * distance * shift
-        return F.struct(
-            *named({"weight": weight, "mean": total["mean"] + shift, "squares": squares})
-        )
-
-    def finish(total: Column) -> Column:
-        deviation = F.sqrt(total["squares"] / total["weight"])
-        return F.struct(total["mean"].alias("mean"), deviation.alias("std"))
-
-    nothing = F.struct(*[F.lit(0.0).alias(name) for name in ("weight", "mean", "squares")])
-    return F.aggregate(F.transform("steps", weigh), nothing, absorb, finish)
+    count, first = f"(size(steps) - {window})", f"steps[0].{channel}"
+    return F.expr(f"""aggregate(
+        transform(steps, (step, i) -> struct(
+            least(i + 1, size(steps) - i - 1, {count}, {window}) / ({count} * {window}) AS share,
+            step.{channel} - {first} AS distance)),
+        struct(0D AS mean, 0D AS square),
+        (total, cell) -> struct(
+            total.mean + cell.share * cell.distance AS mean,
+            total.square + cell.share * cell.distance * cell.distance AS square),
+        total -> struct(
+            {scale_sql(f"{first} + total.mean", channel)} AS mean,
+            sqrt(total.square - total.mean * total.mean) / {range_sql(channel)} AS std))""")
 
 
 def lagged_pairs(

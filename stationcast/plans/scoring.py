@@ -114,8 +114,8 @@ def inputs_outside_model_range(spark: SparkSession, data_dir: str) -> DataFrame:
             "hours": F.count("*"),
             "below": F.count_if(value < F.col(lo)),
             "above": F.count_if(value > F.col(hi)),
-            "min_scaled": F.min(scale(value, channel)),
-            "max_scaled": F.max(scale(value, channel)),
+            "min_scaled": F.min(scale(channel, channel)),
+            "max_scaled": F.max(scale(channel, channel)),
         }
 
     # Bounds go to each month of a station first, so that no join key has more than a month of rows.

@@ -12,6 +12,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from stationcast.operators.partitioning import task_count
+
 # Spark writes this file last, once all tasks of a write have been committed.
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -110,7 +112,8 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the actions in a block. Lineage stays, so lost executors cost only time."""
-    rows.persist()
+    with fitted_defaults(rows.sparkSession):
+        rows.persist()
     try:
         yield rows
     finally:
@@ -118,24 +121,29 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def batched_listing(spark: SparkSession) -> Iterator[None]:
-    """Let readers opened in a block list folders in one task per core, not one task per folder.
+def fitted_defaults(spark: SparkSession) -> Iterator[None]:
+    """Within a block, fit two of Spark's defaults to the cluster. A session's own settings stay.
 
-    A session that has its own setting for this keeps it.
+    Folders are listed in one task per core rather than one per folder. Caches and stream state,
+    which adaptive execution cannot resize, get a number of partitions that suits the cores.
     """
-    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    fitted = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.shuffle.partitions": task_count(spark),
+    }
+    unset = [key for key in fitted if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, fitted[key])
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def _read_like(rows: DataFrame, path: str) -> DataFrame:
-    with batched_listing(rows.sparkSession):
+    with fitted_defaults(rows.sparkSession):
         return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

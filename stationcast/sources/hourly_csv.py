@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stationcast.operators.ordering import with_position
 from stationcast.operators.partitioning import gather_small_files, task_count
 from stationcast.settings import CHANNELS, LOGGER_NAMES, LONE_STATION, STATION
-from stationcast.sources.folders import batched_listing, replacing_writer
+from stationcast.sources.folders import fitted_defaults, replacing_writer
 
 _FORMAT = {"header": True, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 _SCHEMA = "{ts} timestamp_ntz, {air_temp} double, {radiation} double"
@@ -38,7 +38,7 @@ def read_series_csv(spark: SparkSession, path: str, line_numbers: bool = False)
     With `line_numbers`, `line_no` tells where each row stands in its file; the header is line 1.
     """
     reader = spark.read.schema(_SCHEMA.format(**LOGGER_NAMES))
-    with batched_listing(spark):
+    with fitted_defaults(spark):
         lines = reader.options(**_FORMAT, mode="FAILFAST", enforceSchema=False).csv(path)
     station = F.col("station_id") if "station_id" in lines.columns else F.lit(LONE_STATION)
     lines = lines.withColumn("station_id", station.cast("bigint"))

@@ -1,7 +1,7 @@
 """Raw logger files in one folder per station: `<root>/<station_id>/data/<month>/<day>/<name>`.
 
 The root may also be the folder of a lone station, with `data` directly in it. Each file is read as
-one row, so it must be smaller than Spark's row limit of 2 GB.
+one row, so it and its parsed lines must fit in a task's memory.
 """
 
 import posixpath
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stationcast.operators.logger_parsing import DATA_FILE_GLOB, data_files
 from stationcast.operators.partitioning import gather_small_files, spread
 from stationcast.settings import LONE_STATION
-from stationcast.sources.folders import batched_listing, make_folder, qualified
+from stationcast.sources.folders import fitted_defaults, make_folder, qualified
 
 _LOOKUP = {"recursiveFileLookup": True, "pathGlobFilter": posixpath.basename(DATA_FILE_GLOB)}
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -27,7 +27,7 @@ ANY_FILE_AGE = "36500d"
 
 def read_logger_files(spark: SparkSession, root: str) -> DataFrame:
     """Every data file below the root, empty ones too, as `station_id`, `path` and `content`."""
-    with batched_listing(spark):
+    with fitted_defaults(spark):
         found = spark.read.format("binaryFile").options(**_LOOKUP).load(root)
     files = gather_small_files(_station_files(found, root))
     return files.unionByName(empty_logger_files(spark, root))

@@ -76,7 +76,7 @@ def learn_online(
 
     scaled = shared.with_bounds(hours).select(
         *STATION, "ts", F.col("air_temp").alias("actual"), *[
-            scale(F.col(c), c).alias(c) for c in CHANNELS
+            scale(c, c).alias(c) for c in CHANNELS
         ]
     )
     outputs = scaled.groupBy(*STATION).applyInPandasWithState(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stationcast.functions.clock import year_start
-from stationcast.sources.folders import batched_listing, child, concurrently, make_folder
+from stationcast.sources.folders import child, concurrently, fitted_defaults, make_folder
 from stationcast.sources.logger_folders import ANY_FILE_AGE
 from stationcast.sources.tables import REQUIRED_COLUMNS, declared_schema, read_table
 
@@ -37,7 +37,7 @@ def each_batch(
 
 def drain(writer: DataStreamWriter) -> None:
     """Start a stream from its checkpoint, process what has arrived and stop it."""
-    with batched_listing(SparkSession.active()):
+    with fitted_defaults(SparkSession.active()):
         writer.trigger(availableNow=True).start().awaitTermination()
 
 

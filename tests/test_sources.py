@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stationcast.jobs.publishing import publish_forecasts
 from stationcast.learning.models import read_serving_model
-from stationcast.sources.folders import scratch_folder, store_by_month
+from stationcast.sources.folders import fitted_defaults, scratch_folder, store_by_month
 from stationcast.sources.hourly_csv import read_series_csv, write_series_csv
 from stationcast.sources.keyed_table import KeyedTable
 from stationcast.sources.tables import declared_schema, read_table
@@ -114,6 +114,14 @@ def test_publishing_twice_changes_nothing_and_lists_short_series(spark, awkward_
     assert pd.read_parquet(tmp_path / "short_series").to_numpy().tolist() == [[-9, 1]]
 
 
+def test_fitted_defaults_respect_the_session_and_leave_no_trace(spark):
+    listing = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    with configured(spark, {"spark.sql.shuffle.partitions": "3"}), fitted_defaults(spark):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+        assert int(spark.conf.get(listing)) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get(listing, None) is None
+
+
 def test_scratch_folders_are_fresh_and_shared_and_never_local_on_a_cluster():
     cluster = Mock()
     cluster.sparkContext.master = "yarn"

@@ -144,7 +144,8 @@ def fitted_defaults(spark: SparkSession) -> Iterator[None]:
 
 def _read_like(rows: DataFrame, path: str) -> DataFrame:
     with fitted_defaults(rows.sparkSession):
-        return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*["`" + name.replace("`", "``") + "`" for name in rows.columns])
 
 
 def _names(spark: SparkSession, folder: str) -> Iterator[str]:

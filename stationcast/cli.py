@@ -3,7 +3,8 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import fields
+from datetime import datetime
 from inspect import getdoc
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,39 +20,90 @@ from stationcast.jobs import (
     study,
     training,
 )
+from stationcast.jobs.restarts import pinned_recipe
 from stationcast.learning.models import SharedModel, load_shared_model
 from stationcast.operators.statistics import measure_extent
 from stationcast.plans.catalog import all_queries
-from stationcast.settings import NOISE_SEED, RECIPE, SERVING_MODEL, SPLITS, Recipe, Splits
+from stationcast.settings import (
+    RECIPE,
+    SERVING_MODEL,
+    LoggerFormat,
+    Recipe,
+    Reporting,
+    Splits,
+    TimeRange,
+)
+from stationcast.sources.folders import child, exists
+from stationcast.sources.hourly_csv import read_series_csv
 from stationcast.sources.tables import read_table
-from stationcast.streaming import forecasts, ingest, online_learning
-from stationcast.streaming.replay import drain, read_table_stream
+from stationcast.streaming import forecasts, ingest, live_service, online_learning
+from stationcast.streaming.replay import BATCH_BYTES, drain, read_table_stream
+
+
+def _period(text: str) -> int | TimeRange:
+    if ".." not in text:
+        return int(text)
+    ends = zip(TimeRange._fields, text.split("..", 1))
+    return TimeRange(**{name: datetime.fromisoformat(time) for name, time in ends if time})
+
 
-# The command-line arguments by name; each command picks its own from these.
+_STREAMS = ("logger-files", "feed", "scalers", "forecasts", "live", "scorecard", "learning")
+_PERIODS = {"type": _period, "nargs": "+", "help": "years, or ranges: 2025-05-01..2025-06-01"}
+_NAMES = {"nargs": "+", "help": "accepted column names, the preferred one first"}
+
+# The command-line arguments by name; each command picks its own from these. An option that is
+# named after a field of the settings takes that field's default.
 _ARGUMENTS = {
     "input_dir": {"help": "folder with one sub-folder of raw logger files per station"},
     "hourly_csv": {"help": "folder of hourly CSV, as written by 'preprocess'"},
-    "data_dir": {"help": "folder of input tables"},
+    "data_dir": {"help": "folder of input tables or, where only hours are needed, of hourly CSV"},
     "output_dir": {"help": "folder for the job's results"},
     "query": {"choices": all_queries(), "metavar": "query", "help": "a name from 'list'"},
-    "stream": {
-        "choices": ("logger-files", "feed", "scalers", "forecasts", "scorecard", "learning")
-    },
+    "stream": {"choices": _STREAMS},
     "inbox": {"help": "watched folder: station folders, or one sub-folder of Parquet per table"},
-    "--data-dir": {"help": "folder with the shared models, for 'forecasts' and 'learning'"},
-    "--every": {"help": "keep running at this interval, such as '5 minutes'"},
+    "--data-dir": {"help": "folder of tables with the shared models"},
+    "--every": {"type": float, "help": "keep running, and look for data every so many seconds"},
+    "--batch-bytes": {"type": int, "default": BATCH_BYTES, "help": "most input for one batch"},
     "--save": {"help": "write the result as Parquet to this new folder"},
     "--model": {"default": SERVING_MODEL, "help": "name of the shared model"},
-    "--train-years": {"type": int, "nargs": "+", "default": SPLITS.train},
-    "--test-years": {"type": int, "nargs": "+", "default": SPLITS.test},
-    "--seed": {"type": int, "default": RECIPE.seed},
-    "--epochs": {"type": int, "default": RECIPE.epochs},
-    "--noise-seed": {"type": int, "default": NOISE_SEED},
+    "--shared-models": {"help": "table of shared models, such as the 'model' that 'tune' writes"},
+    "--models": {"help": "use the stations' own models from this output folder of 'train'"},
     "--updates": {"type": int, "default": 50, "help": "total number of updates to reach"},
+    "--pattern": {"help": "data files within a station's folder; ** spans folders"},
+    "--time-names": _NAMES,
+    "--temperature-names": _NAMES,
+    "--radiation-names": _NAMES,
+    "--names-line": {"type": int, "help": "the line, from 1, that names the columns"},
+    "--header-lines": {"type": int, "help": "lines before the data"},
+    "--missing-tokens": {"nargs": "+", "help": "spellings of a missing value"},
+    "--train-years": _PERIODS | {"dest": "train"},
+    "--test-years": _PERIODS | {"dest": "test"},
+    "--window": {"type": int, "help": "rows of history that a forecast is made from"},
+    "--hidden": {"type": int, "nargs": "+", "help": "units of each hidden layer"},
+    "--learning-rate": {"type": float},
+    "--batch-size": {"type": int},
+    "--epochs": {"type": int},
+    "--seed": {"type": int},
+    "--fit-on": {"choices": ("all", "train"), "help": "rows that the scaler is fitted on"},
+    "--contiguous": {"action": "store_true", "help": "use only windows of consecutive hours"},
+    "--threshold": {"type": float, "help": "errors under this many degrees count as good"},
+    "--day-hours": {"type": int, "nargs": 2, "help": "first and last clock hour of daytime"},
+    "--preview-rows": {"type": int},
+    "--ranked-days": {"type": int, "help": "number of best and of worst days to list"},
+    "--noise-seed": {"type": int},
 }
+
+
+def _options(settings: type) -> list[str]:
+    names = [f"--{field.name.replace('_', '-')}" for field in fields(settings)]
+    return [name for name in names if name in _ARGUMENTS]
+
+
 _TABLES = ("data_dir", "output_dir")
+_FOLDERS = ("input_dir", "output_dir", *_options(LoggerFormat))
+_SHARED = ("--model", "--shared-models")
 _YEARS = ("--train-years", "--test-years")
-_TRAINING = (*_YEARS, "--seed", "--epochs")
+_TRAINING = (*_YEARS, *_options(Recipe))
 
 
 class Run(argparse.Namespace):
@@ -61,29 +113,57 @@ class Run(argparse.Namespace):
     def spark(self) -> SparkSession:
         return SparkSession.builder.appName("stationcast").getOrCreate()
 
+    @property
+    def logger(self) -> LoggerFormat:
+        return self._settings(LoggerFormat)
+
     @property
     def splits(self) -> Splits:
-        return Splits(tuple(self.train_years), tuple(self.test_years))
+        return self._settings(Splits)
 
     @property
     def recipe(self) -> Recipe:
-        return replace(RECIPE, seed=self.seed, epochs=self.epochs)
+        return self._settings(Recipe)
+
+    @property
+    def reporting(self) -> Reporting:
+        return self._settings(Reporting)
 
     @property
     def hours(self) -> DataFrame:
-        return self.table("station_hours")
+        if exists(self.spark, child(self.data_dir, "station_hours.parquet")):
+            return self.table("station_hours")
+        return read_series_csv(self.spark, self.data_dir)
 
     @property
     def shared(self) -> SharedModel:
+        if self.shared_models:
+            return load_shared_model(self.spark.read.parquet(self.shared_models), self.model)
         return load_shared_model(self.table("shared_models"), self.model)
 
+    @property
+    def own_models(self) -> tuple[DataFrame, Recipe]:
+        if not self.models:
+            return self.table("station_models"), RECIPE
+        recipe = pinned_recipe(self.spark, self.models)
+        return training.load_fleet_models(self.spark, self.models, recipe), recipe
+
+    @property
+    def fallback(self) -> SharedModel | None:
+        return self.shared if self.shared_models or not self.models else None
+
     def table(self, name: str) -> DataFrame:
         if not self.data_dir:
             raise SystemExit(f"--data-dir is needed to read {name}")
         return read_table(self.spark, self.data_dir, name)
 
     def arriving(self, name: str) -> DataFrame:
-        return read_table_stream(self.spark, self.inbox, name)
+        return read_table_stream(self.spark, self.inbox, name, self.batch_bytes)
+
+    def _settings(self, kind: type):
+        given = {field.name: getattr(self, field.name, None) for field in fields(kind)}
+        frozen = {name: tuple(v) if isinstance(v, list) else v for name, v in given.items()}
+        return kind(**{name: value for name, value in frozen.items() if value is not None})
 
 
 Command = Callable[[Run], DataFrame | None]
@@ -100,37 +180,44 @@ def command(name: str, *arguments: str) -> Callable[[Command], Command]:
     return register
 
 
-@command("preprocess", "input_dir", "output_dir")
+@command("preprocess", *_FOLDERS)
 def _preprocess(run: Run) -> DataFrame:
     """Turn raw logger folders into one clean hourly CSV per station."""
-    hours = preprocessing.preprocess_logger_folders(run.spark, run.input_dir, run.output_dir)
-    return measure_extent(hours)
+    folders = (run.input_dir, run.output_dir)
+    return measure_extent(preprocessing.preprocess_logger_folders(run.spark, *folders, run.logger))
 
 
-@command("study", "hourly_csv", "output_dir", *_TRAINING, "--noise-seed")
+@command("study", "hourly_csv", "output_dir", *_TRAINING, *_options(Reporting))
 def _study(run: Run) -> DataFrame:
     """Train per station from hourly CSV and write every report."""
-    settings = (run.splits, run.recipe, run.noise_seed)
+    settings = (run.splits, run.recipe, run.reporting)
     return study.run_study(run.spark, run.hourly_csv, run.output_dir, *settings)
 
 
-@command("end-to-end", "input_dir", "output_dir", *_TRAINING)
+@command("site-study", *_FOLDERS, *_TRAINING, *_options(Reporting))
+def _site_study(run: Run) -> DataFrame:
+    """Go from raw logger folders of any layout to trained networks and every report."""
+    settings = (run.logger, run.splits, run.recipe, run.reporting)
+    return study.study_logger_folders(run.spark, run.input_dir, run.output_dir, *settings)
+
+
+@command("end-to-end", *_FOLDERS, *_TRAINING)
 def _end_to_end(run: Run) -> DataFrame:
     """Go from raw logger folders to test-year forecasts; can be restarted."""
-    folders = (run.input_dir, run.output_dir)
-    return study.forecast_from_logger_folders(run.spark, *folders, run.splits, run.recipe)
+    settings = (run.logger, run.splits, run.recipe)
+    return study.forecast_from_logger_folders(run.spark, run.input_dir, run.output_dir, *settings)
 
 
-@command("land", "input_dir", "output_dir")
+@command("land", *_FOLDERS)
 def _land(run: Run) -> DataFrame:
     """Parse raw logger folders into a typed Parquet table."""
-    return preprocessing.land_logger_folders(run.spark, run.input_dir, run.output_dir)
+    return preprocessing.land_logger_folders(run.spark, run.input_dir, run.output_dir, run.logger)
 
 
-@command("load-new-files", *_TABLES)
+@command("load-new-files", *_TABLES, *_options(LoggerFormat))
 def _load_new_files(run: Run) -> DataFrame:
     """Merge newly archived logger files into the hourly table."""
-    return incremental.load_new_files(run.table("logger_files"), run.output_dir)
+    return incremental.load_new_files(run.table("logger_files"), run.output_dir, run.logger)
 
 
 @command("preprocess-feed", *_TABLES)
@@ -139,10 +226,11 @@ def _preprocess_feed(run: Run) -> DataFrame:
     return preprocessing.preprocess_feed(run.table("readings"), run.output_dir)
 
 
-@command("windows", "hourly_csv", "output_dir", *_YEARS)
+@command("windows", "hourly_csv", "output_dir", *_YEARS, "--window")
 def _windows(run: Run) -> DataFrame:
     """Store scaled supervised windows and their scalers."""
-    return datasets.store_training_windows(run.spark, run.hourly_csv, run.output_dir, run.splits)
+    settings = (run.splits, run.recipe.window)
+    return datasets.store_training_windows(run.spark, run.hourly_csv, run.output_dir, *settings)
 
 
 @command("train", *_TABLES, *_TRAINING)
@@ -157,52 +245,69 @@ def _train_shared(run: Run) -> DataFrame:
     return training.train_shared(run.hours, run.output_dir, run.model, run.splits, run.recipe)
 
 
-@command("descend", *_TABLES, *_YEARS, "--model", "--updates")
+@command("descend", *_TABLES, *_YEARS, *_SHARED, "--updates")
 def _descend(run: Run) -> DataFrame:
     """Improve a shared model by exact-gradient updates; can be restarted."""
     settings = (run.updates, run.shared, run.splits)
     return training.train_on_exact_gradient(run.hours, run.output_dir, *settings)
 
 
-@command("finetune", *_TABLES, *_YEARS, "--model")
+@command("finetune", *_TABLES, *_YEARS, *_SHARED)
 def _finetune(run: Run) -> DataFrame:
     """Adapt a shared model to every station."""
     return training.finetune_fleet(run.hours, run.shared, run.output_dir, run.splits)
 
 
-@command("tune", *_TABLES, "--seed", "--epochs")
+@command("tune", *_TABLES, "--hidden", "--batch-size", "--epochs", "--seed")
 def _tune(run: Run) -> DataFrame:
     """Choose window size and learning rate on a validation year."""
     return experiments.tune(run.hours, run.output_dir, base=run.recipe)
 
 
-@command("evaluate", *_TABLES, *_YEARS, "--model")
+@command("evaluate", *_TABLES, *_YEARS, *_SHARED, "--models", *_options(Reporting))
 def _evaluate(run: Run) -> DataFrame:
-    """Write every report for a shared model."""
-    models = run.table("shared_models")
-    return evaluation.evaluate_model(run.hours, models, run.model, run.output_dir, run.splits)
+    """Write every report for a shared model, or for the models that 'train' has saved."""
+    if run.models:
+        models, recipe = run.own_models
+        settings = (run.splits, recipe, run.reporting)
+        return evaluation.evaluate_fleet(run.hours, models, run.output_dir, *settings)["scorecards"]
+    settings = (run.splits, run.reporting)
+    return evaluation.evaluate_model(run.hours, run.shared, run.output_dir, *settings)["scorecards"]
 
 
-@command("publish", *_TABLES, "--model")
+@command("publish", *_TABLES, *_SHARED, "--models")
 def _publish(run: Run) -> DataFrame:
     """Forecast every station's coming hour."""
-    own = run.table("station_models")
-    return publishing.publish_forecasts(run.hours, own, run.shared, run.output_dir)
+    models, recipe = run.own_models
+    return publishing.publish_forecasts(run.hours, models, run.fallback, run.output_dir, recipe)
 
 
-@command("retrain-drifted", *_TABLES, *_YEARS, "--model")
+@command("retrain-drifted", *_TABLES, *_YEARS, *_SHARED, "--models")
 def _retrain_drifted(run: Run) -> DataFrame:
     """Retrain decayed models and promote the better ones."""
-    own = run.table("station_models")
-    return drift.retrain_drifted(run.hours, own, run.shared, run.output_dir, run.splits)
+    models, recipe = run.own_models
+    settings = (run.splits, recipe)
+    return drift.retrain_drifted(run.hours, models, run.fallback, run.output_dir, *settings)
 
 
-@command("stream", "stream", "inbox", "output_dir", "--data-dir", "--model", "--every")
+@command(
+    "stream",
+    *("stream", "inbox", "output_dir", "--data-dir", "--every", "--batch-bytes"),
+    *_SHARED,
+    *_options(LoggerFormat),
+)
 def _stream(run: Run) -> None:
     """Run a streaming job on what has arrived, or continuously."""
+
+    def look_for_files() -> None:
+        if run.stream == "logger-files":
+            ingest.announce_new_files(run.spark, run.inbox, run.output_dir, run.logger)
+
     match run.stream:
         case "logger-files":
-            writer = ingest.ingest_logger_folders(run.spark, run.inbox, run.output_dir)
+            writer = ingest.ingest_logger_folders(run.spark, run.inbox, run.output_dir, run.logger)
+        case "live":
+            writer = live_service.serve_feed(run.arriving("readings"), run.shared, run.output_dir)
         case "feed":
             writer = ingest.ingest_feed(run.arriving("readings"), run.output_dir)
         case "scalers":
@@ -216,10 +321,13 @@ def _stream(run: Run) -> None:
         case "learning":
             hours = run.arriving("station_hours")
             writer = online_learning.learn_online(hours, run.shared, run.output_dir)
-    if run.every:
-        writer.trigger(processingTime=run.every).start().awaitTermination()
-    else:
+    look_for_files()
+    if not run.every:
         drain(writer)
+        return
+    query = writer.trigger(processingTime=f"{run.every} seconds").start()
+    while not query.awaitTermination(run.every):
+        look_for_files()
 
 
 @command("query", "query", "data_dir", "--save")

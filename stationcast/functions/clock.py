@@ -9,8 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The first and the last clock hour that count as daytime.
-DAY_HOURS = (7, 19)
+from stationcast.settings import DAY_HOURS, TimeRange
 
 
 def year_start(year: int) -> Column:
@@ -18,15 +17,15 @@ def year_start(year: int) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{year:04d}-01-01 00:00:00'")
 
 
-def in_years(years: Iterable[int], ts: str = "ts", extra_hours: int = 0) -> Column:
-    """Whether a time lies in one of the years, or less than `extra_hours` after its end.
+def in_periods(periods: Iterable[int | TimeRange], ts: str = "ts", extra_hours: int = 0) -> Column:
+    """Whether a time lies in one of the years or ranges, or less than `extra_hours` after its end.
 
     The test is on ranges, which Parquet scans can push down; one on `year(ts)` would read all data.
     """
     ranges = [
-        f"{ts} >= TIMESTAMP_NTZ '{year:04d}-01-01'"
-        f" AND {ts} < TIMESTAMP_NTZ '{year + 1:04d}-01-01' + INTERVAL {extra_hours} HOURS"
-        for year in years
+        f"{ts} >= TIMESTAMP_NTZ '{start.isoformat()}'"
+        f" AND {ts} < TIMESTAMP_NTZ '{end.isoformat()}' + INTERVAL {extra_hours} HOURS"
+        for start, end in map(TimeRange.of, periods)
     ]
     return F.expr(" OR ".join(ranges))
 

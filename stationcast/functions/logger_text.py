@@ -4,14 +4,12 @@ Every file has its own header, on its second line. Spark's CSV reader binds one
 by position and would mix up channels, so fields are found here by their place in that header.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# How loggers and the tools that touch their files spell a missing value.
-MISSING_TOKENS = ("", "NAN", "nan", "NaN", "NA", "N/A", "NULL", "null", "None")
-
 # Possessive quantifiers keep matching linear, also on very long free-text fields.
 _SPACE = r"[ \t\r\f\x0B]*+"
 _FIELD = r'[^,"\n]*+(?:"[^"\n]*+"?+[^,"\n]*+)*+'
@@ -39,11 +37,13 @@ def number_fields(line: Column) -> Column:
     return _each_field(line, f"(?:{_field_of(f'({_NUMBER})', 'quote')}|{_FIELD})", 2)
 
 
-def reduce_lines(text: Column, time_place: Column, value_places: Sequence[Column]) -> Column:
+def reduce_lines(
+    text: Column, time_place: Column, value_places: Sequence[Column], missing: Sequence[str]
+) -> Column:
     """Rewrite each non-blank line of a text as `time,value,...,junk`, from fields at places from 0.
 
     The time is empty unless it is written as YYYY-MM-DD HH:MM:SS, and a value is empty unless it is
-    a decimal number. `junk` is empty unless some value is neither a number nor missing.
+    a decimal number other than the `missing` tokens. `junk` is empty unless some value is neither.
 
     One pattern per file picks, trims and checks the fields, which is several times faster than
     splitting lines and treating each field on its own.
@@ -54,8 +54,10 @@ def reduce_lines(text: Column, time_place: Column, value_places: Sequence[Column
 
     values = [f"value{number}" for number in range(len(value_places))]
     looks = [at_place(_field_of(f"(?<time>{_TIMESTAMP})", "timeQuote"))]
+    tokens = [re.escape(token).replace("%", "%%") for token in missing]
+    sentinels = [token for token in tokens if re.search(r"\d", token)]
     for value in values:
-        allowed = "|".join([f"(?<{value}>{_NUMBER})", *MISSING_TOKENS])
+        allowed = "|".join([*sentinels, f"(?<{value}>{_NUMBER})", "", *tokens])
         looks.append(at_place(f"{_field_of(allowed, f'{value}Quote')}|(?<{value}Junk>.)"))
     line = F.format_string(f"(?md)^(?!{_SPACE}$){''.join(looks)}.*+", time_place, *value_places)
     kept = ",".join(f"${{{group}}}" for group in ["time", *values])

@@ -1,13 +1,14 @@
 """Storing supervised windows, for trainers and tools that want them as a plain table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stationcast.operators.scaling import minmax_fit, minmax_transform
-from stationcast.operators.segments import interleaved, pack
-from stationcast.operators.splits import STATION_SPLIT, calendar_split
-from stationcast.operators.windows import sliding_windows
+from stationcast.operators.scaling import minmax_fit
+from stationcast.operators.segments import pack
+from stationcast.operators.splits import STATION_SPLIT, split_of
+from stationcast.operators.windows import scaled_inputs, sliding_windows
 from stationcast.settings import SPLITS, STATION, WINDOW, Splits
-from stationcast.sources.folders import child, store
+from stationcast.sources.folders import cached, child, store
 from stationcast.sources.hourly_csv import read_series_csv
 
 
@@ -19,9 +20,14 @@ def store_training_windows(
     window: int = WINDOW,
 ) -> DataFrame:
     """Scale, split and window hourly CSV. Writes `scalers` and `windows`, which it returns."""
-    hours = read_series_csv(spark, hourly_csv)
-    scalers = store(minmax_fit(hours), child(output_dir, "scalers"))
-    segments = pack(minmax_transform(calendar_split(hours, splits), scalers), STATION_SPLIT)
-    windows = sliding_windows(segments, STATION_SPLIT, {"features": interleaved()}, window)
-    table = windows.select(*STATION, "ts", "split", "features", "y")
-    return store(table, child(output_dir, "windows"), partition_by=["split"])
+    # Rows outside the splits count for the scalers. They are packed too, by year, so that the CSV
+    # is parsed only once.
+    part = F.coalesce(split_of(splits), F.year("ts").cast("string"))
+    hours = read_series_csv(spark, hourly_csv).withColumn("split", part)
+    with cached(pack(hours, STATION_SPLIT)) as segments:
+        fitted = minmax_fit(segments.select(*STATION, F.inline("steps")))
+        scalers = store(fitted, child(output_dir, "scalers"))
+        scalable = segments.where("split IN ('train', 'test')").join(scalers, "station_id")
+        windows = sliding_windows(scalable, STATION_SPLIT, {"features": scaled_inputs()}, window)
+        table = windows.select(*STATION, "ts", "split", "features", "y")
+        return store(table, child(output_dir, "windows"), partition_by=["split"])

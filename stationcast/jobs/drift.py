@@ -1,31 +1,34 @@
-"""Retraining a station's network when its forecasts get worse."""
+"""Retraining a station's network whenever its forecasts get worse."""
 
 from dataclasses import dataclass
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationcast.functions.clock import date_of, in_years
+from stationcast.functions.clock import date_of, in_periods
 from stationcast.functions.metrics import percentage
-from stationcast.jobs.training import held_out_segments
 from stationcast.learning.forecasting import predict
-from stationcast.learning.models import SharedModel, as_stored, with_serving_model
+from stationcast.learning.models import SharedModel, as_saved, with_serving_model
 from stationcast.learning.training import fit_station_networks
 from stationcast.operators.scaling import BOUNDS, minmax_fit
 from stationcast.operators.scorecards import score_days
 from stationcast.operators.segments import split_segments
 from stationcast.operators.splits import count_windows
-from stationcast.settings import RECIPE, SPLITS, STATION, Splits
+from stationcast.settings import RECIPE, SPLITS, STATION, Recipe, Splits
 from stationcast.sources.folders import child, store
 
+_MODEL = ("model_id", *BOUNDS, "network")
+
 
 @dataclass(frozen=True)
 class DriftPolicy:
     """When a model counts as decayed, and what its replacement has to show.
 
     Accuracy is pooled over the latest `recent_days` scored days. It has decayed once it is under
-    `min_accuracy` percent, or `max_drop` points under its own best so far. A retrained model is
-    then tried on the following `trial_days`, which must hold `min_trial_windows` forecasts.
+    `min_accuracy` percent, or `max_drop` points under its best in the episode. A retrained model
+    is then tried on the following `trial_days`, which must hold `min_trial_windows` forecasts.
     """
 
     recent_days: int = 7
@@ -39,7 +42,7 @@ POLICY = DriftPolicy()
 
 
 def detect_drift(daily: DataFrame, policy: DriftPolicy = POLICY) -> DataFrame:
-    """Per station of a daily scorecard: the first `drift_date`, if any, and the accuracy then.
+    """Per station of a daily scorecard: the next `drift_date`, if any, and the accuracy then.
 
     Whether a day shows drift depends on that day and earlier ones only.
     """
@@ -55,7 +58,8 @@ def detect_drift(daily: DataFrame, policy: DriftPolicy = POLICY) -> DataFrame:
         .withColumn("best_accuracy", F.max(accuracy).over(by_date))
         .groupBy(*STATION, "model_id")
         .agg(
-            F.count("*").alias("days"),
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
             F.min(drift_date).alias("drift_date"),
             F.min_by("best_accuracy", drift_date).alias("best_accuracy"),
             F.min_by(accuracy, drift_date).alias("drift_accuracy"),
@@ -66,66 +70,110 @@ def detect_drift(daily: DataFrame, policy: DriftPolicy = POLICY) -> DataFrame:
 def retrain_drifted(
     hours: DataFrame,
     station_models: DataFrame,
-    shared: SharedModel,
+    shared: SharedModel | None,
     output_dir: str,
     splits: Splits = SPLITS,
+    recipe: Recipe = RECIPE,
     policy: DriftPolicy = POLICY,
 ) -> DataFrame:
-    """Watch the serving models over the test years, and retrain each station at its first drift.
+    """Watch the serving models through the whole test period, and return one row per `episode`.
+
+    An episode runs until the model decays and a retrained one has had its trial. That network and
+    its scaler see only rows up to the drift date, and compete with the serving model on the same
+    hours after it. The next episode watches whichever model then serves. The `decision` is
+    'promoted' or 'rejected'; without enough trial forecasts 'inconclusive', or 'on_trial' where the
+    data ends; and 'steady' if the model never decayed.
 
-    The new network and its scaler see only rows up to the drift date, and compete with the serving
-    model on the same hours after it. Writes `daily_scorecards`, `drift`, `retrained_models`,
-    `decisions`, which it returns, and `promoted_models`, ready to join the station models.
+    All stations take their n-th episode together, in `episodes/<n>`. Also writes `decisions`, and
+    `promoted_models`, ready to join the station models.
     """
-    serving = with_serving_model(split_segments(hours, splits.test), station_models, shared)
-    served = predict(serving, shared, [*STATION, "model_id"])
-    daily = store(score_days(served, [*STATION, "model_id"]), child(output_dir, "daily_scorecards"))
-    drift = store(detect_drift(daily, policy), child(output_dir, "drift"))
-    drifted = drift.select(*STATION, "drift_date").dropna()
-    retrained = store(_retrain(hours, drifted, splits), child(output_dir, "retrained_models"))
-    retrained_daily = score_days(predict(held_out_segments(hours, retrained, splits)), STATION)
-    old = _trial(daily, drifted, policy).withColumnRenamed("mae", "serving_mae")
-    new = _trial(retrained_daily, drifted, policy).selectExpr(*STATION, "mae AS retrained_mae")
+
+    def score(models: DataFrame) -> DataFrame:
+        keys = [*STATION, "model_id", "trial_end"]
+        return score_days(predict(segments.join(models, "station_id"), shared, keys, recipe), keys)
+
+    segments = split_segments(hours, splits.test, recipe.window)
+    segments = store(segments, child(output_dir, "test_segments"))
+    serving = with_serving_model(segments.select(*STATION), station_models, shared, recipe.sizes[0])
+    serving = serving.select(*STATION, *_MODEL, F.lit(None).cast("date").alias("trial_end"))
+    decisions, promoted = [], []
+    for episode in count(1):
+        folder = child(output_dir, "episodes", str(episode))
+        daily = score(serving).where("trial_end IS NULL OR date > trial_end")
+        daily = store(daily, child(folder, "daily_scorecards"))
+        drift = store(detect_drift(daily, policy), child(folder, "drift"))
+        retrained = _retrain(hours, drift, splits, recipe, policy)
+        retrained = store(retrained, child(folder, "retrained_models"))
+        decided = _decide(drift, retrained, daily, score(retrained), policy)
+        decided = decided.select(*STATION, F.lit(episode).alias("episode"), *decided.columns[1:])
+        decisions.append(store(decided, child(folder, "decisions")))
+
+        winners = retrained.join(decisions[-1].where("decision = 'promoted'"), "station_id", "semi")
+        promoted.append(winners.select(*STATION, "saved_at", *_MODEL))
+        serving = store(_next_serving(serving, winners, decisions[-1]), child(folder, "serving"))
+        if serving.isEmpty():
+            break
+    models = as_saved(reduce(DataFrame.union, promoted), recipe.sizes, recipe.window)
+    store(models, child(output_dir, "promoted_models"))
+    return store(reduce(DataFrame.union, decisions), child(output_dir, "decisions"))
+
+
+def _retrain(
+    hours: DataFrame, drift: DataFrame, splits: Splits, recipe: Recipe, policy: DriftPolicy
+) -> DataFrame:
+    periods = splits.train + splits.test
+    candidates = hours.where(in_periods(periods)).join(drift, "station_id")
+    known = candidates.where(date_of() <= F.col("drift_date"))
+    windows = count_windows(periods, recipe.window)
+    scalers = minmax_fit(known, [*STATION, "drift_date"], measures=[windows])
+    trained = fit_station_networks(split_segments(known, periods, recipe.window), scalers, [recipe])
+    return trained.withColumns(
+        {
+            "model_id": F.xxhash64(*STATION, "drift_date"),
+            "saved_at": F.localtimestamp(),
+            "trial_end": F.date_add("drift_date", policy.trial_days),
+        }
+    )
+
+
+def _decide(
+    drift: DataFrame,
+    retrained: DataFrame,
+    serving_days: DataFrame,
+    retrained_days: DataFrame,
+    policy: DriftPolicy,
+) -> DataFrame:
+    trials = retrained.select(*STATION, "drift_date", "trial_end", "train_windows")
+
+    def in_trial(daily: DataFrame, name: str) -> DataFrame:
+        windows = F.sum("number_pred")
+        mae = F.sum(F.col("mae") * F.col("number_pred")) / windows
+        return (
+            daily.drop("trial_end")
+            .join(trials, "station_id")
+            .where("date > drift_date AND date <= trial_end")
+            .groupBy(*STATION)
+            .agg(windows.alias("trial_windows"), mae.alias(name))
+        )
+
+    undecided = F.when(F.expr("last_date >= trial_end"), "inconclusive").otherwise("on_trial")
     decision = (
         F.when(F.col("drift_date").isNull(), "steady")
-        .when(F.coalesce("trial_windows", F.lit(0)) < policy.min_trial_windows, "on_trial")
+        .when(F.coalesce("trial_windows", F.lit(0)) < policy.min_trial_windows, undecided)
         .when(F.col("retrained_mae") < F.col("serving_mae"), "promoted")
         .otherwise("rejected")
     )
-    compared = (
-        drift.join(retrained.select(*STATION, "train_windows"), "station_id", "left")
-        .join(old, "station_id", "left")
-        .join(new, "station_id", "left")
-    )
-    decisions = store(compared.withColumn("decision", decision), child(output_dir, "decisions"))
-    store(_promoted(retrained, decisions), child(output_dir, "promoted_models"))
-    return decisions
-
-
-def _retrain(hours: DataFrame, drifted: DataFrame, splits: Splits) -> DataFrame:
-    years = splits.train + splits.test
-    candidates = hours.where(in_years(years)).join(drifted, "station_id")
-    known = candidates.where(date_of() <= F.col("drift_date"))
-    scalers = minmax_fit(known, measures=[count_windows(years)])
-    trained = fit_station_networks(split_segments(known, years), scalers)
-    return as_stored(trained.select(*STATION, "train_windows", *BOUNDS, "network"), RECIPE.sizes)
-
-
-def _trial(daily: DataFrame, drifted: DataFrame, policy: DriftPolicy) -> DataFrame:
-    windows = F.sum("number_pred")
-    mae = F.sum(F.col("mae") * F.col("number_pred")) / windows
     return (
-        daily.join(drifted, "station_id")
-        .where(F.datediff("date", "drift_date").between(1, policy.trial_days))
-        .groupBy(*STATION)
-        .agg(windows.alias("trial_windows"), mae.alias("mae"))
+        drift.join(trials.drop("drift_date"), "station_id", "left")
+        .join(in_trial(serving_days, "serving_mae"), "station_id", "left")
+        .join(in_trial(retrained_days, "retrained_mae").drop("trial_windows"), "station_id", "left")
+        .withColumn("decision", decision)
     )
 
 
-def _promoted(retrained: DataFrame, decisions: DataFrame) -> DataFrame:
-    winners = decisions.where(F.col("decision") == "promoted").select(
-        F.xxhash64(*STATION, "drift_date").alias("model_id"),
-        *STATION,
-        F.localtimestamp().alias("saved_at"),
-    )
-    return winners.join(retrained.drop("train_windows"), "station_id")
+def _next_serving(serving: DataFrame, winners: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The model of each station that has days left after its trial."""
+    kept = serving.join(winners, "station_id", "anti")
+    models = kept.select(*STATION, *_MODEL).union(winners.select(*STATION, *_MODEL))
+    going_on = decisions.where("last_date > trial_end").select(*STATION, "trial_end")
+    return models.join(going_on, "station_id")

@@ -4,46 +4,65 @@ from pyspark.sql import DataFrame
 
 from stationcast.functions.metrics import absolute_error, error_metrics
 from stationcast.functions.values import named
+from stationcast.jobs.training import held_out_segments
 from stationcast.learning.ablation import predict_with_noise
-from stationcast.learning.models import load_shared_model
+from stationcast.learning.models import SharedModel
 from stationcast.operators import scorecards
 from stationcast.operators.segments import split_segments
-from stationcast.settings import SPLITS, STATION, Splits
+from stationcast.settings import RECIPE, REPORTING, SPLITS, STATION, Recipe, Reporting, Splits
 from stationcast.sources.folders import child, store, store_all
 
+Reports = dict[str, DataFrame]
+
 
 def evaluate_model(
     hours: DataFrame,
-    shared_models: DataFrame,
-    model_name: str,
+    model: SharedModel,
+    output_dir: str,
+    splits: Splits = SPLITS,
+    reporting: Reporting = REPORTING,
+) -> Reports:
+    """Forecast the test period with a shared model of any window size, and write all reports."""
+    segments = split_segments(hours, splits.test, model.window)
+    recipe = Recipe(window=model.window)
+    scored = predict_with_noise(segments, model, recipe, seed=reporting.noise_seed)
+    return write_reports(scored, output_dir, reporting)
+
+
+def evaluate_fleet(
+    hours: DataFrame,
+    models: DataFrame,
     output_dir: str,
     splits: Splits = SPLITS,
-) -> DataFrame:
-    """Forecast the test years with a shared model, write all reports and return the scorecards."""
-    model = load_shared_model(shared_models, model_name)
-    residuals = predict_with_noise(split_segments(hours, splits.test), model)
-    return write_reports(residuals, output_dir)["scorecards"]
+    recipe: Recipe = RECIPE,
+    reporting: Reporting = REPORTING,
+) -> Reports:
+    """Forecast the test period with one stored model per station, and write all reports."""
+    segments = held_out_segments(hours, models, splits, recipe)
+    scored = predict_with_noise(segments, recipe=recipe, seed=reporting.noise_seed)
+    return write_reports(scored, output_dir, reporting)
 
 
-def write_reports(scored: DataFrame, output_dir: str) -> dict[str, DataFrame]:
+def write_reports(scored: DataFrame, output_dir: str, reporting: Reporting = REPORTING) -> Reports:
     """Store the output of `predict_with_noise` and each report on it, and return them by name.
 
     The networks run once. Reports read the stored residuals or the stored daily scorecards.
     """
     residuals = store(scored, child(output_dir, "residuals"))
     scaled = error_metrics(absolute_error("scaled_prediction", "scaled_actual"))
+    threshold, days = reporting.threshold, reporting.ranked_days
     on_hours = {
-        "scorecards": scorecards.score_levels(residuals, STATION),
+        "scorecards": scorecards.score_levels(residuals, STATION, threshold, reporting.day_hours),
         "scaled_errors": residuals.groupBy(*STATION).agg(*named(scaled)),
-        "preview": scorecards.first_forecasts(residuals, STATION),
-        "extreme_day_hours": scorecards.hours_of_extreme_days(residuals, STATION),
+        "preview": scorecards.first_forecasts(residuals, STATION, reporting.preview_rows),
+        "extreme_day_hours": scorecards.hours_of_extreme_days(residuals, STATION, days, threshold),
         "ablation": scorecards.compare_with_ablation(residuals, STATION),
         "baseline": scorecards.compare_with_persistence(residuals, STATION),
     }
     reports = {"residuals": residuals} | store_all(on_hours, output_dir)
     daily = scorecards.daily_level(reports["scorecards"])
     on_days = {
-        "extreme_days": scorecards.extreme_days(daily, STATION),
+        "extreme_days": scorecards.extreme_days(daily, STATION, days),
         "monthly_histogram": scorecards.monthly_histogram(daily, STATION),
         "monthly_quartiles": scorecards.monthly_quartiles(daily, STATION),
     }

@@ -25,7 +25,7 @@ from stationcast.operators.cleaning import (
 )
 from stationcast.operators.logger_parsing import damaged_files, data_files, parse_files, sound_lines
 from stationcast.operators.partitioning import spread
-from stationcast.settings import STATION
+from stationcast.settings import LOGGER_FORMAT, STATION, LoggerFormat
 from stationcast.sources.folders import cached, child, concurrently
 from stationcast.sources.keyed_table import KeyedTable, touched_rows
 
@@ -108,14 +108,27 @@ def quarantine_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, child(folder, "quarantine"), schema, _FILE_KEYS)
 
 
-def not_yet_in(table: KeyedTable, files: DataFrame) -> DataFrame:
-    """The files that a table keyed by station and path does not list."""
-    return files.join(table.read_all_versions(), _FILE_KEYS, "left_anti")
+def loaded_files_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The files taken so far."""
+    return KeyedTable(spark, child(folder, "loaded_files"), _FILE, _FILE_KEYS)
 
 
-def merge_files(spark: SparkSession, files: DataFrame, folder: str, version: int) -> None:
+def not_yet_in(table: KeyedTable, files: DataFrame, before: int | None = None) -> DataFrame:
+    """The files that a table keyed by station, which may be null, and path does not list."""
+    key = F.struct(*_FILE_KEYS).alias("file")
+    listed = table.read_all_versions(before=before).select(key)
+    return files.select("*", key).join(listed, "file", "left_anti").drop("file")
+
+
+def merge_files(
+    spark: SparkSession,
+    files: DataFrame,
+    folder: str,
+    version: int,
+    logger: LoggerFormat = LOGGER_FORMAT,
+) -> None:
     """Merge the lines of sound data files into the `file_store`, and quarantine the others."""
-    with cached(parse_files(files)) as parsed:
+    with cached(parse_files(files, logger)) as parsed:
         lines = sound_lines(parsed, also=["delivered_at"])
         concurrently(
             spark,
@@ -124,15 +137,17 @@ def merge_files(spark: SparkSession, files: DataFrame, folder: str, version: int
         )
 
 
-def load_new_files(archive: DataFrame, folder: str) -> DataFrame:
+def load_new_files(
+    archive: DataFrame, folder: str, logger: LoggerFormat = LOGGER_FORMAT
+) -> DataFrame:
     """Merge the archive's data files that no earlier run took, and return the hourly table.
 
     A run first records its files in `loaded_files`. If it is stopped after that, the next run
     finishes it with exactly those files before it looks for newer ones.
     """
     spark = archive.sparkSession
-    files = data_files(archive).select(*_FILE_KEYS, "delivered_at", "content")
-    ledger = KeyedTable(spark, child(folder, "loaded_files"), _FILE, _FILE_KEYS)
+    files = data_files(archive, logger).select(*_FILE_KEYS, "delivered_at", "content")
+    ledger = loaded_files_table(spark, folder)
     store = file_store(spark, folder)
     targets = (store.firsts, store.hours, quarantine_table(spark, folder))
 
@@ -140,7 +155,7 @@ def load_new_files(archive: DataFrame, folder: str) -> DataFrame:
         version = ledger.latest_version()
         if any(table.latest_version() < version for table in targets):
             recorded = files.join(ledger.read_update(version), _FILE_KEYS, "left_semi")
-            merge_files(spark, spread(recorded), folder, version)
+            merge_files(spark, spread(recorded), folder, version, logger)
 
     finish_recorded_run()
     unseen = not_yet_in(ledger, files.select(*_FILE_KEYS))

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationcast.jobs.restarts import run_stage
 from stationcast.operators.cleaning import (
     FILE_ORDER,
     dedupe_first,
@@ -15,55 +16,74 @@ from stationcast.operators.cleaning import (
     repeatable_mean,
 )
 from stationcast.operators.logger_parsing import (
-    SOUND,
     NoDataFilesError,
     damaged_files,
     parse_files,
     sound_lines,
 )
-from stationcast.operators.statistics import measure_extent
-from stationcast.sources.folders import cached, child, concurrently, store, store_by_month
-from stationcast.sources.hourly_csv import read_series_csv, write_series_csv
-from stationcast.sources.logger_folders import read_logger_files
+from stationcast.operators.statistics import fingerprint, measure_extent
+from stationcast.settings import LOGGER_FORMAT, LoggerFormat
+from stationcast.sources.folders import child, concurrently, qualified, store, store_by_month
+from stationcast.sources.hourly_csv import read_series_csv, write_fleet_csv, write_series_csv
+from stationcast.sources.logger_folders import list_logger_files, read_listed_files
 from stationcast.sources.tables import REQUIRED_COLUMNS, require_columns
 
 log = logging.getLogger(__name__)
 
+PREPROCESSING_STAGE = "preprocessing"
 
-def preprocess_logger_folders(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+
+def preprocess_logger_folders(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    logger: LoggerFormat = LOGGER_FORMAT,
+    per_station: bool = True,
+) -> DataFrame:
     """Make clean hourly series from the stations' folders, and return them as read back.
 
-    Writes `quarantine` (damaged files), `hourly` (one CSV per station) and, last, `extent`.
+    Writes `manifest`, `parsed_files`, `quarantine` (unusable files), `extent` and `hourly`: one CSV
+    `per_station`, or else CSV of the whole fleet. A run that finds the same files, by name, size
+    and time of change, as the last finished one stops after the manifest.
     """
     hourly_csv = child(output_dir, "hourly")
-    with cached(parse_files(read_logger_files(spark, input_dir))) as parsed:
-        found, damaged = parsed.agg(F.count("*"), F.count_if(F.col("status") != SOUND)).first()
-        if not found:
-            raise NoDataFilesError(input_dir)
-        log.info("found %d data files in %s, %d of them damaged", found, input_dir, damaged)
+    manifest = store(list_logger_files(spark, input_dir, logger), child(output_dir, "manifest"))
+    found, files = manifest.agg(F.count("*"), fingerprint("location", "size", "modified")).first()
+    if not found:
+        raise NoDataFilesError(input_dir, logger)
+    log.info("found %d data files in %s", found, input_dir)
+
+    def make_series() -> None:
+        parsed = _store_parsed(manifest, input_dir, output_dir, logger)
         kept = dedupe_first(sound_lines(parsed), FILE_ORDER)
         hours = drop_incomplete(hourly_means(kept, mean=repeatable_mean))
         concurrently(
             spark,
-            partial(write_series_csv, hours, hourly_csv),
+            partial(write_series_csv if per_station else write_fleet_csv, hours, hourly_csv),
             partial(store, damaged_files(parsed), child(output_dir, "quarantine")),
         )
-    written = read_series_csv(spark, hourly_csv)
-    store(measure_extent(written), child(output_dir, "extent"))
-    return written
+        store(measure_extent(read_series_csv(spark, hourly_csv)), child(output_dir, "extent"))
 
+    source = repr((qualified(spark, input_dir), files, logger, per_station))
+    run_stage(spark, output_dir, PREPROCESSING_STAGE, source, make_series)
+    return read_series_csv(spark, hourly_csv)
 
-def land_logger_folders(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+
+def land_logger_folders(
+    spark: SparkSession, input_dir: str, output_dir: str, logger: LoggerFormat = LOGGER_FORMAT
+) -> DataFrame:
     """Parse the stations' folders once into typed Parquet, so that later jobs can prune and filter.
 
-    Writes `quarantine` and `readings`, divided by year and month, and returns the latter.
+    Writes `manifest`, `parsed_files`, `quarantine` and `readings`, divided by year and month, and
+    returns the last.
     """
-    with cached(parse_files(read_logger_files(spark, input_dir))) as parsed:
-        readings, _ = concurrently(
-            spark,
-            partial(store_by_month, sound_lines(parsed), child(output_dir, "readings")),
-            partial(store, damaged_files(parsed), child(output_dir, "quarantine")),
-        )
+    manifest = store(list_logger_files(spark, input_dir, logger), child(output_dir, "manifest"))
+    parsed = _store_parsed(manifest, input_dir, output_dir, logger)
+    readings, _ = concurrently(
+        spark,
+        partial(store_by_month, sound_lines(parsed), child(output_dir, "readings")),
+        partial(store, damaged_files(parsed), child(output_dir, "quarantine")),
+    )
     return readings
 
 
@@ -71,3 +91,10 @@ def preprocess_feed(feed: DataFrame, output_dir: str) -> DataFrame:
     """Store and return the feed's clean hourly means: `hourly`, divided by year and month."""
     messages = first_messages(require_columns(feed, REQUIRED_COLUMNS["readings"], "readings"))
     return store_by_month(drop_incomplete(hourly_means(messages)), child(output_dir, "hourly"))
+
+
+def _store_parsed(
+    manifest: DataFrame, input_dir: str, output_dir: str, logger: LoggerFormat
+) -> DataFrame:
+    parsed = parse_files(read_listed_files(manifest, input_dir), logger)
+    return store(parsed.drop("names"), child(output_dir, "parsed_files"))

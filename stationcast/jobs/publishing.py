@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from stationcast.learning.forecasting import forecast_next_hour, latest_segments
 from stationcast.learning.models import SharedModel
-from stationcast.settings import STATION, WINDOW
+from stationcast.settings import RECIPE, STATION, Recipe
 from stationcast.sources.folders import cached, child, concurrently, store
-from stationcast.sources.keyed_table import KeyedTable
+from stationcast.sources.keyed_table import KeyedTable, days_of
 
 _FORECASTS = """station_id bigint, ts timestamp_ntz, model_id bigint, prediction double,
     gap_free boolean"""
@@ -21,19 +21,34 @@ def published_table(spark: SparkSession, output_dir: str) -> KeyedTable:
 
 
 def publish_forecasts(
-    hours: DataFrame, station_models: DataFrame, shared: SharedModel, output_dir: str
+    hours: DataFrame,
+    station_models: DataFrame,
+    shared: SharedModel | None,
+    output_dir: str,
+    recipe: Recipe = RECIPE,
 ) -> DataFrame:
     """Upsert each station's next hour into `forecasts`, and return that table.
 
-    Stations with too few rows for a forecast are listed in `short_series`.
+    All models must take the inputs that the `recipe` describes. A station without a model of its
+    own is served by the shared one, if there is any. Forecasts that the table already holds are
+    not written again. Stations with too few rows for a forecast are listed in `short_series`.
     """
     spark = hours.sparkSession
     table = published_table(spark, output_dir)
-    with cached(latest_segments(hours)) as latest:
+    with cached(latest_segments(hours, recipe.window)) as latest:
+        issued = forecast_next_hour(latest, station_models, shared, recipe)
         sizes = latest.select(*STATION, F.size("steps").alias("hours"))
+        short = sizes.where(F.col("hours") < recipe.window)
         concurrently(
             spark,
-            partial(table.upsert, forecast_next_hour(latest, station_models, shared)),
-            partial(store, sizes.where(F.col("hours") < WINDOW), child(output_dir, "short_series")),
+            partial(_upsert_changes, table, issued),
+            partial(store, short, child(output_dir, "short_series")),
         )
     return table.read()
+
+
+def _upsert_changes(table: KeyedTable, forecasts: DataFrame) -> None:
+    with cached(forecasts):
+        changed = forecasts.subtract(table.read(days_of(forecasts, "ts")))
+        if not changed.isEmpty():
+            table.upsert(changed)

@@ -1,15 +1,58 @@
-"""A guard for jobs that go on from what an earlier run left in their output folder."""
+"""Guards for jobs that go on from what an earlier run left in their output folder."""
+
+import json
+from collections.abc import Callable
+from dataclasses import asdict, is_dataclass
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from stationcast.settings import Recipe
 from stationcast.sources.folders import child, is_complete, store
 
 
-def pin_settings(spark: SparkSession, output_dir: str, *settings: object) -> None:
+def pin_settings(spark: SparkSession, output_dir: str, **settings: object) -> None:
     """Record a job's settings on its first run, and refuse to continue under different ones."""
-    path, wanted = child(output_dir, "settings"), repr(settings)
-    if not is_complete(spark, path):
-        store(spark.range(1, numPartitions=1).select(F.lit(wanted).alias("settings")), path)
-    elif (recorded := spark.read.parquet(path).first()["settings"]) != wanted:
+    path = child(output_dir, "settings")
+    wanted = json.dumps(settings, default=lambda v: asdict(v) if is_dataclass(v) else str(v))
+    if (recorded := _read_note(spark, path)) is None:
+        _write_note(spark, path, wanted)
+    elif recorded != wanted:
         raise ValueError(f"{output_dir} was begun with {recorded}; use a new folder for {wanted}")
+
+
+def pinned_recipe(spark: SparkSession, output_dir: str) -> Recipe:
+    """The recipe that the training job of an output folder has recorded."""
+    if (recorded := _read_note(spark, child(output_dir, "settings"))) is None:
+        raise FileNotFoundError(f"{output_dir} is not the output of a training job")
+    fields = json.loads(recorded)["recipe"]
+    return Recipe(**{name: tuple(v) if isinstance(v, list) else v for name, v in fields.items()})
+
+
+def run_stage(
+    spark: SparkSession, output_dir: str, name: str, source: str, work: Callable[[], object]
+) -> None:
+    """Do a stage's work, unless it was last finished for the input that `source` describes."""
+    path = child(output_dir, "stages", name)
+    if (finished := _read_note(spark, path)) == source:
+        return
+    if finished:
+        # Otherwise a stop in mid-work would leave a mix of old and new that passes for the old.
+        _write_note(spark, path, "")
+    work()
+    _write_note(spark, path, source)
+
+
+def stage_source(spark: SparkSession, output_dir: str, name: str) -> str | None:
+    """The `source` for which a stage was last finished."""
+    return _read_note(spark, child(output_dir, "stages", name))
+
+
+def _read_note(spark: SparkSession, path: str) -> str | None:
+    if not is_complete(spark, path):
+        return None
+    return spark.read.schema("note string").parquet(path).first()["note"]
+
+
+def _write_note(spark: SparkSession, path: str, note: str) -> None:
+    store(spark.range(1, numPartitions=1).select(F.lit(note).alias("note")), path)

@@ -5,24 +5,27 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationcast.jobs.evaluation import write_reports
-from stationcast.jobs.preprocessing import preprocess_logger_folders
-from stationcast.jobs.restarts import pin_settings
-from stationcast.jobs.training import held_out_segments, train_fleet
-from stationcast.learning.ablation import predict_with_noise
+from stationcast.functions.clock import label_period
+from stationcast.jobs.evaluation import evaluate_fleet
+from stationcast.jobs.preprocessing import PREPROCESSING_STAGE, preprocess_logger_folders
+from stationcast.jobs.restarts import pin_settings, run_stage, stage_source
+from stationcast.jobs.training import held_out_segments, load_fleet_models, train_fleet
 from stationcast.learning.forecasting import predict
-from stationcast.operators.scorecards import compare_forecasts, score_days
+from stationcast.operators.scorecards import score_days
 from stationcast.operators.splits import count_splits
 from stationcast.operators.statistics import describe_scaled
-from stationcast.settings import NOISE_SEED, RECIPE, SPLITS, STATION, Recipe, Splits
-from stationcast.sources.folders import (
-    cached,
-    child,
-    concurrently,
-    is_complete,
-    store_all,
-    store_once,
+from stationcast.settings import (
+    LOGGER_FORMAT,
+    RECIPE,
+    REPORTING,
+    SPLITS,
+    STATION,
+    LoggerFormat,
+    Recipe,
+    Reporting,
+    Splits,
 )
+from stationcast.sources.folders import child, concurrently, store, store_all
 from stationcast.sources.hourly_csv import read_series_csv
 
 
@@ -32,31 +35,56 @@ def run_study(
     output_dir: str,
     splits: Splits = SPLITS,
     recipe: Recipe = RECIPE,
-    noise_seed: int = NOISE_SEED,
+    reporting: Reporting = REPORTING,
 ) -> DataFrame:
     """Train per station from hourly CSV, and compare each network with noise and persistence.
 
-    Writes `channel_statistics`, `split_sizes`, and all that `train_fleet` and `write_reports` do.
+    Writes the parsed `hours`, `channel_statistics`, `split_sizes`, and all that `train_fleet` and
+    `write_reports` do.
     """
-    with cached(read_series_csv(spark, hourly_csv)) as hours:
-        profile = {
-            "channel_statistics": describe_scaled(hours),
-            "split_sizes": count_splits(hours, splits, recipe),
-        }
-        models, _ = concurrently(
-            spark,
-            partial(train_fleet, hours, output_dir, splits, recipe),
-            partial(store_all, profile, output_dir),
-        )
-        segments = held_out_segments(hours, models, splits, recipe)
-        scored = predict_with_noise(segments, recipe=recipe, seed=noise_seed)
-        residuals = write_reports(scored, output_dir)["residuals"]
-    forecasts = {"model": "prediction", "ablated": "ablated", "persistence": "persistence"}
-    return compare_forecasts(residuals, STATION, forecasts, count_as="windows").withColumns(
-        {
-            "ablation_difference": F.col("ablated") - F.col("model"),
-            "baseline_difference": F.col("model") - F.col("persistence"),
-        }
+    hours = store(read_series_csv(spark, hourly_csv), child(output_dir, "hours"))
+    profile = {
+        "channel_statistics": describe_scaled(hours),
+        "split_sizes": count_splits(hours, splits, recipe),
+    }
+    models, _ = concurrently(
+        spark,
+        partial(train_fleet, hours, output_dir, splits, recipe),
+        partial(store_all, profile, output_dir),
+    )
+    reports = evaluate_fleet(hours, models, output_dir, splits, recipe, reporting)
+    ablation = reports["ablation"].withColumnRenamed("difference", "ablation_difference")
+    baseline = reports["baseline"].withColumnRenamed("difference", "baseline_difference")
+    scores = ("model", "ablated", "persistence", "ablation_difference", "baseline_difference")
+    keys = [*STATION, "metric"]
+    return ablation.join(baseline, keys).select(*keys, "windows", *scores)
+
+
+def study_logger_folders(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    logger: LoggerFormat = LOGGER_FORMAT,
+    splits: Splits = SPLITS,
+    recipe: Recipe = RECIPE,
+    reporting: Reporting = REPORTING,
+) -> DataFrame:
+    """Run the whole study on any site's raw folders, and return every test forecast, judged.
+
+    Writes all that `preprocess_logger_folders` and `run_study` do.
+    """
+    pin_settings(spark, output_dir, splits=splits, recipe=recipe)
+    preprocess_logger_folders(spark, input_dir, output_dir, logger, per_station=False)
+    run_study(spark, child(output_dir, "hourly"), output_dir, splits, recipe, reporting)
+    residuals = spark.read.parquet(child(output_dir, "residuals"))
+    return residuals.join(load_fleet_models(spark, output_dir, recipe), "station_id").select(
+        *STATION,
+        "ts",
+        "actual",
+        "train_windows",
+        "prediction",
+        label_period(day_hours=reporting.day_hours).alias("period"),
+        (F.col("abs_error") < reporting.threshold).alias("good"),
     )
 
 
@@ -64,22 +92,26 @@ def forecast_from_logger_folders(
     spark: SparkSession,
     input_dir: str,
     output_dir: str,
+    logger: LoggerFormat = LOGGER_FORMAT,
     splits: Splits = SPLITS,
     recipe: Recipe = RECIPE,
 ) -> DataFrame:
     """Preprocess the stations' folders, train a network for each and return the stored `forecasts`.
 
     Also writes `daily_scorecards`, and all that `preprocess_logger_folders` and `train_fleet` do.
-    Run again on the same output folder, it skips finished stages and redoes half-written ones.
+    Run again on the same output folder, it skips the stages that were finished for the same files,
+    and redoes all others.
     """
-    pin_settings(spark, output_dir, splits, recipe)
-    hourly_csv = child(output_dir, "hourly")
-    if is_complete(spark, hourly_csv) and is_complete(spark, child(output_dir, "extent")):
-        hours = read_series_csv(spark, hourly_csv)
-    else:
-        hours = preprocess_logger_folders(spark, input_dir, output_dir)
-    models = train_fleet(hours, output_dir, splits, recipe)
-    predicted = predict(held_out_segments(hours, models, splits, recipe), recipe=recipe)
-    forecasts = store_once(predicted, child(output_dir, "forecasts"))
-    store_once(score_days(forecasts, STATION), child(output_dir, "daily_scorecards"))
+    pin_settings(spark, output_dir, splits=splits, recipe=recipe)
+    hours = preprocess_logger_folders(spark, input_dir, output_dir, logger, per_station=False)
+
+    def train_and_forecast() -> None:
+        models = train_fleet(hours, output_dir, splits, recipe)
+        predicted = predict(held_out_segments(hours, models, splits, recipe), recipe=recipe)
+        stored = store(predicted, child(output_dir, "forecasts"))
+        store(score_days(stored, STATION), child(output_dir, "daily_scorecards"))
+
+    source = stage_source(spark, output_dir, PREPROCESSING_STAGE)
+    run_stage(spark, output_dir, "forecasting", source, train_and_forecast)
+    forecasts = spark.read.parquet(child(output_dir, "forecasts"))
     return forecasts.select(*STATION, "ts", "actual", "persistence", "prediction")

@@ -1,24 +1,26 @@
 """Jobs that train models, store them with their scalers, and forecast from what was stored."""
 
 import logging
+from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationcast.jobs.restarts import pin_settings
+from stationcast.functions.clock import in_periods
+from stationcast.jobs.restarts import pin_settings, pinned_recipe
 from stationcast.learning.exact_training import Progress, descend
 from stationcast.learning.forecasting import in_degrees, network_outputs, predict
-from stationcast.learning.models import SharedModel, as_network, as_stored, load_shared_model
+from stationcast.learning.models import SharedModel, as_network, as_saved, load_shared_model
 from stationcast.learning.network import Network
 from stationcast.learning.pooled_training import SHARDING, Sharding, fit_pooled_networks
 from stationcast.learning.training import epoch_losses, finetune, fit_ridge, fit_station_networks
 from stationcast.operators.scaling import BOUNDS, minmax_fit
 from stationcast.operators.segments import split_segments
-from stationcast.operators.splits import count_windows
+from stationcast.operators.splits import count_splits, count_windows, scaler_rows
 from stationcast.operators.statistics import fingerprint
 from stationcast.operators.windows import per_window
-from stationcast.settings import CHANNELS, RECIPE, SPLITS, STATION, Recipe, Splits
+from stationcast.settings import CHANNELS, RECIPE, SPLITS, STATION, WINDOW, Recipe, Splits
 from stationcast.sources.folders import child, store, store_all
 from stationcast.sources.keyed_table import KeyedTable
 
@@ -26,9 +28,8 @@ log = logging.getLogger(__name__)
 
 _MODEL_KEYS = [*STATION, "fingerprint"]
 
-# A wave is about half a minute of work. Each one scans the input, so for a very large fleet the
-# waves grow rather than multiply.
-_STATIONS_PER_CORE, _MOST_WAVES = 256, 16
+# A wave is about half a minute of work.
+_STATIONS_PER_CORE = 256
 
 
 def train_fleet(
@@ -40,35 +41,43 @@ def train_fleet(
 ) -> DataFrame:
     """Train a network per station with training windows, and return the models as loaded back.
 
-    Writes `scalers`, `models`, `losses` and `skipped_stations`. Models are saved in waves, each
-    with a fingerprint of its station's rows. A later run trains only the stations that have no
-    saved model or whose rows have changed.
+    Writes `scalers`, `waves` (the series still to learn), `models`, `losses` and
+    `skipped_stations`. Models are saved wave by wave, each with a fingerprint of the rows that it
+    depends on. A later run trains only the stations that have no model or whose rows have changed.
     """
     spark = hours.sparkSession
-    pin_settings(spark, output_dir, splits, recipe)
-    measures = [count_windows(splits.train, recipe.window), fingerprint("ts", *CHANNELS)]
-    scalers = store(minmax_fit(hours, measures=measures), child(output_dir, "scalers"))
-    trainable, models = F.col("train_windows") > 0, _model_table(spark, output_dir, recipe)
-    unsaved = scalers.where(trainable).join(models.read_all_versions(), _MODEL_KEYS, "left_anti")
+    pin_settings(spark, output_dir, splits=splits, recipe=recipe)
+    scalers = store(_station_scalers(hours, splits, recipe), child(output_dir, "scalers"))
+    trainable, models = scalers.where("train_windows > 0"), _model_table(spark, output_dir, recipe)
+    unsaved = trainable.join(models.read_all_versions(), _MODEL_KEYS, "left_anti")
     wave_size = stations_per_wave or _STATIONS_PER_CORE * spark.sparkContext.defaultParallelism
-    waves = min(ceil(unsaved.count() / wave_size), _MOST_WAVES)
-    # Every station hashes into exactly one wave.
-    for wave in range(waves):
-        in_wave = F.pmod(F.xxhash64(*STATION), F.lit(waves)) == wave
-        segments = split_segments(hours.where(in_wave), splits.train, recipe.window)
-        trained = fit_station_networks(segments, unsaved.where(in_wave), [recipe])
-        models.upsert(as_stored(trained, recipe.sizes))
+    if waves := ceil(unsaved.count() / wave_size):
+        wave_of = F.pmod(F.xxhash64(*STATION), F.lit(waves))
+        series = split_segments(hours, splits.train, recipe.window).withColumn("wave", wave_of)
+        series = series.join(unsaved, "station_id", "left_semi")
+        series = store(series, child(output_dir, "waves"), ["wave"])
+        model_id = F.xxhash64(*_MODEL_KEYS, F.lit(repr((splits, recipe))))
+        for wave in range(waves):
+            segments = series.where(F.col("wave") == wave)
+            trained = fit_station_networks(segments, unsaved.where(wave_of == wave), [recipe])
+            identified = trained.withColumn("model_id", model_id)
+            models.upsert(as_saved(identified, recipe.sizes, recipe.window))
     saved = load_fleet_models(spark, output_dir, recipe)
-    skipped = scalers.where(~trainable).select(*STATION)
+    skipped = hours.select(*STATION).distinct().join(trainable, "station_id", "left_anti")
     store_all({"losses": epoch_losses(saved, STATION), "skipped_stations": skipped}, output_dir)
     return saved
 
 
-def load_fleet_models(spark: SparkSession, output_dir: str, recipe: Recipe = RECIPE) -> DataFrame:
-    """The models that `train_fleet` has saved for the data of its latest run."""
+def load_fleet_models(
+    spark: SparkSession, output_dir: str, recipe: Recipe | None = None
+) -> DataFrame:
+    """The models that `train_fleet` has saved for the data of its latest run.
+
+    They have all the columns of a station-model table. The recipe is looked up unless it is given.
+    """
+    table = _model_table(spark, output_dir, recipe or pinned_recipe(spark, output_dir))
     scalers = spark.read.parquet(child(output_dir, "scalers"))
-    models = _model_table(spark, output_dir, recipe).read_all_versions()
-    return models.join(scalers, _MODEL_KEYS, "left_semi")
+    return table.read_all_versions().join(scalers, _MODEL_KEYS, "left_semi")
 
 
 def held_out_segments(
@@ -92,8 +101,8 @@ def train_shared(
     Writes `checkpoints`, from which a restart goes on, `losses` and `model`, a shared-model table.
     """
     spark = hours.sparkSession
-    pin_settings(spark, output_dir, splits, recipe, sharding)
-    untrained = untrained_model(name, hours, recipe)
+    pin_settings(spark, output_dir, splits=splits, recipe=recipe, sharding=sharding)
+    untrained = untrained_model(name, scaler_rows(hours, splits, recipe), recipe)
     segments = untrained.with_bounds(split_segments(hours, splits.train, recipe.window))
     checkpoints = child(output_dir, "checkpoints")
     trained = fit_pooled_networks(segments, (), [recipe], checkpoints, sharding)
@@ -101,8 +110,8 @@ def train_shared(
     if trained.isEmpty():
         log.warning("there are no training windows, so the model %r stays untrained", name)
         trained = untrained.as_row(spark)
-    tables = {"model": as_shared_model(trained, name, recipe.sizes), "losses": losses}
-    stored = store_all(tables, output_dir)["model"]
+    row = as_shared_model(trained, name, recipe.sizes, recipe.window)
+    stored = store_all({"model": row, "losses": losses}, output_dir)["model"]
     model = load_shared_model(stored, name, recipe.sizes[0])
     return predict(split_segments(hours, splits.test, recipe.window), model, recipe=recipe)
 
@@ -117,18 +126,20 @@ def train_on_exact_gradient(
     """Make full-batch Adam updates up to a total of `updates`, and return the loss after each.
 
     A run goes on from the last of its `checkpoints`, and needs the `start` model only if there is
-    none. The weights it ends with are written to `model`.
+    none. It refuses to go on with other training rows. The last weights are written to `model`.
     """
     spark, checkpoints = hours.sparkSession, child(output_dir, "checkpoints")
-    pin_settings(spark, output_dir, splits)
+    rows = hours.where(in_periods(splits.train)).agg(fingerprint(*STATION, "ts", *CHANNELS))
+    pin_settings(spark, output_dir, splits=splits, training_rows=rows.first()[0])
     progress = Progress.load(spark, checkpoints)
     if progress is None:
         if start is None:
             raise ValueError(f"{checkpoints} holds no checkpoint, and no starting model is given")
         progress = Progress.starting_from(start)
         store(progress.as_row(spark), child(checkpoints, "update-0"))
-    end = descend(split_segments(hours, splits.train), progress, updates, checkpoints).as_row(spark)
-    model = as_shared_model(end, "exact_gradient", progress.adam.network.sizes)
+    segments = split_segments(hours, splits.train, progress.window)
+    end = descend(segments, progress, updates, checkpoints).as_row(spark)
+    model = as_shared_model(end, "exact_gradient", progress.adam.network.sizes, progress.window)
     store(model, child(output_dir, "model"))
     losses = end.select("windows", F.posexplode("losses").alias("step", "loss"))
     return losses.select("step", "windows", "loss")
@@ -138,14 +149,16 @@ def finetune_fleet(
     hours: DataFrame, shared: SharedModel, output_dir: str, splits: Splits = SPLITS
 ) -> DataFrame:
     """Write each station's adapted network to `models`, and return forecasts before and after."""
-    adapted = as_stored(finetune(split_segments(hours, splits.train), shared), shared.sizes)
-    networks = as_network(store(adapted, child(output_dir, "models"))).drop(*BOUNDS)
-    segments = split_segments(hours, splits.test).join(networks, "station_id", "left")
+    window = shared.window
+    adapted = finetune(split_segments(hours, splits.train, window), shared)
+    saved = _store_station_models(adapted, shared.sizes, window, output_dir)
+    networks = as_network(saved).select(*STATION, "network")
+    segments = split_segments(hours, splits.test, window).join(networks, "station_id", "left")
     forecasts = {
         "shared_prediction": in_degrees(network_outputs(None, shared)),
         "tuned_prediction": in_degrees(network_outputs("network", shared)),
     }
-    return per_window(shared.with_bounds(segments), STATION, forecasts)
+    return per_window(shared.with_bounds(segments), STATION, forecasts, window)
 
 
 def fit_linear_fleet(hours: DataFrame, output_dir: str, splits: Splits = SPLITS) -> DataFrame:
@@ -154,8 +167,7 @@ def fit_linear_fleet(hours: DataFrame, output_dir: str, splits: Splits = SPLITS)
     The coefficients are stored as the only layer, `w1`, and the intercept as its bias, `b1`.
     """
     segments = split_segments(hours, splits.train).join(minmax_fit(hours), "station_id")
-    fitted = as_stored(fit_ridge(segments), (RECIPE.sizes[0], 1))
-    models = store(fitted, child(output_dir, "models"))
+    models = _store_station_models(fit_ridge(segments), (RECIPE.sizes[0], 1), WINDOW, output_dir)
     return predict(held_out_segments(hours, models, splits))
 
 
@@ -166,15 +178,34 @@ def untrained_model(name: str, rows: DataFrame, recipe: Recipe) -> SharedModel:
     return SharedModel(name, bounds, network.sizes, network.parameters)
 
 
-def as_shared_model(trained: DataFrame, name: str, sizes: tuple[int, ...] | list[int]) -> DataFrame:
+def as_shared_model(trained: DataFrame, name: str, sizes: Sequence[int], window: int) -> DataFrame:
     """A trained network with its bounds, as a row of a shared-model table."""
-    label = [F.lit(name).alias("model_name"), F.localtimestamp().alias("saved_at")]
-    return as_stored(trained.select(*label, *BOUNDS, "network"), sizes)
+    named = trained.select(F.lit(name).alias("model_name"), *BOUNDS, "network")
+    return as_saved(named, sizes, window)
+
+
+def _station_scalers(hours: DataFrame, splits: Splits, recipe: Recipe) -> DataFrame:
+    measures = [count_windows(splits.train, recipe.window), fingerprint("ts", *CHANNELS)]
+    scalers = minmax_fit(scaler_rows(hours, splits, recipe), measures=measures)
+    if not recipe.contiguous:
+        return scalers
+    sizes = count_splits(hours.where(in_periods(splits.train)), splits, recipe)
+    unbroken = sizes.select(*STATION, F.col("gap_free_windows").alias("train_windows"))
+    counted = scalers.drop("train_windows").join(unbroken, "station_id", "left")
+    return counted.fillna(0, "train_windows")
+
+
+def _store_station_models(
+    trained: DataFrame, sizes: Sequence[int], window: int, output_dir: str
+) -> DataFrame:
+    identified = trained.withColumn("model_id", F.xxhash64(*STATION, F.lit(output_dir)))
+    return store(as_saved(identified, sizes, window), child(output_dir, "models"))
 
 
 def _model_table(spark: SparkSession, output_dir: str, recipe: Recipe) -> KeyedTable:
+    origin = "station_id bigint, fingerprint bigint, model_id bigint, saved_at timestamp_ntz"
+    shape = "window_size int, layer_sizes array<int>, train_windows bigint, losses array<double>"
     bounds = [f"{name} double" for name in BOUNDS]
     layers = [f"w{n} array<array<double>>, b{n} array<double>" for n in range(1, len(recipe.sizes))]
-    origin = "station_id bigint, fingerprint bigint, train_windows bigint, losses array<double>"
-    schema = ", ".join([origin, *bounds, *layers])
+    schema = ", ".join([origin, shape, *bounds, *layers])
     return KeyedTable(spark, child(output_dir, "models"), schema, _MODEL_KEYS)

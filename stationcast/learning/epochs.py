@@ -2,16 +2,17 @@
 
 One step of so small a network is mostly call overhead. A task therefore steps several networks
 together as a stack, which halves the time and leaves each result exactly as it would be alone.
+Batches are cut from the series as they are needed, so memory stays near the size of the series.
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
-from itertools import pairwise
+from collections.abc import Iterator, Sequence
+from itertools import islice, pairwise
 from math import ceil
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
-from stationcast.learning.arrays import labelled_windows
 from stationcast.learning.network import Adam, Network
 from stationcast.settings import Recipe
 
@@ -21,6 +22,7 @@ STATE_TYPE = """struct<parameters: array<float>, moments: array<float>, losses:
     updates: double, batches: bigint>"""
 
 STACK = 8
+_PLANNED_STEPS = 2048
 
 
 class Course:
@@ -35,8 +37,11 @@ class Course:
         shard: int = 0,
     ):
         self.recipe, self.shard = recipe, shard
-        self.parts = [labelled_windows(p, len(recipe.channels), recipe.sizes[0]) for p in pieces]
-        self.windows = sum(len(labels) for _, labels in self.parts)
+        self.values = np.concatenate(list(pieces), dtype=np.float32)
+        edges = pairwise(np.cumsum([0, *map(len, pieces)]))
+        starts = [np.arange(lo, hi - recipe.sizes[0], len(recipe.channels)) for lo, hi in edges]
+        self.starts = np.concatenate(starts)
+        self.windows = len(self.starts)
         self.state = state or {
             "parameters": Network.untrained(recipe.sizes, recipe.seed).parameters,
             "moments": [],
@@ -47,13 +52,13 @@ class Course:
         self.batches = ceil(self.windows / recipe.batch_size)
         self.steps = len(self.epochs) * self.batches
 
-    def schedule(self) -> np.ndarray:
+    def schedule(self) -> Iterator[np.ndarray]:
         """The windows of every step, reshuffled for each epoch. -1 fills up a short last batch."""
-        slots = np.full((len(self.epochs), self.batches * self.recipe.batch_size), -1, np.int32)
-        for row, epoch in zip(slots, self.epochs):
+        for epoch in self.epochs:
             random = np.random.default_rng([self.recipe.seed, epoch, self.shard])
-            row[: self.windows] = random.permutation(self.windows)
-        return slots.reshape(self.steps, self.recipe.batch_size)
+            slots = np.full(self.batches * self.recipe.batch_size, -1, np.int32)
+            slots[: self.windows] = random.permutation(self.windows)
+            yield from slots.reshape(self.batches, -1)
 
 
 def run_courses(courses: Sequence[Course]) -> list[dict]:
@@ -72,10 +77,11 @@ def run_courses(courses: Sequence[Course]) -> list[dict]:
 
 def _run_stack(longest_first: Sequence[Course]) -> None:
     lead = longest_first[0]
-    parts = [part for course in longest_first for part in course.parts]
-    inputs, labels = (np.concatenate(side, dtype=np.float32) for side in zip(*parts))
-    offsets = np.cumsum([0, *[course.windows for course in longest_first]], dtype=np.int32)
-    schedules = [course.schedule() for course in longest_first]
+    values = np.concatenate([course.values for course in longest_first])
+    # A row of this view is a window's inputs followed by its label.
+    windows = sliding_window_view(values, lead.recipe.sizes[0] + 1)
+    offsets = np.cumsum([0, *[len(course.values) for course in longest_first]])
+    plans = [(course.schedule(), course.starts + at) for course, at in zip(longest_first, offsets)]
     parameters = np.float32([course.state["parameters"] for course in longest_first])
     moments, updates = [course.state["moments"] for course in longest_first], lead.state["updates"]
     losses, done = np.zeros((len(longest_first), lead.steps)), 0
@@ -84,11 +90,9 @@ def _run_stack(longest_first: Sequence[Course]) -> None:
         active = slice(last + 1)
         network = Network(lead.recipe.sizes, parameters[active])
         adam = Adam(network, lead.recipe.learning_rate, moments[active], updates)
-        slots = np.stack([schedule[done : course.steps] for schedule in schedules[active]], axis=1)
-        filled = np.float32(slots >= 0)
-        picks, shares = slots.clip(0) + offsets[active, None], filled / filled.sum(2, keepdims=True)
-        for step, (pick, share) in enumerate(zip(picks, shares), done):
-            loss, gradient = network.squared_error(inputs.take(pick, 0), labels.take(pick), share)
+        for step, (starts, shares) in enumerate(_batches(plans[active], course.steps - done), done):
+            batch = windows[starts]
+            loss, gradient = network.squared_error(batch[..., :-1], batch[..., -1], shares)
             adam.update(gradient)
             losses[active, step] = loss
         parameters, moments, updates = network.parameters, adam.moments, adam.updates
@@ -101,3 +105,13 @@ def _run_stack(longest_first: Sequence[Course]) -> None:
             "updates": updates,
             "batches": course.batches,
         }
+
+
+def _batches(plans: Sequence[tuple], steps: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each next step of a stack: where its windows start, and their shares of the loss."""
+    for done in range(0, steps, _PLANNED_STEPS):
+        count = min(_PLANNED_STEPS, steps - done)
+        slots = [np.array(list(islice(schedule, count))) for schedule, _ in plans]
+        picks = np.stack([starts[own] for own, (_, starts) in zip(slots, plans)], axis=1)
+        filled = np.float32(np.stack(slots, axis=1) >= 0)
+        yield from zip(picks, filled / filled.sum(2, keepdims=True))

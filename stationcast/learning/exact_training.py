@@ -56,6 +56,11 @@ class Progress:
         adam = Adam(Network(**row.network.asDict()), row.rate, row.moments, updates)
         return cls({name: row[name] for name in BOUNDS}, adam, row.windows, row.losses)
 
+    @property
+    def window(self) -> int:
+        """The number of rows that the network takes."""
+        return self.adam.network.sizes[0] // len(CHANNELS)
+
     def as_row(self, spark: SparkSession) -> DataFrame:
         """The checkpoint as a table of one row."""
         network = self.adam.network
@@ -78,8 +83,8 @@ def descend(
     """
     spark, adam = segments.sparkSession, progress.adam
     scaler = {name: F.lit(value) for name, value in progress.bounds.items()}
-    with cached(shorten(segments)) as pieces:
-        progress.windows = pieces.agg(F.sum(window_count())).first()[0] or 0
+    with cached(shorten(segments, progress.window)) as pieces:
+        progress.windows = pieces.agg(F.sum(window_count(progress.window))).first()[0] or 0
         if not progress.windows:
             return progress
         most, fewest = (ceil(progress.windows / size) for size in _SHARD_WINDOWS)

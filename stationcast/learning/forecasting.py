@@ -65,13 +65,18 @@ def predict(
     """One row per window with `ts`, `actual`, `persistence`, `prediction` and its `abs_error`.
 
     `scaled_actual` and `scaled_prediction` are on the model's scale. Further arrays of scaled
-    outputs become forecast columns in degrees.
+    outputs become forecast columns in degrees. A contiguous recipe skips windows with gaps.
     """
     outputs = {"scaled_prediction": network_outputs("network", shared, recipe.channels)}
+    if recipe.contiguous:
+        outputs["first_ts"] = F.col("steps.ts")
     scaler = bound_names("air_temp")
     windows = per_window(
         with_model(segments, shared), [*keep, *scaler], outputs | further_outputs, recipe.window
     )
+    if recipe.contiguous:
+        unbroken = plus_hours(F.col("first_ts"), recipe.window) == F.col("ts")
+        windows = windows.where(unbroken).drop("first_ts")
     converted = {name: unscale(F.col(name), "air_temp") for name in further_outputs} | {
         "scaled_actual": scale("actual", "air_temp"),
         "prediction": unscale(F.col("scaled_prediction"), "air_temp"),
@@ -85,15 +90,19 @@ def latest_segments(hours: DataFrame, rows: int = WINDOW) -> DataFrame:
 
 
 def forecast_next_hour(
-    latest: DataFrame, station_models: DataFrame, shared: SharedModel
+    latest: DataFrame,
+    station_models: DataFrame,
+    shared: SharedModel | None,
+    recipe: Recipe = RECIPE,
 ) -> DataFrame:
     """The hour after each full one of the `latest_segments`, by the station's serving model."""
-    full = with_serving_model(latest.where(F.size("steps") == WINDOW), station_models, shared)
+    full = latest.where(F.size("steps") == recipe.window)
     coming = plus_hours(F.element_at("steps", -1)["ts"], 1)
-    return full.select(
+    output = network_outputs("network", shared, recipe.channels)[0]
+    return with_serving_model(full, station_models, shared, recipe.sizes[0]).select(
         *STATION,
         coming.alias("ts"),
         "model_id",
-        unscale(network_outputs("network", shared)[0], "air_temp").alias("prediction"),
-        (plus_hours(F.col("steps")[0]["ts"], WINDOW) == coming).alias("gap_free"),
+        unscale(output, "air_temp").alias("prediction"),
+        (plus_hours(F.col("steps")[0]["ts"], recipe.window) == coming).alias("gap_free"),
     )

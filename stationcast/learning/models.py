@@ -1,11 +1,14 @@
 """Models as table rows.
 
 A stored model has its scaler's bounds and one matrix and bias per layer: `w1`, `b1`, `w2` and so
-on, indexed [output][input]. In flight, the layers are one struct column, `network`.
+on, indexed [output][input]. Its `window_size` tells how many rows it takes; a table without that
+column is of the standard 24. In flight, the layers are one struct column, `network`.
 """
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +17,15 @@ from pyspark.sql import functions as F
 
 from stationcast.learning.network import Network
 from stationcast.operators.ordering import top_rows
+from stationcast.operators.partitioning import task_count
 from stationcast.operators.scaling import BOUNDS
-from stationcast.settings import RECIPE, SERVING_MODEL, STATION
+from stationcast.settings import CHANNELS, RECIPE, SERVING_MODEL, STATION
 from stationcast.sources.tables import read_table
 
 NETWORK_TYPE = "struct<sizes: array<int>, parameters: array<double>>"
 
-# Shared models are a hand-picked few that are sent along with tasks: at most about 10 MB.
-MAX_SHARED_MODELS = 256
+# The models that a task holds at once while it pairs them with segments: about 3 MB.
+_MODELS_PER_GROUP = 64
 
 
 @dataclass(frozen=True)
@@ -37,6 +41,11 @@ class SharedModel:
         if not np.isfinite(self.parameters).all():
             raise ValueError(f"some weights of the model {self.name!r} are not finite")
 
+    @property
+    def window(self) -> int:
+        """The number of rows, with all `CHANNELS`, that the network takes."""
+        return self.sizes[0] // len(CHANNELS)
+
     def network(self) -> Network:
         """A fresh copy of the network."""
         return Network(self.sizes, self.parameters)
@@ -52,28 +61,13 @@ class SharedModel:
         return rows.withColumns({name: F.lit(value) for name, value in self.bounds.items()})
 
 
-def load_shared_models(stored: DataFrame, inputs: int = RECIPE.sizes[0]) -> list[SharedModel]:
-    """All models of a shared-model table, with their shapes checked."""
-    rows = as_network(stored, inputs).take(MAX_SHARED_MODELS + 1)
-    if len(rows) > MAX_SHARED_MODELS:
-        raise ValueError(f"a shared-model table may hold at most {MAX_SHARED_MODELS} models")
-    return [
-        SharedModel(
-            row["model_name"],
-            {name: row[name] for name in BOUNDS},
-            row["network"]["sizes"],
-            np.array(row["network"]["parameters"], dtype=float),
-        )
-        for row in rows
-    ]
-
-
-def load_shared_model(stored: DataFrame, name: str, inputs: int = RECIPE.sizes[0]) -> SharedModel:
+def load_shared_model(stored: DataFrame, name: str, inputs: int | None = None) -> SharedModel:
     """The shared model of that name, with its shapes checked."""
-    found = load_shared_models(stored.where(F.col("model_name") == name), inputs)
+    found = as_network(stored.where(F.col("model_name") == name), inputs).take(2)
     if len(found) != 1:
         raise LookupError(f"expected one shared model named {name!r}, found {len(found)}")
-    return found[0]
+    bounds, network = {bound: found[0][bound] for bound in BOUNDS}, found[0]["network"]
+    return SharedModel(name, bounds, network["sizes"], np.array(network["parameters"], dtype=float))
 
 
 def read_serving_model(spark: SparkSession, data_dir: str) -> SharedModel:
@@ -88,15 +82,46 @@ def newest_models(station_models: DataFrame) -> DataFrame:
 
 
 def with_serving_model(
-    rows: DataFrame, station_models: DataFrame, shared: SharedModel
+    rows: DataFrame,
+    station_models: DataFrame,
+    shared: SharedModel | None,
+    inputs: int = RECIPE.sizes[0],
 ) -> DataFrame:
-    """Add the station's newest model. Without one, only bounds are set: the shared model's."""
-    joined = rows.join(as_network(newest_models(station_models)), "station_id", "left")
-    return joined.withColumns({n: F.coalesce(n, F.lit(v)) for n, v in shared.bounds.items()})
-
-
-def as_network(stored: DataFrame, inputs: int = RECIPE.sizes[0]) -> DataFrame:
-    """Replace the layer columns by `network`. Layers that do not fit together fail the query."""
+    """Add the station's newest model. Without one, only bounds are set: the shared model's.
+
+    If there is no shared model either, the row is dropped.
+    """
+    own = as_network(newest_models(station_models), inputs)
+    if shared is None:
+        return rows.join(own, "station_id")
+    if shared.sizes[0] != inputs:
+        raise ValueError(f"the shared model {shared.name!r} does not take {inputs} inputs")
+    bounds = {name: F.coalesce(name, F.lit(value)) for name, value in shared.bounds.items()}
+    return rows.join(own, "station_id", "left").withColumns(bounds)
+
+
+def with_every_model(segments: DataFrame, shared_models: DataFrame) -> DataFrame:
+    """Each segment once with each shared model.
+
+    Stations are dealt into lanes and models into groups of bounded size. Every lane meets every
+    group under a join key of its own, so neither side has to fit in one place.
+    """
+    lanes = task_count(segments.sparkSession)
+    groups = max(ceil(shared_models.count() / _MODELS_PER_GROUP), 1)
+    stations = segments.withColumn("lane", F.pmod(F.hash(*STATION), lanes))
+    models = as_network(shared_models).withColumn("group", F.pmod(F.hash("model_name"), groups))
+    stations = stations.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    models = models.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    return stations.join(models, ["lane", "group"]).drop("lane", "group")
+
+
+def as_network(stored: DataFrame, inputs: int | None = None) -> DataFrame:
+    """Replace the layer columns by `network`. Layers that do not fit together fail the query.
+
+    Unless their number is given, the inputs are all `CHANNELS` over the model's window.
+    """
+    own = f"window_size * {len(CHANNELS)}" if "window_size" in stored.columns else RECIPE.sizes[0]
+    inputs = inputs or own
     layers = range(1, 1 + sum(bool(re.fullmatch(r"w\d+", name)) for name in stored.columns))
     sizes = [str(inputs), *[f"size(b{n})" for n in layers]]
     fits = [
@@ -113,7 +138,7 @@ def as_network(stored: DataFrame, inputs: int = RECIPE.sizes[0]) -> DataFrame:
     )
 
 
-def as_stored(models: DataFrame, sizes: tuple[int, ...] | list[int]) -> DataFrame:
+def as_stored(models: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """Replace `network`, which has the given layer sizes, by one matrix and bias per layer."""
     layers: dict[str, Column] = {}
     start = 0
@@ -127,3 +152,10 @@ def as_stored(models: DataFrame, sizes: tuple[int, ...] | list[int]) -> DataFram
         )
         start = end
     return models.withColumns(layers).drop("network")
+
+
+def as_saved(models: DataFrame, sizes: Sequence[int], window: int) -> DataFrame:
+    """Models as every job saves them: `as_stored`, with their shape and a time of saving."""
+    stamp = {} if "saved_at" in models.columns else {"saved_at": F.localtimestamp()}
+    shape = {"window_size": F.lit(window), "layer_sizes": F.lit(list(sizes))}
+    return as_stored(models.withColumns(stamp | shape), sizes)

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.functions.clock import hours_between, in_years, year_start
+from stationcast.functions.clock import hours_between, in_periods, year_start
 from stationcast.learning.arrays import array_udf, labelled_windows
 from stationcast.learning.models import SharedModel
 from stationcast.operators.partitioning import spread
@@ -53,8 +53,8 @@ def score_rollouts(
                 )
         return scores
 
-    marked = hours.where(in_years(years, extra_hours=leads)).withColumns(
-        {"hour": hours_between(year_start(1970), F.col("ts")), "inside": in_years(years)}
+    marked = hours.where(in_periods(years, extra_hours=leads)).withColumns(
+        {"hour": hours_between(year_start(1970), F.col("ts")), "inside": in_periods(years)}
     )
     segments = pack(marked, STATION, [*CHANNELS, "hour", "inside"])
     with_windows = segments.where(F.size(F.array_remove("steps.inside", False)) > WINDOW)

@@ -16,6 +16,7 @@ from stationcast.learning.models import NETWORK_TYPE, SharedModel
 from stationcast.learning.network import Adam
 from stationcast.operators.partitioning import assign_tasks, send_to_tasks, spread
 from stationcast.operators.scaling import BOUNDS
+from stationcast.operators.segments import gap_places
 from stationcast.operators.windows import scaled_inputs
 from stationcast.settings import CHANNELS, RECIPE, STATION, WINDOW, Recipe
 
@@ -47,21 +48,29 @@ def as_trained(states: DataFrame, keep: Sequence[str], recipes: Sequence[Recipe]
 
 
 def fit_station_networks(
-    segments: DataFrame, scalers: DataFrame, recipes: Sequence[Recipe] = (RECIPE,)
+    segments: DataFrame,
+    scalers: DataFrame,
+    recipes: Sequence[Recipe] = (RECIPE,),
+    keys: Sequence[str] = STATION,
 ) -> DataFrame:
-    """Train a network per recipe on the segment of each station in `scalers`.
+    """Train a network per recipe on the one segment of each row of `scalers`, matched by `keys`.
 
-    Beside the bounds, `scalers` holds the station's `train_windows`, by which the work is balanced.
+    Beside the bounds, `scalers` holds the number of `train_windows`, by which the work is balanced.
     The result has those columns, `variant`, `network` and the `losses` of all epochs.
     """
 
-    def fit_networks(rows: list[tuple[np.ndarray, int]]) -> list[dict]:
-        return run_courses([Course([values], recipes[n], recipes[n].epochs) for values, n in rows])
+    def course(values: np.ndarray, cuts: np.ndarray, variant: int) -> Course:
+        recipe = recipes[variant]
+        return Course(np.split(values, cuts * len(recipe.channels)), recipe, recipe.epochs)
 
-    keys = [*STATION, "variant"]
-    work = assign_tasks(with_variants(scalers, recipes), keys, "train_windows")
-    state = multi_row_udf(fit_networks, STATE_TYPE, variant_inputs(recipes), "variant")
-    placed = send_to_tasks(segments.join(work, "station_id"), "train_windows")
+    def fit_networks(rows: list[tuple]) -> list[dict]:
+        return run_courses([course(*row) for row in rows])
+
+    work = assign_tasks(with_variants(scalers, recipes), [*keys, "variant"], "train_windows")
+    uncut = F.array().cast("array<int>")
+    gaps = by_variant(recipes, lambda recipe: gap_places() if recipe.contiguous else uncut)
+    state = multi_row_udf(fit_networks, STATE_TYPE, variant_inputs(recipes), gaps, "variant")
+    placed = send_to_tasks(segments.join(work, list(keys)), "train_windows")
     return as_trained(placed.withColumn("state", state), [*scalers.columns, "variant"], recipes)
 
 

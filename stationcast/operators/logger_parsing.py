@@ -4,28 +4,23 @@ One bad line makes the whole file damaged. Its lines are therefore parsed within
 row, so that verdict and readings come from a single pass without a shuffle.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.functions.logger_text import clean_column_names, number_fields, reduce_lines
-from stationcast.settings import CHANNELS, LOGGER_NAMES
-
-# Where data files lie in a station's folder: data/<month>/<day>/<name>.
-DATA_FILE_GLOB = "data/*/*/*msgg10m.dat"
-
-# Header lines, counted from 1: logger, column names, units, statistics.
-NAMES_LINE, UNITS_LINE, HEADER_LINES = 2, 3, 4
+from stationcast.settings import CHANNELS, LOGGER_FORMAT, LoggerFormat
 
 # Logger columns that are no measurements.
 BOOKKEEPING_COLUMNS = ("TIMESTAMP", "RECORD", "NOTE")
 
 SOUND = "ok"
 
-_LINES = f"""array_compact(transform(
+_LINES = """array_compact(transform(
     transform(reduced, line -> split(line, ',')),
-    (fields, index) -> IF(index >= {HEADER_LINES} AND size(fields) > 1, struct(
+    (fields, index) -> IF(index >= {header_lines} AND size(fields) > 1, struct(
         index + 1L AS line_no,
         try_cast(fields[0] AS TIMESTAMP_NTZ) AS ts,
         double(nullif(fields[1], '')) AS air_temp,
@@ -48,7 +43,9 @@ _FIRST_FAULTS = (
 # Emitting the verdict from a generator keeps later filters on it from being pushed below the
 # parsing, where they would repeat it.
 _VERDICT = f"""inline(array(CASE
-    WHEN names IS NULL OR size(array_except(array{tuple(LOGGER_NAMES.values())}, names)) > 0
+    WHEN station_id IS NULL THEN ('unknown_station' AS status, bigint(NULL) AS first_bad_line)
+    WHEN content IS NULL THEN ('unreadable' AS status, bigint(NULL) AS first_bad_line)
+    WHEN exists(places, place -> place IS NULL)
         THEN ('missing_column' AS status, bigint(NULL) AS first_bad_line)
     WHEN bad_timestamp IS NOT NULL THEN ('bad_timestamp' AS status, bad_timestamp AS first_bad_line)
     WHEN bad_number IS NOT NULL THEN ('bad_number' AS status, bad_number AS first_bad_line)
@@ -58,13 +55,13 @@ _VERDICT = f"""inline(array(CASE
 class NoDataFilesError(FileNotFoundError):
     """There is nothing to load, which usually means that the wrong folder was given."""
 
-    def __init__(self, where: str):
-        super().__init__(f"no file in {where} matches {DATA_FILE_GLOB}")
+    def __init__(self, where: str, logger: LoggerFormat = LOGGER_FORMAT):
+        super().__init__(f"no file in {where} matches {logger.pattern}")
 
 
-def data_files(files: DataFrame) -> DataFrame:
+def data_files(files: DataFrame, logger: LoggerFormat = LOGGER_FORMAT) -> DataFrame:
     """The files whose `path`, relative to their station's folder, marks them as data files."""
-    pattern = DATA_FILE_GLOB.replace(".", r"\.").replace("*", "[^/]*")
+    pattern = re.escape(logger.pattern).replace(r"\*\*", "(?s:.*)").replace(r"\*", "[^/]*")
     return files.where(F.col("path").rlike(rf"^{pattern}\z"))
 
 
@@ -73,20 +70,27 @@ def header_line(number: int) -> Column:
     return F.get(F.split("content", "\n", number + 1), number - 1)
 
 
-def parse_files(files: DataFrame, with_text: bool = False) -> DataFrame:
+def parse_files(
+    files: DataFrame, logger: LoggerFormat = LOGGER_FORMAT, with_text: bool = False
+) -> DataFrame:
     """Add the verdict, the column `names` and the parsed data `lines` to files with `content`.
 
     The verdict is `status`, `first_bad_line` and `data_lines`. The status is the first fault found
-    of 'missing_column', 'bad_timestamp' and 'bad_number', or else 'ok'. Only damaged files keep
-    their `content`. `with_text` adds each line's raw `text`, for reading further columns.
+    of 'unknown_station', 'unreadable', 'missing_column', 'bad_timestamp' and 'bad_number', or else
+    'ok'. Only damaged files keep their `content`. `with_text` adds each line's raw `text`, for
+    reading further columns.
     """
-    places = [
-        F.expr(f"greatest(array_position(names, '{n}') - 1, 0)") for n in LOGGER_NAMES.values()
-    ]
-    reduced = reduce_lines(F.col("content"), places[0], places[1:])
-    lines = _LINES_WITH_TEXT if with_text else _LINES
+
+    def place(accepted: Sequence[str]) -> Column:
+        positions = [F.nullifzero(F.array_position("names", name)) for name in accepted]
+        return F.coalesce(*positions) - 1
+
+    time, *values = (F.zeroifnull(F.col("places")[n]) for n in range(len(logger.columns)))
+    reduced = reduce_lines(F.col("content"), time, values, logger.missing_tokens)
+    lines = (_LINES_WITH_TEXT if with_text else _LINES).format(header_lines=logger.header_lines)
     return (
-        files.withColumn("names", clean_column_names(header_line(NAMES_LINE)))
+        files.withColumn("names", clean_column_names(header_line(logger.names_line)))
+        .withColumn("places", F.array(*map(place, logger.columns)))
         .withColumn("reduced", F.split(reduced, "\n"))
         .withColumn("lines", F.expr(lines))
         .selectExpr("*", *_FIRST_FAULTS)

@@ -14,19 +14,9 @@ _TASKS_PER_DEAL = 32
 
 
 def task_count(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions, but at least one for every core.
-
-    A local session that leaves the number at Spark's default gets just one per core.
-    """
-    setting, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
-    if spark.sparkContext.master.startswith("local") and spark.conf.get(setting, None) is None:
-        return cores
-    return max(int(spark.conf.get(setting)), cores)
-
-
-def gather_small_files(scan: DataFrame) -> DataFrame:
-    """Merge the tasks of a scan over small files, where Spark plans one per few dozen files."""
-    return scan.coalesce(task_count(scan.sparkSession))
+    """One task for every core, or as many as the session's shuffle partitions if it sets more."""
+    chosen = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+    return max(chosen, spark.sparkContext.defaultParallelism)
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from stationcast.functions.metrics import (
 from stationcast.functions.values import as_rows, named
 from stationcast.operators.ordering import top_rows
 from stationcast.operators.statistics import QUARTILES
-from stationcast.settings import TOLERANCE
+from stationcast.settings import DAY_HOURS, TOLERANCE
 
 Keys = Sequence[str]
 
@@ -41,9 +41,15 @@ def score_periods(residuals: DataFrame, keys: Keys, threshold: float = TOLERANCE
     return scorecard(residuals, [*keys, label_period().alias("period")], threshold)
 
 
-def score_levels(residuals: DataFrame, keys: Keys, threshold: float = TOLERANCE) -> DataFrame:
+def score_levels(
+    residuals: DataFrame,
+    keys: Keys,
+    threshold: float = TOLERANCE,
+    day_hours: tuple[int, int] = DAY_HOURS,
+) -> DataFrame:
     """The overall, day/night and daily scorecards from one pass, by `level` and `bucket`."""
-    buckets = {"all": "all", "period": label_period(), "date": date_of().cast("string")}
+    period = label_period(day_hours=day_hours)
+    buckets = {"all": "all", "period": period, "date": date_of().cast("string")}
     levels = as_rows({"level": level, "bucket": bucket} for level, bucket in buckets.items())
     errors = residuals.select(*keys, "abs_error", levels)
     return scorecard(errors, [*keys, "level", "bucket"], threshold)
@@ -63,14 +69,16 @@ def extreme_days(daily: DataFrame, keys: Keys, count: int = 3) -> DataFrame:
     return ranked.select(*keys, "kind", "rank", *[c for c in daily.columns if c not in keys])
 
 
-def hours_of_extreme_days(residuals: DataFrame, keys: Keys, count: int = 3) -> DataFrame:
+def hours_of_extreme_days(
+    residuals: DataFrame, keys: Keys, count: int = 3, threshold: float = TOLERANCE
+) -> DataFrame:
     """The hourly rows of the `extreme_days`, with each day's rank, mean error and accuracy.
 
     Each day carries its at most 24 rows through the ranking, which saves a second pass and a join.
     """
     daily = residuals.groupBy(date_of().alias("date"), *keys).agg(
         F.avg("abs_error").alias("day_mae"),
-        tolerance_accuracy(F.col("abs_error"))["accuracy"].alias("accuracy"),
+        tolerance_accuracy(F.col("abs_error"), threshold)["accuracy"].alias("accuracy"),
         F.collect_list(F.struct("ts", "actual", "prediction")).alias("hours"),
     )
     chosen = extreme_days(daily, keys, count).withColumnRenamed("accuracy", "day_accuracy")

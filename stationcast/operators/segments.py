@@ -12,9 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationcast.functions.clock import in_years
+from stationcast.functions.clock import in_periods
 from stationcast.operators.ordering import with_position
-from stationcast.settings import CHANNELS, STATION, WINDOW
+from stationcast.settings import CHANNELS, STATION, WINDOW, Periods
 
 STATION_YEAR = [*STATION, "year"]
 
@@ -36,12 +36,12 @@ def pack(
     return lists.where(f"size(ts) > {longer_than}").selectExpr(*keys, steps)
 
 
-def split_segments(hours: DataFrame, years: Sequence[int], window: int = WINDOW) -> DataFrame:
-    """One segment per station with its hourly rows of the given years, if they give a window.
+def split_segments(hours: DataFrame, periods: Periods, window: int = WINDOW) -> DataFrame:
+    """One segment per station with its hourly rows of the given periods, if they give a window.
 
-    The years bound a segment at 8,784 steps each, however many rows the station has in all.
+    The periods bound a segment at 8,784 steps a year, however many rows the station has in all.
     """
-    return pack(hours.where(in_years(years)), STATION, longer_than=window)
+    return pack(hours.where(in_periods(periods)), STATION, longer_than=window)
 
 
 def yearly_segments(hours: DataFrame) -> DataFrame:
@@ -95,6 +95,19 @@ def shorten(
     return segments.withColumn("steps", F.explode(pieces))
 
 
+def gap_places() -> Column:
+    """The places, from 0, of a segment's steps that come more than an hour after the one before."""
+    after_gap = "step.ts > get(steps, place - 1).ts + INTERVAL 1 HOUR"
+    return F.expr(f"array_compact(transform(steps, (step, place) -> IF({after_gap}, place, NULL)))")
+
+
+def cut_at_gaps(segments: DataFrame, where: Column) -> DataFrame:
+    """Divide the segments for which a condition holds into their runs of consecutive hours."""
+    starts, ends = F.array_prepend(gap_places(), 0), F.array_append(gap_places(), F.size("steps"))
+    runs = F.zip_with(starts, ends, lambda start, end: F.slice("steps", start + 1, end - start))
+    return segments.withColumn("steps", F.explode(F.when(where, runs).otherwise(F.array("steps"))))
+
+
 def last_steps(count: int) -> Column:
     """The last `count` steps of a segment, or all of a shorter one."""
     return F.expr(f"slice(steps, greatest(size(steps) - {count}, 0) + 1, {count})")

@@ -1,28 +1,35 @@
 """Dividing data for training and testing: by year, by station and into mini-batches."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationcast.functions.clock import in_years, plus_hours
+from stationcast.functions.clock import in_periods, plus_hours
 from stationcast.operators.ordering import with_position
-from stationcast.settings import RECIPE, SPLITS, STATION, WINDOW, Recipe, Splits
+from stationcast.settings import RECIPE, SPLITS, STATION, WINDOW, Periods, Recipe, Splits
 
 STATION_SPLIT = (*STATION, "split")
 
 _DEALING_BLOCKS = 1024
 
 
+def split_of(splits: Splits = SPLITS) -> Column:
+    """'train' or 'test' by a row's time, or null if it belongs to neither."""
+    return F.when(in_periods(splits.train), "train").when(in_periods(splits.test), "test")
+
+
 def calendar_split(rows: DataFrame, splits: Splits = SPLITS) -> DataFrame:
-    """Add `split`, 'train' or 'test', and drop the rows of other years."""
-    split = F.when(in_years(splits.train), "train").otherwise("test")
-    return rows.where(in_years(splits.train + splits.test)).withColumn("split", split)
+    """Add `split`, 'train' or 'test', and drop the rows of other times."""
+    return rows.where(in_periods(splits.train + splits.test)).withColumn("split", split_of(splits))
+
+
+def scaler_rows(rows: DataFrame, splits: Splits, recipe: Recipe) -> DataFrame:
+    """The rows on which the recipe fits its scaler."""
+    return rows.where(in_periods(splits.train)) if recipe.fit_on == "train" else rows
 
 
-def count_windows(years: Sequence[int], window: int = WINDOW) -> Column:
-    """An aggregate over a station's rows: the `train_windows` that the given years make."""
-    return F.greatest(F.count_if(in_years(years)) - window, F.lit(0)).alias("train_windows")
+def count_windows(periods: Periods, window: int = WINDOW) -> Column:
+    """An aggregate over a station's rows: the `train_windows` that the given periods make."""
+    return F.greatest(F.count_if(in_periods(periods)) - window, F.lit(0)).alias("train_windows")
 
 
 def count_splits(hours: DataFrame, splits: Splits = SPLITS, recipe: Recipe = RECIPE) -> DataFrame:

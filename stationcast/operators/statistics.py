@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationcast.functions.values import as_rows, named, nan_to_null
+from stationcast.functions.values import as_rows, nan_to_null
 from stationcast.settings import CHANNELS, STATION
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -56,61 +56,58 @@ def sketched_quantiles(value: str, quantiles: Mapping[str, float]) -> dict[str,
     return {name: sketch[index] for index, name in enumerate(quantiles)}
 
 
-def exact_quantiles(
-    values: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]
-) -> DataFrame:
-    """Linearly interpolated quantiles of `value` per group, for groups of any size.
+def describe_channels(rows: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
+    """Count, mean, sample deviation, extremes and exact quartiles per station and channel.
 
-    Spark's `percentile` gathers a group's distinct values in one task's memory. Here a coarse
-    histogram first tells which buckets hold the wanted ranks. Only those buckets are then counted
-    by value and sorted.
+    Spark's `percentile` gathers a group's distinct values in one task's memory. Here the rows are
+    scanned once and counted by value. A coarse histogram of those counts gives the mean and the
+    rank at which each bucket begins, so that buckets can be sorted apart.
     """
+    keys, value, count = [*STATION, "channel"], F.col("value"), F.col("count")
     # Buckets widen with the magnitude, so they need no knowledge of the values' range.
-    bucketed = values.withColumn("bucket", F.floor(F.cbrt("value") * 8))
+    bucketed = channel_values(rows, channels).withColumn("bucket", F.floor(F.cbrt(value) * 8))
+    # The join would add this test to one use of the counts. With it in both, they share a shuffle.
+    present = bucketed.where("station_id IS NOT NULL AND bucket IS NOT NULL")
+    counts = present.groupBy(*keys, "bucket", "value").count()
+
     by_bucket = Window.partitionBy(*keys).orderBy("bucket")
     all_buckets = by_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     histogram = (
-        bucketed.groupBy(*keys, "bucket")
-        .count()
-        .withColumn("below", F.sum("count").over(by_bucket) - F.col("count"))
-        .withColumn("last_rank", F.sum("count").over(all_buckets) - 1)
+        counts.groupBy(*keys, "bucket")
+        .agg(F.sum(count).alias("count"), F.sum(count * value).alias("total"))
+        .select(
+            *keys,
+            "bucket",
+            (F.sum(count).over(by_bucket) - count).alias("below"),
+            F.sum(count).over(all_buckets).alias("n"),
+            (F.sum("total").over(all_buckets) / F.sum(count).over(all_buckets)).alias("mean"),
+        )
     )
 
-    def holds(rank: Column) -> Column:
-        return rank.between(F.col("below"), F.col("below") + F.col("count") - 1)
-
-    def is_needed(share: Column) -> Column:
-        rank = F.col("last_rank") * share
-        return holds(F.floor(rank)) | holds(F.ceil(rank))
+    def at_rank(rank: Column) -> Column:
+        return F.max(F.when(rank.between(F.col("below"), F.col("below") + count - 1), value))
 
     def interpolate(share: float) -> Column:
-        rank = F.col("last_rank") * share
-        lower = F.max(F.when(holds(F.floor(rank)), F.col("value")))
-        upper = F.max(F.when(holds(F.ceil(rank)), F.col("value")))
+        rank = (F.col("n") - 1) * share
+        lower, upper = at_rank(F.floor(rank)), at_rank(F.ceil(rank))
         return lower + (upper - lower) * (rank - F.floor(rank))
 
-    needed = histogram.where(F.exists(F.lit(list(quantiles.values())), is_needed)).drop("count")
+    varies = F.min(value) < F.max(value)
+    squares = F.when(varies, F.sum(count * (value - F.col("mean")) ** 2)).otherwise(0.0)
     by_value = Window.partitionBy(*keys, "bucket").orderBy("value")
     return (
-        bucketed.groupBy(*keys, "bucket", "value")
-        .count()
-        .join(needed, [*keys, "bucket"])
-        .withColumn("below", F.col("below") + F.sum("count").over(by_value) - F.col("count"))
-        .groupBy(*keys, "last_rank")
-        .agg(*[interpolate(share).alias(name) for name, share in quantiles.items()])
-        .drop("last_rank")
+        counts.join(histogram, [*keys, "bucket"])
+        .withColumn("below", F.col("below") + F.sum(count).over(by_value) - count)
+        .groupBy(*keys, "n", "mean")
+        .agg(
+            F.sqrt(F.try_divide(squares, F.col("n") - 1)).alias("std"),
+            F.min(value).alias("min_value"),
+            *[interpolate(share).alias(name) for name, share in QUARTILES.items()],
+            F.max(value).alias("max_value"),
+        )
     )
 
 
-def describe_channels(rows: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles per station and channel."""
-    keys = [*STATION, "channel"]
-    values = channel_values(rows, channels)
-    summary = values.groupBy(*keys).agg(*named(summary_measures("value")))
-    described = summary.join(exact_quantiles(values, keys, QUARTILES), keys)
-    return described.select(*keys, "n", "mean", "std", "min_value", *QUARTILES, "max_value")
-
-
 def describe_scaled(hours: DataFrame) -> DataFrame:
     """The description of each station's channels after min-max scaling over all its rows.
 

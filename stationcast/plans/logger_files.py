@@ -1,17 +1,20 @@
 """Queries on the archive of raw logger files."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.functions.clock import hour_start
 from stationcast.functions.logger_text import clean_column_names, is_blank
+from stationcast.jobs.evaluation import evaluate_fleet
 from stationcast.jobs.incremental import load_new_files
 from stationcast.jobs.preprocessing import land_logger_folders, preprocess_logger_folders
-from stationcast.jobs.study import forecast_from_logger_folders
+from stationcast.jobs.publishing import publish_forecasts
+from stationcast.jobs.study import forecast_from_logger_folders, study_logger_folders
+from stationcast.jobs.training import load_fleet_models, train_fleet
 from stationcast.operators.cleaning import FILE_ORDER, dedupe_first, union_sources
 from stationcast.operators.logger_parsing import (
-    NAMES_LINE,
-    UNITS_LINE,
     NoDataFilesError,
     all_measurements,
     damaged_files,
@@ -22,8 +25,18 @@ from stationcast.operators.logger_parsing import (
 )
 from stationcast.operators.ordering import with_position
 from stationcast.operators.partitioning import spread_scan
-from stationcast.settings import STATION
+from stationcast.operators.scaling import BOUNDS
+from stationcast.settings import (
+    LOGGER_FORMAT,
+    STATION,
+    LoggerFormat,
+    Recipe,
+    Reporting,
+    Splits,
+    TimeRange,
+)
 from stationcast.sources.folders import child, scratch_folder, store
+from stationcast.sources.hourly_csv import read_series_csv
 from stationcast.sources.logger_folders import write_logger_files
 from stationcast.sources.tables import read_table
 from stationcast.streaming.replay import arrival_cuts
@@ -47,6 +60,56 @@ def logger_files_to_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_from_logger_folders(spark, folders, scratch_folder(spark, "end-to-end"))
 
 
+def train_evaluate_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's new model with its test error and its published forecast, from four jobs.
+
+    The jobs hand over only what they have stored: the hourly CSV and the models.
+    """
+    folder, stations = scratch_folder(spark, "release"), _restored_folders(spark, data_dir)
+    clean, trained = child(folder, "clean"), child(folder, "trained")
+    preprocess_logger_folders(spark, stations, clean, per_station=False)
+    hours = read_series_csv(spark, child(clean, "hourly"))
+    train_fleet(hours, trained)
+    models = load_fleet_models(spark, trained)
+    baseline = evaluate_fleet(hours, models, child(folder, "reports"))["baseline"]
+    published = publish_forecasts(hours, models, None, child(folder, "published"))
+
+    errors = baseline.where("metric = 'mae'")
+    summary = models.join(errors, "station_id", "left").join(published, [*STATION, "model_id"])
+    return summary.selectExpr(
+        *STATION,
+        "train_windows",
+        "coalesce(pairs, 0) AS test_windows",
+        *BOUNDS,
+        "concat(flatten(w1), b1, flatten(w2), b2, flatten(w3), b3) AS weights",
+        "model AS mae",
+        "persistence AS persistence_mae",
+        "ts",
+        "prediction",
+    )
+
+
+def run_study_from_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The judged test forecasts of the whole study, as another site would set it up."""
+    handover = datetime(2025, 5, 1)
+    return study_logger_folders(
+        spark,
+        _restored_folders(spark, data_dir),
+        scratch_folder(spark, "site-study"),
+        LoggerFormat(pattern="**.dat", temperature_names=("AirTC_1_Avg", "AirTC_2_Avg")),
+        Splits(train=(TimeRange(end=handover),), test=(TimeRange(start=handover),)),
+        Recipe(
+            window=12,
+            hidden=(32, 16),
+            learning_rate=0.003,
+            batch_size=16,
+            fit_on="train",
+            contiguous=True,
+        ),
+        Reporting(threshold=1.0, day_hours=(6, 17), preview_rows=48, ranked_days=5),
+    )
+
+
 def upsert_hourly_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly table after several loader runs, each seeing the archive as delivered by then."""
     archive, folder = read_table(spark, data_dir, "logger_files"), scratch_folder(spark, "loaded")
@@ -99,11 +162,10 @@ def logger_file_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logger_column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of each station's files, with the positions and units they have appeared in."""
+    names, units = header_line(LOGGER_FORMAT.names_line), header_line(LOGGER_FORMAT.names_line + 1)
     headers = (
         data_files(read_table(spark, data_dir, "logger_files"))
-        .select(
-            *STATION, header_line(NAMES_LINE).alias("names"), header_line(UNITS_LINE).alias("units")
-        )
+        .select(*STATION, names.alias("names"), units.alias("units"))
         .where(~is_blank(F.col("names")))
         # A station has many files but few distinct headers, so those are split after counting.
         .groupBy(*STATION, "names", "units")

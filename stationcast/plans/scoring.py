@@ -10,22 +10,21 @@ from stationcast.jobs.evaluation import evaluate_model
 from stationcast.jobs.publishing import publish_forecasts
 from stationcast.learning.ablation import ablate_each_input, input_means, predict_with_noise
 from stationcast.learning.forecasting import in_degrees, network_outputs, predict
-from stationcast.learning.models import load_shared_models, read_serving_model, with_serving_model
+from stationcast.learning.models import read_serving_model, with_every_model, with_serving_model
 from stationcast.learning.rollout import score_rollouts
 from stationcast.operators.scaling import BOUNDS, bound_names, scale
 from stationcast.operators.scorecards import compare_with_ablation
 from stationcast.operators.segments import split_segments
 from stationcast.operators.windows import per_window
-from stationcast.settings import CHANNELS, SERVING_MODEL, SPLITS, STATION, WINDOW
+from stationcast.settings import CHANNELS, SPLITS, STATION, WINDOW
 from stationcast.sources.folders import scratch_folder
 from stationcast.sources.tables import read_table
 
 
 def evaluate_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving shared model's overall, day/night and daily scorecards for the test year."""
-    hours = read_table(spark, data_dir, "station_hours")
-    models = read_table(spark, data_dir, "shared_models")
-    return evaluate_model(hours, models, SERVING_MODEL, scratch_folder(spark, "evaluation"))
+    hours, model = read_table(spark, data_dir, "station_hours"), read_serving_model(spark, data_dir)
+    return evaluate_model(hours, model, scratch_folder(spark, "evaluation"))["scorecards"]
 
 
 def score_shared_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,21 +86,13 @@ def publish_next_hour_forecasts(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def rank_shared_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All shared models ranked per station by their test error, from one pass over the data."""
-    models = load_shared_models(read_table(spark, data_dir, "shared_models"))
-    columns = {f"forecast_{number}": model for number, model in enumerate(models)}
-    segments = _held_out(spark, data_dir)
-    for column, model in columns.items():
-        segments = model.with_bounds(segments).withColumn(
-            column, in_degrees(network_outputs(None, model))
-        )
-    scores = as_rows(
-        {"model_name": model.name, "windows": F.count("*")} | error_metrics(absolute_error(column))
-        for column, model in columns.items()
-    )
-    windows = per_window(segments, STATION, {column: F.col(column) for column in columns})
-    best_first = Window.partitionBy(*STATION).orderBy("mae", "model_name")
-    return windows.groupBy(*STATION).agg(scores).withColumn("rank", F.row_number().over(best_first))
+    """Any number of shared models, ranked per station by their test error."""
+    models = read_table(spark, data_dir, "shared_models")
+    keys = [*STATION, "model_name"]
+    scores = {"windows": F.count("*")} | error_metrics(absolute_error())
+    windows = predict(with_every_model(_held_out(spark, data_dir), models), keep=keys)
+    rank = F.row_number().over(Window.partitionBy(*STATION).orderBy("mae", "model_name"))
+    return windows.groupBy(*keys).agg(*named(scores)).withColumn("rank", rank)
 
 
 def inputs_outside_model_range(spark: SparkSession, data_dir: str) -> DataFrame:

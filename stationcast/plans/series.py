@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationcast.functions.clock import hours_between, in_years, plus_hours
+from stationcast.functions.clock import hours_between, in_periods, plus_hours
 from stationcast.functions.metrics import error_metrics
 from stationcast.functions.values import as_rows, named
 from stationcast.operators.ordering import with_previous
@@ -67,7 +67,7 @@ def fit_scalers(spark: SparkSession, data_dir: str) -> DataFrame:
         }
 
     hours = read_table(spark, data_dir, "station_hours").withColumns(
-        {"is_train": in_years(SPLITS.train), "is_test": in_years(SPLITS.test)}
+        {"is_train": in_periods(SPLITS.train), "is_test": in_periods(SPLITS.test)}
     )
     scalers = hours.groupBy(*STATION).agg(as_rows(map(bounds, CHANNELS)))
     return store(scalers, scratch_folder(spark, "scalers"))
@@ -76,7 +76,7 @@ def fit_scalers(spark: SparkSession, data_dir: str) -> DataFrame:
 def scale_on_training_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both splits scaled by training-year bounds only. Test values may leave the range 0 to 1."""
     hours = read_table(spark, data_dir, "station_hours")
-    scalers = minmax_fit(hours.where(in_years(SPLITS.train)))
+    scalers = minmax_fit(hours.where(in_periods(SPLITS.train)))
     return minmax_transform(calendar_split(hours), scalers).select(
         *STATION,
         "ts",

@@ -14,7 +14,7 @@ from stationcast.settings import CHANNELS, STATION
 from stationcast.sources.folders import child, scratch_folder
 from stationcast.sources.logger_folders import write_logger_files
 from stationcast.sources.tables import read_table
-from stationcast.streaming import forecasts, ingest, online_learning
+from stationcast.streaming import forecasts, ingest, live_service, online_learning
 from stationcast.streaming.replay import deliveries, drain, replay
 
 
@@ -24,6 +24,7 @@ def stream_logger_files(spark: SparkSession, data_dir: str) -> DataFrame:
     watched = child(folder, "stations")
     for files in deliveries(read_table(spark, data_dir, "logger_files"), "delivered_at"):
         write_logger_files(spread_scan(files), watched)
+        ingest.announce_new_files(spark, watched, folder)
         drain(ingest.ingest_logger_folders(spark, watched, folder))
     return file_store(spark, folder).hours.read().select(*STATION, "ts", *CHANNELS)
 
@@ -60,6 +61,14 @@ def stream_next_hour_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.forecast_table(spark, folder).read_all_versions()
 
 
+def stream_feed_to_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next-hour forecasts made from the raw feed, as late messages have left them."""
+    folder, model = scratch_folder(spark, "live-service"), read_serving_model(spark, data_dir)
+    job = partial(live_service.serve_feed, model=model, output_dir=folder)
+    replay(spark, data_dir, ["readings"], child(folder, "inbox"), job)
+    return live_service.live_forecast_table(spark, folder).read()
+
+
 def stream_daily_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily scorecards after all forecasts and measurements have arrived on their streams."""
     folder = scratch_folder(spark, "scorecard-stream")

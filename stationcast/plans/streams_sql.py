@@ -19,13 +19,20 @@ SELECT station_id, channel, count(*) AS hours, min(value) AS lo, max(value) AS h
        min(ts) AS first_ts, max(ts) AS last_ts
 FROM station_hours UNPIVOT (value FOR channel IN (air_temp, radiation)) GROUP BY ALL"""
 
-STREAM_NEXT_HOUR_FORECASTS = f"""
+
+def _issued_from(hours: str) -> str:
+    return f"""
 WITH issuing AS (
-    SELECT station_id, ts, air_temp, list(air_temp) OVER latest AS temps,
-           list(radiation) OVER latest AS radiations
-    FROM station_hours
+    SELECT station_id, ts, air_temp, min(ts) OVER latest AS first_ts,
+           list(air_temp) OVER latest AS temps, list(radiation) OVER latest AS radiations
+    FROM {hours}
     WINDOW latest AS (PARTITION BY station_id ORDER BY ts ROWS 23 PRECEDING)
     QUALIFY count(*) OVER latest = 24
 ), current_model AS (SELECT * FROM shared_models WHERE model_name = 'current')
-SELECT station_id, ts + INTERVAL 1 HOUR AS ts, prediction, air_temp AS persistence
+SELECT station_id, ts + INTERVAL 1 HOUR AS ts, first_ts, prediction, air_temp AS persistence
 FROM {forecast("issuing, current_model")}"""
+
+
+STREAM_NEXT_HOUR_FORECASTS = f"SELECT * EXCLUDE (first_ts) FROM ({_issued_from('station_hours')})"
+
+STREAM_FEED_TO_FORECASTS = _issued_from(f"({STREAM_HOURLY_MEANS})")

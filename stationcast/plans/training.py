@@ -11,9 +11,10 @@ from stationcast.jobs.study import run_study
 from stationcast.learning.forecasting import predict
 from stationcast.learning.models import load_shared_model, read_serving_model
 from stationcast.learning.training import epoch_losses, logged_epoch_losses
+from stationcast.operators.partitioning import spread_scan
 from stationcast.settings import RECIPE, STATION
 from stationcast.sources.folders import child, scratch_folder
-from stationcast.sources.hourly_csv import write_series_csv
+from stationcast.sources.hourly_csv import write_fleet_csv
 from stationcast.sources.tables import read_table
 
 ENSEMBLE_SEEDS = (23, 24, 25)
@@ -24,7 +25,8 @@ _LABEL = (*STATION, "ts", "actual")
 def run_forecast_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """From hourly CSV: each station's new network against its noise ablation and persistence."""
     folder = scratch_folder(spark, "study")
-    write_series_csv(read_table(spark, data_dir, "station_hours"), child(folder, "hourly"))
+    hours = spread_scan(read_table(spark, data_dir, "station_hours"))
+    write_fleet_csv(hours, child(folder, "hourly"))
     return run_study(spark, child(folder, "hourly"), folder)
 
 
@@ -116,15 +118,24 @@ def unseen_station_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retrain_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per station: whether and when its model decayed, and whether a retrained one replaced it."""
-    return retrain_drifted(
-        read_table(spark, data_dir, "station_hours"),
-        read_table(spark, data_dir, "station_models"),
-        read_serving_model(spark, data_dir),
-        scratch_folder(spark, "drift"),
-    )
+    """Every episode in which a station's model decayed, and whether a retrained one replaced it."""
+    return _drift_episodes(spark, data_dir, "station_hours")
+
+
+def retrain_serviced_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drift episodes of the stations that run through the summer, when sensors are serviced."""
+    return _drift_episodes(spark, data_dir, "serviced_hours")
 
 
 def loss_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loss curves of earlier training runs, at every tenth epoch, from their batch log."""
     return logged_epoch_losses(read_table(spark, data_dir, "batch_losses"))
+
+
+def _drift_episodes(spark: SparkSession, data_dir: str, hours: str) -> DataFrame:
+    return retrain_drifted(
+        read_table(spark, data_dir, hours),
+        read_table(spark, data_dir, "station_models"),
+        read_serving_model(spark, data_dir),
+        scratch_folder(spark, "drift"),
+    )

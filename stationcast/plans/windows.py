@@ -10,20 +10,22 @@ from stationcast.functions.metrics import absolute_error
 from stationcast.functions.values import as_rows
 from stationcast.jobs.datasets import store_training_windows
 from stationcast.learning.ablation import noise_windows, with_noise_source
+from stationcast.operators.partitioning import spread_scan
 from stationcast.operators.scaling import minmax_fit
 from stationcast.operators.segments import pack, split_segments, window_count
 from stationcast.operators.splits import STATION_SPLIT, calendar_split, count_splits, deal_batches
 from stationcast.operators.windows import input_moments, per_window, scaled_inputs, sliding_windows
 from stationcast.settings import CHANNELS, RECIPE, SPLITS, STATION, WINDOW
 from stationcast.sources.folders import child, scratch_folder
-from stationcast.sources.hourly_csv import write_series_csv
+from stationcast.sources.hourly_csv import write_fleet_csv
 from stationcast.sources.tables import read_table
 
 
 def prepare_training_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of scaled windows and labels of both splits, made from hourly CSV."""
     folder = scratch_folder(spark, "training-windows")
-    write_series_csv(read_table(spark, data_dir, "station_hours"), child(folder, "hourly"))
+    hours = spread_scan(read_table(spark, data_dir, "station_hours"))
+    write_fleet_csv(hours, child(folder, "hourly"))
     return store_training_windows(spark, child(folder, "hourly"), folder)
 
 

@@ -1,6 +1,9 @@
 """The names and default parameters that all jobs share."""
 
 from dataclasses import dataclass
+from datetime import datetime
+from itertools import product
+from typing import NamedTuple
 
 STATION = ("station_id",)
 STATION_FORECASTER = ("station_id", "forecaster")
@@ -12,36 +15,90 @@ LONE_STATION = 0
 CHANNELS = ("air_temp", "radiation")
 FEED_CHANNELS = (*CHANNELS, "humidity", "wind_speed", "pressure")
 
-# What the loggers call the time and the model's channels, in raw files and in hourly CSV.
+# What hourly CSV, and most loggers, call the time and the model's channels.
 LOGGER_NAMES = {"ts": "TIMESTAMP", "air_temp": "AirTC_2_Avg", "radiation": "SWUpper_Avg"}
 
+# How loggers and the tools that touch their files spell a missing value.
+MISSING_TOKENS = ("", "NAN", "nan", "NaN", "NA", "N/A", "NULL", "null", "None")
+
 # Rows of history that a forecast is made from.
 WINDOW = 24
 
 # A forecast is good if its error, in degrees, is strictly under this.
 TOLERANCE = 0.5
 
+# The first and the last clock hour that count as daytime.
+DAY_HOURS = (7, 19)
+
 # The shared model that serves stations without a model of their own.
 SERVING_MODEL = "current"
 
 NOISE_SEED = 42
 
 
+@dataclass(frozen=True)
+class LoggerFormat:
+    """Which files in a station's folder hold data, and how they are laid out.
+
+    In the `pattern`, `*` stays within one folder name and `**` spans folders. For the time and
+    each channel, the first of its names that a file has is used. Lines count from 1.
+    """
+
+    pattern: str = "data/*/*/*msgg10m.dat"
+    time_names: tuple[str, ...] = (LOGGER_NAMES["ts"],)
+    temperature_names: tuple[str, ...] = (LOGGER_NAMES["air_temp"],)
+    radiation_names: tuple[str, ...] = (LOGGER_NAMES["radiation"],)
+    names_line: int = 2
+    header_lines: int = 4
+    missing_tokens: tuple[str, ...] = MISSING_TOKENS
+
+    def __post_init__(self) -> None:
+        if not all(self.columns) or not 1 <= self.names_line <= self.header_lines:
+            raise ValueError(f"every column needs a name, on one of the header lines: {self}")
+
+    @property
+    def columns(self) -> tuple[tuple[str, ...], ...]:
+        """The accepted names of the time and of each of the `CHANNELS`."""
+        return self.time_names, self.temperature_names, self.radiation_names
+
+
+class TimeRange(NamedTuple):
+    """The clock times from `start` up to but not including `end`. Either may be left open."""
+
+    start: datetime = datetime.min
+    end: datetime = datetime.max
+
+    @classmethod
+    def of(cls, period: "int | TimeRange") -> "TimeRange":
+        """The range of a calendar year, or a range itself."""
+        if isinstance(period, tuple):
+            return cls(*period)
+        return cls(datetime(period, 1, 1), datetime(period + 1, 1, 1))
+
+
+Periods = tuple[int | TimeRange, ...]
+
+
 @dataclass(frozen=True)
 class Splits:
-    """The calendar years to train and to test on. Rows of other years belong to no split."""
+    """The calendar years or time ranges to train and to test on. Other rows belong to no split."""
 
-    train: tuple[int, ...] = (2024, 2025)
-    test: tuple[int, ...] = (2026,)
+    train: Periods = (2024, 2025)
+    test: Periods = (2026,)
 
     def __post_init__(self) -> None:
-        if not self.train or not self.test or set(self.train) & set(self.test):
-            raise ValueError(f"training and test years must be non-empty and disjoint: {self}")
+        pairs = list(product(map(TimeRange.of, self.train), map(TimeRange.of, self.test)))
+        if not pairs or any(a.start < b.end and b.start < a.end for a, b in pairs):
+            raise ValueError(f"training and test periods must be non-empty and disjoint: {self}")
 
 
 @dataclass(frozen=True)
 class Recipe:
-    """The shape of a network and how it is trained: Adam on the mean squared error."""
+    """The shape of a network and how it is trained: Adam on the mean squared error.
+
+    Its scaler is fitted on 'all' rows or only on those to 'train' on, as `fit_on` says. With
+    `contiguous`, it is trained and scored only on windows of consecutive hours.
+    """
 
     channels: tuple[str, ...] = CHANNELS
     window: int = WINDOW
@@ -50,12 +107,16 @@ class Recipe:
     batch_size: int = 32
     epochs: int = 50
     seed: int = 23
+    fit_on: str = "all"
+    contiguous: bool = False
 
     def __post_init__(self) -> None:
         if self.channels[:1] != CHANNELS[:1]:
             raise ValueError(f"the first channel must be the target, {CHANNELS[0]}: {self}")
         if min(self.window, self.batch_size, self.epochs, self.learning_rate, *self.hidden) <= 0:
             raise ValueError(f"sizes, epochs and the learning rate must be positive: {self}")
+        if self.fit_on not in ("all", "train"):
+            raise ValueError(f"the scaler is fitted on 'all' rows or those to 'train' on: {self}")
 
     @property
     def sizes(self) -> tuple[int, ...]:
@@ -63,5 +124,18 @@ class Recipe:
         return (self.window * len(self.channels), *self.hidden, 1)
 
 
+@dataclass(frozen=True)
+class Reporting:
+    """What counts as a good forecast and as daytime, and how much the reports list."""
+
+    threshold: float = TOLERANCE
+    day_hours: tuple[int, int] = DAY_HOURS
+    preview_rows: int = 120
+    ranked_days: int = 3
+    noise_seed: int = NOISE_SEED
+
+
+LOGGER_FORMAT = LoggerFormat()
 SPLITS = Splits()
 RECIPE = Recipe()
+REPORTING = Reporting()

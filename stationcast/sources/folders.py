@@ -12,8 +12,6 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from stationcast.operators.partitioning import task_count
-
 # Spark writes this file last, once all tasks of a write have been committed.
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -32,16 +30,26 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a write into this folder ran to its end."""
-    file_system, marker = _locate(spark, child(path, SUCCESS_MARKER))
-    return file_system.exists(marker)
+    return exists(spark, child(path, SUCCESS_MARKER))
+
+
+def numbered(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """The numbers of the entries `<prefix><number>` in a folder, highest first."""
+    names = [name for name in _names(spark, folder) if name.startswith(prefix)]
+    return sorted((int(name.removeprefix(prefix)) for name in names), reverse=True)
 
 
 def finished_numbers(spark: SparkSession, folder: str, prefix: str) -> Iterator[int]:
     """The numbers of the finished tables `<prefix><number>` in a folder, highest first."""
-    names = [name for name in _names(spark, folder) if name.startswith(prefix)]
-    numbers = sorted((int(name.removeprefix(prefix)) for name in names), reverse=True)
+    numbers = numbered(spark, folder, prefix)
     return (number for number in numbers if is_complete(spark, child(folder, f"{prefix}{number}")))
 
 
@@ -112,39 +120,15 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the actions in a block. Lineage stays, so lost executors cost only time."""
-    with fitted_defaults(rows.sparkSession):
-        rows.persist()
+    rows.persist()
     try:
         yield rows
     finally:
         rows.unpersist()
 
 
-@contextmanager
-def fitted_defaults(spark: SparkSession) -> Iterator[None]:
-    """Within a block, fit two of Spark's defaults to the cluster. A session's own settings stay.
-
-    Folders are listed in one task per core rather than one per folder. Caches and stream state,
-    which adaptive execution cannot resize, get a number of partitions that suits the cores.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    fitted = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
-        "spark.sql.shuffle.partitions": task_count(spark),
-    }
-    unset = [key for key in fitted if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, fitted[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def _read_like(rows: DataFrame, path: str) -> DataFrame:
-    with fitted_defaults(rows.sparkSession):
-        stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(*["`" + name.replace("`", "``") + "`" for name in rows.columns])
 
 

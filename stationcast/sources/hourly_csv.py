@@ -1,15 +1,17 @@
-"""Hourly series as CSV: one file per station, in a folder `station_id=<id>`.
+"""Hourly series as CSV, in one of two layouts.
 
-A file outside such folders is read as the series of a lone station.
+For people, each station gets one file in a folder `station_id=<id>`. Between jobs, the whole fleet
+goes into files of any order with a first column `station_id`, so that no task has to hold or write
+a whole station. A file that names its station in neither way is that of a lone station.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.operators.ordering import with_position
-from stationcast.operators.partitioning import gather_small_files, task_count
+from stationcast.operators.partitioning import task_count
 from stationcast.settings import CHANNELS, LOGGER_NAMES, LONE_STATION, STATION
-from stationcast.sources.folders import fitted_defaults, replacing_writer
+from stationcast.sources.folders import replacing_writer
 
 _FORMAT = {"header": True, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 _SCHEMA = "{ts} timestamp_ntz, {air_temp} double, {radiation} double"
@@ -32,19 +34,27 @@ def write_series_csv(hours: DataFrame, path: str) -> None:
     writer.partitionBy(*STATION).csv(path)
 
 
+def write_fleet_csv(hours: DataFrame, path: str) -> None:
+    """Write all series unshuffled, with the station as a column, replacing earlier output."""
+    rows = hours.select(*STATION, *LOGGER_NAMES).withColumnsRenamed(LOGGER_NAMES)
+    replacing_writer(rows, path).options(**_FORMAT).csv(path)
+
+
 def read_series_csv(spark: SparkSession, path: str, line_numbers: bool = False) -> DataFrame:
-    """Read hourly CSV. Reading fails on a wrong header, a malformed line or a missing value.
+    """Read either layout. Reading fails on a wrong header, a malformed line or a missing value.
 
     With `line_numbers`, `line_no` tells where each row stands in its file; the header is line 1.
     """
-    reader = spark.read.schema(_SCHEMA.format(**LOGGER_NAMES))
-    with fitted_defaults(spark):
-        lines = reader.options(**_FORMAT, mode="FAILFAST", enforceSchema=False).csv(path)
+    schema = _SCHEMA.format(**LOGGER_NAMES)
+    reader = spark.read.options(**_FORMAT, mode="FAILFAST", enforceSchema=False)
+    lines = reader.schema(schema).csv(path)
+    if "station_id" not in lines.columns and _has_station_column(spark, path):
+        lines = reader.schema(f"station_id bigint, {schema}").csv(path)
     station = F.col("station_id") if "station_id" in lines.columns else F.lit(LONE_STATION)
     lines = lines.withColumn("station_id", station.cast("bigint"))
-    series = [*STATION, *[_required(column).alias(column) for column in LOGGER_NAMES]]
+    series = [_required(column).alias(column) for column in (*STATION, *LOGGER_NAMES)]
     if not line_numbers:
-        return gather_small_files(lines.select(*series))
+        return lines.select(*series)
     located = lines.select(
         *series,
         "_metadata.file_name",
@@ -56,8 +66,12 @@ def read_series_csv(spark: SparkSession, path: str, line_numbers: bool = False)
     return numbered.select(*STATION, *LOGGER_NAMES, (F.col("position") + 1).alias("line_no"))
 
 
+def _has_station_column(spark: SparkSession, path: str) -> bool:
+    return any(line.startswith("station_id,") for (line,) in spark.read.text(path).take(1))
+
+
 def _required(column: str) -> Column:
-    name = LOGGER_NAMES[column]
+    name = LOGGER_NAMES.get(column, column)
     value = F.col(name)
     present = F.abs(value) < float("inf") if column in CHANNELS else value.isNotNull()
     complaint = F.format_string(f"hourly CSV of station %d lacks a value of {name}", "station_id")

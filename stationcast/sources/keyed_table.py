@@ -1,6 +1,6 @@
 """A Parquet table that incremental jobs update by key."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
@@ -8,6 +8,7 @@ from functools import cached_property
 from itertools import takewhile
 from math import inf
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,13 +16,15 @@ from pyspark.sql.types import StructType
 from stationcast.functions.clock import date_of, month_start
 from stationcast.functions.values import named
 from stationcast.settings import STATION
-from stationcast.sources.folders import cached, child, finished_numbers, replacing_writer
+from stationcast.sources.folders import cached, child, finished_numbers, numbered, replacing_writer
 
-_UPDATES, _SNAPSHOTS = "updates", "snapshots"
-_BOOKKEEPING = {"deleted": "boolean", "day": "date", "version": "bigint", "month": "date"}
-_UPDATES_PER_SNAPSHOT = 32
+_UPDATES, _SNAPSHOTS, _INDEXES = "updates", "snapshots", "indexes"
+_BOOKKEEPING = dict(deleted="boolean", day="date", era="bigint", version="bigint", month="date")
 
-Days = Sequence[date] | None
+# Versions are filed in eras, so that finding the latest never takes a long listing.
+_VERSIONS_PER_ERA = 256
+
+Days = Collection[date] | None
 
 
 @dataclass(frozen=True)
@@ -33,8 +36,9 @@ class KeyedTable:
     must be only one writer at a time.
 
     With a `time` column, which must be one of the keys, rows are divided by month and sorted by
-    day, so that reading a few days skips the rest. Other tables are always read whole, and so
-    compact themselves now and then.
+    day, so that reading a few days skips the rest. After `compact_every` updates, the months that
+    they touched are written as a snapshot. A reader thus opens at most that many updates and one
+    folder per month, however old the table is. A table without a time is like a single month.
     """
 
     spark: SparkSession
@@ -42,10 +46,11 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     time: str | None = None
+    compact_every: int = 32
 
     def latest_version(self) -> int:
         """The number of the last finished update, or -1."""
-        return max(next(self._finished(kind), -1) for kind in (_UPDATES, _SNAPSHOTS))
+        return max(next(self._finished(kind), -1) for kind in (_UPDATES, _INDEXES))
 
     def upsert(
         self, rows: DataFrame, version: int | None = None, deleted: Column | bool = False
@@ -60,7 +65,7 @@ class KeyedTable:
             raise ValueError(f"{self.path} is at version {latest}, so {version} cannot follow")
         if version > latest:
             self._write(rows.withColumn("deleted", F.lit(deleted)), _UPDATES, version)
-        if not self.time and (version + 1) % _UPDATES_PER_SNAPSHOT == 0:
+        if version - self._last_snapshot() >= self.compact_every:
             self.compact()
 
     def read(self, days: Days = None, before: int | None = None) -> DataFrame:
@@ -81,28 +86,53 @@ class KeyedTable:
         action = F.when(untouched, "keep").when(existed, "update").otherwise("insert")
         return self._newest(self._history(), action=action)
 
-    def read_update(self, version: int) -> DataFrame:
-        """The rows that one update inserted or replaced."""
-        return self._scan(_UPDATES, [version]).where(~F.col("deleted")).drop(*_BOOKKEEPING)
+    def read_update(self, version: int, with_deleted: bool = False) -> DataFrame:
+        """The rows that one update inserted or replaced, and on request those that it `deleted`."""
+        rows = self._scan(_UPDATES, [self._folder(_UPDATES, version)])
+        if with_deleted:
+            return rows.select(*self._columns, "deleted")
+        return rows.where(~F.col("deleted")).select(*self._columns)
 
     def compact(self) -> None:
-        """Write the current rows as a snapshot, from which readers then start.
+        """Snapshot the months that changed, then index which snapshot holds each month.
 
-        Nothing is removed. Once no job is reading or unfinished, older folders may be expired.
+        Nothing is removed. Once no job is reading or unfinished, the updates so far and the
+        snapshot folders that the index no longer names may be expired.
         """
-        latest = self.latest_version()
-        if latest > next(self._finished(_SNAPSHOTS), -1):
-            self._write(self.read().withColumn("deleted", F.lit(False)), _SNAPSHOTS, latest)
+        last, latest = self._last_snapshot(), self.latest_version()
+        if latest == last:
+            return
+        touched = days_of(self._updates(last, inf), "month")
+        current = self._newest(self._months(touched if self.time else None, inf))
+        self._write(current.withColumn("deleted", F.lit(False)), _SNAPSHOTS, latest)
+        written = days_of(self._scan(_SNAPSHOTS, [self._folder(_SNAPSHOTS, latest)]), "month")
+        index = {month: held for month, held in self._index(last).items() if month not in touched}
+        index |= dict.fromkeys(written, latest)
+        columns = [pa.array(list(index), pa.date32()), pa.array(list(index.values()), pa.int64())]
+        table = self.spark.createDataFrame(pa.table(columns, ["month", "snapshot"])).coalesce(1)
+        folder = self._folder(_INDEXES, latest)
+        replacing_writer(table, folder).parquet(folder)
 
     @cached_property
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    def _folder(self, kind: str, version: int) -> str:
-        return child(self.path, kind, f"version={version}")
+    def _folder(self, kind: str, version: int, month: date | None = None) -> str:
+        folder = child(self.path, kind, f"era={version // _VERSIONS_PER_ERA}", f"version={version}")
+        return child(folder, f"month={month}") if month else folder
 
     def _finished(self, kind: str) -> Iterator[int]:
-        return finished_numbers(self.spark, child(self.path, kind), "version=")
+        for era in numbered(self.spark, child(self.path, kind), "era="):
+            folder = child(self.path, kind, f"era={era}")
+            yield from finished_numbers(self.spark, folder, "version=")
+
+    def _last_snapshot(self, before: float = inf) -> int:
+        return next((version for version in self._finished(_INDEXES) if version < before), -1)
+
+    def _index(self, version: int) -> dict[date | None, int]:
+        if version < 0:
+            return {}
+        return dict(self.spark.read.parquet(self._folder(_INDEXES, version)).collect())
 
     def _newest(self, history: DataFrame, **measures: Column) -> DataFrame:
         values = [name for name in self._columns if name not in self.keys]
@@ -112,22 +142,29 @@ class KeyedTable:
 
     def _history(self, days: Days = None, before: int | None = None) -> DataFrame:
         end = inf if before is None else before
-        snapshot = next((version for version in self._finished(_SNAPSHOTS) if version < end), -1)
-        updates = takewhile(lambda version: version > snapshot, self._finished(_UPDATES))
-        history = self._scan(_UPDATES, [version for version in updates if version < end])
-        if snapshot >= 0:
-            history = history.unionByName(self._scan(_SNAPSHOTS, [snapshot]))
         if days is None:
-            return history
-        months = {day.replace(day=1) for day in days}
-        return history.where(f"month IN ({_date_list(months)}) AND day IN ({_date_list(days)})")
-
-    def _scan(self, kind: str, versions: Sequence[int]) -> DataFrame:
+            return self._months(None, end)
+        history = self._months({day.replace(day=1) for day in days}, end)
+        return history.where(f"day IN ({_date_list(days)})")
+
+    def _months(self, months: Days, before: float) -> DataFrame:
+        last = self._last_snapshot(before)
+        history = self._updates(last, before)
+        held = [item for item in self._index(last).items() if months is None or item[0] in months]
+        if held:
+            folders = [self._folder(_SNAPSHOTS, version, month) for month, version in held]
+            history = history.unionByName(self._scan(_SNAPSHOTS, folders))
+        return history if months is None else history.where(f"month IN ({_date_list(months)})")
+
+    def _updates(self, after: int, before: float) -> DataFrame:
+        recent = takewhile(lambda version: version > after, self._finished(_UPDATES))
+        return self._scan(_UPDATES, [self._folder(_UPDATES, v) for v in recent if v < before])
+
+    def _scan(self, kind: str, folders: Sequence[str]) -> DataFrame:
         bookkeeping = ", ".join(f"{name} {type_}" for name, type_ in _BOOKKEEPING.items())
         reader = self.spark.read.schema(f"{self.schema}, {bookkeeping}")
-        if not versions:
+        if not folders:
             return reader.parquet().limit(0)
-        folders = [self._folder(kind, version) for version in versions]
         return reader.option("basePath", child(self.path, kind)).parquet(*folders)
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
@@ -156,10 +193,15 @@ def touched_rows(
         yield table.read_all_versions(before=before)
         return
     with cached(arrivals.select(period.alias("period"), *STATION).distinct()) as touched:
-        days = [day for (day,) in touched.select(date_of("period")).distinct().collect()]
+        days = days_of(touched, "period")
         stored = table.read_all_versions(days, before).withColumn("period", period)
         yield stored.join(touched, touched.columns, "left_semi").drop("period")
 
 
-def _date_list(days: Sequence[date] | set[date]) -> str:
+def days_of(rows: DataFrame, time: str) -> set[date]:
+    """The dates in a column. The calendar bounds their number."""
+    return {day for (day,) in rows.select(date_of(time)).distinct().collect()}
+
+
+def _date_list(days: Collection[date]) -> str:
     return ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days)) or "NULL"

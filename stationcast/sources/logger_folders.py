@@ -1,84 +1,115 @@
 """Raw logger files in one folder per station: `<root>/<station_id>/data/<month>/<day>/<name>`.
 
-The root may also be the folder of a lone station, with `data` directly in it. Each file is read as
-one row, so it and its parsed lines must fit in a task's memory.
+The root may also be the folder of a lone station, with `data` directly in it. A fleet has a file
+per station and day, far too many for Spark's file index. So tasks list the folders into a manifest,
+which is a table like any other, and tasks read the files that it names. Each file is read as one
+row, so it and its parsed lines must fit in a task's memory.
 """
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import islice
+from math import ceil, inf
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationcast.operators.logger_parsing import DATA_FILE_GLOB, data_files
-from stationcast.operators.partitioning import gather_small_files, spread
-from stationcast.settings import LONE_STATION
-from stationcast.sources.folders import fitted_defaults, make_folder, qualified
+from stationcast.operators.logger_parsing import data_files
+from stationcast.operators.partitioning import spread, task_count
+from stationcast.settings import LOGGER_FORMAT, LONE_STATION, LoggerFormat
+from stationcast.sources.folders import make_folder, qualified
 
-_LOOKUP = {"recursiveFileLookup": True, "pathGlobFilter": posixpath.basename(DATA_FILE_GLOB)}
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+# `location` is relative to the root, `path` to the station's folder. `modified` is in nanoseconds.
+MANIFEST = "station_id bigint, path string, location string, size bigint, modified bigint"
 
-# A file stream ignores files older than this. Deliveries that keep their age must still count.
-ANY_FILE_AGE = "36500d"
+# The text that one task reads. Opening a file counts as much as reading some of it.
+TASK_BYTES = 64 << 20
+_OPENING_BYTES = 16 << 10
 
+_BATCH_ENTRIES, _BATCH_BYTES = 10_000, 8 << 20
 
-def read_logger_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every data file below the root, empty ones too, as `station_id`, `path` and `content`."""
-    with fitted_defaults(spark):
-        found = spark.read.format("binaryFile").options(**_LOOKUP).load(root)
-    files = gather_small_files(_station_files(found, root))
-    return files.unionByName(empty_logger_files(spark, root))
+# A listed file, or without a size a folder that is still to be listed.
+_ENTRY = pa.schema({"location": pa.string(), "size": pa.int64(), "modified": pa.int64()})
 
+Batches = Iterator[pa.RecordBatch]
 
-def watch_logger_files(spark: SparkSession, root: str) -> DataFrame:
-    """The non-empty data files below the root as a stream. Files must appear whole."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    return _station_files(reader.options(**_LOOKUP, maxFileAge=ANY_FILE_AGE).load(root), root)
 
+def list_logger_files(
+    spark: SparkSession, root: str, logger: LoggerFormat = LOGGER_FORMAT
+) -> DataFrame:
+    """The manifest of all data files below the root, empty ones too.
 
-def empty_logger_files(spark: SparkSession, root: str) -> DataFrame:
-    """The data files of zero bytes. Spark's readers skip them silently, so tasks look for them."""
+    Files in a folder that is not named by a number have no `station_id`, and that folder stays in
+    their `path`. Names that start with a dot or an underscore are hidden.
+    """
     uri = qualified(spark, root)
+    top = spark.range(1, numPartitions=1).selectExpr(
+        "'' AS location", "bigint(NULL) AS size", "bigint(NULL) AS modified"
+    )
+    # The work is dealt anew by station and by month, so that a very large station spreads too.
+    stations = spread(_descend(top, uri, levels=1))
+    files = _descend(spread(_descend(stations, uri, levels=2)), uri, levels=inf)
 
-    def list_stations(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = _open(uri)
-        found = file_system.get_file_info(fs.FileSelector(base))
-        yield _path_batch([entry.base_name for entry in found if not entry.is_file])
+    folder = F.substring_index("location", "/", 1)
+    lone = (folder == F.col("location")) | (folder == logger.pattern.split("/")[0])
+    station = F.when(lone, LONE_STATION).otherwise(folder.try_cast("bigint"))
+    path = F.when(lone, F.col("location")).otherwise(F.substr("location", F.length(folder) + 2))
+    found = data_files(files.select(station.alias("station_id"), path.alias("path"), "*"), logger)
+    return found.withColumn("path", F.nvl2("station_id", "path", "location"))
 
-    def find_empty(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = _open(uri)
-        for station in (name for batch in batches for name in batch["path"].to_pylist()):
-            found = file_system.get_file_info(fs.FileSelector(f"{base}/{station}", recursive=True))
-            paths = [entry.path for entry in found if entry.is_file and entry.size == 0]
-            yield _path_batch([uri + path.removeprefix(base) for path in paths])
 
-    stations = spark.range(1, numPartitions=1).mapInArrow(list_stations, "path string")
-    empty = spread(stations).mapInArrow(find_empty, "path string")
-    return _station_files(empty.withColumn("content", F.lit("")), root)
+def read_listed_files(manifest: DataFrame, root: str, task_bytes: int = TASK_BYTES) -> DataFrame:
+    """The files of a stored manifest as `station_id`, `path` and `content`.
+
+    The number of tasks follows from the files' sizes. A file that has vanished or may not be
+    opened has no content.
+    """
+    spark = manifest.sparkSession
+    uri = qualified(spark, root)
+
+    def read(batches: Batches) -> Batches:
+        file_system, base = _open(uri)
+        for batch in batches:
+            contents, held = [], 0
+            for count, location in enumerate(batch["location"].to_pylist(), 1):
+                contents.append(_content(file_system, f"{base}/{location}"))
+                held += len(contents[-1] or b"")
+                if held >= _BATCH_BYTES or count == len(batch):
+                    files = batch[count - len(contents) : count].drop_columns("location")
+                    yield files.append_column("content", pa.array(contents, pa.binary()))
+                    contents, held = [], 0
+
+    total = manifest.agg(F.sum(F.col("size") + _OPENING_BYTES)).first()[0] or 0
+    tasks = max(task_count(spark), ceil(total / task_bytes))
+    return (
+        manifest.select("station_id", "path", "location")
+        .repartition(tasks)
+        .mapInArrow(read, "station_id bigint, path string, content binary")
+        .withColumn("content", F.col("content").cast("string"))
+    )
 
 
 def write_logger_files(files: DataFrame, root: str) -> None:
     """Restore archived files (`station_id`, `path`, `content`) into their stations' folders.
 
-    Tasks write under a hidden name and then rename, so a watching stream never sees half a file
-    and a retried task does no harm.
+    Tasks write under a hidden name and then rename, so a listing never sees half a file and a
+    retried task does no harm.
     """
     make_folder(files.sparkSession, root)
     uri = qualified(files.sparkSession, root)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Batches) -> Batches:
         file_system, base = _open(uri)
-        rows = (row.values() for batch in batches for row in batch.to_pylist())
-        for station_id, path, content in rows:
+        for station_id, path, content in (row.values() for row in _rows(batches)):
             if path.startswith("/") or ".." in path.split("/"):
                 raise ValueError(f"{path!r} leaves the folder of station {station_id}")
             target = f"{base}/{station_id}/{path}"
             hidden = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}"
             file_system.create_dir(posixpath.dirname(target))
-            with file_system.open_output_stream(hidden) as stream:
+            with file_system.open_output_stream(hidden, compression=None) as stream:
                 stream.write(content.encode())
             file_system.move(hidden, target)
         return iter(())
@@ -87,19 +118,40 @@ def write_logger_files(files: DataFrame, root: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
-def _station_files(found: DataFrame, root: str) -> DataFrame:
-    below_root = F.substr("path", F.lit(len(qualified(found.sparkSession, root)) + 2))
-    parts = F.split(F.regexp_replace(below_root, "^data/", f"{LONE_STATION}/data/"), "/", 2)
-    files = found.select(
-        parts[0].try_cast("bigint").alias("station_id"),
-        F.get(parts, 1).alias("path"),
-        F.col("content").cast("string"),
-    )
-    return data_files(files.where(F.col("station_id").isNotNull()))
+def _descend(entries: DataFrame, uri: str, levels: float) -> DataFrame:
+    """Replace each folder by its files down to some depth, and by the folders at that depth."""
+
+    def expand(batches: Batches) -> Batches:
+        file_system, base = _open(uri)
+
+        def below(entry: dict, depth: float) -> Iterator[dict]:
+            if entry["size"] is not None or not depth:
+                yield entry
+                return
+            for found in file_system.get_file_info(fs.FileSelector(f"{base}/{entry['location']}")):
+                if not found.base_name.startswith((".", "_")):
+                    location = posixpath.join(entry["location"], found.base_name)
+                    size = found.size if found.is_file else None
+                    listed = {"location": location, "size": size, "modified": found.mtime_ns}
+                    yield from below(listed, depth - 1)
+
+        listing = (found for entry in _rows(batches) for found in below(entry, levels))
+        while some := list(islice(listing, _BATCH_ENTRIES)):
+            yield pa.RecordBatch.from_pylist(some, _ENTRY)
+
+    return entries.mapInArrow(expand, "location string, size bigint, modified bigint")
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
 
 
-def _path_batch(paths: list[str]) -> pa.RecordBatch:
-    return pa.record_batch({"path": pa.array(paths, pa.string())})
+def _content(file_system: fs.FileSystem, path: str) -> bytes | None:
+    try:
+        with file_system.open_input_stream(path, compression=None) as stream:
+            return stream.read()
+    except (FileNotFoundError, PermissionError):
+        return None
 
 
 def _open(uri: str) -> tuple[fs.FileSystem, str]:

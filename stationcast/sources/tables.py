@@ -23,6 +23,7 @@ REQUIRED_COLUMNS = {
     },
     "readings": {"reading_id": _ID, "received_at": _TIME} | _SERIES,
     "station_hours": _SERIES,
+    "serviced_hours": _SERIES,
     "forecasts": {"station_id": _ID, "forecaster": "string", "ts": _TIME, "prediction": "double"},
     "shared_models": {"model_name": "string"} | _MODEL,
     "station_models": {"model_id": _ID, "station_id": _ID, "saved_at": _TIME} | _MODEL,

@@ -8,31 +8,50 @@ from stationcast.functions.values import as_rows
 from stationcast.jobs.incremental import (
     feed_messages,
     feed_store,
+    loaded_files_table,
     merge_files,
     not_yet_in,
-    quarantine_table,
 )
-from stationcast.operators.partitioning import gather_small_files
-from stationcast.settings import CHANNELS, STATION
-from stationcast.sources.folders import child
+from stationcast.settings import CHANNELS, LOGGER_FORMAT, STATION, LoggerFormat
+from stationcast.sources.folders import cached, child, make_folder
 from stationcast.sources.keyed_table import KeyedTable
-from stationcast.sources.logger_folders import empty_logger_files, watch_logger_files
+from stationcast.sources.logger_folders import MANIFEST, list_logger_files, read_listed_files
 from stationcast.streaming.replay import each_batch
 
+# Announcements that one batch takes: some hundred thousand files.
+_ANNOUNCED_BYTES = 8 << 20
 
-def ingest_logger_folders(spark: SparkSession, input_dir: str, output_dir: str) -> DataStreamWriter:
-    """Watch the stations' folders and keep the `file_store` and the quarantine current."""
 
-    def update(files: DataFrame, batch: int) -> None:
-        empty = not_yet_in(
-            quarantine_table(spark, output_dir), empty_logger_files(spark, input_dir)
-        )
-        delivered = empty.unionByName(gather_small_files(files)).withColumn(
-            "delivered_at", F.localtimestamp()
-        )
-        merge_files(spark, delivered, output_dir, batch)
+def announce_new_files(
+    spark: SparkSession, input_dir: str, output_dir: str, logger: LoggerFormat = LOGGER_FORMAT
+) -> None:
+    """List the stations' folders in tasks, and announce the files that are not loaded yet."""
+    listed = list_logger_files(spark, input_dir, logger)
+    new = not_yet_in(loaded_files_table(spark, output_dir), listed)
+    new.hint("rebalance").write.mode("append").parquet(child(output_dir, "announced"))
 
-    return each_batch(watch_logger_files(spark, input_dir), output_dir, update)
+
+def ingest_logger_folders(
+    spark: SparkSession, input_dir: str, output_dir: str, logger: LoggerFormat = LOGGER_FORMAT
+) -> DataStreamWriter:
+    """Load files as they are announced, and keep the `file_store` and the quarantine current.
+
+    The stream never lists the stations' folders. It follows the manifests that appear in
+    `announced`, from `announce_new_files` or straight from an uploader. A file may be announced
+    any number of times, and is loaded once.
+    """
+    ledger, inbox = loaded_files_table(spark, output_dir), child(output_dir, "announced")
+
+    def update(announced: DataFrame, batch: int) -> None:
+        once = announced.groupBy(*STATION, "path", "location").agg(F.max("size").alias("size"))
+        with cached(not_yet_in(ledger, once, before=batch)) as new:
+            files = read_listed_files(new, input_dir).withColumn("delivered_at", F.localtimestamp())
+            merge_files(spark, files, output_dir, batch, logger)
+            ledger.upsert(new, batch)
+
+    make_folder(spark, inbox)
+    reader = spark.readStream.schema(MANIFEST).option("maxBytesPerTrigger", _ANNOUNCED_BYTES)
+    return each_batch(reader.parquet(inbox), output_dir, update)
 
 
 def ingest_feed(feed: DataFrame, output_dir: str, hourly: bool = True) -> DataStreamWriter:

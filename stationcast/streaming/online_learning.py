@@ -20,14 +20,23 @@ from stationcast.sources.folders import child
 # Backfills should come in batches of no more time than this, about 220,000 rows of a station.
 LONGEST_BATCH = timedelta(days=25 * 365)
 
-_STATE = "parameters binary, moments binary, updates bigint, recent binary"
+_STATE = "parameters binary, moments binary, updates bigint, recent binary, last_time bigint"
 _OUTPUT = """station_id bigint, ts timestamp_ntz, actual double, prediction double,
-    shared_prediction double, persistence double, updates bigint"""
+    shared_prediction double, persistence double, updates bigint, radiation double, late boolean"""
+
+_TEMPERATURES = ("prediction", "shared_prediction", "persistence")
+_SCALED = [f"scaled_{channel}" for channel in CHANNELS]
 
 
 def read_online_forecasts(spark: SparkSession, output_dir: str) -> DataFrame:
     """The forecasts that `learn_online` has committed."""
-    return spark.read.schema(_OUTPUT).parquet(child(output_dir, "forecasts"))
+    return _read_output(spark, output_dir).where("NOT late").drop("radiation", "late")
+
+
+def read_late_rows(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The hourly rows that `learn_online` has set aside as late or repeated."""
+    late = _read_output(spark, output_dir).where("late")
+    return late.select(*STATION, "ts", F.col("actual").alias("air_temp"), "radiation")
 
 
 def learn_online(
@@ -41,24 +50,30 @@ def learn_online(
 
     Every station starts as a copy of the shared model, whose forecast is given for comparison, and
     makes one Adam update per `hours_per_update` new windows; `updates` counts those made before a
-    forecast. Batches must come by rising time, but where they are cut changes nothing.
+    forecast. Where batches of rising time are cut changes nothing. A row that is not later than
+    the last one taken from its station is neither forecast nor learned from; see `read_late_rows`.
 
     State has a fixed size per station. Learning is sequential, so one task takes all of a station's
-    rows in a batch: at most one for each hour that the batch spans.
+    rows in a batch, whose size the stream's reader bounds.
     """
     channels, width = len(CHANNELS), shared.sizes[0]
 
     def forecast_then_learn(
         key: tuple, parts: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        arrivals = pd.concat(parts)
-        order = np.argsort(arrivals["ts"].to_numpy())
-        adam, recent = Adam(shared.network(), rate), np.empty(0)
+        adam, recent, last_time = Adam(shared.network(), rate), np.empty(0), -(2**63)
         if state.exists:
-            parameters, moments, updates, kept = state.get
+            parameters, moments, updates, kept, last_time = state.get
             network = Network(shared.sizes, np.frombuffer(parameters))
             adam, recent = Adam(network, rate, np.frombuffer(moments), updates), np.frombuffer(kept)
-        recent = np.append(recent, np.column_stack([arrivals[c] for c in CHANNELS])[order])
+        rows = pd.concat(parts).sort_values(["ts", *_SCALED], ignore_index=True)
+        times = rows["ts"].to_numpy("datetime64[us]").astype(np.int64)
+        rows["late"] = (times <= last_time) | rows["ts"].duplicated()
+        if rows["late"].any():
+            unforecast = dict.fromkeys(_TEMPERATURES, np.nan) | {"updates": adam.updates}
+            yield rows[rows["late"]].drop(columns=_SCALED).assign(**unforecast)
+        arrivals = rows[~rows["late"]]
+        recent = np.append(recent, arrivals[_SCALED].to_numpy())
         if len(recent) > width:
             inputs, labels = labelled_windows(recent, channels, width)
             results = {
@@ -66,30 +81,33 @@ def learn_online(
                 "prediction": _forecast_and_update(adam, inputs, labels, hours_per_update),
                 "shared_prediction": shared.network().output(inputs),
                 "persistence": inputs[:, -channels],
-            } | {name: arrivals[name].to_numpy()[order] for name in (*STATION, "ts", "actual")}
+            }
             new = min(len(labels), len(arrivals))
-            yield pd.DataFrame({name: values[-new:] for name, values in results.items()})
+            if new:
+                forecasts = {name: values[-new:] for name, values in results.items()}
+                yield arrivals.tail(new).drop(columns=_SCALED).assign(**forecasts)
             # Windows that did not fill an update stay, to be learned from with the next batch.
             recent = recent[-(width + len(labels) % hours_per_update * channels) :]
         learned = (adam.network.parameters.tobytes(), adam.moments.tobytes(), adam.updates)
-        state.update((*learned, recent.tobytes()))
+        state.update((*learned, recent.tobytes(), max(last_time, int(times[-1]))))
 
-    scaled = shared.with_bounds(hours).select(
-        *STATION, "ts", F.col("air_temp").alias("actual"), *[
-            scale(c, c).alias(c) for c in CHANNELS
-        ]
-    )
+    inputs = [scale(channel, channel).alias(name) for channel, name in zip(CHANNELS, _SCALED)]
+    measured = [F.col("air_temp").alias("actual"), "radiation"]
+    scaled = shared.with_bounds(hours).select(*STATION, "ts", *measured, *inputs)
     outputs = scaled.groupBy(*STATION).applyInPandasWithState(
         forecast_then_learn, _OUTPUT, _STATE, "append", GroupStateTimeout.NoTimeout
     )
-    temperatures = ("prediction", "shared_prediction", "persistence")
-    degrees = {name: unscale(F.col(name), "air_temp") for name in temperatures}
+    degrees = {name: unscale(F.col(name), "air_temp") for name in _TEMPERATURES}
     forecasts = shared.with_bounds(outputs).withColumns(degrees).select(*outputs.columns)
     return forecasts.writeStream.format("parquet").options(
         path=child(output_dir, "forecasts"), checkpointLocation=child(output_dir, "checkpoint")
     )
 
 
+def _read_output(spark: SparkSession, output_dir: str) -> DataFrame:
+    return spark.read.schema(_OUTPUT).parquet(child(output_dir, "forecasts"))
+
+
 def _forecast_and_update(
     adam: Adam, inputs: np.ndarray, labels: np.ndarray, size: int
 ) -> np.ndarray:

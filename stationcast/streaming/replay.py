@@ -10,20 +10,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stationcast.functions.clock import year_start
-from stationcast.sources.folders import child, concurrently, fitted_defaults, make_folder
-from stationcast.sources.logger_folders import ANY_FILE_AGE
+from stationcast.sources.folders import child, concurrently, make_folder
 from stationcast.sources.tables import REQUIRED_COLUMNS, declared_schema, read_table
 
 DELIVERIES = 3
 
+# A batch takes files, oldest first, up to this total size, and always at least one.
+BATCH_BYTES = 1 << 30
+
+# A file stream ignores files older than this. Deliveries that keep their age must still count.
+_ANY_FILE_AGE = "36500d"
+
 # The column by which the rows of each table arrive.
 _ARRIVAL = {"readings": "received_at", "station_hours": "ts", "forecasts": "logged_at"}
 
 
-def read_table_stream(spark: SparkSession, inbox: str, name: str) -> DataFrame:
+def read_table_stream(
+    spark: SparkSession, inbox: str, name: str, batch_bytes: int | None = BATCH_BYTES
+) -> DataFrame:
     """The Parquet files that appear in `<inbox>/<name>`, read with the table's declared schema."""
     make_folder(spark, child(inbox, name))
-    reader = spark.readStream.schema(declared_schema(name)).option("maxFileAge", ANY_FILE_AGE)
+    reader = spark.readStream.schema(declared_schema(name)).option("maxFileAge", _ANY_FILE_AGE)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(child(inbox, name))
 
 
@@ -37,20 +46,21 @@ def each_batch(
 
 def drain(writer: DataStreamWriter) -> None:
     """Start a stream from its checkpoint, process what has arrived and stop it."""
-    with fitted_defaults(SparkSession.active()):
-        writer.trigger(availableNow=True).start().awaitTermination()
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def arrival_cuts(
     rows: DataFrame, arrival: str, parts: int = DELIVERIES, longest: timedelta | None = None
 ) -> list[Column]:
-    """For each boundary between parts of about equal size, whether a row has arrived before it.
+    """For each boundary between the parts of a history, whether a row has arrived before it.
 
-    Further boundaries are added where a part could otherwise span more time than `longest`.
+    Parts hold about equally many distinct arrival times, so a bulk delivery cannot swallow a
+    boundary. Further ones are added where a part could otherwise span more time than `longest`.
     """
     second = (F.col(arrival) - year_start(1970)).cast("long")
     shares = [part / parts for part in range(1, parts)]
-    cuts = rows.agg(F.percentile_approx(second, shares, 100)).first()[0] or []
+    times = rows.select(second.alias("second")).distinct()
+    cuts = times.agg(F.percentile_approx(F.col("second") + 1, shares, 100)).first()[0] or []
     if longest:
         span_start = second - F.pmod(second, F.lit(int(longest.total_seconds())))
         cuts += sorted(start for (start,) in rows.select(span_start).distinct().collect())[1:]
@@ -73,8 +83,11 @@ def replay(
     job: Callable[..., DataStreamWriter],
     longest: timedelta | None = None,
 ) -> None:
-    """Feed whole tables to a job on their streams, which stops and restarts between deliveries."""
-    writer = job(*[read_table_stream(spark, inbox, name) for name in names])
+    """Feed whole tables to a job on their streams, which stops and restarts between deliveries.
+
+    The files of a delivery are not in time order, so each delivery is taken as one batch.
+    """
+    writer = job(*[read_table_stream(spark, inbox, name, batch_bytes=None) for name in names])
 
     def uploads(name: str) -> list[Callable[[], None]]:
         parts = deliveries(read_table(spark, data_dir, name), _ARRIVAL[name], longest=longest)

@@ -30,6 +30,7 @@ SCHEMAS = {
     "readings": {"reading_id": _ID, "station_id": _ID, "ts": _TIME, "received_at": _TIME}
     | dict.fromkeys(["air_temp", "radiation", "humidity", "wind_speed", "pressure"], _DOUBLE),
     "station_hours": {"station_id": _ID, "ts": _TIME, "air_temp": _DOUBLE, "radiation": _DOUBLE},
+    "serviced_hours": {"station_id": _ID, "ts": _TIME, "air_temp": _DOUBLE, "radiation": _DOUBLE},
     "forecasts": {"station_id": _ID, "forecaster": _TEXT, "ts": _TIME}
     | {"prediction": _DOUBLE, "logged_at": _TIME},
     "shared_models": {"model_name": _TEXT} | _MODEL,

@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 
 from stationcast.jobs import experiments
 from stationcast.jobs.drift import retrain_drifted
-from stationcast.jobs.training import held_out_segments, train_fleet
+from stationcast.jobs.training import held_out_segments, train_fleet, train_shared, untrained_model
 from stationcast.learning.forecasting import predict
-from stationcast.learning.models import read_serving_model
-from stationcast.learning.pooled_training import Sharding
-from stationcast.plans import logger_files, training
+from stationcast.learning.models import as_stored, read_serving_model
+from stationcast.plans import logger_files, scoring, training
 from stationcast.plans.logger_files_sql import PREPROCESS_LOGGER_FILES
+from stationcast.plans.scoring_sql import RANK_SHARED_MODELS
 from stationcast.settings import RECIPE
 from stationcast.sources.tables import REQUIRED_COLUMNS, read_table, require_columns
-from tests.awkward_fleet import hours_frame, weather
+from tests.awkward_fleet import HOUR, hours_frame, model, weather, write_tables
 from tests.brute_force import TEST, TRAIN, Model, held_out_labels, load, mae, series, windows
 from tests.comparing import assert_same_rows, fetch, run_sql
 
@@ -87,6 +87,48 @@ def test_networks_trained_from_raw_files_beat_persistence(spark, fleet_dir):
     assert_skill(rows, windows_needed=500)
 
 
+def test_published_forecasts_and_errors_follow_from_the_new_models(spark, fleet_dir):
+    result = fetch(logger_files.train_evaluate_publish(spark, fleet_dir))
+    stations = dict(series(run_sql(PREPROCESS_LOGGER_FILES, fleet_dir).to_pandas()))
+    counts = {station: len(windows(rows, TRAIN)[1]) for station, rows in stations.items()}
+    trained = {station: count for station, count in counts.items() if count}
+    assert dict(zip(result.station_id, result.train_windows)) == trained
+    shapes = {"w1": (64, 48), "b1": 64, "w2": (32, 64), "b2": 32, "w3": (1, 32), "b3": 1}
+    for row in result.to_dict("records"):
+        parts = np.split(row["weights"], np.cumsum([np.prod(s) for s in shapes.values()])[:-1])
+        saved = Model(row | {name: part.reshape(shapes[name]) for name, part in zip(shapes, parts)})
+        rows = stations[row["station_id"]]
+        inputs, labels = windows(rows, TEST)
+        labels["prediction"] = saved.forecast(inputs)
+        latest = rows[["air_temp", "radiation"]].to_numpy()[None, -24:]
+        expected = [len(labels), mae(labels, "prediction"), mae(labels, "persistence")]
+        expected += [*saved.forecast(latest), rows.air_temp.min(), rows.radiation.max()]
+        names = ("test_windows", "mae", "persistence_mae", "prediction", "temp_lo", "rad_hi")
+        np.testing.assert_allclose([row[name] for name in names], expected, atol=1e-9)
+        assert row["ts"] == rows.ts.max() + HOUR
+    scored = result.query("train_windows >= 500 and test_windows > 0")
+    assert scored.eval("(persistence_mae - mae) * test_windows").sum() > 0
+
+
+def test_a_study_under_another_sites_settings_beats_persistence(spark, fleet_dir):
+    second = "list_position(names, 'AirTC_2_Avg')"
+    sql = PREPROCESS_LOGGER_FILES.replace("data/[^/]*/[^/]*/[^/]*msgg10m", ".*")
+    sql = sql.replace(second, f"coalesce(list_position(names, 'AirTC_1_Avg'), {second})")
+    sql = sql.replace("_all(names,", "_all([replace(n, 'TC_1', 'TC_2') FOR n IN names],")
+    parts = []
+    for _, rows in series(run_sql(sql, fleet_dir).to_pandas()):
+        testing = rows.ts >= "2025-05-01"
+        unbroken = rows.ts.groupby(testing).diff(12) == 12 * HOUR
+        labels = rows.assign(actual=rows.air_temp, persistence=rows.air_temp.shift())
+        parts.append(labels[unbroken & testing].assign(train_windows=(unbroken & ~testing).sum()))
+    result = logger_files.run_study_from_settings(spark, fleet_dir)
+    rows = on_labels(result, pd.concat(parts).query("train_windows > 0"))
+    assert (rows.train_windows == rows.train_windows_label).all()
+    assert ((rows.period == "day") == rows.ts.dt.hour.between(6, 17)).all()
+    assert (rows.good == ((rows.prediction - rows.actual).abs() < 1)).all()
+    assert_skill(rows, windows_needed=500)
+
+
 def test_study_finds_the_network_better_than_its_ablation_and_persistence(spark, fleet_dir):
     result = fetch(training.run_forecast_study(spark, fleet_dir)).set_index(
         ["metric", "station_id"]
@@ -161,14 +203,31 @@ def test_backtest_beats_persistence(spark, fleet_dir):
     assert_skill(rows)
 
 
-def test_backtest_never_looks_ahead_whether_sharded_or_not(hours, awkward_dir, tmp_path):
-    sharding, cut = Sharding(shard_windows=200, unsharded_windows=400), datetime(2026, 4, 2)
+def test_a_very_long_backtest_fold_is_trained_by_plain_adam(spark, tmp_path):
+    rows = weather(1, datetime(2022, 12, 1), 27_100)
+    recipe = replace(RECIPE, epochs=1)
+    result = fetch(experiments.backtest(hours_frame(spark, rows), str(tmp_path), recipe))
+    table = pd.DataFrame(rows, columns=["station_id", "ts", "air_temp", "radiation"])
+    inputs, labels = windows(table, range(2022, 2026))
+    start = untrained_model("start", hours_frame(spark, rows).where("year(ts) < 2026"), recipe)
+    plain = Model(as_stored(start.as_row(spark), recipe.sizes).first().asDict())
+    order = np.random.default_rng([recipe.seed, 1, 0]).permutation(len(labels))
+    for batch in np.split(order, range(32, len(order), 32)):
+        plain.learn(inputs[batch], labels.actual.iloc[batch], recipe.learning_rate)
+    last_fold = result[result.ts.dt.year == 2026]
+    assert set(last_fold.train_windows) == {len(labels)} and len(labels) > 3 * 8784
+    expected = plain.forecast(windows(table, [2026])[0])
+    np.testing.assert_allclose(last_fold.prediction, expected, atol=0.02)
+
+
+def test_backtest_never_looks_ahead(hours, awkward_dir, tmp_path):
+    cut = datetime(2026, 4, 2)
     past = "ts <= TIMESTAMP_NTZ '2026-04-02 00:00:00'"
-    result = experiments.backtest(hours, str(tmp_path / "a"), QUICK, sharding)
+    result = experiments.backtest(hours, str(tmp_path / "a"), QUICK)
     rows = on_labels(result, backtest_labels(awkward_dir))
     assert (rows.train_windows == rows.train_windows_label).all() and (rows.ts == cut).any()
     other_future = shifted(hours, F.expr(past.replace("<=", ">=")), air_temp=50, radiation=900)
-    changed = experiments.backtest(other_future, str(tmp_path / "b"), QUICK, sharding)
+    changed = experiments.backtest(other_future, str(tmp_path / "b"), QUICK)
     forecasts = [r.where(past).select("station_id", "ts", "prediction") for r in (changed, result)]
     assert_same_rows(*forecasts, tolerance=0)
 
@@ -211,7 +270,29 @@ def test_weights_depend_on_neither_other_stations_nor_test_rows_nor_partitioning
     alone = hours.where("station_id = 1").repartition(5)
     alone = alone.withColumn("ts", F.when(F.year("ts") == 2026, mirrored).otherwise(F.col("ts")))
     own = train_fleet(alone, str(tmp_path / "alone"), recipe=QUICK)
-    assert own.drop("fingerprint").collect() == fleet.drop("fingerprint").collect()
+    origin = ("fingerprint", "model_id", "saved_at")
+    assert own.drop(*origin).collect() == fleet.drop(*origin).collect()
+
+
+def test_test_rows_never_change_weights_whose_scaler_is_fitted_on_training_rows(hours, tmp_path):
+    def saved(rows, name: str) -> list:
+        recipe = replace(QUICK, fit_on="train", contiguous=True)
+        own = train_fleet(rows, str(tmp_path / name), recipe=recipe).sort("station_id")
+        train_shared(rows, str(tmp_path / f"{name}-shared"), recipe=recipe)
+        shared = hours.sparkSession.read.parquet(str(tmp_path / f"{name}-shared/model"))
+        return [models.drop("saved_at").collect() for models in (own, shared)]
+
+    other_test_rows = shifted(hours, F.year("ts") == 2026, air_temp=50, radiation=900)
+    assert saved(hours, "a") == saved(other_test_rows, "b")
+    counted = pd.read_parquet(tmp_path / "a/models").train_windows.sum()
+    assert counted == pd.read_parquet(tmp_path / "a-shared/checkpoints/networks").train_windows[0]
+
+
+def test_hundreds_of_shared_models_are_ranked(spark, tmp_path):
+    models = [(f"model-{seed}", *model(seed)) for seed in range(300)]
+    rows = [row for station in (1, 2) for row in weather(station, datetime(2026, 3, 1), 30)]
+    tables = write_tables(tmp_path, shared_models=models, station_hours=rows)
+    assert_same_rows(scoring.rank_shared_models(spark, tables), run_sql(RANK_SHARED_MODELS, tables))
 
 
 def test_saved_station_models_explain_their_forecasts(hours, awkward_dir, tmp_path):
@@ -230,7 +311,14 @@ def test_saved_station_models_explain_their_forecasts(hours, awkward_dir, tmp_pa
 
 def test_drift_decisions_follow_from_the_reported_figures(spark, data_dir):
     result = fetch(training.retrain_on_drift(spark, data_dir))
-    assert list(result.station_id) == sorted(set(held_out_labels(load(data_dir)).station_id))
+    first, later = result[result.episode == 1], result.episode > 1
+    assert list(first.station_id) == sorted(set(held_out_labels(load(data_dir)).station_id))
+    before = result.astype({"model_id": str}).shift()[later]
+    assert (result.first_date[later] > before.trial_end).all()
+    replaced = result.model_id.astype(str)[later] != before.model_id
+    assert (replaced == (before.decision == "promoted")).all()
+    last = result.groupby("station_id").tail(1).dropna(subset="trial_end")
+    assert (last.last_date <= last.trial_end).all()
     assert (result.drift_date.isna() == (result.decision == "steady")).all()
     drifted = result[result.drift_date.notna()]
     assert len(drifted) > 0
@@ -239,6 +327,14 @@ def test_drift_decisions_follow_from_the_reported_figures(spark, data_dir):
     assert (better == (drifted.decision == "promoted")).all()
 
 
+def test_serviced_stations_are_watched_to_their_last_day(spark, fleet_dir):
+    result = fetch(training.retrain_serviced_stations(spark, fleet_dir))
+    labels = held_out_labels(load(fleet_dir, "serviced_hours"))
+    last = result.groupby("station_id").tail(1)
+    assert list(last.last_date) == list(labels.groupby("station_id").ts.max().dt.date)
+    assert "promoted" in set(result[result.episode > 1].decision)
+
+
 def test_a_station_whose_climate_shifts_gets_a_better_model(spark, fleet_dir, tmp_path):
     real = load(fleet_dir).query("ts.dt.year == 2026").sort_values("ts")
     longest = real[real.station_id == real.station_id.mode()[0]]
@@ -250,11 +346,29 @@ def test_a_station_whose_climate_shifts_gets_a_better_model(spark, fleet_dir, tm
     hours = hours_frame(spark, moved + earlier + weather(2, datetime(2026, 3, 1), 100))
     own = read_table(spark, fleet_dir, "station_models")
     shared = read_serving_model(spark, fleet_dir)
-    drifted, brief = retrain_drifted(hours, own, shared, str(tmp_path)).sort("station_id").collect()
+    episodes = retrain_drifted(hours, own, shared, str(tmp_path))
+    drifted, brief = episodes.where("episode = 1").sort("station_id").collect()
     assert (drifted.decision, brief.decision) == ("promoted", "steady")
     assert 0 <= (drifted.drift_date - shift.date()).days <= 2
     known_rows = sum(ts.date() <= drifted.drift_date for _, ts, _, _ in moved + earlier)
     assert drifted.train_windows == known_rows - 24
     promoted = spark.read.parquet(str(tmp_path / "promoted_models"))
     require_columns(promoted, REQUIRED_COLUMNS["station_models"], "promoted_models")
-    assert [row.station_id for row in promoted.collect()] == [1]
+    promotions = episodes.where("decision = 'promoted'").count()
+    assert [row.station_id for row in promoted.collect()] == [1] * promotions
+
+
+def test_a_rejected_alarm_does_not_end_the_watch(spark, tmp_path):
+    def disturbed(station, ts, temperature, radiation):
+        rattling = datetime(2026, 3, 10) <= ts < datetime(2026, 3, 10, 20)
+        offset = 300 * rattling * (-1) ** ts.hour + 60 * (ts >= shift)
+        return station, ts, temperature + offset, radiation
+
+    shift, past = datetime(2026, 3, 28), weather(1, datetime(2025, 3, 1), 24 * 40)
+    own = train_fleet(hours_frame(spark, past), str(tmp_path / "trained"))
+    present = [disturbed(*row) for row in weather(1, datetime(2026, 3, 1), 24 * 35)]
+    hours = hours_frame(spark, past + present)
+    false_alarm, real = retrain_drifted(hours, own, None, str(tmp_path)).sort("episode").collect()
+    assert false_alarm.decision == "rejected" and false_alarm.trial_end < shift.date()
+    assert real.model_id == false_alarm.model_id and real.drift_date == shift.date()
+    assert real.train_windows > false_alarm.train_windows and real.retrained_mae is not None

@@ -10,8 +10,8 @@ from random import Random
 
 import pandas as pd
 
-from stationcast.functions.logger_text import MISSING_TOKENS
 from stationcast.operators.logger_parsing import all_measurements, parse_files, sound_lines
+from stationcast.settings import MISSING_TOKENS
 from tests.awkward_fleet import frame
 from tests.comparing import assert_same_rows
 

@@ -40,7 +40,7 @@ def test_a_network_small_enough_to_check_by_hand():
 
 def test_each_epoch_uses_every_window_once_in_a_new_order():
     schedule = Course([np.zeros(2 * 64), np.zeros(2 * 54)], QUICK, until=3).schedule()
-    epochs = schedule.reshape(3, 3 * 32)
+    epochs = np.reshape(list(schedule), (3, 3 * 32))
     for epoch in epochs:
         assert sorted(epoch[:70]) == list(range(70)) and set(epoch[70:]) == {-1}
     assert len({tuple(epoch) for epoch in epochs}) == 3

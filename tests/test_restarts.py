@@ -3,9 +3,10 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
+from random import Random
 
 import pandas as pd
 import pytest
@@ -28,9 +29,9 @@ from stationcast.plans import logger_files_sql, streams_sql
 from stationcast.settings import RECIPE
 from stationcast.sources.logger_folders import write_logger_files
 from stationcast.sources.tables import read_table
-from stationcast.streaming import forecasts, ingest
+from stationcast.streaming import forecasts, ingest, live_service, online_learning
 from stationcast.streaming.replay import deliveries, drain, read_table_stream
-from tests.awkward_fleet import hours_frame, weather
+from tests.awkward_fleet import frame, hours_frame, shared_models, weather, write_tables
 from tests.comparing import assert_same_rows, configured, run_sql
 
 QUICK = replace(RECIPE, epochs=4)
@@ -80,7 +81,7 @@ def archive(spark, awkward_dir):
 @pytest.mark.parametrize("table", ["loaded_files", "quarantine", "first_readings", "hourly"])
 def test_file_loader_finishes_a_stopped_run(spark, archive, awkward_dir, tmp_path, table):
     folder = str(tmp_path)
-    with stopped_while_writing(f"{table}/updates/version=0"):
+    with stopped_while_writing(f"{table}/updates/era=0/version=0"):
         load_new_files(archive.where("delivered_at < TIMESTAMP_NTZ '2026-06-02'"), folder)
     expected = run_sql(logger_files_sql.UPSERT_HOURLY_FROM_FILES, awkward_dir)
     assert_same_rows(load_new_files(archive, folder), expected)
@@ -93,7 +94,7 @@ def test_file_loader_finishes_a_stopped_run(spark, archive, awkward_dir, tmp_pat
 def test_a_corrected_file_rewrites_only_the_hours_it_touches(archive, tmp_path):
     load_new_files(archive.where("path <> 'data/03/31/B_msgg10m.dat'"), str(tmp_path))
     load_new_files(archive, str(tmp_path))
-    update = pd.read_parquet(tmp_path / "hourly/updates/version=1").sort_values("ts")
+    update = pd.read_parquet(tmp_path / "hourly/updates/era=0/version=1").sort_values("ts")
     assert list(zip(update.ts.dt.hour, update.deleted)) == [(2, False), (5, True)]
 
 
@@ -109,9 +110,12 @@ def test_logger_stream_replays_a_half_written_batch(spark, archive, awkward_dir,
     watched, folder = str(tmp_path / "watched"), str(tmp_path / "out")
     early, late = deliveries(archive, "delivered_at", parts=2)
     write_logger_files(early, watched)
-    with stopped_while_writing("hourly/updates/version=0"):
+    ingest.announce_new_files(spark, watched, folder)
+    with stopped_while_writing("hourly/updates/era=0/version=0"):
         drain(ingest.ingest_logger_folders(spark, watched, folder))
     write_logger_files(late, watched)
+    for _ in range(2):
+        ingest.announce_new_files(spark, watched, folder)
     drain(ingest.ingest_logger_folders(spark, watched, folder))
     expected = run_sql(streams_sql.STREAM_LOGGER_FILES, awkward_dir)
     assert_same_rows(file_store(spark, folder).hours.read().select(expected.column_names), expected)
@@ -170,7 +174,7 @@ def test_table_streams_replay_a_half_written_batch(
             rows.write.parquet(f"{inbox}/{name}", mode="append")
 
     deliver(0)
-    with stopped_while_writing(f"{half_written}/updates/version=0"):
+    with stopped_while_writing(f"{half_written}/updates/era=0/version=0"):
         drain(writer)
     deliver(1)
     drain(writer)
@@ -192,20 +196,20 @@ def test_forecast_stream_refuses_rows_older_than_issued_forecasts(spark, awkward
 
 def test_fleet_training_goes_on_with_the_unsaved_stations(hours, tmp_path):
     folder = str(tmp_path / "stopped")
-    with stopped_while_writing("models/updates/version=1"):
+    with stopped_while_writing("models/updates/era=0/version=1"):
         train_fleet(hours, folder, recipe=QUICK, stations_per_wave=3)
-    first_wave = tmp_path / "stopped/models/updates/version=0"
+    first_wave = tmp_path / "stopped/models/updates/era=0/version=0"
     saved = files_in(first_wave)
-    resumed = train_fleet(hours, folder, recipe=QUICK).sort("station_id").collect()
+    resumed = train_fleet(hours, folder, recipe=QUICK).drop("saved_at").sort("station_id").collect()
     assert files_in(first_wave) == saved and 0 < len(pd.read_parquet(first_wave)) < len(resumed)
     unbroken = train_fleet(hours, str(tmp_path / "unbroken"), recipe=QUICK)
-    assert resumed == unbroken.sort("station_id").collect()
+    assert resumed == unbroken.drop("saved_at").sort("station_id").collect()
 
 
 def test_fleet_training_retrains_exactly_the_stations_whose_rows_changed(hours, tmp_path):
     train_fleet(hours.where("station_id <> 4 OR year(ts) > 2024"), str(tmp_path), recipe=QUICK)
     models = train_fleet(hours, str(tmp_path), recipe=QUICK)
-    assert list(pd.read_parquet(tmp_path / "models/updates/version=1").station_id) == [4]
+    assert list(pd.read_parquet(tmp_path / "models/updates/era=0/version=1").station_id) == [4]
     assert [row.train_windows for row in models.where("station_id = 4").collect()] == [116]
 
 
@@ -222,16 +226,15 @@ def test_a_restart_under_other_settings_is_refused(hours, tmp_path):
 
 
 def test_shared_training_resumes_to_the_same_result_on_any_layout(spark, hours, tmp_path):
-    sharding = Sharding(shard_windows=10, unsharded_windows=10, sync_epochs=2)
+    sharding = Sharding(shard_windows=10, checkpoint_epochs=2)
     train = partial(train_shared, recipe=QUICK, sharding=sharding)
     with stopped_while_writing("checkpoints/epoch-4"):
         train(hours, str(tmp_path / "stopped"))
     checkpoint = files_in(tmp_path / "stopped/checkpoints/epoch-2")
     resumed = train(hours, str(tmp_path / "stopped")).toArrow()
     assert checkpoint and files_in(tmp_path / "stopped/checkpoints/epoch-2") == checkpoint
-    never_broadcast = replace(sharding, broadcast_bytes=0)
     with configured(spark, {"spark.sql.shuffle.partitions": "3"}):
-        unbroken = train(hours.repartition(7), str(tmp_path / "unbroken"), sharding=never_broadcast)
+        unbroken = train(hours.repartition(7), str(tmp_path / "unbroken"))
         assert_same_rows(resumed, unbroken, tolerance=0)
 
 
@@ -245,6 +248,8 @@ def test_exact_training_resumes_from_its_last_whole_checkpoint(spark, hours, awk
     assert models[0].drop("saved_at").collect() == models[1].drop("saved_at").collect()
     with pytest.raises(ValueError, match="no checkpoint"):
         train_on_exact_gradient(hours, str(tmp_path / "new"), 12)
+    with pytest.raises(ValueError, match="use a new folder"):
+        train_on_exact_gradient(hours.where("station_id <> 7"), str(tmp_path / "whole"), 14)
 
 
 def test_end_to_end_job_skips_finished_stages_and_redoes_others(spark, archive, tmp_path):
@@ -262,3 +267,87 @@ def test_end_to_end_job_skips_finished_stages_and_redoes_others(spark, archive,
     daily = spark.read.parquet(str(stopped / "daily_scorecards"))
     assert daily.agg(F.sum("number_pred")).first()[0] == resumed.count() == 16
     assert (stopped / "quarantine/_SUCCESS").exists()
+
+
+def test_end_to_end_job_follows_another_folder_and_newly_delivered_files(spark, archive, tmp_path):
+    def stations_forecast(input_name: str) -> set[int]:
+        folders = (str(tmp_path / input_name), str(tmp_path / "out"))
+        result = forecast_from_logger_folders(spark, *folders, recipe=QUICK)
+        return {row.station_id for row in result.collect()}
+
+    def deliver(station: int, input_name: str) -> None:
+        files = archive.where("station_id = 3").withColumn("station_id", F.lit(station))
+        write_logger_files(files, str(tmp_path / input_name))
+
+    deliver(3, "first")
+    deliver(30, "second")
+    assert (stations_forecast("first"), stations_forecast("second")) == ({3}, {30})
+    deliver(31, "second")
+    assert stations_forecast("second") == {30, 31}
+
+
+def test_a_bulk_delivery_still_leaves_three_runs(spark):
+    times = [datetime(2026, 6, day) for day in [1, *[2] * 98, 3]]
+    files = frame(spark, "logger_files", [(1, str(n), time, "") for n, time in enumerate(times)])
+    assert [part.count() for part in deliveries(files, "delivered_at")] == [1, 98, 1]
+
+
+def test_online_learning_sets_late_and_repeated_rows_aside(spark, awkward_dir, tmp_path):
+    def learn(name: str, *batches: list[tuple]) -> str:
+        folder = str(tmp_path / name)
+        stream = read_table_stream(spark, folder, "station_hours")
+        model = read_serving_model(spark, awkward_dir)
+        writer = online_learning.learn_online(stream, model, folder)
+        for rows in batches:
+            hours_frame(spark, rows).write.parquet(f"{folder}/station_hours", mode="append")
+            drain(writer)
+        return folder
+
+    rows = weather(1, datetime(2026, 3, 1), 120)
+    late = rows.pop(5)
+    tidy = learn("tidy", rows)
+    untidy = learn("untidy", rows[:60], [late, rows[59]], [*rows[60:], rows[80], rows[20]])
+    read = partial(online_learning.read_online_forecasts, spark)
+    assert_same_rows(read(untidy), read(tidy))
+    set_aside = hours_frame(spark, [late, rows[59], rows[80], rows[20]])
+    assert_same_rows(online_learning.read_late_rows(spark, untidy), set_aside)
+
+
+def test_live_service_revises_exactly_the_forecasts_that_late_messages_affect(
+    spark, awkward_dir, tmp_path
+):
+    random, folder = Random(0), str(tmp_path / "out")
+    dense = weather(1, datetime(2025, 12, 28), 200)
+    sparse = weather(2, datetime(2024, 1, 1), 90, step=timedelta(days=6))
+    short = weather(3, datetime(2026, 3, 31), 26)
+
+    def messages(number: int, rows: list[tuple], temperature: float | None = 0.0) -> list[tuple]:
+        lost = temperature is None
+        shifted = [(s, ts, None if lost else t + temperature, r) for s, ts, t, r in rows]
+        return [(number, station, ts, ts, *values) for station, ts, *values in shifted]
+
+    # Later batches have lower message numbers, so they displace what is stored.
+    batches = [
+        messages(9, random.sample(dense + sparse, 270) + short),
+        messages(8, [dense[95], sparse[40], short[0]], None) + messages(8, dense[150:152], 1.0),
+        messages(7, [sparse[2]], None) + messages(7, [dense[10], sparse[88]]),
+        messages(6, dense + sparse),
+    ]
+    feed = read_table_stream(spark, str(tmp_path), "readings")
+    writer = live_service.serve_feed(feed, read_serving_model(spark, awkward_dir), folder)
+    table, so_far, before = live_service.live_forecast_table(spark, folder), [], set()
+    for version, batch in enumerate(batches):
+        frame(spark, "readings", batch).write.parquet(str(tmp_path / "readings"), mode="append")
+        if version == 1:
+            with stopped_while_writing("forecasts/updates/era=0/version=1"):
+                drain(writer)
+        drain(writer)
+        so_far += batch
+        inputs = {"readings": so_far, "shared_models": shared_models()}
+        tables = write_tables(tmp_path / str(version), **inputs)
+        expected = run_sql(streams_sql.STREAM_FEED_TO_FORECASTS, tables)
+        assert_same_rows(table.read(), expected)
+        after = {tuple(row.values()) for row in expected.to_pylist()}
+        written = {row[:2] for row in table.read_update(version).collect()}
+        assert written == {row[:2] for row in after - before}
+        before = after

@@ -7,24 +7,27 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from stationcast.jobs.publishing import publish_forecasts
+from stationcast.jobs.preprocessing import preprocess_logger_folders
+from stationcast.jobs.publishing import publish_forecasts, published_table
 from stationcast.learning.models import read_serving_model
-from stationcast.sources.folders import fitted_defaults, scratch_folder, store_by_month
-from stationcast.sources.hourly_csv import read_series_csv, write_series_csv
+from stationcast.sources.folders import scratch_folder, store_by_month
+from stationcast.sources.hourly_csv import read_series_csv, write_fleet_csv, write_series_csv
 from stationcast.sources.keyed_table import KeyedTable
+from stationcast.sources.logger_folders import read_listed_files
 from stationcast.sources.tables import declared_schema, read_table
-from tests.awkward_fleet import hours_frame, weather
+from tests.awkward_fleet import hours_frame, logger_text, weather
 from tests.comparing import assert_same_rows, configured, fetch
 
 HEADER = "TIMESTAMP,AirTC_2_Avg,SWUpper_Avg"
 MARCH, APRIL = datetime(2024, 3, 31, 2), datetime(2024, 4, 1)
 
 
-def test_csv_keeps_every_bit_and_replaces_earlier_output(spark, tmp_path):
+@pytest.mark.parametrize("write", [write_series_csv, write_fleet_csv])
+def test_csv_keeps_every_bit_and_replaces_earlier_output(spark, tmp_path, write):
     write_series_csv(hours_frame(spark, [(9, MARCH, 1.0, 1.0)]), str(tmp_path))
     hours = hours_frame(spark, [(-1, MARCH, 0.1 + 0.2, 5e-324), (2**62, APRIL, -1 / 3, 1.7e308)])
     with configured(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-        write_series_csv(hours, str(tmp_path))
+        write(hours, str(tmp_path))
     assert_same_rows(read_series_csv(spark, str(tmp_path)), hours, tolerance=0)
 
 
@@ -106,20 +109,62 @@ def test_a_keyed_table_without_a_time_compacts_itself(spark, tmp_path):
     assert [row.air_temp for row in table.read_all_versions().collect()] == [31]
 
 
+def test_an_old_table_is_read_from_a_bounded_number_of_folders(spark, tmp_path):
+    schema, expected = declared_schema("station_hours"), {}
+    table = KeyedTable(spark, str(tmp_path), schema, ["station_id", "ts"], "ts", compact_every=16)
+    for step, version in enumerate(range(200, 300)):
+        ts = datetime(2024, 1 + step // 10, 1 + step % 3)
+        # The last updates of February delete all its rows.
+        expected[ts] = None if 17 <= step < 20 else float(step)
+        row = hours_frame(spark, [(1, ts, expected[ts], 0.0)])
+        table.upsert(row, version, deleted=F.col("air_temp").isNull())
+    current = {row.ts: row.air_temp for row in table.read().collect()}
+    assert current == {ts: value for ts, value in expected.items() if value is not None}
+    opened = {path.rpartition("/")[0] for path in table.read([date(2024, 1, 2)]).inputFiles()}
+    assert len(opened) == 3 + 1
+    last_snapshot = tmp_path / "snapshots/era=1/version=296"
+    assert len(list(last_snapshot.glob("month=*"))) == 2
+
+
 def test_publishing_twice_changes_nothing_and_lists_short_series(spark, awkward_dir, tmp_path):
     hours, own = (read_table(spark, awkward_dir, n) for n in ("station_hours", "station_models"))
     arguments = (hours, own, read_serving_model(spark, awkward_dir), str(tmp_path))
     first = publish_forecasts(*arguments).toArrow()
     assert_same_rows(publish_forecasts(*arguments), first, tolerance=0)
+    assert published_table(spark, str(tmp_path)).read_all_versions().count() == len(first)
     assert pd.read_parquet(tmp_path / "short_series").to_numpy().tolist() == [[-9, 1]]
 
 
-def test_fitted_defaults_respect_the_session_and_leave_no_trace(spark):
-    listing = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    with configured(spark, {"spark.sql.shuffle.partitions": "3"}), fitted_defaults(spark):
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
-        assert int(spark.conf.get(listing)) == spark.sparkContext.defaultParallelism
-    assert spark.conf.get(listing, None) is None
+def test_odd_folders_and_names_are_read_or_quarantined(spark, tmp_path):
+    text = logger_text('"2024-04-01 00:00:00",1,1')
+    places = ["7/data/04/01/00:10_msgg10m.dat", "roof/data/04/01/msgg10m.dat"]
+    places += ["data/04/01/msgg10m.dat"]
+    places += ["7/data/04/01/.half_written_msgg10m.dat", "7/notes.txt", "8/data/04/01/msgg10m.dat"]
+    for place in places:
+        (tmp_path / "in" / place).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / place).write_text("" if place.startswith("8") else text)
+    hours = preprocess_logger_folders(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert list(fetch(hours).station_id) == [0, 7]
+    quarantine = pd.read_parquet(tmp_path / "out/quarantine")
+    assert dict(zip(quarantine.path, quarantine.status)) == {
+        "roof/data/04/01/msgg10m.dat": "unknown_station",
+        "data/04/01/msgg10m.dat": "missing_column",
+    }
+
+
+def test_scan_tasks_grow_with_the_input(spark, tmp_path):
+    def logger_tasks(files: int) -> int:
+        columns = ("id AS station_id", "'' AS path", "'' AS location", "1000000 AS size")
+        manifest = spark.range(files).selectExpr(*columns)
+        return read_listed_files(manifest, str(tmp_path)).rdd.getNumPartitions()
+
+    def csv_tasks(rows: int) -> int:
+        write_fleet_csv(hours_frame(spark, weather(1, MARCH, rows)).coalesce(1), str(tmp_path))
+        with configured(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+            return read_series_csv(spark, str(tmp_path)).rdd.getNumPartitions()
+
+    assert logger_tasks(64_000) > 9 * logger_tasks(6_400) > 800
+    assert csv_tasks(5_000) > 9 * csv_tasks(500) > 100
 
 
 def test_scratch_folders_are_fresh_and_shared_and_never_local_on_a_cluster():

@@ -32,7 +32,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that holds a benchmark item, with or without an id. Null and empty texts stay."""
+    """Drop each row that holds a benchmark item, even without an id. Null and empty texts stay."""
     return drop_leaked(docs, find_leaks(docs, queries.benchmark_items(spark, sf_dir)))
 
 
@@ -47,7 +47,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row a `shard` out of 24 and a `slot` in it. Equal ids, or null ones, share a shard."""
+    """Give each row a `shard` out of 24 and a `slot` in it. Equal or null ids share a shard."""
     return assign_shards(docs, queries.SHARD_WEIGHTS)
 
 

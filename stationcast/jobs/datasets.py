@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationcast.operators.scaling import minmax_fit
+from stationcast.operators.scaling import bound_names, minmax_fit, scale
 from stationcast.operators.segments import pack
 from stationcast.operators.splits import STATION_SPLIT, split_of
 from stationcast.operators.windows import scaled_inputs, sliding_windows
@@ -28,6 +28,8 @@ def store_training_windows(
         fitted = minmax_fit(segments.select(*STATION, F.inline("steps")))
         scalers = store(fitted, child(output_dir, "scalers"))
         scalable = segments.where("split IN ('train', 'test')").join(scalers, "station_id")
-        windows = sliding_windows(scalable, STATION_SPLIT, {"features": scaled_inputs()}, window)
-        table = windows.select(*STATION, "ts", "split", "features", "y")
+        keep = [*STATION_SPLIT, *bound_names("air_temp")]
+        windows = sliding_windows(scalable, keep, {"features": scaled_inputs()}, window)
+        label = scale("y", "air_temp").alias("y")
+        table = windows.select(*STATION, "ts", "split", "features", label)
         return store(table, child(output_dir, "windows"), partition_by=["split"])

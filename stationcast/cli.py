@@ -5,6 +5,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import datetime
+from functools import cached_property
 from inspect import getdoc
 
 from pyspark.sql import DataFrame, SparkSession
@@ -109,9 +110,14 @@ _TRAINING = (*_YEARS, *_options(Recipe))
 class Run(argparse.Namespace):
     """The parsed arguments, and the inputs and settings that follow from them."""
 
-    @property
+    @cached_property
     def spark(self) -> SparkSession:
-        return SparkSession.builder.appName("stationcast").getOrCreate()
+        spark = SparkSession.builder.appName("stationcast").getOrCreate()
+        # Caches and stream state keep the default of 200 partitions, far too many for one machine.
+        if spark.sparkContext.master.startswith("local"):
+            setting, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+            spark.conf.set(setting, spark.conf.get(setting, None) or cores)
+        return spark
 
     @property
     def logger(self) -> LoggerFormat:

@@ -27,8 +27,9 @@ def announce_new_files(
 ) -> None:
     """List the stations' folders in tasks, and announce the files that are not loaded yet."""
     listed = list_logger_files(spark, input_dir, logger)
-    new = not_yet_in(loaded_files_table(spark, output_dir), listed)
-    new.hint("rebalance").write.mode("append").parquet(child(output_dir, "announced"))
+    with cached(not_yet_in(loaded_files_table(spark, output_dir), listed)) as new:
+        if new.count():
+            new.hint("rebalance").write.mode("append").parquet(child(output_dir, "announced"))
 
 
 def ingest_logger_folders(

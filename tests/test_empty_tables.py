@@ -7,7 +7,13 @@ from stationcast.plans.catalog import all_queries
 from tests.awkward_fleet import shared_models, write_tables
 
 QUERIES = all_queries()
-NEED_FILES = ["preprocess_logger_files", "logger_files_to_forecasts", "logger_file_manifest"]
+NEED_FILES = [
+    "preprocess_logger_files",
+    "logger_files_to_forecasts",
+    "train_evaluate_publish",
+    "run_study_from_settings",
+    "logger_file_manifest",
+]
 
 
 @pytest.fixture(scope="module")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stationcast.functions.metrics import absolute_error, percentage
 from stationcast.jobs.evaluation import evaluate_model
+from stationcast.learning.models import read_serving_model
 from stationcast.operators import scorecards
 from stationcast.settings import STATION
 from stationcast.sources.tables import read_table
@@ -66,8 +67,8 @@ def test_percentages_send_ties_to_the_even_neighbour(spark):
 
 
 def test_evaluation_writes_reports_that_agree_with_each_other(spark, awkward_dir, tmp_path):
-    hours, models = (read_table(spark, awkward_dir, n) for n in ("station_hours", "shared_models"))
-    evaluate_model(hours, models, "current", str(tmp_path))
+    hours = read_table(spark, awkward_dir, "station_hours")
+    evaluate_model(hours, read_serving_model(spark, awkward_dir), str(tmp_path))
     report = {
         path.name: pd.read_parquet(path).query("station_id == 1") for path in tmp_path.iterdir()
     }

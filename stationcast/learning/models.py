@@ -71,8 +71,9 @@ def load_shared_model(stored: DataFrame, name: str, inputs: int | None = None) -
 
 
 def read_serving_model(spark: SparkSession, data_dir: str) -> SharedModel:
-    """The shared model of a data folder that serves stations without one of their own."""
-    return load_shared_model(read_table(spark, data_dir, "shared_models"), SERVING_MODEL)
+    """The shared model, of the standard window, that serves stations without one of their own."""
+    stored = read_table(spark, data_dir, "shared_models")
+    return load_shared_model(stored, SERVING_MODEL, RECIPE.sizes[0])
 
 
 def newest_models(station_models: DataFrame) -> DataFrame:
@@ -101,7 +102,7 @@ def with_serving_model(
 
 
 def with_every_model(segments: DataFrame, shared_models: DataFrame) -> DataFrame:
-    """Each segment once with each shared model.
+    """Each segment once with each shared model, all of which must be of the standard window.
 
     Stations are dealt into lanes and models into groups of bounded size. Every lane meets every
     group under a join key of its own, so neither side has to fit in one place.
@@ -109,7 +110,8 @@ def with_every_model(segments: DataFrame, shared_models: DataFrame) -> DataFrame
     lanes = task_count(segments.sparkSession)
     groups = max(ceil(shared_models.count() / _MODELS_PER_GROUP), 1)
     stations = segments.withColumn("lane", F.pmod(F.hash(*STATION), lanes))
-    models = as_network(shared_models).withColumn("group", F.pmod(F.hash("model_name"), groups))
+    models = as_network(shared_models, RECIPE.sizes[0])
+    models = models.withColumn("group", F.pmod(F.hash("model_name"), groups))
     stations = stations.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
     models = models.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     return stations.join(models, ["lane", "group"]).drop("lane", "group")

@@ -3,8 +3,8 @@
 Overlapping windows repeat every value 24 times. Segments hold each value once, so they are what
 gets shuffled, joined with models, cached and sent to Python; windows are cut from them last.
 
-No segment grows with the table. A station has at most 8,784 hourly rows a year, so the rows of a
-fixed list of years fit one segment. Series without such a bound are cut by row count.
+No segment grows with the fleet. A station has at most 8,784 hourly rows a year, about 300 KB, so
+the rows of a split fit one segment. Series without such a bound are cut by row count.
 """
 
 from collections.abc import Sequence

@@ -13,7 +13,7 @@ from stationcast.operators.residuals import STATION_HOUR, residuals
 from stationcast.operators.scorecards import score_days
 from stationcast.operators.segments import last_steps, with_lead_in, yearly_segments
 from stationcast.operators.windows import per_window
-from stationcast.settings import STATION, STATION_FORECASTER, WINDOW
+from stationcast.settings import STATION, STATION_FORECASTER
 from stationcast.sources.folders import cached, child, concurrently
 from stationcast.sources.keyed_table import KeyedTable, touched_rows
 from stationcast.streaming.replay import each_batch
@@ -40,7 +40,7 @@ def issue_forecasts(hours: DataFrame, model: SharedModel, output_dir: str) -> Da
     in a table and not in per-station stream state, which lets a long backfill of one station spread
     over many tasks.
     """
-    spark, history = hours.sparkSession, WINDOW - 1
+    spark, history = hours.sparkSession, model.window - 1
     forecasts = forecast_table(spark, output_dir)
     latest = KeyedTable(spark, child(output_dir, "latest_rows"), _LATEST_ROWS, STATION)
 
@@ -55,9 +55,9 @@ def issue_forecasts(hours: DataFrame, model: SharedModel, output_dir: str) -> Da
                 F.max_by(last_steps(history), "year").alias("steps")
             )
             concurrently(
-                spark, partial(forecasts.upsert, issued, batch), partial(
-                    latest.upsert, tails, batch
-                )
+                spark,
+                partial(forecasts.upsert, issued, batch),
+                partial(latest.upsert, tails, batch),
             )
 
     return each_batch(hours, output_dir, update)

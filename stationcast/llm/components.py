@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.llm.frames import materialize
+from stationcast.llm.frames import materialize, with_group_summary
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,20 +17,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return edges
 
 
-def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy(F.col("node").alias(name)).agg(F.min("root").alias("lowest"))
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Every node hands its larger neighbours on to its smallest one."""
-    joined = edges.join(_lowest_neighbours(edges, "root"), "root", "left")
-    return joined.select("node", F.coalesce("lowest", "root").alias("root"))
+    """Every node hands its larger neighbours on to the smallest of itself and its neighbours."""
+    both_ways = edges.union(edges.select("root", "node")).toDF("centre", "neighbour")
+    lowest = F.min(F.least("centre", "neighbour")).alias("root")
+    joined = with_group_summary(both_ways, ["centre"], [lowest], spread_by=["neighbour"])
+    return joined.where("neighbour > centre").select(F.col("neighbour").alias("node"), "root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node keeps its smallest neighbour, and hands its other smaller ones on to it."""
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    joined = edges.join(_lowest_neighbours(edges, "node"), "node")
+    joined = with_group_summary(edges, ["node"], [F.min("root").alias("lowest")], ["root"])
     return joined.select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
 
 

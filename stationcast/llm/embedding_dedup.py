@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.llm.arrays import as_lists, from_lists, owners_of, places_of
-from stationcast.llm.frames import materialize
+from stationcast.llm.frames import materialize, with_group_summary
 from stationcast.llm.linking import TILE_VALUES, link_members, spread_to_copies
 from stationcast.llm.words import chunk_slices
 
@@ -199,7 +199,5 @@ def _shared_substrings(members: DataFrame, threshold: float, settings: CodeSetti
         F.size("payload").alias("size"),
         F.posexplode(substrings_of("payload")).alias("table", "substring"),
     ).select("node", "size", F.struct("group", "size", "table", "substring").alias("signature"))
-    buckets = entries.groupBy("signature").agg(
-        F.min("node").alias("leader"), F.count("*").alias("held")
-    )
-    return entries.join(buckets.where("held > 1").drop("held"), "signature")
+    bucket = [F.min("node").alias("leader"), F.count("*").alias("held")]
+    return with_group_summary(entries, ["signature"], bucket, ["node"], "held > 1").drop("held")

@@ -12,6 +12,10 @@ from stationcast.sources.folders import scratch_folder, store
 
 BROADCAST_BYTES = 64 << 20
 
+# What a row of a broadcast hash table takes beside its values.
+_ROW_OVERHEAD = 64
+_SALTS = 64
+
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once, into a table below `spark.checkpoint.dir` that outlives any executor."""
@@ -20,7 +24,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 def broadcast_if_small(rows: DataFrame, row_bytes: Column | int) -> DataFrame:
     """Mark a join side for broadcast if its measured size allows. Otherwise the join shuffles."""
-    total = rows.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
+    total = rows.agg(F.sum(F.lit(row_bytes) + _ROW_OVERHEAD)).first()[0] or 0
     return F.broadcast(rows) if total <= BROADCAST_BYTES else rows
 
 
@@ -44,6 +48,26 @@ def unpack_row(rows: DataFrame, added: Mapping[str, Column]) -> DataFrame:
     return rows.select(*[column.alias(name) for name, column in columns.items()])
 
 
+def with_group_summary(
+    rows: DataFrame,
+    keys: list[str],
+    summary: list[Column],
+    spread_by: list[str],
+    having: str = "true",
+    how: str = "inner",
+) -> DataFrame:
+    """Join rows to the `summary` aggregates of their group, if the group meets `having`.
+
+    A window would send a large group to one task. Here rows are salted by `spread_by`, a group
+    notes in a bit mask which salts it has, and its summary goes to just those.
+    """
+    salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), _SALTS))
+    groups = salted.groupBy(*keys).agg(*summary, F.expr("bit_or(shiftleft(1L, salt)) AS salts"))
+    used = F.filter(F.lit(list(range(_SALTS))), lambda salt: F.getbit("salts", salt) == 1)
+    copies = groups.where(having).withColumn("salt", F.explode(used)).drop("salts")
+    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+
+
 def with_offset(rows: DataFrame, group: str, order: list[str], amount: Column) -> DataFrame:
     """Add `offset`: the total `amount` of the rows before each one in its group, which is not null.
 

@@ -30,7 +30,7 @@ from stationcast.llm.arrays import (
     places_of,
     sums_between,
 )
-from stationcast.llm.frames import broadcast_if_small, materialize
+from stationcast.llm.frames import broadcast_if_small, materialize, with_group_summary
 from stationcast.llm.linking import TILE_VALUES, link_members, spread_to_copies
 from stationcast.llm.words import chunk_slices, shingle_sets, text_slices
 
@@ -206,12 +206,8 @@ def _describe_sets(texts: DataFrame, scheme: _Scheme) -> DataFrame:
         F.max(F.struct(*rows.columns[1:])).alias("set"), F.count("*").alias("n_rows")
     )
     sets = materialize(sets.select("id", "set.*", "n_rows"), "fingerprints")
-    classes = (
-        sets.where("size > 0")
-        .groupBy(*_FINGERPRINT)
-        .agg(F.min("id").alias("node"), F.count("*").alias("copies"))
-    )
-    return sets.join(classes, _FINGERPRINT, "left")
+    alike = [F.min("id").alias("node"), F.count("*").alias("copies")]
+    return with_group_summary(sets, ["size", *_FINGERPRINT], alike, ["id"], "size > 0", "left")
 
 
 def _screen(texts: DataFrame, sets: DataFrame, scheme: _Scheme) -> DataFrame:
@@ -304,12 +300,13 @@ def _shared_entries(members: DataFrame, scheme: _Scheme) -> DataFrame:
         "content long, shortened boolean, segment long, node long, size long, guest boolean, "
         "spare long",
     )
-    lists = entries.groupBy("content").agg(
+    lists = [
         F.count_if(~F.col("shortened")).alias("n_whole"),
         F.count_if("shortened").alias("n_shortened"),
         F.min("node").alias("leader"),
-    )
-    return entries.join(lists.where("n_whole > 0 AND n_whole + n_shortened > 1"), "content")
+    ]
+    can_pair = "n_whole > 0 AND n_whole + n_shortened > 1"
+    return with_group_summary(entries, ["content"], lists, spread_by=["node"], having=can_pair)
 
 
 def _allocate(entries: DataFrame) -> DataFrame:

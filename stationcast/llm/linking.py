@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.llm.components import connected_components
-from stationcast.llm.frames import materialize
+from stationcast.llm.frames import materialize, with_group_summary
 
 # Takes two columns of payloads, and tells for each pair of them whether it is a link.
 Comparison = Callable[[pa.ListArray, pa.ListArray], np.ndarray]
@@ -53,9 +53,10 @@ def link_members(
     found = materialize(tiles.applyInArrow(verify, "node long, links long, root long"), "links")
     roots = connected_components(found.where("root < node").select("node", "root"))
     counts = found.groupBy("node").agg(F.sum("links").alias("n_links"))
-    return counts.join(roots, "node", "left").select(
+    linked = counts.join(roots, "node", "left").select(
         "node", "n_links", F.coalesce("root", "node").alias("component_id")
     )
+    return materialize(linked, "linked")
 
 
 def spread_to_copies(rows: DataFrame, linked: DataFrame) -> DataFrame:
@@ -72,20 +73,17 @@ def spread_to_copies(rows: DataFrame, linked: DataFrame) -> DataFrame:
 def _seat_in_tiles(probes: DataFrame, postings: DataFrame, tile_values: int) -> DataFrame:
     """One row for each member of each tile, telling whether it `asks`, `answers` or does both."""
 
-    def parts_needed(rows: DataFrame, keys: list[str]) -> DataFrame:
-        load = F.sum(F.col("size") + _MEMBER_OVERHEAD)
-        return rows.groupBy(*keys).agg(F.ceil(load / tile_values).alias("parts"))
-
     def own_part(name: str) -> Column:
         return F.pmod(F.xxhash64("node"), "parts").alias(name)
 
-    blocks = probes.join(parts_needed(probes, ["leader"]), "leader")
+    parts = F.ceil(F.sum(F.col("size") + _MEMBER_OVERHEAD) / tile_values).alias("parts")
+    blocks = with_group_summary(materialize(probes, "probes"), ["leader"], [parts], ["node"])
     blocks = materialize(blocks.select("leader", own_part("block"), "node", "signatures"), "blocks")
     lookups = blocks.select(*_BLOCK, F.explode("signatures").alias("signature")).distinct()
     partners = lookups.join(postings, "signature").select(*_BLOCK, "node", "size").distinct()
     partners = materialize(partners, "partners")
 
-    tile_counts = parts_needed(partners, _BLOCK)
+    tile_counts = materialize(partners.groupBy(*_BLOCK).agg(parts), "tile-counts")
     every_tile = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("tile")
     asking = blocks.join(tile_counts, _BLOCK).select(*_BLOCK, every_tile, "node")
     answering = partners.join(tile_counts, _BLOCK).select(*_BLOCK, own_part("tile"), "node")

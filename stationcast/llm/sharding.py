@@ -34,19 +34,18 @@ def rendezvous_shard(key: Column, weights: Sequence[float]) -> Column:
 def assign_shards(rows: DataFrame, weights: Sequence[float], key_column: str = "doc_id") -> DataFrame:
     """Add `shard` and `slot`, a row's place in its shard, replacing columns of those names.
 
-    Slots run from 0 without gaps, in a reproducible shuffled order. Rows with equal keys, null
-    ones too, share a shard and take successive slots, ordered by their contents. All rows and
-    other columns pass through, whatever they hold, and an empty table stays empty.
+    Slots run from 0 without gaps, in the order of a hash of the whole row. Rows with equal keys,
+    null ones too, share a shard, and each has a slot of its own. All rows and other columns pass
+    through, whatever they hold, and an empty table stays empty.
     """
     key, row = F.col(key_column).cast("string"), F.struct("*")
     keyed = rows.select(key.alias("key"), row.alias("row")).withColumns(
         {
             "shard": rendezvous_shard(F.col("key"), weights),
-            "order": F.xxhash64("key"),
-            "contents": F.xxhash64(F.col("row").cast("string")),
+            "order": F.xxhash64(F.col("row").cast("string")),
         }
     )
-    placed = with_offset(keyed, "shard", ["order", "key", "contents"], F.lit(1))
+    placed = with_offset(keyed, "shard", ["order", "key"], F.lit(1))
     return unpack_row(placed, {"shard": F.col("shard"), "slot": F.col("offset")})
 
 

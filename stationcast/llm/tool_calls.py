@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.llm.frames import broadcast_if_small, materialize
+from stationcast.llm.frames import broadcast_if_small, materialize, with_group_summary
 from stationcast.llm.json_schema import schema_violations
 
 CALLS_TYPE = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
@@ -210,17 +210,13 @@ def _argument_problems(calls: DataFrame, tools: DataFrame) -> DataFrame:
 def _serialise(entries: DataFrame, turns_per_part: int) -> DataFrame:
     part = F.expr(f"(turn - pmod(turn, {turns_per_part})) DIV {turns_per_part}")
     entries = materialize(entries.withColumn("record", F.struct("conv_id", part.alias("part"))), "entries")
-    overfull = (
-        entries.groupBy("record")
-        .agg(F.ceil(F.count("json") / (8 * turns_per_part)).alias("pieces"))
-        .where("pieces > 1")
-    )
+    pieces = F.ceil(F.count("json") / (8 * turns_per_part)).alias("pieces")
+    counted = with_group_summary(entries, ["record"], [pieces], ["json"], "pieces > 1", "left")
     piece = F.pmod(F.xxhash64("turn", "json", "problems"), "pieces").alias("piece")
     placed = F.when(F.col("json").isNotNull(), F.struct("turn", "message", "rank", "json"))
     spoken_turn = F.when(F.col("rank") < 0, F.col("turn"))
     records = (
-        entries.join(overfull, "record", "left")
-        .groupBy("record", piece)
+        counted.groupBy("record", piece)
         .agg(
             F.sort_array(F.collect_list(placed))["json"].alias("messages"),
             F.coalesce(F.sum("n_calls"), F.lit(0)).alias("n_calls"),

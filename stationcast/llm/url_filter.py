@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from stationcast.llm.frames import broadcast_object, unpack_row
+from stationcast.llm.frames import broadcast_object, materialize, unpack_row
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -148,4 +148,4 @@ def _match_by_join(urls: DataFrame, rules: DataFrame) -> DataFrame:
         .groupBy("host", "path")
         .agg(F.max("match").alias("match"))
     )
-    return urls.join(best, ["host", "path"], "left")
+    return urls.join(materialize(best, "url-matches"), ["host", "path"], "left")

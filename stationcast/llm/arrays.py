@@ -1,7 +1,10 @@
 """NumPy helpers for ragged data: many short lists, stored end to end in one array."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -44,14 +47,23 @@ def starts_run(*keys: np.ndarray) -> np.ndarray:
     return starts
 
 
+def sorted_sets(values: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of each list in rising order, and their numbers. Sorts in place."""
+    for start, end in pairwise(bounds_of(sizes).tolist()):
+        values[start:end].sort()
+    owners = owners_of(sizes)
+    distinct = starts_run(owners, values)
+    return values[distinct], np.bincount(owners[distinct], minlength=len(sizes))
+
+
 def as_lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
     """Cut values into an Arrow column of lists."""
     return pa.ListArray.from_arrays(bounds_of(sizes).astype(np.int32), values)
 
 
-def from_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+def from_lists(lists: pa.ListArray | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The values and sizes of an Arrow column of lists without nulls."""
-    return lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
+    return pc.list_flatten(lists).to_numpy(), np.int64(pc.list_value_length(lists).to_numpy())
 
 
 def as_struct(**fields: np.ndarray | pa.Array) -> pa.StructArray:

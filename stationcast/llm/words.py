@@ -10,9 +10,9 @@ import pyarrow.compute as pc
 from stationcast.llm.arrays import (
     bounds_of,
     mix,
-    owners_of,
     places_of,
     ranges_from,
+    sorted_sets,
     starts_run,
     sums_between,
 )
@@ -90,12 +90,7 @@ def shingles(hashes: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.nda
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct shingles, with A-Z in lower case, and how many each text has."""
-    values, sizes = shingles(*word_hashes(pc.ascii_lower(texts)), width)
-    for own in np.split(values, bounds_of(sizes)[1:-1]):
-        own.sort()
-    owners = owners_of(sizes)
-    distinct = starts_run(owners, values)
-    return values[distinct], np.bincount(owners[distinct], minlength=len(sizes))
+    return sorted_sets(*shingles(*word_hashes(pc.ascii_lower(texts)), width))
 
 
 def _span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.llm.arrays import as_lists, as_struct, from_lists, logistic, owners_of, starts_run
+from stationcast.llm.frames import materialize
 from stationcast.llm.lbfgs import minimize
 from stationcast.llm.words import joined_bytes, map_chunks
 from stationcast.operators.ordering import top_rows
@@ -93,7 +94,10 @@ def fit_language_model(
     labelled = documents.select(
         F.col(language_column).alias("language"), F.col(text_column).alias("text")
     ).where(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    names = sorted(row[0] for row in labelled.select("language").distinct().take(sample_size + 1))
+    hashed = labelled.withColumn("hash", F.xxhash64("text"))
+    counts = hashed.groupBy("language").agg(F.approx_count_distinct("hash").alias("texts"))
+    counts = materialize(counts, "languages")
+    names = sorted(row.language for row in counts.take(sample_size + 1))
     if len(names) > sample_size:
         raise ValueError(f"a sample of {sample_size} texts cannot cover all languages")
     family_of = {name: family for family, members in families.items() for name in members}
@@ -104,7 +108,10 @@ def fit_language_model(
 
     contests = [(members, _others(learned, members)) for members in learned.values()]
     contests += [((a,), (b,)) for members in learned.values() for a, b in combinations(members, 2)]
-    machines = _fit_machines(_sample(labelled, sample_size // len(names)), contests) if names else {}
+    machines = {}
+    if names:
+        counted = hashed.join(F.broadcast(counts), "language")
+        machines = _fit_machines(_sample(counted, sample_size // len(names)), contests)
     return LanguageModel(learned, documents.sparkSession.sparkContext.broadcast(machines))
 
 
@@ -127,12 +134,11 @@ def _others(families: Mapping[str, Languages], members: Languages) -> Languages:
     return tuple(name for others in families.values() if others != members for name in others)
 
 
-def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
-    """The texts to fit. They are chosen by their hashes, so that only the chosen ones are shuffled."""
-    hashed = labelled.withColumn("hash", F.xxhash64("text"))
-    keys = hashed.select("language", "hash").distinct()
-    chosen = top_rows(keys, ["language"], ["hash"], per_language, "place")
-    texts = hashed.join(F.broadcast(chosen), ["language", "hash"], "semi").distinct()
+def _sample(counted: DataFrame, per_language: int) -> DataFrame:
+    """The texts with the lowest hashes. A language's number of `texts` tells how low those are."""
+    expected_rank = (F.col("hash") / 2.0**64 + 0.5) * F.col("texts")
+    likely = counted.where(expected_rank < 1.5 * per_language + 30).distinct()
+    texts = top_rows(likely, ["language"], ["hash"], per_language, "place")
 
     def excerpt(length: int) -> Column:
         room = F.greatest(F.length("text") - length, F.lit(1))

@@ -117,7 +117,7 @@ def drop_leaked(
     """The rows, with all their columns, for which `find_leaks` reported nothing."""
 
     def identity(text_hash: Column) -> Column:
-        return F.struct(F.col(id_column).alias("id"), text_hash.alias("text_hash")).alias("identity")
+        return F.struct(F.col(id_column).alias("id"), text_hash.alias("hash")).alias("identity")
 
     leaked = broadcast_if_small(leaks.select(identity(F.col("text_hash"))), 48)
     rows = documents.select(
@@ -143,7 +143,8 @@ def _postings(items: DataFrame, pieces: int, words: int) -> DataFrame:
     terms = F.concat("question", "answer")
     piece = F.floor(F.col("place") * F.ceil(F.col("length") / _PIECE_WORDS) / F.col("length"))
     counts = (
-        items.select("item", F.size(terms).alias("length"), F.posexplode(terms).alias("place", "term"))
+        items.withColumn("length", F.size(terms))
+        .select("item", "length", F.posexplode(terms).alias("place", "term"))
         .groupBy("item", piece.alias("piece"), "term")
         .agg(F.count("*").alias("frequency"))
     )
@@ -162,7 +163,9 @@ def _result_schema(texts: DataFrame) -> StructType:
     return reduce(lambda fields, name: fields.add(name, DoubleType()), _MEASURES, schema)
 
 
-def _search(texts: DataFrame, items: DataFrame, postings: DataFrame, policy: LeakPolicy) -> DataFrame:
+def _search(
+    texts: DataFrame, items: DataFrame, postings: DataFrame, policy: LeakPolicy
+) -> DataFrame:
     """One pass over all texts with one shard of the benchmark."""
     shard = broadcast_object(texts.sparkSession, _Shard(items.toArrow(), postings.toArrow()))
 
@@ -221,18 +224,20 @@ class _Shard:
         queries = np.concatenate([own, own[steps > 0] - 1])
         best, text_of_passage = {}, owners_of(passages)
         for hits in self.index.search(queries, np.append(numbers, numbers[steps > 0]), threshold):
-            pairs = zip(text_of_passage[hits.queries].tolist(), self.item_of_piece[hits.items].tolist())
+            texts, items = text_of_passage[hits.queries], self.item_of_piece[hits.items]
+            pairs = zip(texts.tolist(), items.tolist())
             for pair, score in zip(pairs, hits.scores.tolist()):
                 best[pair] = max(score, best.get(pair, 0.0))
         return best
 
 
 def _repeated(part: np.ndarray, document: np.ndarray, run_words: int) -> np.ndarray:
-    """Marks the words of a part that lie in a run which the document repeats. A short part is one run."""
+    """Marks a part's words that lie in a run which the document repeats. A short part is a run."""
     if not len(part):
         return np.zeros(0, bool)
     width = min(run_words, len(part))
     ours, theirs = (
-        shingles(terms.view(np.uint64), np.array([len(terms)]), width)[0] for terms in (part, document)
+        shingles(terms.view(np.uint64), np.array([len(terms)]), width)[0]
+        for terms in (part, document)
     )
     return np.convolve(np.isin(ours, theirs), np.ones(width, int)) > 0

@@ -96,7 +96,8 @@ def embedding_components(
     members = (
         rows.where("content IS NOT NULL")
         .groupBy("fingerprint")
-        .agg(F.min("id").alias("node"), F.count("*").alias("copies"), F.first("content").alias("one"))
+        .agg(F.min("id"), F.count("*"), F.first("content"))
+        .toDF("fingerprint", "node", "copies", "one")
     )
     members = materialize(members.select("fingerprint", "node", "copies", "one.*"), "members")
 
@@ -141,7 +142,8 @@ def fit_quantiser(sample: np.ndarray, threshold: float, settings: CodeSettings)
     partners = _at_cosine(anchors, threshold, random)
     for centring in (1.0, 0.5, 0.0):
         centre = centring * sample.mean(0)
-        rotation = learn_rotation(sample - centre, width * settings.max_tables, settings.iterations, random)
+        bits = width * settings.max_tables
+        rotation = learn_rotation(sample - centre, bits, settings.iterations, random)
         codes = Quantiser(centre, rotation, width)
         agree = codes.substrings(anchors) == codes.substrings(partners)
         enough = np.logical_or.accumulate(agree, axis=1).mean(0) >= settings.recall
@@ -153,7 +155,7 @@ def fit_quantiser(sample: np.ndarray, threshold: float, settings: CodeSettings)
 def learn_rotation(
     centred: np.ndarray, bits: int, iterations: int, random: np.random.Generator
 ) -> np.ndarray:
-    """Alternate between the codes nearest to the rotated vectors and the rotation nearest to the codes."""
+    """Fit, in turn, the codes to the rotated vectors and the rotation to the codes."""
     axes = np.linalg.eigh(centred.T @ centred)[1][:, -bits:]
     projected = (centred @ axes).astype(np.float32)
     rotation = _nearest_rotation(random.standard_normal((axes.shape[1], bits), np.float32))
@@ -190,7 +192,8 @@ def _shared_substrings(members: DataFrame, threshold: float, settings: CodeSetti
     @F.arrow_udf("array<long>")
     def substrings_of(batch: pa.Array) -> pa.Array:
         chunks = chunk_slices(batch.value_lengths().to_numpy() + quantiser.rotation.shape[1])
-        found = np.vstack([quantiser.substrings(unit_rows(batch[rows], dimensions)) for rows in chunks])
+        units = (unit_rows(batch[rows], dimensions) for rows in chunks)
+        found = np.vstack([quantiser.substrings(vectors) for vectors in units])
         return as_lists(found.ravel(), np.full(len(found), found.shape[1]))
 
     entries = members.select(

@@ -29,7 +29,7 @@ def broadcast_if_small(rows: DataFrame, row_bytes: Column | int) -> DataFrame:
 
 
 def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
-    """Broadcast an object of bounded size with its class, which executors need not have installed."""
+    """Broadcast an object of bounded size with its class, which executors need not have."""
 
     class Parcel:
         def __reduce__(self) -> tuple:

@@ -53,7 +53,7 @@ def jaccard_components(
     text_column: str = "text",
     tile_values: int = TILE_VALUES,
 ) -> DataFrame:
-    """Link all documents whose sets of `width`-word shingles have Jaccard similarity >= `threshold`.
+    """Link documents whose sets of `width`-word shingles have Jaccard similarity >= `threshold`.
 
     Returns one row per integer id, with `n_shingles`, `component_id` (the smallest id reachable by
     links), `n_links` (documents linked directly) and `n_rows` (input rows with that id).

@@ -18,7 +18,8 @@ def schema_violations(value: Column, schema_text: Column) -> Column:
 
     def descend(state: Column, _: Column) -> Column:
         found = F.concat(state.found, F.flatten(F.transform(state.nodes, _own_violations)))
-        return F.struct(F.flatten(F.transform(state.nodes, _children)).alias("nodes"), found.alias("found"))
+        below = F.flatten(F.transform(state.nodes, _children))
+        return F.struct(below.alias("nodes"), found.alias("found"))
 
     root = F.array(F.struct(F.lit("$"), value, F.try_parse_json(schema_text))).cast(_NODES)
     start = F.struct(root.alias("nodes"), F.array().cast("array<string>").alias("found"))
@@ -49,25 +50,29 @@ def _own_violations(node: Column) -> Column:
         _keyword(node, "type", "array<string>"), F.array(_keyword(node, "type", "string"))
     )
     whole = F.coalesce(number % 1 == 0, F.lit(False))
-    options = F.transform(_keyword(node, "enum", "array<variant>"), lambda option: F.to_json(option))
+    as_integer = whole & F.array_contains(allowed, "integer")
+    options = F.transform(_keyword(node, "enum", "array<variant>"), lambda one: F.to_json(one))
     faults = {
-        "wrong_type": ~(F.array_contains(allowed, kind) | whole & F.array_contains(allowed, "integer")),
+        "wrong_type": ~(F.array_contains(allowed, kind) | as_integer),
         "not_in_enum": ~F.array_contains(options, text),
         "below_minimum": number < _keyword(node, "minimum", "double"),
         "above_maximum": number > _keyword(node, "maximum", "double"),
     }
-    own = [F.when(holds, F.concat(F.lit(f"{name}:"), node["path"])) for name, holds in faults.items()]
+    path = node["path"]
+    own = [F.when(holds, F.format_string(f"{name}:%s", path)) for name, holds in faults.items()]
 
     def per_field(fault: str, names: Column) -> Column:
-        named = F.transform(names, lambda name: F.concat(F.lit(f"{fault}:"), node["path"], F.lit("."), name))
+        named = F.transform(names, lambda name: F.format_string(f"{fault}:%s.%s", path, name))
         return _or_empty(named, "array<string>")
 
     given = F.map_keys(_fields(node))
-    known = _or_empty(F.map_keys(_keyword(node, "properties", "map<string, variant>")), "array<string>")
+    properties = _keyword(node, "properties", "map<string, variant>")
+    known = _or_empty(F.map_keys(properties), "array<string>")
+    required = _keyword(node, "required", "array<string>")
     closed = ~_keyword(node, "additionalProperties", "boolean")
     return F.concat(
         F.array_compact(F.array(*own)),
-        per_field("missing_field", F.array_except(_keyword(node, "required", "array<string>"), given)),
+        per_field("missing_field", F.array_except(required, given)),
         per_field("unknown_field", F.when(closed, F.array_except(given, known))),
     )
 

@@ -55,7 +55,7 @@ Languages = tuple[str, ...]
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned languages by family, and the weights of each machine by its two opposing sides."""
+    """The learned languages by family, and each machine's weights by its two opposing sides."""
 
     families: dict[str, Languages]
     machines: Broadcast
@@ -168,14 +168,14 @@ def _fit_machines(sample: DataFrame, contests: list[tuple[Languages, Languages]]
         )
     )
     fitted = (
-        sample.select("language", F.xxhash64("text").alias("hash"), featurize("text").alias("grams"))
+        sample.withColumns({"hash": F.xxhash64("text"), "grams": featurize("text")})
         .join(F.broadcast(sides), "language")
         .select("contest", "sign", "hash", "grams.*")
         .repartitionById(len(contests), F.col("contest").cast("int"))
         .groupBy(F.col("contest").cast("int"))
         .applyInArrow(fit, "contest long, weights binary")
     )
-    return {contests[row.contest]: np.frombuffer(row.weights, np.float32) for row in fitted.collect()}
+    return {contests[n]: np.frombuffer(weights, np.float32) for n, weights in fitted.collect()}
 
 
 def _fit_machine(examples: pa.Table) -> np.ndarray:
@@ -229,7 +229,7 @@ def _identify(texts: pa.Array, model: LanguageModel) -> pa.Array:
     if model.families:
         features, machines = _features(texts), model.machines.value
         lettered = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(False)
-        contests = [(members, _others(model.families, members)) for members in model.families.values()]
+        contests = [(own, _others(model.families, own)) for own in model.families.values()]
         margins = np.stack([features.times(machines[contest]) for contest in contests])
         family_share = 1 / np.exp(_ODDS_PER_MARGIN / 2 * (margins - margins.max(0))).sum(0)
         for number, (name, members) in enumerate(model.families.items()):

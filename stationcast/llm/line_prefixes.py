@@ -124,7 +124,7 @@ class PrefixScheme:
         return {"token": tokens[chosen], "reach": reach.clip(0, 2**31 - 1)} | per_entry
 
     def _passing(self, bucket: Entries) -> pa.Table:
-        """Each entry tries the next larger ones of its list, for as long as they are in its reach."""
+        """Each entry tries the next larger ones of its list, as long as they are in its reach."""
         shared, whole = self.ratio.as_integer_ratio()
         order = np.argsort(bucket["key"].astype(np.int64) << 32 | bucket["size"])
         key, line_no, size, reach, ids, low, high = (bucket[name][order] for name in _PACKED)
@@ -160,7 +160,7 @@ def _from_pages(batches: Batches) -> np.ndarray:
 
 
 def _packed(entries: Entries, buckets: int) -> pa.RecordBatch:
-    """One row per bucket. Keys are cut and bitmaps folded to half, which only lets more lines pass."""
+    """One row per bucket. Cutting keys and folding bitmaps to half only lets more lines pass."""
     common = entries["token"] >> _CLASS_SHIFT >= _FIRST_COMMON_CLASS
     own_keys = mix(mix(entries["id"]) + mix(entries["line_no"]) + 1).view(np.int64)
     keys = np.where(common, own_keys, entries["token"])
@@ -171,7 +171,7 @@ def _packed(entries: Entries, buckets: int) -> pa.RecordBatch:
     bucket_of = (keys >> 24) % buckets
     order, (used, sizes) = np.argsort(bucket_of, stable=True), np.unique_counts(bucket_of)
     types = {"int": np.int32, "long": np.int64}
-    lists = {n: as_lists(fields[n][order].astype(types[kind]), sizes) for n, kind in _PACKED.items()}
+    lists = {n: as_lists(fields[n][order].astype(types[_PACKED[n]]), sizes) for n in _PACKED}
     return pa.record_batch({"bucket": used} | lists)
 
 

@@ -77,7 +77,9 @@ def capped_targets(sizes: np.ndarray, weights: np.ndarray, settings: MixSettings
     return targets
 
 
-def mix_sources(documents: DataFrame, weights: Weights, settings: MixSettings = MixSettings()) -> Mix:
+def mix_sources(
+    documents: DataFrame, weights: Weights, settings: MixSettings = MixSettings()
+) -> Mix:
     """Plan a mix in which every source gets its target, to the word. Reruns give the same plan.
 
     Null is a source like any other, and a source without a weight gets nothing. A null or blank
@@ -97,7 +99,8 @@ def mix_sources(documents: DataFrame, weights: Weights, settings: MixSettings =
             F.coalesce(words, F.lit(0)).cast("long").alias("size"),
         )
         .join(F.broadcast(spark.createDataFrame(numbers)), F.expr("source <=> name"), "left")
-        .select("document", "source", "size", F.coalesce("source_no", F.lit(len(names))).alias("source_no"))
+        .drop("name")
+        .fillna(len(names), "source_no")
     )
     sized = materialize(sized, "word-counts")
 
@@ -111,14 +114,16 @@ def mix_sources(documents: DataFrame, weights: Weights, settings: MixSettings =
 
     shuffled = sized.withColumn("order", F.xxhash64(F.lit(settings.seed), "document"))
     layout = with_offset(shuffled, "source_no", ["order", "document"], F.col("size")).drop("order")
-    layout = materialize(layout.join(F.broadcast(spark.createDataFrame(plan)), "source_no"), "layout")
+    layout = layout.join(F.broadcast(spark.createDataFrame(plan)), "source_no")
+    layout = materialize(layout, "layout")
     schedule = _Schedule(sizes, quotas, settings)
     rounds = spark.range(0, schedule.rounds, 1, max(1, min(schedule.rounds, task_count(spark))))
-    return Mix(layout, _fill(rounds.mapInArrow(schedule.slots, _SLOT_SCHEMA), layout, settings), settings)
+    slots = rounds.mapInArrow(schedule.slots, _SLOT_SCHEMA)
+    return Mix(layout, _fill(slots, layout, settings), settings)
 
 
 def words_taken(plan: Mix) -> DataFrame:
-    """Per input row: id, `size`, `source_size`, `target`, words `taken` with repeats, and source."""
+    """Per input row: id, `size`, `source_size`, `target`, words `taken` with repeats, source."""
     place = ["source_no", "offset", "document"]
     taken = plan.spans.groupBy(*place).agg(F.sum("length").alias("taken"))
     return plan.layout.join(taken, place, "left").select(
@@ -144,11 +149,11 @@ def render_blocks(documents: DataFrame, plan: Mix) -> DataFrame:
     pieces = F.sort_array(F.collect_list(F.struct("offset", "document.id", "words")))
     return (
         _with_rows(wanted, documents, plan.settings)
-        .select("document", "offset", "spans", F.explode(F.array(words)).alias("all_words"))
+        .select("document", "offset", "spans", _once(words).alias("all_words"))
         .select("document", "offset", F.inline(F.transform("spans", cut)))
         .groupBy("shard", "slot")
         .agg(pieces.alias("pieces"))
-        .select("shard", "slot", F.col("pieces.id").alias("ids"), F.flatten("pieces.words").alias("words"))
+        .selectExpr("shard", "slot", "pieces.id AS ids", "flatten(pieces.words) AS words")
     )
 
 
@@ -164,8 +169,8 @@ def mixed_documents(documents: DataFrame, plan: Mix) -> DataFrame:
         (F.sum("length") < F.col("size")).alias("cut"),
     )
     words = F.when(F.col("cut"), F.regexp_extract_all(text, F.lit(rf"{WORD_PATTERN}\s*"), 0))
-    taken = F.flatten(F.transform("spans", lambda span: F.slice("words", span.start + 1, span.length)))
-    rows = _with_rows(wanted, documents, plan.settings).withColumn("words", F.explode(F.array(words)))
+    taken = F.expr("flatten(transform(spans, span -> slice(words, span.start + 1, span.length)))")
+    rows = _with_rows(wanted, documents, plan.settings).withColumn("words", _once(words))
     shortened = F.when(F.col("cut"), F.array_join(taken, "")).otherwise(text)
     changed = F.col("row").withField(plan.settings.text_column, shortened)
     return unpack_row(rows.select(changed.alias("row")), {})
@@ -190,7 +195,7 @@ def permute(indices: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndar
 
 
 def draw_counts(slots: int, left: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Multinomial counts per source, by the blocks that each has `left`. An excess is drawn again."""
+    """Multinomial counts per source, by the blocks that each has `left`. An excess is redrawn."""
     counts = np.zeros_like(left)
     while missing := slots - counts.sum():
         room = left - counts
@@ -221,24 +226,32 @@ class _Schedule:
 
     def _round(self, first: int, end: int) -> Iterator[pa.RecordBatch]:
         drawn, goal = (
-            (self.draws.astype(object) * shard // self.shards).astype(np.int64) for shard in (first, end)
+            (self.draws.astype(object) * shard // self.shards).astype(np.int64)
+            for shard in (first, end)
         )
         for shard in range(first, end):
             random = np.random.default_rng([self.settings.seed, shard])
             counts = draw_counts((goal - drawn).sum() // (end - shard), goal - drawn, random)
-            slots = {"shard": np.full(counts.sum(), shard), "slot": random.permutation(counts.sum())}
-            yield pa.record_batch(slots | self._blocks_of(owners_of(counts), ranges_from(drawn, counts)))
+            sources, draws = owners_of(counts), ranges_from(drawn, counts)
+            slots = {"shard": np.full(len(draws), shard), "slot": random.permutation(len(draws))}
+            yield pa.record_batch(slots | self._blocks_of(sources, draws))
             drawn += counts
 
     def _blocks_of(self, sources: np.ndarray, draws: np.ndarray) -> dict[str, np.ndarray]:
-        """Whole blocks are permuted, and a short one ends its epoch. The last draw stops at the quota."""
+        """Whole blocks are permuted, a short one ends its epoch, and the quota cuts the last."""
         width, sizes = self.settings.block_words, self.sizes[sources]
         epochs, turns = np.divmod(draws, self.blocks[sources])
         words = np.minimum(sizes, self.quotas[sources] - epochs * sizes) - turns * width
         keys = mix(mix(mix(sources) + self.settings.seed) + epochs.view(np.uint64))
         blocks, whole = turns.copy(), turns < sizes // width
         blocks[whole] = permute(turns[whole], sizes[whole] // width, keys[whole])
-        return {"source_no": sources, "epoch": epochs, "block": blocks, "words": words.clip(0, width)}
+        words = words.clip(0, width)
+        return {"source_no": sources, "epoch": epochs, "block": blocks, "words": words}
+
+
+def _once(words: Column) -> Column:
+    """A generator keeps Spark from inlining the splitting of a text into every span's slice."""
+    return F.explode(F.array(words))
 
 
 def _null_last(name: str | None) -> tuple[bool, str]:
@@ -246,7 +259,8 @@ def _null_last(name: str | None) -> tuple[bool, str]:
 
 
 def _identity(settings: MixSettings) -> Column:
-    source, text = (F.col(name).cast("string") for name in (settings.source_column, settings.text_column))
+    source = F.col(settings.source_column).cast("string")
+    text = F.col(settings.text_column).cast("string")
     contents = F.xxhash64(source, source.isNull(), text).alias("contents")
     return F.struct(F.col(settings.id_column).alias("id"), contents).alias("document")
 

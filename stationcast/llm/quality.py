@@ -62,7 +62,7 @@ class LineModel:
 
 
 class Lines(NamedTuple):
-    """The non-blank lines of some texts, and for all lines their number per text and which they are."""
+    """The non-blank lines of some texts. `filled` marks them among all lines."""
 
     features: np.ndarray
     lengths: np.ndarray
@@ -72,7 +72,7 @@ class Lines(NamedTuple):
 
 
 class Posterior(NamedTuple):
-    """P(good) per line, expected bad-bad and good-good neighbours, and the summed log-normalisers."""
+    """P(good) per line, the expected bad-bad and good-good pairs, and the log-normaliser."""
 
     good: np.ndarray
     pairs: np.ndarray
@@ -95,7 +95,7 @@ def fit_line_model(
     once. Without any labels, the model gives every line a probability of 0.9.
     """
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    marks = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("good"))
+    marks = labels.select(id_column, F.col(label_column).cast("int")).toDF("id", "good")
     chosen = (
         marks.where("good IN (0, 1)")
         .join(texts, "id", "semi")
@@ -140,7 +140,8 @@ def describe_lines(texts: pa.Array) -> Lines:
     bounds = np.concatenate([[0], np.flatnonzero(data == ord("\n")) + 1])
     count, all_per_text = len(bounds) - 1, np.diff(np.searchsorted(bounds, text_bounds))
     kinds = _KINDS[data]
-    by_kind = np.bincount(8 * owners_of(np.diff(bounds)) + kinds, minlength=8 * count).reshape(-1, 8)
+    cells = 8 * owners_of(np.diff(bounds)) + kinds
+    by_kind = np.bincount(cells, minlength=8 * count).reshape(count, 8)
     lengths, printed = by_kind[:, :_CONTINUATION].sum(1) - 1, by_kind[:, :_SPACE].sum(1)
 
     words = find_words(data)
@@ -202,7 +203,7 @@ def forward_backward(evidence: np.ndarray, rewards: np.ndarray, sizes: np.ndarra
 
 
 def _with_neighbours(features: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Each line's features beside those of its neighbours, and a 1. An end line is its own neighbour."""
+    """Each line's features, its neighbours' and a 1. At an end, a line is its own neighbour."""
     lines, places = np.arange(len(features)), places_of(sizes)
     before, after = lines - (places > 0), lines + (places < np.repeat(sizes, sizes) - 1)
     return np.column_stack([features, features[before], features[after], np.ones(len(lines))])
@@ -212,7 +213,8 @@ def _feature_pieces(texts: pa.Array) -> pa.Array:
     lines = describe_lines(texts)
     pieces = -(-lines.per_text // _PIECE_LINES)
     left = np.repeat(lines.per_text, pieces) - _PIECE_LINES * places_of(pieces)
-    return as_lists(as_lists(lines.features.ravel(), _FEATURES * left.clip(0, _PIECE_LINES)), pieces)
+    values = as_lists(lines.features.ravel(), _FEATURES * left.clip(0, _PIECE_LINES))
+    return as_lists(values, pieces)
 
 
 def _fit(features: np.ndarray, piece_sizes: np.ndarray, piece_labels: np.ndarray) -> LineModel:

@@ -48,7 +48,7 @@ def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standard_mix(documents: DataFrame) -> Mix:
-    """A mix as large as its input, with sources weighted 5, 2, 1 in turn and at most three epochs."""
+    """A mix as large as its input: sources weigh 5, 2, 1 in turn, for at most three epochs."""
     return mix_sources(documents, cycled_weights(documents.select("source"), SOURCE_WEIGHT_CYCLE))
 
 

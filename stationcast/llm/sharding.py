@@ -31,7 +31,9 @@ def rendezvous_shard(key: Column, weights: Sequence[float]) -> Column:
     return F.array_max(F.transform(F.lit([float(weight) for weight in weights]), bid))["shard"]
 
 
-def assign_shards(rows: DataFrame, weights: Sequence[float], key_column: str = "doc_id") -> DataFrame:
+def assign_shards(
+    rows: DataFrame, weights: Sequence[float], key_column: str = "doc_id"
+) -> DataFrame:
     """Add `shard` and `slot`, a row's place in its shard, replacing columns of those names.
 
     Slots run from 0 without gaps, in the order of a hash of the whole row. Rows with equal keys,

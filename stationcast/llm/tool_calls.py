@@ -56,12 +56,12 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame, turns_per_part: int =
 def in_dependency_order(calls: Column) -> Column:
     """Sort one message's calls topologically, level by level and within a level by identifier.
 
-    Gives a struct of the `placed` calls and of those still `waiting`, which are in or behind a cycle.
+    Gives a struct of the `placed` calls and of those still `waiting` in or behind a cycle.
     """
 
     def place_ready(state: Column, _: Column) -> Column:
         def is_blocked(call: Column) -> Column:
-            return F.coalesce(F.arrays_overlap(call["depends_on"], state.waiting["id"]), F.lit(False))
+            return F.arrays_overlap(call["depends_on"], state.waiting["id"]).eqNullSafe(True)
 
         ready = F.filter(state.waiting, lambda call: ~is_blocked(call))
         return F.struct(
@@ -74,12 +74,13 @@ def in_dependency_order(calls: Column) -> Column:
 
 
 def _prepare(messages: DataFrame) -> DataFrame:
-    """Distinct messages with their `calls` in order, and a hash that tells a `message` from its ties."""
+    """Distinct messages with their `calls` in order, and a hash, `message`, to tell ties apart."""
 
     def by_name(call: Column) -> Column:
         return F.struct(*[call[name] for name in ("id", "name", "arguments", "depends_on")])
 
-    calls = F.coalesce(F.transform("tool_calls", by_name).cast(CALLS_TYPE), F.array().cast(CALLS_TYPE))
+    given = F.transform("tool_calls", by_name).cast(CALLS_TYPE)
+    calls = F.coalesce(given, F.array().cast(CALLS_TYPE))
     rows = messages.select(
         "conv_id",
         F.col("turn").cast("long"),
@@ -111,7 +112,7 @@ def _ledger(calls: DataFrame, results: DataFrame) -> DataFrame:
 
 def _problems(subject: Column | str, **faults: Column) -> Column:
     """An array of `<fault>:<subject>` for each fault that holds."""
-    named = [F.when(holds, F.concat_ws(":", F.lit(name), subject)) for name, holds in faults.items()]
+    named = [F.when(faults[name], F.concat_ws(":", F.lit(name), subject)) for name in faults]
     return F.array_compact(F.array(*named)).alias("problems")
 
 
@@ -126,7 +127,8 @@ def _json(**fields: Column) -> Column:
 def _spoken_entries(spoken: DataFrame) -> DataFrame:
     def written(call: Column) -> Column:
         # A variant keeps the keys of its objects sorted. Malformed arguments stay a string.
-        arguments = F.coalesce(F.try_parse_json(call["arguments"]), call["arguments"].cast("variant"))
+        text = call["arguments"]
+        arguments = F.coalesce(F.try_parse_json(text), text.cast("variant"))
         needs = F.sort_array(F.array_distinct(call["depends_on"]))
         return _canonical(
             id=call["id"],
@@ -166,7 +168,9 @@ def _result_entries(results: DataFrame, ledger: DataFrame) -> DataFrame:
             tool_call_id=F.col("call_id"),
         ),
         linked.alias("linked"),
-        _problems("call_id", orphan_result=~linked, result_before_call=F.expr("turn < caller.turn")),
+        _problems(
+            "call_id", orphan_result=~linked, result_before_call=F.expr("turn < caller.turn")
+        ),
     )
 
 
@@ -191,7 +195,8 @@ def _dependency_problems(calls: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def _argument_problems(calls: DataFrame, tools: DataFrame) -> DataFrame:
     """Of several schemas for one name, the first in code-point order holds."""
-    schemas = tools.groupBy("name").agg(F.coalesce(F.min("parameters"), F.lit("{}")).alias("schema"))
+    schema = F.coalesce(F.min("parameters"), F.lit("{}")).alias("schema")
+    schemas = tools.groupBy("name").agg(schema)
     schemas = broadcast_if_small(schemas, F.octet_length(F.concat_ws("", "name", "schema")))
     arguments = F.try_parse_json("call.arguments")
     faults = (
@@ -209,7 +214,8 @@ def _argument_problems(calls: DataFrame, tools: DataFrame) -> DataFrame:
 
 def _serialise(entries: DataFrame, turns_per_part: int) -> DataFrame:
     part = F.expr(f"(turn - pmod(turn, {turns_per_part})) DIV {turns_per_part}")
-    entries = materialize(entries.withColumn("record", F.struct("conv_id", part.alias("part"))), "entries")
+    entries = entries.withColumn("record", F.struct("conv_id", part.alias("part")))
+    entries = materialize(entries, "entries")
     pieces = F.ceil(F.count("json") / (8 * turns_per_part)).alias("pieces")
     counted = with_group_summary(entries, ["record"], [pieces], ["json"], "pieces > 1", "left")
     piece = F.pmod(F.xxhash64("turn", "json", "problems"), "pieces").alias("piece")
@@ -225,7 +231,8 @@ def _serialise(entries: DataFrame, turns_per_part: int) -> DataFrame:
             (F.count(spoken_turn) > F.size(F.collect_set(spoken_turn))).alias("tied"),
         )
     )
-    own = _problems(F.col("record.part").cast("string"), tied_turns=F.col("tied"), divided_part=~F.isnull("piece"))
+    number = F.col("record.part").cast("string")
+    own = _problems(number, tied_turns=F.col("tied"), divided_part=~F.isnull("piece"))
     problems = F.sort_array(F.array_distinct(F.concat("problems", own)))
     return records.select(
         "record.*",

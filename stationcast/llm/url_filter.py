@@ -121,7 +121,7 @@ def _ranked(rules: DataFrame) -> DataFrame:
     host, path = _lower(F.col("host")), F.coalesce("path", F.lit(""))
     rule = F.concat(host, path)
     match = F.struct(F.length(rule), "verdict", F.length(host), rule).cast(_MATCH)
-    return rules.where(host != "").select(host.alias("host"), path.alias("path"), match.alias("match"))
+    return rules.where(host != "").select(host, path, match).toDF("host", "path", "match")
 
 
 def _match_by_trie(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -137,8 +137,8 @@ def _match_by_trie(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _match_by_join(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    labels = F.sequence(F.lit(1), F.size(F.split("host", r"\.")))
-    domains = F.transform(labels, lambda count: F.call_function("substring_index", "host", F.lit("."), -count))
+    labels = "sequence(1, size(split(host, '[.]')))"
+    domains = F.expr(f"transform({labels}, count -> substring_index(host, '.', -count))")
     best = (
         urls.select("host", "path")
         .distinct()

@@ -17,6 +17,8 @@ from stationcast.llm.words import chunk_slices
 # Keeps the rounding of a bound from hiding a score that just reaches the threshold.
 _ROUNDING = 1e-7
 
+_NO_ITEM = np.iinfo(np.int64).max
+
 
 class Hits(NamedTuple):
     """Pairs of a query and an item, with their scores."""
@@ -51,7 +53,7 @@ class BlockMaxIndex:
         return np.where(self.vocabulary.take(numbers, mode="clip") == terms, numbers, -1)
 
     def search(self, queries: np.ndarray, terms: np.ndarray, threshold: float) -> Iterator[Hits]:
-        """All hits of queries given as pairs of query and term number. Repeated terms count once."""
+        """All hits of queries given as pairs of query and term number. Repeats count once."""
         pairs = np.sort(queries << 32 | terms)
         pairs = pairs[starts_run(pairs)]
         queries, terms = pairs >> 32, pairs & 0xFFFFFFFF
@@ -83,17 +85,17 @@ class BlockMaxIndex:
             firsts, cell_of = np.flatnonzero(begins), np.cumsum(begins) - 1
 
             # The pivot is the first item at which the cursors so far could reach the threshold.
-            running, none = np.cumsum(maxima), np.iinfo(np.int64).max
+            running = np.cumsum(maxima)
             enough = running - (running - maxima)[firsts][cell_of] >= threshold - _ROUNDING
-            pivots = np.minimum.reduceat(np.where(enough, items, none), firsts)
-            going = pivots[cell_of] < none
+            pivots = np.minimum.reduceat(np.where(enough, items, _NO_ITEM), firsts)
+            going = pivots[cell_of] < _NO_ITEM
             found_cells, cell_of = cells[firsts], cell_of[going]
-            cells, runs, cursors, targets = cells[going], runs[going], cursors[going], pivots[cell_of]
+            cells, runs, cursors = cells[going], runs[going], cursors[going]
 
-            ends = self.run_bounds[runs + 1]
-            while (lags := (cursors < ends) & (self.items.take(cursors, mode="clip") < targets)).any():
+            targets, ends = pivots[cell_of], self.run_bounds[runs + 1]
+            while (lags := self._items_at(cursors, ends) < targets).any():
                 cursors += lags
-            on_pivot = (cursors < ends) & (self.items.take(cursors, mode="clip") == targets)
+            on_pivot = self._items_at(cursors, ends) == targets
             scores = np.bincount(cell_of[on_pivot], self.impacts[cursors[on_pivot]], len(firsts))
             reached = scores >= threshold - _ROUNDING
             yield Hits(found_cells[reached], pivots[reached], scores[reached])
@@ -101,3 +103,6 @@ class BlockMaxIndex:
             cursors += on_pivot
             left = cursors < ends
             cells, runs, cursors = cells[left], runs[left], cursors[left]
+
+    def _items_at(self, cursors: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return np.where(cursors < ends, self.items.take(cursors, mode="clip"), _NO_ITEM)

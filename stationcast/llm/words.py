@@ -52,7 +52,7 @@ def map_chunks(function: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.
 
 
 def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of all texts, each followed by a line feed, and their bounds. Null is empty."""
+    """The UTF-8 bytes of all texts, each ended by a line feed, and their bounds. Null is empty."""
     ended = pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), "", "\n")
     _, offsets, data = ended.buffers()
     bounds = np.frombuffer(offsets, np.int32, len(ended) + 1).astype(np.int64)

@@ -55,7 +55,7 @@ def test_planted_leaks_are_found_and_clean_documents_are_not(spark):
         6: items[6][2],
         40: whole[40],
     }
-    rows = [(key, f"{words(rng, 7 * key)} {text} {words(rng, 90)}") for key, text in planted.items()]
+    rows = [(key, f"{words(rng, 7 * key)} {planted[key]} {words(rng, 90)}") for key in planted]
     rows += [(100 + shift, f"{words(rng, shift)} {whole[29]}") for shift in range(130)]
     rows += [(1000 + key, words(rng, 400)) for key in range(100)]
     documents, benchmark = table(spark, rows), table(spark, items, ITEMS)
@@ -104,7 +104,7 @@ def test_empty_tables(spark):
     documents, items = table(spark, [(1, "a b c d e f")]), [(1, "a b c d e f", None)]
     assert drop_leaked(documents, find_leaks(documents, table(spark, [], ITEMS))).count() == 1
     one_item_many_shards = LeakPolicy(shard_words=3)
-    assert find_leaks(table(spark, []), table(spark, items, ITEMS), one_item_many_shards).count() == 0
+    assert find_leaks(table(spark, []), table(spark, items, ITEMS), one_item_many_shards).isEmpty()
 
 
 def test_the_last_sentence_of_a_passage_is_its_answer(spark):
@@ -114,7 +114,8 @@ def test_the_last_sentence_of_a_passage_is_its_answer(spark):
 
 
 def test_query_flags_the_documents_that_contain_an_item(spark, fleet_dir):
-    items = [row.text.casefold() for row in read_corpus_table(spark, fleet_dir, "benchmark").collect()]
+    benchmark = read_corpus_table(spark, fleet_dir, "benchmark").collect()
+    items = [row.text.casefold() for row in benchmark]
     documents = read_corpus_table(spark, fleet_dir, "documents").collect()
     expected = {row.doc_id: any(item in row.text.casefold() for item in items) for row in documents}
     found = {row.doc_id: row.contaminated for row in benchmark_leaks(spark, fleet_dir).collect()}

@@ -34,7 +34,7 @@ def by_id(result) -> dict:
 
 
 def corpus_with_near_copies(seed: int) -> list[tuple[int, str]]:
-    """Families around the threshold, a chain, a large group, and texts that are mostly one passage."""
+    """Families around the threshold, a chain, a large group, and texts of mostly one passage."""
     rng, texts = random.Random(seed), []
     for length in (1, 2, 4, 7, 11, 12, 20, 33, 50, 61, 90, 150, 400):
         original = prose(rng, length)
@@ -93,5 +93,6 @@ def test_components_of_a_long_path_and_a_star(spark):
     edges = [(max(pair), min(pair)) for pair in zip(path, path[1:])]
     edges += [(200, leaf) for leaf in range(100, 150)] + [(200, 100)]
     roots = connected_components(table(spark, edges, "node long, root long")).collect()
-    expected = [(node, 0) for node in range(1, 60)] + [(node, 100) for node in [*range(101, 150), 200]]
+    expected = [(node, 0) for node in range(1, 60)]
+    expected += [(node, 100) for node in [*range(101, 150), 200]]
     assert sorted(map(tuple, roots)) == expected

@@ -23,7 +23,7 @@ SYLLABLES = {
 
 def texts(seed: int, per_language: int) -> list[tuple[int, str, str]]:
     rng, names = random.Random(seed), list(SYLLABLES) * per_language
-    return [(key, " ".join(prose(rng, 30, SYLLABLES[name])), name) for key, name in enumerate(names)]
+    return [(n, " ".join(prose(rng, 30, SYLLABLES[name])), name) for n, name in enumerate(names)]
 
 
 def identify(spark, model, rows):

@@ -63,7 +63,8 @@ def test_lines_of_a_mixed_text_are_labelled_apart_and_weighted_by_length(spark,
     lines = [make(rng) for make in [good_line] * 5 + [bad_line] * 5 + [good_line] * 5]
     [found] = assess(spark, model, ["\n".join(lines)])
     assert [score > 0.5 for score in found.line_scores] == [True] * 5 + [False] * 5 + [True] * 5
-    assert found.score == pytest.approx(np.average(found.line_scores, weights=list(map(len, lines))))
+    lengths = list(map(len, lines))
+    assert found.score == pytest.approx(np.average(found.line_scores, weights=lengths))
 
 
 def test_odd_texts(spark, model):
@@ -85,7 +86,8 @@ def test_empty_tables(spark):
 
 def test_query_is_accurate_on_held_out_documents(spark, fleet_dir):
     scored = document_quality(spark, fleet_dir)
-    held_out = scored.where("held_out").join(read_corpus_table(spark, fleet_dir, "labels"), "doc_id")
+    labels = read_corpus_table(spark, fleet_dir, "labels")
+    held_out = scored.where("held_out").join(labels, "doc_id")
     right = held_out.groupBy("quality").agg(F.avg(F.expr("int(predicted = quality)"))).collect()
     assert len(right) == 2 and all(share >= 0.95 for _, share in right)
 

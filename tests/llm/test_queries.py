@@ -52,7 +52,8 @@ def test_standard_mix_meets_its_targets(spark, fleet_dir):
 
 def test_each_stage_acts_on_planted_and_odd_rows(spark, fleet_dir):
     given = queries.read_corpus_table(spark, fleet_dir, "documents")
-    good = given.join(queries.read_corpus_table(spark, fleet_dir, "labels").where("quality = 1"), "doc_id")
+    labels = queries.read_corpus_table(spark, fleet_dir, "labels")
+    good = given.join(labels.where("quality = 1"), "doc_id")
     vocabulary = [word for row in sorted(good.collect()) for word in row.text.split()]
     item = queries.read_corpus_table(spark, fleet_dir, "benchmark").first().text
     rng = random.Random(0)
@@ -79,7 +80,7 @@ def test_each_stage_acts_on_planted_and_odd_rows(spark, fleet_dir):
     assert ids["sharding"] == ids["mixing"] and max(ids["mixing"].values()) == 3
 
     def words_by_source(name):
-        return sum((Counter({row.source: len(row.text.split())}) for row in results[name]), Counter())
+        return Counter(row.source for row in results[name] for _ in row.text.split())
 
     before, after = words_by_source("decontamination"), words_by_source("mixing")
     assert after.total() == before.total()

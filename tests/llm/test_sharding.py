@@ -54,7 +54,8 @@ def test_slots_are_gapless_and_do_not_depend_on_partitioning(spark):
 def test_written_parts_are_in_slot_order(spark, tmp_path):
     sharded = assign_shards(table(spark, [(key, "x") for key in range(300)]), [1, 1])
     assert write_shards(sharded, f"{tmp_path}/out", rows_per_file=50).count() == 300
-    assert pq.read_table(f"{tmp_path}/out/shard=1/part=1")["slot"].to_pylist() == list(range(50, 100))
+    part = pq.read_table(f"{tmp_path}/out/shard=1/part=1")
+    assert part["slot"].to_pylist() == list(range(50, 100))
 
 
 def test_empty_table_and_faulty_weights(spark):

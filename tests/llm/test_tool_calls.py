@@ -14,8 +14,9 @@ from stationcast.llm.json_schema import schema_violations
 from stationcast.llm.tool_calls import CALLS_TYPE, in_dependency_order, link_tool_calls
 from tests.llm.corpora import python_steps, table, with_clashing_columns
 
-MESSAGES = f"conv_id long, turn long, role string, text string, tool_calls {CALLS_TYPE}, tool_call_id string"
-TOOLS = [("add", '{"type": "object", "required": ["x"]}'), ("free", None), ("bad", "{"), (None, "{}")]
+MESSAGES = f"""conv_id long, turn long, role string, text string, tool_calls {CALLS_TYPE},
+    tool_call_id string"""
+TOOLS = [("add", '{"required": ["x"]}'), ("free", None), ("bad", "{"), (None, "{}")]
 SCHEMA = {
     "type": "object",
     "required": ["city"],
@@ -24,16 +25,34 @@ SCHEMA = {
         "city": {"type": "string"},
         "days": {"type": ["integer", "null"], "minimum": 1, "maximum": 9},
         "unit": {"enum": ["C", 1, None]},
-        "stops": {"type": "array", "items": {"required": ["at"], "properties": {"at": {"type": "number"}}}},
+        "stops": {
+            "type": "array",
+            "items": {"required": ["at"], "properties": {"at": {"type": "number"}}},
+        },
     },
 }
 ARGUMENTS = {
     '{"city": "x", "days": 2.0, "unit": null, "stops": [{"at": 1, "more": true}]}': [],
     '{"city": "", "days": null, "unit": 1}': [],
-    '{"days": 0, "a.b": 1}': ["below_minimum:$.days", "missing_field:$.city", "unknown_field:$.a.b"],
-    '{"city": null, "days": 9.5}': ["above_maximum:$.days", "wrong_type:$.city", "wrong_type:$.days"],
-    '{"city": 1, "days": "3", "unit": "1"}': ["not_in_enum:$.unit", "wrong_type:$.city", "wrong_type:$.days"],
-    '{"city": "x", "stops": [{}, {"at": "1"}]}': ["missing_field:$.stops[0].at", "wrong_type:$.stops[1].at"],
+    '{"days": 0, "a.b": 1}': [
+        "below_minimum:$.days",
+        "missing_field:$.city",
+        "unknown_field:$.a.b",
+    ],
+    '{"city": null, "days": 9.5}': [
+        "above_maximum:$.days",
+        "wrong_type:$.city",
+        "wrong_type:$.days",
+    ],
+    '{"city": 1, "days": "3", "unit": "1"}': [
+        "not_in_enum:$.unit",
+        "wrong_type:$.city",
+        "wrong_type:$.days",
+    ],
+    '{"city": "x", "stops": [{}, {"at": "1"}]}': [
+        "missing_field:$.stops[0].at",
+        "wrong_type:$.stops[1].at",
+    ],
     "[1]": ["wrong_type:$"],
 }
 
@@ -65,10 +84,11 @@ def test_a_scrambled_conversation_becomes_canonical_json_without_python(spark, m
         return frames.materialize(rows, purpose)
 
     monkeypatch.setattr(tool_calls, "materialize", checked)
+    untidy = '{ "y": [{"b": 1.50, "a": null}], "x": "é"}'
     rows = [
         saying(1, 4, "3", "assistant"),
         answering(1, 2, "a", "second"),
-        calling(1, 1, call("a", "z"), call("z", arguments='{ "y": [{"b": 1.50, "a": null}], "x": "é"}')),
+        calling(1, 1, call("a", "z"), call("z", arguments=untidy)),
         answering(1, 3, "z", "first"),
         saying(1, 0, 'Add "these"\n'),
     ]
@@ -84,13 +104,14 @@ def test_a_scrambled_conversation_becomes_canonical_json_without_python(spark, m
         {"role": "tool", "tool_call_id": "a", "name": "add", "content": "second"},
         {"role": "assistant", "content": "3"},
     ]
-    canonical = json.dumps({"messages": messages}, sort_keys=True, separators=",:", ensure_ascii=False)
+    style = {"sort_keys": True, "separators": ",:", "ensure_ascii": False}
+    canonical = json.dumps({"messages": messages}, **style)
     assert tuple(record) == (1, 0, canonical, 5, 2, 2, [], True)
 
 
 def test_every_fault_is_named_and_no_message_is_lost(spark):
     def answered(*calls):
-        return lambda key: [calling(key, 1, *calls), *[answering(key, 2, made[0]) for made in calls]]
+        return lambda key: [calling(key, 1, *calls), *[answering(key, 2, one[0]) for one in calls]]
 
     cases = [
         (answered(call("a", name="free")), []),
@@ -99,31 +120,38 @@ def test_every_fault_is_named_and_no_message_is_lost(spark):
         (answered(call("a", arguments="{}")), ["missing_field:$.x:a"]),
         (answered(call("a", arguments='{"x"')), ["malformed_arguments:a"]),
         (answered(("a", "add", None, None)), ["malformed_arguments:a"]),
-        (answered(call("a", "b"), call("b", "a"), call("c")), ["dependency_cycle:a", "dependency_cycle:b"]),
+        (
+            answered(call("a", "b"), call("b", "a"), call("c")),
+            ["dependency_cycle:a", "dependency_cycle:b"],
+        ),
         (answered(call("a", "gone")), ["unmet_dependency:a"]),
         (answered(call(None)), ["missing_result", "orphan_result"]),
         (lambda key: [calling(key, 1, call("a"))], ["missing_result:a"]),
         (lambda key: [answering(key, 1, "a")], ["orphan_result:a"]),
-        (lambda key: [calling(key, 1, call("a")), answering(key, 0, "a")], ["result_before_call:a"]),
+        (lambda n: [calling(n, 1, call("a")), answering(n, 0, "a")], ["result_before_call:a"]),
         (lambda key: [*answered(call("a"))(key), answering(key, 3, "a")], ["repeated_result:a"]),
-        (lambda key: [*answered(call("a"))(key), calling(key, 3, call("a"))], ["repeated_call_id:a"]),
-        (lambda key: [*answered(call("a"))(key), calling(key, 3, call("b", "a"))], ["missing_result:b"]),
+        (lambda n: [*answered(call("a"))(n), calling(n, 3, call("a"))], ["repeated_call_id:a"]),
+        (lambda n: [*answered(call("a"))(n), calling(n, 3, call("b", "a"))], ["missing_result:b"]),
         (lambda key: [saying(key, 0, "b"), saying(key, 0, "a")], ["tied_turns:0"]),
         (lambda key: [saying(key, None, None, None)], ["missing_role", "missing_turn"]),
         (lambda key: [saying(key, 0, ""), saying(key, 1, "long " * 400_000)], []),
     ]
-    rows = [row for key, (make, _) in enumerate(cases) for row in make(key)] + [saying(None, 0, "x")]
+    rows = [row for key, (make, _) in enumerate(cases) for row in make(key)]
+    rows.append(saying(None, 0, "x"))
     records = link(spark, rows).collect()
     expected = {key: problems for key, (_, problems) in enumerate(cases)}
-    assert {row.conv_id: row.problems for row in records} == expected | {None: ["missing_conversation:0"]}
+    expected[None] = ["missing_conversation:0"]
+    assert {row.conv_id: row.problems for row in records} == expected
     assert sum(len(json.loads(row.json)["messages"]) for row in records) == len(rows)
 
 
 def test_long_and_overfull_conversations_come_in_bounded_records(spark):
-    rows = [saying(1, turn, str(turn)) for turn in range(-3, 25)] + [saying(2, 0, str(n)) for n in range(500)]
+    rows = [saying(1, turn, str(turn)) for turn in range(-3, 25)]
+    rows += [saying(2, 0, str(n)) for n in range(500)]
     records = sorted(link(spark, rows, turns_per_part=10).collect())
-    texts = [message["content"] for row in records[:4] for message in json.loads(row.json)["messages"]]
-    assert [row.part for row in records[:4]] == [-1, 0, 1, 2] and texts == list(map(str, range(-3, 25)))
+    texts = [said["content"] for row in records[:4] for said in json.loads(row.json)["messages"]]
+    assert [row.part for row in records[:4]] == [-1, 0, 1, 2]
+    assert texts == list(map(str, range(-3, 25)))
     assert sum(row.n_messages for row in records[4:]) == 500
     assert all(row.n_messages < 120 and "divided_part:0" in row.problems for row in records[4:])
 
@@ -134,7 +162,8 @@ def test_calls_come_after_all_that_they_depend_on(spark):
         names = rng.sample("abcdefghijklmnop", size)
         calls = [call(name, *rng.sample(names[:n], min(n, 2))) for n, name in enumerate(names)]
         rows.append((rng.sample(calls, size),))
-    ordered = table(spark, rows, f"calls {CALLS_TYPE}").select("calls", in_dependency_order(F.col("calls")))
+    messages = table(spark, rows, f"calls {CALLS_TYPE}")
+    ordered = messages.select("calls", in_dependency_order(F.col("calls")))
     for calls, (placed, waiting) in ordered.collect():
         assert not waiting and sorted(placed) == sorted(calls)
         for place, made in enumerate(placed):
@@ -143,7 +172,8 @@ def test_calls_come_after_all_that_they_depend_on(spark):
 
 def test_arguments_are_checked_at_every_depth(spark):
     values = table(spark, [(text,) for text in ARGUMENTS], "text string")
-    found = values.select("text", schema_violations(F.parse_json("text"), F.lit(json.dumps(SCHEMA))))
+    schema = F.lit(json.dumps(SCHEMA))
+    found = values.select("text", schema_violations(F.parse_json("text"), schema))
     assert {text: sorted(faults) for text, faults in found.collect()} == ARGUMENTS
 
 

@@ -34,7 +34,8 @@ def test_verdicts_equal_brute_force(spark, trie_rule_bytes):
 
     rules = [(rng.choice(["allow", "block"]), place()) for _ in range(80)]
     urls = [f"http://{place()}{rng.choice(['', '?q=/x', '#/x', '?u=x://c'])}" for _ in range(1500)]
-    urls += [None, "", "a/x", "://", "HTTP://A.B/X", "x://É.a/", "x://a.:80/x", "x://.a", "x://a\n/x\n"]
+    urls += [None, "", "a/x", "://", "HTTP://A.B/X"]
+    urls += ["x://É.a/", "x://a.:80/x", "x://.a", "x://a\n/x\n"]
     urls += ["x://" + "b." * 2000 + "a" + "/x" * 50_000]
     pages = table(spark, [(None, url) for url in urls], PAGES)
     judged = judge_urls(pages, rule_table(spark, rules), trie_rule_bytes=trie_rule_bytes)

@@ -46,8 +46,8 @@ class PrefixScheme:
     words: int
 
     @classmethod
-    def counted(cls, lines: DataFrame, ratio: Fraction) -> "PrefixScheme":
-        """Count all words of the column `line`.
+    def counted(cls, texts: DataFrame, ratio: Fraction) -> "PrefixScheme":
+        """Count all words of the column `text`.
 
         Words that share a slot count together. That can only make a word seem commoner, which
         costs time but no match, and it keeps the table at 4 MB whatever the vocabulary.
@@ -56,18 +56,18 @@ class PrefixScheme:
         def count_words(batches: Batches) -> Batches:
             counts = np.zeros(1 << _SLOT_BITS, np.int64)
             for batch in batches:
-                for rows in text_slices(batch["line"]):
-                    np.add.at(counts, _slots(word_hashes(batch["line"][rows])[0]), 1)
+                for rows in text_slices(batch["text"]):
+                    np.add.at(counts, _slots(word_hashes(batch["text"][rows])[0]), 1)
             yield _as_pages(counts)
 
         def add_pages(batches: Batches) -> Batches:
             yield _as_pages(_from_pages(batches))
 
         schema = "page long, slots array<int>, counts array<long>"
-        pages = lines.select("line").mapInArrow(count_words, schema).repartition("page")
+        pages = texts.mapInArrow(count_words, schema).repartition("page")
         counts = _from_pages(pages.mapInArrow(add_pages, schema).toArrow().to_batches())
         classes = (4 * np.log2(counts.clip(1))).clip(0, 127).astype(np.int8)
-        return cls(ratio, lines.sparkSession.sparkContext.broadcast(classes), int(counts.sum()))
+        return cls(ratio, texts.sparkSession.sparkContext.broadcast(classes), int(counts.sum()))
 
     def prefixes(self, lines: DataFrame) -> DataFrame:
         """One row per line and prefix `token`, with the line's `size` and `BITMAPS`.

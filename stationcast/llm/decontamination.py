@@ -8,9 +8,9 @@ of its question and of its answer the document repeats in runs of words.
 """
 
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, partial, reduce
 from math import ceil
 
 import numpy as np
@@ -128,7 +128,8 @@ def drop_leaked(
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashed runs of letters and digits. In scripts without spaces each character is a term."""
-    folded = [unicodedata.normalize("NFKC", text or "").casefold() for text in texts.to_pylist()]
+    decoded = ((text or b"").decode(errors="replace") for text in texts.cast("binary").to_pylist())
+    folded = [unicodedata.normalize("NFKC", text).casefold() for text in decoded]
     spaced = pc.replace_substring_regex(
         pa.array(folded, pa.string()),
         r"([\p{Han}\p{Hiragana}\p{Katakana}])|[^\x00-\x7F\pL\pN\pM]",
@@ -201,12 +202,10 @@ class _Shard:
         """For every verified leak: the position of the text, the item, and the `_MEASURES`."""
         terms, counts = _terms(texts)
         bounds = bounds_of(counts)
-        for (text, item), score in self._retrieve(terms, counts, policy.min_bm25).items():
-            document = terms[bounds[text] : bounds[text + 1]]
-            question, answer = (
-                _repeated(self.items[part][item].values.to_numpy(), document, policy.run_words)
-                for part in ("question", "answer")
-            )
+        runs = lru_cache(maxsize=policy.run_words)(partial(_sorted_runs, terms, bounds))
+        for (text, item), score in sorted(self._retrieve(terms, counts, policy.min_bm25).items()):
+            parts = (self.items[part][item].values.to_numpy() for part in ("question", "answer"))
+            question, answer = (_repeated(p, partial(runs, text), policy.run_words) for p in parts)
             required = [np.concatenate([question, answer])] + [answer] * policy.needs_answer
             if all(words.sum() >= policy.min_overlap * len(words) for words in required):
                 overlaps = [part.mean() if len(part) else None for part in (question, answer)]
@@ -231,13 +230,19 @@ class _Shard:
         return best
 
 
-def _repeated(part: np.ndarray, document: np.ndarray, run_words: int) -> np.ndarray:
-    """Marks a part's words that lie in a run which the document repeats. A short part is a run."""
+def _runs(terms: np.ndarray, width: int) -> np.ndarray:
+    return shingles(terms.view(np.uint64), np.array([len(terms)]), width)[0]
+
+
+def _sorted_runs(terms: np.ndarray, bounds: np.ndarray, text: int, width: int) -> np.ndarray:
+    return np.sort(_runs(terms[bounds[text] : bounds[text + 1]], width))
+
+
+def _repeated(part: np.ndarray, runs_of_text: Callable, run_words: int) -> np.ndarray:
+    """Marks a part's words that lie in a run which the text repeats. A short part is one run."""
     if not len(part):
         return np.zeros(0, bool)
     width = min(run_words, len(part))
-    ours, theirs = (
-        shingles(terms.view(np.uint64), np.array([len(terms)]), width)[0]
-        for terms in (part, document)
-    )
-    return np.convolve(np.isin(ours, theirs), np.ones(width, int)) > 0
+    ours, theirs = _runs(part, width), runs_of_text(width)
+    found = theirs.take(np.searchsorted(theirs, ours), mode="clip") == ours
+    return np.convolve(found, np.ones(width, int)) > 0

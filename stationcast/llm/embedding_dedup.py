@@ -77,7 +77,8 @@ def embedding_components(
     usable vector stands for all, and rows without an id are left out. Other columns are ignored,
     and an empty table gives an empty result.
     """
-    vector = F.col(vector_column).cast("array<double>")
+    single = embeddings.select(vector_column).dtypes[0][1] == "array<float>"
+    vector = F.col(vector_column).cast("array<float>" if single else "array<double>")
     group = F.col(group_column) if group_column else F.lit(0)
     usable = (
         group.isNotNull()

@@ -92,19 +92,15 @@ def keep_one_per_component(
 
     Rows without an id belong to no component and stay.
     """
-    first = F.col(id_column) == F.col("component_id")
-    affected = components.where(~first | (F.col("n_rows") > 1)).select(id_column, "component_id")
-    affected = materialize(affected, "duplicates")
-    kept = documents.join(broadcast_if_small(affected.select(id_column), 8), id_column, "anti")
-    repeated = affected.where(first).select(id_column)
+    members = components.select(F.col(id_column).alias("id"), "component_id", "n_rows")
+    affected = materialize(members.where("id > component_id OR n_rows > 1"), "duplicates")
+    rows = documents.select(F.col(id_column).alias("id"), F.struct("*").alias("row"))
+    kept = rows.join(broadcast_if_small(affected.select("id"), 8), "id", "anti")
+    repeated = affected.where("id = component_id").select("id")
     if not repeated.isEmpty():
-        repeats = documents.join(broadcast_if_small(repeated, 8), id_column, "semi")
-        row = F.struct(*[f"`{name}`" for name in documents.columns])
-        chosen = repeats.groupBy(F.col(id_column).alias("id")).agg(
-            F.min_by(row, F.to_json(row)).alias("row")
-        )
-        kept = kept.unionByName(chosen.select("row.*"))
-    return kept.select(*[f"`{name}`" for name in documents.columns])
+        repeats = rows.join(broadcast_if_small(repeated, 8), "id", "semi")
+        kept = kept.union(repeats.groupBy("id").agg(F.min_by("row", F.to_json("row"))))
+    return kept.select("row.*")
 
 
 class _Segments(NamedTuple):

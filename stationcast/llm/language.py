@@ -92,7 +92,7 @@ def fit_language_model(
     without a letter are ignored, and an empty table gives a model that knows no language.
     """
     labelled = documents.select(
-        F.col(language_column).alias("language"), F.col(text_column).alias("text")
+        F.col(language_column).alias("language"), F.make_valid_utf8(text_column).alias("text")
     ).where(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
     hashed = labelled.withColumn("hash", F.xxhash64("text"))
     counts = hashed.groupBy("language").agg(F.approx_count_distinct("hash").alias("texts"))
@@ -127,7 +127,7 @@ def identify_language(text: Column | str, model: LanguageModel) -> Column:
     def identify(batch: pa.Array) -> pa.Array:
         return map_chunks(lambda texts: _identify(texts, model), batch)
 
-    return identify(text)
+    return identify(F.make_valid_utf8(text))
 
 
 def _others(families: Mapping[str, Languages], members: Languages) -> Languages:

@@ -22,7 +22,7 @@ from stationcast.llm.frames import materialize, unpack_row, with_offset
 from stationcast.llm.words import WORD_PATTERN
 from stationcast.operators.partitioning import task_count
 
-_SHARDS_PER_ROUND = 64
+_SHARDS_PER_RUN = 64
 _SLOT_SCHEMA = "shard long, slot long, source_no long, epoch long, block long, words long"
 
 Weights = Mapping[str | None, float]
@@ -117,8 +117,8 @@ def mix_sources(
     layout = layout.join(F.broadcast(spark.createDataFrame(plan)), "source_no")
     layout = materialize(layout, "layout")
     schedule = _Schedule(sizes, quotas, settings)
-    rounds = spark.range(0, schedule.rounds, 1, max(1, min(schedule.rounds, task_count(spark))))
-    slots = rounds.mapInArrow(schedule.slots, _SLOT_SCHEMA)
+    runs = spark.range(0, schedule.runs, 1, max(1, min(schedule.runs, task_count(spark))))
+    slots = runs.mapInArrow(schedule.slots, _SLOT_SCHEMA)
     return Mix(layout, _fill(slots, layout, settings), settings)
 
 
@@ -206,7 +206,7 @@ def draw_counts(slots: int, left: np.ndarray, random: np.random.Generator) -> np
 class _Schedule:
     """Which block each slot takes.
 
-    Shards are drawn in rounds. Every round holds the same share of each source's blocks, so rounds
+    Shards are drawn in runs. Every run holds the same share of each source's blocks, so runs
     can be drawn independently and the totals are still exact.
     """
 
@@ -216,15 +216,15 @@ class _Schedule:
         epochs, rest = np.divmod(quotas, np.maximum(sizes, 1))
         self.draws = epochs * self.blocks - (-rest // settings.block_words)
         self.shards = -(-int(self.draws.sum()) // settings.shard_blocks)
-        self.rounds = -(-self.shards // _SHARDS_PER_ROUND)
+        self.runs = -(-self.shards // _SHARDS_PER_RUN)
 
     def slots(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number in batch["id"].to_pylist():
-                first = number * _SHARDS_PER_ROUND
-                yield from self._round(first, min(first + _SHARDS_PER_ROUND, self.shards))
+                first = number * _SHARDS_PER_RUN
+                yield from self._run(first, min(first + _SHARDS_PER_RUN, self.shards))
 
-    def _round(self, first: int, end: int) -> Iterator[pa.RecordBatch]:
+    def _run(self, first: int, end: int) -> Iterator[pa.RecordBatch]:
         drawn, goal = (
             (self.draws.astype(object) * shard // self.shards).astype(np.int64)
             for shard in (first, end)

@@ -52,7 +52,10 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, folder: str, rows_per_file: int = 100_000) -> DataFrame:
-    """Store the result of `assign_shards` as `shard=<n>/part=<n>`, each part in slot order."""
+    """Store the result of `assign_shards` as `shard=<n>/part=<n>`, each part in slot order.
+
+    The number of the part replaces any column named `part`.
+    """
     parts = sharded.withColumn("part", F.expr(f"slot DIV {rows_per_file}"))
     ordered = parts.repartition("shard", "part").sortWithinPartitions("shard", "part", "slot")
     return store(ordered, folder, ["shard", "part"])

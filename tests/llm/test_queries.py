@@ -4,15 +4,14 @@ import random
 import zlib
 from collections import Counter
 
-import duckdb
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from stationcast.llm import queries, queries_sql
 from stationcast.llm.frames import materialize
-from tests.comparing import assert_same_rows
+from stationcast.llm.language import fit_language_model, identify_language
+from tests.comparing import assert_same_rows, run_sql
 from tests.llm.corpora import table, with_clashing_columns
 
 
@@ -25,10 +24,7 @@ from tests.llm.corpora import table, with_clashing_columns
     ids=["url_verdicts", "similar_documents"],
 )
 def test_query_matches_its_sql(spark, fleet_dir, query, sql):
-    with duckdb.connect() as connection:
-        for name in ("documents", "pages"):
-            connection.sql(f"CREATE VIEW {name} AS FROM '{fleet_dir}/{name}.parquet'")
-        assert_same_rows(query(spark, fleet_dir), pa.table(connection.sql(sql)))
+    assert_same_rows(query(spark, fleet_dir), run_sql(sql, fleet_dir))
 
 
 def test_shards_describe_every_document(spark, fleet_dir):
@@ -95,3 +91,13 @@ def test_stages_accept_an_empty_table_and_null_texts(spark, fleet_dir):
     assert list(kept.values()) == [0, 2, 2, 0, 2]
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, table(spark, [], schema), fleet_dir).count() == 0
+
+
+def test_stages_and_models_accept_text_that_is_not_valid_unicode(spark, fleet_dir):
+    # Deliberately corrupted: every text gets two bytes that UTF-8 does not allow.
+    given = queries.read_corpus_table(spark, fleet_dir, "documents").limit(40)
+    docs = given.withColumn("text", F.concat("text", F.unhex(F.lit("20FFC3")).cast("string")))
+    docs = materialize(docs, "corrupted")
+    assert all(stage(spark, docs, fleet_dir).count() > 20 for _, stage in corpus_pipeline.STAGES)
+    found = identify_language("text", fit_language_model(docs))["language"]
+    assert docs.where(found == F.col("lang")).count() == 40

@@ -15,11 +15,23 @@ BROADCAST_BYTES = 64 << 20
 # What a row of a broadcast hash table takes beside its values.
 _ROW_OVERHEAD = 64
 _SALTS = 64
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows once, into a table below `spark.checkpoint.dir` that outlives any executor."""
-    return store(rows, scratch_folder(rows.sparkSession, purpose))
+    """Compute rows once, into a table below `spark.checkpoint.dir` that outlives any executor.
+
+    Spark keeps a finished job's shuffle files until some later garbage collection, so those of
+    successive steps would pile up. For this one write it is told to drop them as soon as it ends.
+    """
+    spark = rows.sparkSession
+    if spark.conf.get(_SHUFFLE_CLEANUP) == "true":
+        return store(rows, scratch_folder(spark, purpose))
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        return store(rows, scratch_folder(spark, purpose))
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, False)
 
 
 def broadcast_if_small(rows: DataFrame, row_bytes: Column | int) -> DataFrame:

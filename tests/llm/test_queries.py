@@ -101,3 +101,11 @@ def test_stages_and_models_accept_text_that_is_not_valid_unicode(spark, fleet_di
     assert all(stage(spark, docs, fleet_dir).count() > 20 for _, stage in corpus_pipeline.STAGES)
     found = identify_language("text", fit_language_model(docs))["language"]
     assert docs.where(found == F.col("lang")).count() == 40
+
+
+def test_a_failed_step_leaves_the_session_settings_as_they_were(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    with pytest.raises(Exception, match="stopped by the test"):
+        materialize(spark.range(1).select(F.raise_error("stopped by the test").cast("int")), "x")
+    assert spark.conf.get(setting) == before

@@ -35,15 +35,15 @@ class Words(NamedTuple):
     hashes: np.ndarray
 
 
-def chunk_slices(sizes: np.ndarray) -> Iterator[slice]:
+def chunk_slices(sizes: np.ndarray, chunk_size: int = _CHUNK_SIZE) -> Iterator[slice]:
     """Cut rows of these sizes into runs of bounded total size. No row is ever divided."""
-    firsts = np.flatnonzero(starts_run(bounds_of(sizes + 16)[:-1] // _CHUNK_SIZE)).tolist()
+    firsts = np.flatnonzero(starts_run(bounds_of(sizes + 16)[:-1] // chunk_size)).tolist()
     return map(slice, firsts, [*firsts[1:], len(sizes)])
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
+def text_slices(texts: pa.Array, chunk_size: int = _CHUNK_SIZE) -> Iterator[slice]:
     """Cut a batch of texts into runs that are cheap to work on at once."""
-    return chunk_slices(pc.binary_length(texts).fill_null(0).to_numpy())
+    return chunk_slices(pc.binary_length(texts).fill_null(0).to_numpy(), chunk_size)
 
 
 def map_chunks(function: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
@@ -59,10 +59,23 @@ def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8, bounds[-1]), bounds
 
 
-def find_words(data: np.ndarray, in_word: np.ndarray = _IN_WORD) -> Words:
-    """The runs of bytes that the table `in_word` marks, in data that ends in an unmarked byte."""
+def word_edges(data: np.ndarray, in_word: np.ndarray = _IN_WORD) -> tuple[np.ndarray, np.ndarray]:
+    """Where the runs of bytes that `in_word` marks start and end. The last byte must be in none."""
     edges = np.flatnonzero(np.diff(in_word.take(data), prepend=False))
-    starts, ends = edges[0::2], edges[1::2]
+    return edges[0::2], edges[1::2]
+
+
+def byte_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Rising ranges of the data, none overlapping another, as an Arrow column of bytes."""
+    offsets = np.append(np.column_stack([starts, ends]), len(data)).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    spans_and_gaps = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+    return spans_and_gaps.take(np.arange(0, len(spans_and_gaps), 2))
+
+
+def find_words(data: np.ndarray, in_word: np.ndarray = _IN_WORD) -> Words:
+    """The words that `word_edges` finds, with their hashes."""
+    starts, ends = word_edges(data, in_word)
     return Words(starts, ends, _span_hashes(data, starts, ends - starts))
 
 

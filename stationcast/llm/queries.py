@@ -1,5 +1,7 @@
 """The corpus operators with production settings, applied to a folder of whole tables."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,16 +9,21 @@ from stationcast.llm.decontamination import find_leaks, split_continuations
 from stationcast.llm.embedding_dedup import embedding_components
 from stationcast.llm.jaccard_join import jaccard_components
 from stationcast.llm.language import fit_language_model, identify_language
+from stationcast.llm.lexical_search import search_documents
 from stationcast.llm.line_dedup import remove_similar_lines
 from stationcast.llm.mixing import Mix, cycled_weights, mix_sources, words_taken
+from stationcast.llm.periodic_runs import collapse_runs
 from stationcast.llm.quality import LineModel, assess_quality, fit_line_model
 from stationcast.llm.sharding import assign_shards, rendezvous_shard
+from stationcast.llm.token_encoding import TextEncoder
+from stationcast.llm.token_shards import read_documents, write_token_shards
 from stationcast.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
-from stationcast.sources.folders import child
+from stationcast.sources.folders import child, scratch_folder
 
 GOOD_QUALITY = 0.7
 SOURCE_WEIGHT_CYCLE = (5, 2, 1)
 SHARD_WEIGHTS = (1.0,) * 24
+TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 1
 URL_RULES = (
     (ALLOW, "org/"),
     (BLOCK, "example.org/es/"),
@@ -132,3 +139,43 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are linked by sharing 90% of their three-word shingles."""
     documents = read_corpus_table(spark, data_dir, "documents")
     return jaccard_components(documents, threshold=0.9, width=3).drop("n_rows")
+
+
+def summarise_runs(documents: DataFrame) -> DataFrame:
+    """Count each document's periodic runs, show the most repeated one, and digest the outcome.
+
+    `runs_sha256` covers all runs, and `collapsed_sha256` the kept words with single spaces.
+    """
+    strongest = """aggregate(runs, get(runs, 0),
+        (best, run) -> IF(run.length * best.period > best.length * run.period, run, best))"""
+    listed = r"transform(runs, run -> printf('%d,%d,%d\n', run.start, run.length, run.period))"
+    spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\x09-\x0D]", " "))
+    collapsed = collapse_runs(documents.select("doc_id", "text"))
+    return collapsed.withColumn("run", F.expr(strongest)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "run.*",
+        F.expr("1000 * run.length DIV run.period AS exponent_milli"),
+        F.sha2(F.array_join(F.expr(listed), ""), 256).alias("runs_sha256"),
+        F.sha2(F.coalesce(spaced, F.lit("")), 256).alias("collapsed_sha256"),
+    )
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all documents by BM25 for every benchmark item, and list the ten best."""
+    tables = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return search_documents(*tables)
+
+
+def tokenised_documents(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write all documents as token shards, and give each one's place and checksum as read back.
+
+    The tokenizer's folder defaults to the environment variable TOKENIZER_DIR.
+    """
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    encoder, folder = TextEncoder(path, END_ID, wordwise=True), scratch_folder(spark, "tokens")
+    write_token_shards(read_corpus_table(spark, data_dir, "documents"), folder, encoder)
+    stored = read_documents(spark, folder, packed=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))

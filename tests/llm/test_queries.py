@@ -20,8 +20,9 @@ from tests.llm.corpora import table, with_clashing_columns
     [
         (queries.url_verdicts, queries_sql.URL_VERDICTS),
         (queries.similar_documents, queries_sql.SIMILAR_DOCUMENTS),
+        (queries.benchmark_neighbours, queries_sql.BENCHMARK_NEIGHBOURS),
     ],
-    ids=["url_verdicts", "similar_documents"],
+    ids=["url_verdicts", "similar_documents", "benchmark_neighbours"],
 )
 def test_query_matches_its_sql(spark, fleet_dir, query, sql):
     assert_same_rows(query(spark, fleet_dir), run_sql(sql, fleet_dir))

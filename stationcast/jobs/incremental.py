@@ -25,7 +25,7 @@ from stationcast.operators.cleaning import (
 )
 from stationcast.operators.logger_parsing import damaged_files, data_files, parse_files, sound_lines
 from stationcast.operators.partitioning import spread
-from stationcast.settings import LOGGER_FORMAT, STATION, LoggerFormat
+from stationcast.settings import CHANNELS, LOGGER_FORMAT, STATION, LoggerFormat
 from stationcast.sources.folders import cached, child, concurrently
 from stationcast.sources.keyed_table import KeyedTable, touched_rows
 
@@ -61,6 +61,15 @@ class HourlyStore:
                     partial(self.hours.upsert, means.where("changed"), version, ~is_complete()),
                 )
 
+    def revisions(self, version: int) -> DataFrame:
+        """The hours that a merge touched, with their `old` and `new` means; null where absent."""
+        means, keys = F.struct(*CHANNELS), [*STATION, "ts"]
+        update = self.hours.read_update(version, with_deleted=True)
+        touched = update.select(*STATION, F.col("ts").alias("period"))
+        old = self.hours.read_among(touched, F.col("ts"), before=version)
+        new = update.select(*keys, F.when(~F.col("deleted"), means).alias("new"))
+        return new.join(old.select(*keys, means.alias("old")), keys, "left")
+
     def _contest(self, stored: DataFrame, arrivals: DataFrame) -> DataFrame:
         """The first readings of both together, `changed` where an arrival is new or wins.
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from stationcast.learning.forecasting import forecast_next_hour, latest_segments
 from stationcast.learning.models import SharedModel
 from stationcast.settings import RECIPE, STATION, Recipe
-from stationcast.sources.folders import cached, child, concurrently, store
-from stationcast.sources.keyed_table import KeyedTable, days_of
+from stationcast.sources.folders import cached, child, store_all
+from stationcast.sources.keyed_table import KeyedTable
 
 _FORECASTS = """station_id bigint, ts timestamp_ntz, model_id bigint, prediction double,
     gap_free boolean"""
@@ -27,28 +27,23 @@ def publish_forecasts(
     output_dir: str,
     recipe: Recipe = RECIPE,
 ) -> DataFrame:
-    """Upsert each station's next hour into `forecasts`, and return that table.
+    """Upsert each station's next hour into `forecasts`, and return those rows as read back.
 
     All models must take the inputs that the `recipe` describes. A station without a model of its
     own is served by the shared one, if there is any. Forecasts that the table already holds are
-    not written again. Stations with too few rows for a forecast are listed in `short_series`.
+    not written again, and those of earlier runs stay in it but are not returned. Also writes this
+    run's forecasts as `issued`, and the stations with too few rows for one as `short_series`.
     """
-    spark = hours.sparkSession
-    table = published_table(spark, output_dir)
     with cached(latest_segments(hours, recipe.window)) as latest:
-        issued = forecast_next_hour(latest, station_models, shared, recipe)
         sizes = latest.select(*STATION, F.size("steps").alias("hours"))
-        short = sizes.where(F.col("hours") < recipe.window)
-        concurrently(
-            spark,
-            partial(_upsert_changes, table, issued),
-            partial(store, short, child(output_dir, "short_series")),
-        )
-    return table.read()
-
-
-def _upsert_changes(table: KeyedTable, forecasts: DataFrame) -> None:
-    with cached(forecasts):
-        changed = forecasts.subtract(table.read(days_of(forecasts, "ts")))
-        if not changed.isEmpty():
-            table.upsert(changed)
+        tables = {
+            "issued": forecast_next_hour(latest, station_models, shared, recipe),
+            "short_series": sizes.where(F.col("hours") < recipe.window),
+        }
+        issued = store_all(tables, output_dir)["issued"]
+    table = published_table(hours.sparkSession, output_dir)
+    published = partial(table.read_among, issued.selectExpr(*STATION, "ts AS period"), F.col("ts"))
+    changed = issued.subtract(published())
+    if not changed.isEmpty():
+        table.upsert(changed)
+    return published()

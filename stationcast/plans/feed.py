@@ -1,5 +1,7 @@
 """Queries on the live feed, in which messages repeat, come late and lack values."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,9 @@ from stationcast.settings import CHANNELS, FEED_CHANNELS, STATION
 from stationcast.sources.folders import scratch_folder
 from stationcast.sources.tables import read_table
 
+# Punctual, and late by an hour, a day and a week.
+DELAY_MINUTES = (0, 60, 24 * 60, 7 * 24 * 60)
+
 
 def preprocess_reading_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean hourly means of the feed, as read back from the table stored for them."""
@@ -41,6 +46,25 @@ def merge_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.hours.read_with_action(since=1).select(*STATION, "ts", *CHANNELS, "action")
 
 
+def hourly_revisions_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long hourly means take to settle: the hours that ever later messages still change.
+
+    Messages are merged in bands of rising delay, each named by the `minutes_late` it begins at.
+    Per station and band, the result counts the hours `inserted`, `revised` and `removed`.
+    """
+    messages = feed_messages(read_table(spark, data_dir, "readings"))
+    minutes = (F.col("received_at") - F.col("ts")).cast("long") / 60
+    band = F.greatest(F.lit(0), *[F.when(minutes >= start, start) for start in DELAY_MINUTES])
+    store, bands = feed_store(spark, scratch_folder(spark, "settling-feed")), []
+    for version, start in enumerate(DELAY_MINUTES):
+        store.merge(messages.where(band == start), version)
+        bands.append(store.revisions(version).withColumn("minutes_late", F.lit(start)))
+    had, has = F.col("old").isNotNull(), F.col("new").isNotNull()
+    kinds = {"inserted": has & ~had, "revised": has & had, "removed": had & ~has}
+    revisions = reduce(DataFrame.union, bands).where(had | has).groupBy(*STATION, "minutes_late")
+    return revisions.agg(*[F.count_if(kind).alias(name) for name, kind in kinds.items()])
+
+
 def dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first message per station and time, how many there were, and whether they disagree."""
 

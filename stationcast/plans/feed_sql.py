@@ -34,6 +34,26 @@ SELECT station_id, ts, air_temp, radiation,
        CASE WHEN existed IS NULL THEN 'insert' WHEN any_late THEN 'update' ELSE 'keep' END AS action
 FROM hourly LEFT JOIN first_hours USING (station_id, ts)"""
 
+HOURLY_REVISIONS_BY_DELAY = f"""{WITH_FIRST_MESSAGES}, banded AS (
+    SELECT *, CASE WHEN received_at >= ts + INTERVAL 7 DAY THEN 10080
+                   WHEN received_at >= ts + INTERVAL 1 DAY THEN 1440
+                   WHEN received_at >= ts + INTERVAL 1 HOUR THEN 60 ELSE 0 END AS band
+    FROM messages
+), known AS (
+    SELECT * FROM banded JOIN (SELECT DISTINCT band AS minutes_late FROM banded)
+        ON band <= minutes_late
+    QUALIFY row_number() OVER (PARTITION BY minutes_late, station_id, ts ORDER BY reading_id) = 1
+), states AS (
+    SELECT station_id, minutes_late, date_trunc('hour', ts) AS hour,
+           bool_or(band = minutes_late) AS touched,
+           count(air_temp) > 0 AND count(radiation) > 0 AS has,
+           lag(has, 1, false) OVER (PARTITION BY station_id, hour ORDER BY minutes_late) AS had
+    FROM known GROUP BY 1, 2, 3
+)
+SELECT station_id, minutes_late, count(*) FILTER (NOT had) AS inserted,
+       count(*) FILTER (had AND has) AS revised, count(*) FILTER (NOT has) AS removed
+FROM states WHERE touched AND (had OR has) GROUP BY ALL"""
+
 DEDUPE_READINGS = f"""{WITH_FIRST_MESSAGES}, repeats AS (
     SELECT station_id, ts, count(*) AS copies, count(DISTINCT [air_temp, radiation]) > 1 AS conflict
     FROM messages GROUP BY ALL

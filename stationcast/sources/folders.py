@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
+from itertools import filterfalse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -41,9 +42,16 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, child(path, SUCCESS_MARKER))
 
 
+def entry_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names of the files and folders directly in a folder; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else ()
+    return (entry.getPath().getName() for entry in entries)
+
+
 def numbered(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     """The numbers of the entries `<prefix><number>` in a folder, highest first."""
-    names = [name for name in _names(spark, folder) if name.startswith(prefix)]
+    names = [name for name in entry_names(spark, folder) if name.startswith(prefix)]
     return sorted((int(name.removeprefix(prefix)) for name in names), reverse=True)
 
 
@@ -76,7 +84,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces a whole earlier table at the path. Anything else there is an error."""
-    foreign = (name for name in _names(rows.sparkSession, path) if not _TABLE_ENTRY.match(name))
+    foreign = filterfalse(_TABLE_ENTRY.match, entry_names(rows.sparkSession, path))
     if name := next(foreign, None):
         raise FileExistsError(f"{path} holds {name}, which is no part of a table; not replacing it")
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -132,12 +140,6 @@ def _read_like(rows: DataFrame, path: str) -> DataFrame:
     return stored.select(*["`" + name.replace("`", "``") + "`" for name in rows.columns])
 
 
-def _names(spark: SparkSession, folder: str) -> Iterator[str]:
-    file_system, location = _locate(spark, folder)
-    entries = file_system.listStatus(location) if file_system.exists(location) else ()
-    return (entry.getPath().getName() for entry in entries)
-
-
 def _locate(spark: SparkSession, path: str) -> tuple:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

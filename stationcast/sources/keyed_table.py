@@ -5,10 +5,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
-from itertools import takewhile
-from math import inf
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,9 +13,10 @@ from pyspark.sql.types import StructType
 from stationcast.functions.clock import date_of, month_start
 from stationcast.functions.values import named
 from stationcast.settings import STATION
-from stationcast.sources.folders import cached, child, finished_numbers, numbered, replacing_writer
+from stationcast.sources import folders
+from stationcast.sources.folders import cached, child, is_complete
 
-_UPDATES, _SNAPSHOTS, _INDEXES = "updates", "snapshots", "indexes"
+_UPDATES, _MERGES = "updates", "merges"
 _BOOKKEEPING = dict(deleted="boolean", day="date", era="bigint", version="bigint", month="date")
 
 # Versions are filed in eras, so that finding the latest never takes a long listing.
@@ -33,12 +31,14 @@ class KeyedTable:
 
     Readers take the newest row per key from the finished folders. An update therefore costs what
     it changes, becomes visible at once or not at all, and can be repeated after a crash. There
-    must be only one writer at a time.
-
-    With a `time` column, which must be one of the keys, rows are divided by month and sorted by
-    day, so that reading a few days skips the rest. After `compact_every` updates, the months that
-    they touched are written as a snapshot. A reader thus opens at most that many updates and one
-    folder per month, however old the table is. A table without a time is like a single month.
+    must be only one writer at a time. With a `time` column, which must be one of the keys, rows are
+    divided by month and sorted by day, so that reading a few days skips the rest.
+
+    Every `fan_in` updates are merged into one folder, every `fan_in` of those into one, and so on.
+    A merge holds only rows of its own updates, so late data costs no more than punctual data. After
+    a month of updates five minutes apart, no row has been written more than four times and no
+    reader needs more than 46 folders. Nothing is removed, but the folders that a merge covers may
+    be expired once the next update has finished and nobody reads earlier versions.
     """
 
     spark: SparkSession
@@ -46,11 +46,15 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     time: str | None = None
-    compact_every: int = 32
+    fan_in: int = 16
 
     def latest_version(self) -> int:
         """The number of the last finished update, or -1."""
-        return max(next(self._finished(kind), -1) for kind in (_UPDATES, _INDEXES))
+        for era in folders.numbered(self.spark, child(self.path, _UPDATES), "era="):
+            folder = child(self.path, _UPDATES, f"era={era}")
+            for version in folders.finished_numbers(self.spark, folder, "version="):
+                return version
+        return -1
 
     def upsert(
         self, rows: DataFrame, version: int | None = None, deleted: Column | bool = False
@@ -65,107 +69,101 @@ class KeyedTable:
             raise ValueError(f"{self.path} is at version {latest}, so {version} cannot follow")
         if version > latest:
             self._write(rows.withColumn("deleted", F.lit(deleted)), _UPDATES, version)
-        if version - self._last_snapshot() >= self.compact_every:
-            self.compact()
+        due = merged_versions((version + 1) // self.fan_in * self.fan_in, self.fan_in)
+        if due and not is_complete(self.spark, self._folder(_MERGES, due[-1])):
+            merged = self._newest(self._history(before=due.stop, since=due.start))
+            # A deletion must stay for as long as an older folder may hold its row.
+            self._write(merged if due.start else merged.where("NOT deleted"), _MERGES, due[-1])
 
     def read(self, days: Days = None, before: int | None = None) -> DataFrame:
         """The current rows, optionally only of some days or as they were before an update."""
-        return self._newest(self._history(days, before))
+        return self._live(self._newest(self._history(days, before)))
 
     def read_all_versions(self, days: Days = None, before: int | None = None) -> DataFrame:
         """Like `read`, but without the shuffle that drops replaced rows.
 
         Both are the same for a table in which no key is ever written twice.
         """
-        return self._history(days, before).where(~F.col("deleted")).drop(*_BOOKKEEPING)
+        return self._live(self._history(days, before))
+
+    def read_among(
+        self,
+        wanted: DataFrame,
+        period: Column | None = None,
+        before: int | None = None,
+        all_versions: bool = False,
+    ) -> DataFrame:
+        """The rows that agree with one of `wanted` in its keys and, if given, in their `period`.
+
+        A period is at most a day. The dates, which the calendar bounds, and the range of the first
+        column prune the scan. Other rows go before versions are resolved, and without a shuffle if
+        `wanted` is small. It should be cached or stored, so that Spark knows its size.
+        """
+        lead, dates = wanted.columns[0], F.lit(None) if period is None else date_of("period")
+        lowest, highest, days = wanted.agg(F.min(lead), F.max(lead), F.collect_set(dates)).first()
+        if period is None:
+            history = self._history(before=before)
+        else:
+            history = self._history(days, before).withColumn("period", period)
+        rows = history.where(F.col(lead).between(lowest, highest))
+        rows = rows.join(wanted, wanted.columns, "semi")
+        return self._live(rows if all_versions else self._newest(rows))
 
     def read_with_action(self, since: int) -> DataFrame:
         """The current rows, with what updates from `since` on did: 'insert', 'update' or 'keep'."""
         existed = F.max_by(~F.col("deleted"), F.when(F.col("version") < since, F.col("version")))
         untouched = F.max("version") < since
         action = F.when(untouched, "keep").when(existed, "update").otherwise("insert")
-        return self._newest(self._history(), action=action)
+        history = self._history(before=since).union(self._history(since=since))
+        return self._live(self._newest(history, action=action), "action")
 
     def read_update(self, version: int, with_deleted: bool = False) -> DataFrame:
         """The rows that one update inserted or replaced, and on request those that it `deleted`."""
         rows = self._scan(_UPDATES, [self._folder(_UPDATES, version)])
-        if with_deleted:
-            return rows.select(*self._columns, "deleted")
-        return rows.where(~F.col("deleted")).select(*self._columns)
-
-    def compact(self) -> None:
-        """Snapshot the months that changed, then index which snapshot holds each month.
-
-        Nothing is removed. Once no job is reading or unfinished, the updates so far and the
-        snapshot folders that the index no longer names may be expired.
-        """
-        last, latest = self._last_snapshot(), self.latest_version()
-        if latest == last:
-            return
-        touched = days_of(self._updates(last, inf), "month")
-        current = self._newest(self._months(touched if self.time else None, inf))
-        self._write(current.withColumn("deleted", F.lit(False)), _SNAPSHOTS, latest)
-        written = days_of(self._scan(_SNAPSHOTS, [self._folder(_SNAPSHOTS, latest)]), "month")
-        index = {month: held for month, held in self._index(last).items() if month not in touched}
-        index |= dict.fromkeys(written, latest)
-        columns = [pa.array(list(index), pa.date32()), pa.array(list(index.values()), pa.int64())]
-        table = self.spark.createDataFrame(pa.table(columns, ["month", "snapshot"])).coalesce(1)
-        folder = self._folder(_INDEXES, latest)
-        replacing_writer(table, folder).parquet(folder)
+        return rows.select(*self._columns, "deleted") if with_deleted else self._live(rows)
 
     @cached_property
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    def _folder(self, kind: str, version: int, month: date | None = None) -> str:
-        folder = child(self.path, kind, f"era={version // _VERSIONS_PER_ERA}", f"version={version}")
-        return child(folder, f"month={month}") if month else folder
-
-    def _finished(self, kind: str) -> Iterator[int]:
-        for era in numbered(self.spark, child(self.path, kind), "era="):
-            folder = child(self.path, kind, f"era={era}")
-            yield from finished_numbers(self.spark, folder, "version=")
-
-    def _last_snapshot(self, before: float = inf) -> int:
-        return next((version for version in self._finished(_INDEXES) if version < before), -1)
+    def _folder(self, kind: str, version: int) -> str:
+        return child(self.path, kind, f"era={version // _VERSIONS_PER_ERA}", f"version={version}")
 
-    def _index(self, version: int) -> dict[date | None, int]:
-        if version < 0:
-            return {}
-        return dict(self.spark.read.parquet(self._folder(_INDEXES, version)).collect())
+    def _live(self, rows: DataFrame, *further: str) -> DataFrame:
+        return rows.where("NOT deleted").select(*self._columns, *further)
 
     def _newest(self, history: DataFrame, **measures: Column) -> DataFrame:
         values = [name for name in self._columns if name not in self.keys]
         newest = {name: F.max_by(name, "version") for name in [*values, "deleted"]}
-        current = history.groupBy(*self.keys).agg(*named(newest | measures))
-        return current.where(~F.col("deleted")).select(*self._columns, *measures)
-
-    def _history(self, days: Days = None, before: int | None = None) -> DataFrame:
-        end = inf if before is None else before
-        if days is None:
-            return self._months(None, end)
-        history = self._months({day.replace(day=1) for day in days}, end)
-        return history.where(f"day IN ({_date_list(days)})")
-
-    def _months(self, months: Days, before: float) -> DataFrame:
-        last = self._last_snapshot(before)
-        history = self._updates(last, before)
-        held = [item for item in self._index(last).items() if months is None or item[0] in months]
-        if held:
-            folders = [self._folder(_SNAPSHOTS, version, month) for month, version in held]
-            history = history.unionByName(self._scan(_SNAPSHOTS, folders))
-        return history if months is None else history.where(f"month IN ({_date_list(months)})")
-
-    def _updates(self, after: int, before: float) -> DataFrame:
-        recent = takewhile(lambda version: version > after, self._finished(_UPDATES))
-        return self._scan(_UPDATES, [self._folder(_UPDATES, v) for v in recent if v < before])
-
-    def _scan(self, kind: str, folders: Sequence[str]) -> DataFrame:
+        return history.groupBy(*self.keys).agg(*named(newest | measures))
+
+    def _history(self, days: Days = None, before: int | None = None, since: int = 0) -> DataFrame:
+        """The rows of a range of versions, from the widest merges that lie within it."""
+        months = {f"month={day.replace(day=1)}" for day in days or ()}
+        updates, merges, end = [], [], self.latest_version() + 1 if before is None else before
+        while end > since:
+            merge, covered = self._folder(_MERGES, end - 1), merged_versions(end, self.fan_in)
+            if len(covered) > 1 and covered.start >= since and is_complete(self.spark, merge):
+                held = months.intersection(folders.entry_names(self.spark, merge))
+                merges += [merge] if days is None else [child(merge, month) for month in held]
+                end = covered.start
+            else:
+                end -= 1
+                updates.append(self._folder(_UPDATES, end))
+        history = self._scan(_UPDATES, [path for path in updates if is_complete(self.spark, path)])
+        if merges:
+            history = history.unionByName(self._scan(_MERGES, merges))
+        if days is not None:
+            firsts = _date_list({day.replace(day=1) for day in days})
+            history = history.where(f"month IN ({firsts}) AND day IN ({_date_list(days)})")
+        return history.select(*self._columns, "deleted", "version")
+
+    def _scan(self, kind: str, paths: Sequence[str]) -> DataFrame:
         bookkeeping = ", ".join(f"{name} {type_}" for name, type_ in _BOOKKEEPING.items())
         reader = self.spark.read.schema(f"{self.schema}, {bookkeeping}")
-        if not folders:
+        if not paths:
             return reader.parquet().limit(0)
-        return reader.option("basePath", child(self.path, kind)).parquet(*folders)
+        return reader.option("basePath", child(self.path, kind)).parquet(*paths)
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
         rows, divided_by = rows.select(*self._columns, "deleted"), []
@@ -174,33 +172,30 @@ class KeyedTable:
             # Weeks give a busy month several writers, and a quiet one still only a few files.
             calendar = {"day": day, "week": F.weekofyear(day), "month": month_start(self.time)}
             weekly = rows.withColumns(calendar).hint("rebalance", "month", "week").drop("week")
-            rows = weekly.sortWithinPartitions("month", "day", *STATION)
-            divided_by = ["month"]
+            series = [key for key in self.keys if key != self.time]
+            rows, divided_by = weekly.sortWithinPartitions("month", "day", *series), ["month"]
         folder = self._folder(kind, version)
-        replacing_writer(rows, folder).partitionBy(*divided_by).parquet(folder)
+        folders.replacing_writer(rows, folder).partitionBy(*divided_by).parquet(folder)
+
+
+def merged_versions(end: int, fan_in: int) -> range:
+    """The versions just before `end` that one folder holds: a power of `fan_in` that divides it."""
+    count = 1
+    while count < end and end % (count * fan_in) == 0:
+        count *= fan_in
+    return range(max(end - count, 0), end)
 
 
 @contextmanager
 def touched_rows(
     table: KeyedTable, arrivals: DataFrame, period: Column, before: int
 ) -> Iterator[DataFrame]:
-    """All versions of a table's rows that share station and period, at most a day, with an arrival.
-
-    The dates, which the calendar bounds, prune the scan. The pairs of station and period are
-    cached, so that Spark knows their true size when it chooses between broadcast and shuffle.
-    """
+    """All versions of a table's rows that share station and period with an arrival."""
     if before == 0:
         yield table.read_all_versions(before=before)
         return
-    with cached(arrivals.select(period.alias("period"), *STATION).distinct()) as touched:
-        days = days_of(touched, "period")
-        stored = table.read_all_versions(days, before).withColumn("period", period)
-        yield stored.join(touched, touched.columns, "left_semi").drop("period")
-
-
-def days_of(rows: DataFrame, time: str) -> set[date]:
-    """The dates in a column. The calendar bounds their number."""
-    return {day for (day,) in rows.select(date_of(time)).distinct().collect()}
+    with cached(arrivals.select(*STATION, period.alias("period")).distinct()) as touched:
+        yield table.read_among(touched, period, before, all_versions=True)
 
 
 def _date_list(days: Collection[date]) -> str:

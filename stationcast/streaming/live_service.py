@@ -1,16 +1,17 @@
 """The whole live service: from raw feed messages to next-hour forecasts that late data revises.
 
 Windows count rows and not hours, so the forecasts that an hour feeds into can lie any time after
-it. A small table of each station's hours per month tells which months have to be read to find them.
+it. A small calendar, with a row per station and month, tells which days have to be read to find
+them. A batch thus reads a few days of the stations that it has news of, and nothing else.
 """
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from stationcast.functions.clock import month_start, plus_hours, year_start
+from stationcast.functions.clock import date_of, month_start, plus_hours, year_start
 from stationcast.jobs.incremental import feed_messages, feed_store
 from stationcast.learning.forecasting import in_degrees, network_outputs
 from stationcast.learning.models import SharedModel
@@ -19,10 +20,13 @@ from stationcast.operators.segments import STATION_YEAR, pack, with_lead_in
 from stationcast.operators.windows import per_window
 from stationcast.settings import CHANNELS, STATION
 from stationcast.sources.folders import cached, child, concurrently
-from stationcast.sources.keyed_table import KeyedTable, days_of
+from stationcast.sources.keyed_table import KeyedTable
 from stationcast.streaming.replay import each_batch
 
-_STATION_MONTH = [*STATION, "month_start"]
+_STATION_MONTH, _STATION_DAY = [*STATION, "month_start"], [*STATION, "period"]
+
+_CALENDAR = """station_id bigint, month_start date, hours bigint,
+    days array<struct<period: date, hours: bigint>>"""
 
 
 def live_forecast_table(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -40,75 +44,86 @@ def serve_feed(feed: DataFrame, model: SharedModel, output_dir: str) -> DataStre
     """
     spark, history = feed.sparkSession, model.window - 1
     store, forecasts = feed_store(spark, output_dir), live_forecast_table(spark, output_dir)
-    schema = "station_id bigint, month_start date, hours bigint"
-    sizes = KeyedTable(spark, child(output_dir, "hours_per_month"), schema, _STATION_MONTH)
+    calendar = KeyedTable(spark, child(output_dir, "calendar"), _CALENDAR, _STATION_MONTH)
 
     def update(arrivals: DataFrame, batch: int) -> None:
         store.merge(arrivals, batch)
+        altered = store.revisions(batch).where("NOT (new <=> old)")
+        growth = "int(old IS NULL) - int(new IS NULL) AS growth"
         with (
-            cached(_changed_hours(store.hours, batch)) as changes,
-            cached(_months_in_reach(changes, sizes.read(before=batch), history)) as months,
-            cached(_segments(store.hours, changes, months, history)) as segments,
+            cached(altered.selectExpr(*STATION_HOUR, growth)) as changes,
+            cached(_days_of_near_months(changes, calendar, batch, history)) as days,
+            cached(_segments(store.hours, changes, days, history)) as segments,
         ):
             revisions = _revisions(segments, changes, model)
             concurrently(
                 spark,
                 partial(forecasts.upsert, revisions, batch, F.col("first_ts").isNull()),
-                partial(sizes.upsert, months.where("latest_change IS NOT NULL"), batch),
+                partial(calendar.upsert, _by_month(days).where("latest_change IS NOT NULL"), batch),
             )
 
     return each_batch(feed_messages(feed), output_dir, update)
 
 
-def _changed_hours(hours: KeyedTable, version: int) -> DataFrame:
-    """The hours whose means an update altered, with `growth` 1 if new and -1 if removed."""
-    means = F.struct(*CHANNELS)
-    update = hours.read_update(version, with_deleted=True)
-    new = update.select(*STATION_HOUR, F.when(~F.col("deleted"), means).alias("new"))
-    stored = hours.read(days_of(update, "ts"), before=version)
-    old = stored.select(*STATION_HOUR, means.alias("old"))
-    altered = new.join(old, STATION_HOUR, "left").where("NOT (new <=> old)")
-    return altered.selectExpr(*STATION_HOUR, "int(old IS NULL) - int(new IS NULL) AS growth")
+def _totals(parts: DataFrame, keys: list, *measures: Column) -> DataFrame:
+    return parts.groupBy(*keys).agg(
+        F.sum("hours").alias("hours"), F.max("latest_change").alias("latest_change"), *measures
+    )
 
 
-def _months_in_reach(changes: DataFrame, sizes: DataFrame, reach: int) -> DataFrame:
-    """The months that have changes, or rows within `reach` rows of such a month.
+def _by_month(days: DataFrame) -> DataFrame:
+    listed = F.collect_list(F.struct("period", "hours")).alias("days")
+    return _totals(days, [*STATION, month_start("period").alias("month_start")], listed)
 
-    Each has its new number of `hours`, its own `latest_change` and the `change_before` it.
-    """
-    touched = changes.groupBy(*STATION, month_start().alias("month_start")).agg(
-        F.sum("growth").alias("hours"), F.max("ts").alias("latest_change")
-    )
-    months = (
-        sizes.join(touched, "station_id", "semi")
-        .unionByName(touched, allowMissingColumns=True)
-        .groupBy(*_STATION_MONTH)
-        .agg(F.sum("hours").alias("hours"), F.max("latest_change").alias("latest_change"))
+
+def _days_of_near_months(
+    changes: DataFrame, calendar: KeyedTable, batch: int, reach: int
+) -> DataFrame:
+    """Each day, as `period`, of the months in reach of a change: `hours` and `latest_change`."""
+    news = changes.select(
+        *STATION,
+        month_start().alias("month_start"),
+        date_of().alias("period"),
+        F.col("growth").alias("hours"),
+        F.col("ts").alias("latest_change"),
     )
-    forward = Window.partitionBy(*STATION).orderBy("month_start")
-    backward = Window.partitionBy(*STATION).orderBy(F.desc("month_start"))
+    stored = calendar.read_among(changes.select(*STATION), before=batch)
+    months = stored.unionByName(news, allowMissingColumns=True)
+    months = _totals(months, _STATION_MONTH, F.flatten(F.collect_list("days")).alias("days"))
+    days = _in_reach(months, "month_start", reach).select(*STATION, F.inline("days"))
+    return _totals(days.unionByName(news, allowMissingColumns=True), _STATION_DAY)
+
+
+def _in_reach(periods: DataFrame, start_column: str, reach: int) -> DataFrame:
+    """The periods that have changes, or rows within `reach` rows of such a period.
+
+    Each gets the time of the latest `change_before` it.
+    """
+    forward = Window.partitionBy(*STATION).orderBy(start_column)
+    backward = Window.partitionBy(*STATION).orderBy(F.desc(start_column))
     end, start = F.col("end"), F.col("end") - F.col("hours")
     changed = F.col("latest_change").isNotNull()
     since_changed = start - F.max(F.when(changed, end)).over(forward)
     until_changed = F.min(F.when(changed, start)).over(backward) - end
     before = F.max("latest_change").over(forward.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        months.withColumn("end", F.sum("hours").over(forward))
+        periods.withColumn("end", F.sum("hours").over(forward))
         .withColumns({"distance": F.least(since_changed, until_changed), "change_before": before})
         .where(F.col("distance") <= reach)
     )
 
 
-def _segments(hours: KeyedTable, changes: DataFrame, months: DataFrame, history: int) -> DataFrame:
-    """The hours of the months as yearly segments, each step with the `last_change` up to it."""
-    days = months.selectExpr("explode(sequence(month_start, last_day(month_start))) AS day")
-    stored = hours.read(days_of(days, "day")).select(*STATION_HOUR, *CHANNELS)
-    in_month = Window.partitionBy(*_STATION_MONTH).orderBy("ts")
-    last_change = F.max(F.when(F.col("growth").isNotNull(), F.col("ts"))).over(in_month)
+def _segments(hours: KeyedTable, changes: DataFrame, days: DataFrame, history: int) -> DataFrame:
+    """The hours of the days in reach as yearly segments, each step with its `last_change`."""
+    near = _in_reach(days, "period", history)
+    stored = hours.read_among(near.select(*_STATION_DAY), date_of())
+    in_day = Window.partitionBy(*_STATION_DAY).orderBy("ts")
+    last_change = F.max(F.when(F.col("growth").isNotNull(), F.col("ts"))).over(in_day)
     rows = (
-        stored.unionByName(changes, allowMissingColumns=True)
-        .withColumns({"month_start": month_start(), "year": F.year("ts")})
-        .join(months, _STATION_MONTH)
+        stored.select(*STATION_HOUR, *CHANNELS)
+        .unionByName(changes, allowMissingColumns=True)
+        .withColumns({"period": date_of(), "year": F.year("ts")})
+        .join(near, _STATION_DAY)
         .withColumn("last_change", F.coalesce(last_change, "change_before", year_start(1)))
         .where(F.col("growth").isNull())
     )

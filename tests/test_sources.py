@@ -74,9 +74,8 @@ def test_a_folder_that_is_no_table_is_never_replaced(spark, tmp_path):
 
 
 def test_keyed_table_inserts_replaces_deletes_and_compacts(spark, tmp_path):
-    table = KeyedTable(
-        spark, str(tmp_path), declared_schema("station_hours"), ["station_id", "ts"], "ts"
-    )
+    schema = declared_schema("station_hours")
+    table = KeyedTable(spark, str(tmp_path), schema, ["station_id", "ts"], "ts", fan_in=2)
 
     def temperatures(**selection) -> list[float]:
         return list(fetch(table.read(**selection)).air_temp)
@@ -93,7 +92,6 @@ def test_keyed_table_inserts_replaces_deletes_and_compacts(spark, tmp_path):
     assert temperatures() == [1, 4, 5] and temperatures(days=[date(2024, 3, 31)]) == [1]
     assert list(fetch(table.read_with_action(since=1)).action) == ["keep", "update", "insert"]
     assert list(fetch(table.read()).radiation.isna()) == [False, True, False]
-    table.compact()
     assert table.read_all_versions().count() == 3
     table.upsert(hours_frame(spark, [(1, MARCH, 6.0, 0.0)]))
     assert temperatures() == [6, 4, 5] and temperatures(before=1) == [1, 2, 3]
@@ -111,7 +109,7 @@ def test_a_keyed_table_without_a_time_compacts_itself(spark, tmp_path):
 
 def test_an_old_table_is_read_from_a_bounded_number_of_folders(spark, tmp_path):
     schema, expected = declared_schema("station_hours"), {}
-    table = KeyedTable(spark, str(tmp_path), schema, ["station_id", "ts"], "ts", compact_every=16)
+    table = KeyedTable(spark, str(tmp_path), schema, ["station_id", "ts"], "ts", fan_in=4)
     for step, version in enumerate(range(200, 300)):
         ts = datetime(2024, 1 + step // 10, 1 + step % 3)
         # The last updates of February delete all its rows.
@@ -121,9 +119,9 @@ def test_an_old_table_is_read_from_a_bounded_number_of_folders(spark, tmp_path):
     current = {row.ts: row.air_temp for row in table.read().collect()}
     assert current == {ts: value for ts, value in expected.items() if value is not None}
     opened = {path.rpartition("/")[0] for path in table.read([date(2024, 1, 2)]).inputFiles()}
-    assert len(opened) == 3 + 1
-    last_snapshot = tmp_path / "snapshots/era=1/version=296"
-    assert len(list(last_snapshot.glob("month=*"))) == 2
+    assert len(opened) == 1
+    last_merge = tmp_path / "merges/era=1/version=299"
+    assert len(list(last_merge.glob("month=*"))) == 1
 
 
 def test_publishing_twice_changes_nothing_and_lists_short_series(spark, awkward_dir, tmp_path):
@@ -135,6 +133,15 @@ def test_publishing_twice_changes_nothing_and_lists_short_series(spark, awkward_
     assert pd.read_parquet(tmp_path / "short_series").to_numpy().tolist() == [[-9, 1]]
 
 
+def test_publishing_changed_input_returns_no_earlier_forecast(spark, awkward_dir, tmp_path):
+    hours, own = (read_table(spark, awkward_dir, n) for n in ("station_hours", "station_models"))
+    for station in (1, 3):
+        rows = hours.where(f"station_id = {station}")
+        published = fetch(publish_forecasts(rows, own, None, str(tmp_path)))
+        assert list(published.station_id) == [station]
+    assert list(fetch(published_table(spark, str(tmp_path)).read()).station_id) == [1, 3]
+
+
 def test_odd_folders_and_names_are_read_or_quarantined(spark, tmp_path):
     text = logger_text('"2024-04-01 00:00:00",1,1')
     places = ["7/data/04/01/00:10_msgg10m.dat", "roof/data/04/01/msgg10m.dat"]

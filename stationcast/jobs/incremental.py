@@ -129,15 +129,10 @@ def not_yet_in(table: KeyedTable, files: DataFrame, before: int | None = None) -
     return files.select("*", key).join(listed, "file", "left_anti").drop("file")
 
 
-def merge_files(
-    spark: SparkSession,
-    files: DataFrame,
-    folder: str,
-    version: int,
-    logger: LoggerFormat = LOGGER_FORMAT,
-) -> None:
-    """Merge the lines of sound data files into the `file_store`, and quarantine the others."""
-    with cached(parse_files(files, logger)) as parsed:
+def merge_files(parsed: DataFrame, folder: str, version: int) -> None:
+    """Merge the lines of sound parsed files into the `file_store`, and quarantine the others."""
+    spark = parsed.sparkSession
+    with cached(parsed):
         lines = sound_lines(parsed, also=["delivered_at"])
         concurrently(
             spark,
@@ -164,7 +159,7 @@ def load_new_files(
         version = ledger.latest_version()
         if any(table.latest_version() < version for table in targets):
             recorded = files.join(ledger.read_update(version), _FILE_KEYS, "left_semi")
-            merge_files(spark, spread(recorded), folder, version, logger)
+            merge_files(parse_files(spread(recorded), logger), folder, version)
 
     finish_recorded_run()
     unseen = not_yet_in(ledger, files.select(*_FILE_KEYS))

@@ -15,17 +15,12 @@ from stationcast.operators.cleaning import (
     hourly_means,
     repeatable_mean,
 )
-from stationcast.operators.logger_parsing import (
-    NoDataFilesError,
-    damaged_files,
-    parse_files,
-    sound_lines,
-)
+from stationcast.operators.logger_parsing import SOUND, NoDataFilesError, damaged_files, sound_lines
 from stationcast.operators.statistics import fingerprint, measure_extent
 from stationcast.settings import LOGGER_FORMAT, LoggerFormat
 from stationcast.sources.folders import child, concurrently, qualified, store, store_by_month
 from stationcast.sources.hourly_csv import read_series_csv, write_fleet_csv, write_series_csv
-from stationcast.sources.logger_folders import list_logger_files, read_listed_files
+from stationcast.sources.logger_folders import list_logger_files, parse_listed_files
 from stationcast.sources.tables import REQUIRED_COLUMNS, require_columns
 
 log = logging.getLogger(__name__)
@@ -87,6 +82,28 @@ def land_logger_folders(
     return readings
 
 
+def check_logger_folders(
+    spark: SparkSession, input_dir: str, output_dir: str, logger: LoggerFormat = LOGGER_FORMAT
+) -> DataFrame:
+    """Judge every data file where it lies, and tell which times the sound ones really cover.
+
+    Writes `manifest` and `verdicts`, and returns the latter.
+    """
+    manifest = store(list_logger_files(spark, input_dir, logger), child(output_dir, "manifest"))
+    lines = F.when(F.col("status") == SOUND, F.col("lines"))
+    verdicts = (
+        parse_listed_files(manifest, input_dir, logger)
+        .groupBy("station_id", "path", "status", "first_bad_line")
+        .agg(
+            F.sum("data_lines").alias("data_lines"),
+            F.max(F.array_max(lines["line_no"])).alias("last_line"),
+            F.min(F.array_min(lines["ts"])).alias("first_ts"),
+            F.max(F.array_max(lines["ts"])).alias("last_ts"),
+        )
+    )
+    return store(verdicts, child(output_dir, "verdicts"))
+
+
 def preprocess_feed(feed: DataFrame, output_dir: str) -> DataFrame:
     """Store and return the feed's clean hourly means: `hourly`, divided by year and month."""
     messages = first_messages(require_columns(feed, REQUIRED_COLUMNS["readings"], "readings"))
@@ -96,5 +113,5 @@ def preprocess_feed(feed: DataFrame, output_dir: str) -> DataFrame:
 def _store_parsed(
     manifest: DataFrame, input_dir: str, output_dir: str, logger: LoggerFormat
 ) -> DataFrame:
-    parsed = parse_files(read_listed_files(manifest, input_dir), logger)
+    parsed = parse_listed_files(manifest, input_dir, logger)
     return store(parsed.drop("names"), child(output_dir, "parsed_files"))

@@ -18,6 +18,9 @@ BOOKKEEPING_COLUMNS = ("TIMESTAMP", "RECORD", "NOTE")
 
 SOUND = "ok"
 
+# The verdicts on a file. Of several that apply, the first counts.
+STATUSES = ("unknown_station", "unreadable", "missing_column", "bad_timestamp", "bad_number", SOUND)
+
 _LINES = """array_compact(transform(
     transform(reduced, line -> split(line, ',')),
     (fields, index) -> IF(index >= {header_lines} AND size(fields) > 1, struct(
@@ -75,10 +78,9 @@ def parse_files(
 ) -> DataFrame:
     """Add the verdict, the column `names` and the parsed data `lines` to files with `content`.
 
-    The verdict is `status`, `first_bad_line` and `data_lines`. The status is the first fault found
-    of 'unknown_station', 'unreadable', 'missing_column', 'bad_timestamp' and 'bad_number', or else
-    'ok'. Only damaged files keep their `content`. `with_text` adds each line's raw `text`, for
-    reading further columns.
+    The verdict is `status`, `first_bad_line` and `data_lines`. The status is one of `STATUSES`.
+    Only damaged files keep their `content`. `with_text` adds each line's raw `text`, for reading
+    further columns.
     """
 
     def place(accepted: Sequence[str]) -> Column:

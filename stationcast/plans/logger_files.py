@@ -9,7 +9,11 @@ from stationcast.functions.clock import hour_start
 from stationcast.functions.logger_text import clean_column_names, is_blank
 from stationcast.jobs.evaluation import evaluate_fleet
 from stationcast.jobs.incremental import load_new_files
-from stationcast.jobs.preprocessing import land_logger_folders, preprocess_logger_folders
+from stationcast.jobs.preprocessing import (
+    check_logger_folders,
+    land_logger_folders,
+    preprocess_logger_folders,
+)
 from stationcast.jobs.publishing import publish_forecasts
 from stationcast.jobs.study import forecast_from_logger_folders, study_logger_folders
 from stationcast.jobs.training import load_fleet_models, train_fleet
@@ -142,6 +146,15 @@ def validate_logger_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select(*STATION, "path", "data_lines", "status", "first_bad_line")
 
 
+def logger_folder_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict on each file in the stations' folders, and the times that it really covers.
+
+    Files of more than a usual day's size, such as dumps of many days, are read in byte ranges.
+    """
+    folders, logger = _restored_folders(spark, data_dir), LoggerFormat(split_bytes=32 << 10)
+    return check_logger_folders(spark, folders, scratch_folder(spark, "checked"), logger)
+
+
 def logger_file_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines of each sound file are kept, and how many lose to an earlier line.
 

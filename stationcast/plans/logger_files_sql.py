@@ -81,6 +81,11 @@ SELECT station_id, path, line_no, ts, air_temp, radiation FROM sound"""
 
 VALIDATE_LOGGER_FILES = f"{_FILES} SELECT * FROM verdicts"
 
+LOGGER_FOLDER_COVERAGE = f"""{_FILES}
+SELECT station_id, path, status, first_bad_line, data_lines, max(line_no) AS last_line,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM verdicts LEFT JOIN sound USING (station_id, path) GROUP BY ALL"""
+
 LOGGER_FILE_MANIFEST = f"""{_FILES}
 SELECT station_id, path, row_number() OVER (PARTITION BY station_id ORDER BY path) AS position,
        strlen(content) AS size_bytes, count(*) OVER (PARTITION BY station_id) AS station_files

@@ -41,7 +41,8 @@ class LoggerFormat:
     """Which files in a station's folder hold data, and how they are laid out.
 
     In the `pattern`, `*` stays within one folder name and `**` spans folders. For the time and
-    each channel, the first of its names that a file has is used. Lines count from 1.
+    each channel, the first of its names that a file has is used. Lines count from 1. A file of
+    more than `split_bytes` is divided among tasks.
     """
 
     pattern: str = "data/*/*/*msgg10m.dat"
@@ -51,6 +52,7 @@ class LoggerFormat:
     names_line: int = 2
     header_lines: int = 4
     missing_tokens: tuple[str, ...] = MISSING_TOKENS
+    split_bytes: int = 8 << 20
 
     def __post_init__(self) -> None:
         if not all(self.columns) or not 1 <= self.names_line <= self.header_lines:

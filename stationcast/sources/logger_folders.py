@@ -1,38 +1,31 @@
 """Raw logger files in one folder per station: `<root>/<station_id>/data/<month>/<day>/<name>`.
 
-The root may also be the folder of a lone station, with `data` directly in it. A fleet has a file
-per station and day, far too many for Spark's file index. So tasks list the folders into a manifest,
-which is a table like any other, and tasks read the files that it names. Each file is read as one
-row, so it and its parsed lines must fit in a task's memory.
+The root may also be the folder of a lone station, with `data` directly in it. The folders are
+listed into a manifest, which is a table like any other, and tasks read the files that it names. A
+mounted folder is opened directly; any other goes through Spark's file systems and credentials.
 """
 
 import posixpath
 import uuid
-from collections.abc import Iterable, Iterator
-from itertools import islice
-from math import ceil, inf
+from collections.abc import Iterator
+from types import ModuleType
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationcast.operators.logger_parsing import data_files
-from stationcast.operators.partitioning import spread, task_count
+from stationcast.operators.logger_parsing import data_files, parse_files
+from stationcast.operators.logger_pieces import merge_verdicts, parse_pieces
 from stationcast.settings import LOGGER_FORMAT, LONE_STATION, LoggerFormat
-from stationcast.sources.folders import make_folder, qualified
+from stationcast.sources import mounted_files, spark_files
+from stationcast.sources.folders import make_folder, qualified, scratch_folder, store
 
 # `location` is relative to the root, `path` to the station's folder. `modified` is in nanoseconds.
 MANIFEST = "station_id bigint, path string, location string, size bigint, modified bigint"
 
-# The text that one task reads. Opening a file counts as much as reading some of it.
-TASK_BYTES = 64 << 20
-_OPENING_BYTES = 16 << 10
-
-_BATCH_ENTRIES, _BATCH_BYTES = 10_000, 8 << 20
-
-# A listed file, or without a size a folder that is still to be listed.
-_ENTRY = pa.schema({"location": pa.string(), "size": pa.int64(), "modified": pa.int64()})
+# The lines in a piece of a large file: about a megabyte.
+PIECE_LINES = 4096
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -46,13 +39,7 @@ def list_logger_files(
     their `path`. Names that start with a dot or an underscore are hidden.
     """
     uri = qualified(spark, root)
-    top = spark.range(1, numPartitions=1).selectExpr(
-        "'' AS location", "bigint(NULL) AS size", "bigint(NULL) AS modified"
-    )
-    # The work is dealt anew by station and by month, so that a very large station spreads too.
-    stations = spread(_descend(top, uri, levels=1))
-    files = _descend(spread(_descend(stations, uri, levels=2)), uri, levels=inf)
-
+    files = _access(uri).list_files(spark, uri)
     folder = F.substring_index("location", "/", 1)
     lone = (folder == F.col("location")) | (folder == logger.pattern.split("/")[0])
     station = F.when(lone, LONE_STATION).otherwise(folder.try_cast("bigint"))
@@ -61,49 +48,46 @@ def list_logger_files(
     return found.withColumn("path", F.nvl2("station_id", "path", "location"))
 
 
-def read_listed_files(manifest: DataFrame, root: str, task_bytes: int = TASK_BYTES) -> DataFrame:
-    """The files of a stored manifest as `station_id`, `path` and `content`.
+def read_listed_files(manifest: DataFrame, root: str) -> DataFrame:
+    """The files of a stored manifest, each whole, as `station_id`, `path` and `content`."""
+    uri = qualified(manifest.sparkSession, root)
+    listed = manifest.select("station_id", "path", "location", "size")
+    return _access(uri).read_files(listed, uri).select("station_id", "path", "content")
 
-    The number of tasks follows from the files' sizes. A file that has vanished or may not be
-    opened has no content.
-    """
-    spark = manifest.sparkSession
-    uri = qualified(spark, root)
 
-    def read(batches: Batches) -> Batches:
-        file_system, base = _open(uri)
-        for batch in batches:
-            contents, held = [], 0
-            for count, location in enumerate(batch["location"].to_pylist(), 1):
-                contents.append(_content(file_system, f"{base}/{location}"))
-                held += len(contents[-1] or b"")
-                if held >= _BATCH_BYTES or count == len(batch):
-                    files = batch[count - len(contents) : count].drop_columns("location")
-                    yield files.append_column("content", pa.array(contents, pa.binary()))
-                    contents, held = [], 0
-
-    total = manifest.agg(F.sum(F.col("size") + _OPENING_BYTES)).first()[0] or 0
-    tasks = max(task_count(spark), ceil(total / task_bytes))
-    return (
-        manifest.select("station_id", "path", "location")
-        .repartition(tasks)
-        .mapInArrow(read, "station_id bigint, path string, content binary")
-        .withColumn("content", F.col("content").cast("string"))
-    )
+def parse_listed_files(
+    manifest: DataFrame, root: str, logger: LoggerFormat = LOGGER_FORMAT
+) -> DataFrame:
+    """The files of a stored manifest as `parse_files` gives them.
+
+    A file above the logger's `split_bytes` is read and parsed by several tasks, to the same lines,
+    line numbers and verdict. If sound it has several rows, and if damaged it has no `content`.
+    """
+    spark, is_large = manifest.sparkSession, F.zeroifnull("size") > logger.split_bytes
+    whole = parse_files(read_listed_files(manifest.where(~is_large), root), logger)
+    large = manifest.where(is_large)
+    if large.isEmpty():
+        return whole
+    uri, origin = qualified(spark, root), large.select("station_id", "path", "location")
+    pieces = spark_files.read_in_pieces(large, uri, PIECE_LINES, logger.header_lines)
+    parsed = store(parse_pieces(origin, pieces, logger), scratch_folder(spark, "parsed-pieces"))
+    return whole.unionByName(merge_verdicts(parsed).drop("location"), allowMissingColumns=True)
 
 
 def write_logger_files(files: DataFrame, root: str) -> None:
     """Restore archived files (`station_id`, `path`, `content`) into their stations' folders.
 
     Tasks write under a hidden name and then rename, so a listing never sees half a file and a
-    retried task does no harm.
+    retried task does no harm. Spark's writers cannot choose a file's name, so the root must be on
+    a file system that PyArrow can open.
     """
     make_folder(files.sparkSession, root)
     uri = qualified(files.sparkSession, root)
 
     def write(batches: Batches) -> Batches:
         file_system, base = _open(uri)
-        for station_id, path, content in (row.values() for row in _rows(batches)):
+        rows = (row.values() for batch in batches for row in batch.to_pylist())
+        for station_id, path, content in rows:
             if path.startswith("/") or ".." in path.split("/"):
                 raise ValueError(f"{path!r} leaves the folder of station {station_id}")
             target = f"{base}/{station_id}/{path}"
@@ -118,40 +102,8 @@ def write_logger_files(files: DataFrame, root: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
-def _descend(entries: DataFrame, uri: str, levels: float) -> DataFrame:
-    """Replace each folder by its files down to some depth, and by the folders at that depth."""
-
-    def expand(batches: Batches) -> Batches:
-        file_system, base = _open(uri)
-
-        def below(entry: dict, depth: float) -> Iterator[dict]:
-            if entry["size"] is not None or not depth:
-                yield entry
-                return
-            for found in file_system.get_file_info(fs.FileSelector(f"{base}/{entry['location']}")):
-                if not found.base_name.startswith((".", "_")):
-                    location = posixpath.join(entry["location"], found.base_name)
-                    size = found.size if found.is_file else None
-                    listed = {"location": location, "size": size, "modified": found.mtime_ns}
-                    yield from below(listed, depth - 1)
-
-        listing = (found for entry in _rows(batches) for found in below(entry, levels))
-        while some := list(islice(listing, _BATCH_ENTRIES)):
-            yield pa.RecordBatch.from_pylist(some, _ENTRY)
-
-    return entries.mapInArrow(expand, "location string, size bigint, modified bigint")
-
-
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    return (row for batch in batches for row in batch.to_pylist())
-
-
-def _content(file_system: fs.FileSystem, path: str) -> bytes | None:
-    try:
-        with file_system.open_input_stream(path, compression=None) as stream:
-            return stream.read()
-    except (FileNotFoundError, PermissionError):
-        return None
+def _access(uri: str) -> ModuleType:
+    return mounted_files if uri.startswith(mounted_files.SCHEME) else spark_files
 
 
 def _open(uri: str) -> tuple[fs.FileSystem, str]:

@@ -15,7 +15,7 @@ from stationcast.jobs.incremental import (
 from stationcast.settings import CHANNELS, LOGGER_FORMAT, STATION, LoggerFormat
 from stationcast.sources.folders import cached, child, make_folder
 from stationcast.sources.keyed_table import KeyedTable
-from stationcast.sources.logger_folders import MANIFEST, list_logger_files, read_listed_files
+from stationcast.sources.logger_folders import MANIFEST, list_logger_files, parse_listed_files
 from stationcast.streaming.replay import each_batch
 
 # Announcements that one batch takes: some hundred thousand files.
@@ -46,8 +46,8 @@ def ingest_logger_folders(
     def update(announced: DataFrame, batch: int) -> None:
         once = announced.groupBy(*STATION, "path", "location").agg(F.max("size").alias("size"))
         with cached(not_yet_in(ledger, once, before=batch)) as new:
-            files = read_listed_files(new, input_dir).withColumn("delivered_at", F.localtimestamp())
-            merge_files(spark, files, output_dir, batch, logger)
+            parsed = parse_listed_files(new, input_dir, logger)
+            merge_files(parsed.withColumn("delivered_at", F.localtimestamp()), output_dir, batch)
             ledger.upsert(new, batch)
 
     make_folder(spark, inbox)

@@ -26,7 +26,6 @@ from stationcast.learning.models import SharedModel, load_shared_model
 from stationcast.operators.statistics import measure_extent
 from stationcast.plans.catalog import all_queries
 from stationcast.settings import (
-    RECIPE,
     SERVING_MODEL,
     LoggerFormat,
     Recipe,
@@ -48,6 +47,11 @@ def _period(text: str) -> int | TimeRange:
     return TimeRange(**{name: datetime.fromisoformat(time) for name, time in ends if time})
 
 
+def _further_channel(text: str) -> tuple[str, ...]:
+    channel, _, names = text.partition("=")
+    return (channel, *(names or channel).split(","))
+
+
 _STREAMS = ("logger-files", "feed", "scalers", "forecasts", "live", "scorecard", "learning")
 _PERIODS = {"type": _period, "nargs": "+", "help": "years, or ranges: 2025-05-01..2025-06-01"}
 _NAMES = {"nargs": "+", "help": "accepted column names, the preferred one first"}
@@ -62,7 +66,7 @@ _ARGUMENTS = {
     "query": {"choices": all_queries(), "metavar": "query", "help": "a name from 'list'"},
     "stream": {"choices": _STREAMS},
     "inbox": {"help": "watched folder: station folders, or one sub-folder of Parquet per table"},
-    "--data-dir": {"help": "folder of tables with the shared models"},
+    "--data-dir": {"help": "folder of tables with the shared models or the feed"},
     "--every": {"type": float, "help": "keep running, and look for data every so many seconds"},
     "--batch-bytes": {"type": int, "default": BATCH_BYTES, "help": "most input for one batch"},
     "--save": {"help": "write the result as Parquet to this new folder"},
@@ -74,9 +78,13 @@ _ARGUMENTS = {
     "--time-names": _NAMES,
     "--temperature-names": _NAMES,
     "--radiation-names": _NAMES,
+    "--further-channels": {"type": _further_channel, "nargs": "+", "help": "as humidity=RH_Avg,RH"},
+    "--keys": {"nargs": "+", "help": "columns that tell one series from another"},
+    "--channels": {"nargs": "+", "help": "the inputs, first the one to forecast"},
     "--names-line": {"type": int, "help": "the line, from 1, that names the columns"},
     "--header-lines": {"type": int, "help": "lines before the data"},
     "--missing-tokens": {"nargs": "+", "help": "spellings of a missing value"},
+    "--split-bytes": {"type": int, "help": "a larger file is divided among tasks"},
     "--train-years": _PERIODS | {"dest": "train"},
     "--test-years": _PERIODS | {"dest": "test"},
     "--window": {"type": int, "help": "rows of history that a forecast is made from"},
@@ -92,12 +100,17 @@ _ARGUMENTS = {
     "--preview-rows": {"type": int},
     "--ranked-days": {"type": int, "help": "number of best and of worst days to list"},
     "--noise-seed": {"type": int},
+    "--noised-channel": {"help": "the input that the ablation replaces by noise"},
 }
 
+# Shared models and streams know only the standard series, so commands ask for these by name.
+_SERIES = ("--keys", "--channels")
+_FILE_CHANNELS = ("--further-channels", "--channels")
+
 
 def _options(settings: type) -> list[str]:
     names = [f"--{field.name.replace('_', '-')}" for field in fields(settings)]
-    return [name for name in names if name in _ARGUMENTS]
+    return [name for name in names if name in _ARGUMENTS and name not in _SERIES + _FILE_CHANNELS]
 
 
 _TABLES = ("data_dir", "output_dir")
@@ -127,9 +140,10 @@ class Run(argparse.Namespace):
     def splits(self) -> Splits:
         return self._settings(Splits)
 
-    @property
+    @cached_property
     def recipe(self) -> Recipe:
-        return self._settings(Recipe)
+        trained = getattr(self, "models", None)
+        return pinned_recipe(self.spark, trained) if trained else self._settings(Recipe)
 
     @property
     def reporting(self) -> Reporting:
@@ -139,7 +153,7 @@ class Run(argparse.Namespace):
     def hours(self) -> DataFrame:
         if exists(self.spark, child(self.data_dir, "station_hours.parquet")):
             return self.table("station_hours")
-        return read_series_csv(self.spark, self.data_dir)
+        return read_series_csv(self.spark, self.data_dir, self.recipe)
 
     @property
     def shared(self) -> SharedModel:
@@ -148,11 +162,10 @@ class Run(argparse.Namespace):
         return load_shared_model(self.table("shared_models"), self.model)
 
     @property
-    def own_models(self) -> tuple[DataFrame, Recipe]:
+    def own_models(self) -> DataFrame:
         if not self.models:
-            return self.table("station_models"), RECIPE
-        recipe = pinned_recipe(self.spark, self.models)
-        return training.load_fleet_models(self.spark, self.models, recipe), recipe
+            return self.table("station_models")
+        return training.load_fleet_models(self.spark, self.models, self.recipe)
 
     @property
     def fallback(self) -> SharedModel | None:
@@ -186,35 +199,54 @@ def command(name: str, *arguments: str) -> Callable[[Command], Command]:
     return register
 
 
-@command("preprocess", *_FOLDERS)
+@command("preprocess", *_FOLDERS, *_FILE_CHANNELS)
 def _preprocess(run: Run) -> DataFrame:
     """Turn raw logger folders into one clean hourly CSV per station."""
-    folders = (run.input_dir, run.output_dir)
-    return measure_extent(preprocessing.preprocess_logger_folders(run.spark, *folders, run.logger))
+    arguments = (run.spark, run.input_dir, run.output_dir, run.logger)
+    hours = preprocessing.preprocess_logger_folders(*arguments, series=run.recipe)
+    return measure_extent(hours, run.recipe)
+
 
+@command("check", *_FOLDERS)
+def _check(run: Run) -> DataFrame:
+    """Judge every raw logger file, and tell which times it covers."""
+    return preprocessing.check_logger_folders(run.spark, run.input_dir, run.output_dir, run.logger)
 
-@command("study", "hourly_csv", "output_dir", *_TRAINING, *_options(Reporting))
+
+@command("study", "hourly_csv", "output_dir", *_SERIES, *_TRAINING, *_options(Reporting))
 def _study(run: Run) -> DataFrame:
     """Train per station from hourly CSV and write every report."""
     settings = (run.splits, run.recipe, run.reporting)
     return study.run_study(run.spark, run.hourly_csv, run.output_dir, *settings)
 
 
-@command("site-study", *_FOLDERS, *_TRAINING, *_options(Reporting))
+@command("site-study", *_FOLDERS, *_FILE_CHANNELS, *_TRAINING, *_options(Reporting))
 def _site_study(run: Run) -> DataFrame:
     """Go from raw logger folders of any layout to trained networks and every report."""
     settings = (run.logger, run.splits, run.recipe, run.reporting)
     return study.study_logger_folders(run.spark, run.input_dir, run.output_dir, *settings)
 
 
-@command("end-to-end", *_FOLDERS, *_TRAINING)
+@command(
+    "source-study",
+    *(*_FOLDERS, "--data-dir", "--keys", *_FILE_CHANNELS),
+    *_TRAINING,
+    *_options(Reporting),
+)
+def _source_study(run: Run) -> DataFrame:
+    """Study raw logger folders and the live feed together, by source, station or both."""
+    settings = (run.logger, run.splits, run.recipe, run.reporting)
+    return study.study_sources(run.input_dir, run.table("readings"), run.output_dir, *settings)
+
+
+@command("end-to-end", *_FOLDERS, *_FILE_CHANNELS, *_TRAINING)
 def _end_to_end(run: Run) -> DataFrame:
     """Go from raw logger folders to test-year forecasts; can be restarted."""
     settings = (run.logger, run.splits, run.recipe)
     return study.forecast_from_logger_folders(run.spark, run.input_dir, run.output_dir, *settings)
 
 
-@command("land", *_FOLDERS)
+@command("land", *_FOLDERS, "--further-channels")
 def _land(run: Run) -> DataFrame:
     """Parse raw logger folders into a typed Parquet table."""
     return preprocessing.land_logger_folders(run.spark, run.input_dir, run.output_dir, run.logger)
@@ -226,10 +258,10 @@ def _load_new_files(run: Run) -> DataFrame:
     return incremental.load_new_files(run.table("logger_files"), run.output_dir, run.logger)
 
 
-@command("preprocess-feed", *_TABLES)
+@command("preprocess-feed", *_TABLES, *_SERIES)
 def _preprocess_feed(run: Run) -> DataFrame:
     """Turn the live feed into a clean hourly table."""
-    return preprocessing.preprocess_feed(run.table("readings"), run.output_dir)
+    return preprocessing.preprocess_feed(run.table("readings"), run.output_dir, run.recipe)
 
 
 @command("windows", "hourly_csv", "output_dir", *_YEARS, "--window")
@@ -239,9 +271,9 @@ def _windows(run: Run) -> DataFrame:
     return datasets.store_training_windows(run.spark, run.hourly_csv, run.output_dir, *settings)
 
 
-@command("train", *_TABLES, *_TRAINING)
+@command("train", *_TABLES, *_SERIES, *_TRAINING)
 def _train(run: Run) -> DataFrame:
-    """Train one network per station; can be restarted."""
+    """Train one network per series; can be restarted."""
     return training.train_fleet(run.hours, run.output_dir, run.splits, run.recipe)
 
 
@@ -274,9 +306,8 @@ def _tune(run: Run) -> DataFrame:
 def _evaluate(run: Run) -> DataFrame:
     """Write every report for a shared model, or for the models that 'train' has saved."""
     if run.models:
-        models, recipe = run.own_models
-        settings = (run.splits, recipe, run.reporting)
-        return evaluation.evaluate_fleet(run.hours, models, run.output_dir, *settings)["scorecards"]
+        settings = (run.output_dir, run.splits, run.recipe, run.reporting)
+        return evaluation.evaluate_fleet(run.hours, run.own_models, *settings)["scorecards"]
     settings = (run.splits, run.reporting)
     return evaluation.evaluate_model(run.hours, run.shared, run.output_dir, *settings)["scorecards"]
 
@@ -284,16 +315,15 @@ def _evaluate(run: Run) -> DataFrame:
 @command("publish", *_TABLES, *_SHARED, "--models")
 def _publish(run: Run) -> DataFrame:
     """Forecast every station's coming hour."""
-    models, recipe = run.own_models
-    return publishing.publish_forecasts(run.hours, models, run.fallback, run.output_dir, recipe)
+    models = (run.own_models, run.fallback)
+    return publishing.publish_forecasts(run.hours, *models, run.output_dir, run.recipe)
 
 
 @command("retrain-drifted", *_TABLES, *_YEARS, *_SHARED, "--models")
 def _retrain_drifted(run: Run) -> DataFrame:
     """Retrain decayed models and promote the better ones."""
-    models, recipe = run.own_models
-    settings = (run.splits, recipe)
-    return drift.retrain_drifted(run.hours, models, run.fallback, run.output_dir, *settings)
+    models = (run.own_models, run.fallback)
+    return drift.retrain_drifted(run.hours, *models, run.output_dir, run.splits, run.recipe)
 
 
 @command(

@@ -38,12 +38,17 @@ def number_fields(line: Column) -> Column:
 
 
 def reduce_lines(
-    text: Column, time_place: Column, value_places: Sequence[Column], missing: Sequence[str]
+    text: Column,
+    time_place: Column,
+    value_places: Sequence[Column],
+    missing: Sequence[str],
+    checked: int,
 ) -> Column:
     """Rewrite each non-blank line of a text as `time,value,...,junk`, from fields at places from 0.
 
     The time is empty unless it is written as YYYY-MM-DD HH:MM:SS, and a value is empty unless it is
-    a decimal number other than the `missing` tokens. `junk` is empty unless some value is neither.
+    a decimal number other than the `missing` tokens. `junk` is empty unless one of the first
+    `checked` values is neither.
 
     One pattern per file picks, trims and checks the fields, which is several times faster than
     splitting lines and treating each field on its own.
@@ -61,7 +66,7 @@ def reduce_lines(
         looks.append(at_place(f"{_field_of(allowed, f'{value}Quote')}|(?<{value}Junk>.)"))
     line = F.format_string(f"(?md)^(?!{_SPACE}$){''.join(looks)}.*+", time_place, *value_places)
     kept = ",".join(f"${{{group}}}" for group in ["time", *values])
-    junk = "".join(f"${{{value}Junk}}" for value in values)
+    junk = "".join(f"${{{value}Junk}}" for value in values[:checked])
     return F.regexp_replace(text, line, f"{kept},{junk}")
 
 

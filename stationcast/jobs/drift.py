@@ -94,7 +94,7 @@ def retrain_drifted(
 
     segments = split_segments(hours, splits.test, recipe.window)
     segments = store(segments, child(output_dir, "test_segments"))
-    serving = with_serving_model(segments.select(*STATION), station_models, shared, recipe.sizes[0])
+    serving = with_serving_model(segments.select(*STATION), station_models, shared, recipe)
     serving = serving.select(*STATION, *_MODEL, F.lit(None).cast("date").alias("trial_end"))
     decisions, promoted = [], []
     for episode in count(1):

@@ -8,6 +8,7 @@ from stationcast.jobs.training import held_out_segments
 from stationcast.learning.ablation import predict_with_noise
 from stationcast.learning.models import SharedModel
 from stationcast.operators import scorecards
+from stationcast.operators.scorecards import Keys
 from stationcast.operators.segments import split_segments
 from stationcast.settings import RECIPE, REPORTING, SPLITS, STATION, Recipe, Reporting, Splits
 from stationcast.sources.folders import child, store, store_all
@@ -25,7 +26,7 @@ def evaluate_model(
     """Forecast the test period with a shared model of any window size, and write all reports."""
     segments = split_segments(hours, splits.test, model.window)
     recipe = Recipe(window=model.window)
-    scored = predict_with_noise(segments, model, recipe, seed=reporting.noise_seed)
+    scored = predict_with_noise(segments, model, recipe, reporting)
     return write_reports(scored, output_dir, reporting)
 
 
@@ -37,13 +38,15 @@ def evaluate_fleet(
     recipe: Recipe = RECIPE,
     reporting: Reporting = REPORTING,
 ) -> Reports:
-    """Forecast the test period with one stored model per station, and write all reports."""
+    """Forecast the test period with one stored model per series, and write all reports."""
     segments = held_out_segments(hours, models, splits, recipe)
-    scored = predict_with_noise(segments, recipe=recipe, seed=reporting.noise_seed)
-    return write_reports(scored, output_dir, reporting)
+    scored = predict_with_noise(segments, None, recipe, reporting)
+    return write_reports(scored, output_dir, reporting, recipe.keys)
 
 
-def write_reports(scored: DataFrame, output_dir: str, reporting: Reporting = REPORTING) -> Reports:
+def write_reports(
+    scored: DataFrame, output_dir: str, reporting: Reporting = REPORTING, keys: Keys = STATION
+) -> Reports:
     """Store the output of `predict_with_noise` and each report on it, and return them by name.
 
     The networks run once. Reports read the stored residuals or the stored daily scorecards.
@@ -52,18 +55,18 @@ def write_reports(scored: DataFrame, output_dir: str, reporting: Reporting = REP
     scaled = error_metrics(absolute_error("scaled_prediction", "scaled_actual"))
     threshold, days = reporting.threshold, reporting.ranked_days
     on_hours = {
-        "scorecards": scorecards.score_levels(residuals, STATION, threshold, reporting.day_hours),
-        "scaled_errors": residuals.groupBy(*STATION).agg(*named(scaled)),
-        "preview": scorecards.first_forecasts(residuals, STATION, reporting.preview_rows),
-        "extreme_day_hours": scorecards.hours_of_extreme_days(residuals, STATION, days, threshold),
-        "ablation": scorecards.compare_with_ablation(residuals, STATION),
-        "baseline": scorecards.compare_with_persistence(residuals, STATION),
+        "scorecards": scorecards.score_levels(residuals, keys, threshold, reporting.day_hours),
+        "scaled_errors": residuals.groupBy(*keys).agg(*named(scaled)),
+        "preview": scorecards.first_forecasts(residuals, keys, reporting.preview_rows),
+        "extreme_day_hours": scorecards.hours_of_extreme_days(residuals, keys, days, threshold),
+        "ablation": scorecards.compare_with_ablation(residuals, keys),
+        "baseline": scorecards.compare_with_persistence(residuals, keys),
     }
     reports = {"residuals": residuals} | store_all(on_hours, output_dir)
     daily = scorecards.daily_level(reports["scorecards"])
     on_days = {
-        "extreme_days": scorecards.extreme_days(daily, STATION, days),
-        "monthly_histogram": scorecards.monthly_histogram(daily, STATION),
-        "monthly_quartiles": scorecards.monthly_quartiles(daily, STATION),
+        "extreme_days": scorecards.extreme_days(daily, keys, days),
+        "monthly_histogram": scorecards.monthly_histogram(daily, keys),
+        "monthly_quartiles": scorecards.monthly_quartiles(daily, keys),
     }
     return reports | store_all(on_days, output_dir)

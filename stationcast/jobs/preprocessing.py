@@ -12,13 +12,22 @@ from stationcast.operators.cleaning import (
     dedupe_first,
     drop_incomplete,
     first_messages,
+    fixed_point_mean,
     hourly_means,
     repeatable_mean,
+    union_sources,
 )
 from stationcast.operators.logger_parsing import SOUND, NoDataFilesError, damaged_files, sound_lines
 from stationcast.operators.statistics import fingerprint, measure_extent
-from stationcast.settings import LOGGER_FORMAT, LoggerFormat
-from stationcast.sources.folders import child, concurrently, qualified, store, store_by_month
+from stationcast.settings import LOGGER_FORMAT, SERIES, LoggerFormat, Series
+from stationcast.sources.folders import (
+    child,
+    concurrently,
+    qualified,
+    store,
+    store_all,
+    store_by_month,
+)
 from stationcast.sources.hourly_csv import read_series_csv, write_fleet_csv, write_series_csv
 from stationcast.sources.logger_folders import list_logger_files, parse_listed_files
 from stationcast.sources.tables import REQUIRED_COLUMNS, require_columns
@@ -34,6 +43,7 @@ def preprocess_logger_folders(
     output_dir: str,
     logger: LoggerFormat = LOGGER_FORMAT,
     per_station: bool = True,
+    series: Series = SERIES,
 ) -> DataFrame:
     """Make clean hourly series from the stations' folders, and return them as read back.
 
@@ -50,18 +60,20 @@ def preprocess_logger_folders(
 
     def make_series() -> None:
         parsed = _store_parsed(manifest, input_dir, output_dir, logger)
-        kept = dedupe_first(sound_lines(parsed), FILE_ORDER)
-        hours = drop_incomplete(hourly_means(kept, mean=repeatable_mean))
+        kept = dedupe_first(sound_lines(parsed, series.channels), FILE_ORDER)
+        means = hourly_means(kept, mean=repeatable_mean, series=series)
+        write = write_series_csv if per_station else write_fleet_csv
         concurrently(
             spark,
-            partial(write_series_csv if per_station else write_fleet_csv, hours, hourly_csv),
+            partial(write, drop_incomplete(means, series.channels), hourly_csv, series),
             partial(store, damaged_files(parsed), child(output_dir, "quarantine")),
         )
-        store(measure_extent(read_series_csv(spark, hourly_csv)), child(output_dir, "extent"))
+        extent = measure_extent(read_series_csv(spark, hourly_csv, series), series)
+        store(extent, child(output_dir, "extent"))
 
-    source = repr((qualified(spark, input_dir), files, logger, per_station))
+    source = repr((qualified(spark, input_dir), files, logger, per_station, series.columns))
     run_stage(spark, output_dir, PREPROCESSING_STAGE, source, make_series)
-    return read_series_csv(spark, hourly_csv)
+    return read_series_csv(spark, hourly_csv, series)
 
 
 def land_logger_folders(
@@ -74,9 +86,10 @@ def land_logger_folders(
     """
     manifest = store(list_logger_files(spark, input_dir, logger), child(output_dir, "manifest"))
     parsed = _store_parsed(manifest, input_dir, output_dir, logger)
+    lines = sound_lines(parsed, logger.channels)
     readings, _ = concurrently(
         spark,
-        partial(store_by_month, sound_lines(parsed), child(output_dir, "readings")),
+        partial(store_by_month, lines, child(output_dir, "readings")),
         partial(store, damaged_files(parsed), child(output_dir, "quarantine")),
     )
     return readings
@@ -104,10 +117,33 @@ def check_logger_folders(
     return store(verdicts, child(output_dir, "verdicts"))
 
 
-def preprocess_feed(feed: DataFrame, output_dir: str) -> DataFrame:
+def preprocess_feed(feed: DataFrame, output_dir: str, series: Series = SERIES) -> DataFrame:
     """Store and return the feed's clean hourly means: `hourly`, divided by year and month."""
-    messages = first_messages(require_columns(feed, REQUIRED_COLUMNS["readings"], "readings"))
-    return store_by_month(drop_incomplete(hourly_means(messages)), child(output_dir, "hourly"))
+    require_columns(feed, REQUIRED_COLUMNS["readings"], "readings")
+    means = hourly_means(first_messages(feed, series.channels, series.keys), series=series)
+    return store_by_month(drop_incomplete(means, series.channels), child(output_dir, "hourly"))
+
+
+def preprocess_sources(
+    input_dir: str, feed: DataFrame, output_dir: str, logger: LoggerFormat, series: Series
+) -> DataFrame:
+    """Store and return clean `hours` made from both the stations' folders and the live feed.
+
+    Each source drops its own repeats per station and time. The keys may name the `source`, 'file'
+    or 'feed', and the station; readings that differ only in what they leave out are averaged
+    together. Also writes `manifest`, `parsed_files` and `quarantine`.
+    """
+    listed = list_logger_files(feed.sparkSession, input_dir, logger)
+    manifest = store(listed, child(output_dir, "manifest"))
+    parsed = _store_parsed(manifest, input_dir, output_dir, logger)
+    readings = union_sources(
+        Series(channels=series.channels),
+        file=dedupe_first(sound_lines(parsed, series.channels), FILE_ORDER),
+        feed=first_messages(feed, series.channels),
+    )
+    means = hourly_means(readings, mean=fixed_point_mean, series=series)
+    tables = {"hours": drop_incomplete(means, series.channels), "quarantine": damaged_files(parsed)}
+    return store_all(tables, output_dir)["hours"]
 
 
 def _store_parsed(

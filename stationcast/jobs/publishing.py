@@ -4,20 +4,24 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stationcast.learning.forecasting import forecast_next_hour, latest_segments
 from stationcast.learning.models import SharedModel
-from stationcast.settings import RECIPE, STATION, Recipe
+from stationcast.settings import RECIPE, Recipe
 from stationcast.sources.folders import cached, child, store_all
 from stationcast.sources.keyed_table import KeyedTable
 
-_FORECASTS = """station_id bigint, ts timestamp_ntz, model_id bigint, prediction double,
-    gap_free boolean"""
+_FORECAST = "ts timestamp_ntz, model_id bigint, prediction double, gap_free boolean"
 
 
-def published_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """The table that `publish_forecasts` maintains."""
-    return KeyedTable(spark, child(output_dir, "forecasts"), _FORECASTS, [*STATION, "ts"], "ts")
+def published_table(
+    spark: SparkSession, output_dir: str, key_schema: str = "station_id bigint"
+) -> KeyedTable:
+    """The table that `publish_forecasts` maintains for series with these key columns."""
+    keys = [*StructType.fromDDL(key_schema).names, "ts"]
+    schema = f"{key_schema}, {_FORECAST}"
+    return KeyedTable(spark, child(output_dir, "forecasts"), schema, keys, "ts")
 
 
 def publish_forecasts(
@@ -34,15 +38,17 @@ def publish_forecasts(
     not written again, and those of earlier runs stay in it but are not returned. Also writes this
     run's forecasts as `issued`, and the stations with too few rows for one as `short_series`.
     """
-    with cached(latest_segments(hours, recipe.window)) as latest:
-        sizes = latest.select(*STATION, F.size("steps").alias("hours"))
+    with cached(latest_segments(hours, recipe)) as latest:
+        sizes = latest.select(*recipe.keys, F.size("steps").alias("hours"))
         tables = {
             "issued": forecast_next_hour(latest, station_models, shared, recipe),
             "short_series": sizes.where(F.col("hours") < recipe.window),
         }
         issued = store_all(tables, output_dir)["issued"]
-    table = published_table(hours.sparkSession, output_dir)
-    published = partial(table.read_among, issued.selectExpr(*STATION, "ts AS period"), F.col("ts"))
+    key_schema = issued.select(*recipe.keys).schema.toDDL()
+    table = published_table(hours.sparkSession, output_dir, key_schema)
+    forecast_hours = issued.selectExpr(*recipe.keys, "ts AS period")
+    published = partial(table.read_among, forecast_hours, F.col("ts"))
     changed = issued.subtract(published())
     if not changed.isEmpty():
         table.upsert(changed)

@@ -6,11 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.functions.clock import label_period
-from stationcast.jobs.evaluation import evaluate_fleet
-from stationcast.jobs.preprocessing import PREPROCESSING_STAGE, preprocess_logger_folders
+from stationcast.jobs.evaluation import Reports, evaluate_fleet
+from stationcast.jobs.preprocessing import (
+    PREPROCESSING_STAGE,
+    preprocess_logger_folders,
+    preprocess_sources,
+)
 from stationcast.jobs.restarts import pin_settings, run_stage, stage_source
 from stationcast.jobs.training import held_out_segments, load_fleet_models, train_fleet
 from stationcast.learning.forecasting import predict
+from stationcast.learning.models import flat_weights
+from stationcast.operators.scaling import bound_names
 from stationcast.operators.scorecards import score_days
 from stationcast.operators.splits import count_splits
 from stationcast.operators.statistics import describe_scaled
@@ -29,34 +35,48 @@ from stationcast.sources.folders import child, concurrently, store, store_all
 from stationcast.sources.hourly_csv import read_series_csv
 
 
-def run_study(
-    spark: SparkSession,
-    hourly_csv: str,
+def study_hours(
+    hours: DataFrame,
     output_dir: str,
     splits: Splits = SPLITS,
     recipe: Recipe = RECIPE,
     reporting: Reporting = REPORTING,
-) -> DataFrame:
-    """Train per station from hourly CSV, and compare each network with noise and persistence.
+) -> Reports:
+    """Train and evaluate a network for each hourly series, and return the `models` and reports.
 
-    Writes the parsed `hours`, `channel_statistics`, `split_sizes`, and all that `train_fleet` and
-    `write_reports` do.
+    The recipe names the key columns and the channels, of which there may be any number. Writes
+    `channel_statistics`, `split_sizes`, and all that `train_fleet` and `write_reports` do.
     """
-    hours = store(read_series_csv(spark, hourly_csv), child(output_dir, "hours"))
     profile = {
-        "channel_statistics": describe_scaled(hours),
+        "channel_statistics": describe_scaled(hours, recipe),
         "split_sizes": count_splits(hours, splits, recipe),
     }
     models, _ = concurrently(
-        spark,
+        hours.sparkSession,
         partial(train_fleet, hours, output_dir, splits, recipe),
         partial(store_all, profile, output_dir),
     )
-    reports = evaluate_fleet(hours, models, output_dir, splits, recipe, reporting)
+    return {"models": models} | evaluate_fleet(hours, models, output_dir, splits, recipe, reporting)
+
+
+def run_study(
+    spark: SparkSession,
+    hourly_csv: str,
+    output_dir: str,
+    splits: Splits = SPLITS,
+    recipe: Recipe = RECIPE,
+    reporting: Reporting = REPORTING,
+) -> DataFrame:
+    """Train per series from hourly CSV, and compare each network with noise and persistence.
+
+    Writes the parsed `hours`, and all that `study_hours` does.
+    """
+    hours = store(read_series_csv(spark, hourly_csv, recipe), child(output_dir, "hours"))
+    reports = study_hours(hours, output_dir, splits, recipe, reporting)
     ablation = reports["ablation"].withColumnRenamed("difference", "ablation_difference")
     baseline = reports["baseline"].withColumnRenamed("difference", "baseline_difference")
     scores = ("model", "ablated", "persistence", "ablation_difference", "baseline_difference")
-    keys = [*STATION, "metric"]
+    keys = [*recipe.keys, "metric"]
     return ablation.join(baseline, keys).select(*keys, "windows", *scores)
 
 
@@ -74,7 +94,9 @@ def study_logger_folders(
     Writes all that `preprocess_logger_folders` and `run_study` do.
     """
     pin_settings(spark, output_dir, splits=splits, recipe=recipe)
-    preprocess_logger_folders(spark, input_dir, output_dir, logger, per_station=False)
+    preprocess_logger_folders(
+        spark, input_dir, output_dir, logger, per_station=False, series=recipe
+    )
     run_study(spark, child(output_dir, "hourly"), output_dir, splits, recipe, reporting)
     residuals = spark.read.parquet(child(output_dir, "residuals"))
     return residuals.join(load_fleet_models(spark, output_dir, recipe), "station_id").select(
@@ -88,6 +110,38 @@ def study_logger_folders(
     )
 
 
+def study_sources(
+    input_dir: str,
+    feed: DataFrame,
+    output_dir: str,
+    logger: LoggerFormat = LOGGER_FORMAT,
+    splits: Splits = SPLITS,
+    recipe: Recipe = RECIPE,
+    reporting: Reporting = REPORTING,
+) -> DataFrame:
+    """Run the study on both raw folders and the live feed, and return a row per trained series.
+
+    It has the numbers of windows, the scaler as arrays `lo` and `hi`, the `weights`, and the test
+    errors of the network and of persistence. Writes what `preprocess_sources` and `study_hours` do.
+    """
+    pin_settings(feed.sparkSession, output_dir, splits=splits, recipe=recipe)
+    hours = preprocess_sources(input_dir, feed, output_dir, logger, recipe)
+    tables = study_hours(hours, output_dir, splits, recipe, reporting)
+    errors = tables["baseline"].where("metric = 'mae'")
+    lower, upper = zip(*map(bound_names, recipe.channels))
+    scored = tables["models"].join(errors, list(recipe.keys), "left")
+    return scored.select(
+        *recipe.keys,
+        "train_windows",
+        F.zeroifnull("pairs").alias("test_windows"),
+        F.array(*lower).alias("lo"),
+        F.array(*upper).alias("hi"),
+        flat_weights(len(recipe.hidden) + 1).alias("weights"),
+        F.col("model").alias("mae"),
+        F.col("persistence").alias("persistence_mae"),
+    )
+
+
 def forecast_from_logger_folders(
     spark: SparkSession,
     input_dir: str,
@@ -103,7 +157,9 @@ def forecast_from_logger_folders(
     and redoes all others.
     """
     pin_settings(spark, output_dir, splits=splits, recipe=recipe)
-    hours = preprocess_logger_folders(spark, input_dir, output_dir, logger, per_station=False)
+    hours = preprocess_logger_folders(
+        spark, input_dir, output_dir, logger, per_station=False, series=recipe
+    )
 
     def train_and_forecast() -> None:
         models = train_fleet(hours, output_dir, splits, recipe)

@@ -11,11 +11,17 @@ from stationcast.functions.clock import in_periods
 from stationcast.jobs.restarts import pin_settings, pinned_recipe
 from stationcast.learning.exact_training import Progress, descend
 from stationcast.learning.forecasting import in_degrees, network_outputs, predict
-from stationcast.learning.models import SharedModel, as_network, as_saved, load_shared_model
+from stationcast.learning.models import (
+    SharedModel,
+    as_network,
+    as_saved,
+    load_shared_model,
+    networks_for,
+)
 from stationcast.learning.network import Network
 from stationcast.learning.pooled_training import SHARDING, Sharding, fit_pooled_networks
 from stationcast.learning.training import epoch_losses, finetune, fit_ridge, fit_station_networks
-from stationcast.operators.scaling import BOUNDS, minmax_fit
+from stationcast.operators.scaling import BOUNDS, minmax_fit, scaler_columns
 from stationcast.operators.segments import split_segments
 from stationcast.operators.splits import count_splits, count_windows, scaler_rows
 from stationcast.operators.statistics import fingerprint
@@ -26,8 +32,6 @@ from stationcast.sources.keyed_table import KeyedTable
 
 log = logging.getLogger(__name__)
 
-_MODEL_KEYS = [*STATION, "fingerprint"]
-
 # A wave is about half a minute of work.
 _STATIONS_PER_CORE = 256
 
@@ -39,32 +43,33 @@ def train_fleet(
     recipe: Recipe = RECIPE,
     stations_per_wave: int | None = None,
 ) -> DataFrame:
-    """Train a network per station with training windows, and return the models as loaded back.
+    """Train a network per series with training windows, and return the models as loaded back.
 
     Writes `scalers`, `waves` (the series still to learn), `models`, `losses` and
     `skipped_stations`. Models are saved wave by wave, each with a fingerprint of the rows that it
-    depends on. A later run trains only the stations that have no model or whose rows have changed.
+    depends on. A later run trains only the series that have no model or whose rows have changed.
     """
-    spark = hours.sparkSession
+    spark, keys = hours.sparkSession, list(recipe.keys)
     pin_settings(spark, output_dir, splits=splits, recipe=recipe)
-    scalers = store(_station_scalers(hours, splits, recipe), child(output_dir, "scalers"))
-    trainable, models = scalers.where("train_windows > 0"), _model_table(spark, output_dir, recipe)
-    unsaved = trainable.join(models.read_all_versions(), _MODEL_KEYS, "left_anti")
+    scalers = store(_series_scalers(hours, splits, recipe), child(output_dir, "scalers"))
+    models = _model_table(scalers, output_dir, recipe)
+    trainable = scalers.where("train_windows > 0")
+    unsaved = trainable.join(models.read_all_versions(), models.keys, "left_anti")
     wave_size = stations_per_wave or _STATIONS_PER_CORE * spark.sparkContext.defaultParallelism
     if waves := ceil(unsaved.count() / wave_size):
-        wave_of = F.pmod(F.xxhash64(*STATION), F.lit(waves))
-        series = split_segments(hours, splits.train, recipe.window).withColumn("wave", wave_of)
-        series = series.join(unsaved, "station_id", "left_semi")
+        wave_of = F.pmod(F.xxhash64(*keys), F.lit(waves))
+        series = split_segments(hours, splits.train, recipe.window, recipe)
+        series = series.withColumn("wave", wave_of).join(unsaved, keys, "left_semi")
         series = store(series, child(output_dir, "waves"), ["wave"])
-        model_id = F.xxhash64(*_MODEL_KEYS, F.lit(repr((splits, recipe))))
+        model_id = F.xxhash64(*models.keys, F.lit(repr((splits, recipe))))
         for wave in range(waves):
             segments = series.where(F.col("wave") == wave)
-            trained = fit_station_networks(segments, unsaved.where(wave_of == wave), [recipe])
+            trained = fit_station_networks(segments, unsaved.where(wave_of == wave), [recipe], keys)
             identified = trained.withColumn("model_id", model_id)
-            models.upsert(as_saved(identified, recipe.sizes, recipe.window))
+            models.upsert(as_saved(identified, recipe.sizes, recipe.window, recipe.channels))
     saved = load_fleet_models(spark, output_dir, recipe)
-    skipped = hours.select(*STATION).distinct().join(trainable, "station_id", "left_anti")
-    store_all({"losses": epoch_losses(saved, STATION), "skipped_stations": skipped}, output_dir)
+    skipped = hours.select(keys).distinct().join(trainable, keys, "left_anti")
+    store_all({"losses": epoch_losses(saved, keys), "skipped_stations": skipped}, output_dir)
     return saved
 
 
@@ -75,17 +80,19 @@ def load_fleet_models(
 
     They have all the columns of a station-model table. The recipe is looked up unless it is given.
     """
-    table = _model_table(spark, output_dir, recipe or pinned_recipe(spark, output_dir))
+    recipe = recipe or pinned_recipe(spark, output_dir)
     scalers = spark.read.parquet(child(output_dir, "scalers"))
-    return table.read_all_versions().join(scalers, _MODEL_KEYS, "left_semi")
+    table = _model_table(scalers, output_dir, recipe)
+    return table.read_all_versions().join(scalers, table.keys, "left_semi")
 
 
 def held_out_segments(
     hours: DataFrame, models: DataFrame, splits: Splits = SPLITS, recipe: Recipe = RECIPE
 ) -> DataFrame:
-    """The test years of each station that has a stored model, with that model."""
-    networks = as_network(models, recipe.sizes[0]).select(*STATION, *BOUNDS, "network")
-    return split_segments(hours, splits.test, recipe.window).join(networks, "station_id")
+    """The test years of each series that has a stored model, with that model."""
+    keys, scaler = list(recipe.keys), scaler_columns(recipe.channels)
+    networks = networks_for(models, recipe).select(*keys, *scaler, "network")
+    return split_segments(hours, splits.test, recipe.window, recipe).join(networks, keys)
 
 
 def train_shared(
@@ -184,14 +191,14 @@ def as_shared_model(trained: DataFrame, name: str, sizes: Sequence[int], window:
     return as_saved(named, sizes, window)
 
 
-def _station_scalers(hours: DataFrame, splits: Splits, recipe: Recipe) -> DataFrame:
-    measures = [count_windows(splits.train, recipe.window), fingerprint("ts", *CHANNELS)]
-    scalers = minmax_fit(scaler_rows(hours, splits, recipe), measures=measures)
+def _series_scalers(hours: DataFrame, splits: Splits, recipe: Recipe) -> DataFrame:
+    measures = [count_windows(splits.train, recipe.window), fingerprint("ts", *recipe.channels)]
+    scalers = minmax_fit(scaler_rows(hours, splits, recipe), recipe.keys, recipe.channels, measures)
     if not recipe.contiguous:
         return scalers
     sizes = count_splits(hours.where(in_periods(splits.train)), splits, recipe)
-    unbroken = sizes.select(*STATION, F.col("gap_free_windows").alias("train_windows"))
-    counted = scalers.drop("train_windows").join(unbroken, "station_id", "left")
+    unbroken = sizes.select(*recipe.keys, F.col("gap_free_windows").alias("train_windows"))
+    counted = scalers.drop("train_windows").join(unbroken, list(recipe.keys), "left")
     return counted.fillna(0, "train_windows")
 
 
@@ -202,10 +209,11 @@ def _store_station_models(
     return store(as_saved(identified, sizes, window), child(output_dir, "models"))
 
 
-def _model_table(spark: SparkSession, output_dir: str, recipe: Recipe) -> KeyedTable:
-    origin = "station_id bigint, fingerprint bigint, model_id bigint, saved_at timestamp_ntz"
-    shape = "window_size int, layer_sizes array<int>, train_windows bigint, losses array<double>"
-    bounds = [f"{name} double" for name in BOUNDS]
+def _model_table(scalers: DataFrame, output_dir: str, recipe: Recipe) -> KeyedTable:
+    """A model has all the columns of its scaler, whatever its keys and channels."""
+    origin = "model_id bigint, saved_at timestamp_ntz, losses array<double>"
+    shape = "window_size int, channels array<string>, layer_sizes array<int>"
     layers = [f"w{n} array<array<double>>, b{n} array<double>" for n in range(1, len(recipe.sizes))]
-    schema = ", ".join([origin, shape, *bounds, *layers])
-    return KeyedTable(spark, child(output_dir, "models"), schema, _MODEL_KEYS)
+    schema = ", ".join([scalers.schema.toDDL(), origin, shape, *layers])
+    keys = [*recipe.keys, "fingerprint"]
+    return KeyedTable(scalers.sparkSession, child(output_dir, "models"), schema, keys)

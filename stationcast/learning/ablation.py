@@ -1,9 +1,10 @@
 """Finding out what a trained network relies on, by scoring it again with inputs taken away."""
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationcast.functions.draws import standard_normal, window_keys
 from stationcast.learning.arrays import array_udf, labelled_windows
 from stationcast.learning.forecasting import predict, with_model
 from stationcast.learning.models import SharedModel
@@ -12,55 +13,95 @@ from stationcast.operators.partitioning import spread
 from stationcast.operators.scaling import scale_sql, unscale_distance
 from stationcast.operators.segments import shorten, window_count
 from stationcast.operators.windows import input_moments, scaled_inputs
-from stationcast.settings import CHANNELS, NOISE_SEED, RECIPE, STATION, WINDOW, Recipe
+from stationcast.settings import CHANNELS, NOISE_SEED, RECIPE, REPORTING, WINDOW, Recipe, Reporting
+
+# The windows whose noise one row holds: 400 KB.
+_NOISED_WINDOWS = 2048
 
 
 def with_noise_source(
-    segments: DataFrame, channel: str = "radiation", seed: int = NOISE_SEED, window: int = WINDOW
+    segments: DataFrame, channel: str = "radiation", window: int = WINDOW
+) -> DataFrame:
+    """Add `noise_source`: the `mean` and `std` of the channel's scaled input cells in a segment."""
+    return segments.withColumn("noise_source", input_moments(channel, window))
+
+
+def with_pooled_noise_source(
+    pieces: DataFrame, channel: str = "radiation", recipe: Recipe = RECIPE
 ) -> DataFrame:
-    """Add `noise_source`: the `mean` and `std` of the channel's scaled input cells, and a `seed`.
+    """Give stored segments, numbered by `piece`, the `noise_source` of their whole series.
 
-    The seed depends only on the given one and the station, so draws repeat under any partitioning.
+    Only three numbers per piece meet in one task, in a fixed order, and go back by piece.
     """
-    station_seed = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *STATION), 1)
-    source = input_moments(channel, window).withField("seed", station_seed)
-    return segments.withColumn("noise_source", source)
+    keys = [*recipe.keys, "piece"]
+    in_order = Window.partitionBy(*recipe.keys).orderBy("piece")
+    series = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    own, share, offset = F.col("noise_source"), F.col("share"), F.col("offset")
+    spread_around_all = own["std"] ** 2 + (offset - F.col("shift")) ** 2
+    source = F.struct(
+        (F.col("first") + F.col("shift")).alias("mean"),
+        F.sqrt(F.sum(share * spread_around_all).over(series)).alias("std"),
+    )
+    # Means are taken as offsets from the first, which keeps a constant channel exactly constant.
+    pooled = (
+        with_noise_source(pieces, channel, recipe.window)
+        .select(*keys, own, window_count(recipe.window).alias("windows"))
+        .withColumn("share", F.col("windows") / F.sum("windows").over(series))
+        .withColumn("first", F.first(own["mean"]).over(series))
+        .withColumn("offset", own["mean"] - F.col("first"))
+        .withColumn("shift", F.sum(share * offset).over(series))
+    )
+    return pieces.join(pooled.select(*keys, source.alias("noise_source")), keys)
 
 
-def noise_windows(window: int = WINDOW) -> Column:
-    """The noise that `predict_with_noise` uses, as one array per window of the segment."""
+def noise_windows(recipe: Recipe = RECIPE, seed: int = NOISE_SEED) -> Column:
+    """An array per window of the segment, with a draw from `noise_source` for each input row.
 
-    def list_noise(source: dict, count: int) -> list[np.ndarray]:
-        return list(_draw(source, count, window))
+    A draw follows from the seed, the series, the label's time and the row's place in the window.
+    It is thus the same however the series is cut and wherever its pieces are computed.
+    """
+
+    def draw(bits: Column) -> Column:
+        value = F.col("noise_source.mean") + F.col("noise_source.std") * standard_normal(bits)
+        return F.greatest(F.least(value, F.lit(1.0)), F.lit(0.0))
+
+    def cells(key: Column) -> Column:
+        places = F.lit(list(range(recipe.window)))
+        return F.transform(F.transform(places, lambda place: F.xxhash64(key, place)), draw)
 
-    arguments = ("noise_source", window_count(window))
-    return array_udf(list_noise, "array<array<double>>", *arguments, large_results=True)
+    return F.transform(window_keys(seed, recipe.keys, recipe.window), cells)
 
 
 def predict_with_noise(
     segments: DataFrame,
     shared: SharedModel | None = None,
     recipe: Recipe = RECIPE,
-    channel: str = "radiation",
-    seed: int = NOISE_SEED,
+    reporting: Reporting = REPORTING,
 ) -> DataFrame:
     """Like `predict`, with a second forecast, `ablated`, from noise in place of one channel.
 
     Every input cell gets its own Gaussian draw, clipped to the scaled range. Noising the series
-    before cutting windows would be a different experiment.
+    before cutting windows would be a different experiment. A segment that brings no `noise_source`
+    is taken to be its whole series.
     """
+    channel = reporting.noised_channel or recipe.channels[:2][-1]
     place, channels = recipe.channels.index(channel), len(recipe.channels)
 
-    def apply_to_noise(values: np.ndarray, own: dict | None, source: dict) -> np.ndarray:
+    def apply_to_noise(values: np.ndarray, own: dict | None, noise: np.ndarray) -> np.ndarray:
         model = Network(**own) if own else shared.network()
         inputs = labelled_windows(values, channels, model.sizes[0])[0].copy()
-        inputs[:, place::channels] = _draw(source, len(inputs), recipe.window)
+        inputs[:, place::channels] = noise.reshape(-1, recipe.window)
         return model.output(inputs)
 
-    arguments = (scaled_inputs(recipe.channels), "network", "noise_source")
+    segments = with_model(segments, shared)
+    if "noise_source" not in segments.columns:
+        segments = with_noise_source(segments, channel, recipe.window)
+    # Spark cannot plan a UDF whose argument has nested lambdas, so a generator keeps the two apart.
+    noise = F.explode_outer(F.array(F.flatten(noise_windows(recipe, reporting.noise_seed))))
+    pieces = shorten(segments, recipe.window, _NOISED_WINDOWS).withColumn("noise", noise)
+    arguments = (scaled_inputs(recipe.channels), "network", "noise")
     ablated = array_udf(apply_to_noise, "array<double>", *arguments)
-    sourced = with_noise_source(with_model(segments, shared), channel, seed, recipe.window)
-    return predict(sourced, shared, recipe=recipe, ablated=ablated)
+    return predict(pieces, shared, recipe=recipe, ablated=ablated)
 
 
 def input_means(segments: DataFrame) -> np.ndarray:
@@ -119,8 +160,3 @@ def ablate_each_input(segments: DataFrame, model: SharedModel, means: np.ndarray
             (F.col("ablated_mae") - F.col("original_mae")).alias("difference"),
         )
     )
-
-
-def _draw(source: dict, count: int, window: int) -> np.ndarray:
-    random = np.random.default_rng(source["seed"])
-    return random.normal(source["mean"], source["std"], (count, window)).clip(0, 1)

@@ -19,7 +19,7 @@ from stationcast.operators.ordering import top_rows
 from stationcast.operators.scaling import bound_names, scale, unscale
 from stationcast.operators.segments import pack
 from stationcast.operators.windows import per_window, scaled_inputs
-from stationcast.settings import CHANNELS, RECIPE, STATION, WINDOW, Recipe
+from stationcast.settings import CHANNELS, RECIPE, Recipe
 
 
 def network_outputs(
@@ -58,35 +58,36 @@ def with_model(segments: DataFrame, shared: SharedModel | None) -> DataFrame:
 def predict(
     segments: DataFrame,
     shared: SharedModel | None = None,
-    keep: Sequence[str] = STATION,
+    keep: Sequence[str] | None = None,
     recipe: Recipe = RECIPE,
     **further_outputs: Column,
 ) -> DataFrame:
     """One row per window with `ts`, `actual`, `persistence`, `prediction` and its `abs_error`.
 
     `scaled_actual` and `scaled_prediction` are on the model's scale. Further arrays of scaled
-    outputs become forecast columns in degrees. A contiguous recipe skips windows with gaps.
+    outputs become forecast columns in the target's unit. A contiguous recipe skips windows with
+    gaps. The recipe's keys are kept unless other columns are named.
     """
     outputs = {"scaled_prediction": network_outputs("network", shared, recipe.channels)}
     if recipe.contiguous:
         outputs["first_ts"] = F.col("steps.ts")
-    scaler = bound_names("air_temp")
-    windows = per_window(
-        with_model(segments, shared), [*keep, *scaler], outputs | further_outputs, recipe.window
-    )
+    target, scaler = recipe.target, bound_names(recipe.target)
+    carried, arrays = [*(keep or recipe.keys), *scaler], outputs | further_outputs
+    windows = per_window(with_model(segments, shared), carried, arrays, recipe.window, target)
     if recipe.contiguous:
         unbroken = plus_hours(F.col("first_ts"), recipe.window) == F.col("ts")
         windows = windows.where(unbroken).drop("first_ts")
-    converted = {name: unscale(F.col(name), "air_temp") for name in further_outputs} | {
-        "scaled_actual": scale("actual", "air_temp"),
-        "prediction": unscale(F.col("scaled_prediction"), "air_temp"),
+    converted = {name: unscale(F.col(name), target) for name in further_outputs} | {
+        "scaled_actual": scale("actual", target),
+        "prediction": unscale(F.col("scaled_prediction"), target),
     }
     return windows.withColumns(converted).withColumn("abs_error", absolute_error()).drop(*scaler)
 
 
-def latest_segments(hours: DataFrame, rows: int = WINDOW) -> DataFrame:
-    """One segment per station with its latest rows, or all of them if it has fewer."""
-    return pack(top_rows(hours, STATION, [F.desc("ts")], rows, "recency"), STATION)
+def latest_segments(hours: DataFrame, recipe: Recipe = RECIPE) -> DataFrame:
+    """One segment per series with a window of its latest rows, or all of them if it has fewer."""
+    latest = top_rows(hours, recipe.keys, [F.desc("ts")], recipe.window, "recency")
+    return pack(latest, recipe.keys, recipe.channels)
 
 
 def forecast_next_hour(
@@ -95,14 +96,14 @@ def forecast_next_hour(
     shared: SharedModel | None,
     recipe: Recipe = RECIPE,
 ) -> DataFrame:
-    """The hour after each full one of the `latest_segments`, by the station's serving model."""
+    """The hour after each full one of the `latest_segments`, by its series' serving model."""
     full = latest.where(F.size("steps") == recipe.window)
     coming = plus_hours(F.element_at("steps", -1)["ts"], 1)
     output = network_outputs("network", shared, recipe.channels)[0]
-    return with_serving_model(full, station_models, shared, recipe.sizes[0]).select(
-        *STATION,
+    return with_serving_model(full, station_models, shared, recipe).select(
+        *recipe.keys,
         coming.alias("ts"),
         "model_id",
-        unscale(output, "air_temp").alias("prediction"),
+        unscale(output, recipe.target).alias("prediction"),
         (plus_hours(F.col("steps")[0]["ts"], recipe.window) == coming).alias("gap_free"),
     )

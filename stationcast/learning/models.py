@@ -1,8 +1,8 @@
 """Models as table rows.
 
 A stored model has its scaler's bounds and one matrix and bias per layer: `w1`, `b1`, `w2` and so
-on, indexed [output][input]. Its `window_size` tells how many rows it takes; a table without that
-column is of the standard 24. In flight, the layers are one struct column, `network`.
+on, indexed [output][input]. Its `window_size` and `channels` tell what it takes; a table without
+those columns is of the standard kind. In flight, the layers are one struct column, `network`.
 """
 
 import re
@@ -19,7 +19,7 @@ from stationcast.learning.network import Network
 from stationcast.operators.ordering import top_rows
 from stationcast.operators.partitioning import task_count
 from stationcast.operators.scaling import BOUNDS
-from stationcast.settings import CHANNELS, RECIPE, SERVING_MODEL, STATION
+from stationcast.settings import CHANNELS, RECIPE, SERVING_MODEL, STATION, Recipe
 from stationcast.sources.tables import read_table
 
 NETWORK_TYPE = "struct<sizes: array<int>, parameters: array<double>>"
@@ -76,29 +76,29 @@ def read_serving_model(spark: SparkSession, data_dir: str) -> SharedModel:
     return load_shared_model(stored, SERVING_MODEL, RECIPE.sizes[0])
 
 
-def newest_models(station_models: DataFrame) -> DataFrame:
-    """Each station's model with the latest `saved_at`; the highest `model_id` wins a tie."""
+def newest_models(station_models: DataFrame, keys: Sequence[str] = STATION) -> DataFrame:
+    """Each series' model with the latest `saved_at`; the highest `model_id` wins a tie."""
     order = [F.desc("saved_at"), F.desc("model_id")]
-    return top_rows(station_models, STATION, order, 1, "recency").drop("recency")
+    return top_rows(station_models, keys, order, 1, "recency").drop("recency")
 
 
 def with_serving_model(
     rows: DataFrame,
     station_models: DataFrame,
     shared: SharedModel | None,
-    inputs: int = RECIPE.sizes[0],
+    recipe: Recipe = RECIPE,
 ) -> DataFrame:
-    """Add the station's newest model. Without one, only bounds are set: the shared model's.
+    """Add the series' newest model. Without one, only bounds are set: the shared model's.
 
     If there is no shared model either, the row is dropped.
     """
-    own = as_network(newest_models(station_models), inputs)
+    own = networks_for(newest_models(station_models, recipe.keys), recipe)
     if shared is None:
-        return rows.join(own, "station_id")
-    if shared.sizes[0] != inputs:
-        raise ValueError(f"the shared model {shared.name!r} does not take {inputs} inputs")
+        return rows.join(own, list(recipe.keys))
+    if (shared.window, CHANNELS) != (recipe.window, recipe.channels):
+        raise ValueError(f"the shared model {shared.name!r} does not take the inputs of {recipe}")
     bounds = {name: F.coalesce(name, F.lit(value)) for name, value in shared.bounds.items()}
-    return rows.join(own, "station_id", "left").withColumns(bounds)
+    return rows.join(own, list(recipe.keys), "left").withColumns(bounds)
 
 
 def with_every_model(segments: DataFrame, shared_models: DataFrame) -> DataFrame:
@@ -140,6 +140,20 @@ def as_network(stored: DataFrame, inputs: int | None = None) -> DataFrame:
     )
 
 
+def networks_for(stored: DataFrame, recipe: Recipe) -> DataFrame:
+    """Like `as_network`, but a model that takes other inputs than the recipe's fails the query."""
+    saved = F.col("channels") if "channels" in stored.columns else F.lit(list(CHANNELS))
+    complaint = f"a model was not trained on the channels {', '.join(recipe.channels)}"
+    alike = F.when(saved == F.lit(list(recipe.channels)), F.col("network"))
+    models = as_network(stored, recipe.sizes[0])
+    return models.withColumn("network", alike.otherwise(F.raise_error(complaint)))
+
+
+def flat_weights(layers: int) -> Column:
+    """A stored model's matrices, row by row, each followed by its biases."""
+    return F.concat(*[F.concat(F.flatten(f"w{n}"), f"b{n}") for n in range(1, layers + 1)])
+
+
 def as_stored(models: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """Replace `network`, which has the given layer sizes, by one matrix and bias per layer."""
     layers: dict[str, Column] = {}
@@ -156,8 +170,10 @@ def as_stored(models: DataFrame, sizes: Sequence[int]) -> DataFrame:
     return models.withColumns(layers).drop("network")
 
 
-def as_saved(models: DataFrame, sizes: Sequence[int], window: int) -> DataFrame:
+def as_saved(
+    models: DataFrame, sizes: Sequence[int], window: int, channels: Sequence[str] = CHANNELS
+) -> DataFrame:
     """Models as every job saves them: `as_stored`, with their shape and a time of saving."""
     stamp = {} if "saved_at" in models.columns else {"saved_at": F.localtimestamp()}
     shape = {"window_size": F.lit(window), "layer_sizes": F.lit(list(sizes))}
-    return as_stored(models.withColumns(stamp | shape), sizes)
+    return as_stored(models.withColumns(stamp | shape | {"channels": F.lit(list(channels))}), sizes)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.functions.values import clip, nan_to_null
-from stationcast.settings import CHANNELS, STATION
+from stationcast.settings import CHANNELS, SERIES, STATION, Series
 
 # Which of several readings of one station and time comes first, in the feed and in logger files.
 FEED_ORDER = ("reading_id",)
@@ -16,32 +16,39 @@ FILE_ORDER = ("path", "line_no")
 
 
 def select_channels(
-    readings: DataFrame, channels: Sequence[str] = CHANNELS, also: Sequence[str] = ()
+    readings: DataFrame,
+    channels: Sequence[str] = CHANNELS,
+    also: Sequence[str] = (),
+    keys: Sequence[str] = STATION,
 ) -> DataFrame:
-    """Station, time, the `also` columns and the channels, with null for every missing value."""
-    return readings.select(*STATION, "ts", *also, *[nan_to_null(c).alias(c) for c in channels])
+    """Keys, time, the `also` columns and the channels, with null for every missing value."""
+    return readings.select(*keys, "ts", *also, *[nan_to_null(c).alias(c) for c in channels])
 
 
-def union_sources(**sources: DataFrame) -> DataFrame:
-    """All readings of the named sources, matched by column name. Repeats stay."""
+def union_sources(series: Series = SERIES, /, **sources: DataFrame) -> DataFrame:
+    """All readings, each with its `source`. Columns match by name, and repeats stay."""
+    keys = ["source", *(key for key in series.keys if key != "source")]
     labelled = [
-        select_channels(readings).select(F.lit(name).alias("source"), "*")
+        select_channels(readings.withColumn("source", F.lit(name)), series.channels, keys=keys)
         for name, readings in sources.items()
     ]
     return reduce(DataFrame.unionByName, labelled)
 
 
 def dedupe_first(
-    readings: DataFrame, order: Sequence[str], measures: Sequence[Column] = ()
+    readings: DataFrame,
+    order: Sequence[str],
+    measures: Sequence[Column] = (),
+    keys: Sequence[str] = STATION,
 ) -> DataFrame:
-    """Keep the first reading per station and time, whole, even if it has missing values.
+    """Keep the first reading per series and time, whole, even if it has missing values.
 
     Readings that are equal in `order` must be copies. `measures` are further aggregates over all
     readings of a timestamp. This is an aggregation and not a ranking, so any number of repeats
     collapse before the shuffle.
     """
-    groups = readings.groupBy("ts", *STATION)
-    values = [name for name in readings.columns if name not in ("ts", *STATION)]
+    groups = readings.groupBy("ts", *keys)
+    values = [name for name in readings.columns if name not in ("ts", *keys)]
     if len(order) == 1:
         # Numeric buffers allow a hash aggregation, where a struct would force a sort.
         return groups.agg(*[F.min_by(name, order[0]).alias(name) for name in values], *measures)
@@ -49,9 +56,11 @@ def dedupe_first(
     return groups.agg(first, *measures).select("*", "first.*").drop("first")
 
 
-def first_messages(feed: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
-    """The feed's first message per station and time."""
-    return dedupe_first(select_channels(feed, channels, also=FEED_ORDER), FEED_ORDER)
+def first_messages(
+    feed: DataFrame, channels: Sequence[str] = CHANNELS, keys: Sequence[str] = STATION
+) -> DataFrame:
+    """The feed's first message per series and time."""
+    return dedupe_first(select_channels(feed, channels, FEED_ORDER, keys), FEED_ORDER, keys=keys)
 
 
 def repeatable_mean(channel: str) -> Column:
@@ -64,16 +73,30 @@ def repeatable_mean(channel: str) -> Column:
     return F.try_divide(F.aggregate(values, F.lit(0.0), lambda a, b: a + b), F.count(channel))
 
 
+def fixed_point_mean(channel: str) -> Column:
+    """An average that gives the same bits however rows are divided, in constant memory.
+
+    Values are rounded to 2**-44, about 6e-14, and summed in three parts, each so short that a
+    billion measurements add up without any further rounding.
+    """
+    rest, total = F.col(channel), F.lit(0.0)
+    for scale in (1.0, 2.0**22, 2.0**44):
+        part = F.rint(rest * scale) / scale
+        rest, total = rest - part, total + F.avg(part)
+    return total
+
+
 def resample_mean(
     readings: DataFrame,
     channels: Sequence[str] = CHANNELS,
     every: str = "1 hour",
     measures: Sequence[Column] = (),
     mean: Callable[[str], Column] = F.avg,
+    keys: Sequence[str] = STATION,
 ) -> DataFrame:
-    """Average each channel on its own per station and period, labelled by the period's start."""
+    """Average each channel on its own per series and period, labelled by the period's start."""
     periods = readings.withColumn("ts", F.window("ts", every)["start"])
-    return periods.groupBy(*STATION, "ts").agg(*[mean(c).alias(c) for c in channels], *measures)
+    return periods.groupBy(*keys, "ts").agg(*[mean(c).alias(c) for c in channels], *measures)
 
 
 def clip_channel(
@@ -94,11 +117,15 @@ def drop_incomplete(rows: DataFrame, channels: Sequence[str] = CHANNELS) -> Data
 
 
 def hourly_means(
-    readings: DataFrame, measures: Sequence[Column] = (), mean: Callable[[str], Column] = F.avg
+    readings: DataFrame,
+    measures: Sequence[Column] = (),
+    mean: Callable[[str], Column] = F.avg,
+    series: Series = SERIES,
 ) -> DataFrame:
     """Hourly means of de-duplicated readings, incomplete hours included.
 
     Radiation sensors read slightly negative at night. The floor at 0 comes after averaging, so
     that it does not bias the mean upwards.
     """
-    return clip_channel(resample_mean(readings, measures=measures, mean=mean), "radiation")
+    means = resample_mean(readings, series.channels, "1 hour", measures, mean, series.keys)
+    return clip_channel(means, "radiation") if "radiation" in series.channels else means

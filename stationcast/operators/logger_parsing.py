@@ -24,16 +24,10 @@ STATUSES = ("unknown_station", "unreadable", "missing_column", "bad_timestamp",
 _LINES = """array_compact(transform(
     transform(reduced, line -> split(line, ',')),
     (fields, index) -> IF(index >= {header_lines} AND size(fields) > 1, struct(
-        index + 1L AS line_no,
-        try_cast(fields[0] AS TIMESTAMP_NTZ) AS ts,
-        double(nullif(fields[1], '')) AS air_temp,
-        double(nullif(fields[2], '')) AS radiation,
-        fields[3] != '' AS junk), NULL)))"""
+        index + 1L AS line_no, try_cast(fields[0] AS TIMESTAMP_NTZ) AS ts, {values}), NULL)))"""
 
 # The one-element array makes Spark split the content once per file rather than once per line.
-_LINES_WITH_TEXT = rf"""transform(array(split(content, '\n')), texts -> transform({_LINES},
-    line -> struct(line.line_no, line.ts, line.air_temp, line.radiation, line.junk,
-                   texts[line.line_no - 1] AS text)))[0]"""
+_LINES_WITH_TEXT = rf"transform(array(split(content, '\n')), texts -> {_LINES})[0]"
 
 # A number too large for a double has become infinite.
 _FIRST_FAULTS = (
@@ -48,7 +42,7 @@ _FIRST_FAULTS = (
 _VERDICT = f"""inline(array(CASE
     WHEN station_id IS NULL THEN ('unknown_station' AS status, bigint(NULL) AS first_bad_line)
     WHEN content IS NULL THEN ('unreadable' AS status, bigint(NULL) AS first_bad_line)
-    WHEN exists(places, place -> place IS NULL)
+    WHEN exists(slice(places, 1, {1 + len(CHANNELS)}), place -> place IS NULL)
         THEN ('missing_column' AS status, bigint(NULL) AS first_bad_line)
     WHEN bad_timestamp IS NOT NULL THEN ('bad_timestamp' AS status, bad_timestamp AS first_bad_line)
     WHEN bad_number IS NOT NULL THEN ('bad_number' AS status, bad_number AS first_bad_line)
@@ -88,13 +82,12 @@ def parse_files(
         return F.coalesce(*positions) - 1
 
     time, *values = (F.zeroifnull(F.col("places")[n]) for n in range(len(logger.columns)))
-    reduced = reduce_lines(F.col("content"), time, values, logger.missing_tokens)
-    lines = (_LINES_WITH_TEXT if with_text else _LINES).format(header_lines=logger.header_lines)
+    reduced = reduce_lines(F.col("content"), time, values, logger.missing_tokens, len(CHANNELS))
     return (
         files.withColumn("names", clean_column_names(header_line(logger.names_line)))
         .withColumn("places", F.array(*map(place, logger.columns)))
         .withColumn("reduced", F.split(reduced, "\n"))
-        .withColumn("lines", F.expr(lines))
+        .withColumn("lines", _typed_lines(logger, with_text))
         .selectExpr("*", *_FIRST_FAULTS)
         .selectExpr(*files.columns, "names", "lines", "bigint(size(lines)) AS data_lines", _VERDICT)
         .withColumn("content", F.expr(f"IF(status = '{SOUND}', NULL, content)"))
@@ -125,3 +118,18 @@ def damaged_files(parsed: DataFrame) -> DataFrame:
     """The rows of a quarantine: each damaged file, unchanged, with the reason."""
     damaged = parsed.where(F.col("status") != SOUND)
     return damaged.select("station_id", "path", "status", "first_bad_line", "content")
+
+
+def _typed_lines(logger: LoggerFormat, with_text: bool) -> Column:
+    values = []
+    for field, channel in enumerate(logger.channels, 1):
+        number = f"double(nullif(fields[{field}], ''))"
+        if channel not in CHANNELS:
+            usable = f"places[{field}] IS NOT NULL AND abs({number}) < double('inf')"
+            number = f"IF({usable}, {number}, NULL)"
+        values.append(f"{number} AS {channel}")
+    values.append(f"fields[{len(values) + 1}] != '' AS junk")
+    if with_text:
+        values.append("texts[index] AS text")
+    lines = _LINES_WITH_TEXT if with_text else _LINES
+    return F.expr(lines.format(header_lines=logger.header_lines, values=", ".join(values)))

@@ -1,7 +1,8 @@
 """Min-max scaling.
 
 A scaler is a row with a lower and an upper bound per channel, named as in stored models: `temp_lo`,
-`temp_hi`, `rad_lo` and `rad_hi`. The range of a constant channel counts as 1, so it scales to 0.
+`temp_hi`, `rad_lo` and `rad_hi`, and for further channels like `humidity_lo` and `humidity_hi`.
+The range of a constant channel counts as 1, so it scales to 0.
 """
 
 from collections.abc import Sequence
@@ -20,7 +21,12 @@ def bound_names(channel: str) -> tuple[str, str]:
     return f"{prefix}_lo", f"{prefix}_hi"
 
 
-BOUNDS = tuple(name for channel in CHANNELS for name in bound_names(channel))
+def scaler_columns(channels: Sequence[str]) -> tuple[str, ...]:
+    """The bounds of all the channels."""
+    return tuple(name for channel in channels for name in bound_names(channel))
+
+
+BOUNDS = scaler_columns(CHANNELS)
 
 
 def range_sql(channel: str) -> str:

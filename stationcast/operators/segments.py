@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stationcast.functions.clock import in_periods
 from stationcast.operators.ordering import with_position
-from stationcast.settings import CHANNELS, STATION, WINDOW, Periods
+from stationcast.settings import CHANNELS, SERIES, STATION, WINDOW, Periods, Series
 
 STATION_YEAR = [*STATION, "year"]
 
@@ -36,12 +36,14 @@ def pack(
     return lists.where(f"size(ts) > {longer_than}").selectExpr(*keys, steps)
 
 
-def split_segments(hours: DataFrame, periods: Periods, window: int = WINDOW) -> DataFrame:
-    """One segment per station with its hourly rows of the given periods, if they give a window.
+def split_segments(
+    hours: DataFrame, periods: Periods, window: int = WINDOW, series: Series = SERIES
+) -> DataFrame:
+    """One segment per series with its hourly rows of the given periods, if they give a window.
 
-    The periods bound a segment at 8,784 steps a year, however many rows the station has in all.
+    The periods bound a segment at 8,784 steps a year, however many rows the series has in all.
     """
-    return pack(hours.where(in_periods(periods)), STATION, longer_than=window)
+    return pack(hours.where(in_periods(periods)), series.keys, series.channels, longer_than=window)
 
 
 def yearly_segments(hours: DataFrame) -> DataFrame:

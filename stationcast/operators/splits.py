@@ -33,12 +33,12 @@ def count_windows(periods: Periods, window: int = WINDOW) -> Column:
 
 
 def count_splits(hours: DataFrame, splits: Splits = SPLITS, recipe: Recipe = RECIPE) -> DataFrame:
-    """Rows, windows, gap-free windows and batches per station and split."""
+    """Rows, windows, gap-free windows and batches per series and split."""
     windows = F.count("first_ts")
     unbroken = plus_hours(F.col("first_ts"), recipe.window) == F.col("ts")
     return (
-        _with_window_start(hours, splits, recipe.window)
-        .groupBy(*STATION_SPLIT)
+        _with_window_start(hours, splits, recipe)
+        .groupBy(*recipe.keys, "split")
         .agg(
             F.count("*").alias("hours"),
             windows.alias("windows"),
@@ -59,7 +59,7 @@ def deal_batches(hours: DataFrame, splits: Splits = SPLITS, recipe: Recipe = REC
     draw = F.when(training, F.xxhash64(F.lit(recipe.seed), "epoch", *STATION, "ts"))
     place = F.row_number().over(Window.partitionBy(*STATION_SPLIT, "epoch").orderBy(draw, "ts"))
     return (
-        _with_window_start(hours, splits, recipe.window)
+        _with_window_start(hours, splits, recipe)
         .where(F.col("first_ts").isNotNull())
         .select(*STATION, "ts", F.explode(epochs).alias("epoch"), "split")
         .withColumn("batch_no", F.floor((place - 1) / recipe.batch_size))
@@ -74,7 +74,8 @@ def deal_folds(rows: DataFrame, folds: int) -> DataFrame:
     return numbered.select(*STATION, ((F.col("position") - 1) % folds).cast("int").alias("fold"))
 
 
-def _with_window_start(hours: DataFrame, splits: Splits, window: int) -> DataFrame:
-    # A station has at most 8,784 hourly rows a year, so a split's years bound this partition.
-    in_split = Window.partitionBy(*STATION_SPLIT).orderBy("ts")
-    return calendar_split(hours, splits).withColumn("first_ts", F.lag("ts", window).over(in_split))
+def _with_window_start(hours: DataFrame, splits: Splits, recipe: Recipe) -> DataFrame:
+    # A series has at most 8,784 hourly rows a year, so a split's years bound this partition.
+    in_split = Window.partitionBy(*recipe.keys, "split").orderBy("ts")
+    first_ts = F.lag("ts", recipe.window).over(in_split)
+    return calendar_split(hours, splits).withColumn("first_ts", first_ts)

@@ -1,12 +1,12 @@
 """Summaries of series and of their channels."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationcast.functions.values import as_rows, nan_to_null
-from stationcast.settings import CHANNELS, STATION
+from stationcast.functions.values import as_rows, named, nan_to_null
+from stationcast.settings import SERIES, Series
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -14,17 +14,13 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 SKETCH_ACCURACY = 5000
 
 
-def measure_extent(hours: DataFrame) -> DataFrame:
-    """Per station: the number of rows, the first and last time and the range of each channel."""
-    return hours.groupBy(*STATION).agg(
-        F.count("*").alias("hours"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-        F.min("air_temp").alias("min_temp"),
-        F.max("air_temp").alias("max_temp"),
-        F.min("radiation").alias("min_radiation"),
-        F.max("radiation").alias("max_radiation"),
-    )
+def measure_extent(hours: DataFrame, series: Series = SERIES) -> DataFrame:
+    """Per series: the number of rows, the first and last time and the range of each channel."""
+    measures = {"hours": F.count("*"), "first_ts": F.min("ts"), "last_ts": F.max("ts")}
+    for channel in series.channels:
+        name = "temp" if channel == "air_temp" else channel
+        measures |= {f"min_{name}": F.min(channel), f"max_{name}": F.max(channel)}
+    return hours.groupBy(*series.keys).agg(*named(measures))
 
 
 def fingerprint(*columns: str) -> Column:
@@ -32,10 +28,10 @@ def fingerprint(*columns: str) -> Column:
     return F.bit_xor(F.xxhash64(*columns)).alias("fingerprint")
 
 
-def channel_values(rows: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
-    """One row per station, `channel` and `value` that is not missing."""
-    cells = as_rows({"channel": channel, "value": nan_to_null(channel)} for channel in channels)
-    return rows.select(*STATION, cells).where(F.col("value").isNotNull())
+def channel_values(rows: DataFrame, series: Series = SERIES) -> DataFrame:
+    """One row per series, `channel` and `value` that is not missing."""
+    cells = as_rows({"channel": name, "value": nan_to_null(name)} for name in series.channels)
+    return rows.select(*series.keys, cells).where(F.col("value").isNotNull())
 
 
 def summary_measures(value: Column | str) -> dict[str, Column]:
@@ -56,18 +52,18 @@ def sketched_quantiles(value: str, quantiles: Mapping[str, float]) -> dict[str,
     return {name: sketch[index] for index, name in enumerate(quantiles)}
 
 
-def describe_channels(rows: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles per station and channel.
+def describe_channels(rows: DataFrame, series: Series = SERIES) -> DataFrame:
+    """Count, mean, sample deviation, extremes and exact quartiles per series and channel.
 
     Spark's `percentile` gathers a group's distinct values in one task's memory. Here the rows are
     scanned once and counted by value. A coarse histogram of those counts gives the mean and the
     rank at which each bucket begins, so that buckets can be sorted apart.
     """
-    keys, value, count = [*STATION, "channel"], F.col("value"), F.col("count")
+    keys, value, count = [*series.keys, "channel"], F.col("value"), F.col("count")
     # Buckets widen with the magnitude, so they need no knowledge of the values' range.
-    bucketed = channel_values(rows, channels).withColumn("bucket", F.floor(F.cbrt(value) * 8))
+    bucketed = channel_values(rows, series).withColumn("bucket", F.floor(F.cbrt(value) * 8))
     # The join would add this test to one use of the counts. With it in both, they share a shuffle.
-    present = bucketed.where("station_id IS NOT NULL AND bucket IS NOT NULL")
+    present = bucketed.where(" AND ".join(f"{c} IS NOT NULL" for c in (*series.keys, "bucket")))
     counts = present.groupBy(*keys, "bucket", "value").count()
 
     by_bucket = Window.partitionBy(*keys).orderBy("bucket")
@@ -108,8 +104,8 @@ def describe_channels(rows: DataFrame, channels: Sequence[str] = CHANNELS) -> Da
     )
 
 
-def describe_scaled(hours: DataFrame) -> DataFrame:
-    """The description of each station's channels after min-max scaling over all its rows.
+def describe_scaled(hours: DataFrame, series: Series = SERIES) -> DataFrame:
+    """The description of each series' channels after min-max scaling over all its rows.
 
     Scaling is linear, so it is applied to the statistics and no row has to meet its scaler.
     """
@@ -121,7 +117,7 @@ def describe_scaled(hours: DataFrame) -> DataFrame:
 
     levels = ("mean", "min_value", *QUARTILES, "max_value")
     scaled = {name: shrink(F.col(name) - lo) for name in levels} | {"std": shrink(F.col("std"))}
-    return describe_channels(hours).withColumns(scaled)
+    return describe_channels(hours, series).withColumns(scaled)
 
 
 def correlation(left: Column, right: Column) -> Column:

@@ -28,8 +28,9 @@ def sliding_windows(
     inputs: Mapping[str, Column],
     window: int = WINDOW,
     contiguous: bool = False,
+    target: str = CHANNELS[0],
 ) -> DataFrame:
-    """One row per window: the label's `ts` and temperature `y`, and the oldest input's `first_ts`.
+    """One row per window: the label's `ts` and target `y`, and the oldest input's `first_ts`.
 
     Each of `inputs` is an array with equally many values for every step of the segment, and yields
     a column with the window's share of it. `contiguous` keeps only windows of consecutive hours.
@@ -54,7 +55,7 @@ def sliding_windows(
         "ends.label.ts",
         "ends.first_ts",
         *map(share, inputs),
-        F.col("ends.label.air_temp").alias("y"),
+        F.col("ends.label")[target].alias("y"),
     )
     if contiguous:
         return windows.where(plus_hours(F.col("first_ts"), window) == F.col("ts"))
@@ -66,17 +67,18 @@ def per_window(
     keep: Sequence[str],
     arrays: Mapping[str, Column],
     window: int | Column = WINDOW,
+    target: str = CHANNELS[0],
 ) -> DataFrame:
     """One row per window: `ts`, `actual`, `persistence` and the window's element of each array.
 
-    `persistence` is the last input temperature. Each array starts at the segment's first window;
+    `persistence` is the target's last input. Each array starts at the segment's first window;
     a null array gives null in every window.
     """
     count = window_count(window)
     aligned = {
         "ts": F.slice("steps.ts", F.lit(window) + 1, count),
-        "actual": F.slice("steps.air_temp", F.lit(window) + 1, count),
-        "persistence": F.slice("steps.air_temp", window, count),
+        "actual": F.slice(f"steps.{target}", F.lit(window) + 1, count),
+        "persistence": F.slice(f"steps.{target}", window, count),
     } | {name: F.slice(F.coalesce(name, F.array()), 1, count) for name in arrays}
     return segments.withColumns(dict(arrays)).select(*keep, F.inline(F.arrays_zip(*named(aligned))))
 

@@ -15,7 +15,7 @@ from stationcast.jobs.preprocessing import (
     preprocess_logger_folders,
 )
 from stationcast.jobs.publishing import publish_forecasts
-from stationcast.jobs.study import forecast_from_logger_folders, study_logger_folders
+from stationcast.jobs.study import forecast_from_logger_folders, study_logger_folders, study_sources
 from stationcast.jobs.training import load_fleet_models, train_fleet
 from stationcast.operators.cleaning import FILE_ORDER, dedupe_first, union_sources
 from stationcast.operators.logger_parsing import (
@@ -114,6 +114,18 @@ def run_study_from_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def study_with_extra_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A network per source and station with humidity as a third input, and its test error."""
+    logger = LoggerFormat(further_channels=(("humidity", "RH_Avg"),))
+    return study_sources(
+        _restored_folders(spark, data_dir),
+        read_table(spark, data_dir, "readings"),
+        scratch_folder(spark, "humidity-study"),
+        logger,
+        recipe=Recipe(keys=("source", *STATION), channels=logger.channels),
+    )
+
+
 def upsert_hourly_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly table after several loader runs, each seeing the archive as delivered by then."""
     archive, folder = read_table(spark, data_dir, "logger_files"), scratch_folder(spark, "loaded")

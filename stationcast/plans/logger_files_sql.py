@@ -1,5 +1,7 @@
 """The results of the logger-file queries, stated in DuckDB SQL."""
 
+from stationcast.plans.feed_sql import WITH_FIRST_MESSAGES
+
 
 def _fields(line: str) -> str:
     return rf"""list_transform(
@@ -121,3 +123,16 @@ LOGGER_FILE_CONTRIBUTIONS = f"""{_FILES}
 SELECT station_id, path, count(*) AS data_lines, count(winner.ts) AS kept,
        count(*) FILTER (winner.ts IS NULL) AS displaced
 FROM sound LEFT JOIN kept winner USING (station_id, path, line_no) GROUP BY ALL"""
+
+# The hourly rows on which `study_with_extra_channels` trains.
+HOURS_WITH_HUMIDITY = f"""{_FILES}, both_sources AS (
+    SELECT 'file' AS source, station_id, ts, air_temp, radiation,
+           {_number("fields[list_position(names, 'RH_Avg')]")} AS humidity
+    FROM kept
+    UNION ALL
+    ({WITH_FIRST_MESSAGES} SELECT 'feed', station_id, ts, air_temp, radiation, humidity FROM kept)
+)
+SELECT source, station_id, date_trunc('hour', ts) AS ts, avg(air_temp) AS air_temp,
+       greatest(avg(radiation), 0) AS radiation, avg(humidity) AS humidity
+FROM both_sources GROUP BY 1, 2, 3
+HAVING least(count(air_temp), count(radiation), count(humidity)) > 0"""

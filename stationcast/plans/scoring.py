@@ -8,16 +8,22 @@ from stationcast.functions.metrics import absolute_error, error_metrics
 from stationcast.functions.values import as_rows, named
 from stationcast.jobs.evaluation import evaluate_model
 from stationcast.jobs.publishing import publish_forecasts
-from stationcast.learning.ablation import ablate_each_input, input_means, predict_with_noise
+from stationcast.learning.ablation import (
+    ablate_each_input,
+    input_means,
+    predict_with_noise,
+    with_pooled_noise_source,
+)
 from stationcast.learning.forecasting import in_degrees, network_outputs, predict
 from stationcast.learning.models import read_serving_model, with_every_model, with_serving_model
 from stationcast.learning.rollout import score_rollouts
+from stationcast.operators.partitioning import spread
 from stationcast.operators.scaling import BOUNDS, bound_names, scale
 from stationcast.operators.scorecards import compare_with_ablation
-from stationcast.operators.segments import split_segments
+from stationcast.operators.segments import cut_series, split_segments
 from stationcast.operators.windows import per_window
 from stationcast.settings import CHANNELS, SPLITS, STATION, WINDOW
-from stationcast.sources.folders import scratch_folder
+from stationcast.sources.folders import scratch_folder, store
 from stationcast.sources.tables import read_table
 
 
@@ -124,6 +130,18 @@ def ablation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_with_ablation(scored, STATION)
 
 
+def ablation_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which months radiation matters: the same ablation over each station's whole history.
+
+    A history of any length is cut into pieces, which draw their noise in separate tasks.
+    """
+    hours, model = read_table(spark, data_dir, "station_hours"), read_serving_model(spark, data_dir)
+    pieces = store(cut_series(hours, STATION, month_start()), scratch_folder(spark, "history"))
+    scored = predict_with_noise(spread(with_pooled_noise_source(model.with_bounds(pieces))), model)
+    monthly = scored.withColumn("month_start", month_start())
+    return compare_with_ablation(monthly, [*STATION, "month_start"])
+
+
 def input_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much worse the serving shared model gets when each single input is fixed at its mean."""
     segments, model = _held_out(spark, data_dir), read_serving_model(spark, data_dir)

@@ -12,7 +12,7 @@ from stationcast.jobs.datasets import store_training_windows
 from stationcast.learning.ablation import noise_windows, with_noise_source
 from stationcast.operators.partitioning import spread_scan
 from stationcast.operators.scaling import minmax_fit
-from stationcast.operators.segments import pack, split_segments, window_count
+from stationcast.operators.segments import pack, shorten, split_segments, window_count
 from stationcast.operators.splits import STATION_SPLIT, calendar_split, count_splits, deal_batches
 from stationcast.operators.windows import input_moments, per_window, scaled_inputs, sliding_windows
 from stationcast.settings import CHANNELS, RECIPE, SPLITS, STATION, WINDOW
@@ -60,7 +60,7 @@ def window_moments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def noise_radiation_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test windows with scaled temperatures, and clipped Gaussian noise in place of radiation."""
-    segments = with_noise_source(_held_out_with_scaler(spark, data_dir))
+    segments = shorten(with_noise_source(_held_out_with_scaler(spark, data_dir)))
     starts = F.sequence(F.lit(1), window_count())
     temps = F.flatten(
         F.transform(

@@ -36,6 +36,33 @@ SERVING_MODEL = "current"
 NOISE_SEED = 42
 
 
+@dataclass(frozen=True)
+class Series:
+    """The `keys`, never null, that tell one series from another, and the `channels` it measures.
+
+    The first channel is the one to forecast. All of them are inputs, in this order.
+    """
+
+    keys: tuple[str, ...] = STATION
+    channels: tuple[str, ...] = CHANNELS
+
+    def __post_init__(self) -> None:
+        names = self.columns
+        plain = all(name.isascii() and name.isidentifier() for name in names)
+        if not (self.keys and self.channels and plain and len(set(names)) == len(names)):
+            raise ValueError(f"a series needs keys and channels with distinct, plain names: {self}")
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """The columns of a table of such series."""
+        return (*self.keys, "ts", *self.channels)
+
+    @property
+    def target(self) -> str:
+        """The channel that is forecast."""
+        return self.channels[0]
+
+
 @dataclass(frozen=True)
 class LoggerFormat:
     """Which files in a station's folder hold data, and how they are laid out.
@@ -43,12 +70,16 @@ class LoggerFormat:
     In the `pattern`, `*` stays within one folder name and `**` spans folders. For the time and
     each channel, the first of its names that a file has is used. Lines count from 1. A file of
     more than `split_bytes` is divided among tasks.
+
+    Each of the `further_channels` is a name followed by the names that files give it. Where one is
+    absent or no number it is just missing, so that an optional sensor cannot damage a file.
     """
 
     pattern: str = "data/*/*/*msgg10m.dat"
     time_names: tuple[str, ...] = (LOGGER_NAMES["ts"],)
     temperature_names: tuple[str, ...] = (LOGGER_NAMES["air_temp"],)
     radiation_names: tuple[str, ...] = (LOGGER_NAMES["radiation"],)
+    further_channels: tuple[tuple[str, ...], ...] = ()
     names_line: int = 2
     header_lines: int = 4
     missing_tokens: tuple[str, ...] = MISSING_TOKENS
@@ -58,10 +89,16 @@ class LoggerFormat:
         if not all(self.columns) or not 1 <= self.names_line <= self.header_lines:
             raise ValueError(f"every column needs a name, on one of the header lines: {self}")
 
+    @property
+    def channels(self) -> tuple[str, ...]:
+        """The standard channels, and then the further ones."""
+        return (*CHANNELS, *(names[0] for names in self.further_channels))
+
     @property
     def columns(self) -> tuple[tuple[str, ...], ...]:
-        """The accepted names of the time and of each of the `CHANNELS`."""
-        return self.time_names, self.temperature_names, self.radiation_names
+        """The accepted names of the time and of each of the `channels`."""
+        further = (names[1:] for names in self.further_channels)
+        return self.time_names, self.temperature_names, self.radiation_names, *further
 
 
 class TimeRange(NamedTuple):
@@ -95,14 +132,13 @@ class Splits:
 
 
 @dataclass(frozen=True)
-class Recipe:
-    """The shape of a network and how it is trained: Adam on the mean squared error.
+class Recipe(Series):
+    """The network for a kind of series, and how it is trained: Adam on the mean squared error.
 
     Its scaler is fitted on 'all' rows or only on those to 'train' on, as `fit_on` says. With
     `contiguous`, it is trained and scored only on windows of consecutive hours.
     """
 
-    channels: tuple[str, ...] = CHANNELS
     window: int = WINDOW
     hidden: tuple[int, ...] = (64, 32)
     learning_rate: float = 0.001
@@ -113,8 +149,7 @@ class Recipe:
     contiguous: bool = False
 
     def __post_init__(self) -> None:
-        if self.channels[:1] != CHANNELS[:1]:
-            raise ValueError(f"the first channel must be the target, {CHANNELS[0]}: {self}")
+        super().__post_init__()
         if min(self.window, self.batch_size, self.epochs, self.learning_rate, *self.hidden) <= 0:
             raise ValueError(f"sizes, epochs and the learning rate must be positive: {self}")
         if self.fit_on not in ("all", "train"):
@@ -128,15 +163,20 @@ class Recipe:
 
 @dataclass(frozen=True)
 class Reporting:
-    """What counts as a good forecast and as daytime, and how much the reports list."""
+    """What counts as a good forecast and as daytime, and how much the reports list.
+
+    The ablation replaces the `noised_channel`: by default the second one, or else the only one.
+    """
 
     threshold: float = TOLERANCE
     day_hours: tuple[int, int] = DAY_HOURS
     preview_rows: int = 120
     ranked_days: int = 3
     noise_seed: int = NOISE_SEED
+    noised_channel: str | None = None
 
 
+SERIES = Series()
 LOGGER_FORMAT = LoggerFormat()
 SPLITS = Splits()
 RECIPE = Recipe()

@@ -3,6 +3,8 @@
 For people, each station gets one file in a folder `station_id=<id>`. Between jobs, the whole fleet
 goes into files of any order with a first column `station_id`, so that no task has to hold or write
 a whole station. A file that names its station in neither way is that of a lone station.
+
+Series with other keys or channels are laid out likewise. Keys other than the station are text.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,69 +12,79 @@ from pyspark.sql import functions as F
 
 from stationcast.operators.ordering import with_position
 from stationcast.operators.partitioning import task_count
-from stationcast.settings import CHANNELS, LOGGER_NAMES, LONE_STATION, STATION
+from stationcast.settings import LOGGER_NAMES, LONE_STATION, SERIES, STATION, Series
 from stationcast.sources.folders import replacing_writer
 
-_FORMAT = {"header": True, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
-_SCHEMA = "{ts} timestamp_ntz, {air_temp} double, {radiation} double"
+_FORMAT = {
+    "header": True,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
-def sort_series(hours: DataFrame) -> DataFrame:
-    """Bring each station's rows together in ascending time.
+def sort_series(hours: DataFrame, series: Series = SERIES) -> DataFrame:
+    """Bring the rows of each series together in ascending time.
 
     A single file has a single writer, but the sort spills and the writer streams, so the length
     of a series is not limited by memory.
     """
-    gathered = hours.repartition(task_count(hours.sparkSession), *STATION)
-    return gathered.sortWithinPartitions(*STATION, "ts")
+    gathered = hours.repartition(task_count(hours.sparkSession), *series.keys)
+    return gathered.sortWithinPartitions(*series.keys, "ts")
 
 
-def write_series_csv(hours: DataFrame, path: str) -> None:
-    """Write each station's series with a header and in time order, replacing earlier output."""
-    series = sort_series(hours.select(*STATION, *LOGGER_NAMES)).withColumnsRenamed(LOGGER_NAMES)
-    writer = replacing_writer(series, path).options(**_FORMAT, maxRecordsPerFile=0)
-    writer.partitionBy(*STATION).csv(path)
+def write_series_csv(hours: DataFrame, path: str, series: Series = SERIES) -> None:
+    """Write each series with a header and in time order, replacing earlier output."""
+    rows = sort_series(hours.select(*series.columns), series).withColumnsRenamed(LOGGER_NAMES)
+    writer = replacing_writer(rows, path).options(**_FORMAT, maxRecordsPerFile=0)
+    writer.partitionBy(*series.keys).csv(path)
 
 
-def write_fleet_csv(hours: DataFrame, path: str) -> None:
-    """Write all series unshuffled, with the station as a column, replacing earlier output."""
-    rows = hours.select(*STATION, *LOGGER_NAMES).withColumnsRenamed(LOGGER_NAMES)
+def write_fleet_csv(hours: DataFrame, path: str, series: Series = SERIES) -> None:
+    """Write all series unshuffled, with their keys as columns, replacing earlier output."""
+    rows = hours.select(*series.columns).withColumnsRenamed(LOGGER_NAMES)
     replacing_writer(rows, path).options(**_FORMAT).csv(path)
 
 
-def read_series_csv(spark: SparkSession, path: str, line_numbers: bool = False) -> DataFrame:
+def read_series_csv(
+    spark: SparkSession, path: str, series: Series = SERIES, line_numbers: bool = False
+) -> DataFrame:
     """Read either layout. Reading fails on a wrong header, a malformed line or a missing value.
 
     With `line_numbers`, `line_no` tells where each row stands in its file; the header is line 1.
     """
-    schema = _SCHEMA.format(**LOGGER_NAMES)
+    keys = [f"{key} {'bigint' if key in STATION else 'string'}" for key in series.keys]
+    values = [f"{LOGGER_NAMES['ts']} timestamp_ntz"]
+    values += [f"{LOGGER_NAMES.get(channel, channel)} double" for channel in series.channels]
     reader = spark.read.options(**_FORMAT, mode="FAILFAST", enforceSchema=False)
-    lines = reader.schema(schema).csv(path)
-    if "station_id" not in lines.columns and _has_station_column(spark, path):
-        lines = reader.schema(f"station_id bigint, {schema}").csv(path)
-    station = F.col("station_id") if "station_id" in lines.columns else F.lit(LONE_STATION)
-    lines = lines.withColumn("station_id", station.cast("bigint"))
-    series = [_required(column).alias(column) for column in (*STATION, *LOGGER_NAMES)]
+    lines = reader.schema(", ".join(values)).csv(path)
+    if series.keys == STATION and "station_id" in lines.columns:
+        lines = lines.withColumn("station_id", F.col("station_id").cast("bigint"))
+    elif series.keys == STATION and not _has_station_column(spark, path):
+        lines = lines.withColumn("station_id", F.lit(LONE_STATION).cast("bigint"))
+    else:
+        lines = reader.schema(", ".join(keys + values)).csv(path)
+    checked = [_required(column, series).alias(column) for column in series.columns]
     if not line_numbers:
-        return lines.select(*series)
+        return lines.select(*checked)
     located = lines.select(
-        *series,
+        *checked,
         "_metadata.file_name",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("read_order"),
     )
-    file = [*STATION, "file_name"]
+    file = [*series.keys, "file_name"]
     numbered = with_position(located, file, F.col("file_block_start"), "read_order")
-    return numbered.select(*STATION, *LOGGER_NAMES, (F.col("position") + 1).alias("line_no"))
+    return numbered.select(*series.columns, (F.col("position") + 1).alias("line_no"))
 
 
 def _has_station_column(spark: SparkSession, path: str) -> bool:
     return any(line.startswith("station_id,") for (line,) in spark.read.text(path).take(1))
 
 
-def _required(column: str) -> Column:
+def _required(column: str, series: Series) -> Column:
     name = LOGGER_NAMES.get(column, column)
-    value = F.col(name)
-    present = F.abs(value) < float("inf") if column in CHANNELS else value.isNotNull()
-    complaint = F.format_string(f"hourly CSV of station %d lacks a value of {name}", "station_id")
+    value, owner = F.col(name), F.concat_ws("/", *series.keys)
+    present = F.abs(value) < float("inf") if column in series.channels else value.isNotNull()
+    complaint = F.format_string(f"hourly CSV of series %s lacks a value of {name}", owner)
     return F.when(present, value).otherwise(F.raise_error(complaint))

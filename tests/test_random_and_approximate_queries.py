@@ -1,5 +1,6 @@
 """Queries that draw random numbers or use sketches keep their stated bounds, and are repeatable."""
 
+import struct
 from collections.abc import Mapping
 from math import ceil, floor
 from statistics import NormalDist
@@ -7,11 +8,23 @@ from statistics import NormalDist
 import numpy as np
 import pandas as pd
 import pytest
-
+import xxhash
+
+from stationcast.functions.clock import month_start
+from stationcast.learning.ablation import (
+    noise_windows,
+    predict_with_noise,
+    with_noise_source,
+    with_pooled_noise_source,
+)
+from stationcast.learning.models import read_serving_model
+from stationcast.operators.segments import cut_series, shorten, split_segments
+from stationcast.operators.windows import per_window
 from stationcast.plans import accuracy, comparisons, feed, scoring
 from stationcast.plans import windows as window_queries
 from stationcast.plans.accuracy_sql import WITH_PAIRS
-from stationcast.settings import FEED_CHANNELS
+from stationcast.settings import FEED_CHANNELS, STATION, TimeRange
+from stationcast.sources.tables import read_table
 from tests.brute_force import TEST, TRAIN, Model, Scaler, load, series, windows
 from tests.comparing import assert_same_rows, configured, fetch, run_sql
 
@@ -131,6 +144,50 @@ def test_ablation_is_near_its_expectation_over_the_noise(spark, data_dir):
         assert own.ablated["rmse"] == pytest.approx(np.sqrt(own.ablated["mse"]))
 
 
+@pytest.mark.parametrize("length", [1, 37])
+def test_noise_is_equal_however_a_series_is_cut(spark, awkward_dir, length):
+    hours = read_table(spark, awkward_dir, "station_hours")
+    model = read_serving_model(spark, awkward_dir)
+    whole = with_noise_source(model.with_bounds(split_segments(hours, (TimeRange(),))))
+    pieces = model.with_bounds(cut_series(hours, STATION, month_start(), length=length))
+
+    def drawn(segments):
+        return per_window(shorten(segments), STATION, {"noise": noise_windows()})
+
+    assert_same_rows(drawn(shorten(whole, length=length)), drawn(whole), tolerance=0)
+    pooled = with_pooled_noise_source(pieces).repartition(5)
+    assert_same_rows(drawn(pooled), drawn(whole), tolerance=1e-12)
+    assert_same_rows(predict_with_noise(pooled, model), predict_with_noise(whole, model))
+
+
+def test_monthly_ablation_equals_a_plain_version_with_the_same_hashes(spark, awkward_dir):
+    def hashed(*fields: tuple[str, int]) -> int:
+        bits = 42
+        for layout, value in fields:
+            bits = xxhash.xxh64_intdigest(struct.pack(layout, value), bits)
+        return bits
+
+    def normal(station: int, ts: pd.Timestamp, place: int) -> float:
+        key = hashed(("<i", 42), ("<q", station), ("<q", ts.value // 1000))
+        high, low = divmod(hashed(("<Q", key), ("<i", place)), 2**32)
+        return np.sqrt(-2 * np.log((high + 0.5) / 2**32)) * np.cos(2 * np.pi * low / 2**32)
+
+    model, parts = Model.shared(awkward_dir), []
+    for station, rows in series(load(awkward_dir).query("station_id != -9")):
+        inputs, labels = windows(rows, range(3000))
+        scaled = model.scaler.inputs(inputs)
+        draws = np.array([[normal(station, ts, place) for place in range(24)] for ts in labels.ts])
+        scaled[:, 1::2] = (scaled[:, 1::2].mean() + scaled[:, 1::2].std() * draws).clip(0, 1)
+        labels["month_start"] = [ts.date().replace(day=1) for ts in labels.ts]
+        labels["original"] = abs(model.forecast(inputs) - labels.actual)
+        labels["ablated"] = abs(model.scaler.degrees(model.layers(scaled)[2]) - labels.actual)
+        parts.append(labels)
+    months = pd.concat(parts).groupby(["station_id", "month_start"], as_index=False)
+    expected = months[["original", "ablated"]].mean()
+    result = scoring.ablation_by_month(spark, awkward_dir).where("metric = 'mae'")
+    assert_same_rows(result.select(*expected.columns), expected)
+
+
 @pytest.mark.parametrize(
     "query",
     [

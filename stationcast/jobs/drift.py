@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationcast.functions.clock import date_of, in_periods
@@ -88,9 +88,10 @@ def retrain_drifted(
     `promoted_models`, ready to join the station models.
     """
 
-    def score(models: DataFrame) -> DataFrame:
-        keys = [*STATION, "model_id", "trial_end"]
-        return score_days(predict(segments.join(models, "station_id"), shared, keys, recipe), keys)
+    def score(models: DataFrame, after: str, until: str | None = None) -> DataFrame:
+        keys, joined = [*STATION, "model_id", "trial_end"], segments.join(models, "station_id")
+        needed = _labelled_between(joined, after, until, recipe.window)
+        return score_days(predict(needed, shared, keys, recipe), keys)
 
     segments = split_segments(hours, splits.test, recipe.window)
     segments = store(segments, child(output_dir, "test_segments"))
@@ -99,12 +100,12 @@ def retrain_drifted(
     decisions, promoted = [], []
     for episode in count(1):
         folder = child(output_dir, "episodes", str(episode))
-        daily = score(serving).where("trial_end IS NULL OR date > trial_end")
-        daily = store(daily, child(folder, "daily_scorecards"))
+        daily = store(score(serving, after="trial_end"), child(folder, "daily_scorecards"))
         drift = store(detect_drift(daily, policy), child(folder, "drift"))
         retrained = _retrain(hours, drift, splits, recipe, policy)
         retrained = store(retrained, child(folder, "retrained_models"))
-        decided = _decide(drift, retrained, daily, score(retrained), policy)
+        trial_days = score(retrained, after="drift_date", until="trial_end")
+        decided = _decide(drift, retrained, daily, trial_days, policy)
         decided = decided.select(*STATION, F.lit(episode).alias("episode"), *decided.columns[1:])
         decisions.append(store(decided, child(folder, "decisions")))
 
@@ -118,6 +119,17 @@ def retrain_drifted(
     return store(reduce(DataFrame.union, decisions), child(output_dir, "decisions"))
 
 
+def _labelled_between(segments: DataFrame, after: str, until: str | None, window: int) -> DataFrame:
+    """Cut segments down to the windows of the days after one date column, if set, up to another."""
+
+    def steps_through(day: str) -> Column:
+        return F.expr(f"size(filter(steps.ts, ts -> date(ts) <= {day}))")
+
+    skipped = F.greatest(steps_through(after) - window, F.lit(0))
+    end = steps_through(until) if until else F.size("steps")
+    return segments.withColumn("steps", F.slice("steps", skipped + 1, end - skipped))
+
+
 def _retrain(
     hours: DataFrame, drift: DataFrame, splits: Splits, recipe: Recipe, policy: DriftPolicy
 ) -> DataFrame:

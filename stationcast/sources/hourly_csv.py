@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stationcast.operators.ordering import with_position
 from stationcast.operators.partitioning import task_count
-from stationcast.settings import LOGGER_NAMES, LONE_STATION, SERIES, STATION, Series
+from stationcast.settings import CHANNELS, LOGGER_NAMES, LONE_STATION, SERIES, STATION, Series
 from stationcast.sources.folders import replacing_writer
 
 _FORMAT = {
@@ -51,16 +51,23 @@ def read_series_csv(
 ) -> DataFrame:
     """Read either layout. Reading fails on a wrong header, a malformed line or a missing value.
 
+    Files of just the standard channels must have them in the standard order. From any others, the
+    series picks its channels by name, and all files must have the same header as the first.
+
     With `line_numbers`, `line_no` tells where each row stands in its file; the header is line 1.
     """
     keys = [f"{key} {'bigint' if key in STATION else 'string'}" for key in series.keys]
-    values = [f"{LOGGER_NAMES['ts']} timestamp_ntz"]
-    values += [f"{LOGGER_NAMES.get(channel, channel)} double" for channel in series.channels]
+    header = "".join(line for (line,) in spark.read.text(path).take(1))
+    held = header.partition(f"{LOGGER_NAMES['ts']},")[2].split(",")
+    wanted = [LOGGER_NAMES.get(channel, channel) for channel in series.channels]
+    standard = series.channels == CHANNELS and len(held) == len(CHANNELS)
+    channels = held if set(wanted) <= set(held) and not standard else wanted
+    values = [f"{LOGGER_NAMES['ts']} timestamp_ntz", *(f"`{name}` double" for name in channels)]
     reader = spark.read.options(**_FORMAT, mode="FAILFAST", enforceSchema=False)
     lines = reader.schema(", ".join(values)).csv(path)
     if series.keys == STATION and "station_id" in lines.columns:
         lines = lines.withColumn("station_id", F.col("station_id").cast("bigint"))
-    elif series.keys == STATION and not _has_station_column(spark, path):
+    elif series.keys == STATION and not header.startswith("station_id,"):
         lines = lines.withColumn("station_id", F.lit(LONE_STATION).cast("bigint"))
     else:
         lines = reader.schema(", ".join(keys + values)).csv(path)
@@ -78,10 +85,6 @@ def read_series_csv(
     return numbered.select(*series.columns, (F.col("position") + 1).alias("line_no"))
 
 
-def _has_station_column(spark: SparkSession, path: str) -> bool:
-    return any(line.startswith("station_id,") for (line,) in spark.read.text(path).take(1))
-
-
 def _required(column: str, series: Series) -> Column:
     name = LOGGER_NAMES.get(column, column)
     value, owner = F.col(name), F.concat_ws("/", *series.keys)

@@ -134,7 +134,7 @@ def test_years_of_a_split_need_not_be_neighbours(spark):
 
 @pytest.mark.parametrize(
     ("kind", "values"),
-    [(Splits, {"test": (2025,)}), (Recipe, {"channels": ("radiation",)}), (Recipe, {"epochs": 0})],
+    [(Splits, {"test": (2025,)}), (Recipe, {"channels": ()}), (Recipe, {"epochs": 0})],
 )
 def test_impossible_settings_are_refused(kind, values):
     with pytest.raises(ValueError):

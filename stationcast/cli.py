@@ -95,6 +95,7 @@ _ARGUMENTS = {
     "--seed": {"type": int},
     "--fit-on": {"choices": ("all", "train"), "help": "rows that the scaler is fitted on"},
     "--contiguous": {"action": "store_true", "help": "use only windows of consecutive hours"},
+    "--single-precision": {"action": "store_true", "help": "store 32-bit values"},
     "--threshold": {"type": float, "help": "errors under this many degrees count as good"},
     "--day-hours": {"type": int, "nargs": 2, "help": "first and last clock hour of daytime"},
     "--preview-rows": {"type": int},
@@ -117,6 +118,7 @@ _TABLES = ("data_dir", "output_dir")
 _FOLDERS = ("input_dir", "output_dir", *_options(LoggerFormat))
 _SHARED = ("--model", "--shared-models")
 _YEARS = ("--train-years", "--test-years")
+_WINDOWING = (*_YEARS, "--window", "--fit-on", "--contiguous")
 _TRAINING = (*_YEARS, *_options(Recipe))
 
 
@@ -264,10 +266,10 @@ def _preprocess_feed(run: Run) -> DataFrame:
     return preprocessing.preprocess_feed(run.table("readings"), run.output_dir, run.recipe)
 
 
-@command("windows", "hourly_csv", "output_dir", *_YEARS, "--window")
+@command("windows", "hourly_csv", "output_dir", *_SERIES, *_WINDOWING, "--single-precision")
 def _windows(run: Run) -> DataFrame:
     """Store scaled supervised windows and their scalers."""
-    settings = (run.splits, run.recipe.window)
+    settings = (run.splits, run.recipe, run.single_precision)
     return datasets.store_training_windows(run.spark, run.hourly_csv, run.output_dir, *settings)
 
 
@@ -277,6 +279,13 @@ def _train(run: Run) -> DataFrame:
     return training.train_fleet(run.hours, run.output_dir, run.splits, run.recipe)
 
 
+@command("train-replayable", *_TABLES, *_SERIES, *_TRAINING, *_SHARED)
+def _train_replayable(run: Run) -> DataFrame:
+    """Train from stored windows, and from any shared model named, and list every batch."""
+    start = run.shared if run.shared_models else None
+    return datasets.train_replayably(run.hours, run.output_dir, start, run.splits, run.recipe)
+
+
 @command("train-shared", *_TABLES, *_TRAINING, "--model")
 def _train_shared(run: Run) -> DataFrame:
     """Train one network on all stations; can be restarted."""

@@ -1,35 +1,95 @@
-"""Storing supervised windows, for trainers and tools that want them as a plain table."""
+"""Storing supervised windows as a plain table, and training on them in a replayable way."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationcast.learning.models import SharedModel, as_saved, flat_weights
+from stationcast.learning.training import fit_stored_windows
 from stationcast.operators.scaling import bound_names, minmax_fit, scale
 from stationcast.operators.segments import pack
-from stationcast.operators.splits import STATION_SPLIT, split_of
+from stationcast.operators.splits import scaler_rows, split_of
 from stationcast.operators.windows import scaled_inputs, sliding_windows
-from stationcast.settings import SPLITS, STATION, WINDOW, Splits
-from stationcast.sources.folders import cached, child, store
+from stationcast.settings import RECIPE, SPLITS, Recipe, Splits
+from stationcast.sources.folders import cached, child, store, store_all
 from stationcast.sources.hourly_csv import read_series_csv
 
 
+def store_windows(
+    hours: DataFrame,
+    output_dir: str,
+    splits: Splits = SPLITS,
+    recipe: Recipe = RECIPE,
+    single_precision: bool = False,
+) -> DataFrame:
+    """Scale, split and window hourly series. Writes `scalers` and `windows`, which it returns.
+
+    Values are scaled in double precision. In `single_precision` they are then rounded, which halves
+    the table and is what most trainers compute in.
+    """
+    # Rows outside the splits count for the scalers. They are packed too, by year, so that the input
+    # is read only once.
+    keys, part = list(recipe.keys), F.coalesce(split_of(splits), F.year("ts").cast("string"))
+    parts = pack(hours.withColumn("split", part), [*keys, "split"], recipe.channels)
+    with cached(parts) as segments:
+        rows = scaler_rows(segments.select(*keys, F.inline("steps")), splits, recipe)
+        scalers = store(minmax_fit(rows, keys, recipe.channels), child(output_dir, "scalers"))
+        number = "float" if single_precision else "double"
+        windows = sliding_windows(
+            segments.where("split IN ('train', 'test')").join(scalers, keys),
+            [*keys, "split", *bound_names(recipe.target)],
+            {"features": scaled_inputs(recipe.channels).cast(f"array<{number}>")},
+            recipe.window,
+            recipe.contiguous,
+            recipe.target,
+        )
+        label = scale("y", recipe.target).cast(number).alias("y")
+        table = windows.select(*keys, "ts", "split", "features", label)
+        return store(table, child(output_dir, "windows"), partition_by=["split"])
+
+
 def store_training_windows(
     spark: SparkSession,
     hourly_csv: str,
     output_dir: str,
     splits: Splits = SPLITS,
-    window: int = WINDOW,
+    recipe: Recipe = RECIPE,
+    single_precision: bool = False,
 ) -> DataFrame:
-    """Scale, split and window hourly CSV. Writes `scalers` and `windows`, which it returns."""
-    # Rows outside the splits count for the scalers. They are packed too, by year, so that the CSV
-    # is parsed only once.
-    part = F.coalesce(split_of(splits), F.year("ts").cast("string"))
-    hours = read_series_csv(spark, hourly_csv).withColumn("split", part)
-    with cached(pack(hours, STATION_SPLIT)) as segments:
-        fitted = minmax_fit(segments.select(*STATION, F.inline("steps")))
-        scalers = store(fitted, child(output_dir, "scalers"))
-        scalable = segments.where("split IN ('train', 'test')").join(scalers, "station_id")
-        keep = [*STATION_SPLIT, *bound_names("air_temp")]
-        windows = sliding_windows(scalable, keep, {"features": scaled_inputs()}, window)
-        label = scale("y", "air_temp").alias("y")
-        table = windows.select(*STATION, "ts", "split", "features", label)
-        return store(table, child(output_dir, "windows"), partition_by=["split"])
+    """Apply `store_windows` to hourly CSV."""
+    hours = read_series_csv(spark, hourly_csv, recipe)
+    return store_windows(hours, output_dir, splits, recipe, single_precision)
+
+
+def train_replayably(
+    hours: DataFrame,
+    output_dir: str,
+    start: SharedModel | None = None,
+    splits: Splits = SPLITS,
+    recipe: Recipe = RECIPE,
+) -> DataFrame:
+    """Train each series from stored single-precision windows, and list the batches that it used.
+
+    Adam runs in double precision from the weights of `start`, or from the recipe's seed, so that
+    any other implementation gets the same losses and weights from the same windows and batches.
+
+    Writes `scalers`, `windows`, the trainer's `runs`, and from those the `models` and the `epochs`,
+    each with its `loss` and the `batch_nos` of its windows in time order. Returns the epochs, the
+    last one with the `weights`.
+    """
+    keys = list(recipe.keys)
+    windows = store_windows(hours, output_dir, splits, recipe, single_precision=True)
+    scalers = hours.sparkSession.read.parquet(child(output_dir, "scalers"))
+    runs = fit_stored_windows(windows.where("split = 'train'"), recipe, start)
+    runs = store(runs, child(output_dir, "runs"))
+
+    by_epoch = F.arrays_zip("batch_nos", F.col("losses").alias("loss"))
+    listed = F.posexplode(by_epoch).alias("index", "run")
+    epochs = runs.select(*keys, "train_windows", listed).selectExpr(
+        *keys, "index + 1 AS epoch", "train_windows AS windows", "run.*"
+    )
+    trained = runs.drop("batch_nos").withColumn("model_id", F.xxhash64(*keys, "network"))
+    models = as_saved(trained.join(scalers, keys), recipe.sizes, recipe.window, recipe.channels)
+    stored = store_all({"epochs": epochs, "models": models}, output_dir)
+    weights = flat_weights(len(recipe.hidden) + 1).alias("weights")
+    final = stored["models"].select(*keys, F.lit(recipe.epochs).alias("epoch"), weights)
+    return stored["epochs"].join(final, [*keys, "epoch"], "left")

@@ -13,6 +13,7 @@ from math import ceil
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+from stationcast.learning.batch_order import epoch_order
 from stationcast.learning.network import Adam, Network
 from stationcast.settings import Recipe
 
@@ -26,48 +27,61 @@ _PLANNED_STEPS = 2048
 
 
 class Course:
-    """One network's training on scaled segments, from its state, if any, up to an epoch."""
+    """One network's training on scaled segments, from its state, if any, up to an epoch.
+
+    `keys` has the `window_key` of every window, piece by piece. Values are held in single
+    precision, and the network computes in that of `dtype`.
+    """
 
     def __init__(
         self,
         pieces: Sequence[np.ndarray],
+        keys: np.ndarray,
         recipe: Recipe,
         until: int,
         state: dict | None = None,
-        shard: int = 0,
+        dtype: type = np.float32,
     ):
-        self.recipe, self.shard = recipe, shard
+        self.keys, self.recipe, self.dtype = keys, recipe, dtype
         self.values = np.concatenate(list(pieces), dtype=np.float32)
-        edges = pairwise(np.cumsum([0, *map(len, pieces)]))
-        starts = [np.arange(lo, hi - recipe.sizes[0], len(recipe.channels)) for lo, hi in edges]
-        self.starts = np.concatenate(starts)
-        self.windows = len(self.starts)
-        self.state = state or {
-            "parameters": Network.untrained(recipe.sizes, recipe.seed).parameters,
-            "moments": [],
-            "losses": [],
-            "updates": 0,
-        }
+        edges = pairwise(np.cumsum([0, *map(len, pieces)]).tolist())
+        inputs, channels = recipe.sizes[0], len(recipe.channels)
+        self.starts = np.concatenate([np.arange(lo, hi - inputs, channels) for lo, hi in edges])
+        self.state = state or fresh_state(Network.untrained(recipe.sizes, recipe.seed).parameters)
         self.epochs = range(len(self.state["losses"]) + 1, min(until, recipe.epochs) + 1)
-        self.batches = ceil(self.windows / recipe.batch_size)
+        self.batches = ceil(len(self.starts) / recipe.batch_size)
         self.steps = len(self.epochs) * self.batches
 
+    def batches_of(self, epoch: int) -> np.ndarray:
+        """A row of windows for every step of an epoch. -1 fills up a short last batch."""
+        slots = np.full(self.batches * self.recipe.batch_size, -1, np.int32)
+        slots[: len(self.starts)] = epoch_order(self.keys, epoch)
+        return slots.reshape(self.batches, -1)
+
     def schedule(self) -> Iterator[np.ndarray]:
-        """The windows of every step, reshuffled for each epoch. -1 fills up a short last batch."""
+        """The windows of every step that is still to be made."""
         for epoch in self.epochs:
-            random = np.random.default_rng([self.recipe.seed, epoch, self.shard])
-            slots = np.full(self.batches * self.recipe.batch_size, -1, np.int32)
-            slots[: self.windows] = random.permutation(self.windows)
-            yield from slots.reshape(self.batches, -1)
+            yield from self.batches_of(epoch)
+
+    def batch_numbers(self, epoch: int) -> np.ndarray:
+        """For every window, the step of an epoch that takes it."""
+        slots, numbers = self.batches_of(epoch), np.empty(len(self.starts), np.int32)
+        numbers[slots[slots >= 0]] = np.nonzero(slots >= 0)[0]
+        return numbers
+
+
+def fresh_state(parameters: np.ndarray) -> dict:
+    """The state before the first update."""
+    return {"parameters": parameters, "moments": [], "losses": [], "updates": 0}
 
 
 def run_courses(courses: Sequence[Course]) -> list[dict]:
-    """Train in single precision, and give the state that each course ends with."""
+    """Train, and give the state that each course ends with."""
     alike = defaultdict(list)
     for course in sorted(courses, key=lambda course: -course.steps):
         recipe = course.recipe
         kind = (recipe.sizes, recipe.batch_size, recipe.learning_rate, course.state["updates"])
-        alike[kind].append(course)
+        alike[kind, course.dtype].append(course)
     for group in alike.values():
         edges = np.linspace(0, len(group), ceil(len(group) / STACK) + 1, dtype=int)
         for start, stop in pairwise(edges):
@@ -82,7 +96,7 @@ def _run_stack(longest_first: Sequence[Course]) -> None:
     windows = sliding_window_view(values, lead.recipe.sizes[0] + 1)
     offsets = np.cumsum([0, *[len(course.values) for course in longest_first]])
     plans = [(course.schedule(), course.starts + at) for course, at in zip(longest_first, offsets)]
-    parameters = np.float32([course.state["parameters"] for course in longest_first])
+    parameters = np.array([course.state["parameters"] for course in longest_first], lead.dtype)
     moments, updates = [course.state["moments"] for course in longest_first], lead.state["updates"]
     losses, done = np.zeros((len(longest_first), lead.steps)), 0
     # The stack runs until its last and shortest course ends, and goes on without that one.
@@ -90,7 +104,8 @@ def _run_stack(longest_first: Sequence[Course]) -> None:
         active = slice(last + 1)
         network = Network(lead.recipe.sizes, parameters[active])
         adam = Adam(network, lead.recipe.learning_rate, moments[active], updates)
-        for step, (starts, shares) in enumerate(_batches(plans[active], course.steps - done), done):
+        batches = _batches(plans[active], course.steps - done, lead.dtype)
+        for step, (starts, shares) in enumerate(batches, done):
             batch = windows[starts]
             loss, gradient = network.squared_error(batch[..., :-1], batch[..., -1], shares)
             adam.update(gradient)
@@ -107,11 +122,11 @@ def _run_stack(longest_first: Sequence[Course]) -> None:
         }
 
 
-def _batches(plans: Sequence[tuple], steps: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _batches(plans: Sequence[tuple], steps: int, dtype: type) -> Iterator[tuple[np.ndarray, ...]]:
     """For each next step of a stack: where its windows start, and their shares of the loss."""
     for done in range(0, steps, _PLANNED_STEPS):
         count = min(_PLANNED_STEPS, steps - done)
         slots = [np.array(list(islice(schedule, count))) for schedule, _ in plans]
         picks = np.stack([starts[own] for own, (_, starts) in zip(slots, plans)], axis=1)
-        filled = np.float32(np.stack(slots, axis=1) >= 0)
+        filled = (np.stack(slots, axis=1) >= 0).astype(dtype)
         yield from zip(picks, filled / filled.sum(2, keepdims=True))

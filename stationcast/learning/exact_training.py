@@ -90,7 +90,7 @@ def descend(
         most, fewest = (ceil(progress.windows / size) for size in _SHARD_WINDOWS)
         count = max(min(most, FAN_IN), fewest)
         dealt = deal_shards(
-            pieces.withColumns(scaler | {"shards": F.lit(count)}), (), scaled_inputs()
+            pieces.withColumns(scaler | {"shards": F.lit(count)}), (), pieces=scaled_inputs()
         )
         tasks = task_total(dealt, count, _SHARDS_PER_TASK)
         with cached(dealt.repartitionById(tasks, F.col("shard").cast("int"))) as shards:

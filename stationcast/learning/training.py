@@ -10,8 +10,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationcast.functions.draws import window_keys
 from stationcast.learning.arrays import array_udf, labelled_windows, multi_row_udf
-from stationcast.learning.epochs import STATE_TYPE, Course, run_courses
+from stationcast.learning.epochs import STATE_TYPE, Course, fresh_state, run_courses
 from stationcast.learning.models import NETWORK_TYPE, SharedModel
 from stationcast.learning.network import Adam
 from stationcast.operators.partitioning import assign_tasks, send_to_tasks, spread
@@ -20,6 +21,8 @@ from stationcast.operators.segments import gap_places
 from stationcast.operators.windows import scaled_inputs
 from stationcast.settings import CHANNELS, RECIPE, STATION, WINDOW, Recipe
 
+_RUN_TYPE = f"struct<network: {NETWORK_TYPE}, losses: array<double>, batch_nos: array<array<int>>>"
+
 
 def by_variant(recipes: Sequence[Recipe], value: Callable[[Recipe], object]) -> Column:
     """A constant or column for the recipe that the row's `variant` indexes."""
@@ -40,6 +43,11 @@ def variant_inputs(recipes: Sequence[Recipe]) -> Column:
     return by_variant(recipes, lambda recipe: inputs[recipe.channels])
 
 
+def variant_keys(recipes: Sequence[Recipe]) -> Column:
+    """The keys by which a segment's `variant` shuffles its windows."""
+    return by_variant(recipes, lambda recipe: window_keys(recipe.seed, recipe.keys, recipe.window))
+
+
 def as_trained(states: DataFrame, keep: Sequence[str], recipes: Sequence[Recipe]) -> DataFrame:
     """The finished models that rows with a final training `state` stand for."""
     sizes = by_variant(recipes, lambda recipe: F.expr(f"array{recipe.sizes}"))
@@ -59,9 +67,12 @@ def fit_station_networks(
     The result has those columns, `variant`, `network` and the `losses` of all epochs.
     """
 
-    def course(values: np.ndarray, cuts: np.ndarray, variant: int) -> Course:
+    def course(values: np.ndarray, drawn: np.ndarray, cuts: np.ndarray, variant: int) -> Course:
         recipe = recipes[variant]
-        return Course(np.split(values, cuts * len(recipe.channels)), recipe, recipe.epochs)
+        # A window is numbered by its first step, so those just before a cut would bridge it.
+        bridging = np.isin(np.arange(len(drawn)), cuts[:, None] - 1 - np.arange(recipe.window))
+        pieces = np.split(values, cuts * len(recipe.channels))
+        return Course(pieces, drawn[~bridging], recipe, recipe.epochs)
 
     def fit_networks(rows: list[tuple]) -> list[dict]:
         return run_courses([course(*row) for row in rows])
@@ -69,11 +80,48 @@ def fit_station_networks(
     work = assign_tasks(with_variants(scalers, recipes), [*keys, "variant"], "train_windows")
     uncut = F.array().cast("array<int>")
     gaps = by_variant(recipes, lambda recipe: gap_places() if recipe.contiguous else uncut)
-    state = multi_row_udf(fit_networks, STATE_TYPE, variant_inputs(recipes), gaps, "variant")
+    arguments = (variant_inputs(recipes), variant_keys(recipes), gaps, "variant")
+    state = multi_row_udf(fit_networks, STATE_TYPE, *arguments)
     placed = send_to_tasks(segments.join(work, list(keys)), "train_windows")
     return as_trained(placed.withColumn("state", state), [*scalers.columns, "variant"], recipes)
 
 
+def fit_stored_windows(
+    windows: DataFrame, recipe: Recipe = RECIPE, start: SharedModel | None = None
+) -> DataFrame:
+    """Train a network per series, in double precision, on rows of `ts`, `features` and `y`.
+
+    The result has `train_windows`, `network`, and for every epoch its entry in `losses` and in
+    `batch_nos`: the batch of each window, in time order.
+    """
+    if start and tuple(start.sizes) != recipe.sizes:
+        raise ValueError(f"the model {start.name!r} does not have the layers {recipe.sizes}")
+
+    def course(values: np.ndarray, drawn: np.ndarray) -> Course:
+        pieces, state = values.reshape(len(drawn), -1), start and fresh_state(start.parameters)
+        return Course(pieces, drawn, recipe, recipe.epochs, state, np.float64)
+
+    def fit_and_list(rows: list[tuple]) -> list[dict]:
+        courses = [course(*row) for row in rows]
+        return [
+            {
+                "network": {"sizes": recipe.sizes, "parameters": state["parameters"]},
+                "losses": state["losses"],
+                "batch_nos": [taken.batch_numbers(epoch) for epoch in taken.epochs],
+            }
+            for taken, state in zip(courses, run_courses(courses))
+        ]
+
+    keys, count = list(recipe.keys), F.count("*").alias("train_windows")
+    window = F.struct("ts", F.array_append("features", F.col("y")).alias("values"))
+    series = windows.groupBy(keys).agg(F.sort_array(F.collect_list(window)).alias("steps"))
+    work = assign_tasks(windows.groupBy(keys).agg(count), keys, "train_windows")
+    arguments = (F.flatten("steps.values"), window_keys(recipe.seed, keys, window=0))
+    run = multi_row_udf(fit_and_list, _RUN_TYPE, *arguments)
+    placed = send_to_tasks(series.join(work, keys), "train_windows")
+    return placed.withColumn("run", run).select(*keys, "train_windows", "run.*")
+
+
 def finetune(
     segments: DataFrame, shared: SharedModel, rate: float = 0.0001, batch_size: int = 32
 ) -> DataFrame:

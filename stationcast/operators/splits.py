@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationcast.functions.clock import in_periods, plus_hours
+from stationcast.functions.draws import window_key
 from stationcast.operators.ordering import with_position
 from stationcast.settings import RECIPE, SPLITS, STATION, WINDOW, Periods, Recipe, Splits
 
@@ -51,17 +52,20 @@ def count_splits(hours: DataFrame, splits: Splits = SPLITS, recipe: Recipe = REC
 def deal_batches(hours: DataFrame, splits: Splits = SPLITS, recipe: Recipe = RECIPE) -> DataFrame:
     """The mini-batch of each window: for training per epoch from 1, for testing once as epoch 0.
 
-    Training order is a hash of seed, epoch, station and time, so it does not depend on how the
-    input is ordered or partitioned. Test batches follow time.
+    Training order is a hash of seed, series, time and epoch, so it does not depend on how the input
+    is ordered or partitioned. These are the very batches on which a series' own network is trained.
+    Test batches follow time.
     """
     training = F.col("split") == "train"
     epochs = F.when(training, F.sequence(F.lit(1), F.lit(recipe.epochs))).otherwise(F.lit([0]))
-    draw = F.when(training, F.xxhash64(F.lit(recipe.seed), "epoch", *STATION, "ts"))
-    place = F.row_number().over(Window.partitionBy(*STATION_SPLIT, "epoch").orderBy(draw, "ts"))
+    draw = F.when(training, window_key(recipe.seed, recipe.keys, "ts", F.expr("bigint(epoch)")))
+    in_epoch = Window.partitionBy(*recipe.keys, "split", "epoch").orderBy(draw, "ts")
+    place, first_ts = F.row_number().over(in_epoch), F.col("first_ts")
+    unbroken = plus_hours(first_ts, recipe.window) == F.col("ts")
     return (
         _with_window_start(hours, splits, recipe)
-        .where(F.col("first_ts").isNotNull())
-        .select(*STATION, "ts", F.explode(epochs).alias("epoch"), "split")
+        .where(unbroken if recipe.contiguous else first_ts.isNotNull())
+        .select(*recipe.keys, "ts", F.explode(epochs).alias("epoch"), "split")
         .withColumn("batch_no", F.floor((place - 1) / recipe.batch_size))
     )
 

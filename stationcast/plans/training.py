@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.jobs import experiments, training
+from stationcast.jobs.datasets import train_replayably
 from stationcast.jobs.drift import retrain_drifted
 from stationcast.jobs.study import run_study
 from stationcast.learning.forecasting import predict
@@ -37,6 +38,13 @@ def train_station_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict(training.held_out_segments(hours, models)).select(*_LABEL, "prediction")
 
 
+def train_on_listed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batches, losses and final weights of each station's training, for anyone to replay."""
+    hours, folder = read_table(spark, data_dir, "station_hours"), scratch_folder(spark, "replay")
+    start = load_shared_model(read_table(spark, data_dir, "shared_models"), "initial")
+    return train_replayably(hours, folder, start)
+
+
 def station_loss_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean batch loss of every tenth epoch while a new network is trained for each station."""
     hours = read_table(spark, data_dir, "station_hours")

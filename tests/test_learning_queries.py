@@ -14,10 +14,12 @@ from stationcast.jobs.drift import retrain_drifted
 from stationcast.jobs.training import held_out_segments, train_fleet, train_shared, untrained_model
 from stationcast.learning.forecasting import predict
 from stationcast.learning.models import as_stored, read_serving_model
+from stationcast.learning.pooled_training import Sharding
+from stationcast.operators.splits import deal_batches
 from stationcast.plans import logger_files, scoring, training
 from stationcast.plans.logger_files_sql import PREPROCESS_LOGGER_FILES
 from stationcast.plans.scoring_sql import RANK_SHARED_MODELS
-from stationcast.settings import RECIPE
+from stationcast.settings import RECIPE, Splits
 from stationcast.sources.tables import REQUIRED_COLUMNS, read_table, require_columns
 from tests.awkward_fleet import HOUR, hours_frame, model, weather, write_tables
 from tests.brute_force import TEST, TRAIN, Model, held_out_labels, load, mae, series, windows
@@ -80,6 +82,18 @@ def test_shared_model_beats_persistence_at_all_stations_together(spark, fleet_di
     assert_skill(on_labels(result, held_out_labels(load(fleet_dir))), windows_needed=0)
 
 
+def test_a_shared_model_is_as_good_from_64_shards_as_from_4(spark, large_fleet_dir, tmp_path):
+    hours, errors = read_table(spark, large_fleet_dir, "station_hours"), {}
+    rows = load(large_fleet_dir).query("ts.dt.year in @TRAIN").station_id.value_counts()
+    train_windows = int((rows - 24).clip(0).sum())
+    for shards in (4, 64):
+        folder, sharding = tmp_path / str(shards), Sharding(train_windows // shards + 1)
+        forecasts = train_shared(hours, str(folder), sharding=sharding)
+        errors[shards] = forecasts.agg(F.avg("abs_error")).first()[0]
+        assert list(pd.read_parquet(folder / "checkpoints/networks").shards) == [shards]
+    assert errors[64] < 1.05 * errors[4], errors
+
+
 def test_networks_trained_from_raw_files_beat_persistence(spark, fleet_dir):
     labels = trained_labels(run_sql(PREPROCESS_LOGGER_FILES, fleet_dir).to_pandas())
     rows = on_labels(logger_files.logger_files_to_forecasts(spark, fleet_dir), labels)
@@ -211,8 +225,8 @@ def test_a_very_long_backtest_fold_is_trained_by_plain_adam(spark, tmp_path):
     inputs, labels = windows(table, range(2022, 2026))
     start = untrained_model("start", hours_frame(spark, rows).where("year(ts) < 2026"), recipe)
     plain = Model(as_stored(start.as_row(spark), recipe.sizes).first().asDict())
-    order = np.random.default_rng([recipe.seed, 1, 0]).permutation(len(labels))
-    for batch in np.split(order, range(32, len(order), 32)):
+    dealt = deal_batches(hours_frame(spark, rows), Splits(tuple(range(2022, 2026))), recipe)
+    for batch in fetch(dealt.where("epoch = 1")).groupby("batch_no").indices.values():
         plain.learn(inputs[batch], labels.actual.iloc[batch], recipe.learning_rate)
     last_fold = result[result.ts.dt.year == 2026]
     assert set(last_fold.train_windows) == {len(labels)} and len(labels) > 3 * 8784

@@ -20,6 +20,11 @@ from tests.brute_force import Model
 QUICK = replace(RECIPE, epochs=3)
 
 
+def course_on(pieces, recipe, until, state=None) -> Course:
+    keys = np.arange(sum(len(piece) // 2 - recipe.window for piece in pieces))
+    return Course(pieces, keys, recipe, until, state)
+
+
 @pytest.fixture
 def stored(spark, awkward_dir):
     return read_table(spark, awkward_dir, "shared_models")
@@ -39,7 +44,7 @@ def test_a_network_small_enough_to_check_by_hand():
 
 
 def test_each_epoch_uses_every_window_once_in_a_new_order():
-    schedule = Course([np.zeros(2 * 64), np.zeros(2 * 54)], QUICK, until=3).schedule()
+    schedule = course_on([np.zeros(2 * 64), np.zeros(2 * 54)], QUICK, until=3).schedule()
     epochs = np.reshape(list(schedule), (3, 3 * 32))
     for epoch in epochs:
         assert sorted(epoch[:70]) == list(range(70)) and set(epoch[70:]) == {-1}
@@ -48,7 +53,7 @@ def test_each_epoch_uses_every_window_once_in_a_new_order():
 
 def test_training_equals_plain_adam_on_the_same_batches(spark):
     values = np.random.default_rng(0).random(2 * 94)
-    course = Course([values], QUICK, until=3)
+    course = course_on([values], QUICK, until=3)
     bounds = {"temp_lo": 0.0, "temp_hi": 1.0, "rad_lo": 0.0, "rad_hi": 1.0}
     start = SharedModel("start", bounds, QUICK.sizes, course.state["parameters"])
     plain = Model(as_stored(start.as_row(spark), QUICK.sizes).first().asDict())
@@ -67,10 +72,10 @@ def test_neither_stacking_nor_pausing_changes_a_single_bit():
     random = np.random.default_rng(1)
     series = [random.random(2 * rows) for rows in (25, 56, 56, 57, 90, 120, 300, 301, 700, 1500)]
     recipes = [replace(QUICK, seed=seed % 3) for seed in range(len(series))]
-    together = run_courses([Course([values], recipe, 3) for values, recipe in zip(series, recipes)])
+    together = run_courses([course_on([one], recipe, 3) for one, recipe in zip(series, recipes)])
     for values, recipe, expected in zip(series, recipes, together):
-        (paused,) = run_courses([Course([values], recipe, 1)])
-        (alone,) = run_courses([Course([values], recipe, 3, paused)])
+        (paused,) = run_courses([course_on([values], recipe, 1)])
+        (alone,) = run_courses([course_on([values], recipe, 3, paused)])
         np.testing.assert_equal(alone, expected)
 
 

@@ -57,7 +57,7 @@ def read_series_csv(
     With `line_numbers`, `line_no` tells where each row stands in its file; the header is line 1.
     """
     keys = [f"{key} {'bigint' if key in STATION else 'string'}" for key in series.keys]
-    header = "".join(line for (line,) in spark.read.text(path).take(1))
+    header = "".join(row.value for row in spark.read.text(path).take(1))
     held = header.partition(f"{LOGGER_NAMES['ts']},")[2].split(",")
     wanted = [LOGGER_NAMES.get(channel, channel) for channel in series.channels]
     standard = series.channels == CHANNELS and len(held) == len(CHANNELS)

@@ -5,59 +5,30 @@ starts with the rule's. Of the rules that fit, the longest wins, counting host a
 between equally long ones a block beats an allow, and then the longer host wins.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from math import ceil
 
+import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 
 from stationcast.llm.frames import broadcast_object, materialize, unpack_row
+from stationcast.llm.url_trie import RuleTrie
 
 ALLOW, BLOCK = "allow", "block"
 
-# A trie takes some tens of times the size of its rules in each Python worker.
-TRIE_RULE_BYTES = 8 << 20
+# About a million rules, which take four times this size in each Python worker.
+TRIE_RULE_BYTES = 24 << 20
+_SALTS = 64
 
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _MATCH = "struct<length: int, verdict: string, host_length: int, rule: string>"
 
 
-class RuleTrie:
-    """Rules along the labels of their hosts from right to left, then the segments of their paths.
-
-    Nodes are numbers. A rule's last segment need only begin the URL's, so it is not an edge but
-    is kept at the node before it, by its length.
-    """
-
-    def __init__(self, rules: Iterable[tuple[str, str, tuple]]):
-        self.edges, self.endings = {}, {}
-        for host, path, match in rules:
-            *segments, ending = path.split("/")
-            node = 0
-            for step in [*_labels(host), *(f"/{segment}" for segment in segments)]:
-                node = self.edges.setdefault((node, step), len(self.edges) + 1)
-            known = self.endings.setdefault(node, {}).setdefault(len(ending), {})
-            known[ending] = max(tuple(match), known.get(ending, ()))
-
-    def matches(self, host: str, path: str) -> Iterator[tuple]:
-        """The `match` of every rule that fits."""
-        node, segments = 0, path.split("/")
-        for label in _labels(host):
-            if (node := self.edges.get((node, label))) is None:
-                return
-            yield from self._path_matches(node, segments)
-
-    def _path_matches(self, node: int, segments: list[str]) -> Iterator[tuple]:
-        for segment in segments:
-            for length, known in self.endings.get(node, {}).items():
-                if segment[:length] in known:
-                    yield known[segment[:length]]
-            if (node := self.edges.get((node, f"/{segment}"))) is None:
-                return
-
-
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str]]) -> DataFrame:
     """A table of rules from pairs such as `("block", "example.org/ads/")`."""
     rows = []
@@ -81,8 +52,10 @@ def judge_urls(
     path from there to `?` or `#`. Both are empty for a null URL or one without `://`. Where no
     rule fits, `rule` is null and the verdict is `default`. Every row is judged on its own, whatever
     its length and also if repeated. Rules without a host are ignored; a null path is an empty one.
+    Other columns pass through. No pages give no rows, and no rules give the default throughout.
 
-    Rules of up to `trie_rule_bytes` are broadcast as a trie. More are joined, to the same effect.
+    Rules are hashed into tries of about `trie_rule_bytes`. One trie needs no shuffle, and each
+    further one takes a pass over the distinct URLs.
     """
     rules = _ranked(rules)
     size, faulty = rules.agg(
@@ -98,18 +71,18 @@ def judge_urls(
         _lower(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
     )
-    match = _match_by_trie if (size or 0) <= trie_rule_bytes else _match_by_join
+    count = ceil((size or 1) / trie_rule_bytes)
+    *further, last = (rules.where(F.pmod(F.hash("match"), count) == n) for n in range(count))
+    earlier = F.col("match") if further else F.lit(None)
+    parsed = _with_matches(parsed, further) if further else parsed
+    matched = parsed.withColumn("match", F.greatest(earlier, _best_match(_broadcast_trie(last))))
     added = {
         "host": F.col("host"),
         "path": F.col("path"),
         "rule": F.col("match.rule"),
         "verdict": F.coalesce("match.verdict", F.lit(default)),
     }
-    return unpack_row(match(parsed, rules), added)
-
-
-def _labels(host: str) -> list[str]:
-    return [f".{label}" for label in reversed(host.split("."))]
+    return unpack_row(matched, added)
 
 
 def _lower(text: Column) -> Column:
@@ -124,28 +97,37 @@ def _ranked(rules: DataFrame) -> DataFrame:
     return rules.where(host != "").select(host, path, match).toDF("host", "path", "match")
 
 
-def _match_by_trie(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    trie = broadcast_object(urls.sparkSession, RuleTrie(rules.collect()))
-    match_type = to_arrow_type(rules.schema["match"].dataType)
+def _broadcast_trie(rules: DataFrame) -> Broadcast:
+    """The trie of a bounded number of rules, if there are any, and the `match` of each."""
+    table = rules.distinct().toArrow().sort_by("match")
+    hosts, paths, matches = (column.combine_chunks() for column in table.columns)
+    trie = RuleTrie(hosts, paths) if len(table) else None
+    return broadcast_object(rules.sparkSession, (trie, matches))
 
+
+def _best_match(shard: Broadcast) -> Column:
     @F.arrow_udf(_MATCH)
-    def best_match(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        fitting = map(trie.value.matches, hosts.to_pylist(), paths.to_pylist())
-        return pa.array([max(matches, default=None) for matches in fitting], match_type)
-
-    return urls.withColumn("match", best_match("host", "path"))
-
-
-def _match_by_join(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    labels = "sequence(1, size(split(host, '[.]')))"
-    domains = F.expr(f"transform({labels}, count -> substring_index(host, '.', -count))")
-    best = (
-        urls.select("host", "path")
-        .distinct()
-        .withColumn("domain", F.explode(domains))
-        .join(rules.toDF("domain", "start", "match"), "domain")
-        .where(F.startswith("path", "start"))
-        .groupBy("host", "path")
-        .agg(F.max("match").alias("match"))
-    )
-    return urls.join(materialize(best, "url-matches"), ["host", "path"], "left")
+    def walk_trie(hosts: pa.Array, paths: pa.Array) -> pa.Array:
+        trie, matches = shard.value
+        best = trie.best_rules(hosts, paths) if trie else np.full(len(hosts), -1)
+        return matches.take(pa.array(best, mask=best < 0))
+
+    return walk_trie("host", "path")
+
+
+def _with_matches(urls: DataFrame, shards: Sequence[DataFrame]) -> DataFrame:
+    """Add the best `match` in some shards, of which only one at a time is on the executors.
+
+    The texts of the rows salt the join, so that a much-repeated URL spreads over many tasks.
+    """
+    salted = urls.withColumn("salt", F.pmod(F.hash(F.col("row").cast("string")), _SALTS))
+    places = salted.groupBy("host", "path").agg(F.collect_set("salt").alias("salts"))
+    places, found = materialize(places, "urls"), []
+    for rules in shards:
+        shard = _broadcast_trie(rules)
+        matched = places.withColumn("match", F.explode(F.array(_best_match(shard))))
+        found.append(materialize(matched.where("match IS NOT NULL"), "url-matches"))
+        shard.destroy()
+    best = reduce(DataFrame.union, found).groupBy(places.columns).agg(F.max("match").alias("match"))
+    copies = best.withColumn("salt", F.explode("salts"))
+    return salted.join(copies, ["host", "path", "salt"], "left")

@@ -76,7 +76,7 @@ def byte_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Arr
 def find_words(data: np.ndarray, in_word: np.ndarray = _IN_WORD) -> Words:
     """The words that `word_edges` finds, with their hashes."""
     starts, ends = word_edges(data, in_word)
-    return Words(starts, ends, _span_hashes(data, starts, ends - starts))
+    return Words(starts, ends, span_hashes(data, starts, ends - starts))
 
 
 def word_hashes(texts: pa.Array, in_word: np.ndarray = _IN_WORD) -> tuple[np.ndarray, np.ndarray]:
@@ -106,8 +106,8 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return sorted_sets(*shingles(*word_hashes(pc.ascii_lower(texts)), width))
 
 
-def _span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Each span is read eight bytes at a time, and every piece is hashed with its place."""
+def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A hash per span, from pieces of eight bytes that are each hashed with their place."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     eight_from = np.ndarray(len(data), "<u8", padded, strides=(1,))
     pieces = (lengths + 7) >> 3

@@ -1,4 +1,4 @@
-"""The trie, and the join that stands in for it, choose the rule that trying every rule chooses."""
+"""One trie, or several, choose the rule that trying every rule chooses."""
 
 import random
 import re
@@ -24,7 +24,7 @@ def brute_force(url, rules):
     return host, path, rule, verdict
 
 
-@pytest.mark.parametrize("trie_rule_bytes", [1 << 20, 0])
+@pytest.mark.parametrize("trie_rule_bytes", [1 << 20, 400])
 def test_verdicts_equal_brute_force(spark, trie_rule_bytes):
     rng = random.Random(0)
 
@@ -44,6 +44,16 @@ def test_verdicts_equal_brute_force(spark, trie_rule_bytes):
     assert {verdict for *_, verdict in expected} == {"allow", "block"}
 
 
+def test_a_million_domains_go_through_one_trie_without_a_shuffle(spark):
+    rules = spark.range(1_000_000).selectExpr(
+        "concat('site', id, '.test') AS host", "'' AS path", "'block' AS verdict"
+    )
+    pages = spark.range(0, 2_000_000, 40).selectExpr("id", "concat('x://w.site', id, '.test/') url")
+    judged = judge_urls(pages, rules)
+    assert "Exchange" not in judged._jdf.queryExecution().executedPlan().toString()
+    assert judged.where("(verdict = 'block') = (id < 1000000)").count() == 50_000
+
+
 def test_other_columns_pass_through_and_odd_rules_are_harmless(spark):
     pages = table(spark, [(1, "x://a.b/p", "old"), (2, "x://c", "old")], f"{PAGES}, Verdict string")
     rules = [("B", None, "allow"), ("B", None, "allow"), (None, "/", "allow"), ("", "", "allow")]

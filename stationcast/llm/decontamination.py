@@ -4,7 +4,8 @@ The items go into a BM25 index, long ones in pieces of up to 64 words. Every pas
 one beginning at each 64th word, is a query, so any copy of a piece lies whole in some passage. A
 score is the share of what the piece would score against itself, which lets one threshold serve
 items of all lengths. BM25 ignores word order, so each retrieved item is then verified by how much
-of its question and of its answer the document repeats in runs of words.
+of its question and of its answer the document repeats in runs of words. A question is also indexed
+on its own, so that a long answer cannot hide a copy of it.
 """
 
 import unicodedata
@@ -39,13 +40,17 @@ class LeakPolicy:
 
     Some passage must reach `min_bm25` of the own score of one of the item's pieces. Then
     `min_overlap` of the words of question and answer together must lie in runs of `run_words` that
-    the document repeats; with `needs_answer`, that share of the answer too. Items of fewer than
-    `min_words` words occur by chance and are not searched for. An index of about `shard_words`
-    words is broadcast at a time, so a larger benchmark takes several passes over the documents.
+    the document repeats; with `needs_answer`, that share of the answer too. Otherwise
+    `min_question_overlap` of the question alone is enough, whatever the length of its answer.
+
+    Fewer than `min_words` words also come together by chance. So short an item must be repeated
+    whole and in one run, and so short a question does not count alone. An index of items with about
+    `shard_words` words is broadcast at a time, so a larger benchmark takes several passes.
     """
 
     min_bm25: float = 0.5
     min_overlap: float = 0.5
+    min_question_overlap: float = 0.8
     run_words: int = 5
     needs_answer: bool = False
     min_words: int = 6
@@ -87,9 +92,9 @@ def find_leaks(
     items = benchmark.select("item_id", *parts).distinct()
     items = items.withColumn("item", F.xxhash64("question", F.size("question"), "answer"))
     length = F.size("question") + F.size("answer")
-    items = materialize(items, "test-items").where(length >= max(policy.min_words, 1))
+    items = materialize(items, "test-items").where(length > 0)
     contents = items.drop("item_id").distinct()
-    pieces, words = contents.agg(F.sum(F.ceil(length / _PIECE_WORDS)), F.sum(length)).first()
+    words = contents.agg(F.sum(length)).first()[0]
 
     text = F.col(text_column).cast("string")
     texts = documents.select(
@@ -97,7 +102,7 @@ def find_leaks(
     )
     found = []
     if words:
-        postings = _postings(contents, pieces, words)
+        postings = _postings(contents, policy)
         shard = F.pmod("item", F.lit(ceil(words / policy.shard_words)))
         for (number,) in contents.select(shard).distinct().collect():
             own = shard == number
@@ -139,13 +144,17 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes.view(np.int64), counts
 
 
-def _postings(items: DataFrame, pieces: int, words: int) -> DataFrame:
+def _postings(items: DataFrame, policy: LeakPolicy) -> DataFrame:
     """Each term's `impact`: its share in the BM25 score of an item's piece against itself."""
-    terms = F.concat("question", "answer")
-    piece = F.floor(F.col("place") * F.ceil(F.col("length") / _PIECE_WORDS) / F.col("length"))
+    stands_alone = (F.size("question") >= policy.min_words) & (F.size("answer") > 0)
+    wordings = F.array(F.concat("question", "answer"), F.when(stands_alone, F.col("question")))
+    indexed = items.select("item", F.posexplode(wordings).alias("wording", "terms"))
+    indexed = indexed.withColumn("length", F.size("terms")).where("length > 0")
+    cuts = F.ceil(F.col("length") / _PIECE_WORDS)
+    pieces, words = indexed.agg(F.sum(cuts), F.sum("length")).first()
+    piece = 2 * F.floor(F.col("place") * cuts / F.col("length")) + F.col("wording")
     counts = (
-        items.withColumn("length", F.size(terms))
-        .select("item", "length", F.posexplode(terms).alias("place", "term"))
+        indexed.select("item", "wording", "length", F.posexplode("terms").alias("place", "term"))
         .groupBy("item", piece.alias("piece"), "term")
         .agg(F.count("*").alias("frequency"))
     )
@@ -204,11 +213,8 @@ class _Shard:
         bounds = bounds_of(counts)
         runs = lru_cache(maxsize=policy.run_words)(partial(_sorted_runs, terms, bounds))
         for (text, item), score in sorted(self._retrieve(terms, counts, policy.min_bm25).items()):
-            parts = (self.items[part][item].values.to_numpy() for part in ("question", "answer"))
-            question, answer = (_repeated(p, partial(runs, text), policy.run_words) for p in parts)
-            required = [np.concatenate([question, answer])] + [answer] * policy.needs_answer
-            if all(words.sum() >= policy.min_overlap * len(words) for words in required):
-                overlaps = [part.mean() if len(part) else None for part in (question, answer)]
+            parts = [self.items[part][item].values.to_numpy() for part in ("question", "answer")]
+            if overlaps := _verified(parts, partial(runs, text), policy):
                 yield text, self.items["item"][item].as_py(), round(score, 6), *overlaps
 
     def _retrieve(self, terms: np.ndarray, counts: np.ndarray, threshold: float) -> dict:
@@ -230,6 +236,20 @@ class _Shard:
         return best
 
 
+def _verified(parts: list[np.ndarray], runs_of_text: Callable, policy: LeakPolicy) -> list | None:
+    """The overlaps of a question and its answer with a text, if they amount to a leak."""
+    question, answer = (_repeated(part, runs_of_text, policy.run_words) for part in parts)
+    both = np.concatenate([question, answer])
+    if len(both) < policy.min_words:
+        leaked = _repeated(np.concatenate(parts), runs_of_text, len(both)).all()
+    elif policy.needs_answer:
+        leaked = all(words.sum() >= policy.min_overlap * len(words) for words in (both, answer))
+    else:
+        alone = len(question) >= policy.min_words and question.mean() >= policy.min_question_overlap
+        leaked = alone or both.mean() >= policy.min_overlap
+    return [part.mean() if len(part) else None for part in (question, answer)] if leaked else None
+
+
 def _runs(terms: np.ndarray, width: int) -> np.ndarray:
     return shingles(terms.view(np.uint64), np.array([len(terms)]), width)[0]
 

@@ -71,6 +71,18 @@ def test_planted_leaks_are_found_and_clean_documents_are_not(spark):
     assert set(in_shards.collect()) == set(leaks.values()) - {leaks[4, 4]}
 
 
+def test_short_items_and_questions_with_long_answers_are_found(spark):
+    rng = random.Random(2)
+    items = [(0, "Who wrote Middlemarch?", "George Eliot"), (1, "Ambergris", None)]
+    items += [(size, words(rng, 6 + size % 40), words(rng, size)) for size in (10, 79, 2000)]
+    rows = [(key, f"{words(rng, 99)} {question} {words(rng, 50)}") for key, question, _ in items]
+    rows += [(-1, "Who wrote Middlemarch? George Eliot")]
+    rows += [(-2, "George Eliot, who wrote Middlemarch")]
+    leaks = find_leaks(table(spark, rows), table(spark, items, ITEMS)).collect()
+    found = {(row.doc_id, row.item_id) for row in leaks}
+    assert found == {(-1, 0), (1, 1), (10, 10), (79, 79), (2000, 2000)}
+
+
 def test_scores_are_shares_of_bm25(spark):
     items = [(0, "a b c d e f g g h", None), (1, "a b x y z w", None), (2, "a p q r s t u", None)]
     holders = Counter(word for _, question, _ in items for word in set(question.split()))
@@ -88,7 +100,7 @@ def test_odd_rows(spark):
     question, street = words(rng, 12), "die große Straße führt weit hinaus"
     items = [(1, question, None), (1, question, None), (None, None, street), (3, None, None)]
     items += [(4, "yes", "no"), (5, "今天的天气怎么样", "很好")]
-    rows = [(1, None), (2, ""), (3, "yes no"), (4, question), (4, question), (None, "clean")]
+    rows = [(1, None), (2, ""), (3, "no yes"), (4, question), (4, question), (None, "clean")]
     rows += [(None, street.upper()), (6, f"{words(rng, 200_000)} {question}")]
     rows += [(7, "他问今天的天气怎么样？很好。")]
     documents = with_clashing_columns(table(spark, rows))
@@ -97,7 +109,7 @@ def test_odd_rows(spark):
     assert found == Counter([(4, 1), (None, None), (6, 1), (7, 5)])
     kept = drop_leaked(documents, leaks)
     assert kept.columns == documents.columns
-    assert Counter(row.text for row in kept.collect()) == Counter([None, "", "yes no", "clean"])
+    assert Counter(row.text for row in kept.collect()) == Counter([None, "", "no yes", "clean"])
 
 
 def test_empty_tables(spark):

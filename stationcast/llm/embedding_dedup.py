@@ -20,18 +20,22 @@ from stationcast.llm.frames import materialize, with_group_summary
 from stationcast.llm.linking import TILE_VALUES, link_members, spread_to_copies
 from stationcast.llm.words import chunk_slices
 
+# A code grows by this many bits at a time, each block with a rotation of its own.
+_BLOCK_BITS = 1024
+
 
 @dataclass(frozen=True)
 class CodeSettings:
     """How the index is learned, from at most `sample_size` distinct vectors chosen by hash.
 
-    A table is keyed by `substring_bits` bits; keep that above the logarithm to base 2 of the
-    largest group. Of `max_tables`, as few are used as retrieve `recall` of trial pairs that lie
-    right at the threshold. Closer pairs are retrieved more often.
+    A table's key has `spare_bits` more than it takes to number the largest group. As few tables are
+    used as retrieve `recall` of trial pairs that lie right at the threshold; closer pairs are
+    retrieved more often. If a code of `max_bits` has too few, keys are shortened. At worst they end
+    up empty, and then every pair of a group is compared exactly.
     """
 
-    substring_bits: int = 24
-    max_tables: int = 48
+    spare_bits: int = 10
+    max_bits: int = 5120
     recall: float = 0.995
     sample_size: int = 4096
     iterations: int = 20
@@ -52,10 +56,8 @@ class Quantiser:
 
     def substrings(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector, one integer per table."""
-        bits = ((vectors - self.centre) @ self.rotation > 0).reshape(
-            len(vectors), -1, self.substring_bits
-        )
-        return bits @ (1 << np.arange(self.substring_bits))
+        bits = (vectors - self.centre) @ self.rotation > 0
+        return _by_table(bits, self.substring_bits) @ (1 << np.arange(self.substring_bits))
 
 
 def embedding_components(
@@ -132,25 +134,28 @@ def unit_rows(vectors: pa.ListArray, dimensions: int) -> np.ndarray:
     return _normalised(rows.reshape(-1, dimensions))
 
 
-def fit_quantiser(sample: np.ndarray, threshold: float, settings: CodeSettings) -> Quantiser:
-    """Learn codes for unit vectors like the sample's, with as many tables as the recall needs.
+def fit_quantiser(
+    sample: np.ndarray, threshold: float, largest_group: int, settings: CodeSettings
+) -> Quantiser:
+    """Learn balanced codes for unit vectors like the sample's, as long as the recall needs them.
 
-    Centring widens angles, the more the closer the vectors huddle. Where that costs too much
-    recall, they are centred only half way, or not at all.
+    Centring widens angles, the more the closer the vectors huddle, so such ones get longer codes.
     """
-    random, width = np.random.default_rng(settings.seed), settings.substring_bits
+    random, centre = np.random.default_rng(settings.seed), sample.mean(0)
     anchors = sample[random.integers(len(sample), size=settings.sample_size)]
-    partners = _at_cosine(anchors, threshold, random)
-    for centring in (1.0, 0.5, 0.0):
-        centre = centring * sample.mean(0)
-        bits = width * settings.max_tables
-        rotation = learn_rotation(sample - centre, bits, settings.iterations, random)
-        codes = Quantiser(centre, rotation, width)
-        agree = codes.substrings(anchors) == codes.substrings(partners)
-        enough = np.logical_or.accumulate(agree, axis=1).mean(0) >= settings.recall
-        if enough.any():
+    ours, theirs = anchors - centre, _at_cosine(anchors, threshold, random) - centre
+    rotation, agree = np.zeros((len(centre), 0)), np.zeros((len(anchors), 0), bool)
+    width = min(largest_group.bit_length() + settings.spare_bits, 62)
+    while True:
+        retrieved = np.logical_or.accumulate(_by_table(agree, width).all(axis=2), axis=1)
+        if (enough := retrieved.mean(0) >= min(settings.recall, 1)).any():
             return Quantiser(centre, rotation[:, : width * (enough.argmax() + 1)], width)
-    raise ValueError("the recall is out of reach at this threshold; use more or shorter substrings")
+        if rotation.shape[1] < settings.max_bits:
+            block = learn_rotation(sample - centre, _BLOCK_BITS, settings.iterations, random)
+            rotation = np.hstack([rotation, block])
+            agree = np.hstack([agree, (ours @ block > 0) == (theirs @ block > 0)])
+        else:
+            width -= 1
 
 
 def learn_rotation(
@@ -166,6 +171,12 @@ def learn_rotation(
     return axes @ rotation
 
 
+def _by_table(bits: np.ndarray, width: int) -> np.ndarray:
+    """Each row of bits cut into whole substrings. Without a width there is one empty substring."""
+    tables = bits.shape[1] // width if width else 1
+    return bits[:, : tables * width].reshape(len(bits), tables, width)
+
+
 def _nearest_rotation(matrix: np.ndarray) -> np.ndarray:
     left, _, right = np.linalg.svd(matrix, full_matrices=False)
     return left @ right
@@ -188,7 +199,8 @@ def _shared_substrings(members: DataFrame, threshold: float, settings: CodeSetti
     sample = members.orderBy("fingerprint").limit(settings.sample_size).select("payload").toArrow()
     vectors = sample["payload"].combine_chunks() if len(sample) else pa.array([[1.0]])
     dimensions = Counter(vectors.value_lengths().to_pylist()).most_common(1)[0][0]
-    quantiser = fit_quantiser(unit_rows(vectors, dimensions), threshold, settings)
+    largest = members.groupBy("group").count().agg(F.max("count")).first()[0] or 1
+    quantiser = fit_quantiser(unit_rows(vectors, dimensions), threshold, largest, settings)
 
     @F.arrow_udf("array<long>")
     def substrings_of(batch: pa.Array) -> pa.Array:

@@ -1,51 +1,83 @@
-"""Checking JSON values against JSON Schemas that are themselves data, as one column expression."""
+"""Checking JSON values against JSON Schemas that are themselves data, as one column expression.
+
+Pairs of a value and a schema are expanded level by level. A pair remembers in its `trail` which
+branches of `anyOf` led to it, and a fault counts only once every branch beside it has one too.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NODES = "array<struct<path: string, value: variant, schema: variant>>"
+_TRAIL = "array<struct<choice: struct<path: string, options: long, count: int>, branch: int>>"
+_NODES = f"""array<struct<path: string, value: variant, schema: variant, trail: {_TRAIL},
+    followed: array<string>>>"""
+_FAULTS = f"array<struct<fault: string, trail: {_TRAIL}>>"
 
 # The type of a JSON value by its first character. Any other begins a number.
 _TYPES = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
+CHECKED_KEYWORDS = (
+    *("type", "enum", "const", "minimum", "maximum", "minLength", "maxLength"),
+    *("items", "minItems", "maxItems", "required", "properties", "additionalProperties"),
+    *("allOf", "anyOf", "$ref"),
+)
+
+# Keywords that constrain nothing.
+_ANNOTATIONS = (
+    *("$schema", "$id", "$comment", "$defs", "definitions", "title", "description", "default"),
+    *("examples", "format", "deprecated", "readOnly", "writeOnly"),
+)
+
 
 def schema_violations(value: Column, schema_text: Column) -> Column:
     """An array of `<fault>:<path>` for every place where a variant breaks its schema.
 
-    The keywords checked, at any depth, are `type`, `enum`, `minimum`, `maximum`, `required`,
-    `properties`, `items` and `additionalProperties: false`. Others are ignored.
+    The `CHECKED_KEYWORDS` hold at any depth, references only within the schema. Any other
+    constraint that a value meets is reported as `unchecked_keyword`, so none passes unseen.
     """
+    root = F.try_parse_json(schema_text)
 
     def descend(state: Column, _: Column) -> Column:
-        found = F.concat(state.found, F.flatten(F.transform(state.nodes, _own_violations)))
-        below = F.flatten(F.transform(state.nodes, _children))
-        return F.struct(below.alias("nodes"), found.alias("found"))
+        found = F.flatten(F.transform(state.nodes, lambda node: _own_faults(node, root)))
+        below = F.flatten(F.transform(state.nodes, lambda node: _children(node, root)))
+        return F.struct(below.alias("nodes"), F.concat(state.found, found).alias("found"))
 
-    root = F.array(F.struct(F.lit("$"), value, F.try_parse_json(schema_text))).cast(_NODES)
-    start = F.struct(root.alias("nodes"), F.array().cast("array<string>").alias("found"))
+    nodes = F.array(F.struct(F.lit("$"), value, root, F.array(), F.array())).cast(_NODES)
+    start = F.struct(nodes.alias("nodes"), F.array().cast(_FAULTS).alias("found"))
 
-    # A schema is nested no deeper than it has opening braces.
-    levels = F.regexp_extract_all(schema_text, F.lit(r"\{"), 0)
-    return F.aggregate(levels, start, descend).found
+    # A schema is nested no deeper than it has braces, but may refer to itself for each inner value.
+    inner_values = F.regexp_count(F.to_json(value), F.lit(r"[\[{]"))
+    passes = F.when(schema_text.contains("$ref"), 1 + inner_values).otherwise(1)
+    levels = F.sequence(F.lit(0), passes * F.regexp_count(schema_text, F.lit(r"\{")))
+    return F.aggregate(levels, start, descend, lambda state: _settled(state.found))
 
 
 def _keyword(node: Column, name: str, kind: str) -> Column:
-    return F.try_variant_get(node["schema"], f"$.{name}", kind)
+    return F.try_variant_get(node["schema"], f"$['{name}']", kind)
 
 
-def _fields(node: Column) -> Column:
-    return node["value"].try_cast("map<string, variant>")
+def _fields(value: Column) -> Column:
+    return value.try_cast("map<string, variant>")
 
 
 def _or_empty(values: Column, kind: str) -> Column:
     return F.coalesce(values.cast(kind), F.array().cast(kind))
 
 
-def _own_violations(node: Column) -> Column:
-    text = F.to_json(node["value"])
+def _referred(node: Column, root: Column) -> Column:
+    """The schema that `$ref` points to, unless it lies outside or the same value has met it."""
+    pointer = _keyword(node, "$ref", "string")
+    usable = pointer.rlike(r"^#(/[\w$. -]+)*\z") & ~F.array_contains(node["followed"], pointer)
+    steps = F.regexp_replace(F.substr(pointer, F.lit(2)), "/([^/]+)", "['$1']")
+    return F.when(usable, F.try_variant_get(root, F.concat(F.lit("$"), steps), "variant"))
+
+
+def _own_faults(node: Column, root: Column) -> Column:
+    value, path, text = node["value"], node["path"], F.to_json(node["value"])
     types = F.create_map(*[F.lit(part) for entry in _TYPES.items() for part in entry])
     kind = F.coalesce(F.try_element_at(types, F.left(text, F.lit(1))), F.lit("number"))
     number = F.when(kind == "number", text.try_cast("double"))
+    length = F.when(kind == "string", F.length(value.try_cast("string")))
+    items = F.size(value.try_cast("array<variant>"))
     allowed = F.coalesce(
         _keyword(node, "type", "array<string>"), F.array(_keyword(node, "type", "string"))
     )
@@ -53,44 +85,106 @@ def _own_violations(node: Column) -> Column:
     as_integer = whole & F.array_contains(allowed, "integer")
     options = F.transform(_keyword(node, "enum", "array<variant>"), lambda one: F.to_json(one))
     faults = {
+        "not_allowed": ~node["schema"].try_cast("boolean"),
         "wrong_type": ~(F.array_contains(allowed, kind) | as_integer),
         "not_in_enum": ~F.array_contains(options, text),
-        "below_minimum": number < _keyword(node, "minimum", "double"),
-        "above_maximum": number > _keyword(node, "maximum", "double"),
+        "not_the_constant": F.to_json(_keyword(node, "const", "variant")) != text,
+        "below_minimum": _keyword(node, "minimum", "double") > number,
+        "above_maximum": _keyword(node, "maximum", "double") < number,
+        "too_short": _keyword(node, "minLength", "long") > length,
+        "too_long": _keyword(node, "maxLength", "long") < length,
+        "too_few_items": _keyword(node, "minItems", "long") > items,
+        "too_many_items": _keyword(node, "maxItems", "long") < items,
     }
-    path = node["path"]
     own = [F.when(holds, F.format_string(f"{name}:%s", path)) for name, holds in faults.items()]
 
     def per_field(fault: str, names: Column) -> Column:
         named = F.transform(names, lambda name: F.format_string(f"{fault}:%s.%s", path, name))
         return _or_empty(named, "array<string>")
 
-    given = F.map_keys(_fields(node))
+    given = F.map_keys(_fields(value))
     properties = _keyword(node, "properties", "map<string, variant>")
     known = _or_empty(F.map_keys(properties), "array<string>")
     required = _keyword(node, "required", "array<string>")
     closed = ~_keyword(node, "additionalProperties", "boolean")
-    return F.concat(
+    broken = F.concat(
         F.array_compact(F.array(*own)),
         per_field("missing_field", F.array_except(required, given)),
         per_field("unknown_field", F.when(closed, F.array_except(given, known))),
     )
 
+    keywords = F.map_keys(_fields(node["schema"]))
+    unchecked = (
+        F.exists(keywords, lambda name: ~name.isin(*CHECKED_KEYWORDS, *_ANNOTATIONS))
+        | (keywords.isNull() & node["schema"].try_cast("boolean").isNull())
+        | (_keyword(node, "$ref", "variant").isNotNull() & _referred(node, root).isNull())
+    )
+    doubt = F.array(F.struct(F.format_string("unchecked_keyword:%s", path), F.array()))
+    on_trail = F.transform(broken, lambda fault: F.struct(fault, node["trail"])).cast(_FAULTS)
+    return F.concat(on_trail, _or_empty(F.when(unchecked, doubt), _FAULTS))
+
 
-def _children(node: Column) -> Column:
-    """The fields or elements of a value that the schema says something about."""
+def _children(node: Column, root: Column) -> Column:
+    """The inner values that the schema says something about, and further schemas for the value."""
+    path, value, trail, followed = (node[name] for name in ("path", "value", "trail", "followed"))
     properties = _keyword(node, "properties", "map<string, variant>")
+    others = _keyword(node, "additionalProperties", "variant")
+    branches = _keyword(node, "anyOf", "array<variant>")
 
     def field(entry: Column) -> Column:
-        path = F.concat(node["path"], F.lit("."), entry["key"])
-        return F.struct(path, entry["value"], F.try_element_at(properties, entry["key"]))
+        inner = F.concat(path, F.lit("."), entry["key"])
+        own, fallback = F.try_element_at(properties, entry["key"]), _fields(others).isNotNull()
+        schema = F.coalesce(own, F.when(fallback, others))
+        return F.struct(inner, entry["value"], schema, trail, F.array())
+
+    def element(item: Column, place: Column) -> Column:
+        inner = F.concat(path, F.lit("["), place.cast("string"), F.lit("]"))
+        return F.struct(inner, item, _keyword(node, "items", "variant"), trail, F.array())
+
+    def also(schema: Column) -> Column:
+        return F.struct(path, value, schema, trail, followed)
+
+    def either(schema: Column, branch: Column) -> Column:
+        choice = F.struct(path, F.xxhash64(F.to_json(branches)), F.size(branches))
+        longer = F.concat(trail, F.array(F.struct(choice, branch)).cast(_TRAIL))
+        return F.struct(path, value, schema, longer, followed)
+
+    pointers = F.array_append(followed, _keyword(node, "$ref", "string"))
+    groups = [
+        F.transform(F.map_entries(_fields(value)), field),
+        F.transform(value.try_cast("array<variant>"), element),
+        F.transform(_keyword(node, "allOf", "array<variant>"), also),
+        F.transform(branches, either),
+        F.array(F.struct(path, value, _referred(node, root), trail, pointers)),
+    ]
+    children = F.concat(*[_or_empty(group, _NODES) for group in groups])
+    return F.filter(children, lambda child: child["schema"].isNotNull())
 
-    def element(value: Column, place: Column) -> Column:
-        path = F.concat(node["path"], F.lit("["), place.cast("string"), F.lit("]"))
-        return F.struct(path, value, _keyword(node, "items", "variant"))
 
-    children = F.concat(
-        _or_empty(F.transform(F.map_entries(_fields(node)), field), _NODES),
-        _or_empty(F.transform(node["value"].try_cast("array<variant>"), element), _NODES),
-    )
-    return F.filter(children, lambda child: child["schema"].isNotNull())
+def _settled(faults: Column) -> Column:
+    """Settle the choices from the innermost outwards. One whose branches all fail is a fault."""
+
+    def settle(found: Column, depth: Column) -> Column:
+        def outer(fault: Column) -> Column:
+            return F.slice(fault["trail"], 1, depth - 1)
+
+        def last(fault: Column) -> Column:
+            return F.element_at(fault["trail"], depth)
+
+        def all_fail(fault: Column) -> Column:
+            def is_beside(other: Column) -> Column:
+                return (outer(other) == outer(fault)) & (last(other).choice == last(fault).choice)
+
+            failed = F.transform(F.filter(innermost, is_beside), lambda other: last(other).branch)
+            return F.size(F.array_distinct(failed)) == last(fault).choice["count"]
+
+        def lifted(fault: Column) -> Column:
+            return F.struct(F.format_string("no_match:%s", last(fault).choice.path), outer(fault))
+
+        innermost = F.filter(found, lambda fault: F.size(fault["trail"]) == depth)
+        unmatched = F.transform(F.filter(innermost, all_fail), lifted).cast(_FAULTS)
+        return F.concat(F.filter(found, lambda fault: F.size(fault["trail"]) < depth), unmatched)
+
+    deepest = F.array_max(F.transform(faults, lambda fault: F.size(fault["trail"])))
+    depths = F.sequence(F.greatest(deepest, F.lit(1)), F.lit(1))
+    return F.array_distinct(F.aggregate(depths, faults, settle)["fault"])

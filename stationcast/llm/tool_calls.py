@@ -10,15 +10,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.llm.frames import broadcast_if_small, materialize, with_group_summary
+from stationcast.llm.frames import broadcast_if_small, materialize
 from stationcast.llm.json_schema import schema_violations
+from stationcast.llm.json_text import exact_variant, is_json
+from stationcast.operators.ordering import with_position
+from stationcast.operators.partitioning import task_count
 
 CALLS_TYPE = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 
 _CALL = ["conv_id", "call_id"]
+_ORDER = ["turn", "message", "rank"]
 
 
-def link_tool_calls(messages: DataFrame, tools: DataFrame, turns_per_part: int = 4096) -> DataFrame:
+def link_tool_calls(messages: DataFrame, tools: DataFrame, record_size: int = 4096) -> DataFrame:
     """Link, order, validate and serialise conversations.
 
     `messages` has `conv_id`, `turn`, `role`, `text`, `tool_calls` (see `CALLS_TYPE`; arguments are
@@ -26,15 +30,19 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame, turns_per_part: int =
     has a `name` and as `parameters` a JSON Schema. Other columns are ignored.
 
     The result has `conv_id`, `part`, `json`, `n_messages`, `n_calls`, `n_linked` (results that
-    found their call), the sorted `problems` and `valid` (there are none). A record holds
-    `turns_per_part` turn numbers, so a very long conversation has several parts. A result stands
-    right after the message that called for it, in the order of the calls.
+    found their call), the sorted `problems` and `valid` (there are none). A result stands right
+    after the message that called for it, in the order of the calls. A conversation is one record,
+    unless it has more than `record_size` messages and problems. It then comes in parts, numbered
+    from 0, whose messages follow on from one another and which are `valid` only if all are.
+
+    Arguments are written with one form per number. Those that are not exactly one JSON value, or
+    hold a number of more than 38 digits, are a problem and are kept as the string that they were.
 
     Repeated rows count once, and no other message is dropped: what cannot be linked, ordered or
     validated is kept and named in `problems`. Messages with the same turn are ordered by content,
-    and those without a turn form part null; a part overfilled in these ways is divided into several
-    records. Null fields are left out of the JSON, and texts of any length are kept whole. Rows
-    without a `conv_id` are written together and link with nothing. No rows give no records.
+    and those without a turn come first. Null fields are left out of the JSON, and texts of any
+    length are kept whole. Rows without a `conv_id` are written together and link with nothing. No
+    rows give no records.
     """
     rows = _prepare(messages)
     spoken, results = rows.where("NOT is_result"), rows.where("is_result")
@@ -45,12 +53,13 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame, turns_per_part: int =
     entries = [
         _spoken_entries(spoken),
         _result_entries(results, ledger),
+        _tie_problems(spoken),
         _link_problems(calls, ledger),
         _dependency_problems(calls, ledger),
         _argument_problems(calls, tools),
     ]
     combined = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), entries)
-    return _serialise(combined.where("json IS NOT NULL OR size(problems) > 0"), turns_per_part)
+    return _serialise(combined.where("json IS NOT NULL OR size(problems) > 0"), record_size)
 
 
 def in_dependency_order(calls: Column) -> Column:
@@ -128,7 +137,7 @@ def _spoken_entries(spoken: DataFrame) -> DataFrame:
     def written(call: Column) -> Column:
         # A variant keeps the keys of its objects sorted. Malformed arguments stay a string.
         text = call["arguments"]
-        arguments = F.coalesce(F.try_parse_json(text), text.cast("variant"))
+        arguments = F.coalesce(exact_variant(text), text.cast("variant"))
         needs = F.sort_array(F.array_distinct(call["depends_on"]))
         return _canonical(
             id=call["id"],
@@ -174,6 +183,12 @@ def _result_entries(results: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def _tie_problems(spoken: DataFrame) -> DataFrame:
+    problems = _problems(F.col("turn").cast("string"), tied_turns=F.col("count") > 1)
+    turns = spoken.where("turn IS NOT NULL").groupBy("conv_id", "turn").count()
+    return turns.select("conv_id", "turn", problems)
+
+
 def _link_problems(calls: DataFrame, ledger: DataFrame) -> DataFrame:
     problems = _problems(
         "call_id",
@@ -198,48 +213,66 @@ def _argument_problems(calls: DataFrame, tools: DataFrame) -> DataFrame:
     schema = F.coalesce(F.min("parameters"), F.lit("{}")).alias("schema")
     schemas = tools.groupBy("name").agg(schema)
     schemas = broadcast_if_small(schemas, F.octet_length(F.concat_ws("", "name", "schema")))
-    arguments = F.try_parse_json("call.arguments")
+    text, arguments = F.col("call.arguments"), F.col("arguments")
+    unreadable = F.when(is_json(text), "number_out_of_range").otherwise("malformed_arguments")
     faults = (
         F.when(F.isnull("schema"), F.lit(["unknown_tool"]))
         .when(F.isnull(F.try_parse_json("schema")), F.lit(["malformed_schema"]))
-        .when(F.isnull(arguments), F.lit(["malformed_arguments"]))
+        .when(F.isnull(arguments), F.array(unreadable))
         .otherwise(schema_violations(arguments, F.col("schema")))
     )
     return (
         calls.join(schemas, F.col("call.name") == F.col("name"), "left")
+        .withColumn("arguments", F.explode(F.array(exact_variant(text))))
         .withColumn("fault", F.explode(faults))
         .select("conv_id", "turn", F.array(F.concat_ws(":", "fault", "call_id")).alias("problems"))
     )
 
 
-def _serialise(entries: DataFrame, turns_per_part: int) -> DataFrame:
-    part = F.expr(f"(turn - pmod(turn, {turns_per_part})) DIV {turns_per_part}")
-    entries = entries.withColumn("record", F.struct("conv_id", part.alias("part")))
-    entries = materialize(entries, "entries")
-    pieces = F.ceil(F.count("json") / (8 * turns_per_part)).alias("pieces")
-    counted = with_group_summary(entries, ["record"], [pieces], ["json"], "pieces > 1", "left")
-    piece = F.pmod(F.xxhash64("turn", "json", "problems"), "pieces").alias("piece")
-    placed = F.when(F.col("json").isNotNull(), F.struct("turn", "message", "rank", "json"))
-    spoken_turn = F.when(F.col("rank") < 0, F.col("turn"))
+def _with_parts(entries: DataFrame, record_size: int) -> DataFrame:
+    """Add each entry's `part`, and for a divided conversation whether any part is `faulty`."""
+    entries = materialize(entries, "entries").withColumn("conversation", F.struct("conv_id"))
+    totals = entries.groupBy("conversation").agg(
+        F.count("*").alias("entries"), F.bool_or(F.size("problems") > 0).alias("faulty")
+    )
+    long = materialize(totals.where(F.col("entries") > record_size), "long-conversations")
+    whole = entries.withColumns({"part": F.lit(0).cast("long"), "faulty": F.lit(False)})
+    if long.isEmpty():
+        return whole
+    # Ranges of the order spread a conversation of any length over tasks, even if all turns tie.
+    order = F.struct(*_ORDER, F.xxhash64("json", "problems"))
+    long = broadcast_if_small(long, 32)
+    ranged = (
+        entries.join(long, "conversation")
+        .withColumn("order", order)
+        .repartitionByRange(task_count(entries.sparkSession), "conversation", "order")
+        .withColumn("range", F.spark_partition_id())
+    )
+    placed = with_position(materialize(ranged, "ranges"), ["conversation"], F.col("range"), "order")
+    divided = placed.withColumn("part", F.expr(f"(position - 1) DIV {record_size}"))
+    return whole.join(long, "conversation", "anti").unionByName(divided.select(whole.columns))
+
+
+def _serialise(entries: DataFrame, record_size: int) -> DataFrame:
+    placed = F.struct(*_ORDER, F.xxhash64("json", "problems"), "json")
+    messages = F.sort_array(F.collect_list(F.when(F.col("json").isNotNull(), placed)))["json"]
     records = (
-        counted.groupBy("record", piece)
+        _with_parts(entries, record_size)
+        .groupBy("conv_id", "part", "faulty")
         .agg(
-            F.sort_array(F.collect_list(placed))["json"].alias("messages"),
+            messages.alias("messages"),
             F.coalesce(F.sum("n_calls"), F.lit(0)).alias("n_calls"),
             F.count_if("linked").alias("n_linked"),
-            F.flatten(F.collect_set("problems")).alias("problems"),
-            (F.count(spoken_turn) > F.size(F.collect_set(spoken_turn))).alias("tied"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_set("problems")))).alias("problems"),
         )
     )
-    number = F.col("record.part").cast("string")
-    own = _problems(number, tied_turns=F.col("tied"), divided_part=~F.isnull("piece"))
-    problems = F.sort_array(F.array_distinct(F.concat("problems", own)))
     return records.select(
-        "record.*",
+        "conv_id",
+        "part",
         F.concat(F.lit('{"messages":['), F.array_join("messages", ","), F.lit("]}")).alias("json"),
         F.size("messages").alias("n_messages"),
         "n_calls",
         "n_linked",
-        problems.alias("problems"),
-        (F.size(problems) == 0).alias("valid"),
+        "problems",
+        ((F.size("problems") == 0) & ~F.col("faulty")).alias("valid"),
     )

@@ -145,15 +145,76 @@ def test_every_fault_is_named_and_no_message_is_lost(spark):
     assert sum(len(json.loads(row.json)["messages"]) for row in records) == len(rows)
 
 
-def test_long_and_overfull_conversations_come_in_bounded_records(spark):
-    rows = [saying(1, turn, str(turn)) for turn in range(-3, 25)]
+def test_only_long_conversations_come_in_parts_that_follow_on_and_share_a_verdict(spark):
+    rows = [saying(1, 1000 * turn, str(turn)) for turn in range(-3, 25)]
     rows += [saying(2, 0, str(n)) for n in range(500)]
-    records = sorted(link(spark, rows, turns_per_part=10).collect())
-    texts = [said["content"] for row in records[:4] for said in json.loads(row.json)["messages"]]
-    assert [row.part for row in records[:4]] == [-1, 0, 1, 2]
-    assert texts == list(map(str, range(-3, 25)))
-    assert sum(row.n_messages for row in records[4:]) == 500
-    assert all(row.n_messages < 120 and "divided_part:0" in row.problems for row in records[4:])
+    rows += [saying(3, 4095, "question"), saying(3, 4096, "answer")]
+    parts = sorted(link(spark, rows, record_size=10).collect())
+    for whole, count in zip(sorted(link(spark, rows).collect()), (3, 51, 1), strict=True):
+        own = [row for row in parts if row.conv_id == whole.conv_id]
+        assert [row.part for row in own] == list(range(count))
+        assert all(row.n_messages <= 10 and row.valid == (whole.conv_id != 2) for row in own)
+        joined = [said for row in own for said in json.loads(row.json)["messages"]]
+        assert joined == json.loads(whole.json)["messages"]
+    texts = [said["content"] for row in parts[:3] for said in json.loads(row.json)["messages"]]
+    assert texts == list(map(str, range(-3, 25))) and sum(row.n_messages for row in parts) == 530
+
+
+def test_arguments_are_written_in_one_form_or_kept_as_they_were(spark):
+    exact = {"1e2": "100", "100.0": "100", "-1.25E-3": "-0.00125", '["1e2",0e0]': '["1e2",0]'}
+    faults = dict.fromkeys(['{"x":1} {"y":2}', '1],"x', "1,2", "01e1", ""], "malformed_arguments")
+    faults |= dict.fromkeys(["1e400", "1234567" * 6, "[1e-99999]"], "number_out_of_range")
+    texts = [*exact, *faults]
+    rows = [calling(n, 1, call("a", name="free", arguments=text)) for n, text in enumerate(texts)]
+    records = link(spark, rows + [answering(n, 2, "a") for n in range(len(texts))]).collect()
+    for record, text in zip(sorted(records), texts, strict=True):
+        assert f'"arguments":{exact.get(text, json.dumps(text))},' in record.json
+        assert record.problems == ([f"{faults[text]}:a"] if text in faults else [])
+
+
+def test_random_conversations_equal_a_plain_linker(spark):
+    rng, rows, expected = random.Random(1), [], {}
+    for key in range(40):
+        expected[key] = []
+        for turn in range(0, rng.randint(1, 400), 100):
+            names = [f"{name}{turn}" for name in rng.sample("abcdefgh", rng.randint(1, 6))]
+            needs = {name: rng.sample(names[:n], rng.randint(0, n)) for n, name in enumerate(names)}
+            rows.append(calling(key, turn, *[call(name, *needs[name]) for name in sorted(names)]))
+            rows += [answering(key, turn + rng.randint(1, 99), name, name) for name in names]
+            levels = {}
+            for name in names:
+                levels[name] = max((levels[other] + 1 for other in needs[name]), default=0)
+            ordered = sorted(names, key=lambda name: (levels[name], name))
+            expected[key] += [ordered, *ordered]
+    for record in link(spark, rng.sample(rows, len(rows))).collect():
+        messages = json.loads(record.json)["messages"]
+        found = [said.get("content") or [c["id"] for c in said["tool_calls"]] for said in messages]
+        assert record.valid and found == expected.pop(record.conv_id)
+    assert not expected
+
+
+def test_choices_and_references_are_checked_and_other_constraints_are_reported(spark):
+    short = {"type": "string", "maxLength": 2}
+    listed = {"type": "array", "items": {"anyOf": [short, {"const": 1}]}}
+    nested, both = {"anyOf": [{"const": None}, listed]}, [{"minItems": 2}, {"items": False}]
+    tree = {"properties": {"name": {"$ref": "#/$defs/short"}, "kids": {"items": {"$ref": "#"}}}}
+    tree["$defs"] = {"short": short}
+    cases = [
+        (nested, "null", []),
+        (nested, '["éé", 1]', []),
+        (nested, '["ab", "abc"]', ["no_match:$"]),
+        (tree, '{"name": "a", "kids": [{"kids": [{"name": "b"}]}]}', []),
+        (tree, '{"kids": [{"kids": [{"name": "abc"}]}]}', ["too_long:$.kids[0].kids[0].name"]),
+        ({"allOf": both}, "[1]", ["too_few_items:$", "not_allowed:$[0]"]),
+        ({"additionalProperties": {"const": 2}}, '{"a": 2, "b": 3}', ["not_the_constant:$.b"]),
+        ({"pattern": "^a", "title": "x"}, '"b"', ["unchecked_keyword:$"]),
+        ({"$ref": "other.json"}, "1", ["unchecked_keyword:$"]),
+        ({"$ref": "#"}, "1", ["unchecked_keyword:$"]),
+    ]
+    rows = [(json.dumps(schema), text) for schema, text, _ in cases]
+    checked = schema_violations(F.parse_json("text"), F.col("schema"))
+    found = table(spark, rows, "schema string, text string").select(checked).collect()
+    assert [faults for (faults,) in found] == [faults for *_, faults in cases]
 
 
 def test_calls_come_after_all_that_they_depend_on(spark):

@@ -31,7 +31,7 @@ from stationcast.llm.arrays import (
     sums_between,
 )
 from stationcast.llm.frames import broadcast_if_small, materialize, with_group_summary
-from stationcast.llm.linking import TILE_VALUES, link_members, spread_to_copies
+from stationcast.llm.linking import TILE_VALUES, connect_members, link_members, spread_to_copies
 from stationcast.llm.words import chunk_slices, shingle_sets, text_slices
 
 # Bands have a fifth more segments than they need, so that a set can leave its dearest ones out.
@@ -52,11 +52,13 @@ def jaccard_components(
     id_column: str = "doc_id",
     text_column: str = "text",
     tile_values: int = TILE_VALUES,
+    count_links: bool = False,
 ) -> DataFrame:
     """Link documents whose sets of `width`-word shingles have Jaccard similarity >= `threshold`.
 
     Returns one row per integer id, with `n_shingles`, `component_id` (the smallest id reachable by
-    links), `n_links` (documents linked directly) and `n_rows` (input rows with that id).
+    links) and `n_rows` (input rows with that id). `count_links` adds `n_links`, the documents
+    linked directly, which takes n² comparisons for n mutual near copies.
 
     Words are split at ASCII white space, with A-Z in lower case, and shingles are compared by
     64-bit hashes. A text of any length is used whole; one of fewer words than `width` is a single
@@ -75,12 +77,16 @@ def jaccard_components(
     members = materialize(_load_members(texts, _screen(texts, sets, scheme), scheme), "members")
     entries = materialize(_shared_entries(members, scheme), "entries")
     postings = entries.select(F.struct("content", "shortened").alias("signature"), "node", "size")
-    linked = link_members(members, _allocate(entries), postings, scheme.similar, tile_values)
-    return spread_to_copies(sets, linked).select(
+    search = (members, _allocate(entries), postings, scheme.similar, tile_values)
+    if count_links:
+        joined, counts = spread_to_copies(sets, link_members(*search)), ["n_links"]
+    else:
+        joined, counts = sets.join(connect_members(*search), "node", "left"), []
+    return joined.select(
         F.col("id").alias(id_column),
         F.col("size").alias("n_shingles"),
-        "component_id",
-        "n_links",
+        F.coalesce("component_id", "node", "id").alias("component_id"),
+        *counts,
         "n_rows",
     )
 

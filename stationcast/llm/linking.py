@@ -4,6 +4,9 @@ A group of n near copies has about n² links, so neither candidates nor links ev
 Members whose lookups lead to the same place form blocks. A block meets the members that its
 lookups found in tiles of bounded size, and a tile is verified as one matrix. It reports one row
 per member: a number of links, and an edge of a spanning forest.
+
+Counting links has to look at every one of them. Components alone do not: once a block has been
+compared within itself, members that are already connected need not meet again.
 """
 
 from collections.abc import Callable
@@ -25,6 +28,7 @@ _MEMBER_OVERHEAD = 192
 
 _BLOCK = ["leader", "block"]
 _TILE = [*_BLOCK, "tile"]
+_OUTSIDE = "(leader.settled = root) IS NOT TRUE"
 
 
 def link_members(
@@ -44,14 +48,10 @@ def link_members(
     A link must be found by the member with the longer payload, or of equally long ones by the
     larger node. Only that direction counts, so no link is counted twice.
     """
-    seats = _seat_in_tiles(probes, postings, tile_values)
-
-    def verify(tile: pa.Table) -> pa.Table:
-        return _verify_tile(tile, compare)
-
-    tiles = seats.join(members.select("node", "copies", "payload"), "node").groupBy(*_TILE)
-    found = materialize(tiles.applyInArrow(verify, "node long, links long, root long"), "links")
-    roots = connected_components(found.where("root < node").select("node", "root"))
+    blocks = _blocks(probes, tile_values)
+    partners = _lookups(blocks).join(postings, "signature")
+    found = _verify(_seat_in_tiles(blocks, partners, tile_values), members, compare)
+    roots = connected_components(_edges(found))
     counts = found.groupBy("node").agg(F.sum("links").alias("n_links"))
     linked = counts.join(roots, "node", "left").select(
         "node", "n_links", F.coalesce("root", "node").alias("component_id")
@@ -59,6 +59,43 @@ def link_members(
     return materialize(linked, "linked")
 
 
+def connect_members(
+    members: DataFrame,
+    probes: DataFrame,
+    postings: DataFrame,
+    compare: Comparison,
+    tile_values: int = TILE_VALUES,
+) -> DataFrame:
+    """The same components as `link_members`, as each `node` with a smaller one as `component_id`.
+
+    A group of mutual near copies costs work in proportion to its size. Each block is first compared
+    within itself, with its leader, and with an anchor that ties all blocks of that leader together.
+    Members that have joined their anchor then look only at what lies outside its component.
+    """
+    blocks = _blocks(probes, tile_values)
+    present = F.explode(F.array("node", "leader", "anchor")).alias("node")
+    roles = {"tile": F.lit(0), "asks": F.lit(True), "answers": F.lit(True)}
+    seats = blocks.select(*_BLOCK, present).distinct().withColumns(roles)
+    forest = connected_components(_edges(_verify(seats, members, compare)))
+
+    homes = forest.union(forest.select("root", "root").distinct())
+    anchors = blocks.select(*_BLOCK, F.col("anchor").alias("node")).distinct().join(homes, "node")
+    anchored = blocks.join(anchors.select(*_BLOCK, F.col("root").alias("home")), _BLOCK, "left")
+    settled = F.when(F.col("root") == F.col("home"), F.col("root")).alias("settled")
+    probes = anchored.join(homes, "node", "left").withColumn("leader", F.struct("leader", settled))
+    blocks = _blocks(probes.select("leader", "node", "size", "signatures"), tile_values)
+
+    # Each list is divided by component, so a block passes over its own in one step.
+    shelf = F.struct("signature", "root").alias("shelf")
+    shelved = postings.join(homes, "node", "left").select(shelf, "node", "size")
+    shelved = materialize(shelved, "shelves")
+    shelves = shelved.select("shelf").distinct().select("shelf", "shelf.*")
+    outside = _lookups(blocks).join(shelves, "signature").where(_OUTSIDE)
+    partners = outside.select(*_BLOCK, "shelf").join(shelved, "shelf")
+    found = _verify(_seat_in_tiles(blocks, partners, tile_values), members, compare)
+    return connected_components(_edges(found).union(forest).distinct()).toDF("node", "component_id")
+
+
 def spread_to_copies(rows: DataFrame, linked: DataFrame) -> DataFrame:
     """Give rows with an `id`, and the `node` and `copies` that stand for it, their node's result.
 
@@ -70,23 +107,44 @@ def spread_to_copies(rows: DataFrame, linked: DataFrame) -> DataFrame:
     )
 
 
-def _seat_in_tiles(probes: DataFrame, postings: DataFrame, tile_values: int) -> DataFrame:
-    """One row for each member of each tile, telling whether it `asks`, `answers` or does both."""
+def _parts(tile_values: int) -> Column:
+    return F.ceil(F.sum(F.col("size") + _MEMBER_OVERHEAD) / tile_values).alias("parts")
+
+
+def _own_part(name: str) -> Column:
+    return F.pmod(F.xxhash64("node"), "parts").alias(name)
+
+
+def _blocks(probes: DataFrame, tile_values: int) -> DataFrame:
+    """Divide each leader's probes into blocks, and pick one of them at random as their `anchor`."""
+    summary = [_parts(tile_values), F.min_by("node", F.xxhash64("node")).alias("anchor")]
+    blocks = with_group_summary(materialize(probes, "probes"), ["leader"], summary, ["node"])
+    return materialize(blocks.withColumn("block", _own_part("block")).drop("parts"), "blocks")
+
+
+def _lookups(blocks: DataFrame) -> DataFrame:
+    return blocks.select(*_BLOCK, F.explode("signatures").alias("signature")).distinct()
+
 
-    def own_part(name: str) -> Column:
-        return F.pmod(F.xxhash64("node"), "parts").alias(name)
+def _edges(found: DataFrame) -> DataFrame:
+    return found.where("root < node").select("node", "root").distinct()
 
-    parts = F.ceil(F.sum(F.col("size") + _MEMBER_OVERHEAD) / tile_values).alias("parts")
-    blocks = with_group_summary(materialize(probes, "probes"), ["leader"], [parts], ["node"])
-    blocks = materialize(blocks.select("leader", own_part("block"), "node", "signatures"), "blocks")
-    lookups = blocks.select(*_BLOCK, F.explode("signatures").alias("signature")).distinct()
-    partners = lookups.join(postings, "signature").select(*_BLOCK, "node", "size").distinct()
-    partners = materialize(partners, "partners")
 
-    tile_counts = materialize(partners.groupBy(*_BLOCK).agg(parts), "tile-counts")
+def _verify(seats: DataFrame, members: DataFrame, compare: Comparison) -> DataFrame:
+    def verify(tile: pa.Table) -> pa.Table:
+        return _verify_tile(tile, compare)
+
+    tiles = seats.join(members.select("node", "copies", "payload"), "node").groupBy(*_TILE)
+    return materialize(tiles.applyInArrow(verify, "node long, links long, root long"), "links")
+
+
+def _seat_in_tiles(blocks: DataFrame, partners: DataFrame, tile_values: int) -> DataFrame:
+    """One row for each member of each tile, telling whether it `asks`, `answers` or does both."""
+    partners = materialize(partners.select(*_BLOCK, "node", "size").distinct(), "partners")
+    tile_counts = materialize(partners.groupBy(*_BLOCK).agg(_parts(tile_values)), "tile-counts")
     every_tile = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("tile")
     asking = blocks.join(tile_counts, _BLOCK).select(*_BLOCK, every_tile, "node")
-    answering = partners.join(tile_counts, _BLOCK).select(*_BLOCK, own_part("tile"), "node")
+    answering = partners.join(tile_counts, _BLOCK).select(*_BLOCK, _own_part("tile"), "node")
     return (
         asking.withColumn("asks", F.lit(True))
         .unionByName(answering.withColumn("asks", F.lit(False)))

@@ -43,8 +43,7 @@ WITH RECURSIVE texts AS (
     SELECT reachable.doc_id, links.other FROM reachable JOIN links ON reachable.other = links.doc_id
 )
 SELECT doc_id, size AS n_shingles,
-    (SELECT min(other) FROM reachable WHERE doc_id = sizes.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE doc_id = sizes.doc_id) AS n_links
+    (SELECT min(other) FROM reachable WHERE doc_id = sizes.doc_id) AS component_id
 FROM sizes
 """
 

@@ -2,11 +2,12 @@
 
 import random
 import re
+from collections import Counter
 from fractions import Fraction
 
 import pytest
 
-from stationcast.llm import frames
+from stationcast.llm import frames, linking
 from stationcast.llm.components import connected_components
 from stationcast.llm.jaccard_join import jaccard_components, keep_one_per_component
 from stationcast.llm.queries import read_corpus_table, similar_documents
@@ -29,8 +30,12 @@ def brute_force(rows, threshold: str, width: int) -> dict:
     return {key: (len(sets[key]), *found) for key, found in link_all_pairs(sets, linked).items()}
 
 
-def by_id(result) -> dict:
-    return {row.doc_id: (row.n_shingles, row.n_links, row.component_id) for row in result.collect()}
+def assert_equals(result, expected: dict) -> None:
+    rows = result.collect()
+    found = {row.doc_id: (row.n_shingles, row.component_id) for row in rows}
+    assert found == {key: (size, root) for key, (size, _, root) in expected.items()}
+    if "n_links" in result.columns:
+        assert all(row.n_links == expected[row.doc_id][1] for row in rows)
 
 
 def corpus_with_near_copies(seed: int) -> list[tuple[int, str]]:
@@ -51,15 +56,35 @@ def corpus_with_near_copies(seed: int) -> list[tuple[int, str]]:
 @pytest.mark.parametrize(
     ("threshold", "width", "tile_values"), [("0.9", 3, 1 << 18), ("0.8", 5, 3000), ("0.5", 1, 9000)]
 )
-def test_links_and_components_equal_brute_force(spark, threshold, width, tile_values):
+@pytest.mark.parametrize("count_links", [True, False])
+def test_links_and_components_equal_brute_force(spark, threshold, width, tile_values, count_links):
     rows = corpus_with_near_copies(width)
-    found = jaccard_components(table(spark, rows), float(threshold), width, tile_values=tile_values)
-    assert by_id(found) == brute_force(rows, threshold, width)
+    options = {"tile_values": tile_values, "count_links": count_links}
+    found = jaccard_components(table(spark, rows), float(threshold), width, **options)
+    assert ("n_links" in found.columns) == count_links
+    assert_equals(found, brute_force(rows, threshold, width))
+
+
+def test_the_sets_shuffled_for_a_group_of_near_copies_grow_only_with_its_size(spark, monkeypatch):
+    seated, verify = Counter(), linking._verify
+
+    def counting(seats, *arguments):
+        seated.update(row.node // 10_000 for row in seats.collect())
+        return verify(seats, *arguments)
+
+    monkeypatch.setattr(linking, "_verify", counting)
+    rng, rows = random.Random(0), []
+    for size in (1000, 2000):
+        template = " ".join(prose(rng, 200))
+        rows += [(10_000 * size + n, f"{template} page {n}") for n in range(size)]
+    found = jaccard_components(table(spark, rows), tile_values=40_000)
+    assert dict(found.groupBy("component_id").count().collect()) == {10**7: 1000, 2 * 10**7: 2000}
+    assert all(size <= seated[size] < 1.1 * size for size in (1000, 2000))
 
 
 def test_query_equals_brute_force(spark, fleet_dir):
     rows = read_corpus_table(spark, fleet_dir, "documents").select("doc_id", "text").collect()
-    assert by_id(similar_documents(spark, fleet_dir)) == brute_force(rows, "0.9", 3)
+    assert_equals(similar_documents(spark, fleet_dir), brute_force(rows, "0.9", 3))
 
 
 def test_odd_rows_without_any_broadcast(spark, monkeypatch):
@@ -73,8 +98,8 @@ def test_odd_rows_without_any_broadcast(spark, monkeypatch):
     ]
     extra = [(5, "Two Words"), (1, None), (14, "shorter"), (None, "two words")]
     documents = with_clashing_columns(table(spark, rows + extra))
-    found = jaccard_components(documents, 0.9, 3)
-    assert by_id(found) == brute_force(rows, "0.9", 3)
+    found = jaccard_components(documents, 0.9, 3, count_links=True)
+    assert_equals(found, brute_force(rows, "0.9", 3))
 
     kept = keep_one_per_component(documents, found)
     assert kept.columns == documents.columns

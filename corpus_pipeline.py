@@ -1,8 +1,9 @@
 """From raw documents to training shards, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder with the
-`documents`, `labels` and `benchmark` tables. All stages pass further columns through, whatever
-their names, read texts of any length whole, and turn an empty table into an empty table.
+`documents`, `labels` and `benchmark` tables. All stages read texts of any length whole, turn an
+empty table into an empty table, and pass further columns through, whatever their names. Only
+`n_chars` is counted anew by the mixing, and `shard` and `slot` are set by the sharding.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from stationcast.llm.frames import materialize
 from stationcast.llm.jaccard_join import jaccard_components, keep_one_per_component
 from stationcast.llm.mixing import mixed_documents
 from stationcast.llm.quality import assess_quality
-from stationcast.llm.sharding import assign_shards
+from stationcast.llm.sharding import scatter_shards
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,16 +40,16 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat, shorten or drop rows until each source, the null one too, has its share of the words.
 
-    A row comes back up to three times under its own id, and repeated rows each count. Texts
-    without words go.
+    A text comes back up to three times under its own id, and as a row per unbroken passage where
+    only part of it is taken. Repeated rows each count. Texts without words go.
     """
     mixed = mixed_documents(docs, queries.standard_mix(docs))
     return mixed.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row a `shard` out of 24 and a `slot` in it. Equal or null ids share a shard."""
-    return assign_shards(docs, queries.SHARD_WEIGHTS)
+    """Give each row a `shard` out of 24 and a `slot` in it, the repeats of the mix far apart."""
+    return scatter_shards(docs, queries.SHARD_WEIGHTS)
 
 
 STAGES = [

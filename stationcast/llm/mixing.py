@@ -5,27 +5,32 @@ output shard draws from a multinomial how many of its slots each source gets. A
 takes the block that a pseudo-random permutation puts n-th, with a new permutation for each epoch,
 so no block comes twice before all have come once. Slots then meet documents by a join on the block
 number. Texts stay where they are until `render_blocks` or `mixed_documents` asks for them.
+
+Sources, weights and targets are a table throughout, so there may be any number of them.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import cycle
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationcast.llm.arrays import mix, owners_of, ranges_from
-from stationcast.llm.frames import materialize, unpack_row, with_offset
+from stationcast.llm.arrays import mix, ranges_from
+from stationcast.llm.frames import broadcast_if_small, materialize, with_offset
 from stationcast.llm.words import WORD_PATTERN
-from stationcast.operators.partitioning import task_count
+from stationcast.operators.ordering import with_position
+from stationcast.operators.partitioning import spread
 
 _SHARDS_PER_RUN = 64
+_DRAWS_PER_ROW = 1 << 16
+_SALTS = 256
 _SLOT_SCHEMA = "shard long, slot long, source_no long, epoch long, block long, words long"
 
-Weights = Mapping[str | None, float]
+# A table of `source` and `weight`, or a mapping of a few.
+Weights = DataFrame | Mapping[str | None, float]
 
 
 @dataclass(frozen=True)
@@ -45,8 +50,8 @@ class MixSettings:
 class Mix(NamedTuple):
     """A planned mix.
 
-    - `layout` has a row per input row: its `document` (id and content hash), `source`, `source_no`,
-      `size`, `offset` among its source's words, and that source's `source_size` and `target`.
+    - `layout` has a row per input row: its `document` (id and content hash), `source`, a hash of
+      that as `source_no`, `size`, `offset` in the source, and its `source_size` and `target`.
     - `spans` says what fills each `shard` and `slot`: `length` words from word `start` of the
       `document` at `offset` in source `source_no`, as part of `block` in `epoch`.
     """
@@ -56,25 +61,31 @@ class Mix(NamedTuple):
     settings: MixSettings
 
 
-def cycled_weights(sources: DataFrame, pattern: Sequence[float], most: int = 100_000) -> Weights:
+def cycled_weights(sources: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """Repeat a pattern of weights over the values of a column, by code point and with null last."""
-    names = [row[0] for row in sources.distinct().take(most + 1)]
-    if len(names) > most:
-        raise ValueError(f"there are more than {most} sources; group them before weighting")
-    return dict(zip(sorted(names, key=_null_last), cycle(pattern)))
+    names = sources.toDF("source").selectExpr("string(source)").distinct()
+    ordered = names.withColumn("order", F.struct(F.isnull("source"), "source"))
+    ranged = ordered.repartitionByRange("order").withColumn("range", F.spark_partition_id())
+    numbered = with_position(materialize(ranged, "sources"), (), F.col("range"), "order")
+    turn = ((F.col("position") - 1) % len(pattern)).cast("int")
+    return numbered.select("source", F.lit(list(map(float, pattern)))[turn].alias("weight"))
+
 
+def with_capped_targets(sources: DataFrame, settings: MixSettings) -> DataFrame:
+    """Add each stored source's `target`: its share by `weight` of all the `source_size`.
 
-def capped_targets(sizes: np.ndarray, weights: np.ndarray, settings: MixSettings) -> np.ndarray:
-    """Share the words by weight. What exceeds a source's cap is shared again among the others."""
-    caps, targets, free = settings.max_epochs * sizes, np.zeros(len(sizes)), weights > 0
-    while free.any():
-        left = settings.share * sizes.sum() - targets[~free].sum()
-        targets[free] = left * weights[free] / weights[free].sum()
-        if not (over := targets > caps).any():
-            break
-        targets[over] = caps[over]
-        free &= ~over
-    return targets
+    What exceeds a source's cap is shared again among the others, until none is above its own.
+    """
+    cap, weight = settings.max_epochs * F.col("source_size"), F.col("weight")
+    per_weight, capped_before = 0.0, None
+    while True:
+        capped = (weight > 0) & (weight * per_weight >= cap)
+        left = settings.share * F.sum("source_size") - F.sum(F.when(capped, cap).otherwise(0))
+        raised = F.try_divide(left, F.sum(F.when(~capped, weight)))
+        count, level = sources.agg(F.count_if(capped), raised).first()
+        if level is None or count == capped_before:
+            return sources.withColumn("target", F.least(cap, weight * per_weight))
+        per_weight, capped_before = max(per_weight, level), count
 
 
 def mix_sources(
@@ -87,39 +98,30 @@ def mix_sources(
     one without an id. Other columns are ignored, and an empty table gives an empty plan. Only a
     source's last block of an epoch can be short.
     """
-    if not all(0 <= weight < float("inf") for weight in weights.values()):
-        raise ValueError("weights must be finite and not negative")
-    spark, names = documents.sparkSession, sorted(weights, key=_null_last)
     words = F.regexp_count(F.col(settings.text_column).cast("string"), F.lit(WORD_PATTERN))
-    numbers = pa.table({"name": pa.array(names, pa.string()), "source_no": np.arange(len(names))})
-    sized = (
-        documents.select(
-            _identity(settings),
-            F.col(settings.source_column).cast("string").alias("source"),
-            F.coalesce(words, F.lit(0)).cast("long").alias("size"),
-        )
-        .join(F.broadcast(spark.createDataFrame(numbers)), F.expr("source <=> name"), "left")
-        .drop("name")
-        .fillna(len(names), "source_no")
+    sized = documents.select(
+        _identity(settings),
+        F.struct(F.col(settings.source_column).cast("string").alias("source")).alias("name"),
+        F.coalesce(words, F.lit(0)).cast("long").alias("size"),
+    ).withColumn("order", F.xxhash64(F.lit(settings.seed), "document"))
+    sized = materialize(sized, "word-counts").withColumn("salt", F.pmod("order", _SALTS))
+
+    # A source's row goes to each salt that its documents have, so a large one meets many tasks.
+    totals = [F.sum("size").alias("source_size"), F.collect_set("salt").alias("salts")]
+    sources = (
+        sized.groupBy("name")
+        .agg(*totals)
+        .join(_weight_table(documents.sparkSession, weights), "name", "left")
+        .withColumn("source_no", F.xxhash64("name", F.isnull("name.source")))
     )
-    sized = materialize(sized, "word-counts")
-
-    # All sources without a weight share the last number.
-    sizes = np.zeros(len(names) + 1, np.int64)
-    for number, size in sized.groupBy("source_no").sum("size").collect():
-        sizes[number] = size
-    targets = capped_targets(sizes, np.array([*map(weights.get, names), 0], float), settings)
-    quotas = np.minimum(np.rint(targets), np.floor(settings.max_epochs * sizes)).astype(np.int64)
-    plan = pa.table({"source_no": np.arange(len(sizes)), "source_size": sizes, "target": targets})
-
-    shuffled = sized.withColumn("order", F.xxhash64(F.lit(settings.seed), "document"))
-    layout = with_offset(shuffled, "source_no", ["order", "document"], F.col("size")).drop("order")
-    layout = layout.join(F.broadcast(spark.createDataFrame(plan)), "source_no")
+    sources = with_capped_targets(materialize(sources.fillna(0, "weight"), "sources"), settings)
+    salted = sources.withColumn("salt", F.explode("salts")).drop("salts", "weight")
+    name_bytes = F.zeroifnull(F.octet_length("name.source"))
+    placed = sized.join(broadcast_if_small(salted, 32 + name_bytes), ["name", "salt"])
+    layout = with_offset(placed, "source_no", ["order", "document"], F.col("size"))
+    layout = layout.withColumn("source", F.col("name.source")).drop("name", "salt", "order")
     layout = materialize(layout, "layout")
-    schedule = _Schedule(sizes, quotas, settings)
-    runs = spark.range(0, schedule.runs, 1, max(1, min(schedule.runs, task_count(spark))))
-    slots = runs.mapInArrow(schedule.slots, _SLOT_SCHEMA)
-    return Mix(layout, _fill(slots, layout, settings), settings)
+    return Mix(layout, _fill(_slots(sources, settings), layout, settings), settings)
 
 
 def words_taken(plan: Mix) -> DataFrame:
@@ -137,7 +139,10 @@ def words_taken(plan: Mix) -> DataFrame:
 
 
 def render_blocks(documents: DataFrame, plan: Mix) -> DataFrame:
-    """The mix itself: per `shard` and `slot` the block's `words`, and the `ids` they come from."""
+    """The mix itself: per `shard` and `slot` the block's `words`, and the `ids` they come from.
+
+    A null or blank text is in no block, a long one in many, and a repeated row counts each time.
+    """
     words = F.regexp_extract_all(F.col("row")[plan.settings.text_column], F.lit(WORD_PATTERN), 0)
     wanted = plan.spans.groupBy("document", "offset").agg(
         F.collect_list(F.struct("shard", "slot", "start", "length")).alias("spans")
@@ -158,22 +163,30 @@ def render_blocks(documents: DataFrame, plan: Mix) -> DataFrame:
 
 
 def mixed_documents(documents: DataFrame, plan: Mix) -> DataFrame:
-    """The mix as documents: a row once for each epoch that takes from it, with all its columns.
+    """The mix as documents: a row for each unbroken passage that an epoch takes, with all columns.
 
-    A text that is taken whole is unchanged. Otherwise it is cut down to the words taken, each with
-    the white space after it.
+    A text that is taken whole is unchanged. A passage keeps the white space after each word.
     """
     text = F.col("row")[plan.settings.text_column]
+    starts, ends = F.collect_list("start"), F.collect_list(F.col("start") + F.col("length"))
+    # Where one span ends just as another begins, the passage goes on.
+    passages = F.arrays_zip(
+        F.sort_array(F.array_except(starts, ends)), F.sort_array(F.array_except(ends, starts))
+    )
     wanted = plan.spans.groupBy("document", "offset", "epoch", "size").agg(
-        F.sort_array(F.collect_list(F.struct("start", "length"))).alias("spans"),
+        passages.cast("array<struct<start: int, stop: int>>").alias("passages"),
         (F.sum("length") < F.col("size")).alias("cut"),
     )
-    words = F.when(F.col("cut"), F.regexp_extract_all(text, F.lit(rf"{WORD_PATTERN}\s*"), 0))
-    taken = F.expr("flatten(transform(spans, span -> slice(words, span.start + 1, span.length)))")
-    rows = _with_rows(wanted, documents, plan.settings).withColumn("words", _once(words))
-    shortened = F.when(F.col("cut"), F.array_join(taken, "")).otherwise(text)
-    changed = F.col("row").withField(plan.settings.text_column, shortened)
-    return unpack_row(rows.select(changed.alias("row")), {})
+
+    def cut_out(words: Column) -> Column:
+        slices = F.transform("passages", lambda p: F.slice(words, p.start + 1, p.stop - p.start))
+        return F.transform(slices, lambda taken: F.array_join(taken, ""))
+
+    # The one-element array makes Spark split a text once, rather than once for every passage.
+    words = F.array(F.regexp_extract_all(text, F.lit(rf"{WORD_PATTERN}\s*"), 0))
+    texts = F.when(F.col("cut"), F.transform(words, cut_out)[0]).otherwise(F.array(text))
+    changed = F.transform(texts, lambda new: F.col("row").withField(plan.settings.text_column, new))
+    return _with_rows(wanted, documents, plan.settings).select(F.inline(changed))
 
 
 def permute(indices: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -203,50 +216,72 @@ def draw_counts(slots: int, left: np.ndarray, random: np.random.Generator) -> np
     return counts
 
 
-class _Schedule:
+def _weight_table(spark: SparkSession, weights: Weights) -> DataFrame:
+    """One checked `weight` per source's `name`. Those given for the same source add up."""
+    if not isinstance(weights, DataFrame):
+        columns = [pa.array([*weights], pa.string()), pa.array([*weights.values()], pa.float64())]
+        weights = spark.createDataFrame(pa.table(columns, ["source", "weight"]))
+    weight = F.col("weight").cast("double")
+    refusal = F.raise_error("weights must be finite and not negative")
+    checked = F.when((weight >= 0) & (weight < float("inf")), weight).otherwise(refusal)
+    name = F.struct(F.col("source").cast("string").alias("source")).alias("name")
+    return weights.groupBy(name).agg(F.sum(checked).alias("weight"))
+
+
+def _slots(sources: DataFrame, settings: MixSettings) -> DataFrame:
     """Which block each slot takes.
 
-    Shards are drawn in runs. Every run holds the same share of each source's blocks, so runs
-    can be drawn independently and the totals are still exact.
+    Shards are drawn in runs. Every run holds the same share of each source's draws, so runs can be
+    drawn independently and the totals are still exact.
     """
-
-    def __init__(self, sizes: np.ndarray, quotas: np.ndarray, settings: MixSettings):
-        self.sizes, self.quotas, self.settings = sizes, quotas, settings
-        self.blocks = -(-sizes // settings.block_words)
-        epochs, rest = np.divmod(quotas, np.maximum(sizes, 1))
-        self.draws = epochs * self.blocks - (-rest // settings.block_words)
-        self.shards = -(-int(self.draws.sum()) // settings.shard_blocks)
-        self.runs = -(-self.shards // _SHARDS_PER_RUN)
-
-    def slots(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number in batch["id"].to_pylist():
-                first = number * _SHARDS_PER_RUN
-                yield from self._run(first, min(first + _SHARDS_PER_RUN, self.shards))
-
-    def _run(self, first: int, end: int) -> Iterator[pa.RecordBatch]:
-        drawn, goal = (
-            (self.draws.astype(object) * shard // self.shards).astype(np.int64)
-            for shard in (first, end)
-        )
-        for shard in range(first, end):
-            random = np.random.default_rng([self.settings.seed, shard])
-            counts = draw_counts((goal - drawn).sum() // (end - shard), goal - drawn, random)
-            sources, draws = owners_of(counts), ranges_from(drawn, counts)
-            slots = {"shard": np.full(len(draws), shard), "slot": random.permutation(len(draws))}
-            yield pa.record_batch(slots | self._blocks_of(sources, draws))
-            drawn += counts
-
-    def _blocks_of(self, sources: np.ndarray, draws: np.ndarray) -> dict[str, np.ndarray]:
-        """Whole blocks are permuted, a short one ends its epoch, and the quota cuts the last."""
-        width, sizes = self.settings.block_words, self.sizes[sources]
-        epochs, turns = np.divmod(draws, self.blocks[sources])
-        words = np.minimum(sizes, self.quotas[sources] - epochs * sizes) - turns * width
-        keys = mix(mix(mix(sources) + self.settings.seed) + epochs.view(np.uint64))
-        blocks, whole = turns.copy(), turns < sizes // width
-        blocks[whole] = permute(turns[whole], sizes[whole] // width, keys[whole])
-        words = words.clip(0, width)
-        return {"source_no": sources, "epoch": epochs, "block": blocks, "words": words}
+    size, width = F.col("source_size"), settings.block_words
+    quota = F.least(F.rint("target"), F.floor(settings.max_epochs * size)).cast("long")
+    whole_epochs = F.expr("quota DIV source_size") * F.ceil(size / width)
+    planned = (
+        sources.select("source_no", size, quota.alias("quota"))
+        .where("quota > 0")
+        .withColumn("draws", whole_epochs + F.ceil(F.col("quota") % size / width))
+    )
+    shards = -(-(planned.agg(F.sum("draws")).first()[0] or 0) // settings.shard_blocks)
+    # The phase scatters the sources that have fewer draws than there are runs.
+    phase = (F.pmod(F.xxhash64(F.lit(settings.seed), "source_no"), 2**40) + 0.5) / 2**40
+    share = (F.col("draw") + phase) / F.col("draws")
+    run = F.floor(F.least(share * shards, F.lit(shards - 1)) / _SHARDS_PER_RUN)
+
+    def draw_shards(draws: pa.Table) -> pa.Table:
+        first = draws["run"][0].as_py() * _SHARDS_PER_RUN
+        return _draw_run(draws, range(first, min(first + _SHARDS_PER_RUN, shards)), settings)
+
+    firsts = F.expr(f"explode(sequence(0, draws - 1, {_DRAWS_PER_ROW}))")
+    each = F.expr(f"explode(sequence(first, least(first + {_DRAWS_PER_ROW}, draws) - 1))")
+    draws = spread(planned.withColumn("first", firsts)).withColumn("draw", each)
+    return draws.withColumn("run", run).groupBy("run").applyInArrow(draw_shards, _SLOT_SCHEMA)
+
+
+def _draw_run(draws: pa.Table, shards: range, settings: MixSettings) -> pa.Table:
+    draws = draws.sort_by([("source_no", "ascending"), ("draw", "ascending")])
+    _, next_rows, left = np.unique(draws["source_no"], return_index=True, return_counts=True)
+    filled = []
+    for shard in shards:
+        random = np.random.default_rng([settings.seed, shard])
+        counts = draw_counts(left.sum() // (shards.stop - shard), left, random)
+        rows = ranges_from(next_rows, counts)
+        slots = {"shard": np.full(len(rows), shard), "slot": random.permutation(len(rows))}
+        filled.append(pa.table(slots | _blocks_of(draws.take(rows), settings)))
+        next_rows, left = next_rows + counts, left - counts
+    return pa.concat_tables(filled)
+
+
+def _blocks_of(draws: pa.Table, settings: MixSettings) -> dict[str, np.ndarray]:
+    """Whole blocks are permuted, a short one ends its epoch, and the quota cuts the last."""
+    names, width = ("source_no", "source_size", "quota", "draw"), settings.block_words
+    sources, sizes, quotas, numbers = (draws[name].to_numpy() for name in names)
+    epochs, turns = np.divmod(numbers, -(-sizes // width))
+    words = np.minimum(sizes, quotas - epochs * sizes) - turns * width
+    keys = mix(mix(mix(sources) + settings.seed) + epochs.view(np.uint64))
+    blocks, whole = turns.copy(), turns < sizes // width
+    blocks[whole] = permute(turns[whole], sizes[whole] // width, keys[whole])
+    return {"source_no": sources, "epoch": epochs, "block": blocks, "words": words.clip(0, width)}
 
 
 def _once(words: Column) -> Column:
@@ -254,10 +289,6 @@ def _once(words: Column) -> Column:
     return F.explode(F.array(words))
 
 
-def _null_last(name: str | None) -> tuple[bool, str]:
-    return name is None, name or ""
-
-
 def _identity(settings: MixSettings) -> Column:
     source = F.col(settings.source_column).cast("string")
     text = F.col(settings.text_column).cast("string")

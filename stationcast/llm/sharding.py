@@ -11,7 +11,7 @@ from math import isfinite
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.llm.frames import unpack_row, with_offset
+from stationcast.llm.frames import materialize, unpack_row, with_offset
 from stationcast.sources.folders import store
 
 
@@ -41,14 +41,26 @@ def assign_shards(
     through, whatever they hold, and an empty table stays empty.
     """
     key, row = F.col(key_column).cast("string"), F.struct("*")
-    keyed = rows.select(key.alias("key"), row.alias("row")).withColumns(
-        {
-            "shard": rendezvous_shard(F.col("key"), weights),
-            "order": F.xxhash64(F.col("row").cast("string")),
-        }
+    keyed = rows.select(key.alias("key"), row.alias("row"))
+    return _place(keyed.withColumn("order", F.xxhash64(F.col("row").cast("string"))), weights)
+
+
+def scatter_shards(rows: DataFrame, weights: Sequence[float]) -> DataFrame:
+    """Like `assign_shards`, for rows that repeat on purpose, such as the epochs of a mix.
+
+    A row's key is its content and its number among equal rows. Repeats thus land in shards and
+    slots that have nothing to do with one another, and still move only when they must.
+    """
+    text = F.col("row").cast("string")
+    content = F.concat_ws("/", F.xxhash64(text), F.xxhash64(F.lit(1), text)).alias("content")
+    # Equal rows are counted before the shuffle and multiplied again after it.
+    distinct = rows.select(F.struct("*").alias("row")).groupBy(content)
+    copies = distinct.agg(F.first("row").alias("row"), F.count("*").alias("count"))
+    keyed = copies.withColumn("copy", F.expr("explode(sequence(1, count))")).select(
+        F.concat_ws("/", "content", "copy").alias("key"), "row"
     )
-    placed = with_offset(keyed, "shard", ["order", "key"], F.lit(1))
-    return unpack_row(placed, {"shard": F.col("shard"), "slot": F.col("offset")})
+    keyed = materialize(keyed, "copies")
+    return _place(keyed.withColumn("order", F.xxhash64(F.lit("slot"), "key")), weights)
 
 
 def write_shards(sharded: DataFrame, folder: str, rows_per_file: int = 100_000) -> DataFrame:
@@ -59,3 +71,9 @@ def write_shards(sharded: DataFrame, folder: str, rows_per_file: int = 100_000)
     parts = sharded.withColumn("part", F.expr(f"slot DIV {rows_per_file}"))
     ordered = parts.repartition("shard", "part").sortWithinPartitions("shard", "part", "slot")
     return store(ordered, folder, ["shard", "part"])
+
+
+def _place(keyed: DataFrame, weights: Sequence[float]) -> DataFrame:
+    sharded = keyed.withColumn("shard", rendezvous_shard(F.col("key"), weights))
+    placed = with_offset(sharded, "shard", ["order", "key"], F.lit(1))
+    return unpack_row(placed, {"shard": F.col("shard"), "slot": F.col("offset")})

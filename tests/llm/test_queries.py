@@ -2,7 +2,7 @@
 
 import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,7 +74,8 @@ def test_each_stage_acts_on_planted_and_odd_rows(spark, fleet_dir):
     assert ids["decontamination"] == Counter([*range(31), None])
     assert ids["near_duplicates"] == ids["decontamination"] + Counter([60])
     assert ids["quality"] == ids["near_duplicates"] + Counter([3, 50, 51])
-    assert ids["sharding"] == ids["mixing"] and max(ids["mixing"].values()) == 3
+    repeats = Counter((row.doc_id, row.text) for row in results["mixing"])
+    assert ids["sharding"] == ids["mixing"] and max(repeats.values()) == 3
 
     def words_by_source(name):
         return Counter(row.source for row in results[name] for _ in row.text.split())
@@ -85,6 +86,20 @@ def test_each_stage_acts_on_planted_and_odd_rows(spark, fleet_dir):
     assert docs.where(F.col("n_chars") != F.length("text")).count() == 0
 
 
+def test_the_pipeline_scatters_repeats_and_keeps_passages_unbroken(spark, fleet_dir):
+    given = queries.read_corpus_table(spark, fleet_dir, "documents")
+    originals, places = dict(given.select("doc_id", "text").collect()), defaultdict(list)
+    rows = corpus_pipeline.run(spark, fleet_dir).collect()
+    for row in rows:
+        assert row.text in originals[row.doc_id]
+        places[row.doc_id, row.text].append(row.shard)
+    repeated = [shards for shards in places.values() if len(shards) > 1]
+    assert sum(len(set(shards)) == 1 for shards in repeated) < 0.1 * len(repeated)
+    sizes = Counter(row.shard for row in rows)
+    gapless = [(shard, slot) for shard in range(24) for slot in range(sizes[shard])]
+    assert sorted((row.shard, row.slot) for row in rows) == gapless
+
+
 def test_stages_accept_an_empty_table_and_null_texts(spark, fleet_dir):
     schema = queries.read_corpus_table(spark, fleet_dir, "documents").schema.toDDL()
     nulls = table(spark, [(1, None, None, None, None), (2, "", None, None, None)], schema)

@@ -2,18 +2,18 @@
 
 from functools import cached_property
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from stationcast.llm.arrays import as_lists, from_lists
+from stationcast.llm.arrays import from_lists
 from stationcast.llm.words import byte_spans, joined_bytes, word_edges
 
 # A worker remembers the ids of this many words, in some tens of megabytes, and then starts anew.
 _REMEMBERED_WORDS = 2_000_000
-_WORDS_PER_CALL = 256
 
 _PROBE = "It's  a test, e.g.\n\n\tof 1.5 naïve ones... 東京 ."
 
@@ -29,7 +29,8 @@ class TextEncoder:
     def __init__(self, tokenizer_file: str, end_id: int, wordwise: bool = False):
         self.definition = Path(tokenizer_file).read_text(encoding="utf-8")
         self.end_id, self.wordwise = end_id, wordwise
-        self.dtype = np.min_scalar_type(max(end_id, *self._tokenizer.get_vocab().values()))
+        highest = max(end_id, *self._tokenizer.get_vocab().values())
+        self.id_lists = pa.list_(pa.from_numpy_dtype(np.min_scalar_type(highest)))
         probe = pa.array([_PROBE])
         if wordwise and self._by_words(probe) != self._by_texts(probe):
             raise ValueError(f"{tokenizer_file} does not encode a text word by word")
@@ -53,13 +54,21 @@ class TextEncoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _plain_words_are_only_lowered(self) -> bool:
+        """Whether a word of ASCII letters can skip the steps before the model, which cost most."""
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        direct = [token.id for token in self._tokenizer.model.tokenize(ascii_letters.lower())]
+        agrees = direct == self._tokenizer.encode(ascii_letters, add_special_tokens=False).ids
+        return agrees and not any(token.content.isalpha() for token in added)
+
     @cached_property
     def _remembered(self) -> pa.RecordBatch:
         return self._encode_words(pa.array([], pa.binary()))
 
     def _by_texts(self, texts: pa.Array) -> pa.ListArray:
         encoded = (self._tokenizer.encode(t, add_special_tokens=False) for t in _decoded(texts))
-        return pa.array([each.ids for each in encoded], pa.list_(pa.from_numpy_dtype(self.dtype)))
+        return pa.array([each.ids for each in encoded], self.id_lists)
 
     def _by_words(self, texts: pa.Array) -> pa.ListArray:
         data, bounds = joined_bytes(texts)
@@ -82,17 +91,19 @@ class TextEncoder:
         return self._remembered["ids"].take(rows)
 
     def _encode_words(self, words: pa.Array) -> pa.RecordBatch:
-        decoded, ids, counts = _decoded(words), [], np.zeros(len(words), np.int64)
-        for start in range(0, len(decoded), _WORDS_PER_CALL):
-            some = decoded[start : start + _WORDS_PER_CALL]
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoded.ids
-            np.add.at(counts[start:], np.array(encoded.word_ids, np.int64), 1)
-        return pa.record_batch({"word": words, "ids": as_lists(np.array(ids, self.dtype), counts)})
+        tokenize, direct = self._tokenizer.model.tokenize, self._plain_words_are_only_lowered
+        ids = [
+            [token.id for token in tokenize(word.lower())]
+            if direct and word.isascii() and word.isalpha()
+            else self._tokenizer.encode(word, add_special_tokens=False).ids
+            for word in _decoded(words)
+        ]
+        return pa.record_batch({"word": words, "ids": pa.array(ids, self.id_lists)})
 
 
 def _decoded(texts: pa.Array) -> list[str]:
-    return [(text or b"").decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()]
+    raw = texts.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return [(text or b"").decode(errors="replace") for text in raw]
 
 
 def _without_final_stops(

@@ -1,4 +1,4 @@
-"""Preparing text corpora for language-model training: filter, de-duplicate, mix and shard.
+"""Preparing text corpora for language-model training: filter, de-duplicate, mix and tokenise.
 
 Each operator has a module of its own, and `queries` applies them to a folder of tables. Nothing
 else in the library depends on this package.

@@ -124,7 +124,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place every document in one of 24 shards, and show where a 25th shard would put it."""
+    """Place every document in one of 24 shards, and show where a 25th shard would put it.
+
+    A null text has size 8 and a null `text_crc32`.
+    """
     records = read_corpus_table(spark, data_dir, "documents").select(
         "doc_id",
         (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 8).alias("size"),

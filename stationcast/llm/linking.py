@@ -26,6 +26,9 @@ Comparison = Callable[[pa.ListArray, pa.ListArray], np.ndarray]
 TILE_VALUES = 1 << 18
 _MEMBER_OVERHEAD = 192
 
+# Comparing all pairs of so few blocks costs about as much as connecting them first would.
+_FEW_BLOCKS = 2
+
 _BLOCK = ["leader", "block"]
 _TILE = [*_BLOCK, "tile"]
 _OUTSIDE = "(leader.settled = root) IS NOT TRUE"
@@ -48,7 +51,7 @@ def link_members(
     A link must be found by the member with the longer payload, or of equally long ones by the
     larger node. Only that direction counts, so no link is counted twice.
     """
-    blocks = _blocks(probes, tile_values)
+    blocks = _blocks(materialize(probes, "probes"), tile_values)
     partners = _lookups(blocks).join(postings, "signature")
     found = _verify(_seat_in_tiles(blocks, partners, tile_values), members, compare)
     roots = connected_components(_edges(found))
@@ -68,16 +71,40 @@ def connect_members(
 ) -> DataFrame:
     """The same components as `link_members`, as each `node` with a smaller one as `component_id`.
 
-    A group of mutual near copies costs work in proportion to its size. Each block is first compared
-    within itself, with its leader, and with an anchor that ties all blocks of that leader together.
+    A group of mutual near copies costs work in proportion to its size. Each of its blocks is first
+    compared within itself, with its leader, and with an anchor that ties all the blocks together.
     Members that have joined their anchor then look only at what lies outside its component.
     """
-    blocks = _blocks(probes, tile_values)
-    present = F.explode(F.array("node", "leader", "anchor")).alias("node")
-    roles = {"tile": F.lit(0), "asks": F.lit(True), "answers": F.lit(True)}
-    seats = blocks.select(*_BLOCK, present).distinct().withColumns(roles)
-    forest = connected_components(_edges(_verify(seats, members, compare)))
+    blocks = _blocks(materialize(probes, "probes"), tile_values)
+    crowded = blocks.where(F.col("blocks") > _FEW_BLOCKS)
+    if crowded.isEmpty():
+        partners, forest = _lookups(blocks).join(postings, "signature"), None
+    else:
+        present = F.explode(F.array("node", "leader", "anchor")).alias("node")
+        roles = {"tile": F.lit(0), "asks": F.lit(True), "answers": F.lit(True)}
+        seats = crowded.select(*_BLOCK, present).distinct().withColumns(roles)
+        forest = connected_components(_edges(_verify(seats, members, compare)))
+        blocks, partners = _unconnected(blocks, postings, forest, tile_values)
+    edges = _edges(_verify(_seat_in_tiles(blocks, partners, tile_values), members, compare))
+    roots = connected_components(edges if forest is None else edges.union(forest))
+    return roots.toDF("node", "component_id")
+
+
+def spread_to_copies(rows: DataFrame, linked: DataFrame) -> DataFrame:
+    """Give rows with an `id`, and the `node` and `copies` that stand for it, their node's result.
+
+    Copies link with each other. A row without a node links with nothing.
+    """
+    n_links = F.coalesce("n_links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
+    return rows.join(linked, "node", "left").withColumns(
+        {"n_links": n_links, "component_id": F.coalesce("component_id", "node", "id")}
+    )
+
 
+def _unconnected(
+    blocks: DataFrame, postings: DataFrame, forest: DataFrame, tile_values: int
+) -> tuple[DataFrame, DataFrame]:
+    """New blocks, with the members that have joined their anchor apart, and their partners."""
     homes = forest.union(forest.select("root", "root").distinct())
     anchors = blocks.select(*_BLOCK, F.col("anchor").alias("node")).distinct().join(homes, "node")
     anchored = blocks.join(anchors.select(*_BLOCK, F.col("root").alias("home")), _BLOCK, "left")
@@ -91,20 +118,7 @@ def connect_members(
     shelved = materialize(shelved, "shelves")
     shelves = shelved.select("shelf").distinct().select("shelf", "shelf.*")
     outside = _lookups(blocks).join(shelves, "signature").where(_OUTSIDE)
-    partners = outside.select(*_BLOCK, "shelf").join(shelved, "shelf")
-    found = _verify(_seat_in_tiles(blocks, partners, tile_values), members, compare)
-    return connected_components(_edges(found).union(forest).distinct()).toDF("node", "component_id")
-
-
-def spread_to_copies(rows: DataFrame, linked: DataFrame) -> DataFrame:
-    """Give rows with an `id`, and the `node` and `copies` that stand for it, their node's result.
-
-    Copies link with each other. A row without a node links with nothing.
-    """
-    n_links = F.coalesce("n_links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
-    return rows.join(linked, "node", "left").withColumns(
-        {"n_links": n_links, "component_id": F.coalesce("component_id", "node", "id")}
-    )
+    return blocks, outside.select(*_BLOCK, "shelf").join(shelved, "shelf")
 
 
 def _parts(tile_values: int) -> Column:
@@ -118,8 +132,9 @@ def _own_part(name: str) -> Column:
 def _blocks(probes: DataFrame, tile_values: int) -> DataFrame:
     """Divide each leader's probes into blocks, and pick one of them at random as their `anchor`."""
     summary = [_parts(tile_values), F.min_by("node", F.xxhash64("node")).alias("anchor")]
-    blocks = with_group_summary(materialize(probes, "probes"), ["leader"], summary, ["node"])
-    return materialize(blocks.withColumn("block", _own_part("block")).drop("parts"), "blocks")
+    summarised = with_group_summary(probes, ["leader"], summary, ["node"])
+    blocks = summarised.select("*", _own_part("block")).withColumnRenamed("parts", "blocks")
+    return materialize(blocks, "blocks")
 
 
 def _lookups(blocks: DataFrame) -> DataFrame:
@@ -127,7 +142,7 @@ def _lookups(blocks: DataFrame) -> DataFrame:
 
 
 def _edges(found: DataFrame) -> DataFrame:
-    return found.where("root < node").select("node", "root").distinct()
+    return found.where("root < node").select("node", "root")
 
 
 def _verify(seats: DataFrame, members: DataFrame, compare: Comparison) -> DataFrame:

@@ -89,7 +89,8 @@ def fit_language_model(
     At most `sample_size` distinct texts are fitted, chosen by hash in equal numbers per language,
     each whole and in three short excerpts. That also bounds the model, which takes 128 KB a
     machine. A language outside `families` is a family of its own. Rows without a language or
-    without a letter are ignored, and an empty table gives a model that knows no language.
+    without a letter are ignored, and so are other columns, whatever their names. An empty table
+    gives a model that knows no language.
     """
     labelled = documents.select(
         F.col(language_column).alias("language"), F.make_valid_utf8(text_column).alias("text")

@@ -92,7 +92,8 @@ def fit_line_model(
     Lines take the label of their document. Up to `sample_size` documents are chosen by hash and cut
     into pieces of 32 lines, of which again up to `sample_size` are fitted. Some pieces are spliced
     to the next one, so that the field also sees quality change in mid-text. Repeated rows count
-    once. Without any labels, the model gives every line a probability of 0.9.
+    once, and other columns are ignored, whatever their names. Without any labels, the model gives
+    every line a probability of 0.9.
     """
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     marks = labels.select(id_column, F.col(label_column).cast("int")).toDF("id", "good")

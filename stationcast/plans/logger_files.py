@@ -17,6 +17,7 @@ from stationcast.jobs.preprocessing import (
 from stationcast.jobs.publishing import publish_forecasts
 from stationcast.jobs.study import forecast_from_logger_folders, study_logger_folders, study_sources
 from stationcast.jobs.training import load_fleet_models, train_fleet
+from stationcast.learning.models import flat_weights
 from stationcast.operators.cleaning import FILE_ORDER, dedupe_first, union_sources
 from stationcast.operators.logger_parsing import (
     NoDataFilesError,
@@ -80,12 +81,12 @@ def train_evaluate_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
     errors = baseline.where("metric = 'mae'")
     summary = models.join(errors, "station_id", "left").join(published, [*STATION, "model_id"])
-    return summary.selectExpr(
+    return summary.withColumn("weights", flat_weights(layers=3)).selectExpr(
         *STATION,
         "train_windows",
         "coalesce(pairs, 0) AS test_windows",
         *BOUNDS,
-        "concat(flatten(w1), b1, flatten(w2), b2, flatten(w3), b3) AS weights",
+        "weights",
         "model AS mae",
         "persistence AS persistence_mae",
         "ts",

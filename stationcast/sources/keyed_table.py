@@ -144,7 +144,7 @@ class KeyedTable:
         while end > since:
             merge, covered = self._folder(_MERGES, end - 1), merged_versions(end, self.fan_in)
             if len(covered) > 1 and covered.start >= since and is_complete(self.spark, merge):
-                held = months.intersection(folders.entry_names(self.spark, merge))
+                held = months and months.intersection(folders.entry_names(self.spark, merge))
                 merges += [merge] if days is None else [child(merge, month) for month in held]
                 end = covered.start
             else:

@@ -7,6 +7,7 @@ index, so listing and reading scale with the executors at any number of files.
 import os
 import posixpath
 from collections.abc import Iterator
+from contextlib import suppress
 from itertools import islice
 from math import ceil, inf
 from pathlib import Path
@@ -72,7 +73,10 @@ def _descend(entries: DataFrame, base: str, levels: float) -> DataFrame:
             yield entry
             return
         for found in os.scandir(f"{base}/{entry['location']}"):
-            if not found.name.startswith((".", "_")):
+            if found.name.startswith((".", "_")):
+                continue
+            # An uploader may move an entry away while it is being listed, or leave a dead link.
+            with suppress(FileNotFoundError):
                 location, status = posixpath.join(entry["location"], found.name), found.stat()
                 size = None if found.is_dir() else status.st_size
                 listed = {"location": location, "size": size, "modified": status.st_mtime_ns}

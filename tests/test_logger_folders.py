@@ -79,6 +79,13 @@ def test_both_ways_of_opening_a_folder_agree_on_odd_names_and_vanished_files(spa
             assert sorted(found) == sorted(expected.items())
 
 
+def test_a_dead_link_does_not_stop_the_listing(spark, tmp_path):
+    put(tmp_path, {"7/data/04/01/a_msgg10m.dat": logger_text()})
+    (tmp_path / "7/data/04/01/b_msgg10m.dat").symlink_to(tmp_path / "nowhere")
+    listed = list_logger_files(spark, str(tmp_path)).collect()
+    assert [row.path for row in listed] == ["data/04/01/a_msgg10m.dat"]
+
+
 @pytest.mark.parametrize(("range_bytes", "piece_lines"), [(150, 4096), (1 << 20, 3)])
 def test_random_files_in_tiny_pieces_give_the_same_lines_and_verdicts(
     spark, tmp_path, monkeypatch, range_bytes, piece_lines

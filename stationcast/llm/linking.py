@@ -113,9 +113,10 @@ def _unconnected(
     blocks = _blocks(probes.select("leader", "node", "size", "signatures"), tile_values)
 
     # Each list is divided by component, so a block passes over its own in one step.
-    shelf = F.struct("signature", "root").alias("shelf")
-    shelved = postings.join(homes, "node", "left").select(shelf, "node", "size")
-    shelved = materialize(shelved, "shelves")
+    listed = postings.groupBy("node", "size").agg(F.collect_set("signature").alias("signatures"))
+    own = F.transform("signatures", lambda entry: F.struct(entry.alias("signature"), "root"))
+    shelved = listed.join(homes, "node", "left").withColumn("shelf", F.explode(own))
+    shelved = materialize(shelved.select("shelf", "node", "size"), "shelves")
     shelves = shelved.select("shelf").distinct().select("shelf", "shelf.*")
     outside = _lookups(blocks).join(shelves, "signature").where(_OUTSIDE)
     return blocks, outside.select(*_BLOCK, "shelf").join(shelved, "shelf")

@@ -56,11 +56,14 @@ class DualTreeSearch:
     """The `count` best documents of each query, among all the blocks of documents added so far.
 
     `rarity` has a number for every coordinate, lowest for the one that most vectors have. No vector
-    may be empty. Scores found in one block prune the next. `products` counts the pairs of nodes,
-    leaves too, that had to be multiplied.
+    may be empty. Scores found in one block prune the next, and so do from the start the `floors`:
+    for each query, the lowest score of interest. `products` counts the pairs of nodes, leaves too,
+    that had to be multiplied.
     """
 
-    def __init__(self, queries: Vectors, rarity: np.ndarray, count: int):
+    def __init__(
+        self, queries: Vectors, rarity: np.ndarray, count: int, floors: np.ndarray | int = 1
+    ):
         self.rarity, self.count, self.products = rarity, count, 0
         self._order = _alike_together(queries, rarity)
         self._queries = [queries.take(self._order)]
@@ -68,7 +71,7 @@ class DualTreeSearch:
             self._queries.append(_sparse_parents(self._queries[-1]))
         self._starts = [bounds_of(level.sizes) for level in self._queries]
         self._best: pa.Table | None = None
-        self._set_thresholds(np.ones(len(self._order), np.int64))
+        self._set_thresholds(np.full(len(self._order), floors, np.int64)[self._order])
 
     def add(self, ids: pa.Array, documents: Vectors) -> None:
         """Search a block of documents. Its tree is dense: a value per node and coordinate."""
@@ -87,7 +90,7 @@ class DualTreeSearch:
                 self._admit(pairs.queries, pairs.bounds, ids.take(pairs.documents))
 
     def best(self) -> pa.Table | None:
-        """The hits as the `query`'s position, `score` and `id`; none if no score was above 0."""
+        """The hits as the `query`'s position, `score` and `id`; none if none reached its floor."""
         if self._best is None:
             return None
         positions = self._order[self._best["query"].to_numpy()]

@@ -4,17 +4,23 @@ Queries are taken in batches of bounded size. For a batch, one pass reduces ever
 length and the counts of the batch's terms. The corpus statistics come from that much smaller table,
 and then each task runs a dual-tree search over its share of it. Texts are never shuffled, only
 each task's best hits. Scores are whole numbers, so they do not depend on the order of additions.
+
+A task that knew only its own documents would prune little, and report a full list for every query.
+A large corpus is therefore searched in waves of growing size. The k-th best score of the earlier
+waves is a floor for the next, so a wave reports some hundred hits a query, however many tasks run.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,14 +36,17 @@ _IN_TERM = np.array([code >= 0x80 or chr(code).isalnum() for code in range(256)]
 # Tasks' hits for one query are merged in this many groups first, and then once more.
 _MERGE_GROUPS = 256
 
+# Each wave multiplies the documents searched so far by 2 ** _WAVE_BITS.
+_WAVE_BITS = 5
+
 
 @dataclass(frozen=True)
 class Ranking:
     """How many documents a query gets, and the BM25 constants k1, in tenths, and b, in percent.
 
     A batch has queries of about `batch_terms` terms in all, and is broadcast. A block has as many
-    documents as make `block_cells` pairs of a document and a distinct term of the batch. Neither
-    changes the result.
+    documents as make `block_cells` pairs of a document and a distinct term of the batch. The first
+    wave has up to about `first_wave` documents. None of the three changes the result.
     """
 
     count: int = 10
@@ -45,9 +54,10 @@ class Ranking:
     b_percent: int = 75
     batch_terms: int = 1 << 19
     block_cells: int = 1 << 22
+    first_wave: int = 1 << 14
 
     def __post_init__(self) -> None:
-        sizes = (self.count, self.batch_terms, self.block_cells)
+        sizes = (self.count, self.batch_terms, self.block_cells, self.first_wave)
         if min(sizes) < 1 or self.k1_tenths < 0 or not 0 <= self.b_percent <= 100:
             raise ValueError(f"sizes must be positive, k1 not negative, b a percentage: {self}")
 
@@ -154,33 +164,67 @@ def _search_batch(texts: DataFrame, queries: pa.Table, ranking: Ranking) -> Data
     weights = _term_weights(counted, documents, len(vocabulary))
     vectors = _term_counts(hashes, lengths, vocabulary)
     vectors = vectors._replace(values=vectors.values * weights[vectors.terms])
-    shared = broadcast_object(texts.sparkSession, (queries["query"].to_numpy(), vectors, weights))
-    block_rows = max(1, ranking.block_cells // len(vocabulary))
+    keys = queries["query"].to_numpy()
+    shared = broadcast_object(texts.sparkSession, (keys, vectors, weights))
+
+    # In a large corpus, the length of a long document times the number of all exceeds 64 bits.
+    relative = f"CAST(length AS DECIMAL(20)) * {ranking.b_percent * documents}"
+    norm = f"{100 - ranking.b_percent} + {relative} DIV {total_length or 1} AS norm"
+    matching = counted.where("size(terms) > 0").selectExpr("id", "terms", "counts", norm)
+
+    first, *later = _waves(documents, ranking.first_wave)
+    best = _merged(_hits(matching.where(first), shared, 1, ranking), ranking.count)
+    for wave in later:
+        hits = _hits(matching.where(wave), shared, _floors(best, keys, ranking.count), ranking)
+        best = _merged(hits.unionByName(best.drop("rank")), ranking.count)
+    shared.unpersist()
+    return best
+
+
+def _waves(documents: int, first_wave: int) -> list[Column]:
+    """Conditions of which each row meets exactly one, whatever the order of the corpus."""
+    drawn, edges = F.shiftrightunsigned(F.xxhash64("id", "norm"), 1), [F.lit(True)]
+    while documents > first_wave:
+        documents >>= _WAVE_BITS
+        edges.insert(0, drawn < 2**63 >> _WAVE_BITS * len(edges))
+    return [so_far & ~earlier for earlier, so_far in pairwise([F.lit(False), *edges])]
+
+
+def _floors(best: DataFrame, keys: np.ndarray, count: int) -> np.ndarray:
+    """The score that can still enter the list of each of a batch's queries."""
+    last = best.where(F.col("rank") == count).select("query", "score").toArrow()
+    scores = pd.Series(last["score"].to_numpy(), last["query"].to_numpy())
+    return scores.reindex(keys, fill_value=1).to_numpy()
+
+
+def _hits(
+    matching: DataFrame, shared: Broadcast, floors: np.ndarray | int, ranking: Ranking
+) -> DataFrame:
+    """The `query`, `score` and `id` of each task's best documents that reach the floors."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, weighted_queries, rarity = shared.value
-        trees = DualTreeSearch(weighted_queries, rarity, ranking.count)
+        trees, block_rows = None, max(1, ranking.block_cells // len(rarity))
         for batch in batches:
+            # In an early wave most tasks have no document, and so need no tree.
+            trees = trees or DualTreeSearch(weighted_queries, rarity, ranking.count, floors)
             for start in range(0, len(batch), block_rows):
                 block = batch.slice(start, block_rows)
                 trees.add(block["id"], _saturated(block, ranking))
-        if best := trees.best():
+        if trees and (best := trees.best()):
             named = pa.array(keys[best["query"].to_numpy()])
             yield from best.set_column(0, "query", named).to_batches()
 
-    # In a large corpus, the length of a long document times the number of all exceeds 64 bits.
-    relative = f"CAST(length AS DECIMAL(20)) * {ranking.b_percent * documents}"
-    norm = f"{100 - ranking.b_percent} + {relative} DIV {total_length or 1} AS norm"
-    matching = counted.where("size(terms) > 0").selectExpr("id", "terms", "counts", norm)
-    schema = StructType.fromDDL("query long, score long").add("id", texts.schema["id"].dataType)
-    hits = matching.mapInArrow(search, schema)
+    schema = StructType.fromDDL("query long, score long").add("id", matching.schema["id"].dataType)
+    return matching.mapInArrow(search, schema)
 
+
+def _merged(hits: DataFrame, count: int) -> DataFrame:
+    """A stored table of each query's best hits, with their `rank`."""
     order = [F.desc("score"), F.asc_nulls_last("id")]
     grouped = hits.withColumn("group", F.pmod(F.hash("id"), _MERGE_GROUPS))
-    merged = top_rows(grouped, ["query", "group"], order, ranking.count, "rank").drop("group")
-    best = materialize(top_rows(merged, ["query"], order, ranking.count, "rank"), "search-hits")
-    shared.unpersist()
-    return best
+    merged = top_rows(grouped, ["query", "group"], order, count, "rank").drop("group")
+    return materialize(top_rows(merged, ["query"], order, count, "rank"), "search-hits")
 
 
 def _saturated(block: pa.RecordBatch, ranking: Ranking) -> Vectors:

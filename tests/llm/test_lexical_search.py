@@ -9,8 +9,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from stationcast.llm import lexical_search
 from stationcast.llm.dual_tree import DualTreeSearch, Vectors
 from stationcast.llm.lexical_search import Ranking, search_documents
+from tests.comparing import configured
 from tests.llm.corpora import prose, table, with_clashing_columns
 
 ITEMS = "item_id long, text string"
@@ -44,8 +46,12 @@ def score_all_pairs(documents: list[tuple], items: list[tuple], ranking: Ranking
 
 @pytest.mark.parametrize(
     "ranking",
-    [Ranking(), Ranking(count=3, k1_tenths=12, b_percent=40, batch_terms=400, block_cells=3000)],
-    ids=["standard", "many_batches_and_blocks"],
+    [
+        Ranking(),
+        Ranking(count=3, k1_tenths=12, b_percent=40, batch_terms=400, block_cells=3000),
+        Ranking(count=1, first_wave=8),
+    ],
+    ids=["standard", "many_batches_and_blocks", "three_waves"],
 )
 def test_search_equals_scoring_all_pairs(spark, ranking):
     rng = random.Random(0)
@@ -71,6 +77,27 @@ def test_nothing_to_find_gives_an_empty_table(spark, documents, items):
     assert search_documents(table(spark, documents), table(spark, items, ITEMS)).collect() == []
 
 
+def test_hits_follow_the_growth_of_a_wave_and_not_the_tasks_and_no_tie_is_lost(spark, monkeypatch):
+    rng, merge, reported = random.Random(1), lexical_search._merged, []
+    texts = [" ".join(prose(rng, rng.randint(5, 40))) for _ in range(2000)]
+    documents = list(enumerate([texts[0]] * 1000 + texts))
+    items = list(enumerate(texts[:20]))
+
+    def counting(hits, count):
+        reported.append(hits.count())
+        return merge(hits, count)
+
+    monkeypatch.setattr(lexical_search, "_merged", counting)
+    tables = (table(spark, documents).repartition(64), table(spark, items, ITEMS))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        for ranking in (Ranking(), Ranking(first_wave=100)):
+            found = Counter(map(tuple, search_documents(*tables, ranking).collect()))
+            assert found == score_all_pairs(documents, items, ranking)
+    # Each of 64 tasks reports a full list, but 32 times the documents give about 32 lists.
+    at_once, _, second_wave = (hits / Ranking.count / len(items) for hits in reported)
+    assert at_once > 60 and second_wave < 40
+
+
 def test_ids_may_be_text_and_columns_may_have_other_names(spark):
     pages = table(spark, [("b", "x y"), ("a", "y x"), ("c", "z")], "url string, body string")
     found = search_documents(pages, table(spark, [(1, "x")], ITEMS), Ranking(), "url", "body")

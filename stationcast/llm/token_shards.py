@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationcast.llm.arrays import as_lists, bounds_of
@@ -33,6 +33,9 @@ SHARD_TOKENS = 1 << 23
 _ENCODED_BYTES = 4 << 20
 _POSITIONS_AT_ONCE = 1 << 16
 
+# Up to this many files are opened by name. For more, the whole folder is scanned.
+_NAMED_FILES = 10_000
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -140,7 +143,8 @@ def write_token_shards(
 def read_documents(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
     """Every document's `doc_id`, its `start` among all tokens, `n_tokens` and its `tokens`.
 
-    These are an array or, if `packed`, the bytes of little-endian unsigned 32-bit numbers.
+    These are an array or, if `packed`, the bytes of little-endian unsigned 32-bit numbers. As in
+    all readers, a needed file that is damaged or missing is an error.
     """
 
     def unpack(shard: Shard, row: dict) -> Iterator[dict]:
@@ -160,10 +164,57 @@ def read_documents(spark: SparkSession, folder: str, packed: bool = False) -> Da
     return _per_shard(_placed_files(spark, folder), unpack, schema)
 
 
+def read_sequences(
+    spark: SparkSession, folder: str, length: int, first: int = 0, count: int | None = None
+) -> DataFrame:
+    """The corpus cut into training sequences: each `sequence`'s number and its `length` `tokens`.
+
+    Sequences run across documents and files, and only the last of the corpus may be shorter. With
+    the number of the `first` and their `count`, only the files that hold those are read, so a
+    trainer can resume anywhere. Only sequences that touch the edge of a file are shuffled.
+    """
+    if length < 1 or min(first, count or 0) < 0:
+        raise ValueError("the length must be positive, and first and count not negative")
+    start, end = first * length, 2**62 if count is None else (first + count) * length
+
+    def edges(shard: Shard, offset: int) -> tuple[int, int, int, int]:
+        """Where a shard's wanted tokens begin, its whole sequences begin and end, and those end."""
+        low, high = max(start - offset, 0), min(end - offset, shard.tokens.size)
+        begin = min(low + -(offset + low) % length, high)
+        return low, begin, high - (high - begin) % length, high
+
+    def whole(shard: Shard, row: dict) -> Iterator[dict]:
+        _, begin, stop, _ = edges(shard, row["start"])
+        tokens = shard.tokens.extract(begin, stop).view(np.int32).reshape(-1, length)
+        sizes = np.full(len(tokens), length)
+        numbers = (row["start"] + begin) // length + np.arange(len(tokens))
+        for rows in chunk_slices(sizes):
+            yield {"sequence": numbers[rows], "tokens": as_lists(tokens[rows].ravel(), sizes[rows])}
+
+    def fragments(shard: Shard, row: dict) -> Iterator[dict]:
+        low, begin, stop, high = edges(shard, row["start"])
+        for left, right in ((low, begin), (stop, high)):
+            if left < right:
+                tokens = as_lists(shard.tokens.extract(left, right).view(np.int32), [right - left])
+                yield {"position": [row["start"] + left], "tokens": tokens}
+
+    files = _placed_files(spark, folder, start, end)
+    joined = F.expr("flatten(sort_array(collect_list(struct(position, tokens))).tokens) AS tokens")
+    return (
+        _per_shard(files, fragments, "position long, tokens array<int>")
+        .groupBy(F.expr(f"position DIV {length} AS sequence"))
+        .agg(joined)
+        .unionByName(_per_shard(files, whole, "sequence long, tokens array<int>"))
+    )
+
+
 def count_tokens(
     spark: SparkSession, folder: str, tokens: Sequence[int], start: int = 0, end: int = 2**62
 ) -> DataFrame:
-    """How many `occurrences` each `token` has from position `start` up to `end`, by rank."""
+    """How many `occurrences` each `token` has from position `start` up to `end`, by rank.
+
+    Only the files that hold those positions are read.
+    """
     wanted = sorted(set(tokens))
 
     def count(shard: Shard, row: dict) -> Iterator[dict]:
@@ -171,8 +222,10 @@ def count_tokens(
         counts = [np.diff(shard.tokens.rank(token, edges)).item() for token in wanted]
         yield {"token": pa.array(wanted, pa.int64()), "occurrences": pa.array(counts, pa.int64())}
 
-    counted = _per_shard(_placed_files(spark, folder), count, "token long, occurrences long")
-    return counted.groupBy("token").agg(F.sum("occurrences").alias("occurrences"))
+    schema = "token long, occurrences long"
+    none = spark.createDataFrame([(token, 0) for token in map(int, wanted)], schema)
+    counted = _per_shard(_placed_files(spark, folder, start, end), count, schema)
+    return counted.union(none).groupBy("token").agg(F.sum("occurrences").alias("occurrences"))
 
 
 def find_phrases(spark: SparkSession, folder: str, phrases: Sequence[Sequence[int]]) -> DataFrame:
@@ -198,7 +251,10 @@ def find_phrases(spark: SparkSession, folder: str, phrases: Sequence[Sequence[in
 
 
 def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
-    """The `token` at each distinct `position` of a table. Null and outside positions get no row."""
+    """The `token` at each distinct `position` of a table. Null and outside positions get no row.
+
+    Only the files that hold the positions are read.
+    """
 
     def look_up(shard: Shard, row: dict) -> Iterator[dict]:
         for first in range(0, len(row["positions"]), _POSITIONS_AT_ONCE):
@@ -217,8 +273,7 @@ def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
         .groupBy("file", "start")
         .agg(F.collect_list("position").alias("positions"))
     )
-    requests = broadcast_if_small(materialize(requests, "requests"), 128 + 8 * F.size("positions"))
-    files = _files(spark, folder).join(requests, "file")
+    files = _with_content(materialize(requests, "requests"), folder, 128 + 8 * F.size("positions"))
     return _per_shard(files, look_up, "position long, token long")
 
 
@@ -266,14 +321,30 @@ def _manifest(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select("file", start, "tokens", "documents", "bytes", "first_id", "last_id")
 
 
-def _files(spark: SparkSession, folder: str) -> DataFrame:
-    files = spark.read.format("binaryFile").load(child(folder, "shards")).where("length > 0")
+def _files(spark: SparkSession, folder: str, names: Sequence[str] | None = None) -> DataFrame:
+    shards = child(folder, "shards")
+    paths = shards if names is None else [child(shards, name) for name in names]
+    files = spark.read.format("binaryFile").load(paths).where("length > 0")
     return files.selectExpr("_metadata.file_name AS file", "length AS bytes", "content")
 
 
-def _placed_files(spark: SparkSession, folder: str) -> DataFrame:
-    starts = broadcast_if_small(read_manifest(spark, folder).select("file", "start"), 128)
-    return _files(spark, folder).join(starts, "file")
+def _placed_files(spark: SparkSession, folder: str, start: int = 0, end: int = 2**62) -> DataFrame:
+    """The files that hold a position from `start` up to `end`, each with its own `start`."""
+    overlaps = f"greatest(start, {start}) < least(start + tokens, {end})"
+    shards = read_manifest(spark, folder).where(overlaps)
+    return _with_content(shards.select("file", "start"), folder, 128)
+
+
+def _with_content(wanted: DataFrame, folder: str, row_bytes: Column | int) -> DataFrame:
+    """Add the `content` to rows that each name another `file`, all of which must exist."""
+    names = [name for (name,) in wanted.select("file").take(_NAMED_FILES + 1)]
+    if len(names) <= _NAMED_FILES:
+        files = _files(wanted.sparkSession, folder, names)
+    else:
+        files = _files(wanted.sparkSession, folder)
+        if lost := wanted.join(files, "file", "anti").select("file").first():
+            raise FileNotFoundError(child(folder, "shards", lost.file))
+    return files.join(broadcast_if_small(wanted, row_bytes), "file")
 
 
 def _per_shard(

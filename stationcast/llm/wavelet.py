@@ -18,6 +18,9 @@ _BLOCK_WORDS, _BLOCK_BITS = 8, 512
 # Tokens reordered at once: few enough for their positions to stay in the processor's cache.
 _CHUNK = 1 << 16
 
+# A stretch longer than this part of a matrix is cut from all its tokens, not accessed one by one.
+_ACCESSED_PART = 64
+
 
 class BitPlane:
     """Bits with rank and select. Positions and numbers count from 0, and come as arrays."""
@@ -137,6 +140,12 @@ class WaveletMatrix:
             pending, positions, prefixes = pending[~ended], positions[~ended], prefixes[~ended]
         return tokens
 
+    def extract(self, start: int, stop: int) -> np.ndarray:
+        """The tokens from one position up to another."""
+        if (stop - start) * _ACCESSED_PART > self.size:
+            return self.decode()[start:stop]
+        return self.access(np.arange(start, stop))
+
     def rank(self, token: int, positions: np.ndarray) -> np.ndarray:
         """How often a token occurs before each position, which may be the end."""
         if not (path := self._path(token)):

@@ -2,6 +2,7 @@
 
 import os
 import random
+import shutil
 import zlib
 from collections import Counter
 
@@ -141,6 +142,40 @@ def test_access_counts_and_phrases_equal_a_scan(spark, written):
     assert Counter(token_shards.find_phrases(spark, folder, phrases).collect()) == Counter(places)
 
 
+@pytest.mark.parametrize(
+    ("length", "first", "count"),
+    [(128, 0, None), (5000, 1, None), (1, 1400, 300), (7, 900, 2), (64, 3, 0), (64, 10**9, None)],
+)
+def test_sequences_equal_slices_of_all_tokens(spark, written, length, first, count):
+    folder, expected = written
+    stream = [token for _, tokens in expected for token in tokens]
+    slices = list(enumerate(stream[at : at + length] for at in range(0, len(stream), length)))
+    found = token_shards.read_sequences(spark, folder, length, first, count).collect()
+    assert sorted(found) == slices[first:][:count]
+
+
+@pytest.mark.parametrize("named_files", [10_000, 0])
+def test_a_lost_file_fails_only_the_reads_that_need_it(
+    spark, written, tmp_path, monkeypatch, named_files
+):
+    monkeypatch.setattr(token_shards, "_NAMED_FILES", named_files)
+    (whole, expected), folder = written, str(tmp_path / "incomplete")
+    stream = [token for _, tokens in expected for token in tokens]
+    lost = token_shards.read_manifest(spark, whole).sort("start").collect()[3]
+    shutil.copytree(whole, folder, ignore=shutil.ignore_patterns(lost.file))
+
+    counted = token_shards.count_tokens(spark, folder, [1], end=lost.start)
+    assert counted.collect() == [(1, stream[: lost.start].count(1))]
+    assert token_shards.count_tokens(spark, folder, [1], len(stream)).collect() == [(1, 0)]
+    after = lost.start + lost.tokens
+    found = token_shards.tokens_at(table(spark, [(after,)], "position long"), folder)
+    assert found.collect() == [(after, stream[after])]
+    opened = [path for path in found.inputFiles() if "/shards/" in path]
+    assert len(opened) == 1 if named_files else len(opened) > 16
+    with pytest.raises(Exception, match=lost.file):
+        read_documents(spark, folder).count()
+
+
 def test_an_empty_table_replaces_earlier_shards_by_none(spark, encoder, tmp_path):
     assert write_token_shards(table(spark, [(1, None)]), str(tmp_path), encoder).first().tokens == 1
     assert write_token_shards(table(spark, []), str(tmp_path), encoder).count() == 0

@@ -53,6 +53,7 @@ def _further_channel(text: str) -> tuple[str, ...]:
 
 
 _STREAMS = ("logger-files", "feed", "scalers", "forecasts", "live", "scorecard", "learning")
+_STREAMS_OF_ANY_SERIES = ("feed", "scalers", "live")
 _PERIODS = {"type": _period, "nargs": "+", "help": "years, or ranges: 2025-05-01..2025-06-01"}
 _NAMES = {"nargs": "+", "help": "accepted column names, the preferred one first"}
 
@@ -104,7 +105,7 @@ _ARGUMENTS = {
     "--noised-channel": {"help": "the input that the ablation replaces by noise"},
 }
 
-# Shared models and streams know only the standard series, so commands ask for these by name.
+# Some jobs know only the standard series, so commands ask for these by name.
 _SERIES = ("--keys", "--channels")
 _FILE_CHANNELS = ("--further-channels", "--channels")
 
@@ -147,6 +148,11 @@ class Run(argparse.Namespace):
         trained = getattr(self, "models", None)
         return pinned_recipe(self.spark, trained) if trained else self._settings(Recipe)
 
+    def follow_shared_model(self) -> SharedModel:
+        """The shared model, whose channels and window then decide what is read."""
+        self.recipe = self.any_shared.recipe(self.recipe.keys)
+        return self.any_shared
+
     @property
     def reporting(self) -> Reporting:
         return self._settings(Reporting)
@@ -159,9 +165,17 @@ class Run(argparse.Namespace):
 
     @property
     def shared(self) -> SharedModel:
+        return load_shared_model(self._shared_table, self.model)
+
+    @cached_property
+    def any_shared(self) -> SharedModel:
+        return load_shared_model(self._shared_table, self.model, any_channels=True)
+
+    @property
+    def _shared_table(self) -> DataFrame:
         if self.shared_models:
-            return load_shared_model(self.spark.read.parquet(self.shared_models), self.model)
-        return load_shared_model(self.table("shared_models"), self.model)
+            return self.spark.read.parquet(self.shared_models)
+        return self.table("shared_models")
 
     @property
     def own_models(self) -> DataFrame:
@@ -171,7 +185,7 @@ class Run(argparse.Namespace):
 
     @property
     def fallback(self) -> SharedModel | None:
-        return self.shared if self.shared_models or not self.models else None
+        return self.any_shared if self.shared_models or not self.models else None
 
     def table(self, name: str) -> DataFrame:
         if not self.data_dir:
@@ -179,7 +193,7 @@ class Run(argparse.Namespace):
         return read_table(self.spark, self.data_dir, name)
 
     def arriving(self, name: str) -> DataFrame:
-        return read_table_stream(self.spark, self.inbox, name, self.batch_bytes)
+        return read_table_stream(self.spark, self.inbox, name, self.batch_bytes, self.recipe)
 
     def _settings(self, kind: type):
         given = {field.name: getattr(self, field.name, None) for field in fields(kind)}
@@ -286,9 +300,9 @@ def _train_replayable(run: Run) -> DataFrame:
     return datasets.train_replayably(run.hours, run.output_dir, start, run.splits, run.recipe)
 
 
-@command("train-shared", *_TABLES, *_TRAINING, "--model")
+@command("train-shared", *_TABLES, *_SERIES, *_TRAINING, "--model")
 def _train_shared(run: Run) -> DataFrame:
-    """Train one network on all stations; can be restarted."""
+    """Train one network on all series; can be restarted."""
     return training.train_shared(run.hours, run.output_dir, run.model, run.splits, run.recipe)
 
 
@@ -311,14 +325,14 @@ def _tune(run: Run) -> DataFrame:
     return experiments.tune(run.hours, run.output_dir, base=run.recipe)
 
 
-@command("evaluate", *_TABLES, *_YEARS, *_SHARED, "--models", *_options(Reporting))
+@command("evaluate", *_TABLES, *_YEARS, *_SHARED, "--models", "--keys", *_options(Reporting))
 def _evaluate(run: Run) -> DataFrame:
     """Write every report for a shared model, or for the models that 'train' has saved."""
     if run.models:
         settings = (run.output_dir, run.splits, run.recipe, run.reporting)
         return evaluation.evaluate_fleet(run.hours, run.own_models, *settings)["scorecards"]
-    settings = (run.splits, run.reporting)
-    return evaluation.evaluate_model(run.hours, run.shared, run.output_dir, *settings)["scorecards"]
+    shared, settings = run.follow_shared_model(), (run.splits, run.reporting, run.recipe.keys)
+    return evaluation.evaluate_model(run.hours, shared, run.output_dir, *settings)["scorecards"]
 
 
 @command("publish", *_TABLES, *_SHARED, "--models")
@@ -338,11 +352,15 @@ def _retrain_drifted(run: Run) -> DataFrame:
 @command(
     "stream",
     *("stream", "inbox", "output_dir", "--data-dir", "--every", "--batch-bytes"),
-    *_SHARED,
+    *(*_SHARED, "--models", *_SERIES),
     *_options(LoggerFormat),
 )
 def _stream(run: Run) -> None:
     """Run a streaming job on what has arrived, or continuously."""
+    if run.stream not in _STREAMS_OF_ANY_SERIES and (run.keys or run.channels or run.models):
+        raise SystemExit(f"the stream {run.stream} takes no --keys, --channels or --models")
+    if run.channels and (run.models or run.stream == "live"):
+        raise SystemExit("the models decide the channels; leave out --channels")
 
     def look_for_files() -> None:
         if run.stream == "logger-files":
@@ -351,12 +369,16 @@ def _stream(run: Run) -> None:
     match run.stream:
         case "logger-files":
             writer = ingest.ingest_logger_folders(run.spark, run.inbox, run.output_dir, run.logger)
+        case "live" if run.models:
+            settings = (run.own_models, run.fallback, run.output_dir, run.recipe)
+            writer = live_service.serve_fleet(run.arriving("readings"), *settings)
         case "live":
-            writer = live_service.serve_feed(run.arriving("readings"), run.shared, run.output_dir)
+            settings = (run.follow_shared_model(), run.output_dir, run.recipe.keys)
+            writer = live_service.serve_feed(run.arriving("readings"), *settings)
         case "feed":
-            writer = ingest.ingest_feed(run.arriving("readings"), run.output_dir)
+            writer = ingest.ingest_feed(run.arriving("readings"), run.output_dir, series=run.recipe)
         case "scalers":
-            writer = ingest.track_scalers(run.arriving("station_hours"), run.output_dir)
+            writer = ingest.track_scalers(run.arriving("station_hours"), run.output_dir, run.recipe)
         case "scorecard":
             streams = (run.arriving("forecasts"), run.arriving("station_hours"))
             writer = forecasts.monitor_forecasts(*streams, run.output_dir)

@@ -22,12 +22,13 @@ def evaluate_model(
     output_dir: str,
     splits: Splits = SPLITS,
     reporting: Reporting = REPORTING,
+    keys: Keys = STATION,
 ) -> Reports:
-    """Forecast the test period with a shared model of any window size, and write all reports."""
-    segments = split_segments(hours, splits.test, model.window)
-    recipe = Recipe(window=model.window)
+    """Forecast the test period with a shared model of any inputs, and write all reports."""
+    recipe = model.recipe(keys)
+    segments = split_segments(hours, splits.test, model.window, recipe)
     scored = predict_with_noise(segments, model, recipe, reporting)
-    return write_reports(scored, output_dir, reporting)
+    return write_reports(scored, output_dir, reporting, keys)
 
 
 def evaluate_fleet(

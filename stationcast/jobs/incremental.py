@@ -7,14 +7,16 @@ An update reads the tables as they were before its version and skips any that ha
 it. Running it again after a stop at any point finishes it, without loss or doubling.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stationcast.functions.clock import hour_start
+from stationcast.functions.values import named
 from stationcast.operators.cleaning import (
     FEED_ORDER,
     FILE_ORDER,
@@ -25,12 +27,19 @@ from stationcast.operators.cleaning import (
 )
 from stationcast.operators.logger_parsing import damaged_files, data_files, parse_files, sound_lines
 from stationcast.operators.partitioning import spread
-from stationcast.settings import CHANNELS, LOGGER_FORMAT, STATION, LoggerFormat
+from stationcast.settings import (
+    CHANNELS,
+    LOGGER_FORMAT,
+    SERIES,
+    STATION,
+    STATION_SCHEMA,
+    LoggerFormat,
+    Series,
+)
 from stationcast.sources.folders import cached, child, concurrently
 from stationcast.sources.keyed_table import KeyedTable, touched_rows
 
-_SERIES = "station_id bigint, ts timestamp_ntz"
-_VALUES = "air_temp double, radiation double"
+_COUNT_NAMES = {"air_temp": "temp_values"}
 _FILE = "station_id bigint, path string"
 _FILE_KEYS = [*STATION, "path"]
 
@@ -43,29 +52,30 @@ class HourlyStore:
     firsts: KeyedTable
     hours: KeyedTable | None = None
     measures: Sequence[Column] = ()
+    series: Series = SERIES
 
     def merge(self, arrivals: DataFrame, version: int) -> None:
         """Take in readings, writing only the timestamps and hours that they change."""
-        with touched_rows(self.firsts, arrivals, hour_start(), before=version) as stored:
+        with touched_rows(self.firsts, arrivals, hour_start(), version, self.series.keys) as stored:
             firsts = self._contest(stored, arrivals)
             if self.hours is None:
                 self.firsts.upsert(firsts.where("changed"), version)
                 return
             with cached(firsts):
-                means = hourly_means(
-                    firsts, [*self.measures, F.bool_or("changed").alias("changed")]
-                )
+                measures = [*self.measures, F.bool_or("changed").alias("changed")]
+                means = hourly_means(firsts, measures, series=self.series)
+                incomplete = ~is_complete(self.series.channels)
                 concurrently(
                     self.firsts.spark,
                     partial(self.firsts.upsert, firsts.where("changed"), version),
-                    partial(self.hours.upsert, means.where("changed"), version, ~is_complete()),
+                    partial(self.hours.upsert, means.where("changed"), version, incomplete),
                 )
 
     def revisions(self, version: int) -> DataFrame:
         """The hours that a merge touched, with their `old` and `new` means; null where absent."""
-        means, keys = F.struct(*CHANNELS), [*STATION, "ts"]
+        means, keys = F.struct(*self.series.channels), [*self.series.keys, "ts"]
         update = self.hours.read_update(version, with_deleted=True)
-        touched = update.select(*STATION, F.col("ts").alias("period"))
+        touched = update.select(*self.series.keys, F.col("ts").alias("period"))
         old = self.hours.read_among(touched, F.col("ts"), before=version)
         new = update.select(*keys, F.when(~F.col("deleted"), means).alias("new"))
         return new.join(old.select(*keys, means.alias("old")), keys, "left")
@@ -79,34 +89,55 @@ class HourlyStore:
         new = arrivals.withColumn("held", F.lit(False))
         rank = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
         changed = ~F.min(F.when(F.col("held"), rank)).eqNullSafe(F.min(rank))
-        return dedupe_first(held.unionByName(new), self.order, [changed.alias("changed")])
+        both = held.unionByName(new)
+        return dedupe_first(both, self.order, [changed.alias("changed")], self.series.keys)
+
 
+def series_table(
+    spark: SparkSession, path: str, columns: str, key_schema: str = STATION_SCHEMA
+) -> KeyedTable:
+    """A table with the `columns`, given as DDL, for each series and time."""
+    keys = ("ts", *StructType.fromDDL(key_schema).names)
+    return KeyedTable(spark, path, f"{key_schema}, ts timestamp_ntz, {columns}", keys, time="ts")
 
-def feed_messages(feed: DataFrame) -> DataFrame:
+
+def feed_messages(feed: DataFrame, series: Series = SERIES) -> DataFrame:
     """The columns of the feed that its store keeps."""
-    return select_channels(feed, also=["reading_id", "received_at"])
+    return select_channels(feed, series.channels, ["reading_id", "received_at"], series.keys)
+
 
+def feed_store(
+    spark: SparkSession,
+    folder: str,
+    hourly: bool = True,
+    key_schema: str = STATION_SCHEMA,
+    channels: Sequence[str] = CHANNELS,
+) -> HourlyStore:
+    """The tables `first_readings` and, if wanted, `hourly` for `feed_messages`.
 
-def feed_store(spark: SparkSession, folder: str, hourly: bool = True) -> HourlyStore:
-    """The tables `first_readings` and, if wanted, `hourly` for `feed_messages`."""
-    messages = f"{_SERIES}, reading_id bigint, received_at timestamp_ntz, {_VALUES}"
-    means = f"{_SERIES}, {_VALUES}, temp_values bigint, radiation_values bigint"
+    An hour needs a value in every channel, and says how many it has, as in `humidity_values`.
+    """
+    counts = {_COUNT_NAMES.get(name, f"{name}_values"): F.count(name) for name in channels}
+    messages = f"reading_id bigint, received_at timestamp_ntz, {_typed(channels, 'double')}"
+    means = f"{_typed(channels, 'double')}, {_typed(counts, 'bigint')}"
     return HourlyStore(
         FEED_ORDER,
-        _series_table(spark, folder, "first_readings", messages),
-        _series_table(spark, folder, "hourly", means) if hourly else None,
-        [F.count("air_temp").alias("temp_values"), F.count("radiation").alias("radiation_values")],
+        series_table(spark, child(folder, "first_readings"), messages, key_schema),
+        series_table(spark, child(folder, "hourly"), means, key_schema) if hourly else None,
+        named(counts),
+        Series(tuple(StructType.fromDDL(key_schema).names), tuple(channels)),
     )
 
 
 def file_store(spark: SparkSession, folder: str) -> HourlyStore:
     """The tables `first_readings` and `hourly` for the lines of logger files."""
-    lines = f"{_SERIES}, path string, line_no bigint, delivered_at timestamp_ntz, {_VALUES}"
-    means = f"{_SERIES}, {_VALUES}, lines bigint, last_delivered_at timestamp_ntz"
+    values = _typed(CHANNELS, "double")
+    lines = f"path string, line_no bigint, delivered_at timestamp_ntz, {values}"
+    means = f"{values}, lines bigint, last_delivered_at timestamp_ntz"
     return HourlyStore(
         FILE_ORDER,
-        _series_table(spark, folder, "first_readings", lines),
-        _series_table(spark, folder, "hourly", means),
+        series_table(spark, child(folder, "first_readings"), lines),
+        series_table(spark, child(folder, "hourly"), means),
         [F.count("*").alias("lines"), F.max("delivered_at").alias("last_delivered_at")],
     )
 
@@ -169,5 +200,5 @@ def load_new_files(
     return store.hours.read()
 
 
-def _series_table(spark: SparkSession, folder: str, name: str, schema: str) -> KeyedTable:
-    return KeyedTable(spark, child(folder, name), schema, ("ts", *STATION), time="ts")
+def _typed(columns: Iterable[str], kind: str) -> str:
+    return ", ".join(f"{column} {kind}" for column in columns)

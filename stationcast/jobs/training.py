@@ -21,7 +21,7 @@ from stationcast.learning.models import (
 from stationcast.learning.network import Network
 from stationcast.learning.pooled_training import SHARDING, Sharding, fit_pooled_networks
 from stationcast.learning.training import epoch_losses, finetune, fit_ridge, fit_station_networks
-from stationcast.operators.scaling import BOUNDS, minmax_fit, scaler_columns
+from stationcast.operators.scaling import minmax_fit, scaler_columns
 from stationcast.operators.segments import split_segments
 from stationcast.operators.splits import count_splits, count_windows, scaler_rows
 from stationcast.operators.statistics import fingerprint
@@ -103,24 +103,24 @@ def train_shared(
     recipe: Recipe = RECIPE,
     sharding: Sharding = SHARDING,
 ) -> DataFrame:
-    """Train one network on all stations together, and return its forecasts for the test years.
+    """Train one network on all series together, and return its forecasts for the test years.
 
     Writes `checkpoints`, from which a restart goes on, `losses` and `model`, a shared-model table.
     """
     spark = hours.sparkSession
     pin_settings(spark, output_dir, splits=splits, recipe=recipe, sharding=sharding)
     untrained = untrained_model(name, scaler_rows(hours, splits, recipe), recipe)
-    segments = untrained.with_bounds(split_segments(hours, splits.train, recipe.window))
+    segments = untrained.with_bounds(split_segments(hours, splits.train, recipe.window, recipe))
     checkpoints = child(output_dir, "checkpoints")
     trained = fit_pooled_networks(segments, (), [recipe], checkpoints, sharding)
     losses = epoch_losses(trained, ())
     if trained.isEmpty():
         log.warning("there are no training windows, so the model %r stays untrained", name)
         trained = untrained.as_row(spark)
-    row = as_shared_model(trained, name, recipe.sizes, recipe.window)
+    row = as_shared_model(trained, name, recipe.sizes, recipe.window, recipe.channels)
     stored = store_all({"model": row, "losses": losses}, output_dir)["model"]
-    model = load_shared_model(stored, name, recipe.sizes[0])
-    return predict(split_segments(hours, splits.test, recipe.window), model, recipe=recipe)
+    model = load_shared_model(stored, name, recipe.sizes[0], any_channels=True)
+    return predict(split_segments(hours, splits.test, recipe.window, recipe), model, recipe=recipe)
 
 
 def train_on_exact_gradient(
@@ -180,15 +180,21 @@ def fit_linear_fleet(hours: DataFrame, output_dir: str, splits: Splits = SPLITS)
 
 def untrained_model(name: str, rows: DataFrame, recipe: Recipe) -> SharedModel:
     """The network that a recipe starts from, with one scaler fitted on all the rows."""
-    bounds = minmax_fit(rows, keys=()).fillna(0.0).first().asDict()
+    bounds = minmax_fit(rows, (), recipe.channels).fillna(0.0).first().asDict()
     network = Network.untrained(recipe.sizes, recipe.seed)
-    return SharedModel(name, bounds, network.sizes, network.parameters)
+    return SharedModel(name, bounds, network.sizes, network.parameters, recipe.channels)
 
 
-def as_shared_model(trained: DataFrame, name: str, sizes: Sequence[int], window: int) -> DataFrame:
+def as_shared_model(
+    trained: DataFrame,
+    name: str,
+    sizes: Sequence[int],
+    window: int,
+    channels: Sequence[str] = CHANNELS,
+) -> DataFrame:
     """A trained network with its bounds, as a row of a shared-model table."""
-    named = trained.select(F.lit(name).alias("model_name"), *BOUNDS, "network")
-    return as_saved(named, sizes, window)
+    named = trained.select(F.lit(name).alias("model_name"), *scaler_columns(channels), "network")
+    return as_saved(named, sizes, window, channels)
 
 
 def _series_scalers(hours: DataFrame, splits: Splits, recipe: Recipe) -> DataFrame:

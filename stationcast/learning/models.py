@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stationcast.learning.network import Network
 from stationcast.operators.ordering import top_rows
 from stationcast.operators.partitioning import task_count
-from stationcast.operators.scaling import BOUNDS
+from stationcast.operators.scaling import scaler_columns
 from stationcast.settings import CHANNELS, RECIPE, SERVING_MODEL, STATION, Recipe
 from stationcast.sources.tables import read_table
 
@@ -30,12 +30,13 @@ _MODELS_PER_GROUP = 64
 
 @dataclass(frozen=True)
 class SharedModel:
-    """One model for all stations, small enough to travel with every task."""
+    """One model for all series, small enough to travel with every task."""
 
     name: str
     bounds: dict[str, float]
     sizes: list[int]
     parameters: np.ndarray
+    channels: tuple[str, ...] = CHANNELS
 
     def __post_init__(self) -> None:
         if not np.isfinite(self.parameters).all():
@@ -43,8 +44,12 @@ class SharedModel:
 
     @property
     def window(self) -> int:
-        """The number of rows, with all `CHANNELS`, that the network takes."""
-        return self.sizes[0] // len(CHANNELS)
+        """The number of rows, with all its `channels`, that the network takes."""
+        return self.sizes[0] // len(self.channels)
+
+    def recipe(self, keys: Sequence[str] = STATION) -> Recipe:
+        """The inputs and layers of this model, for series with the given keys."""
+        return Recipe(tuple(keys), self.channels, self.window, tuple(self.sizes[1:-1]))
 
     def network(self) -> Network:
         """A fresh copy of the network."""
@@ -61,13 +66,22 @@ class SharedModel:
         return rows.withColumns({name: F.lit(value) for name, value in self.bounds.items()})
 
 
-def load_shared_model(stored: DataFrame, name: str, inputs: int | None = None) -> SharedModel:
-    """The shared model of that name, with its shapes checked."""
+def load_shared_model(
+    stored: DataFrame, name: str, inputs: int | None = None, any_channels: bool = False
+) -> SharedModel:
+    """The shared model of that name, with its shapes checked.
+
+    It must take the standard channels, unless the caller can feed it `any_channels`.
+    """
     found = as_network(stored.where(F.col("model_name") == name), inputs).take(2)
     if len(found) != 1:
         raise LookupError(f"expected one shared model named {name!r}, found {len(found)}")
-    bounds, network = {bound: found[0][bound] for bound in BOUNDS}, found[0]["network"]
-    return SharedModel(name, bounds, network["sizes"], np.array(network["parameters"], dtype=float))
+    row = found[0].asDict()
+    channels, (sizes, parameters) = tuple(row.get("channels", CHANNELS)), row["network"]
+    if channels != CHANNELS and not any_channels:
+        raise ValueError(f"this job needs a model of {CHANNELS}, but {name!r} takes {channels}")
+    bounds = {bound: row[bound] for bound in scaler_columns(channels)}
+    return SharedModel(name, bounds, sizes, np.array(parameters, dtype=float), channels)
 
 
 def read_serving_model(spark: SparkSession, data_dir: str) -> SharedModel:
@@ -82,6 +96,12 @@ def newest_models(station_models: DataFrame, keys: Sequence[str] = STATION) -> D
     return top_rows(station_models, keys, order, 1, "recency").drop("recency")
 
 
+def require_same_inputs(shared: SharedModel | None, recipe: Recipe) -> None:
+    """Refuse a shared model that cannot stand in for the models of a recipe."""
+    if shared and (shared.window, shared.channels) != (recipe.window, recipe.channels):
+        raise ValueError(f"the shared model {shared.name!r} does not take the inputs of {recipe}")
+
+
 def with_serving_model(
     rows: DataFrame,
     station_models: DataFrame,
@@ -95,8 +115,7 @@ def with_serving_model(
     own = networks_for(newest_models(station_models, recipe.keys), recipe)
     if shared is None:
         return rows.join(own, list(recipe.keys))
-    if (shared.window, CHANNELS) != (recipe.window, recipe.channels):
-        raise ValueError(f"the shared model {shared.name!r} does not take the inputs of {recipe}")
+    require_same_inputs(shared, recipe)
     bounds = {name: F.coalesce(name, F.lit(value)) for name, value in shared.bounds.items()}
     return rows.join(own, list(recipe.keys), "left").withColumns(bounds)
 
@@ -120,9 +139,10 @@ def with_every_model(segments: DataFrame, shared_models: DataFrame) -> DataFrame
 def as_network(stored: DataFrame, inputs: int | None = None) -> DataFrame:
     """Replace the layer columns by `network`. Layers that do not fit together fail the query.
 
-    Unless their number is given, the inputs are all `CHANNELS` over the model's window.
+    Unless their number is given, the inputs are all the model's channels over its window.
     """
-    own = f"window_size * {len(CHANNELS)}" if "window_size" in stored.columns else RECIPE.sizes[0]
+    width = "size(channels)" if "channels" in stored.columns else len(CHANNELS)
+    own = f"window_size * {width}" if "window_size" in stored.columns else RECIPE.sizes[0]
     inputs = inputs or own
     layers = range(1, 1 + sum(bool(re.fullmatch(r"w\d+", name)) for name in stored.columns))
     sizes = [str(inputs), *[f"size(b{n})" for n in layers]]

@@ -51,19 +51,21 @@ def yearly_segments(hours: DataFrame) -> DataFrame:
     return pack(hours.withColumn("year", F.year("ts")), STATION_YEAR)
 
 
-def with_lead_in(yearly: DataFrame, count: int, earlier: DataFrame | None = None) -> DataFrame:
-    """Add `lead_in` to yearly segments: the station's up to `count` steps before that year.
+def with_lead_in(
+    yearly: DataFrame, count: int, earlier: DataFrame | None = None, keys: Sequence[str] = STATION
+) -> DataFrame:
+    """Add `lead_in` to yearly segments: the series' up to `count` steps before that year.
 
-    `earlier` may hold one more segment per station, which precedes all years. Only the last steps
+    `earlier` may hold one more segment per series, which precedes all years. Only the last steps
     of each year travel to the later ones.
     """
-    tails = yearly.select(*STATION_YEAR, last_steps(count).alias("steps"))
+    tails = yearly.select(*keys, "year", last_steps(count).alias("steps"))
     if earlier is not None:
         tails = earlier.unionByName(tails, allowMissingColumns=True)
-    before = Window.partitionBy(*STATION).orderBy(F.asc_nulls_first("year")).rowsBetween(-count, -1)
+    before = Window.partitionBy(*keys).orderBy(F.asc_nulls_first("year")).rowsBetween(-count, -1)
     gathered = tails.withColumn("steps", F.flatten(F.collect_list("steps").over(before)))
-    lead_ins = gathered.select(*STATION_YEAR, last_steps(count).alias("lead_in"))
-    return lead_ins.join(yearly, STATION_YEAR)
+    lead_ins = gathered.select(*keys, "year", last_steps(count).alias("lead_in"))
+    return lead_ins.join(yearly, [*keys, "year"])
 
 
 def cut_series(

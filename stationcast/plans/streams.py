@@ -8,9 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from stationcast.jobs.incremental import feed_store, file_store
+from stationcast.jobs.preprocessing import preprocess_feed
+from stationcast.jobs.training import train_fleet
 from stationcast.learning.models import read_serving_model
 from stationcast.operators.partitioning import spread_scan
-from stationcast.settings import CHANNELS, STATION
+from stationcast.settings import CHANNELS, STATION, Recipe, Series
 from stationcast.sources.folders import child, scratch_folder
 from stationcast.sources.logger_folders import write_logger_files
 from stationcast.sources.tables import read_table
@@ -45,6 +47,14 @@ def stream_hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_store(spark, folder).hours.read()
 
 
+def stream_hours_with_humidity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours that also have humidity, with their counts, after the whole feed has arrived."""
+    folder, series = scratch_folder(spark, "humid-stream"), Series(channels=(*CHANNELS, "humidity"))
+    job = partial(ingest.ingest_feed, output_dir=folder, series=series)
+    replay(spark, data_dir, ["readings"], child(folder, "inbox"), job, series=series)
+    return feed_store(spark, folder, channels=series.channels).hours.read()
+
+
 def stream_scaler_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's channel ranges and extent after all hourly uploads have arrived."""
     folder = scratch_folder(spark, "scaler-stream")
@@ -69,6 +79,23 @@ def stream_feed_to_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return live_service.live_forecast_table(spark, folder).read()
 
 
+def stream_own_model_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live forecasts from the raw feed, by networks trained on each station's own past messages.
+
+    The shared model serves stations with too short a past; their forecasts have no `model_id`.
+    The whole feed is replayed, so only forecasts of the test year are on unseen hours.
+    """
+    folder, recipe = scratch_folder(spark, "fleet-service"), Recipe(fit_on="train")
+    hours = preprocess_feed(read_table(spark, data_dir, "readings"), child(folder, "past"))
+    models, live = train_fleet(hours, child(folder, "own"), recipe=recipe), child(folder, "live")
+    shared = read_serving_model(spark, data_dir)
+    job = partial(
+        live_service.serve_fleet, own_models=models, shared=shared, output_dir=live, recipe=recipe
+    )
+    replay(spark, data_dir, ["readings"], child(folder, "inbox"), job)
+    return live_service.fleet_forecast_table(spark, live).read()
+
+
 def stream_daily_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily scorecards after all forecasts and measurements have arrived on their streams."""
     folder = scratch_folder(spark, "scorecard-stream")

@@ -14,6 +14,13 @@ SELECT station_id, ts, reading_id, received_at, air_temp, radiation FROM kept"""
 
 STREAM_HOURLY_MEANS = f"{WITH_FIRST_MESSAGES} SELECT * EXCLUDE (any_late) FROM hourly"
 
+STREAM_HOURS_WITH_HUMIDITY = f"""{WITH_FIRST_MESSAGES}
+SELECT station_id, date_trunc('hour', ts) AS ts, avg(air_temp) AS air_temp,
+       greatest(avg(radiation), 0) AS radiation, avg(humidity) AS humidity,
+       count(air_temp) AS temp_values, count(radiation) AS radiation_values,
+       count(humidity) AS humidity_values
+FROM kept GROUP BY 1, 2 HAVING least(temp_values, radiation_values, humidity_values) > 0"""
+
 STREAM_SCALER_RANGES = """
 SELECT station_id, channel, count(*) AS hours, min(value) AS lo, max(value) AS hi,
        min(ts) AS first_ts, max(ts) AS last_ts

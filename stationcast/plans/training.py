@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from stationcast.jobs import experiments, training
 from stationcast.jobs.datasets import train_replayably
 from stationcast.jobs.drift import retrain_drifted
+from stationcast.jobs.preprocessing import preprocess_feed
 from stationcast.jobs.study import run_study
 from stationcast.learning.forecasting import predict
 from stationcast.learning.models import load_shared_model, read_serving_model
 from stationcast.learning.training import epoch_losses, logged_epoch_losses
 from stationcast.operators.partitioning import spread_scan
-from stationcast.settings import RECIPE, STATION
+from stationcast.settings import CHANNELS, RECIPE, STATION
 from stationcast.sources.folders import child, scratch_folder
 from stationcast.sources.hourly_csv import write_fleet_csv
 from stationcast.sources.tables import read_table
@@ -58,6 +59,15 @@ def train_shared_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.select(*_LABEL, "prediction")
 
 
+def train_shared_humidity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test forecasts of next-hour humidity, by one network trained on all stations of the feed."""
+    folder = scratch_folder(spark, "humidity-model")
+    recipe = replace(RECIPE, channels=("humidity", *CHANNELS), fit_on="train")
+    hours = preprocess_feed(read_table(spark, data_dir, "readings"), folder, recipe)
+    forecasts = training.train_shared(hours, folder, "humidity", recipe=recipe)
+    return forecasts.select(*_LABEL, "prediction", "persistence")
+
+
 def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loss curve of 50 exact-gradient updates of the untrained model, stopped once after 20."""
     hours, folder = read_table(spark, data_dir, "station_hours"), scratch_folder(spark, "descent")

@@ -6,6 +6,7 @@ from itertools import product
 from typing import NamedTuple
 
 STATION = ("station_id",)
+STATION_SCHEMA = "station_id bigint"
 STATION_FORECASTER = ("station_id", "forecaster")
 
 # The id that data gets when it comes without one, because there is only a single station.

@@ -188,13 +188,13 @@ def merged_versions(end: int, fan_in: int) -> range:
 
 @contextmanager
 def touched_rows(
-    table: KeyedTable, arrivals: DataFrame, period: Column, before: int
+    table: KeyedTable, news: DataFrame, period: Column, before: int, keys: Sequence[str] = STATION
 ) -> Iterator[DataFrame]:
-    """All versions of a table's rows that share station and period with an arrival."""
+    """All versions of a table's rows that share series and period with a new row."""
     if before == 0:
         yield table.read_all_versions(before=before)
         return
-    with cached(arrivals.select(*STATION, period.alias("period")).distinct()) as touched:
+    with cached(news.select(*keys, period.alias("period")).distinct()) as touched:
         yield table.read_among(touched, period, before, all_versions=True)
 
 

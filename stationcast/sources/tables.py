@@ -1,11 +1,11 @@
 """The fleet's input tables, each stored as `<name>.parquet` in one data folder."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stationcast.operators.scaling import BOUNDS
-from stationcast.settings import CHANNELS
+from stationcast.settings import CHANNELS, SERIES, Series
 from stationcast.sources.folders import child
 
 _ID, _TIME = "bigint", "timestamp_ntz"
@@ -54,6 +54,17 @@ def require_columns(table: DataFrame, required: Mapping[str, str], name: str) ->
     return table
 
 
-def declared_schema(name: str) -> str:
-    """The required columns of a table, as DDL for readers that must not infer a schema."""
-    return ", ".join(f"{column} {kind}" for column, kind in REQUIRED_COLUMNS[name].items())
+def declared_columns(name: str, series: Series = SERIES) -> dict[str, str]:
+    """The required columns of a table and any further ones of a series, whose keys are text."""
+    own = dict.fromkeys(series.keys, "string") | dict.fromkeys(series.channels, "double")
+    return REQUIRED_COLUMNS[name] | {column: own[column] for column in own if column not in _SERIES}
+
+
+def declared_schema(name: str, series: Series = SERIES) -> str:
+    """The `declared_columns`, as DDL for readers that must not infer a schema."""
+    return ", ".join(f"{column} {kind}" for column, kind in declared_columns(name, series).items())
+
+
+def schema_of(rows: DataFrame, columns: Sequence[str]) -> str:
+    """Some columns of a table or a stream, as DDL."""
+    return ", ".join(f"{column} {kind}" for column, kind in rows.select(*columns).dtypes)

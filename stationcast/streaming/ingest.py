@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from stationcast.functions.values import as_rows
 from stationcast.jobs.incremental import (
@@ -12,10 +13,19 @@ from stationcast.jobs.incremental import (
     merge_files,
     not_yet_in,
 )
-from stationcast.settings import CHANNELS, LOGGER_FORMAT, STATION, LoggerFormat
+from stationcast.jobs.restarts import pin_settings
+from stationcast.settings import (
+    LOGGER_FORMAT,
+    SERIES,
+    STATION,
+    STATION_SCHEMA,
+    LoggerFormat,
+    Series,
+)
 from stationcast.sources.folders import cached, child, make_folder
 from stationcast.sources.keyed_table import KeyedTable
 from stationcast.sources.logger_folders import MANIFEST, list_logger_files, parse_listed_files
+from stationcast.sources.tables import schema_of
 from stationcast.streaming.replay import each_batch
 
 # Announcements that one batch takes: some hundred thousand files.
@@ -55,21 +65,31 @@ def ingest_logger_folders(
     return each_batch(reader.parquet(inbox), output_dir, update)
 
 
-def ingest_feed(feed: DataFrame, output_dir: str, hourly: bool = True) -> DataStreamWriter:
-    """Keep the `feed_store` current: first messages and, if wanted, their hourly means."""
-    store = feed_store(feed.sparkSession, output_dir, hourly)
-    return each_batch(feed_messages(feed), output_dir, store.merge)
-
+def ingest_feed(
+    feed: DataFrame, output_dir: str, hourly: bool = True, series: Series = SERIES
+) -> DataStreamWriter:
+    """Keep the `feed_store` current: first messages and, if wanted, their hourly means.
 
-def scaler_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """The table that `track_scalers` maintains."""
-    schema = """station_id bigint, channel string, hours bigint, lo double, hi double,
+    A folder that was begun with other settings is refused, since its past would not fit them.
+    """
+    spark, key_schema = feed.sparkSession, schema_of(feed, series.keys)
+    pin_settings(spark, output_dir, keys=series.keys, channels=series.channels, hourly=hourly)
+    store = feed_store(spark, output_dir, hourly, key_schema, series.channels)
+    return each_batch(feed_messages(feed, series), output_dir, store.merge)
+
+
+def scaler_table(
+    spark: SparkSession, output_dir: str, key_schema: str = STATION_SCHEMA
+) -> KeyedTable:
+    """The table that `track_scalers` maintains for series with these key columns."""
+    keys = [*StructType.fromDDL(key_schema).names, "channel"]
+    schema = f"""{key_schema}, channel string, hours bigint, lo double, hi double,
         first_ts timestamp_ntz, last_ts timestamp_ntz"""
-    return KeyedTable(spark, child(output_dir, "scalers"), schema, [*STATION, "channel"])
+    return KeyedTable(spark, child(output_dir, "scalers"), schema, keys)
 
 
-def track_scalers(hours: DataFrame, output_dir: str) -> DataStreamWriter:
-    """Keep each station's channel ranges and extent current. State is one small row per station."""
+def track_scalers(hours: DataFrame, output_dir: str, series: Series = SERIES) -> DataStreamWriter:
+    """Keep each series' channel ranges and extent current. State is one small row per series."""
     ranges = as_rows(
         {
             "channel": channel,
@@ -79,8 +99,8 @@ def track_scalers(hours: DataFrame, output_dir: str) -> DataStreamWriter:
             "first_ts": F.min("ts"),
             "last_ts": F.max("ts"),
         }
-        for channel in CHANNELS
+        for channel in series.channels
     )
-    table = scaler_table(hours.sparkSession, output_dir)
-    changed = hours.groupBy(*STATION).agg(ranges)
+    table = scaler_table(hours.sparkSession, output_dir, schema_of(hours, series.keys))
+    changed = hours.groupBy(*series.keys).agg(ranges)
     return each_batch(changed, output_dir, table.upsert).outputMode("update")

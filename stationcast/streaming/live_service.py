@@ -1,10 +1,11 @@
 """The whole live service: from raw feed messages to next-hour forecasts that late data revises.
 
 Windows count rows and not hours, so the forecasts that an hour feeds into can lie any time after
-it. A small calendar, with a row per station and month, tells which days have to be read to find
-them. A batch thus reads a few days of the stations that it has news of, and nothing else.
+it. A small calendar, with a row per series and month, tells which days have to be read to find
+them. A batch thus reads a few days of the series that it has news of, and nothing else.
 """
 
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,57 +13,115 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stationcast.functions.clock import date_of, month_start, plus_hours, year_start
-from stationcast.jobs.incremental import feed_messages, feed_store
-from stationcast.learning.forecasting import in_degrees, network_outputs
-from stationcast.learning.models import SharedModel
-from stationcast.operators.residuals import STATION_HOUR
-from stationcast.operators.segments import STATION_YEAR, pack, with_lead_in
+from stationcast.jobs.incremental import HourlyStore, feed_messages, feed_store, series_table
+from stationcast.jobs.restarts import pin_settings
+from stationcast.learning.forecasting import network_outputs, with_model
+from stationcast.learning.models import SharedModel, require_same_inputs, with_serving_model
+from stationcast.operators.scaling import unscale
+from stationcast.operators.segments import pack, with_lead_in
 from stationcast.operators.windows import per_window
-from stationcast.settings import CHANNELS, STATION
+from stationcast.settings import RECIPE, STATION, STATION_SCHEMA, Recipe
 from stationcast.sources.folders import cached, child, concurrently
 from stationcast.sources.keyed_table import KeyedTable
+from stationcast.sources.tables import schema_of
 from stationcast.streaming.replay import each_batch
 
-_STATION_MONTH, _STATION_DAY = [*STATION, "month_start"], [*STATION, "period"]
+_FORECAST = "first_ts timestamp_ntz, prediction double, persistence double"
+_CALENDAR = "month_start date, hours bigint, days array<struct<period: date, hours: bigint>>"
 
-_CALENDAR = """station_id bigint, month_start date, hours bigint,
-    days array<struct<period: date, hours: bigint>>"""
 
+def live_forecast_table(
+    spark: SparkSession, output_dir: str, key_schema: str = STATION_SCHEMA
+) -> KeyedTable:
+    """The table that `serve_feed` maintains for series with these key columns."""
+    return series_table(spark, child(output_dir, "forecasts"), _FORECAST, key_schema)
 
-def live_forecast_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """The table that `serve_feed` maintains."""
-    schema = """station_id bigint, ts timestamp_ntz, first_ts timestamp_ntz, prediction double,
-        persistence double"""
-    return KeyedTable(spark, child(output_dir, "forecasts"), schema, [*STATION, "ts"], "ts")
 
+def fleet_forecast_table(
+    spark: SparkSession, output_dir: str, key_schema: str = STATION_SCHEMA
+) -> KeyedTable:
+    """The table that `serve_fleet` maintains. A shared model's forecasts have no `model_id`."""
+    columns = f"{_FORECAST}, model_id bigint"
+    return series_table(spark, child(output_dir, "forecasts"), columns, key_schema)
 
-def serve_feed(feed: DataFrame, model: SharedModel, output_dir: str) -> DataStreamWriter:
+
+def serve_feed(
+    feed: DataFrame, model: SharedModel, output_dir: str, keys: Sequence[str] = STATION
+) -> DataStreamWriter:
     """Keep the `feed_store` current, and with it one forecast from every hour with enough history.
 
     A message may add, change or remove an hour however late it comes. Only the forecasts whose
-    inputs then differ are added, revised or withdrawn.
+    inputs then differ are added, revised or withdrawn. The model says which channels count. A
+    folder that was begun with other keys, channels or another window is refused.
+    """
+    table = live_forecast_table(feed.sparkSession, output_dir, schema_of(feed, keys))
+    equip = partial(with_model, shared=model)
+    return _serve(feed, table, equip, model, output_dir, model.recipe(keys))
+
+
+def serve_fleet(
+    feed: DataFrame,
+    own_models: DataFrame,
+    shared: SharedModel | None,
+    output_dir: str,
+    recipe: Recipe = RECIPE,
+) -> DataStreamWriter:
+    """Like `serve_feed`, by each series' newest own model, or else by the shared one if given.
+
+    A restart may bring other models of the same shape, also into a folder of `serve_feed`. Issued
+    forecasts then stand until their inputs change, and each names the model that made it. A series
+    without any model gets hours but no forecasts, and so does a gap under a contiguous recipe.
     """
-    spark, history = feed.sparkSession, model.window - 1
-    store, forecasts = feed_store(spark, output_dir), live_forecast_table(spark, output_dir)
-    calendar = KeyedTable(spark, child(output_dir, "calendar"), _CALENDAR, _STATION_MONTH)
+    keys = list(recipe.keys)
+    require_same_inputs(shared, recipe)
+
+    def equip(segments: DataFrame) -> DataFrame:
+        touched = segments.select(keys).distinct()
+        models = with_serving_model(touched, own_models.join(touched, keys, "semi"), shared, recipe)
+        return segments.join(models, keys, "left")
+
+    table = fleet_forecast_table(feed.sparkSession, output_dir, schema_of(feed, keys))
+    return _serve(feed, table, equip, shared, output_dir, recipe)
+
+
+def _serve(
+    feed: DataFrame,
+    forecasts: KeyedTable,
+    equip: Callable[[DataFrame], DataFrame],
+    shared: SharedModel | None,
+    output_dir: str,
+    recipe: Recipe,
+) -> DataStreamWriter:
+    """The service, given a function that adds bounds and any own `network` to segments."""
+    spark, keys, key_schema = feed.sparkSession, recipe.keys, schema_of(feed, recipe.keys)
+    inputs = {name: getattr(recipe, name) for name in ("keys", "channels", "window", "contiguous")}
+    pin_settings(spark, output_dir, **inputs)
+    store = feed_store(spark, output_dir, key_schema=key_schema, channels=recipe.channels)
+    calendar = KeyedTable(
+        spark, child(output_dir, "calendar"), f"{key_schema}, {_CALENDAR}", [*keys, "month_start"]
+    )
 
     def update(arrivals: DataFrame, batch: int) -> None:
         store.merge(arrivals, batch)
         altered = store.revisions(batch).where("NOT (new <=> old)")
         growth = "int(old IS NULL) - int(new IS NULL) AS growth"
         with (
-            cached(altered.selectExpr(*STATION_HOUR, growth)) as changes,
-            cached(_days_of_near_months(changes, calendar, batch, history)) as days,
-            cached(_segments(store.hours, changes, days, history)) as segments,
+            cached(altered.selectExpr(*keys, "ts", growth)) as changes,
+            cached(_days_of_near_months(changes, calendar, batch, recipe)) as days,
+            cached(_segments(store, changes, days, recipe)) as segments,
         ):
-            revisions = _revisions(segments, changes, model)
+            issued = _issued(equip(segments), shared, recipe)
+            withdrawn = _withdrawn(segments, changes, recipe)
+            revisions = issued.unionByName(withdrawn, allowMissingColumns=True)
+            revisions = revisions.withColumn("ts", plus_hours(F.col("ts"), 1))
+            months = _by_month(days, keys).where("latest_change IS NOT NULL")
             concurrently(
                 spark,
-                partial(forecasts.upsert, revisions, batch, F.col("first_ts").isNull()),
-                partial(calendar.upsert, _by_month(days).where("latest_change IS NOT NULL"), batch),
+                partial(forecasts.upsert, revisions, batch, F.col("prediction").isNull()),
+                partial(calendar.upsert, months, batch),
             )
 
-    return each_batch(feed_messages(feed), output_dir, update)
+    return each_batch(feed_messages(feed, recipe), output_dir, update)
 
 
 def _totals(parts: DataFrame, keys: list, *measures: Column) -> DataFrame:
@@ -71,36 +130,37 @@ def _totals(parts: DataFrame, keys: list, *measures: Column) -> DataFrame:
     )
 
 
-def _by_month(days: DataFrame) -> DataFrame:
+def _by_month(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     listed = F.collect_list(F.struct("period", "hours")).alias("days")
-    return _totals(days, [*STATION, month_start("period").alias("month_start")], listed)
+    return _totals(days, [*keys, month_start("period").alias("month_start")], listed)
 
 
 def _days_of_near_months(
-    changes: DataFrame, calendar: KeyedTable, batch: int, reach: int
+    changes: DataFrame, calendar: KeyedTable, batch: int, recipe: Recipe
 ) -> DataFrame:
     """Each day, as `period`, of the months in reach of a change: `hours` and `latest_change`."""
+    keys = recipe.keys
     news = changes.select(
-        *STATION,
+        *keys,
         month_start().alias("month_start"),
         date_of().alias("period"),
         F.col("growth").alias("hours"),
         F.col("ts").alias("latest_change"),
     )
-    stored = calendar.read_among(changes.select(*STATION), before=batch)
+    stored = calendar.read_among(changes.select(*keys), before=batch)
     months = stored.unionByName(news, allowMissingColumns=True)
-    months = _totals(months, _STATION_MONTH, F.flatten(F.collect_list("days")).alias("days"))
-    days = _in_reach(months, "month_start", reach).select(*STATION, F.inline("days"))
-    return _totals(days.unionByName(news, allowMissingColumns=True), _STATION_DAY)
+    months = _totals(months, calendar.keys, F.flatten(F.collect_list("days")).alias("days"))
+    days = _in_reach(months, "month_start", recipe).select(*keys, F.inline("days"))
+    return _totals(days.unionByName(news, allowMissingColumns=True), [*keys, "period"])
 
 
-def _in_reach(periods: DataFrame, start_column: str, reach: int) -> DataFrame:
-    """The periods that have changes, or rows within `reach` rows of such a period.
+def _in_reach(periods: DataFrame, start_column: str, recipe: Recipe) -> DataFrame:
+    """The periods that have changes, or rows that share a window with such a period.
 
     Each gets the time of the latest `change_before` it.
     """
-    forward = Window.partitionBy(*STATION).orderBy(start_column)
-    backward = Window.partitionBy(*STATION).orderBy(F.desc(start_column))
+    forward = Window.partitionBy(*recipe.keys).orderBy(start_column)
+    backward = Window.partitionBy(*recipe.keys).orderBy(F.desc(start_column))
     end, start = F.col("end"), F.col("end") - F.col("hours")
     changed = F.col("latest_change").isNotNull()
     since_changed = start - F.max(F.when(changed, end)).over(forward)
@@ -109,48 +169,54 @@ def _in_reach(periods: DataFrame, start_column: str, reach: int) -> DataFrame:
     return (
         periods.withColumn("end", F.sum("hours").over(forward))
         .withColumns({"distance": F.least(since_changed, until_changed), "change_before": before})
-        .where(F.col("distance") <= reach)
+        .where(F.col("distance") < recipe.window)
     )
 
 
-def _segments(hours: KeyedTable, changes: DataFrame, days: DataFrame, history: int) -> DataFrame:
+def _segments(store: HourlyStore, changes: DataFrame, days: DataFrame, recipe: Recipe) -> DataFrame:
     """The hours of the days in reach as yearly segments, each step with its `last_change`."""
-    near = _in_reach(days, "period", history)
-    stored = hours.read_among(near.select(*_STATION_DAY), date_of())
-    in_day = Window.partitionBy(*_STATION_DAY).orderBy("ts")
+    near, series_day = _in_reach(days, "period", recipe), [*recipe.keys, "period"]
+    stored = store.hours.read_among(near.select(series_day), date_of())
+    in_day = Window.partitionBy(series_day).orderBy("ts")
     last_change = F.max(F.when(F.col("growth").isNotNull(), F.col("ts"))).over(in_day)
     rows = (
-        stored.select(*STATION_HOUR, *CHANNELS)
+        stored.select(*recipe.columns)
         .unionByName(changes, allowMissingColumns=True)
         .withColumns({"period": date_of(), "year": F.year("ts")})
-        .join(near, _STATION_DAY)
+        .join(near, series_day)
         .withColumn("last_change", F.coalesce(last_change, "change_before", year_start(1)))
         .where(F.col("growth").isNull())
     )
-    return with_lead_in(pack(rows, STATION_YEAR, [*CHANNELS, "last_change"]), history)
+    yearly = pack(rows, [*recipe.keys, "year"], [*recipe.channels, "last_change"])
+    return with_lead_in(yearly, recipe.window - 1, keys=recipe.keys)
 
 
-def _revisions(segments: DataFrame, changes: DataFrame, model: SharedModel) -> DataFrame:
-    """Forecasts from windows that span a change and, without `first_ts`, those to withdraw."""
-    history = model.window - 1
+def _issued(segments: DataFrame, shared: SharedModel | None, recipe: Recipe) -> DataFrame:
+    """The windows that span a change, by their last `ts`, with a `prediction` if they get one."""
+    history, target = recipe.window - 1, recipe.target
+    outputs = network_outputs("network", shared, recipe.channels)
     arrays = {
-        "prediction": in_degrees(network_outputs(None, model)),
+        "prediction": F.transform(outputs, lambda output: unscale(output, target)),
         "first_ts": F.col("steps.ts"),
-        "last_change": F.slice("steps.last_change", model.window, F.size("steps")),
+        "last_change": F.slice("steps.last_change", recipe.window, F.size("steps")),
     }
-    continued = model.with_bounds(segments.withColumn("steps", F.concat("lead_in", "steps")))
-    issued = per_window(continued, STATION, arrays, history).where("last_change >= first_ts")
-
-    # When an hour goes, one of a station's first rows may be left with too little history.
-    removed = changes.where("growth < 0").select(*STATION_HOUR)
+    kept = [name for name in (*recipe.keys, "model_id") if name in segments.columns]
+    continued = segments.withColumn("steps", F.concat("lead_in", "steps"))
+    windows = per_window(continued, kept, arrays, history, target).where("last_change >= first_ts")
+    if recipe.contiguous:
+        unbroken = plus_hours(F.col("first_ts"), history) == F.col("ts")
+        windows = windows.withColumn("prediction", F.when(unbroken, F.col("prediction")))
+    return windows.withColumn("persistence", F.col("actual"))
+
+
+def _withdrawn(segments: DataFrame, changes: DataFrame, recipe: Recipe) -> DataFrame:
+    """The hours that are gone, and a series' first rows that this leaves too little history."""
+    keys = list(recipe.keys)
+    removed = changes.where("growth < 0").select(*keys, "ts")
     first_rows = (
-        segments.join(removed, "station_id", "semi")
-        .select(*STATION, F.inline(F.slice("steps", 1, history - F.size("lead_in"))))
+        segments.join(removed, keys, "semi")
+        .select(*keys, F.inline(F.slice("steps", 1, recipe.window - 1 - F.size("lead_in"))))
         .where(F.col("last_change") > year_start(1))
-        .select(*STATION_HOUR)
-    )
-    return (
-        issued.withColumn("persistence", F.col("actual"))
-        .unionByName(removed.union(first_rows), allowMissingColumns=True)
-        .withColumn("ts", plus_hours(F.col("ts"), 1))
+        .select(*keys, "ts")
     )
+    return removed.union(first_rows)

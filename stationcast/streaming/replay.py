@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stationcast.functions.clock import year_start
+from stationcast.settings import SERIES, STATION, Series
 from stationcast.sources.folders import child, concurrently, make_folder
-from stationcast.sources.tables import REQUIRED_COLUMNS, declared_schema, read_table
+from stationcast.sources.tables import declared_columns, declared_schema, read_table
 
 DELIVERIES = 3
 
@@ -26,14 +27,25 @@ _ARRIVAL = {"readings": "received_at", "station_hours": "ts", "forecasts": "logg
 
 
 def read_table_stream(
-    spark: SparkSession, inbox: str, name: str, batch_bytes: int | None = BATCH_BYTES
+    spark: SparkSession,
+    inbox: str,
+    name: str,
+    batch_bytes: int | None = BATCH_BYTES,
+    series: Series = SERIES,
 ) -> DataFrame:
-    """The Parquet files that appear in `<inbox>/<name>`, read with the table's declared schema."""
+    """The Parquet files that appear in `<inbox>/<name>`, read with the table's declared schema.
+
+    A column that a file lacks reads as null. For a further key of the series that stops the
+    stream, because all its series would otherwise merge into one.
+    """
     make_folder(spark, child(inbox, name))
-    reader = spark.readStream.schema(declared_schema(name)).option("maxFileAge", _ANY_FILE_AGE)
+    reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
     if batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(child(inbox, name))
+    rows = reader.schema(declared_schema(name, series)).parquet(child(inbox, name))
+    for key in set(series.keys) - set(STATION):
+        rows = rows.withColumn(key, F.coalesce(key, F.raise_error(f"a row of {name} has no {key}")))
+    return rows
 
 
 def each_batch(
@@ -82,16 +94,18 @@ def replay(
     inbox: str,
     job: Callable[..., DataStreamWriter],
     longest: timedelta | None = None,
+    series: Series = SERIES,
 ) -> None:
     """Feed whole tables to a job on their streams, which stops and restarts between deliveries.
 
     The files of a delivery are not in time order, so each delivery is taken as one batch.
     """
-    writer = job(*[read_table_stream(spark, inbox, name, batch_bytes=None) for name in names])
+    writer = job(*[read_table_stream(spark, inbox, name, None, series) for name in names])
 
     def uploads(name: str) -> list[Callable[[], None]]:
         parts = deliveries(read_table(spark, data_dir, name), _ARRIVAL[name], longest=longest)
-        writers = [rows.select(*REQUIRED_COLUMNS[name]).write.mode("append") for rows in parts]
+        columns = declared_columns(name, series)
+        writers = [rows.select(*columns).write.mode("append") for rows in parts]
         return [partial(upload.parquet, child(inbox, name)) for upload in writers]
 
     for delivery in zip_longest(*map(uploads, names)):

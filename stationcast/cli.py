@@ -53,7 +53,7 @@ def _further_channel(text: str) -> tuple[str, ...]:
 
 
 _STREAMS = ("logger-files", "feed", "scalers", "forecasts", "live", "scorecard", "learning")
-_STREAMS_OF_ANY_SERIES = ("feed", "scalers", "live")
+_STREAMS_OF_ANY_SERIES = ("feed", "scalers", "forecasts", "live")
 _PERIODS = {"type": _period, "nargs": "+", "help": "years, or ranges: 2025-05-01..2025-06-01"}
 _NAMES = {"nargs": "+", "help": "accepted column names, the preferred one first"}
 
@@ -268,7 +268,7 @@ def _land(run: Run) -> DataFrame:
     return preprocessing.land_logger_folders(run.spark, run.input_dir, run.output_dir, run.logger)
 
 
-@command("load-new-files", *_TABLES, *_options(LoggerFormat))
+@command("load-new-files", *_TABLES, *_options(LoggerFormat), "--further-channels")
 def _load_new_files(run: Run) -> DataFrame:
     """Merge newly archived logger files into the hourly table."""
     return incremental.load_new_files(run.table("logger_files"), run.output_dir, run.logger)
@@ -352,14 +352,16 @@ def _retrain_drifted(run: Run) -> DataFrame:
 @command(
     "stream",
     *("stream", "inbox", "output_dir", "--data-dir", "--every", "--batch-bytes"),
-    *(*_SHARED, "--models", *_SERIES),
+    *(*_SHARED, "--models", *_SERIES, "--further-channels"),
     *_options(LoggerFormat),
 )
 def _stream(run: Run) -> None:
     """Run a streaming job on what has arrived, or continuously."""
-    if run.stream not in _STREAMS_OF_ANY_SERIES and (run.keys or run.channels or run.models):
-        raise SystemExit(f"the stream {run.stream} takes no --keys, --channels or --models")
-    if run.channels and (run.models or run.stream == "live"):
+    if run.stream not in _STREAMS_OF_ANY_SERIES and (run.keys or run.channels):
+        raise SystemExit(f"the stream {run.stream} takes no --keys or --channels")
+    if run.models and run.stream != "live":
+        raise SystemExit("only the stream live takes --models")
+    if run.channels and run.stream in ("forecasts", "live"):
         raise SystemExit("the models decide the channels; leave out --channels")
 
     def look_for_files() -> None:
@@ -383,8 +385,8 @@ def _stream(run: Run) -> None:
             streams = (run.arriving("forecasts"), run.arriving("station_hours"))
             writer = forecasts.monitor_forecasts(*streams, run.output_dir)
         case "forecasts":
-            hours = run.arriving("station_hours")
-            writer = forecasts.issue_forecasts(hours, run.shared, run.output_dir)
+            settings = (run.follow_shared_model(), run.output_dir, run.recipe.keys)
+            writer = forecasts.issue_forecasts(run.arriving("station_hours"), *settings)
         case "learning":
             hours = run.arriving("station_hours")
             writer = online_learning.learn_online(hours, run.shared, run.output_dir)

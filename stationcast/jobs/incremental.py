@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from stationcast.functions.clock import hour_start
 from stationcast.functions.values import named
+from stationcast.jobs.restarts import pin_settings
 from stationcast.operators.cleaning import (
     FEED_ORDER,
     FILE_ORDER,
@@ -129,9 +130,9 @@ def feed_store(
     )
 
 
-def file_store(spark: SparkSession, folder: str) -> HourlyStore:
+def file_store(spark: SparkSession, folder: str, channels: Sequence[str] = CHANNELS) -> HourlyStore:
     """The tables `first_readings` and `hourly` for the lines of logger files."""
-    values = _typed(CHANNELS, "double")
+    values = _typed(channels, "double")
     lines = f"path string, line_no bigint, delivered_at timestamp_ntz, {values}"
     means = f"{values}, lines bigint, last_delivered_at timestamp_ntz"
     return HourlyStore(
@@ -139,6 +140,7 @@ def file_store(spark: SparkSession, folder: str) -> HourlyStore:
         series_table(spark, child(folder, "first_readings"), lines),
         series_table(spark, child(folder, "hourly"), means),
         [F.count("*").alias("lines"), F.max("delivered_at").alias("last_delivered_at")],
+        Series(channels=tuple(channels)),
     )
 
 
@@ -160,15 +162,15 @@ def not_yet_in(table: KeyedTable, files: DataFrame, before: int | None = None) -
     return files.select("*", key).join(listed, "file", "left_anti").drop("file")
 
 
-def merge_files(parsed: DataFrame, folder: str, version: int) -> None:
+def merge_files(parsed: DataFrame, folder: str, version: int, channels: Sequence[str]) -> None:
     """Merge the lines of sound parsed files into the `file_store`, and quarantine the others."""
     spark = parsed.sparkSession
     with cached(parsed):
-        lines = sound_lines(parsed, also=["delivered_at"])
+        lines = sound_lines(parsed, channels, also=["delivered_at"])
         concurrently(
             spark,
             partial(quarantine_table(spark, folder).upsert, damaged_files(parsed), version),
-            partial(file_store(spark, folder).merge, lines, version),
+            partial(file_store(spark, folder, channels).merge, lines, version),
         )
 
 
@@ -178,19 +180,21 @@ def load_new_files(
     """Merge the archive's data files that no earlier run took, and return the hourly table.
 
     A run first records its files in `loaded_files`. If it is stopped after that, the next run
-    finishes it with exactly those files before it looks for newer ones.
+    finishes it with exactly those files before it looks for newer ones. An hour needs all the
+    logger's channels, and a folder that was begun with other ones is refused.
     """
     spark = archive.sparkSession
+    pin_settings(spark, folder, channels=logger.channels)
     files = data_files(archive, logger).select(*_FILE_KEYS, "delivered_at", "content")
     ledger = loaded_files_table(spark, folder)
-    store = file_store(spark, folder)
+    store = file_store(spark, folder, logger.channels)
     targets = (store.firsts, store.hours, quarantine_table(spark, folder))
 
     def finish_recorded_run() -> None:
         version = ledger.latest_version()
         if any(table.latest_version() < version for table in targets):
             recorded = files.join(ledger.read_update(version), _FILE_KEYS, "left_semi")
-            merge_files(parse_files(spread(recorded), logger), folder, version)
+            merge_files(parse_files(spread(recorded), logger), folder, version, logger.channels)
 
     finish_recorded_run()
     unseen = not_yet_in(ledger, files.select(*_FILE_KEYS))

@@ -43,9 +43,14 @@ def network_outputs(
     return array_udf(apply_network, "array<double>", scaled_inputs(channels), own)
 
 
+def in_unit_of(target: str, outputs: Column | str) -> Column:
+    """An array of scaled outputs as values of the channel that they forecast."""
+    return F.transform(outputs, lambda output: unscale(output, target))
+
+
 def in_degrees(outputs: Column | str) -> Column:
     """An array of scaled outputs as temperatures."""
-    return F.transform(outputs, lambda output: unscale(output, "air_temp"))
+    return in_unit_of("air_temp", outputs)
 
 
 def with_model(segments: DataFrame, shared: SharedModel | None) -> DataFrame:

@@ -46,9 +46,9 @@ def split_segments(
     return pack(hours.where(in_periods(periods)), series.keys, series.channels, longer_than=window)
 
 
-def yearly_segments(hours: DataFrame) -> DataFrame:
-    """One segment per station and calendar `year`."""
-    return pack(hours.withColumn("year", F.year("ts")), STATION_YEAR)
+def yearly_segments(hours: DataFrame, series: Series = SERIES) -> DataFrame:
+    """One segment per series and calendar `year`."""
+    return pack(hours.withColumn("year", F.year("ts")), [*series.keys, "year"], series.channels)
 
 
 def with_lead_in(

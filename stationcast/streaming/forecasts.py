@@ -1,5 +1,6 @@
 """Streams that issue forecasts and that watch their quality."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,51 +8,61 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stationcast.functions.clock import date_of, plus_hours
-from stationcast.learning.forecasting import in_degrees, network_outputs
+from stationcast.jobs.incremental import series_table
+from stationcast.jobs.restarts import pin_settings
+from stationcast.learning.forecasting import in_unit_of, network_outputs
 from stationcast.learning.models import SharedModel
 from stationcast.operators.residuals import STATION_HOUR, residuals
 from stationcast.operators.scorecards import score_days
 from stationcast.operators.segments import last_steps, with_lead_in, yearly_segments
 from stationcast.operators.windows import per_window
-from stationcast.settings import STATION, STATION_FORECASTER
+from stationcast.settings import STATION, STATION_FORECASTER, STATION_SCHEMA
 from stationcast.sources.folders import cached, child, concurrently
 from stationcast.sources.keyed_table import KeyedTable, touched_rows
+from stationcast.sources.tables import schema_of
 from stationcast.streaming.replay import each_batch
 
-_LATEST_ROWS = """station_id bigint,
-    steps array<struct<ts: timestamp_ntz, air_temp: double, radiation: double>>"""
-
 _CONTINUED_STEPS = """IF(try_element_at(lead_in, -1).ts >= steps[0].ts,
-    raise_error(printf('rows of station %d arrived out of time order', station_id)),
+    raise_error(printf('rows of station %s arrived out of time order', concat_ws('/', {keys}))),
     lead_in || steps)"""
 
 
-def forecast_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """The table that `issue_forecasts` appends to."""
-    schema = "station_id bigint, ts timestamp_ntz, prediction double, persistence double"
-    return KeyedTable(spark, child(output_dir, "forecasts"), schema, [*STATION, "ts"], "ts")
+def forecast_table(
+    spark: SparkSession, output_dir: str, key_schema: str = STATION_SCHEMA
+) -> KeyedTable:
+    """The table that `issue_forecasts` appends to, for series with these key columns."""
+    columns = "prediction double, persistence double"
+    return series_table(spark, child(output_dir, "forecasts"), columns, key_schema)
 
 
-def issue_forecasts(hours: DataFrame, model: SharedModel, output_dir: str) -> DataStreamWriter:
+def issue_forecasts(
+    hours: DataFrame, model: SharedModel, output_dir: str, keys: Sequence[str] = STATION
+) -> DataStreamWriter:
     """Forecast the next hour from each arriving row and the rows before it.
 
     A station's rows may come in any order within a batch, but a row older than those of an earlier
     batch stops the stream, since forecasts already issued would be wrong. The latest rows are kept
     in a table and not in per-station stream state, which lets a long backfill of one station spread
-    over many tasks.
+    over many tasks. A folder begun with other keys, channels or another window is refused.
     """
-    spark, history = hours.sparkSession, model.window - 1
-    forecasts = forecast_table(spark, output_dir)
-    latest = KeyedTable(spark, child(output_dir, "latest_rows"), _LATEST_ROWS, STATION)
+    spark, history, recipe = hours.sparkSession, model.window - 1, model.recipe(keys)
+    pin_settings(spark, output_dir, keys=keys, channels=model.channels, window=model.window)
+    key_schema, step = schema_of(hours, keys), schema_of(hours, ["ts", *model.channels])
+    forecasts = forecast_table(spark, output_dir, key_schema)
+    latest_rows = f"{key_schema}, steps array<struct<{step}>>"
+    latest = KeyedTable(spark, child(output_dir, "latest_rows"), latest_rows, keys)
+    continued = F.expr(_CONTINUED_STEPS.format(keys=", ".join(f"string({key})" for key in keys)))
 
     def update(arrivals: DataFrame, batch: int) -> None:
-        years = with_lead_in(yearly_segments(arrivals), history, latest.read(before=batch))
-        with cached(years.withColumn("steps", F.expr(_CONTINUED_STEPS))) as segments:
-            outputs = {"prediction": in_degrees(network_outputs(None, model))}
-            issued = per_window(model.with_bounds(segments), STATION, outputs, history).withColumns(
+        years = yearly_segments(arrivals, recipe)
+        years = with_lead_in(years, history, latest.read(before=batch), keys)
+        with cached(model.with_bounds(years.withColumn("steps", continued))) as segments:
+            scaled = network_outputs(None, model, model.channels)
+            outputs = {"prediction": in_unit_of(recipe.target, scaled)}
+            issued = per_window(segments, keys, outputs, history, recipe.target).withColumns(
                 {"ts": plus_hours(F.col("ts"), 1), "persistence": F.col("actual")}
             )
-            tails = segments.groupBy(*STATION).agg(
+            tails = segments.groupBy(*keys).agg(
                 F.max_by(last_steps(history), "year").alias("steps")
             )
             concurrently(

@@ -49,15 +49,17 @@ def ingest_logger_folders(
 
     The stream never lists the stations' folders. It follows the manifests that appear in
     `announced`, from `announce_new_files` or straight from an uploader. A file may be announced
-    any number of times, and is loaded once.
+    any number of times, and is loaded once. A folder begun with other channels is refused.
     """
+    pin_settings(spark, output_dir, channels=logger.channels)
     ledger, inbox = loaded_files_table(spark, output_dir), child(output_dir, "announced")
 
     def update(announced: DataFrame, batch: int) -> None:
         once = announced.groupBy(*STATION, "path", "location").agg(F.max("size").alias("size"))
         with cached(not_yet_in(ledger, once, before=batch)) as new:
             parsed = parse_listed_files(new, input_dir, logger)
-            merge_files(parsed.withColumn("delivered_at", F.localtimestamp()), output_dir, batch)
+            stamped = parsed.withColumn("delivered_at", F.localtimestamp())
+            merge_files(stamped, output_dir, batch, logger.channels)
             ledger.upsert(new, batch)
 
     make_folder(spark, inbox)

@@ -15,9 +15,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from stationcast.functions.clock import date_of, month_start, plus_hours, year_start
 from stationcast.jobs.incremental import HourlyStore, feed_messages, feed_store, series_table
 from stationcast.jobs.restarts import pin_settings
-from stationcast.learning.forecasting import network_outputs, with_model
+from stationcast.learning.forecasting import in_unit_of, network_outputs, with_model
 from stationcast.learning.models import SharedModel, require_same_inputs, with_serving_model
-from stationcast.operators.scaling import unscale
 from stationcast.operators.segments import pack, with_lead_in
 from stationcast.operators.windows import per_window
 from stationcast.settings import RECIPE, STATION, STATION_SCHEMA, Recipe
@@ -194,9 +193,8 @@ def _segments(store: HourlyStore, changes: DataFrame, days: DataFrame, recipe: R
 def _issued(segments: DataFrame, shared: SharedModel | None, recipe: Recipe) -> DataFrame:
     """The windows that span a change, by their last `ts`, with a `prediction` if they get one."""
     history, target = recipe.window - 1, recipe.target
-    outputs = network_outputs("network", shared, recipe.channels)
     arrays = {
-        "prediction": F.transform(outputs, lambda output: unscale(output, target)),
+        "prediction": in_unit_of(target, network_outputs("network", shared, recipe.channels)),
         "first_ts": F.col("steps.ts"),
         "last_change": F.slice("steps.last_change", recipe.window, F.size("steps")),
     }

@@ -8,15 +8,16 @@ import pandas as pd
 import pytest
 
 from stationcast.cli import main
-from stationcast.jobs.incremental import feed_store
+from stationcast.jobs.incremental import feed_store, file_store, load_new_files
 from stationcast.jobs.training import train_fleet
 from stationcast.learning.models import load_shared_model, read_serving_model
 from stationcast.plans import streams, streams_sql, training
-from stationcast.settings import Recipe
+from stationcast.settings import LoggerFormat, Recipe
 from stationcast.sources.hourly_csv import write_fleet_csv
-from stationcast.streaming import ingest, live_service
+from stationcast.sources.logger_folders import write_logger_files
+from stationcast.streaming import forecasts, ingest, live_service
 from stationcast.streaming.replay import drain, read_table_stream
-from tests.awkward_fleet import HOUR, frame, model, weather
+from tests.awkward_fleet import HOUR, NAMES, frame, logger_text, model, weather
 from tests.comparing import assert_same_rows, fetch, run_sql
 
 MASTS = Recipe(("site", "height"), ("wind", "air_temp", "radiation"), 4, (8,), epochs=2)
@@ -105,6 +106,14 @@ def test_a_shared_model_of_any_series_is_trained_evaluated_and_served(spark, mes
     table = live_service.live_forecast_table(spark, f"{tmp_path}/live", KEY_SCHEMA)
     assert_same_rows(table.read(), expected)
 
+    hours, uploads = plain_hours(messages), tmp_path / "uploads"
+    uploads.mkdir()
+    for year, arrivals in hours.groupby(hours.ts.dt.year):
+        deliver(arrivals, uploads, str(year), "station_hours")
+        main(f"stream forecasts {uploads} {tmp_path}/issued {shared}".split())
+    table = forecasts.forecast_table(spark, f"{tmp_path}/issued", KEY_SCHEMA)
+    assert_same_rows(table.read(), expected.drop(columns="first_ts"))
+
     main(f"evaluate {tmp_path}/csv {tmp_path}/reports {shared}".split())
     # After a gap, a window is scored against the next row that exists.
     residuals = pd.read_parquet(tmp_path / "reports/residuals").astype({"ts": expected.ts.dtype})
@@ -134,6 +143,26 @@ def test_hours_and_scalers_follow_any_series_but_not_a_change_of_it(spark, messa
         main(f"stream scalers {tmp_path} {tmp_path}/other --keys mast".split())
 
 
+def test_a_late_file_adds_revises_and_removes_hours_by_a_further_channel(spark, tmp_path):
+    def file(name: str, humidities: dict[str, object]) -> tuple:
+        lines = [f'"2026-04-01 {time}:00",1,2,{value}' for time, value in humidities.items()]
+        text = logger_text(*lines, names=f"{NAMES},RH")
+        return (1, f"data/04/01/{name}_msgg10m.dat", datetime(2026, 5, 1), text)
+
+    first = file("b", {"00:00": 40, "00:10": 50, "01:00": 60, "02:00": "wet"})
+    late = file("a", {"00:10": 70, "01:00": "NAN", "02:10": 80})
+    logger = LoggerFormat(further_channels=(("humidity", "RH"),))
+    watched, streamed = f"{tmp_path}/stations", f"{tmp_path}/streamed"
+    for files, expected in (([first], {0: 45, 1: 60}), ([first, late], {0: 55, 2: 80})):
+        loaded = load_new_files(frame(spark, "logger_files", files), f"{tmp_path}/loaded", logger)
+        write_logger_files(frame(spark, "logger_files", files[-1:]), watched)
+        main(f"stream logger-files {watched} {streamed} --further-channels humidity=RH".split())
+        for hours in (loaded, file_store(spark, streamed, logger.channels).hours.read()):
+            assert {row.ts.hour: row.humidity for row in hours.collect()} == expected
+    with pytest.raises(ValueError, match="use a new folder"):
+        load_new_files(frame(spark, "logger_files", [late]), f"{tmp_path}/loaded")
+
+
 def test_new_models_take_over_without_rewriting_issued_forecasts(spark, awkward_dir, tmp_path):
     start, folder = datetime(2026, 3, 1), str(tmp_path / "out")
     rows = [(9, s, ts, ts, *values) for n in (1, 2) for s, ts, *values in weather(n, start, 40)]

@@ -53,7 +53,6 @@ def _further_channel(text: str) -> tuple[str, ...]:
 
 
 _STREAMS = ("logger-files", "feed", "scalers", "forecasts", "live", "scorecard", "learning")
-_STREAMS_OF_ANY_SERIES = ("feed", "scalers", "forecasts", "live")
 _PERIODS = {"type": _period, "nargs": "+", "help": "years, or ranges: 2025-05-01..2025-06-01"}
 _NAMES = {"nargs": "+", "help": "accepted column names, the preferred one first"}
 
@@ -97,7 +96,12 @@ _ARGUMENTS = {
     "--fit-on": {"choices": ("all", "train"), "help": "rows that the scaler is fitted on"},
     "--contiguous": {"action": "store_true", "help": "use only windows of consecutive hours"},
     "--single-precision": {"action": "store_true", "help": "store 32-bit values"},
-    "--threshold": {"type": float, "help": "errors under this many degrees count as good"},
+    "--threshold": {"type": float, "help": "smaller errors, in the target's unit, count as good"},
+    "--recent-days": {"type": int, "help": "scored days over which accuracy is watched"},
+    "--min-accuracy": {"type": float, "help": "a model under this percentage has decayed"},
+    "--max-drop": {"type": float, "help": "so has one this many points under its best"},
+    "--trial-days": {"type": int, "help": "days on which a retrained model must do better"},
+    "--min-trial-windows": {"type": int, "help": "fewer forecasts leave a trial undecided"},
     "--day-hours": {"type": int, "nargs": 2, "help": "first and last clock hour of daytime"},
     "--preview-rows": {"type": int},
     "--ranked-days": {"type": int, "help": "number of best and of worst days to list"},
@@ -105,7 +109,7 @@ _ARGUMENTS = {
     "--noised-channel": {"help": "the input that the ablation replaces by noise"},
 }
 
-# Some jobs know only the standard series, so commands ask for these by name.
+# Some jobs take these from a model or from the files, so commands ask for them by name.
 _SERIES = ("--keys", "--channels")
 _FILE_CHANNELS = ("--further-channels", "--channels")
 
@@ -150,25 +154,25 @@ class Run(argparse.Namespace):
 
     def follow_shared_model(self) -> SharedModel:
         """The shared model, whose channels and window then decide what is read."""
-        self.recipe = self.any_shared.recipe(self.recipe.keys)
-        return self.any_shared
+        self.recipe = self.shared.recipe(self.recipe.keys)
+        return self.shared
 
     @property
     def reporting(self) -> Reporting:
         return self._settings(Reporting)
 
+    @property
+    def drift_policy(self) -> drift.DriftPolicy:
+        return self._settings(drift.DriftPolicy)
+
     @property
     def hours(self) -> DataFrame:
         if exists(self.spark, child(self.data_dir, "station_hours.parquet")):
             return self.table("station_hours")
         return read_series_csv(self.spark, self.data_dir, self.recipe)
 
-    @property
-    def shared(self) -> SharedModel:
-        return load_shared_model(self._shared_table, self.model)
-
     @cached_property
-    def any_shared(self) -> SharedModel:
+    def shared(self) -> SharedModel:
         return load_shared_model(self._shared_table, self.model, any_channels=True)
 
     @property
@@ -185,7 +189,7 @@ class Run(argparse.Namespace):
 
     @property
     def fallback(self) -> SharedModel | None:
-        return self.any_shared if self.shared_models or not self.models else None
+        return self.shared if self.shared_models or not self.models else None
 
     def table(self, name: str) -> DataFrame:
         if not self.data_dir:
@@ -306,20 +310,21 @@ def _train_shared(run: Run) -> DataFrame:
     return training.train_shared(run.hours, run.output_dir, run.model, run.splits, run.recipe)
 
 
-@command("descend", *_TABLES, *_YEARS, *_SHARED, "--updates")
+@command("descend", *_TABLES, *_YEARS, *_SHARED, "--keys", "--updates")
 def _descend(run: Run) -> DataFrame:
     """Improve a shared model by exact-gradient updates; can be restarted."""
-    settings = (run.updates, run.shared, run.splits)
+    settings = (run.updates, run.follow_shared_model(), run.splits, run.recipe.keys)
     return training.train_on_exact_gradient(run.hours, run.output_dir, *settings)
 
 
-@command("finetune", *_TABLES, *_YEARS, *_SHARED)
+@command("finetune", *_TABLES, *_YEARS, *_SHARED, "--keys")
 def _finetune(run: Run) -> DataFrame:
-    """Adapt a shared model to every station."""
-    return training.finetune_fleet(run.hours, run.shared, run.output_dir, run.splits)
+    """Adapt a shared model to every series."""
+    settings = (run.follow_shared_model(), run.output_dir, run.splits, run.recipe.keys)
+    return training.finetune_fleet(run.hours, *settings)
 
 
-@command("tune", *_TABLES, "--hidden", "--batch-size", "--epochs", "--seed")
+@command("tune", *_TABLES, *_SERIES, "--hidden", "--batch-size", "--epochs", "--seed")
 def _tune(run: Run) -> DataFrame:
     """Choose window size and learning rate on a validation year."""
     return experiments.tune(run.hours, run.output_dir, base=run.recipe)
@@ -342,26 +347,29 @@ def _publish(run: Run) -> DataFrame:
     return publishing.publish_forecasts(run.hours, *models, run.output_dir, run.recipe)
 
 
-@command("retrain-drifted", *_TABLES, *_YEARS, *_SHARED, "--models")
+@command("retrain-drifted", *_TABLES, *_YEARS, *_SHARED, "--models", *_options(drift.DriftPolicy))
 def _retrain_drifted(run: Run) -> DataFrame:
     """Retrain decayed models and promote the better ones."""
     models = (run.own_models, run.fallback)
-    return drift.retrain_drifted(run.hours, *models, run.output_dir, run.splits, run.recipe)
+    settings = (run.splits, run.recipe, run.drift_policy)
+    return drift.retrain_drifted(run.hours, *models, run.output_dir, *settings)
 
 
 @command(
     "stream",
     *("stream", "inbox", "output_dir", "--data-dir", "--every", "--batch-bytes"),
-    *(*_SHARED, "--models", *_SERIES, "--further-channels"),
+    *(*_SHARED, "--models", *_SERIES, "--further-channels", "--threshold"),
     *_options(LoggerFormat),
 )
 def _stream(run: Run) -> None:
     """Run a streaming job on what has arrived, or continuously."""
-    if run.stream not in _STREAMS_OF_ANY_SERIES and (run.keys or run.channels):
+    if run.stream == "logger-files" and (run.keys or run.channels):
         raise SystemExit(f"the stream {run.stream} takes no --keys or --channels")
     if run.models and run.stream != "live":
         raise SystemExit("only the stream live takes --models")
-    if run.channels and run.stream in ("forecasts", "live"):
+    if run.threshold is not None and run.stream not in ("live", "scorecard"):
+        raise SystemExit("only the streams live and scorecard take --threshold")
+    if run.channels and run.stream in ("forecasts", "live", "learning"):
         raise SystemExit("the models decide the channels; leave out --channels")
 
     def look_for_files() -> None:
@@ -372,24 +380,26 @@ def _stream(run: Run) -> None:
         case "logger-files":
             writer = ingest.ingest_logger_folders(run.spark, run.inbox, run.output_dir, run.logger)
         case "live" if run.models:
-            settings = (run.own_models, run.fallback, run.output_dir, run.recipe)
+            settings = (run.own_models, run.fallback, run.output_dir, run.recipe, run.threshold)
             writer = live_service.serve_fleet(run.arriving("readings"), *settings)
         case "live":
             settings = (run.follow_shared_model(), run.output_dir, run.recipe.keys)
-            writer = live_service.serve_feed(run.arriving("readings"), *settings)
+            writer = live_service.serve_feed(run.arriving("readings"), *settings, run.threshold)
         case "feed":
             writer = ingest.ingest_feed(run.arriving("readings"), run.output_dir, series=run.recipe)
         case "scalers":
             writer = ingest.track_scalers(run.arriving("station_hours"), run.output_dir, run.recipe)
         case "scorecard":
             streams = (run.arriving("forecasts"), run.arriving("station_hours"))
-            writer = forecasts.monitor_forecasts(*streams, run.output_dir)
+            settings = (run.output_dir, run.recipe, run.reporting.threshold)
+            writer = forecasts.monitor_forecasts(*streams, *settings)
         case "forecasts":
             settings = (run.follow_shared_model(), run.output_dir, run.recipe.keys)
             writer = forecasts.issue_forecasts(run.arriving("station_hours"), *settings)
         case "learning":
+            settings = (run.follow_shared_model(), run.output_dir)
             hours = run.arriving("station_hours")
-            writer = online_learning.learn_online(hours, run.shared, run.output_dir)
+            writer = online_learning.learn_online(hours, *settings, keys=run.recipe.keys)
     look_for_files()
     if not run.every:
         drain(writer)

@@ -1,5 +1,6 @@
-"""Retraining a station's network whenever its forecasts get worse."""
+"""Retraining a series' network whenever its forecasts get worse."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import count
@@ -12,15 +13,13 @@ from stationcast.functions.metrics import percentage
 from stationcast.learning.forecasting import predict
 from stationcast.learning.models import SharedModel, as_saved, with_serving_model
 from stationcast.learning.training import fit_station_networks
-from stationcast.operators.scaling import BOUNDS, minmax_fit
+from stationcast.operators.scaling import minmax_fit, scaler_columns
 from stationcast.operators.scorecards import score_days
-from stationcast.operators.segments import split_segments
+from stationcast.operators.segments import split_segments, unbroken_window_count
 from stationcast.operators.splits import count_windows
-from stationcast.settings import RECIPE, SPLITS, STATION, Recipe, Splits
+from stationcast.settings import RECIPE, SPLITS, STATION, TOLERANCE, Recipe, Splits
 from stationcast.sources.folders import child, store
 
-_MODEL = ("model_id", *BOUNDS, "network")
-
 
 @dataclass(frozen=True)
 class DriftPolicy:
@@ -29,6 +28,7 @@ class DriftPolicy:
     Accuracy is pooled over the latest `recent_days` scored days. It has decayed once it is under
     `min_accuracy` percent, or `max_drop` points under its best in the episode. A retrained model
     is then tried on the following `trial_days`, which must hold `min_trial_windows` forecasts.
+    A forecast is accurate if its error, in the target's unit, is under `threshold`.
     """
 
     recent_days: int = 7
@@ -36,17 +36,24 @@ class DriftPolicy:
     max_drop: float = 10.0
     trial_days: int = 7
     min_trial_windows: int = 24
+    threshold: float = TOLERANCE
+
+    def __post_init__(self) -> None:
+        if min(self.recent_days, self.trial_days, self.min_trial_windows, self.threshold) <= 0:
+            raise ValueError(f"days, trial windows and the threshold must be positive: {self}")
 
 
 POLICY = DriftPolicy()
 
 
-def detect_drift(daily: DataFrame, policy: DriftPolicy = POLICY) -> DataFrame:
-    """Per station of a daily scorecard: the next `drift_date`, if any, and the accuracy then.
+def detect_drift(
+    daily: DataFrame, policy: DriftPolicy = POLICY, keys: Sequence[str] = STATION
+) -> DataFrame:
+    """Per series of a daily scorecard: the next `drift_date`, if any, and the accuracy then.
 
     Whether a day shows drift depends on that day and earlier ones only.
     """
-    by_date = Window.partitionBy(*STATION).orderBy("date")
+    by_date = Window.partitionBy(*keys).orderBy("date")
     recent = by_date.rowsBetween(1 - policy.recent_days, 0)
     pooled = percentage(F.sum("good_pred").over(recent), F.sum("number_pred").over(recent))
     enough_days = F.count("*").over(recent) == policy.recent_days
@@ -56,7 +63,7 @@ def detect_drift(daily: DataFrame, policy: DriftPolicy = POLICY) -> DataFrame:
     return (
         daily.withColumn("recent_accuracy", F.when(enough_days, pooled))
         .withColumn("best_accuracy", F.max(accuracy).over(by_date))
-        .groupBy(*STATION, "model_id")
+        .groupBy(*keys, "model_id")
         .agg(
             F.min("date").alias("first_date"),
             F.max("date").alias("last_date"),
@@ -84,38 +91,41 @@ def retrain_drifted(
     'promoted' or 'rejected'; without enough trial forecasts 'inconclusive', or 'on_trial' where the
     data ends; and 'steady' if the model never decayed.
 
-    All stations take their n-th episode together, in `episodes/<n>`. Also writes `decisions`, and
+    All series take their n-th episode together, in `episodes/<n>`. Also writes `decisions`, and
     `promoted_models`, ready to join the station models.
     """
+    keys, model = list(recipe.keys), ["model_id", *scaler_columns(recipe.channels), "network"]
 
     def score(models: DataFrame, after: str, until: str | None = None) -> DataFrame:
-        keys, joined = [*STATION, "model_id", "trial_end"], segments.join(models, "station_id")
+        kept, joined = [*keys, "model_id", "trial_end"], segments.join(models, keys)
         needed = _labelled_between(joined, after, until, recipe.window)
-        return score_days(predict(needed, shared, keys, recipe), keys)
+        return score_days(predict(needed, shared, kept, recipe), kept, policy.threshold)
 
-    segments = split_segments(hours, splits.test, recipe.window)
+    segments = split_segments(hours, splits.test, recipe.window, recipe)
     segments = store(segments, child(output_dir, "test_segments"))
-    serving = with_serving_model(segments.select(*STATION), station_models, shared, recipe)
-    serving = serving.select(*STATION, *_MODEL, F.lit(None).cast("date").alias("trial_end"))
+    serving = with_serving_model(segments.select(keys), station_models, shared, recipe)
+    serving = serving.select(*keys, *model, F.lit(None).cast("date").alias("trial_end"))
     decisions, promoted = [], []
     for episode in count(1):
         folder = child(output_dir, "episodes", str(episode))
         daily = store(score(serving, after="trial_end"), child(folder, "daily_scorecards"))
-        drift = store(detect_drift(daily, policy), child(folder, "drift"))
+        drift = store(detect_drift(daily, policy, keys), child(folder, "drift"))
         retrained = _retrain(hours, drift, splits, recipe, policy)
         retrained = store(retrained, child(folder, "retrained_models"))
         trial_days = score(retrained, after="drift_date", until="trial_end")
-        decided = _decide(drift, retrained, daily, trial_days, policy)
-        decided = decided.select(*STATION, F.lit(episode).alias("episode"), *decided.columns[1:])
+        decided = _decide(drift, retrained, daily, trial_days, policy, keys)
+        findings = decided.drop(*keys).columns
+        decided = decided.select(*keys, F.lit(episode).alias("episode"), *findings)
         decisions.append(store(decided, child(folder, "decisions")))
 
-        winners = retrained.join(decisions[-1].where("decision = 'promoted'"), "station_id", "semi")
-        promoted.append(winners.select(*STATION, "saved_at", *_MODEL))
-        serving = store(_next_serving(serving, winners, decisions[-1]), child(folder, "serving"))
+        winners = retrained.join(decisions[-1].where("decision = 'promoted'"), keys, "semi")
+        promoted.append(winners.select(*keys, "saved_at", *model))
+        serving = _next_serving(serving, winners, decisions[-1], keys)
+        serving = store(serving, child(folder, "serving"))
         if serving.isEmpty():
             break
-    models = as_saved(reduce(DataFrame.union, promoted), recipe.sizes, recipe.window)
-    store(models, child(output_dir, "promoted_models"))
+    shape = (recipe.sizes, recipe.window, recipe.channels)
+    store(as_saved(reduce(DataFrame.union, promoted), *shape), child(output_dir, "promoted_models"))
     return store(reduce(DataFrame.union, decisions), child(output_dir, "decisions"))
 
 
@@ -133,15 +143,20 @@ def _labelled_between(segments: DataFrame, after: str, until: str | None, window
 def _retrain(
     hours: DataFrame, drift: DataFrame, splits: Splits, recipe: Recipe, policy: DriftPolicy
 ) -> DataFrame:
-    periods = splits.train + splits.test
-    candidates = hours.where(in_periods(periods)).join(drift, "station_id")
-    known = candidates.where(date_of() <= F.col("drift_date"))
+    keys, periods = list(recipe.keys), splits.train + splits.test
+    drifted = drift.select(*keys, "drift_date")
+    known = hours.where(in_periods(periods)).select(*recipe.columns).join(drifted, keys)
+    known = known.where(date_of() <= F.col("drift_date"))
+    segments = split_segments(known, periods, recipe.window, recipe)
     windows = count_windows(periods, recipe.window)
-    scalers = minmax_fit(known, [*STATION, "drift_date"], measures=[windows])
-    trained = fit_station_networks(split_segments(known, periods, recipe.window), scalers, [recipe])
+    scalers = minmax_fit(known, drifted.columns, recipe.channels, [windows])
+    if recipe.contiguous:
+        unbroken = unbroken_window_count(recipe.window).alias("train_windows")
+        scalers = scalers.drop("train_windows").join(segments.select(*keys, unbroken), keys)
+    trained = fit_station_networks(segments, scalers, [recipe], keys)
     return trained.withColumns(
         {
-            "model_id": F.xxhash64(*STATION, "drift_date"),
+            "model_id": F.xxhash64(*keys, "drift_date"),
             "saved_at": F.localtimestamp(),
             "trial_end": F.date_add("drift_date", policy.trial_days),
         }
@@ -154,17 +169,18 @@ def _decide(
     serving_days: DataFrame,
     retrained_days: DataFrame,
     policy: DriftPolicy,
+    keys: list[str],
 ) -> DataFrame:
-    trials = retrained.select(*STATION, "drift_date", "trial_end", "train_windows")
+    trials = retrained.select(*keys, "drift_date", "trial_end", "train_windows")
 
     def in_trial(daily: DataFrame, name: str) -> DataFrame:
         windows = F.sum("number_pred")
         mae = F.sum(F.col("mae") * F.col("number_pred")) / windows
         return (
             daily.drop("trial_end")
-            .join(trials, "station_id")
+            .join(trials, keys)
             .where("date > drift_date AND date <= trial_end")
-            .groupBy(*STATION)
+            .groupBy(keys)
             .agg(windows.alias("trial_windows"), mae.alias(name))
         )
 
@@ -176,16 +192,17 @@ def _decide(
         .otherwise("rejected")
     )
     return (
-        drift.join(trials.drop("drift_date"), "station_id", "left")
-        .join(in_trial(serving_days, "serving_mae"), "station_id", "left")
-        .join(in_trial(retrained_days, "retrained_mae").drop("trial_windows"), "station_id", "left")
+        drift.join(trials.drop("drift_date"), keys, "left")
+        .join(in_trial(serving_days, "serving_mae"), keys, "left")
+        .join(in_trial(retrained_days, "retrained_mae").drop("trial_windows"), keys, "left")
         .withColumn("decision", decision)
     )
 
 
-def _next_serving(serving: DataFrame, winners: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The model of each station that has days left after its trial."""
-    kept = serving.join(winners, "station_id", "anti")
-    models = kept.select(*STATION, *_MODEL).union(winners.select(*STATION, *_MODEL))
-    going_on = decisions.where("last_date > trial_end").select(*STATION, "trial_end")
-    return models.join(going_on, "station_id")
+def _next_serving(
+    serving: DataFrame, winners: DataFrame, decisions: DataFrame, keys: list[str]
+) -> DataFrame:
+    """The model of each series that has days left after its trial."""
+    kept = serving.drop("trial_end").join(winners, keys, "anti")
+    going_on = decisions.where("last_date > trial_end").select(*keys, "trial_end")
+    return kept.union(winners.select(kept.columns)).join(going_on, keys)

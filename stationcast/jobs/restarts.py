@@ -21,11 +21,16 @@ def pin_settings(spark: SparkSession, output_dir: str, **settings: object) -> No
         raise ValueError(f"{output_dir} was begun with {recorded}; use a new folder for {wanted}")
 
 
-def pinned_recipe(spark: SparkSession, output_dir: str) -> Recipe:
-    """The recipe that the training job of an output folder has recorded."""
+def pinned_settings(spark: SparkSession, output_dir: str) -> dict:
+    """The settings that the training job of an output folder has recorded, as plain values."""
     if (recorded := _read_note(spark, child(output_dir, "settings"))) is None:
         raise FileNotFoundError(f"{output_dir} is not the output of a training job")
-    fields = json.loads(recorded)["recipe"]
+    return json.loads(recorded)
+
+
+def pinned_recipe(spark: SparkSession, output_dir: str) -> Recipe:
+    """The recipe among the `pinned_settings`."""
+    fields = pinned_settings(spark, output_dir)["recipe"]
     return Recipe(**{name: tuple(v) if isinstance(v, list) else v for name, v in fields.items()})
 
 

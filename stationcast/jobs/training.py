@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +11,8 @@ from pyspark.sql import functions as F
 from stationcast.functions.clock import in_periods
 from stationcast.jobs.restarts import pin_settings, pinned_recipe
 from stationcast.learning.exact_training import Progress, descend
-from stationcast.learning.forecasting import in_degrees, network_outputs, predict
-from stationcast.learning.models import (
-    SharedModel,
-    as_network,
-    as_saved,
-    load_shared_model,
-    networks_for,
-)
+from stationcast.learning.forecasting import in_unit_of, network_outputs, predict
+from stationcast.learning.models import SharedModel, as_saved, load_shared_model, networks_for
 from stationcast.learning.network import Network
 from stationcast.learning.pooled_training import SHARDING, Sharding, fit_pooled_networks
 from stationcast.learning.training import epoch_losses, finetune, fit_ridge, fit_station_networks
@@ -26,7 +21,7 @@ from stationcast.operators.segments import split_segments
 from stationcast.operators.splits import count_splits, count_windows, scaler_rows
 from stationcast.operators.statistics import fingerprint
 from stationcast.operators.windows import per_window
-from stationcast.settings import CHANNELS, RECIPE, SPLITS, STATION, WINDOW, Recipe, Splits
+from stationcast.settings import CHANNELS, RECIPE, SPLITS, STATION, Recipe, Series, Splits
 from stationcast.sources.folders import child, store, store_all
 from stationcast.sources.keyed_table import KeyedTable
 
@@ -129,6 +124,7 @@ def train_on_exact_gradient(
     updates: int,
     start: SharedModel | None = None,
     splits: Splits = SPLITS,
+    keys: Sequence[str] = STATION,
 ) -> DataFrame:
     """Make full-batch Adam updates up to a total of `updates`, and return the loss after each.
 
@@ -136,46 +132,59 @@ def train_on_exact_gradient(
     none. It refuses to go on with other training rows. The last weights are written to `model`.
     """
     spark, checkpoints = hours.sparkSession, child(output_dir, "checkpoints")
-    rows = hours.where(in_periods(splits.train)).agg(fingerprint(*STATION, "ts", *CHANNELS))
+    stored = Progress.load(spark, checkpoints)
+    if stored is None and start is None:
+        raise ValueError(f"{checkpoints} holds no checkpoint, and no starting model is given")
+    progress = stored or Progress.starting_from(start)
+    series = Series(tuple(keys), progress.channels)
+    rows = hours.where(in_periods(splits.train)).agg(fingerprint(*series.columns))
     pin_settings(spark, output_dir, splits=splits, training_rows=rows.first()[0])
-    progress = Progress.load(spark, checkpoints)
-    if progress is None:
-        if start is None:
-            raise ValueError(f"{checkpoints} holds no checkpoint, and no starting model is given")
-        progress = Progress.starting_from(start)
+    if stored is None:
         store(progress.as_row(spark), child(checkpoints, "update-0"))
-    segments = split_segments(hours, splits.train, progress.window)
-    end = descend(segments, progress, updates, checkpoints).as_row(spark)
-    model = as_shared_model(end, "exact_gradient", progress.adam.network.sizes, progress.window)
-    store(model, child(output_dir, "model"))
+    segments = split_segments(hours, splits.train, progress.window, series)
+    end = descend(segments, progress, updates, checkpoints, keys=keys).as_row(spark)
+    shape = (progress.adam.network.sizes, progress.window, progress.channels)
+    store(as_shared_model(end, "exact_gradient", *shape), child(output_dir, "model"))
     losses = end.select("windows", F.posexplode("losses").alias("step", "loss"))
     return losses.select("step", "windows", "loss")
 
 
 def finetune_fleet(
-    hours: DataFrame, shared: SharedModel, output_dir: str, splits: Splits = SPLITS
+    hours: DataFrame,
+    shared: SharedModel,
+    output_dir: str,
+    splits: Splits = SPLITS,
+    keys: Sequence[str] = STATION,
 ) -> DataFrame:
-    """Write each station's adapted network to `models`, and return forecasts before and after."""
-    window = shared.window
-    adapted = finetune(split_segments(hours, splits.train, window), shared)
-    saved = _store_station_models(adapted, shared.sizes, window, output_dir)
-    networks = as_network(saved).select(*STATION, "network")
-    segments = split_segments(hours, splits.test, window).join(networks, "station_id", "left")
+    """Write each series' adapted network to `models`, and return forecasts before and after."""
+    recipe, window = shared.recipe(keys), shared.window
+    adapted = finetune(split_segments(hours, splits.train, window, recipe), shared, keys=keys)
+    saved = _store_own_models(adapted, recipe, output_dir)
+    networks = networks_for(saved, recipe).select(*keys, "network")
+    segments = split_segments(hours, splits.test, window, recipe).join(networks, list(keys), "left")
     forecasts = {
-        "shared_prediction": in_degrees(network_outputs(None, shared)),
-        "tuned_prediction": in_degrees(network_outputs("network", shared)),
+        name: in_unit_of(recipe.target, network_outputs(own, shared, recipe.channels))
+        for name, own in (("shared_prediction", None), ("tuned_prediction", "network"))
     }
-    return per_window(shared.with_bounds(segments), STATION, forecasts, window)
+    return per_window(shared.with_bounds(segments), keys, forecasts, window, recipe.target)
 
 
-def fit_linear_fleet(hours: DataFrame, output_dir: str, splits: Splits = SPLITS) -> DataFrame:
-    """Write each station's ridge regression to `models`, and return its test-year forecasts.
+def fit_linear_fleet(
+    hours: DataFrame, output_dir: str, splits: Splits = SPLITS, recipe: Recipe = RECIPE
+) -> DataFrame:
+    """Write each series' ridge regression to `models`, and return its test-year forecasts.
 
-    The coefficients are stored as the only layer, `w1`, and the intercept as its bias, `b1`.
+    It takes the recipe's inputs and scaler. The coefficients are stored as the only layer, `w1`,
+    and the intercept as its bias, `b1`.
     """
-    segments = split_segments(hours, splits.train).join(minmax_fit(hours), "station_id")
-    models = _store_station_models(fit_ridge(segments), (RECIPE.sizes[0], 1), WINDOW, output_dir)
-    return predict(held_out_segments(hours, models, splits))
+    if recipe.contiguous:
+        raise ValueError("a regression is fitted on all windows, so its recipe must bridge gaps")
+    linear = replace(recipe, hidden=())
+    scalers = minmax_fit(scaler_rows(hours, splits, linear), linear.keys, linear.channels)
+    segments = split_segments(hours, splits.train, linear.window, linear)
+    fitted = fit_ridge(segments.join(scalers, list(linear.keys)), recipe=linear)
+    models = _store_own_models(fitted, linear, output_dir)
+    return predict(held_out_segments(hours, models, splits, linear), recipe=linear)
 
 
 def untrained_model(name: str, rows: DataFrame, recipe: Recipe) -> SharedModel:
@@ -208,11 +217,10 @@ def _series_scalers(hours: DataFrame, splits: Splits, recipe: Recipe) -> DataFra
     return counted.fillna(0, "train_windows")
 
 
-def _store_station_models(
-    trained: DataFrame, sizes: Sequence[int], window: int, output_dir: str
-) -> DataFrame:
-    identified = trained.withColumn("model_id", F.xxhash64(*STATION, F.lit(output_dir)))
-    return store(as_saved(identified, sizes, window), child(output_dir, "models"))
+def _store_own_models(trained: DataFrame, recipe: Recipe, output_dir: str) -> DataFrame:
+    identified = trained.withColumn("model_id", F.xxhash64(*recipe.keys, F.lit(output_dir)))
+    saved = as_saved(identified, recipe.sizes, recipe.window, recipe.channels)
+    return store(saved, child(output_dir, "models"))
 
 
 def _model_table(scalers: DataFrame, output_dir: str, recipe: Recipe) -> KeyedTable:

@@ -4,6 +4,7 @@ Each update is one pass over the cached shards. Their gradients are averaged in
 a fixed number of parameter-sized vectors is ever collected.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from math import ceil
 
@@ -21,10 +22,10 @@ from stationcast.learning.shards import (
     task_total,
     weighted_mean,
 )
-from stationcast.operators.scaling import BOUNDS
+from stationcast.operators.scaling import scaler_columns
 from stationcast.operators.segments import shorten, window_count
 from stationcast.operators.windows import scaled_inputs
-from stationcast.settings import CHANNELS
+from stationcast.settings import CHANNELS, STATION
 from stationcast.sources.folders import cached, child, finished_numbers, store
 
 # Shards grow from the smaller to the larger size before their number exceeds one tree level.
@@ -38,13 +39,14 @@ class Progress:
 
     bounds: dict[str, float]
     adam: Adam
+    channels: tuple[str, ...]
     windows: int = 0
     losses: list[float] = field(default_factory=list)
 
     @classmethod
     def starting_from(cls, model: SharedModel, rate: float = 0.001) -> "Progress":
         """A run that has made no update yet."""
-        return cls(model.bounds, Adam(model.network(), rate))
+        return cls(model.bounds, Adam(model.network(), rate), model.channels)
 
     @classmethod
     def load(cls, spark: SparkSession, checkpoints: str) -> "Progress | None":
@@ -54,18 +56,21 @@ class Progress:
             return None
         row = spark.read.parquet(child(checkpoints, f"update-{updates}")).first()
         adam = Adam(Network(**row.network.asDict()), row.rate, row.moments, updates)
-        return cls({name: row[name] for name in BOUNDS}, adam, row.windows, row.losses)
+        channels = tuple(row.asDict().get("channels", CHANNELS))
+        bounds = {name: row[name] for name in scaler_columns(channels)}
+        return cls(bounds, adam, channels, row.windows, row.losses)
 
     @property
     def window(self) -> int:
         """The number of rows that the network takes."""
-        return self.adam.network.sizes[0] // len(CHANNELS)
+        return self.adam.network.sizes[0] // len(self.channels)
 
     def as_row(self, spark: SparkSession) -> DataFrame:
         """The checkpoint as a table of one row."""
         network = self.adam.network
         return SharedModel("checkpoint", self.bounds, network.sizes, network.parameters).as_row(
             spark,
+            channels=list(self.channels),
             rate=self.adam.rate,
             moments=self.adam.moments,
             windows=self.windows,
@@ -74,7 +79,12 @@ class Progress:
 
 
 def descend(
-    segments: DataFrame, progress: Progress, until: int, checkpoints: str, every: int = 10
+    segments: DataFrame,
+    progress: Progress,
+    until: int,
+    checkpoints: str,
+    every: int = 10,
+    keys: Sequence[str] = STATION,
 ) -> Progress:
     """Carry a run on until it has made `until` updates and knows the loss after them.
 
@@ -89,14 +99,13 @@ def descend(
             return progress
         most, fewest = (ceil(progress.windows / size) for size in _SHARD_WINDOWS)
         count = max(min(most, FAN_IN), fewest)
-        dealt = deal_shards(
-            pieces.withColumns(scaler | {"shards": F.lit(count)}), (), pieces=scaled_inputs()
-        )
+        scaled = pieces.withColumns(scaler | {"shards": F.lit(count)})
+        dealt = deal_shards(scaled, (), series_keys=keys, pieces=scaled_inputs(progress.channels))
         tasks = task_total(dealt, count, _SHARDS_PER_TASK)
         with cached(dealt.repartitionById(tasks, F.col("shard").cast("int"))) as shards:
             first = adam.updates
             for step in range(first, until + 1):
-                loss, gradient = _loss_and_gradient(shards, count, adam.network)
+                loss, gradient = _loss_and_gradient(shards, count, progress)
                 progress.losses[step:] = [loss]
                 if step > first and (step == until or step % every == 0):
                     store(progress.as_row(spark), child(checkpoints, f"update-{step}"))
@@ -105,11 +114,14 @@ def descend(
     return progress
 
 
-def _loss_and_gradient(shards: DataFrame, count: int, network: Network) -> tuple[float, np.ndarray]:
+def _loss_and_gradient(
+    shards: DataFrame, count: int, progress: Progress
+) -> tuple[float, np.ndarray]:
+    network, channels = progress.adam.network, len(progress.channels)
     sizes, parameters = network.sizes, network.parameters
 
     def differentiate(pieces: np.ndarray) -> dict:
-        parts = [labelled_windows(piece, len(CHANNELS), sizes[0]) for piece in pieces]
+        parts = [labelled_windows(piece, channels, sizes[0]) for piece in pieces]
         windows = sum(len(labels) for _, labels in parts)
         result = {"windows": windows, "loss": 0.0, "gradient": np.zeros_like(parameters)}
         copy = Network(sizes, parameters)

@@ -13,27 +13,31 @@ from stationcast.operators.partitioning import spread
 from stationcast.operators.scaling import unscale_distance
 from stationcast.operators.segments import pack
 from stationcast.operators.windows import scaled_inputs
-from stationcast.settings import CHANNELS, STATION, WINDOW
+from stationcast.settings import STATION
 
 _SCORES = """array<struct<lead: int, pairs: bigint, mae: double, rmse: double,
     persistence_mae: double>>"""
 
 
 def score_rollouts(
-    hours: DataFrame, model: SharedModel, years: Sequence[int], leads: int = 24
+    hours: DataFrame,
+    model: SharedModel,
+    years: Sequence[int],
+    leads: int = 24,
+    keys: Sequence[str] = STATION,
 ) -> DataFrame:
-    """Errors per station and lead time of forecasts rolled forward from every window of the years.
+    """Errors per series and lead time of forecasts rolled forward from every window of the years.
 
-    Future radiation is unknown, so each step repeats that of the row it pushes out of the window.
+    Only the target is forecast, so each step repeats the other channels of the row it pushes out.
     A forecast counts if its clock hour was measured, even just after the years' end. Errors are
     summed where they arise, because there are `leads` times more of them than input rows.
     """
-    channels, width = len(CHANNELS), model.sizes[0]
+    channels, width, window = len(model.channels), model.sizes[0], model.window
 
     def roll_forward(values: np.ndarray, clock: np.ndarray, inside: np.ndarray) -> list[tuple]:
         network, steps = model.network(), values.reshape(-1, channels)
         inputs = labelled_windows(steps[inside].ravel(), channels, width)[0]
-        issued, last_measured = clock[inside][WINDOW - 1 : -1], inputs[:, -channels]
+        issued, last_measured = clock[inside][window - 1 : -1], inputs[:, -channels]
         # Each window is extended to the right, and the network's view of it slides along.
         extended = np.empty((len(inputs), width + leads * channels), order="F")
         extended[:, :width] = inputs
@@ -56,15 +60,16 @@ def score_rollouts(
     marked = hours.where(in_periods(years, extra_hours=leads)).withColumns(
         {"hour": hours_between(year_start(1970), F.col("ts")), "inside": in_periods(years)}
     )
-    segments = pack(marked, STATION, [*CHANNELS, "hour", "inside"])
-    with_windows = segments.where(F.size(F.array_remove("steps.inside", False)) > WINDOW)
-    scores = array_udf(roll_forward, _SCORES, scaled_inputs(), "steps.hour", "steps.inside")
-    in_degrees = [
-        unscale_distance(F.col(name), "air_temp").alias(name)
+    segments = pack(marked, keys, [*model.channels, "hour", "inside"])
+    with_windows = segments.where(F.size(F.array_remove("steps.inside", False)) > window)
+    values = scaled_inputs(model.channels)
+    scores = array_udf(roll_forward, _SCORES, values, "steps.hour", "steps.inside")
+    in_own_unit = [
+        unscale_distance(F.col(name), model.channels[0]).alias(name)
         for name in ("mae", "rmse", "persistence_mae")
     ]
     return (
         model.with_bounds(spread(with_windows))
         .select("*", F.inline(scores))
-        .select(*STATION, "lead", "pairs", *in_degrees)
+        .select(*keys, "lead", "pairs", *in_own_unit)
     )

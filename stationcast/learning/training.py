@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from stationcast.functions.draws import window_keys
 from stationcast.learning.arrays import array_udf, labelled_windows, multi_row_udf
 from stationcast.learning.epochs import STATE_TYPE, Course, fresh_state, run_courses
-from stationcast.learning.models import NETWORK_TYPE, SharedModel
+from stationcast.learning.models import NETWORK_TYPE, SharedModel, require_same_inputs
 from stationcast.learning.network import Adam
 from stationcast.operators.partitioning import assign_tasks, send_to_tasks, spread
-from stationcast.operators.scaling import BOUNDS
+from stationcast.operators.scaling import scaler_columns
 from stationcast.operators.segments import gap_places
 from stationcast.operators.windows import scaled_inputs
-from stationcast.settings import CHANNELS, RECIPE, STATION, WINDOW, Recipe
+from stationcast.settings import RECIPE, STATION, Recipe
 
 _RUN_TYPE = f"struct<network: {NETWORK_TYPE}, losses: array<double>, batch_nos: array<array<int>>>"
 
@@ -96,6 +96,7 @@ def fit_stored_windows(
     """
     if start and tuple(start.sizes) != recipe.sizes:
         raise ValueError(f"the model {start.name!r} does not have the layers {recipe.sizes}")
+    require_same_inputs(start, recipe)
 
     def course(values: np.ndarray, drawn: np.ndarray) -> Course:
         pieces, state = values.reshape(len(drawn), -1), start and fresh_state(start.parameters)
@@ -123,27 +124,32 @@ def fit_stored_windows(
 
 
 def finetune(
-    segments: DataFrame, shared: SharedModel, rate: float = 0.0001, batch_size: int = 32
+    segments: DataFrame,
+    shared: SharedModel,
+    rate: float = 0.0001,
+    batch_size: int = 32,
+    keys: Sequence[str] = STATION,
 ) -> DataFrame:
-    """Adapt a shared model to each station by one pass in time order. Its bounds are kept."""
+    """Adapt a shared model to each series by one pass in time order. Its bounds are kept."""
 
     def adapt_network(values: np.ndarray) -> dict:
         adam = Adam(shared.network(), rate)
-        inputs, labels = labelled_windows(values, len(CHANNELS), shared.sizes[0])
+        inputs, labels = labelled_windows(values, len(shared.channels), shared.sizes[0])
         for start in range(0, len(labels), batch_size):
             adam.learn(inputs[start : start + batch_size], labels[start : start + batch_size])
         return {"sizes": shared.sizes, "parameters": adam.network.parameters}
 
-    network = array_udf(adapt_network, NETWORK_TYPE, scaled_inputs(), large_results=True)
-    return shared.with_bounds(spread(segments)).select(*STATION, *BOUNDS, network.alias("network"))
+    values = scaled_inputs(shared.channels)
+    network = array_udf(adapt_network, NETWORK_TYPE, values, large_results=True).alias("network")
+    return shared.with_bounds(spread(segments)).select(*keys, *shared.bounds, network)
 
 
-def fit_ridge(segments: DataFrame, penalty: float = 0.001, window: int = WINDOW) -> DataFrame:
-    """Ridge regression per station, as a `network` of one layer. The intercept is not penalised."""
+def fit_ridge(segments: DataFrame, penalty: float = 0.001, recipe: Recipe = RECIPE) -> DataFrame:
+    """Ridge regression per series, as a `network` of one layer. The intercept is not penalised."""
 
     def solve_ridge(values: np.ndarray) -> dict:
-        width = window * len(CHANNELS)
-        inputs, labels = labelled_windows(values, len(CHANNELS), width)
+        width = recipe.sizes[0]
+        inputs, labels = labelled_windows(values, len(recipe.channels), width)
         centre = inputs.mean(axis=0)
         centred = inputs - centre
         gram = centred.T @ centred + penalty * np.eye(width)
@@ -151,8 +157,8 @@ def fit_ridge(segments: DataFrame, penalty: float = 0.001, window: int = WINDOW)
         intercept = labels.mean() - centre @ weights
         return {"sizes": [width, 1], "parameters": np.append(weights, intercept)}
 
-    network = array_udf(solve_ridge, NETWORK_TYPE, scaled_inputs())
-    return segments.select(*STATION, *BOUNDS, network.alias("network"))
+    network = array_udf(solve_ridge, NETWORK_TYPE, scaled_inputs(recipe.channels))
+    return segments.select(*recipe.keys, *scaler_columns(recipe.channels), network.alias("network"))
 
 
 def epoch_losses(models: DataFrame, keys: Sequence[str], every: int = 10) -> DataFrame:

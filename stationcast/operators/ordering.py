@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from stationcast.settings import STATION
 
 
-def with_position(rows: DataFrame, keys: Sequence[str], block: Column, order: str) -> DataFrame:
+def with_position(
+    rows: DataFrame, keys: Sequence[str], block: Column, order: Column | str
+) -> DataFrame:
     """Add each row's `position` in its group, from 1, by block and `order`, and `group_size`."""
     # The join would add this test to one of the two passes over the rows. With it in both, they are
     # equal, and Spark runs any shuffle that comes before them only once.

@@ -11,20 +11,25 @@ from pyspark.sql import functions as F
 
 from stationcast.functions.metrics import absolute_error
 from stationcast.operators.ordering import with_previous
-from stationcast.settings import STATION
+from stationcast.settings import SERIES, STATION, Series
 
 STATION_HOUR = ["ts", *STATION]
 
 
-def distinct_forecasts(log: DataFrame) -> DataFrame:
+def distinct_forecasts(log: DataFrame, keys: Sequence[str] = STATION) -> DataFrame:
     """Each logged forecast once. Failed ones have a null `prediction`."""
-    return log.select(*STATION, "forecaster", "ts", "prediction").distinct()
+    return log.select(*keys, "forecaster", "ts", "prediction").distinct()
 
 
-def residuals(log: DataFrame, hours: DataFrame) -> DataFrame:
-    """Each successful forecast with its hour's columns, `air_temp` as `actual`, and `abs_error`."""
-    issued = distinct_forecasts(log).where(F.col("prediction").isNotNull())
-    paired = issued.join(hours.withColumnRenamed("air_temp", "actual"), STATION_HOUR)
+def residuals(log: DataFrame, hours: DataFrame, series: Series = SERIES) -> DataFrame:
+    """Each successful forecast with its hour's columns, the target as `actual`, and `abs_error`."""
+    issued = distinct_forecasts(log, series.keys).where(F.col("prediction").isNotNull())
+    return with_errors(issued, hours, series)
+
+
+def with_errors(forecasts: DataFrame, hours: DataFrame, series: Series = SERIES) -> DataFrame:
+    """Like `residuals`, for forecasts that neither repeat nor fail."""
+    paired = forecasts.join(hours.withColumnRenamed(series.target, "actual"), ["ts", *series.keys])
     return paired.withColumn("abs_error", absolute_error())
 
 

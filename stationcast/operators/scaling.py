@@ -71,9 +71,10 @@ def minmax_fit(
     return rows.groupBy(*keys).agg(*extremes, *measures)
 
 
-def merged_bounds() -> dict[str, Column]:
+def merged_bounds(channels: Sequence[str] = CHANNELS) -> dict[str, Column]:
     """Aggregates over scalers that give the scaler of all their rows together."""
-    return {name: F.min(name) if name.endswith("_lo") else F.max(name) for name in BOUNDS}
+    names = scaler_columns(channels)
+    return {name: F.min(name) if name.endswith("_lo") else F.max(name) for name in names}
 
 
 def minmax_transform(

@@ -16,8 +16,6 @@ from stationcast.functions.clock import in_periods
 from stationcast.operators.ordering import with_position
 from stationcast.settings import CHANNELS, SERIES, STATION, WINDOW, Periods, Series
 
-STATION_YEAR = [*STATION, "year"]
-
 # Windows in a short segment: a tenth more rows for the overlap, and small enough to mix well.
 SHORT_SEGMENT = 256
 
@@ -122,6 +120,12 @@ def window_count(window: int | Column = WINDOW) -> Column:
     return F.greatest(F.size("steps") - window, F.lit(0))
 
 
+def unbroken_window_count(window: int = WINDOW) -> Column:
+    """How many of a segment's windows bridge no gap."""
+    unbroken = f"step.ts = get(steps, place - {window}).ts + INTERVAL {window} HOURS"
+    return F.expr(f"bigint(size(filter(steps, (step, place) -> {unbroken})))")
+
+
 def interleaved(channels: Sequence[str] = CHANNELS) -> Column:
     """A segment's values as one flat array: oldest step first, channels in order within a step."""
     values = ", ".join(f"step.{channel}" for channel in channels)

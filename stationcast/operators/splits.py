@@ -1,5 +1,7 @@
 """Dividing data for training and testing: by year, by station and into mini-batches."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,12 +72,11 @@ def deal_batches(hours: DataFrame, splits: Splits = SPLITS, recipe: Recipe = REC
     )
 
 
-def deal_folds(rows: DataFrame, folds: int) -> DataFrame:
-    """One row per station with its `fold`. Fold sizes differ by at most one."""
-    stations = rows.select(*STATION).distinct()
-    block = F.pmod(F.xxhash64(*STATION), F.lit(_DEALING_BLOCKS))
-    numbered = with_position(stations, (), block, "station_id")
-    return numbered.select(*STATION, ((F.col("position") - 1) % folds).cast("int").alias("fold"))
+def deal_folds(rows: DataFrame, folds: int, keys: Sequence[str] = STATION) -> DataFrame:
+    """One row per series with its `fold`. Fold sizes differ by at most one."""
+    block = F.pmod(F.xxhash64(*keys), F.lit(_DEALING_BLOCKS))
+    numbered = with_position(rows.select(*keys).distinct(), (), block, F.struct(*keys))
+    return numbered.select(*keys, ((F.col("position") - 1) % folds).cast("int").alias("fold"))
 
 
 def _with_window_start(hours: DataFrame, splits: Splits, recipe: Recipe) -> DataFrame:

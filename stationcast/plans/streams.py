@@ -12,11 +12,11 @@ from stationcast.jobs.preprocessing import preprocess_feed
 from stationcast.jobs.training import train_fleet
 from stationcast.learning.models import read_serving_model
 from stationcast.operators.partitioning import spread_scan
-from stationcast.settings import CHANNELS, STATION, Recipe, Series
+from stationcast.settings import CHANNELS, STATION, TOLERANCE, Recipe, Series
 from stationcast.sources.folders import child, scratch_folder
 from stationcast.sources.logger_folders import write_logger_files
 from stationcast.sources.tables import read_table
-from stationcast.streaming import forecasts, ingest, live_service, online_learning
+from stationcast.streaming import forecasts, ingest, live_scores, live_service, online_learning
 from stationcast.streaming.replay import deliveries, drain, replay
 
 
@@ -79,6 +79,14 @@ def stream_feed_to_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return live_service.live_forecast_table(spark, folder).read()
 
 
+def stream_live_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live service's daily scorecards, after late messages have revised forecasts and hours."""
+    folder, model = scratch_folder(spark, "live-scores"), read_serving_model(spark, data_dir)
+    job = partial(live_service.serve_feed, model=model, output_dir=folder, threshold=TOLERANCE)
+    replay(spark, data_dir, ["readings"], child(folder, "inbox"), job)
+    return live_scores.live_scorecard_table(spark, folder).read()
+
+
 def stream_own_model_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live forecasts from the raw feed, by networks trained on each station's own past messages.
 

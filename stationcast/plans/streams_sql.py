@@ -1,6 +1,6 @@
 """What the streams have stored once all data has arrived, stated in DuckDB SQL."""
 
-from stationcast.plans.accuracy_sql import DAILY_SCORECARD
+from stationcast.plans.accuracy_sql import DAILY_SCORECARD, SCORECARD_MEASURES
 from stationcast.plans.feed_sql import WITH_FIRST_MESSAGES
 from stationcast.plans.logger_files_sql import PREPROCESS_LOGGER_FILES
 from stationcast.plans.scoring_sql import forecast
@@ -43,3 +43,10 @@ FROM {forecast("issuing, current_model")}"""
 STREAM_NEXT_HOUR_FORECASTS = f"SELECT * EXCLUDE (first_ts) FROM ({_issued_from('station_hours')})"
 
 STREAM_FEED_TO_FORECASTS = _issued_from(f"({STREAM_HOURLY_MEANS})")
+
+STREAM_LIVE_SCORECARD = f"""
+WITH pairs AS (
+    SELECT station_id, ts::DATE AS date, abs(prediction - air_temp) AS abs_error
+    FROM ({STREAM_FEED_TO_FORECASTS}) JOIN ({STREAM_HOURLY_MEANS}) USING (station_id, ts)
+)
+SELECT station_id, date, {SCORECARD_MEASURES} FROM pairs GROUP BY ALL"""

@@ -7,20 +7,26 @@ from pyspark.sql import functions as F
 
 from stationcast.jobs import experiments, training
 from stationcast.jobs.datasets import train_replayably
-from stationcast.jobs.drift import retrain_drifted
+from stationcast.jobs.drift import DriftPolicy, retrain_drifted
 from stationcast.jobs.preprocessing import preprocess_feed
 from stationcast.jobs.study import run_study
 from stationcast.learning.forecasting import predict
 from stationcast.learning.models import load_shared_model, read_serving_model
 from stationcast.learning.training import epoch_losses, logged_epoch_losses
+from stationcast.operators.cleaning import drop_incomplete, first_messages, hourly_means
 from stationcast.operators.partitioning import spread_scan
-from stationcast.settings import CHANNELS, RECIPE, STATION
-from stationcast.sources.folders import child, scratch_folder
+from stationcast.settings import CHANNELS, FEED_CHANNELS, RECIPE, STATION, Series
+from stationcast.sources.folders import child, scratch_folder, store
 from stationcast.sources.hourly_csv import write_fleet_csv
 from stationcast.sources.tables import read_table
 
 ENSEMBLE_SEEDS = (23, 24, 25)
 
+HUMIDITY_RECIPE = replace(RECIPE, channels=("humidity", *CHANNELS), fit_on="train")
+
+# A humidity forecast is good if it is off by less than this many percentage points.
+HUMIDITY_TOLERANCE = 3.0
+
 _LABEL = (*STATION, "ts", "actual")
 
 
@@ -61,8 +67,7 @@ def train_shared_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_shared_humidity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test forecasts of next-hour humidity, by one network trained on all stations of the feed."""
-    folder = scratch_folder(spark, "humidity-model")
-    recipe = replace(RECIPE, channels=("humidity", *CHANNELS), fit_on="train")
+    folder, recipe = scratch_folder(spark, "humidity-model"), HUMIDITY_RECIPE
     hours = preprocess_feed(read_table(spark, data_dir, "readings"), folder, recipe)
     forecasts = training.train_shared(hours, folder, "humidity", recipe=recipe)
     return forecasts.select(*_LABEL, "prediction", "persistence")
@@ -100,6 +105,14 @@ def retrain_without_radiation(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.select(*_LABEL, *recipes)
 
 
+def rank_further_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What humidity, wind and pressure would each gain as a third input, per feed station."""
+    messages = first_messages(read_table(spark, data_dir, "readings"), FEED_CHANNELS)
+    means = hourly_means(messages, series=Series(channels=FEED_CHANNELS))
+    hours = store(drop_incomplete(means, CHANNELS), scratch_folder(spark, "all-channels"))
+    return experiments.weigh_channels(hours, FEED_CHANNELS[len(CHANNELS) :])
+
+
 def seed_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test forecasts of each station's network under three seeds, with their mean and spread."""
     recipes = {f"seed_{seed}": replace(RECIPE, seed=seed) for seed in ENSEMBLE_SEEDS}
@@ -145,6 +158,15 @@ def retrain_serviced_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drift_episodes(spark, data_dir, "serviced_hours")
 
 
+def retrain_humidity_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drift episodes of humidity networks trained on each feed station's earlier years."""
+    folder, recipe = scratch_folder(spark, "humidity-drift"), HUMIDITY_RECIPE
+    hours = preprocess_feed(read_table(spark, data_dir, "readings"), folder, recipe)
+    models = training.train_fleet(hours, child(folder, "own"), recipe=recipe)
+    policy = DriftPolicy(threshold=HUMIDITY_TOLERANCE)
+    return retrain_drifted(hours, models, None, folder, recipe=recipe, policy=policy)
+
+
 def loss_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loss curves of earlier training runs, at every tenth epoch, from their batch log."""
     return logged_epoch_losses(read_table(spark, data_dir, "batch_losses"))

@@ -6,17 +6,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from stationcast.functions.clock import date_of, plus_hours
 from stationcast.jobs.incremental import series_table
 from stationcast.jobs.restarts import pin_settings
 from stationcast.learning.forecasting import in_unit_of, network_outputs
 from stationcast.learning.models import SharedModel
-from stationcast.operators.residuals import STATION_HOUR, residuals
+from stationcast.operators.residuals import residuals
 from stationcast.operators.scorecards import score_days
 from stationcast.operators.segments import last_steps, with_lead_in, yearly_segments
 from stationcast.operators.windows import per_window
-from stationcast.settings import STATION, STATION_FORECASTER, STATION_SCHEMA
+from stationcast.settings import SERIES, STATION, STATION_SCHEMA, TOLERANCE, Series
 from stationcast.sources.folders import cached, child, concurrently
 from stationcast.sources.keyed_table import KeyedTable, touched_rows
 from stationcast.sources.tables import schema_of
@@ -26,6 +27,9 @@ _CONTINUED_STEPS = """IF(try_element_at(lead_in, -1).ts >= steps[0].ts,
     raise_error(printf('rows of station %s arrived out of time order', concat_ws('/', {keys}))),
     lead_in || steps)"""
 
+_DAILY_SCORECARD = """date date, mae double, mse double, rmse double, max_error double,
+    good_pred bigint, number_pred bigint, accuracy double"""
+
 
 def forecast_table(
     spark: SparkSession, output_dir: str, key_schema: str = STATION_SCHEMA
@@ -74,39 +78,52 @@ def issue_forecasts(
     return each_batch(hours, output_dir, update)
 
 
-def scorecard_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """The table that `monitor_forecasts` maintains."""
-    schema = """station_id bigint, forecaster string, date date, mae double, mse double,
-        rmse double, max_error double, good_pred bigint, number_pred bigint, accuracy double"""
-    keys = [*STATION_FORECASTER, "date"]
-    return KeyedTable(spark, child(output_dir, "daily_scorecards"), schema, keys, "date")
+def daily_table(spark: SparkSession, output_dir: str, key_schema: str) -> KeyedTable:
+    """A folder's `daily_scorecards`, one per date and value of these key columns."""
+    keys, path = StructType.fromDDL(key_schema).names, child(output_dir, "daily_scorecards")
+    return KeyedTable(spark, path, f"{key_schema}, {_DAILY_SCORECARD}", [*keys, "date"], "date")
+
+
+def scorecard_table(
+    spark: SparkSession, output_dir: str, key_schema: str = STATION_SCHEMA
+) -> KeyedTable:
+    """The table that `monitor_forecasts` maintains for series with these key columns."""
+    return daily_table(spark, output_dir, f"{key_schema}, forecaster string")
 
 
-def monitor_forecasts(log: DataFrame, hours: DataFrame, output_dir: str) -> DataStreamWriter:
-    """Match the forecast and measurement streams, and score every touched station and day anew.
+def monitor_forecasts(
+    log: DataFrame,
+    hours: DataFrame,
+    output_dir: str,
+    series: Series = SERIES,
+    threshold: float = TOLERANCE,
+) -> DataStreamWriter:
+    """Match the forecast and measurement streams, and score every touched series and day anew.
 
-    Both sides are kept in one table, `temperatures`, where a measurement has no forecaster. Either
-    side of a pair may therefore come first, by any length of time.
+    Both sides are kept in one table, `values`, where a measurement has no forecaster. Either side
+    of a pair may therefore come first, by any length of time. A folder that was begun with other
+    keys, another target or another threshold is refused.
     """
-    spark = log.sparkSession
-    scorecards = scorecard_table(spark, output_dir)
-    schema = "station_id bigint, forecaster string, ts timestamp_ntz, degrees double"
-    seen = KeyedTable(
-        spark, child(output_dir, "temperatures"), schema, [*STATION_FORECASTER, "ts"], "ts"
-    )
+    spark, keys, key_schema = log.sparkSession, series.keys, schema_of(hours, series.keys)
+    pin_settings(spark, output_dir, keys=keys, target=series.target, threshold=float(threshold))
+    scorecards, scored_by = scorecard_table(spark, output_dir, key_schema), [*keys, "forecaster"]
+    schema = f"{key_schema}, forecaster string, ts timestamp_ntz, value double"
+    seen = KeyedTable(spark, child(output_dir, "values"), schema, [*scored_by, "ts"], "ts")
 
     def update(arrivals: DataFrame, batch: int) -> None:
-        with touched_rows(seen, arrivals, date_of(), before=batch) as earlier:
+        if seen.latest_version() < batch - 1:
+            raise ValueError(f"{seen.path} lacks the values of earlier batches; use a new folder")
+        with touched_rows(seen, arrivals, date_of(), batch, keys) as earlier:
             both, is_measured = earlier.unionByName(arrivals), F.col("forecaster").isNull()
-            predictions = both.where(~is_measured).withColumnRenamed("degrees", "prediction")
-            by_hour = both.where(is_measured).groupBy(STATION_HOUR)
-            pairs = residuals(predictions, by_hour.agg(F.max("degrees").alias("air_temp")))
+            predictions = both.where(~is_measured).withColumnRenamed("value", "prediction")
+            by_hour = both.where(is_measured).groupBy("ts", *keys)
+            pairs = residuals(predictions, by_hour.agg(F.max("value").alias(series.target)), series)
             concurrently(
                 spark,
-                partial(scorecards.upsert, score_days(pairs, STATION_FORECASTER), batch),
+                partial(scorecards.upsert, score_days(pairs, scored_by, threshold), batch),
                 partial(seen.upsert, arrivals.distinct(), batch),
             )
 
-    issued = log.select(*STATION_FORECASTER, "ts", F.col("prediction").alias("degrees")).dropna()
-    measured = hours.select(*STATION, "ts", F.col("air_temp").alias("degrees"))
+    issued = log.select(*scored_by, "ts", F.col("prediction").alias("value")).dropna()
+    measured = hours.select(*keys, "ts", F.col(series.target).alias("value"))
     return each_batch(issued.unionByName(measured, allowMissingColumns=True), output_dir, update)

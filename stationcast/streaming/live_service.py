@@ -23,6 +23,7 @@ from stationcast.settings import RECIPE, STATION, STATION_SCHEMA, Recipe
 from stationcast.sources.folders import cached, child, concurrently
 from stationcast.sources.keyed_table import KeyedTable
 from stationcast.sources.tables import schema_of
+from stationcast.streaming.live_scores import Scorekeeper, live_scorecard_table
 from stationcast.streaming.replay import each_batch
 
 _FORECAST = "first_ts timestamp_ntz, prediction double, persistence double"
@@ -45,17 +46,23 @@ def fleet_forecast_table(
 
 
 def serve_feed(
-    feed: DataFrame, model: SharedModel, output_dir: str, keys: Sequence[str] = STATION
+    feed: DataFrame,
+    model: SharedModel,
+    output_dir: str,
+    keys: Sequence[str] = STATION,
+    threshold: float | None = None,
 ) -> DataStreamWriter:
     """Keep the `feed_store` current, and with it one forecast from every hour with enough history.
 
     A message may add, change or remove an hour however late it comes. Only the forecasts whose
     inputs then differ are added, revised or withdrawn. The model says which channels count. A
     folder that was begun with other keys, channels or another window is refused.
+
+    With a `threshold` for good forecasts, the `live_scorecard_table` is kept current too.
     """
     table = live_forecast_table(feed.sparkSession, output_dir, schema_of(feed, keys))
     equip = partial(with_model, shared=model)
-    return _serve(feed, table, equip, model, output_dir, model.recipe(keys))
+    return _serve(feed, table, equip, model, output_dir, model.recipe(keys), threshold)
 
 
 def serve_fleet(
@@ -64,6 +71,7 @@ def serve_fleet(
     shared: SharedModel | None,
     output_dir: str,
     recipe: Recipe = RECIPE,
+    threshold: float | None = None,
 ) -> DataStreamWriter:
     """Like `serve_feed`, by each series' newest own model, or else by the shared one if given.
 
@@ -80,7 +88,7 @@ def serve_fleet(
         return segments.join(models, keys, "left")
 
     table = fleet_forecast_table(feed.sparkSession, output_dir, schema_of(feed, keys))
-    return _serve(feed, table, equip, shared, output_dir, recipe)
+    return _serve(feed, table, equip, shared, output_dir, recipe, threshold)
 
 
 def _serve(
@@ -90,6 +98,7 @@ def _serve(
     shared: SharedModel | None,
     output_dir: str,
     recipe: Recipe,
+    threshold: float | None,
 ) -> DataStreamWriter:
     """The service, given a function that adds bounds and any own `network` to segments."""
     spark, keys, key_schema = feed.sparkSession, recipe.keys, schema_of(feed, recipe.keys)
@@ -99,6 +108,9 @@ def _serve(
     calendar = KeyedTable(
         spark, child(output_dir, "calendar"), f"{key_schema}, {_CALENDAR}", [*keys, "month_start"]
     )
+    scorecards = live_scorecard_table(spark, output_dir, key_schema)
+    if threshold is not None:
+        pin_settings(spark, scorecards.path, threshold=float(threshold))
 
     def update(arrivals: DataFrame, batch: int) -> None:
         store.merge(arrivals, batch)
@@ -119,6 +131,8 @@ def _serve(
                 partial(forecasts.upsert, revisions, batch, F.col("prediction").isNull()),
                 partial(calendar.upsert, months, batch),
             )
+        if threshold is not None:
+            Scorekeeper(scorecards, forecasts, store.hours, recipe, threshold).follow(batch)
 
     return each_batch(feed_messages(feed, recipe), output_dir, update)
 

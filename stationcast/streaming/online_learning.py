@@ -1,6 +1,6 @@
-"""A stream in which every station's network goes on learning from its own new hours."""
+"""A stream in which every series' network goes on learning from its own new hours."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
 import numpy as np
@@ -10,33 +10,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from stationcast.jobs.restarts import pin_settings, pinned_settings
 from stationcast.learning.arrays import labelled_windows
 from stationcast.learning.models import SharedModel
 from stationcast.learning.network import Adam, Network
 from stationcast.operators.scaling import scale, unscale
-from stationcast.settings import CHANNELS, STATION
+from stationcast.settings import STATION
 from stationcast.sources.folders import child
+from stationcast.sources.tables import schema_of
 
-# Backfills should come in batches of no more time than this, about 220,000 rows of a station.
+# Backfills should come in batches of no more time than this, about 220,000 rows of a series.
 LONGEST_BATCH = timedelta(days=25 * 365)
 
 _STATE = "parameters binary, moments binary, updates bigint, recent binary, last_time bigint"
-_OUTPUT = """station_id bigint, ts timestamp_ntz, actual double, prediction double,
-    shared_prediction double, persistence double, updates bigint, radiation double, late boolean"""
-
-_TEMPERATURES = ("prediction", "shared_prediction", "persistence")
-_SCALED = [f"scaled_{channel}" for channel in CHANNELS]
+_FORECASTS = ("prediction", "shared_prediction", "persistence")
 
 
 def read_online_forecasts(spark: SparkSession, output_dir: str) -> DataFrame:
     """The forecasts that `learn_online` has committed."""
-    return _read_output(spark, output_dir).where("NOT late").drop("radiation", "late")
+    output, (_, *others) = _read_output(spark, output_dir)
+    return output.where("NOT late").drop(*others, "late")
 
 
 def read_late_rows(spark: SparkSession, output_dir: str) -> DataFrame:
     """The hourly rows that `learn_online` has set aside as late or repeated."""
-    late = _read_output(spark, output_dir).where("late")
-    return late.select(*STATION, "ts", F.col("actual").alias("air_temp"), "radiation")
+    output, (target, *_) = _read_output(spark, output_dir)
+    late = output.where("late").drop(*_FORECASTS, "updates", "late")
+    return late.withColumnRenamed("actual", target)
 
 
 def learn_online(
@@ -45,18 +45,24 @@ def learn_online(
     output_dir: str,
     rate: float = 0.0001,
     hours_per_update: int = 24,
+    keys: Sequence[str] = STATION,
 ) -> DataStreamWriter:
-    """Forecast each arriving hour with the station's network, and only then train on it.
+    """Forecast each arriving hour with its series' network, and only then train on it.
 
-    Every station starts as a copy of the shared model, whose forecast is given for comparison, and
+    Every series starts as a copy of the shared model, whose forecast is given for comparison, and
     makes one Adam update per `hours_per_update` new windows; `updates` counts those made before a
     forecast. Where batches of rising time are cut changes nothing. A row that is not later than
-    the last one taken from its station is neither forecast nor learned from; see `read_late_rows`.
+    the last one taken from its series is neither forecast nor learned from; see `read_late_rows`.
 
-    State has a fixed size per station. Learning is sequential, so one task takes all of a station's
-    rows in a batch, whose size the stream's reader bounds.
+    State has a fixed size per series. Learning is sequential, so one task takes all of a series'
+    rows in a batch, whose size the stream's reader bounds. State holds scaled rows, so a folder
+    that was begun with another scaler, other layers, keys or channels is refused.
     """
-    channels, width = len(CHANNELS), shared.sizes[0]
+    channels, width, (target, *others) = len(shared.channels), shared.sizes[0], shared.channels
+    scaled_names = [f"scaled_{channel}" for channel in shared.channels]
+    series = {"key_schema": schema_of(hours, keys), "channels": shared.channels}
+    learner = {"bounds": shared.bounds, "sizes": shared.sizes, "hours_per_update": hours_per_update}
+    pin_settings(hours.sparkSession, output_dir, **series, **learner)
 
     def forecast_then_learn(
         key: tuple, parts: Iterator[pd.DataFrame], state: GroupState
@@ -66,14 +72,14 @@ def learn_online(
             parameters, moments, updates, kept, last_time = state.get
             network = Network(shared.sizes, np.frombuffer(parameters))
             adam, recent = Adam(network, rate, np.frombuffer(moments), updates), np.frombuffer(kept)
-        rows = pd.concat(parts).sort_values(["ts", *_SCALED], ignore_index=True)
+        rows = pd.concat(parts).sort_values(["ts", *scaled_names], ignore_index=True)
         times = rows["ts"].to_numpy("datetime64[us]").astype(np.int64)
         rows["late"] = (times <= last_time) | rows["ts"].duplicated()
         if rows["late"].any():
-            unforecast = dict.fromkeys(_TEMPERATURES, np.nan) | {"updates": adam.updates}
-            yield rows[rows["late"]].drop(columns=_SCALED).assign(**unforecast)
+            unforecast = dict.fromkeys(_FORECASTS, np.nan) | {"updates": adam.updates}
+            yield rows[rows["late"]].drop(columns=scaled_names).assign(**unforecast)
         arrivals = rows[~rows["late"]]
-        recent = np.append(recent, arrivals[_SCALED].to_numpy())
+        recent = np.append(recent, arrivals[scaled_names].to_numpy())
         if len(recent) > width:
             inputs, labels = labelled_windows(recent, channels, width)
             results = {
@@ -85,27 +91,35 @@ def learn_online(
             new = min(len(labels), len(arrivals))
             if new:
                 forecasts = {name: values[-new:] for name, values in results.items()}
-                yield arrivals.tail(new).drop(columns=_SCALED).assign(**forecasts)
+                yield arrivals.tail(new).drop(columns=scaled_names).assign(**forecasts)
             # Windows that did not fill an update stay, to be learned from with the next batch.
             recent = recent[-(width + len(labels) % hours_per_update * channels) :]
         learned = (adam.network.parameters.tobytes(), adam.moments.tobytes(), adam.updates)
         state.update((*learned, recent.tobytes(), max(last_time, int(times[-1]))))
 
-    inputs = [scale(channel, channel).alias(name) for channel, name in zip(CHANNELS, _SCALED)]
-    measured = [F.col("air_temp").alias("actual"), "radiation"]
-    scaled = shared.with_bounds(hours).select(*STATION, "ts", *measured, *inputs)
-    outputs = scaled.groupBy(*STATION).applyInPandasWithState(
-        forecast_then_learn, _OUTPUT, _STATE, "append", GroupStateTimeout.NoTimeout
+    inputs = [scale(own, own).alias(name) for own, name in zip(shared.channels, scaled_names)]
+    measured = [F.col(target).alias("actual"), *others]
+    scaled = shared.with_bounds(hours).select(*keys, "ts", *measured, *inputs)
+    outputs = scaled.groupBy(*keys).applyInPandasWithState(
+        forecast_then_learn, _output_schema(**series), _STATE, "append", GroupStateTimeout.NoTimeout
     )
-    degrees = {name: unscale(F.col(name), "air_temp") for name in _TEMPERATURES}
-    forecasts = shared.with_bounds(outputs).withColumns(degrees).select(*outputs.columns)
+    in_own_unit = {name: unscale(F.col(name), target) for name in _FORECASTS}
+    forecasts = shared.with_bounds(outputs).withColumns(in_own_unit).select(*outputs.columns)
     return forecasts.writeStream.format("parquet").options(
         path=child(output_dir, "forecasts"), checkpointLocation=child(output_dir, "checkpoint")
     )
 
 
-def _read_output(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.schema(_OUTPUT).parquet(child(output_dir, "forecasts"))
+def _output_schema(key_schema: str, channels: Sequence[str]) -> str:
+    values = ", ".join(f"{name} double" for name in ("actual", *channels[1:], *_FORECASTS))
+    return f"{key_schema}, ts timestamp_ntz, {values}, updates bigint, late boolean"
+
+
+def _read_output(spark: SparkSession, output_dir: str) -> tuple[DataFrame, list[str]]:
+    """All committed rows, and the channels that the stream was begun with."""
+    settings = pinned_settings(spark, output_dir)
+    schema = _output_schema(settings["key_schema"], settings["channels"])
+    return spark.read.schema(schema).parquet(child(output_dir, "forecasts")), settings["channels"]
 
 
 def _forecast_and_update(

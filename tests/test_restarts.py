@@ -131,7 +131,7 @@ def test_logger_stream_replays_a_half_written_batch(spark, archive, awkward_dir,
         ("forecasts", "forecasts"),
         ("forecasts", "latest_rows"),
         ("scorecard", "daily_scorecards"),
-        ("scorecard", "temperatures"),
+        ("scorecard", "values"),
     ],
 )
 def test_table_streams_replay_a_half_written_batch(

@@ -22,21 +22,38 @@ from pyspark.sql import functions as F
 
 from stationcast.llm.arrays import as_lists, as_struct, owners_of, starts_run
 from stationcast.llm.frames import unpack_row
-from stationcast.llm.words import byte_spans, joined_bytes, map_chunks, word_edges
+from stationcast.llm.words import (
+    byte_spans,
+    character_edges,
+    joined_bytes,
+    line_edges,
+    map_chunks,
+    word_edges,
+)
 
 RUNS_TYPE = "array<struct<start: long, length: long, period: long>>"
 
+_EDGES = {"word": word_edges, "character": character_edges, "line": line_edges}
+
 
 @dataclass(frozen=True)
 class RunPolicy:
-    """A run has at least `min_words` words, and holds its period at least `min_repeats` times."""
+    """A run has at least `min_words` words, and holds its period at least `min_repeats` times.
+
+    The `unit` says what counts as a word. With 'character' it is each one but white space, which
+    finds loops in scripts without spaces. With 'line' it is each line that is not empty, which
+    leaves alone what repeats within a line, such as the zeros of a table.
+    """
 
     min_words: int = 6
     min_repeats: int = 4
+    unit: str = "word"
 
     def __post_init__(self) -> None:
         if self.min_repeats < 3:
             raise ValueError("only runs of three or more repeats always hold a factor twice")
+        if self.unit not in _EDGES:
+            raise ValueError(f"the unit must be one of {', '.join(_EDGES)}")
 
 
 class _Factors(NamedTuple):
@@ -87,7 +104,7 @@ def collapse_runs(
 
 def _analyse(texts: pa.Array, policy: RunPolicy) -> pa.StructArray:
     data, bounds = joined_bytes(texts)
-    starts, ends = word_edges(data)
+    starts, ends = _EDGES[policy.unit](data)
     first_words = np.searchsorted(starts, bounds)
     owners = owners_of(np.diff(first_words))
     words = byte_spans(data, starts, ends).dictionary_encode().indices.to_numpy()

@@ -20,6 +20,7 @@ from stationcast.llm.arrays import (
 # A word is a run of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 _IN_WORD = np.array([not bytes([code]).isspace() for code in range(256)])
+_IN_LINE = np.array([code not in b"\r\n" for code in range(256)])
 
 # Working arrays are some tens of times larger than their input, so batches are cut to this size.
 _CHUNK_SIZE = 1 << 18
@@ -65,6 +66,18 @@ def word_edges(data: np.ndarray, in_word: np.ndarray = _IN_WORD) -> tuple[np.nda
     return edges[0::2], edges[1::2]
 
 
+def line_edges(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like `word_edges`, for the stretches between line feeds and carriage returns."""
+    return word_edges(data, _IN_LINE)
+
+
+def character_edges(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like `word_edges`, for the UTF-8 characters of all words."""
+    in_word, leads = _IN_WORD.take(data), data & 0xC0 != 0x80
+    starts = in_word & (leads | ~np.roll(in_word, 1))
+    return np.flatnonzero(starts), np.flatnonzero(in_word & np.roll(leads, -1)) + 1
+
+
 def byte_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """Rising ranges of the data, none overlapping another, as an Arrow column of bytes."""
     offsets = np.append(np.column_stack([starts, ends]), len(data)).astype(np.int32)

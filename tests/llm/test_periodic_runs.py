@@ -58,6 +58,28 @@ def test_all_short_texts_and_nested_loops_equal_brute_force(spark, policy):
         assert text.split() == kept_words(texts[key], expected)
 
 
+@pytest.mark.parametrize(
+    ("unit", "spellings", "separator"),
+    [("character", "東京😀éa", ""), ("line", ["0 0 0 0 0 0 0", "x", "x ", "é é", " "], "\r\n\n")],
+)
+def test_runs_of_characters_and_of_lines_equal_brute_force(spark, unit, spellings, separator):
+    rng, spelled = random.Random(3), dict(zip(["a", "b", "A", "é", "long" * 5], spellings))
+    texts = [[spelled[word] for word in nested_loops(rng, rng.randint(0, 4))] for _ in range(300)]
+    rows = [*enumerate(map(separator.join, texts)), (-1, None), (-2, ""), (-3, "\n")]
+    found = collapse_runs(table(spark, rows), RunPolicy(unit=unit)).sort("doc_id").collect()
+    assert found[:3] == [(-3, "\n", []), (-2, "", []), (-1, None, [])]
+    for (_, text, runs), units in zip(found[3:], texts, strict=True):
+        assert runs == all_runs(units) and text == separator.join(kept_words(units, runs))
+
+
+def test_stray_bytes_are_characters_that_never_join_two_texts(spark):
+    # Deliberately corrupted: 80 can only continue a UTF-8 character.
+    texts = table(spark, [("E6",), ("8020" * 6 + "61",)], "code string").coalesce(1)
+    documents = texts.select(F.unhex("code").cast("string").alias("text"))
+    found = collapse_runs(documents, RunPolicy(unit="character")).select(F.hex("text"), "runs")
+    assert found.collect() == [("E6", []), ("802061", [(0, 6, 1)])]
+
+
 def test_summary_equals_brute_force_also_when_runs_tie(spark):
     rng = random.Random(1)
     texts = [None, "", " \n", "a b " * 6 + "c " * 6, "x y " * 7, "\x0b a\x0c\x1f b\r"]

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stationcast.llm.arrays import as_lists, bounds_of
+from stationcast.llm.arrays import as_lists, bounds_of, ranges_from
 from stationcast.llm.frames import broadcast_if_small, broadcast_object, materialize
 from stationcast.llm.token_encoding import TextEncoder
 from stationcast.llm.wavelet import WaveletMatrix
@@ -36,6 +36,9 @@ _POSITIONS_AT_ONCE = 1 << 16
 # Up to this many files are opened by name. For more, the whole folder is scanned.
 _NAMED_FILES = 10_000
 
+# Ids meet the files that may hold them in up to this many ranges, whose edges go to every task.
+_ID_RANGES = 1 << 16
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -164,6 +167,40 @@ def read_documents(spark: SparkSession, folder: str, packed: bool = False) -> Da
     return _per_shard(_placed_files(spark, folder), unpack, schema)
 
 
+def fetch_documents(ids: DataFrame, folder: str, id_column: str = "doc_id") -> DataFrame:
+    """The rows of `read_documents` whose id is in a table of any size, each of them once.
+
+    Null and unknown ids get no row. Only the files that span a wanted id are read.
+    """
+
+    def list_ids(shard: Shard, row: dict) -> Iterator[dict]:
+        numbers = np.arange(len(shard.ids))
+        yield {"file": pa.repeat(row["file"], len(numbers)), "number": numbers, "doc_id": shard.ids}
+
+    def fetch(shard: Shard, row: dict) -> Iterator[dict]:
+        numbers = np.sort(row["numbers"])
+        starts, lengths = shard.bounds[numbers], np.diff(shard.bounds)[numbers]
+        tokens = as_lists(shard.tokens.take(ranges_from(starts, lengths)).view(np.int32), lengths)
+        for rows in chunk_slices(lengths):
+            placed = {"doc_id": shard.ids.take(numbers[rows]), "start": row["start"] + starts[rows]}
+            yield placed | {"n_tokens": lengths[rows], "tokens": tokens[rows]}
+
+    manifest = read_manifest(ids.sparkSession, folder)
+    wanted = ids.select(F.col(id_column).cast("long").alias("doc_id")).dropna().distinct()
+    wanted = materialize(wanted, "wanted-ids")
+    spanning = _with_content(materialize(_spanning(manifest, wanted), "id-files"), folder, 128)
+    # Ids are matched before they are listed, so no list is longer than its shard.
+    requests = (
+        _per_shard(spanning, list_ids, "file string, number long, doc_id long")
+        .join(wanted, "doc_id", "semi")
+        .groupBy("file")
+        .agg(F.collect_list("number").alias("numbers"))
+        .join(manifest.select("file", "start"), "file")
+    )
+    files = _with_content(materialize(requests, "requests"), folder, 128 + 8 * F.size("numbers"))
+    return _per_shard(files, fetch, "doc_id long, start long, n_tokens long, tokens array<int>")
+
+
 def read_sequences(
     spark: SparkSession, folder: str, length: int, first: int = 0, count: int | None = None
 ) -> DataFrame:
@@ -228,6 +265,16 @@ def count_tokens(
     return counted.union(none).groupBy("token").agg(F.sum("occurrences").alias("occurrences"))
 
 
+def token_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every `token` of the corpus with its `occurrences`, which each file holds ready counted."""
+
+    def counts(shard: Shard, _: dict) -> Iterator[dict]:
+        yield {"token": np.int64(shard.tokens.symbols), "occurrences": shard.tokens.counts}
+
+    counted = _per_shard(_placed_files(spark, folder), counts, "token long, occurrences long")
+    return counted.groupBy("token").agg(F.sum("occurrences").alias("occurrences"))
+
+
 def find_phrases(spark: SparkSession, folder: str, phrases: Sequence[Sequence[int]]) -> DataFrame:
     """Every place where a document holds one of a few sequences of tokens, overlapping ones too.
 
@@ -250,6 +297,31 @@ def find_phrases(spark: SparkSession, folder: str, phrases: Sequence[Sequence[in
     return _per_shard(_placed_files(spark, folder), find, schema)
 
 
+def count_continuations(
+    spark: SparkSession, folder: str, phrases: Sequence[Sequence[int]]
+) -> DataFrame:
+    """The `occurrences` of each `token` right after a `phrase`, by number, in the same document.
+
+    Each shard counts its own, so even the commonest phrase gives at most a row per shard and token.
+    """
+    if not all(map(len, phrases)):
+        raise ValueError("a phrase needs at least one token")
+
+    def count(shard: Shard, _: dict) -> Iterator[dict]:
+        for number, phrase in enumerate(phrases):
+            counts = np.zeros(int(shard.tokens.symbols.max()) + 1, np.int64)
+            for owners, starts in shard.find(phrase):
+                ends = starts + len(phrase)
+                np.add.at(counts, shard.tokens.access(ends[ends < shard.bounds[owners + 1]]), 1)
+            tokens = np.flatnonzero(counts)
+            numbers = np.full(len(tokens), number, np.int32)
+            yield {"phrase": numbers, "token": tokens, "occurrences": counts[tokens]}
+
+    schema = "phrase int, token long, occurrences long"
+    counted = _per_shard(_placed_files(spark, folder), count, schema)
+    return counted.groupBy("phrase", "token").agg(F.sum("occurrences").alias("occurrences"))
+
+
 def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
     """The `token` at each distinct `position` of a table. Null and outside positions get no row.
 
@@ -335,6 +407,29 @@ def _placed_files(spark: SparkSession, folder: str, start: int = 0, end: int = 2
     return _with_content(shards.select("file", "start"), folder, 128)
 
 
+def _spanning(manifest: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each `file` between whose first and last id lies a wanted `doc_id`.
+
+    Ranges of ids begin where randomly chosen files do, so each holds few files however the ids are
+    spread. Which files are chosen does not change the result.
+    """
+    named = manifest.where("first_id IS NOT NULL")
+    chosen = named.sort(F.xxhash64("start")).limit(_ID_RANGES).select("first_id")
+    edges = np.unique(chosen.toArrow()["first_id"].to_numpy())
+
+    @F.arrow_udf("long")
+    def range_of(ids: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(edges, ids.fill_null(2**63 - 1).to_numpy(), side="right"))
+
+    return (
+        named.withColumn("range", F.explode(F.sequence(range_of("first_id"), range_of("last_id"))))
+        .join(wanted.withColumn("range", range_of("doc_id")), "range")
+        .where("first_id <= doc_id AND (doc_id <= last_id OR last_id IS NULL)")
+        .select("file")
+        .distinct()
+    )
+
+
 def _with_content(wanted: DataFrame, folder: str, row_bytes: Column | int) -> DataFrame:
     """Add the `content` to rows that each name another `file`, all of which must exist."""
     names = [name for (name,) in wanted.select("file").take(_NAMED_FILES + 1)]

@@ -146,6 +146,12 @@ class WaveletMatrix:
             return self.decode()[start:stop]
         return self.access(np.arange(start, stop))
 
+    def take(self, positions: np.ndarray) -> np.ndarray:
+        """Like `access`, but as cheap as `decode` for positions that cover much of the matrix."""
+        if len(positions) * _ACCESSED_PART > self.size:
+            return self.decode()[positions]
+        return self.access(positions)
+
     def rank(self, token: int, positions: np.ndarray) -> np.ndarray:
         """How often a token occurs before each position, which may be the end."""
         if not (path := self._path(token)):

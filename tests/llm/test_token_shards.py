@@ -142,6 +142,33 @@ def test_access_counts_and_phrases_equal_a_scan(spark, written):
     assert Counter(token_shards.find_phrases(spark, folder, phrases).collect()) == Counter(places)
 
 
+def test_frequencies_and_continuations_equal_a_scan(spark, written):
+    folder, expected = written
+    stream = [token for _, tokens in expected for token in tokens]
+    assert dict(token_shards.token_frequencies(spark, folder).collect()) == Counter(stream)
+
+    phrases = [[1], expected[8][1][:1], expected[8][1][:2], stream[20:23], [49_000]]
+    following = Counter(
+        (number, own[end])
+        for number, phrase in enumerate(phrases)
+        for _, own in expected
+        for end in range(len(phrase), len(own))
+        if own[end - len(phrase) : end] == phrase
+    )
+    found = token_shards.count_continuations(spark, folder, phrases).collect()
+    assert {(row.phrase, row.token): row.occurrences for row in found} == following
+
+
+@pytest.mark.parametrize("id_ranges", [1 << 16, 3])
+def test_documents_are_fetched_by_id(spark, written, monkeypatch, id_ranges):
+    monkeypatch.setattr(token_shards, "_ID_RANGES", id_ranges)
+    folder, asked = written[0], [*range(-64, 3000, 10), 6, -15, -(2**63), 2**63 - 1]
+    ids = with_clashing_columns(table(spark, [(key,) for key in [*asked, None]], "doc_id long"))
+    found = token_shards.fetch_documents(ids, folder).sort("start").collect()
+    everything = read_documents(spark, folder).sort("start").collect()
+    assert found == [row for row in everything if row.doc_id in asked] and len(found) > 30
+
+
 @pytest.mark.parametrize(
     ("length", "first", "count"),
     [(128, 0, None), (5000, 1, None), (1, 1400, 300), (7, 900, 2), (64, 3, 0), (64, 10**9, None)],
@@ -172,6 +199,8 @@ def test_a_lost_file_fails_only_the_reads_that_need_it(
     assert found.collect() == [(after, stream[after])]
     opened = [path for path in found.inputFiles() if "/shards/" in path]
     assert len(opened) == 1 if named_files else len(opened) > 16
+    first = token_shards.fetch_documents(table(spark, expected[:1], "doc_id long"), folder)
+    assert first.select("doc_id", "tokens").collect() == expected[:1]
     with pytest.raises(Exception, match=lost.file):
         read_documents(spark, folder).count()
 
@@ -180,6 +209,8 @@ def test_an_empty_table_replaces_earlier_shards_by_none(spark, encoder, tmp_path
     assert write_token_shards(table(spark, [(1, None)]), str(tmp_path), encoder).first().tokens == 1
     assert write_token_shards(table(spark, []), str(tmp_path), encoder).count() == 0
     assert read_documents(spark, str(tmp_path)).count() == 0
+    assert token_shards.token_frequencies(spark, str(tmp_path)).count() == 0
+    assert token_shards.fetch_documents(table(spark, [(1, None)]), str(tmp_path)).count() == 0
 
 
 def test_query_equals_the_tokenizer(spark, fleet_dir):

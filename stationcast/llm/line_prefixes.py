@@ -1,9 +1,14 @@
-"""The word-by-word work of the line join: counts, prefixes, and a first screening of the lines.
+"""The word-by-word work of the line join: counts, a first screening of the lines, and signatures.
 
 It runs in NumPy on whole batches, which takes a fraction of the time of Spark's array functions.
+
+In a large corpus even rare words are in many lines, so lines are joined on pairs of words (Wang et
+al. 2016). Words are hashed to c colours. Of the first c + 1 words that two lines share, two have
+the same colour. A line's signatures are therefore the like-coloured pairs of a prefix that is c
+words longer than usual. The size band of the smaller line sets c, which keeps their number linear.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import count
@@ -14,7 +19,16 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from stationcast.llm.arrays import as_lists, from_lists, mix, owners_of, places_of, sorted_sets
+from stationcast.llm.arrays import (
+    as_lists,
+    from_lists,
+    mix,
+    owners_of,
+    places_of,
+    ranges_from,
+    sorted_sets,
+    starts_run,
+)
 from stationcast.llm.words import text_slices, word_hashes
 from stationcast.operators.partitioning import task_count
 
@@ -28,6 +42,9 @@ _SLOT_BITS, _PAGE_BITS = 22, 16
 _CLASS_SHIFT = 56
 _FIRST_COMMON_CLASS = 4 * 13
 
+# The colours of each size band. In the first, single words are the signatures.
+_COLOUR_COUNTS = np.append(0, 4 ** np.arange(16))
+
 # A bucket takes the prefix entries, at most one a word, that this many words of text give.
 _BUCKET_WORDS = 2_000_000
 _PACKED = dict.fromkeys(("key", "line_no", "size", "reach"), "int")
@@ -36,6 +53,10 @@ _PACKED |= dict.fromkeys(("id", "low_bits", "high_bits"), "long")
 Batches = Iterator[pa.RecordBatch]
 Entries = dict[str, np.ndarray]
 
+# From the ordered tokens and the sizes of lines: keys, their lines, and how many of a line's words
+# a partner lacks at least if that key is the first that they share.
+Keying = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class PrefixScheme:
@@ -69,17 +90,17 @@ class PrefixScheme:
         classes = (4 * np.log2(counts.clip(1))).clip(0, 127).astype(np.int8)
         return cls(ratio, texts.sparkSession.sparkContext.broadcast(classes), int(counts.sum()))
 
-    def prefixes(self, lines: DataFrame) -> DataFrame:
-        """One row per line and prefix `token`, with the line's `size` and `BITMAPS`.
+    def signatures(self, lines: DataFrame) -> DataFrame:
+        """One row per line and signature, as `key`, with the line's `size` and `BITMAPS`.
 
         `reach` combines the length and positional filters: it is the size of the largest line that
-        can match if this token is the first that the two share.
+        can match if this signature is the first that the two share.
         """
 
         def list_entries(batches: Batches) -> Batches:
-            return (pa.record_batch(self._entries(batch)) for batch in batches)
+            return (pa.record_batch(self._entries(batch, self._prefix_pairs)) for batch in batches)
 
-        columns = ("token", "reach", "id", "line_no", "size", *BITMAPS)
+        columns = ("key", "reach", "id", "line_no", "size", *BITMAPS)
         return lines.mapInArrow(list_entries, ", ".join(f"{name} long" for name in columns))
 
     def screen(self, lines: DataFrame) -> DataFrame:
@@ -91,7 +112,7 @@ class PrefixScheme:
         buckets = max(ceil(self.words / _BUCKET_WORDS), task_count(lines.sparkSession))
 
         def pack(batches: Batches) -> Batches:
-            return (_packed(self._entries(batch), buckets) for batch in batches)
+            return (_packed(self._entries(batch, self._prefix), buckets) for batch in batches)
 
         def screen_bucket(bucket: pa.Table) -> pa.Table:
             return self._passing({name: from_lists(bucket[name])[0] for name in _PACKED})
@@ -100,28 +121,54 @@ class PrefixScheme:
         packed = lines.mapInArrow(pack, f"bucket long, {lists}").groupBy("bucket")
         return packed.applyInArrow(screen_bucket, "id long, line_no int").distinct()
 
-    def _entries(self, batch: pa.RecordBatch) -> Entries:
-        parts = [self._prefix_entries(batch[rows]) for rows in text_slices(batch["line"])]
+    def _entries(self, batch: pa.RecordBatch, keying: Keying) -> Entries:
+        parts = [self._keyed(batch[rows], keying) for rows in text_slices(batch["line"])]
         return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
 
-    def _prefix_entries(self, lines: pa.RecordBatch) -> Entries:
+    def _keyed(self, lines: pa.RecordBatch, keying: Keying) -> Entries:
         shared, whole = self.ratio.as_integer_ratio()
         hashes, counts = word_hashes(lines["line"])
         classes = self.classes.value[_slots(hashes)].astype(np.int64)
         tokens, sizes = sorted_sets(classes << _CLASS_SHIFT | (hashes >> 8).view(np.int64), counts)
-        owners, places = owners_of(sizes), places_of(sizes)
         bitmaps = np.zeros(len(sizes) * len(BITMAPS), np.int64)
-        np.bitwise_xor.at(bitmaps, owners * len(BITMAPS) + (tokens >> 6 & 3), 1 << (tokens & 63))
+        flipped = owners_of(sizes) * len(BITMAPS) + (tokens >> 6 & 3)
+        np.bitwise_xor.at(bitmaps, flipped, 1 << (tokens & 63))
 
-        # A word of class 0 occurs only once, and so can match nothing.
-        in_prefix = places <= (sizes * (whole - shared) // whole)[owners]
-        chosen = np.flatnonzero(in_prefix & (tokens >> _CLASS_SHIFT > 0))
-        owners, places = owners[chosen], places[chosen]
-        reach = (whole + shared) * (sizes[owners] - places) // shared - sizes[owners]
+        keys, owners, unshared = keying(tokens, sizes)
+        reach = (whole + shared) * (sizes[owners] - unshared) // shared - sizes[owners]
         per_line = {name: lines[name].to_numpy().astype(np.int64) for name in ("id", "line_no")}
         per_line |= {"size": sizes} | dict(zip(BITMAPS, bitmaps.reshape(len(sizes), -1).T))
         per_entry = {name: values[owners] for name, values in per_line.items()}
-        return {"token": tokens[chosen], "reach": reach.clip(0, 2**31 - 1)} | per_entry
+        return {"key": keys, "reach": reach.clip(0, 2**31 - 1)} | per_entry
+
+    def _spare_words(self, sizes: np.ndarray) -> np.ndarray:
+        """How many words of a line a match may lack."""
+        shared, whole = self.ratio.as_integer_ratio()
+        return sizes * (whole - shared) // whole
+
+    def _colour_counts(self, sizes: np.ndarray) -> np.ndarray:
+        """A power of 4 below the words that a match must share, or 0 if one word can suffice."""
+        spare = self._spare_words(sizes)
+        most = np.minimum(spare.clip(1), sizes - spare - 1)
+        return _COLOUR_COUNTS[np.searchsorted(_COLOUR_COUNTS, most.clip(0), side="right") - 1]
+
+    def _prefix(self, tokens: np.ndarray, sizes: np.ndarray, extra: int = 0) -> tuple:
+        """The first tokens of each line, their lines and their places."""
+        owners, places = owners_of(sizes), places_of(sizes)
+        in_prefix = places <= (self._spare_words(sizes) + extra)[owners]
+        # A word of class 0 occurs only once, and so can match nothing.
+        chosen = np.flatnonzero(in_prefix & (tokens >> _CLASS_SHIFT > 0))
+        return tokens[chosen], owners[chosen], places[chosen]
+
+    def _prefix_pairs(self, tokens: np.ndarray, sizes: np.ndarray) -> tuple:
+        """The signatures of each line for its own size band and those of its smaller matches."""
+        fewest, most = map(self._colour_counts, (sizes - self._spare_words(sizes), sizes))
+        bands = []
+        for colours in _COLOUR_COUNTS[_COLOUR_COUNTS <= most.max()].tolist():
+            in_band = (fewest <= colours) & (colours <= most)
+            prefix = self._prefix(tokens[np.repeat(in_band, sizes)], sizes * in_band, colours)
+            bands.append(_like_coloured(*prefix, colours) if colours else prefix)
+        return tuple(map(np.concatenate, zip(*bands)))
 
     def _passing(self, bucket: Entries) -> pa.Table:
         """Each entry tries the next larger ones of its list, as long as they are in its reach."""
@@ -141,6 +188,22 @@ class PrefixScheme:
             passes[a[differences <= allowed]] = passes[b[differences <= allowed]] = True
 
 
+def _like_coloured(
+    tokens: np.ndarray, owners: np.ndarray, places: np.ndarray, colours: int
+) -> tuple:
+    """The pairs of a line's tokens that have one colour, as `Keying` gives them.
+
+    At most `colours` shared words come before the first one that repeats a colour.
+    """
+    groups = owners * colours + (tokens >> 8) % colours
+    order = np.argsort(groups, stable=True)
+    earlier = places_of(np.diff(np.flatnonzero(starts_run(groups[order])), append=len(order)))
+    first = order[ranges_from(np.arange(len(order)) - earlier, earlier)]
+    second = np.repeat(order, earlier)
+    keys = mix(mix(tokens[first] + colours).view(np.int64) ^ tokens[second]).view(np.int64)
+    return keys, owners[second], (places[second] - colours).clip(0)
+
+
 def _slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> 64 - _SLOT_BITS).view(np.int64)
 
@@ -161,9 +224,9 @@ def _from_pages(batches: Batches) -> np.ndarray:
 
 def _packed(entries: Entries, buckets: int) -> pa.RecordBatch:
     """One row per bucket. Cutting keys and folding bitmaps to half only lets more lines pass."""
-    common = entries["token"] >> _CLASS_SHIFT >= _FIRST_COMMON_CLASS
+    common = entries["key"] >> _CLASS_SHIFT >= _FIRST_COMMON_CLASS
     own_keys = mix(mix(entries["id"]) + mix(entries["line_no"]) + 1).view(np.int64)
-    keys = np.where(common, own_keys, entries["token"])
+    keys = np.where(common, own_keys, entries["key"])
     first, second, third, fourth = map(entries.get, BITMAPS)
     fields = entries | {"key": keys, "low_bits": first ^ second, "high_bits": third ^ fourth}
     fields["reach"] = np.where(common, -1, entries["reach"])

@@ -159,12 +159,18 @@ def retrain_serviced_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retrain_humidity_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The drift episodes of humidity networks trained on each feed station's earlier years."""
+    """The drift episodes of humidity networks trained on each feed station's earlier years.
+
+    A station without such a past starts from one network trained on all the others.
+    """
     folder, recipe = scratch_folder(spark, "humidity-drift"), HUMIDITY_RECIPE
     hours = preprocess_feed(read_table(spark, data_dir, "readings"), folder, recipe)
     models = training.train_fleet(hours, child(folder, "own"), recipe=recipe)
+    training.train_shared(hours, child(folder, "shared"), "humidity", recipe=recipe)
+    stored = spark.read.parquet(child(folder, "shared", "model"))
+    shared = load_shared_model(stored, "humidity", any_channels=True)
     policy = DriftPolicy(threshold=HUMIDITY_TOLERANCE)
-    return retrain_drifted(hours, models, None, folder, recipe=recipe, policy=policy)
+    return retrain_drifted(hours, models, shared, folder, recipe=recipe, policy=policy)
 
 
 def loss_history(spark: SparkSession, data_dir: str) -> DataFrame:

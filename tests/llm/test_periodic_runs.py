@@ -60,7 +60,10 @@ def test_all_short_texts_and_nested_loops_equal_brute_force(spark, policy):
 
 @pytest.mark.parametrize(
     ("unit", "spellings", "separator"),
-    [("character", "東京😀éa", ""), ("line", ["0 0 0 0 0 0 0", "x", "x ", "é é", " "], "\r\n\n")],
+    [
+        ("character", "東京😀éa", ""),
+        ("line", ["0 0 0 0 0 0 0", "x", "x ", "é é", " "], "\r\n\n"),
+    ],
 )
 def test_runs_of_characters_and_of_lines_equal_brute_force(spark, unit, spellings, separator):
     rng, spelled = random.Random(3), dict(zip(["a", "b", "A", "é", "long" * 5], spellings))

@@ -89,7 +89,10 @@ def train_replayably(
     )
     trained = runs.drop("batch_nos").withColumn("model_id", F.xxhash64(*keys, "network"))
     models = as_saved(trained.join(scalers, keys), recipe.sizes, recipe.window, recipe.channels)
-    stored = store_all({"epochs": epochs, "models": models}, output_dir)
+    stored = store_all({"epochs": epochs, "models": models}, output_dir, large_rows=True)
     weights = flat_weights(len(recipe.hidden) + 1).alias("weights")
     final = stored["models"].select(*keys, F.lit(recipe.epochs).alias("epoch"), weights)
-    return stored["epochs"].join(final, [*keys, "epoch"], "left")
+    # Only the last epoch goes through the join, so the batch lists of the others are not shuffled.
+    is_last = F.col("epoch") == recipe.epochs
+    last = stored["epochs"].where(is_last).join(final, [*keys, "epoch"], "left")
+    return stored["epochs"].where(~is_last).unionByName(last, allowMissingColumns=True)

@@ -53,6 +53,11 @@ def multi_row_udf(
     return F.arrow_udf(apply_to_rows, result_type)(*arguments)
 
 
+def arrow_type_of(ddl: str) -> pa.DataType:
+    """The Arrow form of a Spark type. Parsing needs the session, so tasks must be handed it."""
+    return to_arrow_type(DataType.fromDDL(ddl))
+
+
 def flatten_windows(values: np.ndarray, channels: int, width: int) -> np.ndarray:
     """A view with one row of `width` interleaved values per window, the unlabelled last one too."""
     if len(values) < width:

@@ -4,18 +4,22 @@ Mini-batch training is sequential, and a station's training years are bounded by
 each network is trained by one task from one segment, and a fleet of any size is a single job.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
+from math import ceil
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.functions.draws import window_keys
-from stationcast.learning.arrays import array_udf, labelled_windows, multi_row_udf
+from stationcast.functions.draws import window_key, window_keys
+from stationcast.learning.arrays import array_udf, arrow_type_of, labelled_windows, multi_row_udf
 from stationcast.learning.epochs import STATE_TYPE, Course, fresh_state, run_courses
 from stationcast.learning.models import NETWORK_TYPE, SharedModel, require_same_inputs
 from stationcast.learning.network import Adam
-from stationcast.operators.partitioning import assign_tasks, send_to_tasks, spread
+from stationcast.operators.partitioning import assign_tasks, send_to_tasks, spread, task_count
 from stationcast.operators.scaling import scaler_columns
 from stationcast.operators.segments import gap_places
 from stationcast.operators.windows import scaled_inputs
@@ -23,6 +27,12 @@ from stationcast.settings import RECIPE, STATION, Recipe
 
 _RUN_TYPE = f"struct<network: {NETWORK_TYPE}, losses: array<double>, batch_nos: array<array<int>>>"
 
+# Starting, holding and saving a network costs about as much as training it on this many windows.
+_NETWORK_COST = 128
+
+# The stored windows that one task trains on: 13 MB, and as much again for their batch numbers.
+_TASK_WINDOWS = 65_536
+
 
 def by_variant(recipes: Sequence[Recipe], value: Callable[[Recipe], object]) -> Column:
     """A constant or column for the recipe that the row's `variant` indexes."""
@@ -93,18 +103,28 @@ def fit_stored_windows(
 
     The result has `train_windows`, `network`, and for every epoch its entry in `losses` and in
     `batch_nos`: the batch of each window, in time order.
+
+    Windows travel as plain rows. They are counted first, so that more of them make more tasks and
+    not larger ones.
     """
     if start and tuple(start.sizes) != recipe.sizes:
         raise ValueError(f"the model {start.name!r} does not have the layers {recipe.sizes}")
     require_same_inputs(start, recipe)
 
     def course(values: np.ndarray, drawn: np.ndarray) -> Course:
-        pieces, state = values.reshape(len(drawn), -1), start and fresh_state(start.parameters)
-        return Course(pieces, drawn, recipe, recipe.epochs, state, np.float64)
-
-    def fit_and_list(rows: list[tuple]) -> list[dict]:
-        courses = [course(*row) for row in rows]
-        return [
+        state = start and fresh_state(start.parameters)
+        return Course(values, drawn, recipe, recipe.epochs, state, np.float64)
+
+    def fit_and_list(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (held := list(batches)):
+            return
+        rows, edges = pa.Table.from_batches(held), [0]
+        counts, drawn = rows["train_windows"].to_numpy(), rows["drawn"].to_numpy()
+        values = pc.list_flatten(rows["values"]).to_numpy().reshape(len(rows), -1)
+        while edges[-1] < len(rows):
+            edges.append(edges[-1] + int(counts[edges[-1]]))
+        courses = [course(values[lo:hi], drawn[lo:hi]) for lo, hi in pairwise(edges)]
+        runs = [
             {
                 "network": {"sizes": recipe.sizes, "parameters": state["parameters"]},
                 "losses": state["losses"],
@@ -112,15 +132,27 @@ def fit_stored_windows(
             }
             for taken, state in zip(courses, run_courses(courses))
         ]
+        series = rows.select(kept).take(edges[:-1])
+        yield from series.append_column("run", pa.array(runs, run_type)).to_batches()
+
+    keys, kept = list(recipe.keys), [*recipe.keys, "train_windows"]
+    sizes = _with_cost(windows.groupBy(keys).agg(F.count("*").alias("train_windows")))
+    total = sizes.agg(F.sum("cost")).first()[0] or 0
+    tasks = max(task_count(windows.sparkSession), ceil(total / _TASK_WINDOWS))
+    placed = (
+        windows.select(*keys, "ts", F.array_append("features", F.col("y")).alias("values"))
+        .join(assign_tasks(sizes, keys, "cost", tasks), keys)
+        .repartitionById(tasks, "task")
+        .sortWithinPartitions(*keys, "ts", "values")
+        .select(*kept, "values", window_key(recipe.seed, keys, "ts").alias("drawn"))
+    )
+    run_type, series_schema = arrow_type_of(_RUN_TYPE), placed.select(kept).schema.toDDL()
+    trained = placed.mapInArrow(fit_and_list, f"{series_schema}, run {_RUN_TYPE}")
+    return trained.select(*kept, "run.*")
+
 
-    keys, count = list(recipe.keys), F.count("*").alias("train_windows")
-    window = F.struct("ts", F.array_append("features", F.col("y")).alias("values"))
-    series = windows.groupBy(keys).agg(F.sort_array(F.collect_list(window)).alias("steps"))
-    work = assign_tasks(windows.groupBy(keys).agg(count), keys, "train_windows")
-    arguments = (F.flatten("steps.values"), window_keys(recipe.seed, keys, window=0))
-    run = multi_row_udf(fit_and_list, _RUN_TYPE, *arguments)
-    placed = send_to_tasks(series.join(work, keys), "train_windows")
-    return placed.withColumn("run", run).select(*keys, "train_windows", "run.*")
+def _with_cost(series: DataFrame) -> DataFrame:
+    return series.withColumn("cost", F.col("train_windows") + _NETWORK_COST)
 
 
 def finetune(

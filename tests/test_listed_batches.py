@@ -1,19 +1,24 @@
 """Plain Adam over the batches that Spark lists gives the weights that the trainers store."""
 
 from dataclasses import replace
+from datetime import datetime
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
-from stationcast.jobs.datasets import store_windows
+from stationcast.jobs.datasets import store_windows, train_replayably
 from stationcast.jobs.training import train_fleet, untrained_model
 from stationcast.learning.models import as_stored, flat_weights
+from stationcast.learning.training import fit_stored_windows
+from stationcast.operators.partitioning import task_count
 from stationcast.operators.splits import deal_batches
 from stationcast.plans import training
 from stationcast.plans import windows as window_queries
 from stationcast.settings import RECIPE
 from stationcast.sources.tables import read_table
+from tests.awkward_fleet import hours_frame, weather
 from tests.brute_force import TRAIN, Model, Scaler, load, series, windows
 from tests.comparing import assert_same_rows, fetch
 
@@ -68,3 +73,24 @@ def test_single_precision_windows_are_the_rounded_double_ones(spark, awkward_dir
     single = store_windows(hours, str(tmp_path / "single"), single_precision=True)
     assert single.dtypes[-2:] == [("features", "array<float>"), ("y", "float")]
     assert_same_rows(single, store_windows(hours, str(tmp_path / "double")).to(single.schema), 0)
+
+
+def test_more_stored_windows_make_more_tasks_and_not_larger_ones(spark):
+    total = 100_000 * task_count(spark)
+    table = spark.range(total).selectExpr(
+        "id DIV 2000 AS station_id", "id AS ts", "array(0F, 1F) AS features", "1F AS y"
+    )
+    recipe = replace(RECIPE, window=1, hidden=(2,), epochs=1, batch_size=2000)
+    runs = fit_stored_windows(table, recipe)
+    loads = fetch(runs.selectExpr("spark_partition_id() AS task", "train_windows"))
+    loads = loads.groupby("task").train_windows.sum()
+    assert loads.sum() == total and loads.max() < 80_000
+
+
+def test_batch_lists_are_stored_so_that_a_reader_holds_few_at_a_time(spark, tmp_path):
+    stations, start = 6 * task_count(spark), datetime(2025, 3, 1)
+    rows = [row for station in range(stations) for row in weather(station, start, 26)]
+    assert train_replayably(hours_frame(spark, rows), str(tmp_path)).count() == 50 * stations
+    files = [pq.read_metadata(path) for path in (tmp_path / "epochs").glob("*.parquet")]
+    groups = [file.row_group(n) for file in files for n in range(file.num_row_groups)]
+    assert max(group.num_rows for group in groups) <= 256

@@ -55,6 +55,17 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+def plan_steps(rows: DataFrame) -> list[tuple[str, list[str]]]:
+    """Each step that computing the rows would take, with its columns. What is cached takes none."""
+    with configured(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        waiting, steps = [rows.select("*")._jdf.queryExecution().executedPlan()], []
+    while waiting:
+        step = waiting.pop()
+        steps.append((step.simpleString(1000), list(step.schema().fieldNames())))
+        waiting += [step.children().apply(n) for n in range(step.children().size())]
+    return steps
+
+
 def _holds_doubles(kind: pa.DataType) -> bool:
     return pa.types.is_floating(kind.value_type if pa.types.is_list(kind) else kind)
 

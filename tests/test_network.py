@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from stationcast.learning import network as network_module
 from stationcast.learning.arrays import labelled_windows
 from stationcast.learning.epochs import Course, run_courses
 from stationcast.learning.models import SharedModel, as_network, as_stored, load_shared_model
@@ -79,6 +80,18 @@ def test_neither_stacking_nor_pausing_changes_a_single_bit():
         np.testing.assert_equal(alone, expected)
 
 
+def test_a_stack_keeps_its_memory_as_its_courses_end(monkeypatch):
+    def buffers_made(lengths) -> int:
+        courses = [course_on([np.zeros(2 * rows)], QUICK, 1) for rows in lengths]
+        made.clear()
+        run_courses(courses)
+        return len(made)
+
+    made, make = [], network_module._buffer
+    monkeypatch.setattr(network_module, "_buffer", lambda *kind: made.append(kind) or make(*kind))
+    assert buffers_made(range(100, 900, 100)) == buffers_made([100])
+
+
 def test_a_tree_of_several_levels_gives_the_weighted_mean(spark):
     shards = spark.range(5000).selectExpr(
         "id AS shard", "struct(id + 1 AS n, array(double(id)) AS v) AS result"

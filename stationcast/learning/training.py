@@ -87,7 +87,7 @@ def fit_station_networks(
     def fit_networks(rows: list[tuple]) -> list[dict]:
         return run_courses([course(*row) for row in rows])
 
-    work = assign_tasks(with_variants(scalers, recipes), [*keys, "variant"], "train_windows")
+    work = assign_tasks(with_variants(_with_cost(scalers), recipes), [*keys, "variant"], "cost")
     uncut = F.array().cast("array<int>")
     gaps = by_variant(recipes, lambda recipe: gap_places() if recipe.contiguous else uncut)
     arguments = (variant_inputs(recipes), variant_keys(recipes), gaps, "variant")

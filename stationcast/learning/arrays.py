@@ -1,6 +1,6 @@
 """The bridge between Spark's array columns and NumPy."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import islice
 
 import numpy as np
@@ -72,6 +72,11 @@ def labelled_windows(
     return flatten_windows(values, channels, width)[:-1], values[width::channels]
 
 
-def numpy_rows(columns: Iterable[pa.Array]) -> Iterator[tuple]:
-    """The cells of each row, with arrays as NumPy arrays and structs as dictionaries."""
-    return zip(*[column.to_numpy(zero_copy_only=False) for column in columns])
+def numpy_rows(columns: Sequence[pa.Array]) -> Iterator[tuple]:
+    """The cells of each row, with arrays as NumPy arrays and structs as dictionaries.
+
+    Rows are converted a few at a time, so that a large batch is never held a second time.
+    """
+    for start in range(0, len(columns[0]), _ROWS_PER_CALL):
+        parts = [column.slice(start, _ROWS_PER_CALL) for column in columns]
+        yield from zip(*[part.to_numpy(zero_copy_only=False) for part in parts])

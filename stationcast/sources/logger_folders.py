@@ -86,8 +86,7 @@ def write_logger_files(files: DataFrame, root: str) -> None:
 
     def write(batches: Batches) -> Batches:
         file_system, base = _open(uri)
-        rows = (row.values() for batch in batches for row in batch.to_pylist())
-        for station_id, path, content in rows:
+        for station_id, path, content in _one_by_one(batches):
             if path.startswith("/") or ".." in path.split("/"):
                 raise ValueError(f"{path!r} leaves the folder of station {station_id}")
             target = f"{base}/{station_id}/{path}"
@@ -102,6 +101,13 @@ def write_logger_files(files: DataFrame, root: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
+def _one_by_one(batches: Batches) -> Iterator[list]:
+    """Python's text takes up to four times the bytes of Arrow's, so only one file is converted."""
+    for batch in batches:
+        for row in zip(*batch.columns):
+            yield [cell.as_py() for cell in row]
+
+
 def _access(uri: str) -> ModuleType:
     return mounted_files if uri.startswith(mounted_files.SCHEME) else spark_files
 

@@ -1,5 +1,7 @@
 """Finding out what a trained network relies on, by scoring it again with inputs taken away."""
 
+from math import tau
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 from stationcast.functions.draws import standard_normal, window_keys
 from stationcast.learning.arrays import array_udf, labelled_windows
 from stationcast.learning.forecasting import predict, with_model
+from stationcast.learning.hashing import SPARK_SEED, hash_ints, hash_longs
 from stationcast.learning.models import SharedModel
 from stationcast.learning.network import Network
 from stationcast.operators.partitioning import spread
@@ -15,7 +18,7 @@ from stationcast.operators.segments import shorten, window_count
 from stationcast.operators.windows import input_moments, scaled_inputs
 from stationcast.settings import CHANNELS, NOISE_SEED, RECIPE, REPORTING, WINDOW, Recipe, Reporting
 
-# The windows whose noise one row holds: 400 KB.
+# The windows whose noise a task holds at once: 400 KB.
 _NOISED_WINDOWS = 2048
 
 
@@ -72,6 +75,18 @@ def noise_windows(recipe: Recipe = RECIPE, seed: int = NOISE_SEED) -> Column:
     return F.transform(window_keys(seed, recipe.keys, recipe.window), cells)
 
 
+def draw_noise(keys: np.ndarray, mean: float, std: float, window: int) -> np.ndarray:
+    """The draws of `noise_windows`, made inside a task from the keys of the windows.
+
+    Only one number per window then has to reach the network, and no cell is drawn on its own.
+    """
+    seeds = hash_longs(keys.view(np.uint64), SPARK_SEED)
+    bits = hash_ints(np.arange(window, dtype=np.uint64), seeds[:, None])
+    uniform, angle = ((bits >> 32) + 0.5) / 2.0**32, (bits & 2**32 - 1) * (tau / 2.0**32)
+    values = mean + std * (np.sqrt(-2 * np.log(uniform)) * np.cos(angle))
+    return np.fmax(np.fmin(values, 1.0), 0.0)
+
+
 def predict_with_noise(
     segments: DataFrame,
     shared: SharedModel | None = None,
@@ -87,19 +102,21 @@ def predict_with_noise(
     channel = reporting.noised_channel or recipe.channels[:2][-1]
     place, channels = recipe.channels.index(channel), len(recipe.channels)
 
-    def apply_to_noise(values: np.ndarray, own: dict | None, noise: np.ndarray) -> np.ndarray:
+    def apply_to_noise(
+        values: np.ndarray, own: dict | None, keys: np.ndarray, mean: float, std: float
+    ) -> np.ndarray:
         model = Network(**own) if own else shared.network()
         inputs = labelled_windows(values, channels, model.sizes[0])[0].copy()
-        inputs[:, place::channels] = noise.reshape(-1, recipe.window)
+        inputs[:, place::channels] = draw_noise(keys, mean, std, recipe.window)
         return model.output(inputs)
 
     segments = with_model(segments, shared)
     if "noise_source" not in segments.columns:
         segments = with_noise_source(segments, channel, recipe.window)
-    # Spark cannot plan a UDF whose argument has nested lambdas, so a generator keeps the two apart.
-    noise = F.explode_outer(F.array(F.flatten(noise_windows(recipe, reporting.noise_seed))))
-    pieces = shorten(segments, recipe.window, _NOISED_WINDOWS).withColumn("noise", noise)
-    arguments = (scaled_inputs(recipe.channels), "network", "noise")
+    pieces = shorten(segments, recipe.window, _NOISED_WINDOWS)
+    drawn = window_keys(reporting.noise_seed, recipe.keys, recipe.window)
+    noise = (drawn, "noise_source.mean", "noise_source.std")
+    arguments = (scaled_inputs(recipe.channels), "network", *noise)
     ablated = array_udf(apply_to_noise, "array<double>", *arguments)
     return predict(pieces, shared, recipe=recipe, ablated=ablated)
 

@@ -6,24 +6,9 @@ A trainer needs only the keys to repeat that last step, so no list of batches ha
 
 import numpy as np
 
-# The five primes of the XXH64 hash.
-_PRIME1, _PRIME2, _PRIME3 = 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9
-_PRIME4, _PRIME5 = 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5
+from stationcast.learning.hashing import hash_longs
 
 
 def epoch_order(keys: np.ndarray, epoch: int) -> np.ndarray:
     """The positions of windows with these keys, in the order in which an epoch takes them."""
-    return np.argsort(_xxh64(epoch, keys.view(np.uint64)).view(np.int64))
-
-
-def _xxh64(number: int, seeds: np.ndarray) -> np.ndarray:
-    """The hash of one 64-bit number under each of the seeds."""
-    lane = _rotated(np.array([number], np.uint64) * _PRIME2, 31) * _PRIME1
-    hashes = _rotated((seeds + (_PRIME5 + 8)) ^ lane, 27) * _PRIME1 + _PRIME4
-    hashes = (hashes ^ hashes >> 33) * _PRIME2
-    hashes = (hashes ^ hashes >> 29) * _PRIME3
-    return hashes ^ hashes >> 32
-
-
-def _rotated(values: np.ndarray, bits: int) -> np.ndarray:
-    return values << bits | values >> (64 - bits)
+    return np.argsort(hash_longs(np.array([epoch], np.uint64), keys.view(np.uint64)).view(np.int64))

@@ -11,7 +11,9 @@ import pytest
 import xxhash
 
 from stationcast.functions.clock import month_start
+from stationcast.functions.draws import window_keys
 from stationcast.learning.ablation import (
+    draw_noise,
     noise_windows,
     predict_with_noise,
     with_noise_source,
@@ -160,6 +162,17 @@ def test_noise_is_equal_however_a_series_is_cut(spark, awkward_dir, length):
     assert_same_rows(predict_with_noise(pooled, model), predict_with_noise(whole, model))
 
 
+def test_noise_drawn_in_a_task_equals_the_listed_noise(spark, awkward_dir):
+    hours = read_table(spark, awkward_dir, "station_hours")
+    model = read_serving_model(spark, awkward_dir)
+    segments = with_noise_source(model.with_bounds(split_segments(hours, (TimeRange(),))))
+    rows = segments.select(window_keys(7, STATION, 24), "noise_source.*", noise_windows(seed=7))
+    assert not rows.isEmpty()
+    for keys, mean, std, listed in rows.collect():
+        drawn = draw_noise(np.array(keys), mean, std, 24)
+        np.testing.assert_allclose(drawn, listed, rtol=0, atol=1e-14)
+
+
 def test_monthly_ablation_equals_a_plain_version_with_the_same_hashes(spark, awkward_dir):
     def hashed(*fields: tuple[str, int]) -> int:
         bits = 42

@@ -13,12 +13,13 @@ from stationcast.functions.metrics import percentage
 from stationcast.learning.forecasting import predict
 from stationcast.learning.models import SharedModel, as_saved, with_serving_model
 from stationcast.learning.training import fit_station_networks
+from stationcast.operators.partitioning import task_count
 from stationcast.operators.scaling import minmax_fit, scaler_columns
 from stationcast.operators.scorecards import score_days
 from stationcast.operators.segments import split_segments, unbroken_window_count
 from stationcast.operators.splits import count_windows
 from stationcast.settings import RECIPE, SPLITS, STATION, TOLERANCE, Recipe, Splits
-from stationcast.sources.folders import child, store
+from stationcast.sources.folders import cached, child, store
 
 
 @dataclass(frozen=True)
@@ -102,28 +103,29 @@ def retrain_drifted(
         return score_days(predict(needed, shared, kept, recipe), kept, policy.threshold)
 
     segments = split_segments(hours, splits.test, recipe.window, recipe)
-    segments = store(segments, child(output_dir, "test_segments"))
-    serving = with_serving_model(segments.select(keys), station_models, shared, recipe)
-    serving = serving.select(*keys, *model, F.lit(None).cast("date").alias("trial_end"))
-    decisions, promoted = [], []
-    for episode in count(1):
-        folder = child(output_dir, "episodes", str(episode))
-        daily = store(score(serving, after="trial_end"), child(folder, "daily_scorecards"))
-        drift = store(detect_drift(daily, policy, keys), child(folder, "drift"))
-        retrained = _retrain(hours, drift, splits, recipe, policy)
-        retrained = store(retrained, child(folder, "retrained_models"))
-        trial_days = score(retrained, after="drift_date", until="trial_end")
-        decided = _decide(drift, retrained, daily, trial_days, policy, keys)
-        findings = decided.drop(*keys).columns
-        decided = decided.select(*keys, F.lit(episode).alias("episode"), *findings)
-        decisions.append(store(decided, child(folder, "decisions")))
-
-        winners = retrained.join(decisions[-1].where("decision = 'promoted'"), keys, "semi")
-        promoted.append(winners.select(*keys, "saved_at", *model))
-        serving = _next_serving(serving, winners, decisions[-1], keys)
-        serving = store(serving, child(folder, "serving"))
-        if serving.isEmpty():
-            break
+    # Every episode scores the segments twice. They stay in place, and the models come to them.
+    with cached(segments.repartition(task_count(hours.sparkSession), *keys)) as segments:
+        serving = with_serving_model(segments.select(keys), station_models, shared, recipe)
+        serving = serving.select(*keys, *model, F.lit(None).cast("date").alias("trial_end"))
+        decisions, promoted = [], []
+        for episode in count(1):
+            folder = child(output_dir, "episodes", str(episode))
+            daily = store(score(serving, after="trial_end"), child(folder, "daily_scorecards"))
+            drift = store(detect_drift(daily, policy, keys), child(folder, "drift"))
+            retrained = _retrain(hours, drift, splits, recipe, policy)
+            retrained = store(retrained, child(folder, "retrained_models"))
+            trial_days = score(retrained, after="drift_date", until="trial_end")
+            decided = _decide(drift, retrained, daily, trial_days, policy, keys)
+            findings = decided.drop(*keys).columns
+            decided = decided.select(*keys, F.lit(episode).alias("episode"), *findings)
+            decisions.append(store(decided, child(folder, "decisions")))
+
+            winners = retrained.join(decisions[-1].where("decision = 'promoted'"), keys, "semi")
+            promoted.append(winners.select(*keys, "saved_at", *model))
+            serving = _next_serving(serving, winners, decisions[-1], keys)
+            serving = store(serving, child(folder, "serving"))
+            if serving.isEmpty():
+                break
     shape = (recipe.sizes, recipe.window, recipe.channels)
     store(as_saved(reduce(DataFrame.union, promoted), *shape), child(output_dir, "promoted_models"))
     return store(reduce(DataFrame.union, decisions), child(output_dir, "decisions"))

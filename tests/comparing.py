@@ -66,6 +66,11 @@ def plan_steps(rows: DataFrame) -> list[tuple[str, list[str]]]:
     return steps
 
 
+def shuffles_of(column: str, rows: DataFrame) -> int:
+    """How many shuffles would carry a column if the rows were computed."""
+    return sum(text.startswith("Exchange") and column in names for text, names in plan_steps(rows))
+
+
 def _holds_doubles(kind: pa.DataType) -> bool:
     return pa.types.is_floating(kind.value_type if pa.types.is_list(kind) else kind)
 

@@ -76,7 +76,9 @@ def arrival_cuts(
     if longest:
         span_start = second - F.pmod(second, F.lit(int(longest.total_seconds())))
         cuts += sorted(start for (start,) in rows.select(span_start).distinct().collect())[1:]
-    return [second < cut for cut in sorted(set(cuts))]
+    # Compared with a constant, a time needs no calendar arithmetic and can be tested in the scan.
+    edges = [year_start(1970) + F.lit(timedelta(seconds=cut)) for cut in sorted(set(cuts))]
+    return [F.col(arrival) < edge for edge in edges]
 
 
 def deliveries(

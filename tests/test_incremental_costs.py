@@ -10,11 +10,11 @@ from stationcast.jobs.incremental import feed_messages, feed_store
 from stationcast.learning.models import read_serving_model
 from stationcast.plans import streams_sql
 from stationcast.sources.keyed_table import KeyedTable, merged_versions
-from stationcast.sources.tables import declared_schema
+from stationcast.sources.tables import declared_schema, read_table
 from stationcast.streaming import live_service
-from stationcast.streaming.replay import drain, read_table_stream
+from stationcast.streaming.replay import deliveries, drain, read_table_stream
 from tests.awkward_fleet import HOUR, frame, hours_frame, shared_models, weather, write_tables
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, configured, plan_steps, run_sql
 from tests.test_restarts import stopped_while_writing
 
 START = datetime(2026, 3, 1)
@@ -98,3 +98,11 @@ def test_one_message_shuffles_only_a_few_days_of_its_own_station(
     expected = run_sql(streams_sql.STREAM_FEED_TO_FORECASTS, tables)
     assert_same_rows(table.read().where("station_id = 17"), expected)
     assert table.read_update(1).count() == 24
+
+
+def test_a_delivery_is_picked_out_in_the_scan(spark, awkward_dir):
+    feed = read_table(spark, awkward_dir, "readings")
+    parts = deliveries(feed, "received_at")
+    assert sum(part.count() for part in parts) == feed.count()
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "999"}):
+        assert any("LessThan(received_at" in text for text, _ in plan_steps(parts[0]))

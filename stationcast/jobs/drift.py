@@ -92,8 +92,8 @@ def retrain_drifted(
     'promoted' or 'rejected'; without enough trial forecasts 'inconclusive', or 'on_trial' where the
     data ends; and 'steady' if the model never decayed.
 
-    All series take their n-th episode together, in `episodes/<n>`. Also writes `decisions`, and
-    `promoted_models`, ready to join the station models.
+    All series take their n-th episode together, in `episodes/<n>`. Also writes the models of
+    `first_serving`, `decisions`, and `promoted_models`, ready to join the station models.
     """
     keys, model = list(recipe.keys), ["model_id", *scaler_columns(recipe.channels), "network"]
 
@@ -107,13 +107,14 @@ def retrain_drifted(
     with cached(segments.repartition(task_count(hours.sparkSession), *keys)) as segments:
         serving = with_serving_model(segments.select(keys), station_models, shared, recipe)
         serving = serving.select(*keys, *model, F.lit(None).cast("date").alias("trial_end"))
+        serving = store(serving, child(output_dir, "first_serving"), large_rows=True)
         decisions, promoted = [], []
         for episode in count(1):
             folder = child(output_dir, "episodes", str(episode))
             daily = store(score(serving, after="trial_end"), child(folder, "daily_scorecards"))
             drift = store(detect_drift(daily, policy, keys), child(folder, "drift"))
             retrained = _retrain(hours, drift, splits, recipe, policy)
-            retrained = store(retrained, child(folder, "retrained_models"))
+            retrained = store(retrained, child(folder, "retrained_models"), large_rows=True)
             trial_days = score(retrained, after="drift_date", until="trial_end")
             decided = _decide(drift, retrained, daily, trial_days, policy, keys)
             findings = decided.drop(*keys).columns
@@ -123,7 +124,7 @@ def retrain_drifted(
             winners = retrained.join(decisions[-1].where("decision = 'promoted'"), keys, "semi")
             promoted.append(winners.select(*keys, "saved_at", *model))
             serving = _next_serving(serving, winners, decisions[-1], keys)
-            serving = store(serving, child(folder, "serving"))
+            serving = store(serving, child(folder, "serving"), large_rows=True)
             if serving.isEmpty():
                 break
     shape = (recipe.sizes, recipe.window, recipe.channels)
@@ -205,6 +206,7 @@ def _next_serving(
     serving: DataFrame, winners: DataFrame, decisions: DataFrame, keys: list[str]
 ) -> DataFrame:
     """The model of each series that has days left after its trial."""
-    kept = serving.drop("trial_end").join(winners, keys, "anti")
+    # Spark knows the decisions to be small. To meet the winners, it would shuffle all the models.
+    kept = serving.drop("trial_end").join(decisions.where("decision = 'promoted'"), keys, "anti")
     going_on = decisions.where("last_date > trial_end").select(*keys, "trial_end")
     return kept.union(winners.select(kept.columns)).join(going_on, keys)

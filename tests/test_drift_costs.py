@@ -39,3 +39,8 @@ def shuffles(spark, tmp_path_factory) -> dict[tuple[str, str], int]:
 def test_the_test_period_is_not_shuffled_again_in_an_episode(shuffles):
     assert shuffles["episodes/2/daily_scorecards", "steps"] == 0
     assert shuffles["episodes/2/decisions", "steps"] == 0
+
+
+def test_handing_over_to_the_next_episode_shuffles_no_model(shuffles):
+    for table in ("episodes/1/serving", "episodes/2/serving"):
+        assert shuffles[table, "w1"] == shuffles[table, "network"] == 0

@@ -21,7 +21,7 @@ from stationcast.operators.splits import STATION_SPLIT, calendar_split
 from stationcast.operators.statistics import QUARTILES, sketched_quantiles, summary_measures
 from stationcast.operators.windows import sliding_windows
 from stationcast.settings import CHANNELS, FEED_CHANNELS, STATION
-from stationcast.sources.folders import scratch_folder
+from stationcast.sources.folders import cached, scratch_folder
 from stationcast.sources.tables import read_table
 
 # Punctual, and late by an hour, a day and a week.
@@ -56,9 +56,12 @@ def hourly_revisions_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     minutes = (F.col("received_at") - F.col("ts")).cast("long") / 60
     band = F.greatest(F.lit(0), *[F.when(minutes >= start, start) for start in DELAY_MINUTES])
     store, bands = feed_store(spark, scratch_folder(spark, "settling-feed")), []
-    for version, start in enumerate(DELAY_MINUTES):
-        store.merge(messages.where(band == start), version)
-        bands.append(store.revisions(version).withColumn("minutes_late", F.lit(start)))
+    # The feed is read once for the punctual messages and once for all the late ones.
+    is_late = F.zeroifnull(minutes) >= DELAY_MINUTES[1]
+    with cached(messages.where(is_late)) as late:
+        for version, start in enumerate(DELAY_MINUTES):
+            store.merge(late.where(band == start) if version else messages.where(~is_late), version)
+            bands.append(store.revisions(version).withColumn("minutes_late", F.lit(start)))
     had, has = F.col("old").isNotNull(), F.col("new").isNotNull()
     kinds = {"inserted": has & ~had, "revised": has & had, "removed": had & ~has}
     revisions = reduce(DataFrame.union, bands).where(had | has).groupBy(*STATION, "minutes_late")

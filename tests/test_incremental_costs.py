@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 
 from stationcast.jobs.incremental import feed_messages, feed_store
 from stationcast.learning.models import read_serving_model
-from stationcast.plans import streams_sql
+from stationcast.plans import feed as feed_queries
+from stationcast.plans import feed_sql, streams_sql
 from stationcast.sources.keyed_table import KeyedTable, merged_versions
 from stationcast.sources.tables import declared_schema, read_table
 from stationcast.streaming import live_service
@@ -106,3 +107,18 @@ def test_a_delivery_is_picked_out_in_the_scan(spark, awkward_dir):
     assert sum(part.count() for part in parts) == feed.count()
     with configured(spark, {"spark.sql.maxMetadataStringLength": "999"}):
         assert any("LessThan(received_at" in text for text, _ in plan_steps(parts[0]))
+
+
+def test_bands_of_delay_do_not_each_scan_the_feed(spark, awkward_dir, monkeypatch):
+    feed, rows = read_table(spark, awkward_dir, "readings"), spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows.add(len(batch))
+            yield batch
+
+    counted = feed.mapInArrow(count_rows, feed.schema)
+    monkeypatch.setattr(feed_queries, "read_table", lambda *_: counted)
+    result = feed_queries.hourly_revisions_by_delay(spark, awkward_dir)
+    assert_same_rows(result, run_sql(feed_sql.HOURLY_REVISIONS_BY_DELAY, awkward_dir))
+    assert rows.value == 2 * feed.count()

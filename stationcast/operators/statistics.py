@@ -1,11 +1,15 @@
 """Summaries of series and of their channels."""
 
 from collections.abc import Mapping
+from functools import reduce
+from math import ceil
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationcast.functions.values import as_rows, named, nan_to_null
+from stationcast.operators.partitioning import task_count
 from stationcast.settings import SERIES, Series
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -13,6 +17,9 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 # Approximate quantiles are off by at most one rank in this many.
 SKETCH_ACCURACY = 5000
 
+# The values that one task takes in while channels are described.
+_TASK_VALUES = 2_000_000
+
 
 def measure_extent(hours: DataFrame, series: Series = SERIES) -> DataFrame:
     """Per series: the number of rows, the first and last time and the range of each channel."""
@@ -55,55 +62,67 @@ def sketched_quantiles(value: str, quantiles: Mapping[str, float]) -> dict[str,
 def describe_channels(rows: DataFrame, series: Series = SERIES) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles per series and channel.
 
-    Spark's `percentile` gathers a group's distinct values in one task's memory. Here the rows are
-    scanned once and counted by value. A coarse histogram of those counts gives the mean and the
-    rank at which each bucket begins, so that buckets can be sorted apart.
+    Spark's `percentile` gathers a group's distinct values in one task's memory. Here the values are
+    read once and dealt by coarse bucket, over more tasks the more rows there are. A histogram of
+    the buckets gives the moments and the rank at which each begins, so that only those which hold
+    a quartile have to be counted by value and sorted.
     """
     keys, value, count = [*series.keys, "channel"], F.col("value"), F.col("count")
     # Buckets widen with the magnitude, so they need no knowledge of the values' range.
     bucketed = channel_values(rows, series).withColumn("bucket", F.floor(F.cbrt(value) * 8))
-    # The join would add this test to one use of the counts. With it in both, they share a shuffle.
+    # The join would add this test to one use of the values. With it in both, they share a shuffle.
     present = bucketed.where(" AND ".join(f"{c} IS NOT NULL" for c in (*series.keys, "bucket")))
-    counts = present.groupBy(*keys, "bucket", "value").count()
-
-    by_bucket = Window.partitionBy(*keys).orderBy("bucket")
-    all_buckets = by_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    histogram = (
-        counts.groupBy(*keys, "bucket")
-        .agg(F.sum(count).alias("count"), F.sum(count * value).alias("total"))
-        .select(
-            *keys,
-            "bucket",
-            (F.sum(count).over(by_bucket) - count).alias("below"),
-            F.sum(count).over(all_buckets).alias("n"),
-            (F.sum("total").over(all_buckets) / F.sum(count).over(all_buckets)).alias("mean"),
-        )
-    )
+    needed = ceil(rows.count() * len(series.channels) / _TASK_VALUES)
+    values = present.repartition(max(task_count(rows.sparkSession), needed), *keys, "bucket")
 
-    def at_rank(rank: Column) -> Column:
-        return F.max(F.when(rank.between(F.col("below"), F.col("below") + count - 1), value))
+    def holds(rank: Column) -> Column:
+        return rank.between(F.col("below"), F.col("below") + count - 1)
 
-    def interpolate(share: float) -> Column:
-        rank = (F.col("n") - 1) * share
-        lower, upper = at_rank(F.floor(rank)), at_rank(F.ceil(rank))
+    def interpolate(rank: Column) -> Column:
+        lower, upper = (F.max(F.when(holds(whole(rank)), value)) for whole in (F.floor, F.ceil))
         return lower + (upper - lower) * (rank - F.floor(rank))
 
-    varies = F.min(value) < F.max(value)
-    squares = F.when(varies, F.sum(count * (value - F.col("mean")) ** 2)).otherwise(0.0)
+    ranks = {name: (F.col("n") - 1) * share for name, share in QUARTILES.items()}
+    tests = [holds(whole(rank)) for rank in ranks.values() for whole in (F.floor, F.ceil)]
+    wanted = _histogram(values, keys).where(reduce(or_, tests)).drop("count")
     by_value = Window.partitionBy(*keys, "bucket").orderBy("value")
     return (
-        counts.join(histogram, [*keys, "bucket"])
+        values.join(wanted.hint("shuffle_hash"), [*keys, "bucket"])
+        .groupBy(*wanted.columns, "value")
+        .count()
         .withColumn("below", F.col("below") + F.sum(count).over(by_value) - count)
-        .groupBy(*keys, "n", "mean")
-        .agg(
-            F.sqrt(F.try_divide(squares, F.col("n") - 1)).alias("std"),
-            F.min(value).alias("min_value"),
-            *[interpolate(share).alias(name) for name, share in QUARTILES.items()],
-            F.max(value).alias("max_value"),
-        )
+        .groupBy(*keys, "n", "mean", "std", "min_value", "max_value")
+        .agg(*[interpolate(rank).alias(name) for name, rank in ranks.items()])
+        .select(*keys, "n", "mean", "std", "min_value", *QUARTILES, "max_value")
     )
 
 
+def _histogram(values: DataFrame, keys: list[str]) -> DataFrame:
+    """Per `bucket`: its `count`, how many values lie `below` it, and the summary of its group."""
+    by_bucket, count = Window.partitionBy(*keys).orderBy("bucket"), F.col("count")
+    group = by_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    own = {
+        "count": F.count("*"),
+        "total": F.sum("value"),
+        "variance": F.var_pop("value"),
+        "lowest": F.min("value"),
+        "highest": F.max("value"),
+    }
+    summary = {
+        "below": F.sum(count).over(by_bucket) - count,
+        "n": F.sum(count).over(group),
+        "mean": F.sum("total").over(group) / F.sum(count).over(group),
+        "min_value": F.min("lowest").over(group),
+        "max_value": F.max("highest").over(group),
+    }
+    around_mean = F.col("variance") + (F.col("total") / count - F.col("mean")) ** 2
+    varies = F.col("min_value") < F.col("max_value")
+    squares = F.when(varies, F.sum(count * around_mean).over(group)).otherwise(0.0)
+    std = F.sqrt(F.try_divide(squares, F.col("n") - 1))
+    buckets = values.groupBy(*keys, "bucket").agg(*named(own)).withColumns(summary)
+    return buckets.select(*keys, "bucket", "count", *summary, std.alias("std"))
+
+
 def describe_scaled(hours: DataFrame, series: Series = SERIES) -> DataFrame:
     """The description of each series' channels after min-max scaling over all its rows.
 

@@ -119,7 +119,8 @@ def _serve(
         with (
             cached(altered.selectExpr(*keys, "ts", growth)) as changes,
             cached(_days_of_near_months(changes, calendar, batch, recipe)) as days,
-            cached(_segments(store, changes, days, recipe)) as segments,
+            cached(_segments(store, changes, days, recipe)) as yearly,
+            cached(with_lead_in(yearly, recipe.window - 1, keys=keys)) as segments,
         ):
             issued = _issued(equip(segments), shared, recipe)
             withdrawn = _withdrawn(segments, changes, recipe)
@@ -200,8 +201,7 @@ def _segments(store: HourlyStore, changes: DataFrame, days: DataFrame, recipe: R
         .withColumn("last_change", F.coalesce(last_change, "change_before", year_start(1)))
         .where(F.col("growth").isNull())
     )
-    yearly = pack(rows, [*recipe.keys, "year"], [*recipe.channels, "last_change"])
-    return with_lead_in(yearly, recipe.window - 1, keys=recipe.keys)
+    return pack(rows, [*recipe.keys, "year"], [*recipe.channels, "last_change"])
 
 
 def _issued(segments: DataFrame, shared: SharedModel | None, recipe: Recipe) -> DataFrame:

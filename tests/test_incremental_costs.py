@@ -101,6 +101,26 @@ def test_one_message_shuffles_only_a_few_days_of_its_own_station(
     assert table.read_update(1).count() == 24
 
 
+def test_a_batch_packs_each_of_its_hours_once(spark, awkward_dir, tmp_path, monkeypatch):
+    packed, pack = spark.sparkContext.accumulator(0), live_service.pack
+
+    def count_rows(batches):
+        for batch in batches:
+            packed.add(len(batch))
+            yield batch
+
+    def counting_pack(hours, *columns):
+        return pack(hours.mapInArrow(count_rows, hours.schema), *columns)
+
+    monkeypatch.setattr(live_service, "pack", counting_pack)
+    messages = [(9, s, ts, ts, *v) for s, ts, *v in weather(1, START, 60)]
+    feed, folder = read_table_stream(spark, str(tmp_path), "readings"), str(tmp_path / "out")
+    frame(spark, "readings", messages).write.parquet(str(tmp_path / "readings"), mode="append")
+    drain(live_service.serve_feed(feed, read_serving_model(spark, awkward_dir), folder))
+    assert live_service.live_forecast_table(spark, folder).read().count() == 60 - 23
+    assert packed.value == 60
+
+
 def test_a_delivery_is_picked_out_in_the_scan(spark, awkward_dir):
     feed = read_table(spark, awkward_dir, "readings")
     parts = deliveries(feed, "received_at")
